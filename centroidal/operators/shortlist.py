@@ -1,0 +1,66 @@
+"""Approximate assignment to a large codebook, by searching only a shortlist of it.
+
+The space is divided into about sqrt(k) cells. Each cell lists the centroids nearest to its centre,
+and a point is compared only with the list of its cell. Both steps are exact searches, so the answer
+depends on the vector alone. The list length is measured on a sample, not guessed: where the codebook
+has no structure to exploit, the lists grow until the search is exhaustive.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from centroidal.functions.geometry import nearest, sq_distance_matrix, sq_distances, to_matrix
+from centroidal.operators.assign import assign_nearest, map_points
+from centroidal.operators.centroids import MAX_BROADCAST_CELLS, Centroids
+from centroidal.operators.lloyd import Fit, Rules, converge_in_task
+from centroidal.operators.seeding import SEED
+
+_CALIBRATION_POINTS = 2000
+
+
+@dataclass(frozen=True)
+class ShortlistIndex:
+    """A codebook, its cell centres and, per cell, the row numbers of the centroids to search."""
+
+    codebook: Centroids
+    centres: np.ndarray
+    shortlists: np.ndarray
+
+    @classmethod
+    def build(cls, codebook: Centroids, points: DataFrame, recall: float = 0.99, seed: int = SEED) -> "ShortlistIndex":
+        """Index a codebook so that the share `recall` of a sample of the usable `points` is assigned exactly."""
+        vectors = codebook.vectors
+        sample = points.orderBy(F.xxhash64("point_id", F.lit(seed))).limit(_CALIBRATION_POINTS).toArrow()
+        if not len(codebook) or not sample.num_rows:
+            return cls(codebook, vectors[:1], np.arange(len(codebook))[None, :])
+        spaced = np.linspace(0, len(codebook) - 1, math.isqrt(len(codebook))).astype(int)
+        centres = converge_in_task(vectors, Fit(vectors[spaced], Rules(max_passes=5))).centroids
+        by_distance = sq_distance_matrix(vectors, centres).T.argsort(axis=1, kind="stable")
+        probes = to_matrix(sample["features"])
+        depths = by_distance.argsort(axis=1)[nearest(probes, centres), nearest(probes, vectors)]
+        length = int(np.quantile(depths, recall, method="higher")) + 1
+        return cls(codebook, centres, np.sort(by_distance[:, :length], axis=1))
+
+    def assign(self, points: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns with a near centroid's `cluster_id` and the true `sq_distance` to it."""
+        vectors = self.codebook.vectors
+        saves_work = 2 * (len(self.centres) + self.shortlists.shape[1]) < len(vectors)
+        if not saves_work or vectors.size + self.centres.size + self.shortlists.size > MAX_BROADCAST_CELLS:
+            return assign_nearest(points, self.codebook, keep)
+        model = (self.codebook.ids, vectors, self.centres, self.shortlists)
+        return map_points(points, keep, vectors.shape[1], model, _search, "cluster_id bigint, sq_distance double")
+
+
+def _search(points: np.ndarray, model: tuple) -> list[np.ndarray]:
+    ids, vectors, centres, shortlists = model
+    cells = nearest(points, centres)
+    labels = np.empty(len(points), dtype=np.intp)
+    for cell in np.unique(cells):
+        members = np.flatnonzero(cells == cell)
+        labels[members] = shortlists[cell][nearest(points[members], vectors[shortlists[cell]])]
+    return [ids[labels], sq_distances(points, vectors[labels])]
