@@ -120,10 +120,9 @@ def write_blobs(target: CsvDatasets, specs: DataFrame, seed: int = SEED, paralle
     )
 
     def read(folder: str) -> DataFrame:
-        text = target.spark.read.schema("value string, dataset string").text(folder)
-        records = with_file_positions(text.where(~F.col("value").startswith("x1,")))
+        records = with_file_positions(target.spark.read.csv(folder, "line string, dataset string", sep="\t", header=True))
         fields = F.col("fields")
-        return records.withColumn("fields", F.split("value", ",")).select(
+        return records.withColumn("fields", F.split("line", ",")).select(
             "dataset",
             "_slice",
             "_position",

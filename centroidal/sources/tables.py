@@ -68,6 +68,14 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return reader.parquet(_table_path(data_dir, name))
 
 
+def add_new_rows(rows: DataFrame, data_dir: str, name: str, key: list[str]) -> DataFrame:
+    """Append the rows whose key a table does not have yet, creating it if need be, and return the table."""
+    spark = rows.sparkSession
+    new = rows.join(read_optional_table(spark, data_dir, name), key, "left_anti")
+    new.write.mode("append").parquet(_table_path(data_dir, name))
+    return read_table(spark, data_dir, name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream with its declared schema. Files added to its folder are new input."""
     path = _table_path(data_dir, name)

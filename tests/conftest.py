@@ -3,6 +3,9 @@ import os
 import pytest
 
 from centroidal.session import build_session
+from centroidal.sources.tables import SCHEMAS
+from tests import odd_tables
+from tests.support import write_table
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +27,23 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd-tables")
+    odd_tables.write_all(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty-tables")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["medium_data", "odd_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)

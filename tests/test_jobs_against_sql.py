@@ -1,10 +1,46 @@
-"""Every job whose result SQL can state returns that result on the sample tables."""
+"""Every job whose result SQL can state returns that result: on sample, awkward and empty tables."""
 
 import pytest
 
+from centroidal.catalog import JOBS
 from tests.support import SQL, assert_matches_sql
 
+ON_OTHER_TABLES = {"kmeans_embeddings", "kmeans_lineitem"}
+
+NEED_K_POINTS = {
+    "benchmark_suite_job",
+    "fit_save_score",
+    "init_plusplus",
+    "kmeans_assignments",
+    "kmeans_centroids",
+    "kmeans_float32",
+    "kmeans_history",
+    "kmeans_large_k",
+    "kmeans_mllib",
+    "kmeans_plusplus",
+    "kmeans_random_restarts",
+    "kmeans_resume",
+    "parallel_sweep_job",
+    "variant_agreement",
+}
+
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, medium_data, name):
+def test_sample_tables(spark, medium_data, name):
     assert assert_matches_sql(spark, name, medium_data)
+
+
+@pytest.mark.parametrize("name", sorted(SQL.keys() - ON_OTHER_TABLES - {"kmeans_large_k"}))
+def test_awkward_tables(spark, odd_data, name):
+    assert assert_matches_sql(spark, name, odd_data)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - ON_OTHER_TABLES - NEED_K_POINTS))
+def test_empty_tables_give_no_rows(spark, empty_data, name):
+    assert JOBS[name](spark, empty_data).collect() == []
+
+
+@pytest.mark.parametrize("name", sorted(NEED_K_POINTS))
+def test_fewer_points_than_clusters_is_an_error(spark, empty_data, name):
+    with pytest.raises(ValueError, match="clusters from 0 usable points"):
+        JOBS[name](spark, empty_data)
