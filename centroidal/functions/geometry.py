@@ -5,6 +5,7 @@ import pyarrow as pa
 
 # Cells in the largest temporary matrix; sized to stay in the processor's cache.
 _WORKING_CELLS = 1 << 18
+_EXHAUSTIVE_CELLS = 1 << 15
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -32,37 +33,49 @@ def sq_distance_matrix(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def nearest(points: np.ndarray, centroids: np.ndarray, excluded: np.ndarray | None = None) -> np.ndarray:
-    """Index of each point's nearest centroid, ties to the lowest, in the centroids' precision.
+    """Index of each point's nearest centroid, ties to the lowest. `excluded` names one per point that may not win.
 
-    One matrix product ranks the centroids. Its rounding error has a known bound, so only the
-    centroids that come within that bound of the winner are compared again by their coordinate
-    differences. The answer equals that of an exhaustive search, at the speed of the product.
-    `excluded` names one centroid per point that may not win.
+    The answer is that of an exhaustive search which, in the centroids' precision, sums squared
+    differences from the first dimension on. Only tiny inputs are really searched that way.
+    """
+    with np.errstate(all="ignore"):
+        if points.size * len(centroids) <= _EXHAUSTIVE_CELLS and excluded is None:
+            columns = np.ascontiguousarray(points.T, dtype=centroids.dtype)
+            difference = np.subtract(columns[:, None, :], centroids.T[:, :, None], order="C")
+            return np.square(difference, out=difference).sum(axis=0).argmin(axis=0)
+        return _screened_search(points, centroids, excluded)
+
+
+def _screened_search(points: np.ndarray, centroids: np.ndarray, excluded: np.ndarray | None) -> np.ndarray:
+    """Rank the centroids by one matrix product, and look again only at those too close to call.
+
+    The product's rounding error has a known bound. `scores` are lower bounds on each squared distance,
+    less the point's own squared norm, and adding `slack` to the winner's gives an upper bound.
     """
     dtype = points.dtype if np.abs(centroids).max() < 1e15 else np.dtype(np.float64)
     limits = np.finfo(dtype)
     error = 2 * (points.shape[1] + 4) * max(limits.eps, np.finfo(centroids.dtype).eps)
+    sq_norms = np.einsum("ij,ij->i", centroids, centroids, dtype=np.float64)
+    weights = np.ascontiguousarray(-2 * centroids.T, dtype=dtype)
+    bias = ((1 - error) * sq_norms).astype(dtype)
     labels = np.empty(len(points), dtype=np.intp)
     step = max(16, _WORKING_CELLS // len(centroids))
-    with np.errstate(all="ignore"):
-        sq_norms = np.einsum("ij,ij->i", centroids, centroids, dtype=np.float64)
-        weights = np.ascontiguousarray(-2 * centroids.T, dtype=dtype)
-        bias = ((1 - error) * sq_norms).astype(dtype)
-        for start in range(0, len(points), step):
-            part = points[start : start + step]
-            rows = np.arange(len(part))
-            scores = part @ weights
-            scores += bias
-            if excluded is not None:
-                scores[rows, excluded[start : start + step]] = np.inf
-            best = scores.argmin(axis=1)
-            slack = 2 * error * (np.einsum("ij,ij->i", part, part) + sq_norms[best]) + limits.tiny
-            beaten = scores > (scores[rows, best] + slack).astype(dtype)[:, None]
-            if excluded is not None:
-                beaten[rows, excluded[start : start + step]] = True
-            if beaten.size - np.count_nonzero(beaten) > len(part) or beaten[rows, best].any():
-                best = _closest_contender(part, centroids, ~beaten)
-            labels[start : start + step] = best
+    for start in range(0, len(points), step):
+        part = points[start : start + step]
+        rows = np.arange(len(part))
+        barred = None if excluded is None else (rows, excluded[start : start + step])
+        scores = part @ weights
+        scores += bias
+        if barred:
+            scores[barred] = np.inf
+        best = scores.argmin(axis=1)
+        slack = 2 * error * (np.einsum("ij,ij->i", part, part) + sq_norms[best]) + limits.tiny
+        beaten = scores > (scores[rows, best] + slack).astype(dtype)[:, None]
+        if barred:
+            beaten[barred] = True
+        if beaten.size - np.count_nonzero(beaten) > len(part) or (barred and beaten[rows, best].any()):
+            best = _closest_contender(part, centroids, ~beaten)
+        labels[start : start + step] = best
     return labels
 
 

@@ -41,6 +41,11 @@ def truncated(number: Column) -> Column:
     return number - number % 1
 
 
+def lot(key: str, seed: int) -> Column:
+    """A number in [0, 1) per key that, unlike `rand`, does not depend on how the rows are ordered or split."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2.0**53
+
+
 def trimmed(text: Column) -> Column:
     """The text without spaces, tabs and carriage returns at either end."""
     return F.btrim(text, F.lit(" \t\r"))

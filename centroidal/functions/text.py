@@ -57,7 +57,7 @@ def csv_quoted(field: Column) -> Column:
 
 def csv_split(line: Column) -> Column:
     """A line's fields, split at commas outside double quotes and still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',((?:[^",]++|"[^"]*+"?)*+)'), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',([^",]*+(?:"[^"]*+"?[^",]*+)*+)'), 1)
 
 
 def csv_unquoted(field: Column) -> Column:

@@ -14,15 +14,16 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from centroidal.functions.geometry import to_matrix
 from centroidal.session import temporary_settings
 
 _BLOCK_SCHEMA = "group int, n_points int, labels array<int>, ids binary, coordinates binary"
-_PARTIAL_SCHEMA = "request int, task int, summary binary"
+_PARTIAL_SCHEMA = pa.schema({"request": pa.int32(), "task": pa.int32(), "summary": pa.binary()})
 
 _BLOCK_CELLS = 1 << 18
 _MAX_COLLECTED_BYTES = 32 << 20
@@ -62,7 +63,8 @@ class PointBlocks:
             points = points.repartition(min_tasks)
         self._cached = points.mapInArrow(_pack, _BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self.n_points, self.n_labels, self.groups, self._n_partitions = self._load()
-        self._blocks, self.n_tasks = self._cached, self._n_partitions
+        self._blocks = self._cached.drop("labels")
+        self.n_tasks = self._n_partitions
 
     def _load(self) -> tuple[int, int, list[int], int]:
         """Fill the cache, and find its points, labels, groups and partitions on the way."""
@@ -85,7 +87,7 @@ class PointBlocks:
 
     def use_tasks(self, count: int) -> None:
         """Let later passes run in at most `count` tasks."""
-        self._blocks, self.n_tasks = self._cached.coalesce(count), min(count, self._n_partitions)
+        self.n_tasks = min(count, self._n_partitions)
 
     def aggregate(
         self,
@@ -102,7 +104,7 @@ class PointBlocks:
         """
         if not requests:
             return []
-        blocks = self._blocks
+        blocks = self._blocks.coalesce(self.n_tasks) if self.n_tasks < self._n_partitions else self._blocks
         groups = {request.group for request in requests}
         if None not in groups and len(groups) < len(self.groups):
             blocks = blocks.where(f"group in ({', '.join(map(str, sorted(groups)))})")
@@ -118,24 +120,17 @@ class PointBlocks:
                 for index, payload in asked[group] + asked[None]:
                     summary = summarize(block, payload)
                     summaries[index] = merge(summaries[index], summary) if index in summaries else summary
-            encoded = [pickle.dumps(tuple(summary)) for summary in summaries.values()]
-            yield pa.record_batch(
-                {"request": pa.array(list(summaries), pa.int32()), "summary": pa.array(encoded, pa.binary())}
-            )
+            yield from _encode(summaries, TaskContext.get().partitionId()).to_batches()
 
         def merge_tasks(partials: pa.Table) -> pa.Table:
-            ((_, summary),) = _merge_in_task_order(partials.to_pylist(), merge).items()
-            first = partials.slice(0, 1)
-            return pa.table({"request": first["request"], "task": first["parent"], "summary": [pickle.dumps(tuple(summary))]})
+            return _encode(_merge_in_task_order(partials.to_pylist(), merge), partials["parent"][0].as_py())
 
-        partials = blocks.select("group", "n_points", "ids", "coordinates").mapInArrow(
-            summarize_task, "request int, summary binary"
-        )
-        partials = partials.withColumn("task", F.spark_partition_id())
+        schema = from_arrow_schema(_PARTIAL_SCHEMA)
+        partials = blocks.mapInArrow(summarize_task, schema)
         n_tasks = self.n_tasks
         while n_tasks > _MAX_COLLECTED_TASKS or (n_tasks > 1 and n_tasks * summary_bytes > _MAX_COLLECTED_BYTES):
             parents = partials.withColumn("parent", F.expr(f"int(task div {_MERGE_FAN_IN})"))
-            partials = parents.groupBy("request", "parent").applyInArrow(merge_tasks, _PARTIAL_SCHEMA)
+            partials = parents.groupBy("request", "parent").applyInArrow(merge_tasks, schema)
             n_tasks = math.ceil(n_tasks / _MERGE_FAN_IN)
         try:
             with temporary_settings(self.spark, _BLOCK_TRANSFER):
@@ -145,6 +140,11 @@ class PointBlocks:
         return [merged.get(index) for index in range(len(requests))]
 
 
+def _encode(summaries: dict[int, tuple], task: int) -> pa.Table:
+    pickled = [pickle.dumps(tuple(summary)) for summary in summaries.values()]
+    return pa.table([list(summaries), [task] * len(summaries), pickled], schema=_PARTIAL_SCHEMA)
+
+
 def _merge_in_task_order(partials: Iterable, merge: Callable[[tuple, tuple], tuple]) -> dict[int, tuple]:
     by_request = defaultdict(list)
     for partial in sorted(partials, key=lambda row: row["task"]):

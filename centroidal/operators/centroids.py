@@ -48,9 +48,14 @@ class Centroids:
         return cls.from_arrow(collect_model(centroids.select("cluster_id", "centroid"), dimensions, max_cells), dimensions)
 
     def to_arrow(self, **per_cluster: np.ndarray | np.generic) -> pa.Table:
-        """One row per centroid, with further columns that hold one value per cluster or one for all."""
-        extra = {name: np.broadcast_to(values, len(self)).copy() for name, values in per_cluster.items()}
-        return pa.table({"cluster_id": self.ids, "centroid": to_vectors(self.vectors), **extra})
+        """One row per centroid, with further columns of a vector or value per cluster, or one value for all."""
+        columns = {"cluster_id": self.ids, "centroid": self.vectors, **per_cluster}
+        return pa.table(
+            {
+                name: to_vectors(values) if values.ndim == 2 else np.broadcast_to(values, len(self)).copy()
+                for name, values in columns.items()
+            }
+        )
 
     def to_frame(self, spark: SparkSession, **per_cluster: np.ndarray | np.generic) -> DataFrame:
         return spark.createDataFrame(self.to_arrow(**per_cluster))

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centroidal.functions.numbers import lot
 from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids
 from centroidal.operators.kmeans import KMeansModel, refine
@@ -38,15 +39,10 @@ class RunningMeans:
         return RunningMeans(Centroids(self.centroids.ids, cluster_means(counts, sums, self.centroids.vectors)), counts, sums)
 
 
-def _lot(seed: int) -> Column:
-    """A number in [0, 1) per point that does not depend on how the input is ordered or split."""
-    return F.shiftrightunsigned(F.xxhash64("point_id", F.lit(seed)), 11) / 2.0**53
-
-
 def minibatch_fit(points: DataFrame, start: Centroids, n_batches: int = 8, seed: int = SEED) -> KMeansModel:
     """Refine centroids on disjoint random batches of usable points (Sculley, 2010), at the cost of one pass."""
     state = RunningMeans.starting_at(start, _START_WEIGHT)
-    with PointBlocks(points.select((_lot(seed) * n_batches).cast("int").alias("group"), "features")) as blocks:
+    with PointBlocks(points.select((lot("point_id", seed) * n_batches).cast("int").alias("group"), "features")) as blocks:
         for batch in range(n_batches):
             state = state.learn(blocks, batch)
         return refine(blocks, state.centroids, Rules(max_passes=0))
@@ -65,6 +61,6 @@ def sample_fit(
     The fraction is raised where it would be expected to give fewer than `min_points`.
     """
     fraction = max(fraction, min_points / max(points.count(), 1))
-    with PointBlocks(points.where(_lot(seed) < fraction).select("features")) as blocks:
+    with PointBlocks(points.where(lot("point_id", seed) < fraction).select("features")) as blocks:
         vectors = converge(blocks, [Fit(start.vectors, rules)])[0].centroids if len(start) else start.vectors
         return Centroids(start.ids, vectors), blocks.n_points

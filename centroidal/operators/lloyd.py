@@ -68,12 +68,20 @@ class PassRecord(NamedTuple):
 
 @dataclass(frozen=True)
 class Fit:
-    """The state of one fit between two passes. `previous` holds the centroids before the last pass."""
+    """The state of one fit between two passes.
+
+    Assignments are never stored, as that would mean writing a label per point in every pass. Whether
+    any changed shows in `counts` and `sums`, the totals of the last pass: assignments with equal totals
+    have equal cost, so they can differ only in ties, and ties always go the same way. How many changed
+    is worked out only for a trace, from `previous`, the centroids before the last pass.
+    """
 
     centroids: np.ndarray
     rules: Rules = DOUBLE_PRECISION
     group: int | None = None
     previous: np.ndarray | None = None
+    counts: np.ndarray | None = None
+    sums: np.ndarray | None = None
     iterations: int = 0
     converged: bool = False
     seconds: float = 0.0
@@ -85,13 +93,8 @@ class Fit:
         return self.converged or self.iterations >= self.rules.max_passes
 
     def next_pass(self) -> tuple:
-        """The arguments of `tally` for the coming pass.
-
-        Assignments are never stored. Where changes count, tasks derive the earlier assignment from
-        the earlier centroids, which costs far less than writing a label per point in every pass.
-        """
-        compare = self.previous is not None and (self.rules.settle_assignments or self.rules.trace)
-        return self.centroids.astype(self.rules.precision), self.previous if compare else None, self.rules.trace
+        """The arguments of `tally` for the coming pass."""
+        return self.centroids.astype(self.rules.precision), self.previous, self.rules.trace
 
     def after(self, total: Tally, seconds: float) -> "Fit":
         """The state after a pass whose tallies add up to `total`."""
@@ -100,20 +103,27 @@ class Fit:
         centroids = cluster_means(total.counts, total.sums, before)
         shift = float(np.abs(centroids - before).max())
         moved = shift > rules.tolerance
-        n_changed = int(total.counts.sum()) if self.previous is None else total.n_changed
-        n_empty = int(np.count_nonzero(total.counts == 0))
-        record = PassRecord(self.iterations + 1, n_changed, n_empty, total.cost, shift if moved else 0.0, moved)
         return replace(
             self,
             centroids=centroids,
-            previous=before,
-            iterations=record.iteration,
-            converged=not moved and not (rules.settle_assignments and n_changed > 0),
+            previous=before if rules.trace else None,
+            counts=total.counts,
+            sums=total.sums,
+            iterations=self.iterations + 1,
+            converged=not moved and (not rules.settle_assignments or self._repeats(total)),
             seconds=self.seconds + seconds,
             cpu_seconds=self.cpu_seconds + total.cpu_seconds,
-            history=(*self.history, record) if rules.trace else (),
+            history=(*self.history, self._record(total, shift if moved else 0.0)) if rules.trace else (),
         )
 
+    def _repeats(self, total: Tally) -> bool:
+        return np.array_equal(total.counts, self.counts) and np.array_equal(total.sums, self.sums)
+
+    def _record(self, total: Tally, shift: float) -> PassRecord:
+        n_changed = int(total.counts.sum()) if self.previous is None else total.n_changed
+        n_empty = int(np.count_nonzero(total.counts == 0))
+        return PassRecord(self.iterations + 1, n_changed, n_empty, total.cost, shift, shift > 0)
+
 
 def cluster_means(counts: np.ndarray, sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:
     """Each cluster's mean, in the precision of `fallback`, whose row an empty cluster keeps."""

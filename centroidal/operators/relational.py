@@ -26,7 +26,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter through a projection by copying the projection's expressions into it.
     It does not push one through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.withColumn("_values", values).select("*", F.inline(F.array("_values"))).drop("_values")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -51,12 +52,13 @@ def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Turn `_slice` and `_position` into each row's position from 1 within its group.
 
-    The only window runs over one row per slice, however many rows a group has.
+    The only window runs over one row per slice, however many rows a group has. The offsets are written
+    out, so Spark knows their size and does not shuffle the rows while the offsets are few.
     """
     slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("size"), F.min("_position").alias("start"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("start") + 1
-    offsets = slices.select(*keys, "_slice", offset.alias("_offset"))
+    offsets = materialize(slices.select(*keys, "_slice", offset.alias("_offset")))
     return (
         lookup_join(sliced, offsets, [*keys, "_slice"])
         .withColumn(name, F.col("_position") + F.col("_offset"))
@@ -69,6 +71,20 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return number_slices(ordered_slices(rows, keys, order), keys, name)
 
 
+def split_last(rows: DataFrame, order: Sequence[str], parts: int) -> tuple[DataFrame, DataFrame]:
+    """Split n rows exactly into the earlier ones and the last n div `parts`. Only slice sizes are collected."""
+    sliced = ordered_slices(rows, [], order)
+    slices = sorted(sliced.groupBy("_slice").agg(F.max("_position"), F.count("*")).collect(), reverse=True)
+    wanted, cut = sum(size for _, _, size in slices) // parts, -1
+    for _, last_position, size in slices:
+        if wanted < size:
+            cut = last_position - wanted
+            break
+        wanted -= size
+    is_early = F.col("_position") <= cut
+    return sliced.where(is_early).select(*rows.columns), sliced.where(~is_early).select(*rows.columns)
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
     """Each group's first `count` rows in ascending `order`, with their position from 1.
 

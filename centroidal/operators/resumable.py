@@ -5,7 +5,7 @@ from itertools import islice
 import numpy as np
 from pyspark.sql import DataFrame
 
-from centroidal.functions.geometry import to_matrix, to_vectors
+from centroidal.functions.geometry import to_matrix
 from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids, collect_model
 from centroidal.operators.kmeans import VARIANTS, Variant, choose_k
@@ -23,7 +23,8 @@ def _last_save(state: Table, variant: Variant, dimensions: int) -> tuple[Fit | N
     fit = Fit(
         centroids=to_matrix(saved["centroid"]),
         rules=variant.rules,
-        previous=to_matrix(saved["previous"]).astype(variant.rules.precision),
+        counts=saved["n_points"].to_numpy(),
+        sums=to_matrix(saved["sums"]),
         iterations=saved["iteration"][0].as_py(),
         converged=saved["converged"][0].as_py(),
     )
@@ -48,9 +49,12 @@ def continue_fit(
         fit = Fit(start.points, variant.rules)
     for (latest,) in islice(passes(blocks, [fit]), pass_budget):
         save = Centroids.numbered(latest.centroids).to_arrow(
-            iteration=np.int32(latest.iterations), converged=np.bool_(latest.converged), attempt=np.int32(attempt + 1)
+            n_points=latest.counts,
+            sums=latest.sums,
+            iteration=np.int32(latest.iterations),
+            converged=np.bool_(latest.converged),
+            attempt=np.int32(attempt + 1),
         )
-        save = save.append_column("previous", to_vectors(latest.previous.astype(np.float64)))
         state.write_small(save, replace=False, number=latest.iterations)
     return state.read("iteration int, cluster_id bigint, centroid array<double>, attempt int").select(
         "iteration", "cluster_id", "centroid", "attempt"

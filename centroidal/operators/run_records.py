@@ -1,6 +1,6 @@
 """From raw measurements to run records: baselines, speedups, power readings and derived figures."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from centroidal.functions import metrics
@@ -8,7 +8,7 @@ from centroidal.functions.numbers import finite, is_finite, is_positive, non_neg
 from centroidal.functions.text import NOT_AVAILABLE
 from centroidal.operators import telemetry
 from centroidal.operators.relational import latest_per_key, lookup_join
-from centroidal.sources.result_csv import split_records, text_field, with_decimal_fields
+from centroidal.sources.result_csv import split_lines, split_records, text_field, with_decimal_fields
 
 RUN_ORDER = ("started_at", "run_id")
 BASELINE_KEY = ("host", "dataset_file_name")
@@ -37,24 +37,40 @@ def latest_baselines(runs: DataFrame) -> DataFrame:
     return latest_per_key(candidates, BASELINE_KEY, RUN_ORDER)
 
 
+def _baseline_files(result_lines: DataFrame) -> DataFrame:
+    return result_lines.where(F.col("file_name") == metrics.BASELINE_FILE)
+
+
+def _times_per_dataset(lines: DataFrame) -> GroupedData:
+    timed = with_decimal_fields(lines.where(text_field("seconds").isNotNull()), "seconds")
+    return timed.groupBy("host", text_field("dataset_file_name").alias("dataset_file_name"))
+
+
+def _last_time() -> Column:
+    return F.max_by("seconds", F.when(F.col("seconds").isNotNull(), F.col("line_no")))
+
+
 def filed_baselines(result_lines: DataFrame) -> DataFrame:
+    """Per host and dataset: `baseline_seconds`, the last readable time in the host's baseline result file."""
+    return _times_per_dataset(split_lines(_baseline_files(result_lines))).agg(_last_time().alias("baseline_seconds"))
+
+
+def first_and_last_baselines(result_lines: DataFrame) -> DataFrame:
     """Per host and dataset in the baseline result files: `n_lines`, `first_seconds` and `last_seconds`.
 
     `first_seconds` is the time on the first line, which may have none. `last_seconds` is the last
     time that can be read, and is the one that speedups use.
     """
-    records = split_records(result_lines.where(F.col("file_name") == metrics.BASELINE_FILE))
-    records = with_decimal_fields(records.where(text_field("seconds").isNotNull()), "seconds")
-    return records.groupBy("host", text_field("dataset_file_name").alias("dataset_file_name")).agg(
+    return _times_per_dataset(split_records(_baseline_files(result_lines))).agg(
         F.count("*").alias("n_lines"),
         F.min_by("seconds", "line_no").alias("first_seconds"),
-        F.max_by("seconds", F.when(F.col("seconds").isNotNull(), F.col("line_no"))).alias("last_seconds"),
+        _last_time().alias("last_seconds"),
     )
 
 
-def with_speedup(runs: DataFrame, baselines: DataFrame, seconds: str = "baseline_seconds") -> DataFrame:
-    """Add `baseline_seconds`, from that column of `baselines`, and `speedup`. Baseline runs have no speedup."""
-    lookup = baselines.select(*BASELINE_KEY, F.col(seconds).alias("baseline_seconds"))
+def with_speedup(runs: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Add the `baseline_seconds` of each run's host and dataset, and `speedup`, which baseline runs lack."""
+    lookup = baselines.select(*BASELINE_KEY, "baseline_seconds")
     speedup = metrics.speedup(F.col("baseline_seconds"), F.col("wall_seconds"))
     return lookup_join(runs, lookup, BASELINE_KEY).withColumn("speedup", F.when(~is_baseline(), speedup))
 

@@ -25,8 +25,8 @@ _RIDGE = 1e-3
 
 
 def _exact_sum(value: Column) -> Column:
-    """A sum in decimals. Unlike one in doubles it does not depend on row order, so neither does the model."""
-    return F.sum(value.cast("decimal(18, 9)")).cast("double")
+    """A fixed-point sum. Unlike one of doubles it does not depend on row order, so neither does the model."""
+    return F.sum(F.rint(value * 1e9).cast("bigint").cast("decimal(20, 0)")).cast("double") / 1e9
 
 
 def _terms() -> list[Column]:

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import nearest, sq_distance_matrix, sq_distances, to_matrix
+from centroidal.functions.numbers import lot
 from centroidal.operators.assign import assign_nearest, map_points
-from centroidal.operators.centroids import MAX_BROADCAST_CELLS, Centroids
+from centroidal.operators.centroids import MAX_BROADCAST_CELLS, Centroids, collect_model
 from centroidal.operators.lloyd import Fit, Rules, converge_in_task
+from centroidal.operators.points import usable_points
 from centroidal.operators.seeding import SEED
 
 _CALIBRATION_POINTS = 2000
@@ -33,9 +34,10 @@ class ShortlistIndex:
 
     @classmethod
     def build(cls, codebook: Centroids, points: DataFrame, recall: float = 0.99, seed: int = SEED) -> "ShortlistIndex":
-        """Index a codebook so that the share `recall` of a sample of the usable `points` is assigned exactly."""
+        """Index a codebook so that the share `recall` of a sample of `points` is assigned exactly."""
         vectors = codebook.vectors
-        sample = points.orderBy(F.xxhash64("point_id", F.lit(seed))).limit(_CALIBRATION_POINTS).toArrow()
+        drawn = points.where(lot("point_id", seed) * points.count() < _CALIBRATION_POINTS)
+        sample = collect_model(usable_points(drawn, vectors.shape[1]).select("features"), vectors.shape[1])
         if not len(codebook) or not sample.num_rows:
             return cls(codebook, vectors[:1], np.arange(len(codebook))[None, :])
         spaced = np.linspace(0, len(codebook) - 1, math.isqrt(len(codebook))).astype(int)

@@ -2,31 +2,32 @@
 
 The input is a table of `run_id`, `line_no` and `line`, in which a line may occur more than once. Lines
 are parsed where they are read, and only the numbers found are shuffled. Copies are dropped by run and
-line, never by run alone, so one endless log spreads over all tasks. Everything but the summaries
-that list every run also works on a stream.
+line, never by run alone, so one endless log spreads over all tasks.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import finite, is_finite, is_positive, whole_decimal
 from centroidal.functions.text import or_not_available
-from centroidal.operators.relational import computed_once
+from centroidal.operators.relational import computed_once, lookup_join
 
 # What the sampler writes. Case is ignored in all of these patterns.
-AMOUNT_AND_UNIT = r"\s*([0-9.]+)\s*(mW|W)"
+READING = r"\s*([0-9.]+\s*(?:mW|W))"
 POWER_PREFIXES = {"cpu": "CPU Power:", "gpu": "GPU Power:", "package": "(?:Combined|Package).*Power.*:"}
 NARROW_PACKAGE_PREFIX = "(?:Package|Combined).*Power:"
 TEMPERATURE = r"(?:CPU|GPU).*temperature:\s*([0-9.]+)\s*C"
-STATED_IPC = (
-    r"([0-9]+(?:\.[0-9]+)?)\s*(?:insn|instructions)\s+per\s+cycle",
-    r"IPC\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)",
-    r"instructions/cycle\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)",
-)
+# The forms of a stated IPC value, each with characters of which a matching line has at least one.
+STATED_IPC = {
+    r"([0-9]+(?:\.[0-9]+)?)\s*(?:insn|instructions)\s+per\s+cycle": "yY",
+    r"IPC\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)": ":=",
+    r"instructions/cycle\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)": "/",
+}
 
 # Processes whose rows count toward a run's recorded IPC, and all benchmark programs.
 RECORDED_PROCESSES = ("serial_kmeans", "naive_parallel_kmeans", "python", "Python")
@@ -51,116 +52,103 @@ EVERY_MATCH = PowerRules(POWER_PREFIXES, ("mW", "mw", "MW", "Mw"), first_match_o
 FIRST_MATCH = PowerRules({**POWER_PREFIXES, "package": NARROW_PACKAGE_PREFIX}, ("mW", "mw"), first_match_only=True)
 
 
-def _mentions(words: str) -> Column:
-    """A cheap test that spares most lines the real patterns."""
-    return F.col("line").rlike(_FLAGS + words)
+def _contains_any(*texts: str) -> Column:
+    """A plain search for text that a pattern cannot match without. It spares most lines the pattern."""
+    return reduce(or_, (F.col("line").contains(text) for text in texts))
 
 
-def _has_power_text() -> Column:
-    return F.col("line").contains(":") & _mentions("power")
+def _matches(pattern: str) -> Column:
+    """The first group of every match in the line."""
+    return F.regexp_extract_all("line", F.lit(_FLAGS + pattern), 1)
 
 
-def _watts(kind: str, rules: PowerRules) -> Column:
-    """The watts of a line's samples of one kind, from left to right."""
-    pattern = F.lit(_FLAGS + rules.prefixes[kind] + AMOUNT_AND_UNIT)
-    amounts, units = (F.regexp_extract_all("line", pattern, group) for group in (1, 2))
+def _in_watts(reading: Column, rules: PowerRules) -> Column:
+    """The value of an amount with its unit, such as `3120 mW`; null if the amount is not a number."""
+    amount = F.btrim(reading, F.lit("mMwW")).try_cast("double")
+    return amount / F.when(F.right(reading, F.lit(2)).isin(*rules.milliwatt_units), 1000).otherwise(1)
 
-    def in_watts(amount: Column, unit: Column) -> Column:
-        return amount.try_cast("double") / F.when(unit.isin(*rules.milliwatt_units), 1000).otherwise(1)
 
-    watts = F.zip_with(amounts, units, in_watts)
-    return F.filter(F.slice(watts, 1, 1) if rules.first_match_only else watts, is_finite)
-
-
-def with_watts(lines: DataFrame, rules: PowerRules = EVERY_MATCH) -> DataFrame:
-    """Replace `line` by the arrays `cpu`, `gpu` and `package`, which are null or empty without samples."""
-    flagged = computed_once(lines, _has_power=_has_power_text())
-    arrays = {kind: F.when(F.col("_has_power"), _watts(kind, rules)) for kind in rules.prefixes}
-    return computed_once(flagged, **arrays).drop("line", "_has_power")
+def _readings(lines: DataFrame, rules: PowerRules) -> DataFrame:
+    """One row per line, `kind` and match, and at least one per line. `watts` is null unless it is a sample."""
+    has_power = _contains_any(":") & _contains_any("w", "W")
+    found = F.coalesce(
+        *(F.when(F.col("kind") == kind, _matches(prefix + READING)) for kind, prefix in rules.prefixes.items())
+    )
+    return (
+        lines.withColumn("kind", F.explode_outer(F.when(has_power, F.lit(list(rules.prefixes)))))
+        .withColumn("found", F.slice(found, 1, 1) if rules.first_match_only else found)
+        .select("*", F.posexplode_outer("found").alias("position", "reading"))
+        .transform(computed_once, watts=_in_watts(F.col("reading"), rules))
+        .withColumn("watts", finite(F.col("watts")))
+    )
 
 
-def power_samples(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def power_samples(lines: DataFrame, keep: Sequence[str] = (), rules: PowerRules = EVERY_MATCH) -> DataFrame:
     """One row per sample: `run_id`, `line_no`, `kind`, `sample_no` from 1, the `keep` columns and `watts`."""
-    per_kind = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("found")) for kind in POWER_PREFIXES))
-    return (
-        with_watts(lines.where(_has_power_text()))
-        .select(*LINE_KEY, *keep, F.inline(per_kind))
-        .select("*", F.posexplode("found").alias("position", "watts"))
-        .select(*LINE_KEY, "kind", (F.col("position") + 1).alias("sample_no"), *keep, "watts")
-        .dropDuplicates([*LINE_KEY, "kind", "sample_no"])
+    position = F.col("position")
+    earlier = F.filter(F.slice("found", 1, position), lambda reading: is_finite(_in_watts(reading, rules)))
+    sample_no = F.when(position == 0, 1).otherwise(F.size(earlier) + 1).alias("sample_no")
+    samples = _readings(lines, rules).where(F.col("watts").isNotNull())
+    return samples.select(*LINE_KEY, "kind", sample_no, *keep, "watts").distinct()
+
+
+def power_totals(lines: DataFrame, rules: PowerRules = EVERY_MATCH) -> DataFrame:
+    """Per log and kind, the number of samples (`n_cpu`, …) and the sum of their watts (`sum_cpu`, …)."""
+    is_sample = F.col("watts").isNotNull()
+    samples = _distinct_readings(_readings(lines, rules), is_sample, "kind", "position", "watts")
+    watts = {kind: F.when(F.col("kind") == kind, F.col("watts")) for kind in rules.prefixes}
+    return samples.groupBy("run_id").agg(
+        *(F.count(value).alias(f"n_{kind}") for kind, value in watts.items()),
+        *(F.sum(value).alias(f"sum_{kind}") for kind, value in watts.items()),
     )
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def mean_watts() -> list[Column]:
+    """`cpu_w`, `gpu_w` and `package_w` from `power_totals`.
 
+    Without package samples, package power is CPU power plus any GPU power.
+    """
+    cpu, gpu, package = (F.try_divide(f"sum_{kind}", f"n_{kind}") for kind in POWER_PREFIXES)
+    return [cpu.alias("cpu_w"), gpu.alias("gpu_w"), F.coalesce(package, cpu + F.zeroifnull(gpu)).alias("package_w")]
 
-def mean_power(lines: DataFrame, rules: PowerRules = EVERY_MATCH, count_lines: bool = False) -> DataFrame:
-    """Per log: mean `cpu_w`, `gpu_w` and `package_w`, and whether anything was `captured`.
 
-    Without package samples, package power is CPU power plus any GPU power. `count_lines` adds
-    `n_lines`, at the price of shuffling the numbers of lines without samples too.
-    """
-    kinds = list(rules.prefixes)
-    counts = {f"n_{kind}": F.coalesce(F.array_size(kind), F.lit(0)) for kind in kinds}
-    per_line = with_watts(lines.select(*LINE_KEY, "line"), rules).select(
-        *LINE_KEY, *(count.alias(name) for name, count in counts.items()), *(_total(F.col(kind)).alias(kind) for kind in kinds)
-    )
-    has_samples = F.greatest(*counts) > 0
-    if not count_lines:
-        per_line = _merge_idle_lines(per_line, has_samples)
-    means = [F.try_divide(F.sum(kind), F.sum(f"n_{kind}")).alias(f"{kind}_w") for kind in kinds]
-    extras = [F.count("*").alias("n_lines")] if count_lines else []
-    return (
-        per_line.dropDuplicates(LINE_KEY)
-        .groupBy("run_id")
-        .agg(*extras, *means, F.bool_or(has_samples).alias("captured"))
-        .withColumn("package_w", F.coalesce("package_w", F.col("cpu_w") + F.coalesce("gpu_w", F.lit(0.0))))
-    )
+def mean_power(lines: DataFrame, rules: PowerRules = EVERY_MATCH) -> DataFrame:
+    """Per log: mean `cpu_w`, `gpu_w` and `package_w`, and whether any sample was `captured`."""
+    captured = F.greatest(*(f"n_{kind}" for kind in rules.prefixes)) > 0
+    return power_totals(lines, rules).select("run_id", *mean_watts(), captured.alias("captured"))
 
 
-def _merge_idle_lines(per_line: DataFrame, has_readings: Column) -> DataFrame:
-    """Make all of a log's lines without readings copies of one, which keeps the log in the result cheaply."""
-    return per_line.withColumn("line_no", F.when(has_readings, F.col("line_no")))
+def _distinct_readings(rows: DataFrame, is_reading: Column, *values: str) -> DataFrame:
+    """Drop copies. All rows of a log that are no reading become one row of nulls, which keeps the log listed."""
+    return rows.select("run_id", *(F.when(is_reading, F.col(name)).alias(name) for name in ("line_no", *values))).distinct()
 
 
 def _with_process_counters(lines: DataFrame, processes: Sequence[str]) -> DataFrame:
     """Add `process`, `instructions` and `cycles`, all null unless the line is a sound row of such a process."""
-    names = "|".join(map(re.escape, processes))
-    words = F.when(F.col("line").rlike(rf"\A\s*+\S*?(?:{names})"), F.regexp_extract_all("line", F.lit(r"\S+"), 0))
-    rows = computed_once(lines, words=words)
+    rows = computed_once(lines, words=F.when(_contains_any(*processes), _matches(r"(\S+)")))
     rows = computed_once(
         rows,
         instructions=whole_decimal(F.try_element_at("words", F.lit(-4))),
         cycles=whole_decimal(F.try_element_at("words", F.lit(-3))),
     )
-    is_sound = (F.array_size("words") >= 6) & is_finite(F.col("instructions")) & is_positive(F.col("cycles"))
+    is_listed = reduce(or_, (F.get("words", 0).contains(name) for name in processes))
+    is_sound = is_positive(F.col("cycles")) & is_finite(F.col("instructions")) & (F.size("words") >= 6) & is_listed
     counters = {"process": F.get("words", 0), "instructions": F.col("instructions"), "cycles": F.col("cycles")}
     return rows.withColumns({name: F.when(is_sound, value) for name, value in counters.items()}).drop("words")
 
 
 def mean_ipc(lines: DataFrame, processes: Sequence[str] = RECORDED_PROCESSES) -> DataFrame:
     """Per log: how many IPC values it states, how many process rows give one, and the mean `ipc` of all."""
-    stated = F.concat(*(F.regexp_extract_all("line", F.lit(_FLAGS + pattern), 1) for pattern in STATED_IPC))
-    rows = computed_once(
-        _with_process_counters(lines, processes),
-        stated=F.when(_mentions(r"ipc|[\s/]cycle"), stated.cast("array<double>")),
-    )
-    per_line = rows.select(
-        *LINE_KEY,
-        F.coalesce(F.array_size("stated"), F.lit(0)).alias("n_stated"),
-        F.col("process").isNotNull().cast("int").alias("n_process"),
-        (F.zeroifnull(_total(F.col("stated"))) + F.zeroifnull(F.col("instructions") / F.col("cycles"))).alias("total"),
-    )
-    n_values = F.col("n_stated") + F.col("n_process")
+    stated = (F.when(_contains_any(*clues), _matches(pattern)).otherwise(F.array()) for pattern, clues in STATED_IPC.items())
+    values = F.concat(F.array(F.col("instructions") / F.col("cycles")), F.concat(*stated).cast("array<double>"))
+    rows = _with_process_counters(lines, processes).select(*LINE_KEY, F.posexplode(values).alias("position", "ipc"))
     return (
-        _merge_idle_lines(per_line, n_values > 0)
-        .dropDuplicates(LINE_KEY)
+        _distinct_readings(rows, F.col("ipc").isNotNull(), "position", "ipc")
         .groupBy("run_id")
         .agg(
-            F.sum("n_stated").alias("n_stated"),
-            F.sum("n_process").alias("n_process"),
-            F.try_divide(F.sum("total"), F.sum(n_values)).alias("ipc"),
+            F.count_if(F.col("position") > 0).alias("n_stated"),
+            F.count_if(F.col("position") == 0).alias("n_process"),
+            F.avg("ipc").alias("ipc"),
         )
     )
 
@@ -183,12 +171,10 @@ def ipc_by_process(lines: DataFrame, processes: Sequence[str] = ALL_PROCESSES) -
 
 def temperatures(lines: DataFrame) -> DataFrame:
     """Per log: its number of temperature readings, the last one as written, and the highest."""
-    is_candidate = F.col("line").contains(":") & _mentions("temperature:")
-    rows = computed_once(lines, found=F.when(is_candidate, F.regexp_extract("line", _FLAGS + TEMPERATURE, 1)))
-    per_line = rows.select(*LINE_KEY, F.nullif("found", F.lit("")).alias("amount"))
+    is_candidate = _contains_any("e:", "E:")
+    rows = computed_once(lines, amount=F.when(is_candidate, F.regexp_extract("line", _FLAGS + TEMPERATURE, 1)))
     return (
-        _merge_idle_lines(per_line, F.col("amount").isNotNull())
-        .distinct()
+        _distinct_readings(rows, F.col("amount") != "", "amount")
         .groupBy("run_id")
         .agg(
             F.count("amount").alias("n_readings"),
@@ -198,14 +184,26 @@ def temperatures(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_counts(lines: DataFrame) -> DataFrame:
-    """Per log: `n_lines` distinct lines and `n_repeats` rows beyond those.
+def _word() -> Column:
+    return F.shiftright("line_no", 6)
 
-    Line numbers are collected as bits, 64 to a word, which shrinks the shuffle up to 64-fold.
-    """
-    words = lines.groupBy("run_id", F.shiftright("line_no", 6)).agg(
-        F.expr("bit_count(bit_or(shiftleft(1L, int(line_no & 63))))").alias("n_lines"), F.count("*").alias("n_rows")
-    )
-    return words.groupBy("run_id").agg(
-        F.sum("n_lines").alias("n_lines"), F.sum(F.col("n_rows") - F.col("n_lines")).alias("n_repeats")
-    )
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(line_no & 63))")
+
+
+def line_bitmaps(lines: DataFrame) -> DataFrame:
+    """Each log's line numbers as `bits`, 64 to a `word`, which shrinks the shuffle up to 64-fold."""
+    return lines.groupBy("run_id", _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"), F.count("*").alias("n_rows"))
+
+
+def lines_not_in(lines: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The lines whose bit is not set in `bitmaps`."""
+    joined = lookup_join(lines.withColumn("word", _word()), bitmaps, ["run_id", "word"])
+    return joined.where(F.zeroifnull("bits").bitwiseAND(_bit()) == 0).select(*lines.columns)
+
+
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per log: `n_lines` distinct lines and `n_repeats` rows beyond those."""
+    n_lines = F.sum(F.bit_count("bits"))
+    return line_bitmaps(lines).groupBy("run_id").agg(n_lines.alias("n_lines"), (F.sum("n_rows") - n_lines).alias("n_repeats"))

@@ -24,17 +24,17 @@ from centroidal.operators.matching import agreement
 from centroidal.operators.points import usable_points, with_features
 from centroidal.operators.resumable import continue_fit
 from centroidal.operators.seeding import SEED
-from centroidal.plans.inputs import load_centroids, stored_points
+from centroidal.plans.inputs import load_centroids, points_to_fit, stored_points
 from centroidal.session import local_frame
 from centroidal.sources.paths import output_folder
 from centroidal.sources.store import accepted, output_table, write_with_quarantine
-from centroidal.sources.tables import VECTOR_DIMENSIONS, read_table
+from centroidal.sources.tables import VECTOR_DIMENSIONS, VECTOR_TASK_BYTES, read_table, spread
 
 _LINEITEM_FEATURES = ("quantity", "extendedprice", "discount", "tax")
 
 
 def _fit(spark: SparkSession, data_dir: str, k: int | None, max_passes: int, variant: Variant = VARIANTS["baseline"]) -> KMeansModel:
-    return kmeans(read_table(spark, data_dir, "points", spread=True), VECTOR_DIMENSIONS, k, variant.limited_to(max_passes))
+    return kmeans(points_to_fit(spark, data_dir), VECTOR_DIMENSIONS, k, variant.limited_to(max_passes))
 
 
 def kmeans_centroids(
@@ -97,7 +97,7 @@ def kmeans_mllib(
     spark: SparkSession, data_dir: str, k: int | None = None, max_passes: int = MAX_PASSES, seed: int = SEED
 ) -> DataFrame:
     """Fit `points` with Spark MLlib's own k-means, as an off-the-shelf yardstick for the other fits."""
-    points = stored_points(spark, data_dir, spread=True)
+    points = points_to_fit(spark, data_dir)
     centroids, iterations = mllib_centroids(points, k, max_passes, seed)
     return _judged_on(points, centroids).withColumn("iterations", F.lit(iterations))
 
@@ -112,7 +112,7 @@ def kmeans_warm_start(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, set_name: str = "candidate", max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Refine a stored centroid set on `points`, and store the outcome as the new set `<set_name>_refined`."""
-    with PointBlocks(stored_points(spark, data_dir, spread=True)) as blocks:
+    with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         model = refine(blocks, load_centroids(spark, data_dir, set_name), DOUBLE_PRECISION.limited_to(max_passes))
     refined = model.centroids.to_arrow(set_name=np.str_(f"{set_name}_refined")).select(["set_name", "cluster_id", "centroid"])
     output_table(spark, output_dir, "refined_centroid_set").write_small(refined, replace=True)
@@ -125,7 +125,7 @@ def kmeans_resume(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Run again on the same `output_dir`, it continues where it was stopped, or changes nothing if finished.
     """
     state = output_table(spark, output_dir, "fit_state")
-    with PointBlocks(stored_points(spark, data_dir, spread=True)) as blocks:
+    with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         continue_fit(blocks, state, VECTOR_DIMENSIONS, pass_budget=stop_after)
         saves = continue_fit(blocks, state, VECTOR_DIMENSIONS)
     return by_dimension(saves, "centroid", "coord").select("iteration", "cluster_id", "dim", "coord", "attempt")
@@ -133,7 +133,7 @@ def kmeans_resume(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, min_k: int = 2, max_k: int = 12) -> DataFrame:
     """Fit every k of a range, all in the same scans, to help choose the number of clusters."""
-    with PointBlocks(stored_points(spark, data_dir, spread=True)) as blocks:
+    with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         orders = [(k, VARIANTS["baseline"]) for k in range(min_k, min(max_k, blocks.n_points) + 1)]
         models = fit_models(blocks, orders, VECTOR_DIMENSIONS)
     rows = [(model.k, model.iterations, model.cost, int(model.sizes.min()), int(model.sizes.max())) for model in models]
@@ -145,7 +145,7 @@ def kmeans_random_restarts(
 ) -> DataFrame:
     """Fit `points` from several random starts, all in the same scans, and store the model of lowest cost."""
     seeds = range(seed, seed + restarts)
-    with PointBlocks(stored_points(spark, data_dir, spread=True)) as blocks:
+    with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         orders = [(choose_k(blocks, k), Variant("random", seed=each)) for each in seeds]
         models = fit_models(blocks, orders, VECTOR_DIMENSIONS)
     best = min(models, key=lambda model: model.cost)
@@ -157,7 +157,7 @@ def kmeans_random_restarts(
 def kmeans_minibatch(spark: SparkSession, data_dir: str, set_name: str = "serving", batches: int = 8, seed: int = SEED) -> DataFrame:
     """Refine a stored centroid set on random batches that use each point once, and judge it on all points."""
     start = load_centroids(spark, data_dir, set_name)
-    return minibatch_fit(stored_points(spark, data_dir, spread=True), start, batches, seed).clusters(spark).drop("iterations")
+    return minibatch_fit(points_to_fit(spark, data_dir), start, batches, seed).clusters(spark).drop("iterations")
 
 
 def kmeans_sample_fit(
@@ -171,10 +171,10 @@ def kmeans_sample_fit(
 
 def kmeans_embeddings(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """Cluster the vectors of `embeddings` as they are, and give each its cluster and that cluster's size."""
-    points = read_table(spark, data_dir, "embeddings", spread=True).select(
+    points = read_table(spark, data_dir, "embeddings").select(
         F.col("vec_id").alias("point_id"), F.col("embedding").alias("features"), "label"
     )
-    model = kmeans(points, VECTOR_DIMENSIONS, k)
+    model = kmeans(spread(points, VECTOR_TASK_BYTES), VECTOR_DIMENSIONS, k)
     sizes = model.clusters(spark).select("cluster_id", F.col("n_points").alias("cluster_size"), "iterations")
     return (
         model.assign(usable_points(points, VECTOR_DIMENSIONS))
@@ -189,9 +189,9 @@ def kmeans_lineitem(spark: SparkSession, data_dir: str, k: int | None = None) ->
     The start is the first k rows by order, line number and the measures themselves. Prices are too
     large for an absolute tolerance, so the fit stops when no assignment changes.
     """
-    rows = with_features(read_table(spark, data_dir, "lineitem", spread=True), [f"l_{name}" for name in _LINEITEM_FEATURES])
+    rows = with_features(read_table(spark, data_dir, "lineitem"), [f"l_{name}" for name in _LINEITEM_FEATURES])
     points = usable_points(rows, len(_LINEITEM_FEATURES))
-    with PointBlocks(points) as blocks:
+    with PointBlocks(spread(points.select("features"), VECTOR_TASK_BYTES)) as blocks:
         ordered = points.orderBy("l_orderkey", F.col("l_linenumber").asc_nulls_last(), "features")
         first = collect_model(ordered.select("features").limit(choose_k(blocks, k)), len(_LINEITEM_FEATURES))
         model = refine(blocks, Centroids.numbered(to_matrix(first["features"])), UNTIL_ASSIGNMENTS_SETTLE)
@@ -217,7 +217,7 @@ def variant_agreement(spark: SparkSession, data_dir: str, k: int | None = None,
     Each variant's clusters are matched one to one with the baseline's so that the most points agree.
     One row per variant and baseline cluster says how many of its points the variant puts elsewhere.
     """
-    with PointBlocks(stored_points(spark, data_dir, spread=True)) as blocks:
+    with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         orders = [(choose_k(blocks, k), replace(variant, seed=seed)) for variant in VARIANTS.values()]
         found = {name: model.centroids for name, model in zip(VARIANTS, fit_models(blocks, orders, VECTOR_DIMENSIONS))}
         return agreement(blocks, found.pop("baseline"), found)

@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from centroidal.functions.vectors import is_usable
 from centroidal.operators.centroids import Centroids
 from centroidal.operators.points import usable_points, with_features
-from centroidal.sources.tables import FLAT_FEATURES, VECTOR_DIMENSIONS, read_table
+from centroidal.sources.tables import FLAT_FEATURES, VECTOR_DIMENSIONS, VECTOR_TASK_BYTES, read_table, spread
 
 
-def stored_points(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `points` that can be clustered."""
-    return usable_points(read_table(spark, data_dir, "points", spread), VECTOR_DIMENSIONS)
+    return usable_points(read_table(spark, data_dir, "points"), VECTOR_DIMENSIONS)
+
+
+def points_to_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`stored_points`, divided among enough tasks for many passes."""
+    return spread(stored_points(spark, data_dir), VECTOR_TASK_BYTES)
 
 
 def centroid_sets(spark: SparkSession, data_dir: str) -> DataFrame:

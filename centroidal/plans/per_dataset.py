@@ -12,14 +12,14 @@ from centroidal.operators.points import group_shapes, profile_groups
 from centroidal.operators.seeding import SEED
 from centroidal.plans.inputs import dataset_points, dataset_rows
 from centroidal.sources.paths import materialize, output_folder
-from centroidal.sources.store import accepted, output_table, write_with_quarantine
+from centroidal.sources.store import output_table
 from centroidal.sources.tables import FLAT_FEATURES
 
 _DATASET = "dataset_name"
 
 
 def _checked_shapes(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """The shapes of the datasets that can be fitted. The others are reported in the table `dataset_checks`."""
+    """Every dataset's shape, as written to the table `dataset_checks` with a `reason` if it cannot be fitted."""
     dimensions = len(FLAT_FEATURES)
     checks = profile_groups(dataset_rows(spark, data_dir), _DATASET, dimensions).select(
         _DATASET,
@@ -28,7 +28,7 @@ def _checked_shapes(spark: SparkSession, data_dir: str, output_dir: str | None)
         "k",
         F.when(~F.col("can_fit"), "fewer_points_than_k").alias("reason"),
     )
-    return accepted(write_with_quarantine(output_table(spark, output_dir, "dataset_checks"), checks))
+    return output_table(spark, output_dir, "dataset_checks").replace(checks)
 
 
 def init_first_k(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def dataset_assignments(
 def kmeans_label_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every labelled dataset and measure how well its clusters recover the labels."""
     points = dataset_points(spark, data_dir)
-    shapes = materialize(group_shapes(points, _DATASET).where(F.col("n_labels") > 0))
+    shapes = materialize(group_shapes(points, _DATASET).withColumn("k", F.col("n_labels")))
     clusters = materialize(fit_groups(points, shapes, _DATASET))
     labelled = points.where(F.col("label").isNotNull())
     return label_recovery(assign_groups(labelled, clusters, _DATASET, ["label"]), _DATASET)

@@ -11,11 +11,10 @@ from centroidal.functions.numbers import finite, is_positive
 from centroidal.functions.text import safe_name
 from centroidal.operators.evaluation import quantile_columns
 from centroidal.operators.lloyd import MAX_PASSES
-from centroidal.operators.relational import with_row_numbers
+from centroidal.operators.relational import split_last
 from centroidal.operators.run_history import with_earlier_times
 from centroidal.operators.run_records import RUN_ORDER, distinct_runs, latest_baselines, timed_runs, with_speedup
 from centroidal.operators.runtime_model import WORKLOAD, RuntimeModel
-from centroidal.sources.paths import materialize
 from centroidal.sources.tables import read_table
 
 THREAD_COUNTS = (1, 2, 4, 8)
@@ -189,8 +188,5 @@ def runtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn run times from the older four fifths of the runs, and predict those of the newest fifth."""
     runs = read_table(spark, data_dir, "runs").where(reduce(and_, (F.col(name) > 0 for name in WORKLOAD)))
     runs = timed_runs(runs).select(*RUN_ORDER, "host", "algorithm_version", *WORKLOAD, "wall_seconds")
-    numbered = materialize(with_row_numbers(runs, [], RUN_ORDER, "position"))
-    n_runs = numbered.count()
-    is_training = F.col("position") <= n_runs - n_runs // 5
-    model = RuntimeModel.fit(numbered.where(is_training))
-    return model.predict(numbered.where(~is_training)).select("run_id", "wall_seconds", "predicted_seconds")
+    training, test = split_last(runs, RUN_ORDER, parts=5)
+    return RuntimeModel.fit(training).predict(test).select("run_id", "wall_seconds", "predicted_seconds")

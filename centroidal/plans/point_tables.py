@@ -7,6 +7,7 @@ from centroidal.functions import metrics
 from centroidal.operators.feed import merge_points
 from centroidal.operators.points import describe_coordinates, profile_groups, usable_points, with_defects
 from centroidal.plans.inputs import dataset_rows, stored_points
+from centroidal.session import run_together
 from centroidal.sources.paths import output_folder
 from centroidal.sources.store import accepted, output_table, write_with_quarantine
 from centroidal.sources.tables import FLAT_FEATURES, VECTOR_DIMENSIONS, read_table
@@ -51,6 +52,10 @@ def points_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_folder(spark, output_dir)
     feed = read_table(spark, data_dir, "point_feed")
     invalid = with_defects(feed, VECTOR_DIMENSIONS).where(F.col("reason").isNotNull()).dropDuplicates(["event_id"])
-    output_table(spark, folder, "invalid_events").replace(invalid)
     merged = merge_points(read_table(spark, data_dir, "points"), usable_points(feed, VECTOR_DIMENSIONS))
-    return output_table(spark, folder, "merged_points").replace(merged)
+    written, _ = run_together(
+        spark,
+        lambda: output_table(spark, folder, "merged_points").replace(merged),
+        lambda: output_table(spark, folder, "invalid_events").replace(invalid),
+    )
+    return written

@@ -19,7 +19,7 @@ def power_samples(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def power_log_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every run its mean power, energy and capture status. A missing or unreadable log leaves them null."""
-    logs = telemetry.mean_power(read_optional_table(spark, data_dir, "power_lines"))
+    logs = telemetry.mean_power(read_optional_table(spark, data_dir, "power_lines", skip_damaged=True))
     package_w = F.col("package_w")
     summaries = (
         distinct_runs(read_table(spark, data_dir, "runs"))

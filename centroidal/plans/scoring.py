@@ -40,9 +40,9 @@ def assign_codebook(spark: SparkSession, data_dir: str, set_name: str = "codeboo
 
 def assign_codebook_approx(spark: SparkSession, data_dir: str, set_name: str = "codebook", recall: float = 0.99) -> DataFrame:
     """Assign every point to a near entry of a large codebook, the nearest for about the share `recall`."""
-    points = stored_points(spark, data_dir)
-    index = ShortlistIndex.build(load_centroids(spark, data_dir, set_name), points.select("point_id", "features"), recall)
-    return _with_distance(index.assign(points, ["point_id"]))
+    codebook = load_centroids(spark, data_dir, set_name)
+    index = ShortlistIndex.build(codebook, read_table(spark, data_dir, "points"), recall)
+    return _with_distance(index.assign(stored_points(spark, data_dir), ["point_id"]))
 
 
 def centroid_distances(spark: SparkSession, data_dir: str, set_name: str = "serving") -> DataFrame:

@@ -17,8 +17,7 @@ from centroidal.functions.geometry import to_vectors, uniform_by_id
 from centroidal.functions.text import safe_name
 from centroidal.operators.seeding import SEED
 from centroidal.session import core_count
-from centroidal.sources.csv_datasets import CsvDatasets
-from centroidal.sources.text_lines import with_file_positions
+from centroidal.sources.csv_datasets import CsvDatasets, with_part_positions
 
 # Blob centres are uniform within this distance of 0 per coordinate; points scatter by the deviation.
 CENTRE_RANGE = 10.0
@@ -120,7 +119,7 @@ def write_blobs(target: CsvDatasets, specs: DataFrame, seed: int = SEED, paralle
     )
 
     def read(folder: str) -> DataFrame:
-        records = with_file_positions(target.spark.read.csv(folder, "line string, dataset string", sep="\t", header=True))
+        records = with_part_positions(target.spark.read.csv(folder, "line string, dataset string", sep="\t", header=True))
         fields = F.col("fields")
         return records.withColumn("fields", F.split("line", ",")).select(
             "dataset",

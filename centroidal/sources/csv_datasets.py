@@ -17,6 +17,11 @@ from centroidal.sources.store import Table
 from centroidal.sources.text_lines import with_file_positions
 
 
+def with_part_positions(rows: DataFrame) -> DataFrame:
+    """`with_file_positions` for files named `part-<number>-…`, in the order of their numbers."""
+    return with_file_positions(rows, F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int"))
+
+
 class CsvDatasets:
     """A folder of datasets. Writing a dataset again replaces its files and leaves the others alone."""
 
@@ -35,16 +40,19 @@ class CsvDatasets:
         """Write rows as CSV, enter them in the catalog, and return them as read back, with `row_no` from 1.
 
         `rows` and `datasets` share the column `dataset`, a safe folder name; `rows` must be in order
-        within and across partitions. `read(folder)` parses the files, keeping their file positions.
+        within and across partitions. `read(folder)` parses the files, applying `with_part_positions`.
         """
         with self._files.commit(rows.schema, replace=False) as folder:
             rows.write.options(**options).partitionBy("dataset").csv(folder)
-        # By default Spark would list every dataset's folder in a task of its own.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(self.spark))}
-        with temporary_settings(self.spark, listing):
+        # By default Spark would list each folder in a task of its own and pack few small files into a task.
+        many_small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(self.spark)),
+            "spark.sql.files.openCostInBytes": "128k",
+        }
+        with temporary_settings(self.spark, many_small_files):
             written = materialize(read(folder))
         sizes = (
-            written.select("dataset", "_slice.file_path", "_slice.file_size")
+            written.select("dataset", "_slice.file", "_slice.file_size")
             .distinct()
             .groupBy("dataset")
             .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("bytes"))
@@ -76,7 +84,7 @@ def export_points(target: CsvDatasets, points: DataFrame, group: str, features:
 
     def read(folder: str) -> DataFrame:
         reader = target.spark.read.options(header=True, positiveInf="inf", negativeInf="-inf", mode="FAILFAST")
-        return with_file_positions(reader.csv(folder, schema))
+        return with_part_positions(reader.csv(folder, schema))
 
     datasets = points.select(group).distinct().withColumn("dataset", folder_name(F.col(group)))
     return target.write(rows, datasets, read, header=True).select(group, "row_no", *names, "label")

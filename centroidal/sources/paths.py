@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,8 @@ class SharedPath:
     """A file or folder on any file system that Spark can reach, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -32,6 +34,14 @@ class SharedPath:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file, and so of tasks that can share its scan."""
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(self._files.getConf(), self._path)
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
         try:
@@ -75,7 +85,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     Later steps then see the same rows however often they scan them, read only the columns they
@@ -83,5 +93,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{SharedPath(spark, shared_root(spark)).new_scratch_child()}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,8 @@ parsers differ in what they make of damaged lines.
 """
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,26 +25,46 @@ from centroidal.functions.numbers import (
 )
 from centroidal.functions.vectors import all_finite, cluster_count
 from centroidal.operators.relational import computed_once, lookup_join
+from centroidal.sources.paths import materialize
+from centroidal.sources.tables import spread
 
+FieldParser = Callable[[Column], Column]
+
+# The digits are spelled out because Java matches a list of characters twice as fast as a range.
+_PLAIN_LINE = r"\A[-+0123456789.,eE]*\r?\z"
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: the number of its first line, and `dimensions`, that line's comma count."""
+class PointFiles(NamedTuple):
+    """`headers` has each file's `dimensions`; `data_lines` has them on every line that may be a point."""
+
+    headers: DataFrame
+    data_lines: DataFrame
+
+
+def open_files(lines: DataFrame) -> PointFiles:
+    """Find each file's header, its first line, whose comma count gives the dimensions.
+
+    The headers are written out, so Spark knows their size and shuffles no line while they are few.
+    """
     commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
-    return lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"), F.min_by(commas, "line_no").alias("dimensions")
+    headers = materialize(
+        lines.groupBy("file_name").agg(F.min("line_no").alias("header_line_no"), F.min_by(commas, "line_no").alias("dimensions"))
+    )
+    data_lines = lookup_join(spread(lines), headers, ["file_name"]).where(
+        (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "") & (F.col("dimensions") > 0)
     )
+    return PointFiles(headers, data_lines)
 
 
-def _with_numbers(lines: DataFrame, limit: Column, precision: str, careful_parse) -> DataFrame:
+def _with_numbers(lines: DataFrame, limit: Column, precision: str, careful_parse: FieldParser) -> DataFrame:
     """Add `fields`, and `numbers` with each field's value or null.
 
     A line of nothing but number characters and commas is cast as it is, since a cast accepts only
     plain decimals among such text. Only other lines, and fields that fail, pay for `careful_parse`.
     """
     split = computed_once(
-        lines, fields=F.split("line", F.lit(","), limit), is_plain=F.col("line").rlike(r"\A[-+0-9.,eE]*+\r?\z")
+        lines, fields=F.split("line", F.lit(","), limit), is_plain=F.col("line").rlike(_PLAIN_LINE)
     )
     cast = computed_once(split, cast=F.when(F.col("is_plain"), F.col("fields").try_cast(f"array<{precision}>")))
     checked = cast.withColumn("is_plain", all_finite(F.col("cast")))
@@ -50,12 +72,9 @@ def _with_numbers(lines: DataFrame, limit: Column, precision: str, careful_parse
     return computed_once(checked, numbers=numbers).drop("cast")
 
 
-def _data_lines(lines: DataFrame, precision: str, careful_parse) -> DataFrame:
-    """The non-empty lines after the header of files that have features, split and parsed."""
-    rows = lookup_join(lines, file_headers(lines), ["file_name"]).where(
-        (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "") & (F.col("dimensions") > 0)
-    )
-    return _with_numbers(rows, F.col("dimensions") + 2, precision, careful_parse)
+def _parsed_lines(files: PointFiles, precision: str, careful_parse: FieldParser) -> DataFrame:
+    """The data lines with their numbers. Whatever follows the label stays one field, however long."""
+    return _with_numbers(files.data_lines, F.col("dimensions") + 2, precision, careful_parse)
 
 
 def _feature_part(array: str) -> Column:
@@ -78,13 +97,13 @@ def _points_or_reasons(rows: DataFrame, *values: str) -> DataFrame:
     )
 
 
-def parse_strict(lines: DataFrame) -> DataFrame:
+def parse_strict(files: PointFiles) -> DataFrame:
     """Double-precision points; a line that cannot be read gets a `reason` instead.
 
     Every feature field must begin with a finite number, and whatever follows it is ignored. The label
     may be empty or absent, or else must begin with an integer. Further fields are ignored.
     """
-    rows = _data_lines(lines, "double", lambda field: leading_number(field, DECIMAL, "double"))
+    rows = _parsed_lines(files, "double", lambda field: leading_number(field, DECIMAL, "double"))
     rows = computed_once(rows, features=_feature_part("numbers"), label=leading_number(_label_field(), INTEGER, "int"))
     reason = (
         F.when(F.size("fields") < F.col("dimensions"), "too_few_fields")
@@ -94,7 +113,7 @@ def parse_strict(lines: DataFrame) -> DataFrame:
     return _points_or_reasons(rows.withColumn("reason", reason), "features", "label")
 
 
-def parse_lenient(lines: DataFrame) -> DataFrame:
+def parse_lenient(files: PointFiles) -> DataFrame:
     """Single-precision points from every line, with 0 for whatever cannot be read; `n_filled` counts those.
 
     Reading ends at the first non-empty feature field that is more, or other, than a finite number.
@@ -104,7 +123,7 @@ def parse_lenient(lines: DataFrame) -> DataFrame:
     def ends_reading(field: Column, number: Column) -> Column:
         return (field != "") & ~(field.rlike(rf"\A{INDENT}{DECIMAL}\z") & is_finite(number))
 
-    rows = _data_lines(lines, "float", lambda field: leading_number(field, DECIMAL, "float"))
+    rows = _parsed_lines(files, "float", lambda field: leading_number(field, DECIMAL, "float"))
     dimensions, stop = F.col("dimensions"), F.col("stop")
     is_intact = F.col("is_plain") & (F.size("fields") > dimensions)
     stops = F.zip_with(_feature_part("fields"), _feature_part("numbers"), ends_reading)
@@ -121,7 +140,7 @@ def parse_lenient(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_frame(lines: DataFrame) -> DataFrame:
+def parse_frame(files: PointFiles) -> DataFrame:
     """Single-precision points under an exact schema, with NaN for empty and `nan` fields.
 
     A non-blank line gets a `reason` unless it has exactly D + 1 fields, each wholly a number or a
@@ -132,7 +151,7 @@ def parse_frame(lines: DataFrame) -> DataFrame:
         is_missing = field.rlike(rf"(?i)\A{PADDING}(?:nan)?{PADDING}\z")
         return F.when(is_missing, F.lit(math.nan).cast("float")).otherwise(whole_decimal(field, "float"))
 
-    rows = _data_lines(lines, "float", number_or_nan).where(trimmed(F.col("line")) != "")
+    rows = _parsed_lines(files, "float", number_or_nan).where(trimmed(F.col("line")) != "")
     rows = computed_once(rows, features=_feature_part("numbers"), rough_label=whole_decimal(_label_field()))
     features, rough_label = F.col("features"), F.col("rough_label")
     overflows = F.arrays_overlap(features, F.lit([math.inf, -math.inf]).cast("array<float>"))
@@ -160,12 +179,12 @@ def _all_numbers(rows: DataFrame, has_right_width: Column) -> DataFrame:
     return _points_or_reasons(rows.withColumns(values), "features", "label")
 
 
-def parse_clean(lines: DataFrame) -> DataFrame:
+def parse_clean(files: PointFiles) -> DataFrame:
     """Double-precision points from lines of exactly D + 1 finite numbers; other lines get a `reason`.
 
     The label is the last number cut toward zero, kept as a double.
     """
-    return _all_numbers(_data_lines(lines, "double", _whole_double), F.size("fields") == F.col("dimensions") + 1)
+    return _all_numbers(_parsed_lines(files, "double", _whole_double), F.size("fields") == F.col("dimensions") + 1)
 
 
 def parse_headerless(lines: DataFrame) -> DataFrame:
@@ -177,7 +196,7 @@ def _whole_double(field: Column) -> Column:
     return whole_decimal(field, "double")
 
 
-def validate_files(lines: DataFrame, parsed: DataFrame, k: int | None = None) -> DataFrame:
+def validate_files(files: PointFiles, parsed: DataFrame, k: int | None = None) -> DataFrame:
     """Per file: its good and bad lines as a parser found them, its k, and a `verdict` on fitting it."""
     is_bad = F.col("reason").isNotNull() if "reason" in parsed.columns else F.lit(False)
     counts = parsed.groupBy("file_name").agg(
@@ -194,8 +213,7 @@ def validate_files(lines: DataFrame, parsed: DataFrame, k: int | None = None) ->
         .otherwise("ok")
     )
     return (
-        file_headers(lines)
-        .join(counts, "file_name", "left")
+        files.headers.join(counts, "file_name", "left")
         .fillna({"n_good": 0, "n_bad": 0})
         .withColumn("k", cluster_count(F.col("n_labels"), k))
         .select("file_name", "dimensions", "n_good", "n_bad", "first_bad_line", "k", verdict.alias("verdict"))

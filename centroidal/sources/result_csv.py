@@ -46,12 +46,16 @@ LINE_KEY = ("host", "file_name", "line_no")
 _POSITIONS = {field.column: position for position, field in enumerate(FIELDS)}
 
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """Add `fields` to the lines that are neither empty nor a header. Each line stands alone."""
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add `fields` to the non-empty lines. Each line stands alone, and a final carriage return is dropped."""
     line = F.col("line")
     body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    records = computed_once(lines.where(~line.isin("", "\r")), fields=csv_split(body))
-    return records.where(text_field("algorithm_version") != FIELDS[0].header)
+    return computed_once(lines.where(~line.isin("", "\r")), fields=csv_split(body))
+
+
+def split_records(lines: DataFrame) -> DataFrame:
+    """`split_lines` without the headers, wherever they stand."""
+    return split_lines(lines).where(text_field("algorithm_version") != FIELDS[0].header)
 
 
 def is_complete() -> Column:
@@ -71,9 +75,10 @@ def with_decimal_fields(records: DataFrame, *columns: str) -> DataFrame:
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """One typed row per record. A line with another number of fields gets a `reason` and keeps its text."""
-    texts = split_records(lines).select(
+    unquoted = split_records(lines).withColumn("texts", F.when(is_complete(), F.transform("fields", csv_unquoted)))
+    texts = unquoted.select(
         *LINE_KEY,
-        *(F.when(is_complete(), text_field(field.column)).alias(field.column) for field in FIELDS),
+        *(F.get("texts", position).alias(column) for column, position in _POSITIONS.items()),
         F.when(~is_complete(), F.col("line")).alias("line"),
         F.when(~is_complete(), "wrong_field_count").alias("reason"),
     )

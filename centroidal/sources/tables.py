@@ -37,34 +37,46 @@ SCHEMAS = {
     "report_files": "file_path string, content string",
 }
 
-_MIN_TASK_BYTES = 512 << 10
-_ROW_GROUP_BYTES = 16 << 20
+# The compressed bytes that are worth a task of their own when parsing text and when fitting vectors.
+TEXT_TASK_BYTES = 128 << 10
+VECTOR_TASK_BYTES = 1 << 20
+
+_MIN_SPLIT_BYTES = 4 << 20
+
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+_BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which is one file or a folder of files.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`, which is one file or a folder of files."""
+    return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(_table_path(data_dir, name))
+
+
+def spread(rows: DataFrame, task_bytes: int = TEXT_TASK_BYTES, scan: DataFrame | None = None) -> DataFrame:
+    """Deal out rows before costly work if their Parquet scan would leave most cores idle.
 
-    A small table has too few row groups to occupy every core. Jobs that compute much per row pass
-    `spread` to have such a table dealt out first; a large table is never shuffled for this.
+    That happens when a table has only a few row groups. One with enough of them is never shuffled.
+    `scan` is the table that the rows come from, where they are a stream.
     """
-    path = _table_path(data_dir, name)
-    rows = (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
-    if spread:
-        size, cores = SharedPath(spark, path).size(), core_count(spark)
-        if size < cores * _ROW_GROUP_BYTES:
-            return rows.repartition(max(2, min(cores, math.ceil(size / _MIN_TASK_BYTES))))
-    return rows
+    spark = rows.sparkSession
+    cores, files = core_count(spark), (rows if scan is None else scan)._jdf.inputFiles()
+    if len(files) >= cores or not all(name.endswith(".parquet") for name in files):
+        return rows
+    sizes = {path: path.size() for path in (SharedPath(spark, name) for name in files)}
+    scanning = sum(min(path.row_groups(), math.ceil(size / _MIN_SPLIT_BYTES)) for path, size in sizes.items())
+    wanted = min(cores, sum(sizes.values()) // task_bytes)
+    return rows.repartition(wanted) if 0 < 2 * scanning <= wanted else rows
 
 
-def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table that a job can do without: it is empty if absent, and unreadable files are passed over."""
+def read_optional_table(spark: SparkSession, data_dir: str, name: str, skip_damaged: bool = False) -> DataFrame:
+    """Read a table that a job can do without: it is empty if absent. `skip_damaged` passes over unreadable files."""
     if not SharedPath(spark, str(data_dir)).has(f"{name}.parquet"):
         return local_frame(spark, [], SCHEMAS[name])
-    reader = spark.read.schema(SCHEMAS[name]).options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
+    reader = spark.read.schema(SCHEMAS[name]).options(ignoreMissingFiles=skip_damaged, ignoreCorruptFiles=skip_damaged)
     return reader.parquet(_table_path(data_dir, name))
 
 
@@ -76,13 +88,19 @@ def add_new_rows(rows: DataFrame, data_dir: str, name: str, key: list[str]) -> D
     return read_table(spark, data_dir, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream with its declared schema. Files added to its folder are new input."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, task_bytes: int | None = None) -> DataFrame:
+    """Read a table as a stream with its declared schema. Files added to its folder are new input.
+
+    With `task_bytes`, its batches are dealt out as `spread` would deal out the table.
+    """
     path = _table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", core_count(spark) * _BATCH_BYTES_PER_CORE)
     if SharedPath(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    rows = reader.parquet(path)
+    return spread(rows, task_bytes, scan=read_table(spark, data_dir, name)) if task_bytes else rows

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centroidal.functions.geometry import to_matrix, to_vectors
+from centroidal.functions.geometry import to_matrix
 from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids, by_dimension, collect_model
 from centroidal.operators.incremental import RunningMeans
@@ -18,8 +18,8 @@ _SECONDS_PER_DAY = 86_400
 
 
 def _save(saves: Table, state: RunningMeans, day: int, batch_id: int) -> None:
-    rows = state.centroids.to_arrow(n_events=state.counts, day=np.int32(day), batch_id=np.int64(batch_id))
-    saves.write_small(rows.append_column("sums", to_vectors(state.sums)), replace=False)
+    step = {"day": np.int32(day), "batch_id": np.int64(batch_id)}
+    saves.write_small(state.centroids.to_arrow(n_events=state.counts, sums=state.sums, **step), replace=False)
 
 
 def _restore(saves: Table, start: Centroids, is_valid: Column) -> tuple[RunningMeans, int | None]:
@@ -54,7 +54,7 @@ def stream_online_kmeans(
     day = F.col("day")
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        first_day = append_batch(events, batch, batch_id, ["day"]).agg(F.min(day)).collect()[0][0]
+        first_day = append_batch(events, batch, batch_id).agg(F.min(day)).collect()[0][0]
         if first_day is None:
             return
         state, last_day = _restore(saves, start, (day < first_day) | (F.col("batch_id") == batch_id))

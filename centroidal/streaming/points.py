@@ -12,7 +12,7 @@ from centroidal.plans.inputs import load_centroids
 from centroidal.sources.paths import materialize
 from centroidal.sources.point_csv import parse_headerless
 from centroidal.sources.store import Table, accepted, with_disposition
-from centroidal.sources.tables import VECTOR_DIMENSIONS, stream_table
+from centroidal.sources.tables import TEXT_TASK_BYTES, VECTOR_DIMENSIONS, stream_table
 from centroidal.streaming.runner import MergedTable, append_batch, newest_per, run_stream, stream_folder
 
 _TALLY_SCHEMA = "file_name string, label double, n_points bigint, n_rejected bigint, min_dimensions int, max_dimensions int"
@@ -63,7 +63,7 @@ def stream_point_file_ingest(
         k = cluster_count(F.count("label")).alias("k")
         profiles.write_batch(_add_tallies(touched, "file_name", extra=(k,)), batch_id)
 
-    run_stream(stream_table(spark, data_dir, "point_lines", files_per_batch), folder, ingest)
+    run_stream(stream_table(spark, data_dir, "point_lines", files_per_batch, TEXT_TASK_BYTES), folder, ingest)
     return profiles.read()
 
 

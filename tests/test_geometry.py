@@ -15,15 +15,16 @@ from tests.brute_force import all_sq_distances
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     seed=st.integers(0, 2**32),
+    n_points=st.sampled_from([1, 50, 500]),
     dimensions=st.sampled_from([1, 2, 8, 64]),
     k=st.sampled_from([2, 3, 10, 40, 300]),
     scale=st.sampled_from([1e-30, 1e-21, 1e-3, 0.1, 1.0, 1e12, 1e19, 1e30]),
     offset=st.sampled_from([0.0, 1e3, 1e7]),
     dtype=st.sampled_from([np.float32, np.float64]),
 )
-def test_nearest_and_runner_up_on_a_grid_full_of_ties(seed, dimensions, k, scale, offset, dtype):
+def test_nearest_and_runner_up_on_a_grid_full_of_ties(seed, n_points, dimensions, k, scale, offset, dtype):
     random = np.random.default_rng(seed)
-    points = ((random.integers(-3, 4, (50, dimensions)) + offset) * scale).astype(dtype)
+    points = ((random.integers(-3, 4, (n_points, dimensions)) + offset) * scale).astype(dtype)
     centroids = (random.integers(-3, 4, (k, dimensions)) + offset) * scale
     expected = all_sq_distances(points, centroids).argsort(axis=1, kind="stable")
     first = nearest(points, centroids)

@@ -14,7 +14,7 @@ from centroidal.plans import per_dataset
 from centroidal.plans.inputs import dataset_points
 from centroidal.session import local_frame
 from centroidal.sources.paths import materialize
-from centroidal.sources.store import Table, quarantined
+from centroidal.sources.store import Table
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -97,5 +97,5 @@ def test_random_starts_are_uniform_distinct_and_independent_of_the_split(spark,
 
 def test_datasets_with_too_few_points_are_reported(spark, odd_data, tmp_path):
     per_dataset.kmeans_per_dataset(spark, odd_data, str(tmp_path))
-    reported = quarantined(Table(spark, tmp_path / "dataset_checks").read()).collect()
+    reported = Table(spark, tmp_path / "dataset_checks").read().where(F.col("reason").isNotNull()).collect()
     assert sorted((row.dataset_name, row.n_points, row.k) for row in reported) == [("too few", 2, 5), ("unsound", 0, 5)]
