@@ -52,7 +52,7 @@ def _screened_search(points: np.ndarray, centroids: np.ndarray, excluded: np.nda
     The product's rounding error has a known bound. `scores` are lower bounds on each squared distance,
     less the point's own squared norm, and adding `slack` to the winner's gives an upper bound.
     """
-    dtype = points.dtype if np.abs(centroids).max() < 1e15 else np.dtype(np.float64)
+    dtype = np.float32 if points.dtype == np.float32 and np.abs(centroids).max() < 1e15 else np.float64
     limits = np.finfo(dtype)
     error = 2 * (points.shape[1] + 4) * max(limits.eps, np.finfo(centroids.dtype).eps)
     sq_norms = np.einsum("ij,ij->i", centroids, centroids, dtype=np.float64)
@@ -61,7 +61,7 @@ def _screened_search(points: np.ndarray, centroids: np.ndarray, excluded: np.nda
     labels = np.empty(len(points), dtype=np.intp)
     step = max(16, _WORKING_CELLS // len(centroids))
     for start in range(0, len(points), step):
-        part = points[start : start + step]
+        part = points[start : start + step].astype(dtype, copy=False)
         rows = np.arange(len(part))
         barred = None if excluded is None else (rows, excluded[start : start + step])
         scores = part @ weights

@@ -15,14 +15,14 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from centroidal.functions.geometry import to_matrix
 from centroidal.session import temporary_settings
 
-_BLOCK_SCHEMA = "group int, n_points int, labels array<int>, ids binary, coordinates binary"
+_BLOCK_SCHEMA = "group int, n_points int, labels array<string>, ids binary, coordinates binary"
 _PARTIAL_SCHEMA = pa.schema({"request": pa.int32(), "task": pa.int32(), "summary": pa.binary()})
 
 _BLOCK_CELLS = 1 << 18
@@ -50,34 +50,39 @@ class PointBlocks:
     """A cached point set, or several that are told apart by an integer `group`.
 
     `points` needs `features`, finite and of one length per group. `point_id`, `label` and `group` are
-    optional. Use it in a `with` block, which frees the cache.
+    optional; groups must be few enough to list. Use it in a `with` block, which frees the cache.
     """
 
-    def __init__(self, points: DataFrame, min_tasks: int = 1):
+    def __init__(self, points: DataFrame):
         self.spark = points.sparkSession
         is_single = points.schema["features"].dataType.elementType.typeName() == "float"
         self.dtype = np.dtype(np.float32 if is_single else np.float64)
-        columns = [name for name in ("group", "point_id", "label", "features") if name in points.columns]
-        points = points.select(*columns)
-        if min_tasks > 1 and points.rdd.getNumPartitions() < min_tasks:
-            points = points.repartition(min_tasks)
-        self._cached = points.mapInArrow(_pack, _BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self.n_points, self.n_labels, self.groups, self._n_partitions = self._load()
+        kinds = {"group": "int", "point_id": "bigint", "features": "array<float>" if is_single else "array<double>"}
+        columns = [F.col(name).cast(kind) for name, kind in kinds.items() if name in points.columns]
+        if "label" in points.columns:
+            columns.append(F.col("label"))
+        packed = points.select(*columns).mapInArrow(_pack, _BLOCK_SCHEMA)
+        self._cached = packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._blocks = self._cached.drop("labels")
+        self.n_points, self.dimensions, self.n_labels, self.groups, self._n_partitions = self._load()
         self.n_tasks = self._n_partitions
 
-    def _load(self) -> tuple[int, int, list[int], int]:
-        """Fill the cache, and find its points, labels, groups and partitions on the way."""
+    def _load(self) -> Row:
+        """Fill the cache, and on the way find the size, labels, groups and partitions of the points."""
         per_label = self._cached.select(
-            "group", "n_points", F.spark_partition_id().alias("task"), F.posexplode_outer("labels").alias("nth", "label")
+            "group",
+            "n_points",
+            (F.length("coordinates") / F.col("n_points") / self.dtype.itemsize).cast("int").alias("dimensions"),
+            F.spark_partition_id().alias("task"),
+            F.posexplode_outer("labels").alias("nth", "label"),
         )
-        totals = per_label.agg(
-            F.sum(F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("n_points"))),
+        return per_label.agg(
+            F.zeroifnull(F.sum(F.when(F.zeroifnull("nth") == 0, F.col("n_points")))),
+            F.zeroifnull(F.max("dimensions")),
             F.count_distinct("label"),
             F.sort_array(F.collect_set("group")),
-            F.max("task") + 1,
-        )
-        return tuple(0 if value is None else value for value in totals.collect()[0])
+            F.zeroifnull(F.max("task") + 1),
+        ).collect()[0]
 
     def __enter__(self) -> "PointBlocks":
         return self
@@ -176,12 +181,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _block_row(rows: pa.RecordBatch) -> pa.RecordBatch:
     names = rows.column_names
-    labels = rows["label"].unique().drop_null().to_pylist() if "label" in names else []
+    labels = rows["label"].unique().drop_null().cast(pa.string()).to_pylist() if "label" in names else []
     return pa.record_batch(
         {
             "group": pa.array([rows["group"][0].as_py() if "group" in names else 0], pa.int32()),
             "n_points": pa.array([rows.num_rows], pa.int32()),
-            "labels": pa.array([labels], pa.list_(pa.int32())),
+            "labels": pa.array([labels], pa.list_(pa.string())),
             "ids": [rows["point_id"].to_numpy().astype(np.int64).tobytes() if "point_id" in names else b""],
             "coordinates": [to_matrix(rows["features"]).tobytes()],
         }

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import lot
 from centroidal.operators.blocks import PointBlocks

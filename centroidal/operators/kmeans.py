@@ -1,7 +1,8 @@
 """K-means on one point set: the fitted model, and the functions that fit, save and load it."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids, by_dimension, collect_model
 from centroidal.operators.lloyd import DOUBLE_PRECISION, SINGLE_PRECISION, Fit, PassRecord, Rules, converge, evaluate
 from centroidal.operators.points import usable_points
-from centroidal.operators.seeding import SEED, Draw, choose_starts
+from centroidal.operators.seeding import METHODS, SEED, Draw, choose_starts
 from centroidal.session import local_frame
 from centroidal.sources.store import Table
 
@@ -26,8 +27,15 @@ class Variant:
     rules: Rules = DOUBLE_PRECISION
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.start not in METHODS:
+            raise ValueError(f"Unknown start {self.start!r}; choose one of {', '.join(METHODS)}")
+
     def limited_to(self, max_passes: int) -> "Variant":
-        return Variant(self.start, self.rules.limited_to(max_passes), self.seed)
+        return replace(self, rules=self.rules.limited_to(max_passes))
+
+    def draw(self, k: int, dimensions: int) -> Draw:
+        return Draw(k, dimensions, self.start, self.seed)
 
 
 VARIANTS = {
@@ -45,7 +53,6 @@ class KMeansModel:
     centroids: Centroids
     sizes: np.ndarray
     costs: np.ndarray
-    cost: float
     iterations: int
     seconds: float = 0.0
     cpu_seconds: float = 0.0
@@ -64,6 +71,10 @@ class KMeansModel:
     def n_points(self) -> int:
         return int(self.sizes.sum())
 
+    @property
+    def cost(self) -> float:
+        return math.fsum(self.costs)
+
     def _to_arrow(self, **extra: np.ndarray | np.generic) -> pa.Table:
         return self.centroids.to_arrow(n_points=self.sizes, cost=self.costs, iterations=np.int32(self.iterations), **extra)
 
@@ -94,9 +105,8 @@ class KMeansModel:
         stored = table.read()
         dimensions = stored.select("dimensions").first().dimensions
         rows = collect_model(stored, dimensions).sort_by("cluster_id")
-        costs = rows["cost"].to_numpy()
         centroids = Centroids.from_arrow(rows, dimensions)
-        return cls(centroids, rows["n_points"].to_numpy(), costs, float(costs.sum()), rows["iterations"][0].as_py())
+        return cls(centroids, rows["n_points"].to_numpy(), rows["cost"].to_numpy(), rows["iterations"][0].as_py())
 
 
 def choose_k(blocks: PointBlocks, requested: int | None = None) -> int:
@@ -107,37 +117,42 @@ def choose_k(blocks: PointBlocks, requested: int | None = None) -> int:
     return k
 
 
-def _finish(blocks: PointBlocks, fits: Sequence[Fit], ids: Sequence[np.ndarray], start_ids: Sequence) -> list[KMeansModel]:
-    fits = converge(blocks, fits)
+def models_of(blocks: PointBlocks, fits: Sequence[Fit]) -> list[KMeansModel]:
+    """Turn finished fits into models, measuring their final clusters in one shared scan."""
     totals = evaluate(blocks, [fit.centroids for fit in fits])
     return [
         KMeansModel(
-            centroids=Centroids(cluster_ids, fit.centroids.astype(np.float64)),
+            centroids=Centroids.numbered(fit.centroids),
             sizes=total.counts,
             costs=total.costs,
-            cost=total.cost,
             iterations=fit.iterations,
             seconds=fit.seconds,
             cpu_seconds=fit.cpu_seconds,
-            start_ids=started_at,
             history=fit.history,
         )
-        for fit, total, cluster_ids, started_at in zip(fits, totals, ids, start_ids)
+        for fit, total in zip(fits, totals)
     ]
 
 
-def fit_models(blocks: PointBlocks, orders: Sequence[tuple[int, Variant]], dimensions: int) -> list[KMeansModel]:
+def fit_models(blocks: PointBlocks, orders: Sequence[tuple[int, Variant]]) -> list[KMeansModel]:
     """Fit one model per pair of k and variant. All of them share every scan of the points."""
-    starts = choose_starts(blocks, [Draw(k, dimensions, variant.start, variant.seed) for k, variant in orders])
-    fits = [Fit(start.points, variant.rules) for start, (_, variant) in zip(starts, orders)]
-    return _finish(blocks, fits, [np.arange(k, dtype=np.int64) for k, _ in orders], [start.ids for start in starts])
+    starts = choose_starts(blocks, [variant.draw(k, blocks.dimensions) for k, variant in orders])
+    fits = converge(blocks, [Fit(start.points, variant.rules) for start, (_, variant) in zip(starts, orders)])
+    return [replace(model, start_ids=start.ids) for model, start in zip(models_of(blocks, fits), starts)]
+
+
+def start_fit(blocks: PointBlocks, k: int | None, variant: Variant) -> Fit:
+    """A fit that has its starting centroids and has made no pass yet."""
+    (start,) = choose_starts(blocks, [variant.draw(choose_k(blocks, k), blocks.dimensions)])
+    return Fit(start.points, variant.rules)
 
 
 def refine(blocks: PointBlocks, start: Centroids, rules: Rules = DOUBLE_PRECISION) -> KMeansModel:
     """Fit from given centroids, which keep their ids. With a limit of 0 passes it only evaluates them."""
     if not len(start):
-        return KMeansModel(start, np.empty(0, np.int64), np.empty(0), 0.0, 0)
-    return _finish(blocks, [Fit(start.vectors, rules)], [start.ids], [np.empty(0, np.int64)])[0]
+        return KMeansModel(start, np.empty(0, np.int64), np.empty(0), iterations=0)
+    (model,) = models_of(blocks, converge(blocks, [Fit(start.vectors, rules)]))
+    return replace(model, centroids=Centroids(start.ids, model.centroids.vectors))
 
 
 def kmeans(points: DataFrame, dimensions: int, k: int | None = None, variant: Variant = VARIANTS["baseline"]) -> KMeansModel:
@@ -147,4 +162,4 @@ def kmeans(points: DataFrame, dimensions: int, k: int | None = None, variant: Va
     `k`, the number of distinct values of an optional `label` column is used, or 5 if there are none.
     """
     with PointBlocks(usable_points(points, dimensions)) as blocks:
-        return fit_models(blocks, [(choose_k(blocks, k), variant)], dimensions)[0]
+        return fit_models(blocks, [(choose_k(blocks, k), variant)])[0]

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from centroidal.functions.geometry import to_matrix
 from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids, collect_model
-from centroidal.operators.kmeans import VARIANTS, Variant, choose_k
+from centroidal.operators.kmeans import VARIANTS, Variant, start_fit
 from centroidal.operators.lloyd import Fit, passes
-from centroidal.operators.seeding import Draw, choose_starts
 from centroidal.sources.store import Table
 
 
@@ -34,7 +33,6 @@ def _last_save(state: Table, variant: Variant, dimensions: int) -> tuple[Fit | N
 def continue_fit(
     blocks: PointBlocks,
     state: Table,
-    dimensions: int,
     k: int | None = None,
     variant: Variant = VARIANTS["baseline"],
     pass_budget: int | None = None,
@@ -43,10 +41,9 @@ def continue_fit(
 
     Returns all saves so far: `iteration`, `cluster_id`, `centroid`, and the `attempt` that made the pass.
     """
-    fit, attempt = _last_save(state, variant, dimensions)
+    fit, attempt = _last_save(state, variant, blocks.dimensions)
     if fit is None:
-        (start,) = choose_starts(blocks, [Draw(choose_k(blocks, k), dimensions, variant.start, variant.seed)])
-        fit = Fit(start.points, variant.rules)
+        fit = start_fit(blocks, k, variant)
     for (latest,) in islice(passes(blocks, [fit]), pass_budget):
         save = Centroids.numbered(latest.centroids).to_arrow(
             n_points=latest.counts,

@@ -35,11 +35,6 @@ class Draw(NamedTuple):
     group: int | None = None
 
 
-def check_method(method: str) -> None:
-    if method not in METHODS:
-        raise ValueError(f"Unknown start {method!r}; choose one of {', '.join(METHODS)}")
-
-
 def _lowest(count: int, scores: np.ndarray, ids: np.ndarray, points: np.ndarray) -> tuple:
     """The `count` points of lowest finite score, ties to the lowest id."""
     contenders = np.flatnonzero(scores < np.inf)
@@ -90,8 +85,6 @@ def choose_starts(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Block]:
     chance that grows with their squared distance to the earlier ones, one more weighs each candidate
     by the points nearest to it, and k-means++ then picks among these few.
     """
-    for draw in draws:
-        check_method(draw.method)
     starts = _pick_all(blocks, [(draw, _opening_order(draw)) for draw in draws])
     spreading = [index for index, draw in enumerate(draws) if draw.method == "plusplus"]
     gathering, step = spreading, 0

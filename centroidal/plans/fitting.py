@@ -126,8 +126,8 @@ def kmeans_resume(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     state = output_table(spark, output_dir, "fit_state")
     with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
-        continue_fit(blocks, state, VECTOR_DIMENSIONS, pass_budget=stop_after)
-        saves = continue_fit(blocks, state, VECTOR_DIMENSIONS)
+        continue_fit(blocks, state, pass_budget=stop_after)
+        saves = continue_fit(blocks, state)
     return by_dimension(saves, "centroid", "coord").select("iteration", "cluster_id", "dim", "coord", "attempt")
 
 
@@ -135,7 +135,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, min_k: int = 2, max_k: in
     """Fit every k of a range, all in the same scans, to help choose the number of clusters."""
     with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         orders = [(k, VARIANTS["baseline"]) for k in range(min_k, min(max_k, blocks.n_points) + 1)]
-        models = fit_models(blocks, orders, VECTOR_DIMENSIONS)
+        models = fit_models(blocks, orders)
     rows = [(model.k, model.iterations, model.cost, int(model.sizes.min()), int(model.sizes.max())) for model in models]
     return local_frame(spark, rows, "k int, iterations int, cost double, smallest bigint, largest bigint")
 
@@ -147,7 +147,7 @@ def kmeans_random_restarts(
     seeds = range(seed, seed + restarts)
     with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         orders = [(choose_k(blocks, k), Variant("random", seed=each)) for each in seeds]
-        models = fit_models(blocks, orders, VECTOR_DIMENSIONS)
+        models = fit_models(blocks, orders)
     best = min(models, key=lambda model: model.cost)
     best.save(output_table(spark, output_dir, "best_model"))
     rows = [(each, model.start_ids.tolist(), model.iterations, model.cost, model is best) for each, model in zip(seeds, models)]
@@ -219,5 +219,5 @@ def variant_agreement(spark: SparkSession, data_dir: str, k: int | None = None,
     """
     with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         orders = [(choose_k(blocks, k), replace(variant, seed=seed)) for variant in VARIANTS.values()]
-        found = {name: model.centroids for name, model in zip(VARIANTS, fit_models(blocks, orders, VECTOR_DIMENSIONS))}
+        found = {name: model.centroids for name, model in zip(VARIANTS, fit_models(blocks, orders))}
         return agreement(blocks, found.pop("baseline"), found)

@@ -60,6 +60,14 @@ def test_edge_values_of_k_and_the_pass_limit(spark):
         kmeans(points, 1, k=6)
 
 
+def test_integer_features_and_text_labels(spark):
+    rows = [(1, [0], "low"), (2, [9], "high"), (3, [1], None), (4, [10], "high")]
+    model = kmeans(local_frame(spark, rows, "point_id int, features array<int>, label string"), 1)
+    assert model.centroids.vectors.tolist() == [[0.5], [9.5]]
+    many = spark.range(40_000).select(F.array(F.col("id") % 10).alias("features"))
+    assert model.assign(many.coalesce(1), keep=[]).agg(F.sum("cluster_id")).first()[0] == 16_000
+
+
 def test_model_beyond_the_broadcast_limit_is_refused(spark, monkeypatch):
     monkeypatch.setattr(centroids_module, "MAX_BROADCAST_CELLS", 3)
     with pytest.raises(ModelTooLargeError):
@@ -190,13 +198,13 @@ def test_variant_agreement_counts_points_under_the_best_matching(spark, any_data
 def test_resumed_fit_ignores_a_half_written_save_and_repeats_no_pass(spark, small_data, tmp_path, name):
     state, variant = Table(spark, tmp_path), VARIANTS[name]
     with PointBlocks(stored_points(spark, small_data)) as blocks:
-        continue_fit(blocks, state, 64, variant=variant, pass_budget=2)
+        continue_fit(blocks, state, variant=variant, pass_budget=2)
         torn = tmp_path / "commit=0000000003-part-0badc0de"
         torn.mkdir()
         (torn / "part-00000.parquet").write_bytes(b"PAR1 made-up remains of a stopped write")
-        finished = rows_of(continue_fit(blocks, state, 64, variant=variant))
+        finished = rows_of(continue_fit(blocks, state, variant=variant))
         commits = state.commits()
-        assert_same_rows(continue_fit(blocks, state, 64, variant=variant), finished)
+        assert_same_rows(continue_fit(blocks, state, variant=variant), finished)
     unbroken = kmeans(stored_points(spark, small_data), 64, variant=variant)
     assert state.commits() == commits
     assert {(row["iteration"], row["attempt"]) for row in finished} == {
