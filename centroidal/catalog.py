@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from centroidal.plans import benchmarks, fitting, per_dataset, performance, point_files, point_tables, power, results, scoring
+from centroidal.plans import (
+    benchmarks,
+    fitting,
+    per_dataset,
+    performance,
+    point_files,
+    point_tables,
+    power,
+    results,
+    scoring,
+)
 from centroidal.streaming import online
 from centroidal.streaming import points as point_streams
 from centroidal.streaming import power as power_streams

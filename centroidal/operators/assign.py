@@ -109,7 +109,8 @@ def assign_to_stored(
     except ModelTooLargeError:
         n_parts = math.ceil(2 * centroids.count() * dimensions / max_cells)
     carried = list(dict.fromkeys([*keep, "features"]))
-    rows = points.select(*carried, F.array().cast("array<struct<sq_distance: double, cluster_id: bigint>>").alias("best"))
+    no_hits = F.array().cast("array<struct<sq_distance: double, cluster_id: bigint>>")
+    rows = points.select(*carried, no_hits.alias("best"))
     found = F.array(
         F.struct("sq_distance", "cluster_id"),
         F.struct(F.col("second_sq_distance").alias("sq_distance"), F.col("second_cluster_id").alias("cluster_id")),

@@ -45,7 +45,8 @@ class Centroids:
     @classmethod
     def collect(cls, centroids: DataFrame, dimensions: int, max_cells: int = MAX_BROADCAST_CELLS) -> "Centroids":
         """Fetch rows of `cluster_id` and `centroid`, or raise `ModelTooLargeError`."""
-        return cls.from_arrow(collect_model(centroids.select("cluster_id", "centroid"), dimensions, max_cells), dimensions)
+        table = collect_model(centroids.select("cluster_id", "centroid"), dimensions, max_cells)
+        return cls.from_arrow(table, dimensions)
 
     def to_arrow(self, **per_cluster: np.ndarray | np.generic) -> pa.Table:
         """One row per centroid, with further columns of a vector or value per cluster, or one value for all."""

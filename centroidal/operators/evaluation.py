@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import nearest, sq_distance_matrix
 from centroidal.operators.assign import assign_nearest, assign_to_each, assign_to_stored, map_points
-from centroidal.operators.centroids import MAX_BROADCAST_CELLS, Centroids, ModelTooLargeError, by_dimension, collect_model
+from centroidal.operators.centroids import (
+    MAX_BROADCAST_CELLS,
+    Centroids,
+    ModelTooLargeError,
+    by_dimension,
+    collect_model,
+)
 from centroidal.operators.relational import first_rows, lookup_join
 from centroidal.session import local_frame
 from centroidal.sources.paths import materialize
@@ -63,7 +69,9 @@ def assign_to_sets(
     return (
         assign_to_each(points, sets)
         .select("sq_distances", F.posexplode("cluster_ids").alias("position", "cluster_id"))
-        .select(F.lit(names)[position].alias("set_name"), "cluster_id", F.col("sq_distances")[position].alias("sq_distance"))
+        .select(
+            F.lit(names)[position].alias("set_name"), "cluster_id", F.col("sq_distances")[position].alias("sq_distance")
+        )
     )
 
 
@@ -101,7 +109,9 @@ def label_table(assigned: DataFrame) -> DataFrame:
     """Points per cluster and label, their share of the cluster, and the cluster's most frequent label."""
     cells = assigned.groupBy("cluster_id", "label").agg(F.count("*").alias("n_points"))
     candidate = F.when(F.col("label").isNotNull(), F.struct((-F.col("n_points")).alias("rarity"), "label"))
-    clusters = cells.groupBy("cluster_id").agg(F.sum("n_points").alias("size"), F.min(candidate).label.alias("majority"))
+    clusters = cells.groupBy("cluster_id").agg(
+        F.sum("n_points").alias("size"), F.min(candidate).label.alias("majority")
+    )
     return lookup_join(cells, clusters, ["cluster_id"]).select(
         *cells.columns,
         (F.col("n_points") / F.col("size")).alias("share"),
@@ -156,7 +166,9 @@ def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
         .toArrow()
         .sort_by([("cluster_id", "ascending"), ("dim", "ascending")])
     )
-    grid = {name: moments[name].to_numpy().reshape(-1, dimensions) for name in ("cluster_id", "size", "mean", "variance")}
+    grid = {
+        name: moments[name].to_numpy().reshape(-1, dimensions) for name in ("cluster_id", "size", "mean", "variance")
+    }
     model = {
         "ids": grid["cluster_id"][:, 0],
         "centroids": centroids.vectors[np.searchsorted(centroids.ids, grid["cluster_id"][:, 0])],
@@ -165,7 +177,9 @@ def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
         "variances": grid["variance"].sum(axis=1),
     }
     n_clusters = len(model["ids"])
-    scored = map_points(points, [], dimensions, model, _silhouette, "cluster_id bigint, silhouette double", n_clusters + 1)
+    scored = map_points(
+        points, [], dimensions, model, _silhouette, "cluster_id bigint, silhouette double", n_clusters + 1
+    )
     mean = F.avg("silhouette") if n_clusters > 1 else F.lit(None).cast("double")
     return scored.groupBy("cluster_id").agg(F.count("*").alias("n_points"), mean.alias("silhouette"))
 
@@ -193,9 +207,14 @@ def label_recovery(assigned: DataFrame, group: str) -> DataFrame:
     cells = materialize(
         assigned.where(F.col("label").isNotNull()).groupBy(group, "cluster_id", "label").agg(F.count("*").alias("n"))
     )
-    per_cluster = cells.groupBy(group, "cluster_id").agg(F.sum(n).alias("n"), F.max(n).alias("top"), pairs(n).alias("both"))
+    per_cluster = cells.groupBy(group, "cluster_id").agg(
+        F.sum(n).alias("n"), F.max(n).alias("top"), pairs(n).alias("both")
+    )
     by_cluster = per_cluster.groupBy(group).agg(
-        F.sum(n).alias("n_labelled"), F.sum("top").alias("top"), F.sum("both").alias("both"), pairs(n).alias("same_cluster")
+        F.sum(n).alias("n_labelled"),
+        F.sum("top").alias("top"),
+        F.sum("both").alias("both"),
+        pairs(n).alias("same_cluster"),
     )
     per_label = cells.groupBy(group, "label").agg(F.sum(n).alias("n"))
     by_label = per_label.groupBy(group).agg(F.count("*").cast("int").alias("k"), pairs(n).alias("same_label"))

@@ -35,13 +35,15 @@ class RunningMeans:
             return self
         (total,) = evaluate(blocks, [self.centroids.vectors], [group])
         counts, sums = self.counts + total.counts, self.sums + total.sums
-        return RunningMeans(Centroids(self.centroids.ids, cluster_means(counts, sums, self.centroids.vectors)), counts, sums)
+        means = cluster_means(counts, sums, self.centroids.vectors)
+        return RunningMeans(Centroids(self.centroids.ids, means), counts, sums)
 
 
 def minibatch_fit(points: DataFrame, start: Centroids, n_batches: int = 8, seed: int = SEED) -> KMeansModel:
     """Refine centroids on disjoint random batches of usable points (Sculley, 2010), at the cost of one pass."""
     state = RunningMeans.starting_at(start, _START_WEIGHT)
-    with PointBlocks(points.select((lot("point_id", seed) * n_batches).cast("int").alias("group"), "features")) as blocks:
+    batch_of_point = (lot("point_id", seed) * n_batches).cast("int")
+    with PointBlocks(points.select(batch_of_point.alias("group"), "features")) as blocks:
         for batch in range(n_batches):
             state = state.learn(blocks, batch)
         return refine(blocks, state.centroids, Rules(max_passes=0))

@@ -76,7 +76,9 @@ class KMeansModel:
         return math.fsum(self.costs)
 
     def _to_arrow(self, **extra: np.ndarray | np.generic) -> pa.Table:
-        return self.centroids.to_arrow(n_points=self.sizes, cost=self.costs, iterations=np.int32(self.iterations), **extra)
+        return self.centroids.to_arrow(
+            n_points=self.sizes, cost=self.costs, iterations=np.int32(self.iterations), **extra
+        )
 
     def clusters(self, spark: SparkSession, **extra: np.ndarray | np.generic) -> DataFrame:
         """One row per cluster: `cluster_id`, `centroid`, `n_points`, `cost`, `iterations` and any extras."""
@@ -155,7 +157,9 @@ def refine(blocks: PointBlocks, start: Centroids, rules: Rules = DOUBLE_PRECISIO
     return replace(model, centroids=Centroids(start.ids, model.centroids.vectors))
 
 
-def kmeans(points: DataFrame, dimensions: int, k: int | None = None, variant: Variant = VARIANTS["baseline"]) -> KMeansModel:
+def kmeans(
+    points: DataFrame, dimensions: int, k: int | None = None, variant: Variant = VARIANTS["baseline"]
+) -> KMeansModel:
     """Cluster the rows whose `features` are `dimensions` finite numbers.
 
     `point_id` must be unique; it gives the order of the points and seeds the random draws. Without

@@ -27,7 +27,8 @@ def mllib_centroids(
     check_broadcast_size(k * dimensions)
     if k == 1:
         # MLlib refuses a single cluster, whose centroid is simply the mean.
-        means = by_dimension(points.select("features"), "features", "value").groupBy("dim").agg(F.avg("value").alias("mean"))
+        coordinates = by_dimension(points.select("features"), "features", "value")
+        means = coordinates.groupBy("dim").agg(F.avg("value").alias("mean"))
         return Centroids.numbered(means.toArrow().sort_by("dim")["mean"].to_numpy()[None, :]), 1
     vectors = points.select(array_to_vector(F.col("features")).alias("features"))
     model = KMeans(k=k, maxIter=max_passes, seed=seed).fit(vectors)

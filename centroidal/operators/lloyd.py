@@ -187,7 +187,9 @@ def evaluate(
 ) -> list[Tally]:
     """Sizes, sums and costs of the clusters of every set, in double precision and one scan."""
     groups = groups or [None] * len(centroid_sets)
-    requests = [Request(group, (vectors.astype(np.float64), None, True)) for group, vectors in zip(groups, centroid_sets)]
+    requests = [
+        Request(group, (vectors.astype(np.float64), None, True)) for group, vectors in zip(groups, centroid_sets)
+    ]
     return _tally_all(blocks, requests) if requests else []
 
 

@@ -22,6 +22,7 @@ _PRIOR_RUNS = 2
 # No single run, however much of an outlier, counts for more than this residual.
 _MAX_RESIDUAL = 2.0
 _RIDGE = 1e-3
+_MAX_LOG_DOUBLE = 700.0
 
 
 def _exact_sum(value: Column) -> Column:
@@ -29,6 +30,10 @@ def _exact_sum(value: Column) -> Column:
     return F.sum(F.rint(value * 1e9).cast("bigint").cast("decimal(20, 0)")).cast("double") / 1e9
 
 
+def _clipped(value: Column, limit: float) -> Column:
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+
+
 def _terms() -> list[Column]:
     return [F.lit(1.0), *(F.log(name) for name in WORKLOAD)]
 
@@ -54,7 +59,7 @@ class RuntimeModel:
             equations[row] = sums
         solution = np.linalg.lstsq(equations[:, :size] + _RIDGE * np.eye(size), equations[:, size])[0]
         model = cls(tuple(solution.tolist()))
-        residual = F.greatest(F.least(F.log("wall_seconds") - F.col("log_seconds"), F.lit(_MAX_RESIDUAL)), F.lit(-_MAX_RESIDUAL))
+        residual = _clipped(F.log("wall_seconds") - F.col("log_seconds"), _MAX_RESIDUAL)
         offset = (_exact_sum(residual) / (F.count("*") + _PRIOR_RUNS)).alias("offset")
         for keys in _OFFSET_KEYS:
             table = materialize(model._with_log_seconds(runs).groupBy(*keys).agg(offset))
@@ -70,5 +75,5 @@ class RuntimeModel:
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add `predicted_seconds`, which is always finite and above 0."""
-        bounded = F.greatest(F.least("log_seconds", F.lit(700.0)), F.lit(-700.0))
+        bounded = _clipped(F.col("log_seconds"), _MAX_LOG_DOUBLE)
         return self._with_log_seconds(runs).withColumn("predicted_seconds", F.exp(bounded)).drop("log_seconds")

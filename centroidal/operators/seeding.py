@@ -99,7 +99,9 @@ def choose_starts(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Block]:
             for index, more in found.items()
             if len(more.ids) and (step < _SAMPLING_STEPS or _count_distinct(starts[index]) < draws[index].k)
         ]
-    weights = evaluate(blocks, [starts[index].points for index in spreading], [draws[index].group for index in spreading])
+    weights = evaluate(
+        blocks, [starts[index].points for index in spreading], [draws[index].group for index in spreading]
+    )
     for index, total in zip(spreading, weights):
         starts[index] = _greedy_plusplus(starts[index], total.counts, draws[index])
     return starts
@@ -112,7 +114,9 @@ def _count_distinct(block: Block) -> int:
 def _with_new_vectors(candidates: Block, more: Block) -> Block:
     """Add one point per distinct vector, so that a much repeated vector cannot swell the candidates."""
     kept = np.sort(np.unique(more.points, axis=0, return_index=True)[1])
-    return Block(np.concatenate([candidates.ids, more.ids[kept]]), np.concatenate([candidates.points, more.points[kept]]))
+    return Block(
+        np.concatenate([candidates.ids, more.ids[kept]]), np.concatenate([candidates.points, more.points[kept]])
+    )
 
 
 def choose_start_in_task(block: Block, draw: Draw) -> Block:

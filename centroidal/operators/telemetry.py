@@ -120,7 +120,8 @@ def mean_power(lines: DataFrame, rules: PowerRules = EVERY_MATCH) -> DataFrame:
 
 def _distinct_readings(rows: DataFrame, is_reading: Column, *values: str) -> DataFrame:
     """Drop copies. All rows of a log that are no reading become one row of nulls, which keeps the log listed."""
-    return rows.select("run_id", *(F.when(is_reading, F.col(name)).alias(name) for name in ("line_no", *values))).distinct()
+    kept = (F.when(is_reading, F.col(name)).alias(name) for name in ("line_no", *values))
+    return rows.select("run_id", *kept).distinct()
 
 
 def _with_process_counters(lines: DataFrame, processes: Sequence[str]) -> DataFrame:
@@ -139,7 +140,9 @@ def _with_process_counters(lines: DataFrame, processes: Sequence[str]) -> DataFr
 
 def mean_ipc(lines: DataFrame, processes: Sequence[str] = RECORDED_PROCESSES) -> DataFrame:
     """Per log: how many IPC values it states, how many process rows give one, and the mean `ipc` of all."""
-    stated = (F.when(_contains_any(*clues), _matches(pattern)).otherwise(F.array()) for pattern, clues in STATED_IPC.items())
+    stated = (
+        F.when(_contains_any(*clues), _matches(pattern)).otherwise(F.array()) for pattern, clues in STATED_IPC.items()
+    )
     values = F.concat(F.array(F.col("instructions") / F.col("cycles")), F.concat(*stated).cast("array<double>"))
     rows = _with_process_counters(lines, processes).select(*LINE_KEY, F.posexplode(values).alias("position", "ipc"))
     return (
@@ -194,7 +197,9 @@ def _bit() -> Column:
 
 def line_bitmaps(lines: DataFrame) -> DataFrame:
     """Each log's line numbers as `bits`, 64 to a `word`, which shrinks the shuffle up to 64-fold."""
-    return lines.groupBy("run_id", _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"), F.count("*").alias("n_rows"))
+    return lines.groupBy("run_id", _word().alias("word")).agg(
+        F.bit_or(_bit()).alias("bits"), F.count("*").alias("n_rows")
+    )
 
 
 def lines_not_in(lines: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -206,4 +211,5 @@ def lines_not_in(lines: DataFrame, bitmaps: DataFrame) -> DataFrame:
 def line_counts(lines: DataFrame) -> DataFrame:
     """Per log: `n_lines` distinct lines and `n_repeats` rows beyond those."""
     n_lines = F.sum(F.bit_count("bits"))
-    return line_bitmaps(lines).groupBy("run_id").agg(n_lines.alias("n_lines"), (F.sum("n_rows") - n_lines).alias("n_repeats"))
+    logs = line_bitmaps(lines).groupBy("run_id")
+    return logs.agg(n_lines.alias("n_lines"), (F.sum("n_rows") - n_lines).alias("n_repeats"))

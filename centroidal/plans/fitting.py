@@ -33,12 +33,18 @@ from centroidal.sources.tables import VECTOR_DIMENSIONS, VECTOR_TASK_BYTES, read
 _LINEITEM_FEATURES = ("quantity", "extendedprice", "discount", "tax")
 
 
-def _fit(spark: SparkSession, data_dir: str, k: int | None, max_passes: int, variant: Variant = VARIANTS["baseline"]) -> KMeansModel:
+def _fit(
+    spark: SparkSession, data_dir: str, k: int | None, max_passes: int, variant: Variant = VARIANTS["baseline"]
+) -> KMeansModel:
     return kmeans(points_to_fit(spark, data_dir), VECTOR_DIMENSIONS, k, variant.limited_to(max_passes))
 
 
 def kmeans_centroids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int | None = None, max_passes: int = MAX_PASSES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int | None = None,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Fit deterministic k-means on `points`, store the centroids, and list their coordinates."""
     model = _fit(spark, data_dir, k, max_passes)
@@ -47,7 +53,11 @@ def kmeans_centroids(
 
 
 def kmeans_assignments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int | None = None, max_passes: int = MAX_PASSES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int | None = None,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Fit `points` and give every row its final cluster, in a table partitioned by cluster.
 
@@ -76,7 +86,9 @@ def kmeans_large_k(spark: SparkSession, data_dir: str, k: int = 128, max_passes:
 def init_plusplus(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = SEED) -> DataFrame:
     """Choose k well-spread points of `points` as starting centroids, with the size and cost of each."""
     start = _fit(spark, data_dir, k, 0, Variant("plusplus", seed=seed))
-    return start.clusters(spark, point_id=start.start_ids).select("cluster_id", "point_id", "centroid", "n_points", "cost")
+    return start.clusters(spark, point_id=start.start_ids).select(
+        "cluster_id", "point_id", "centroid", "n_points", "cost"
+    )
 
 
 def kmeans_plusplus(
@@ -109,12 +121,18 @@ def _judged_on(points: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def kmeans_warm_start(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, set_name: str = "candidate", max_passes: int = MAX_PASSES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    set_name: str = "candidate",
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Refine a stored centroid set on `points`, and store the outcome as the new set `<set_name>_refined`."""
     with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         model = refine(blocks, load_centroids(spark, data_dir, set_name), DOUBLE_PRECISION.limited_to(max_passes))
-    refined = model.centroids.to_arrow(set_name=np.str_(f"{set_name}_refined")).select(["set_name", "cluster_id", "centroid"])
+    refined = model.centroids.to_arrow(set_name=np.str_(f"{set_name}_refined")).select(
+        ["set_name", "cluster_id", "centroid"]
+    )
     output_table(spark, output_dir, "refined_centroid_set").write_small(refined, replace=True)
     return model.coordinates(spark)
 
@@ -141,7 +159,12 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, min_k: int = 2, max_k: in
 
 
 def kmeans_random_restarts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int | None = None, restarts: int = 5, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int | None = None,
+    restarts: int = 5,
+    seed: int = SEED,
 ) -> DataFrame:
     """Fit `points` from several random starts, all in the same scans, and store the model of lowest cost."""
     seeds = range(seed, seed + restarts)
@@ -150,11 +173,16 @@ def kmeans_random_restarts(
         models = fit_models(blocks, orders)
     best = min(models, key=lambda model: model.cost)
     best.save(output_table(spark, output_dir, "best_model"))
-    rows = [(each, model.start_ids.tolist(), model.iterations, model.cost, model is best) for each, model in zip(seeds, models)]
+    rows = [
+        (each, model.start_ids.tolist(), model.iterations, model.cost, model is best)
+        for each, model in zip(seeds, models)
+    ]
     return local_frame(spark, rows, "seed int, start_ids array<bigint>, iterations int, cost double, is_best boolean")
 
 
-def kmeans_minibatch(spark: SparkSession, data_dir: str, set_name: str = "serving", batches: int = 8, seed: int = SEED) -> DataFrame:
+def kmeans_minibatch(
+    spark: SparkSession, data_dir: str, set_name: str = "serving", batches: int = 8, seed: int = SEED
+) -> DataFrame:
     """Refine a stored centroid set on random batches that use each point once, and judge it on all points."""
     start = load_centroids(spark, data_dir, set_name)
     return minibatch_fit(points_to_fit(spark, data_dir), start, batches, seed).clusters(spark).drop("iterations")
@@ -199,7 +227,9 @@ def kmeans_lineitem(spark: SparkSession, data_dir: str, k: int | None = None) ->
     return model.clusters(spark).select("cluster_id", "n_points", *measures)
 
 
-def fit_save_score(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int | None = None) -> DataFrame:
+def fit_save_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int | None = None
+) -> DataFrame:
     """Fit a model on `points`, store it, load it again, and score every event of `point_feed` with it.
 
     Events whose features do not fit the model are quarantined in the table `scored_events`.
@@ -208,7 +238,8 @@ def fit_save_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     _fit(spark, data_dir, k, MAX_PASSES).save(output_table(spark, folder, "model"))
     model = KMeansModel.load(output_table(spark, folder, "model"))
     scored = score_events(read_table(spark, data_dir, "point_feed"), model.centroids)
-    return accepted(write_with_quarantine(output_table(spark, folder, "scored_events"), scored)).drop("rejected_features")
+    written = write_with_quarantine(output_table(spark, folder, "scored_events"), scored)
+    return accepted(written).drop("rejected_features")
 
 
 def variant_agreement(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = SEED) -> DataFrame:

@@ -5,7 +5,8 @@ from centroidal.plans.inputs_sql import centroid_set, inferred_k, usable
 
 def _assignment(centroids: str, members: str = "members") -> str:
     return f"""
-        SELECT model, id, any_value(v) AS v, arg_min(cluster_id, (d, cluster_id)) AS cluster_id, min(d) ** 2 AS sq_distance
+        SELECT model, id, any_value(v) AS v, arg_min(cluster_id, (d, cluster_id)) AS cluster_id,
+               min(d) ** 2 AS sq_distance
         FROM (SELECT model, id, v, cluster_id, list_distance(v, c) AS d FROM {members} JOIN {centroids} USING (model))
         GROUP BY model, id"""
 
@@ -19,7 +20,8 @@ def _one_pass(number: int) -> str:
         FROM centroids_{number - 1} AS old LEFT JOIN (
             SELECT model, cluster_id, list(x ORDER BY dim) AS mean
             FROM (SELECT model, cluster_id, dim, avg(x) AS x
-                  FROM (SELECT model, cluster_id, generate_subscripts(v, 1) AS dim, unnest(v) AS x FROM assigned_{number})
+                  FROM (SELECT model, cluster_id, generate_subscripts(v, 1) AS dim, unnest(v) AS x
+                        FROM assigned_{number})
                   GROUP BY ALL)
             GROUP BY ALL
         ) USING (model, cluster_id)),"""
@@ -58,14 +60,16 @@ def lloyd(members: str, start: str = first_points(), passes: int = 20) -> str:
 
 
 def _members(table: str, key: str, vector: str) -> str:
-    return f"SELECT DISTINCT 0 AS model, {key} AS id, {vector}::DOUBLE[] AS v, label FROM {table} WHERE {usable(vector)}"
+    return f"""SELECT DISTINCT 0 AS model, {key} AS id, {vector}::DOUBLE[] AS v, label FROM {table}
+        WHERE {usable(vector)}"""
 
 
 _POINTS = _members("points", "point_id", "features")
 
 KMEANS_CENTROIDS = f"{lloyd(_POINTS)} SELECT * EXCLUDE (model) FROM coordinates"
 
-KMEANS_ASSIGNMENTS = f"{lloyd(_POINTS)} SELECT point_id, cluster_id, sq_distance FROM points LEFT JOIN final ON id = point_id"
+KMEANS_ASSIGNMENTS = f"""{lloyd(_POINTS)}
+SELECT point_id, cluster_id, sq_distance FROM points LEFT JOIN final ON id = point_id"""
 
 _ALL_ASSIGNMENTS = " UNION ALL ".join(
     f"SELECT {number} AS iteration, id, cluster_id, sq_distance FROM assigned_{number}" for number in range(1, 21)
@@ -80,7 +84,8 @@ SELECT iteration, n_changed, (count(*) FILTER (is_empty))::INT AS n_empty, cost,
 FROM trail JOIN changes USING (iteration) JOIN stops USING (model)
 WHERE iteration <= iterations GROUP BY iteration, n_changed, cost"""
 
-KMEANS_LARGE_K = f"{lloyd(_POINTS, first_points('128'), passes=10)} SELECT * EXCLUDE (model, iterations) FROM coordinates"
+KMEANS_LARGE_K = f"""{lloyd(_POINTS, first_points("128"), passes=10)}
+SELECT * EXCLUDE (model, iterations) FROM coordinates"""
 
 _CANDIDATES = f"SELECT 0 AS model, cluster_id, centroid AS c FROM {centroid_set('candidate')}"
 
@@ -98,7 +103,8 @@ SELECT model::INT AS k, iterations, sum(cost) AS cost, min(n_points) AS smallest
 FROM clusters GROUP BY ALL"""
 
 KMEANS_EMBEDDINGS = f"""{lloyd(_members("embeddings", "vec_id", "embedding"))}
-SELECT id AS vec_id, cluster_id, n_points AS cluster_size, iterations FROM final JOIN clusters USING (model, cluster_id)"""
+SELECT id AS vec_id, cluster_id, n_points AS cluster_size, iterations
+FROM final JOIN clusters USING (model, cluster_id)"""
 
 _LINE_ITEMS = f"""
     SELECT 0 AS model, row_number() OVER (ORDER BY l_orderkey, l_linenumber NULLS LAST, v) AS id, v

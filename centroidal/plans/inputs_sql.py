@@ -51,7 +51,8 @@ NEWEST_EVENTS = f"""(
     SELECT * FROM point_feed WHERE {usable("features")}
     QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY event_time DESC NULLS LAST, event_id DESC) = 1)"""
 
-DATASET_ROWS = "(SELECT point_id, dataset_name, [x1, x2, x3, x4, x5, x6, x7, x8]::DOUBLE[] AS features, label FROM flat_points)"
+DATASET_ROWS = """(SELECT point_id, dataset_name, [x1, x2, x3, x4, x5, x6, x7, x8]::DOUBLE[] AS features, label
+    FROM flat_points)"""
 
 DATASET_POINTS = f"(SELECT * FROM {DATASET_ROWS} WHERE {usable('features', 8)})"
 

@@ -44,7 +44,9 @@ def init_random_k(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 
 def _fit_datasets(spark: SparkSession, data_dir: str, folder: str, max_passes: int) -> DataFrame:
     shapes = _checked_shapes(spark, data_dir, folder)
-    clusters = fit_groups(dataset_points(spark, data_dir), shapes, _DATASET, VARIANTS["baseline"].limited_to(max_passes))
+    clusters = fit_groups(
+        dataset_points(spark, data_dir), shapes, _DATASET, VARIANTS["baseline"].limited_to(max_passes)
+    )
     return output_table(spark, folder, "dataset_centroids").replace(clusters)
 
 
@@ -53,7 +55,9 @@ def kmeans_per_dataset(
 ) -> DataFrame:
     """Fit a separate model for every dataset, each stopping on its own, and list the final coordinates."""
     clusters = _fit_datasets(spark, data_dir, output_folder(spark, output_dir), max_passes)
-    return by_dimension(clusters, "centroid", "coord").select(_DATASET, "cluster_id", "dim", "coord", "n_points", "iterations")
+    return by_dimension(clusters, "centroid", "coord").select(
+        _DATASET, "cluster_id", "dim", "coord", "n_points", "iterations"
+    )
 
 
 def dataset_assignments(

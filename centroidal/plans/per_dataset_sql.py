@@ -22,7 +22,8 @@ KMEANS_LABEL_RECOVERY = f"""{_FITS}, cells AS (
     WHERE label IS NOT NULL GROUP BY ALL
 ), by_cluster AS (
     SELECT model, sum(size) AS n, sum(top) AS top, sum(pairs) AS together, sum(size * (size - 1) / 2) AS a
-    FROM (SELECT model, cluster_id, sum(n) AS size, max(n) AS top, sum(n * (n - 1) / 2) AS pairs FROM cells GROUP BY ALL)
+    FROM (SELECT model, cluster_id, sum(n) AS size, max(n) AS top, sum(n * (n - 1) / 2) AS pairs FROM cells
+          GROUP BY ALL)
     GROUP BY ALL
 ), by_label AS (
     SELECT model, count(*)::INT AS k, sum(size * (size - 1) / 2) AS b

@@ -73,7 +73,9 @@ def thread_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each benchmark's best time at 1, 2, 4 and 8 threads, and how well its fastest count scales."""
     runs = timed_runs(read_table(spark, data_dir, "runs").where(F.col("threads").isin(*THREAD_COUNTS)))
     times = {count: f"seconds_{count}" for count in THREAD_COUNTS}
-    best_times = (F.min(F.when(F.col("threads") == count, F.col("wall_seconds"))).alias(name) for count, name in times.items())
+    best_times = (
+        F.min(F.when(F.col("threads") == count, F.col("wall_seconds"))).alias(name) for count, name in times.items()
+    )
     best = F.least(*times.values())
     return (
         runs.groupBy(*_BENCHMARK)
@@ -118,7 +120,10 @@ def implementation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("*", "fastest.run_id", "fastest.threads", "fastest.iterations", "fastest.wall_seconds")
         .drop("fastest")
         .withColumns(
-            {"place": F.rank().over(rivals), "times_slower": F.col("wall_seconds") / F.first("wall_seconds").over(rivals)}
+            {
+                "place": F.rank().over(rivals),
+                "times_slower": F.col("wall_seconds") / F.first("wall_seconds").over(rivals),
+            }
         )
     )
 
@@ -139,7 +144,7 @@ def tier_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iteration_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the deterministic versions make equally many passes per dataset and k, so that times compare fairly."""
+    """Check that the deterministic versions make equally many passes, so that their times compare fairly."""
     problem = ("dataset_file_name", "clusters")
     runs = read_table(spark, data_dir, "runs").where(F.col("algorithm_version").isin(*DETERMINISTIC_VERSIONS))
     tallies = (

@@ -41,7 +41,8 @@ SELECT *, rank() OVER (PARTITION BY host, dataset_file_name ORDER BY wall_second
        wall_seconds / min(wall_seconds) OVER (PARTITION BY host, dataset_file_name) AS times_slower
 FROM (
     SELECT host, dataset_file_name, algorithm_version, run_id, threads, iterations, wall_seconds FROM {TIMED_RUNS}
-    QUALIFY row_number() OVER (PARTITION BY host, dataset_file_name, algorithm_version ORDER BY wall_seconds, run_id) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY host, dataset_file_name, algorithm_version
+        ORDER BY wall_seconds, run_id) = 1)"""
 
 TIER_RESOURCE_SUMMARY = f"""
 SELECT algorithm_version, {tier("dataset_file_name")} AS tier, count(*) AS n_runs,
@@ -53,17 +54,20 @@ FROM {TIMED_RUNS} GROUP BY ALL"""
 ITERATION_AGREEMENT = f"""
 WITH counted AS (
     SELECT *, count(*) OVER (PARTITION BY dataset_file_name, clusters, iterations) AS n FROM {DISTINCT_RUNS}
-    WHERE algorithm_version IN ('Serial Baseline', 'Naive Parallelism') AND iterations IS NOT NULL AND clusters IS NOT NULL
+    WHERE algorithm_version IN ('Serial Baseline', 'Naive Parallelism') AND iterations IS NOT NULL
+        AND clusters IS NOT NULL
 )
 SELECT dataset_file_name, clusters, count(*) AS n_runs, min(iterations) AS min_iterations,
-       max(iterations) AS max_iterations, usual AS usual_iterations, count(*) FILTER (iterations <> usual) AS n_deviating,
+       max(iterations) AS max_iterations, usual AS usual_iterations,
+       count(*) FILTER (iterations <> usual) AS n_deviating,
        min(run_id) FILTER (iterations <> usual) AS first_deviating_run_id
 FROM (SELECT *, first(iterations) OVER (PARTITION BY dataset_file_name, clusters ORDER BY n DESC, iterations) AS usual
       FROM counted)
 GROUP BY ALL"""
 
 RUN_TIME_CHANGES = f"""
-SELECT run_id, lag(run_id) OVER series AS previous_run_id, wall_seconds / lag(wall_seconds) OVER series AS ratio_to_previous,
+SELECT run_id, lag(run_id) OVER series AS previous_run_id,
+       wall_seconds / lag(wall_seconds) OVER series AS ratio_to_previous,
        wall_seconds / min(wall_seconds) OVER (series ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ratio_to_best
 FROM {TIMED_RUNS}
 WINDOW series AS (PARTITION BY host, algorithm_version, dataset_file_name, threads ORDER BY started_at, run_id)

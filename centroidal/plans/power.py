@@ -64,7 +64,9 @@ def energy_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A run's power comes from its log, else from its meter; runs with neither are left out.
     """
-    runs = timed_runs(read_table(spark, data_dir, "runs").where(F.col("n_points") > 0).withColumn("metered_w", _metered_w()))
+    runs = timed_runs(
+        read_table(spark, data_dir, "runs").where(F.col("n_points") > 0).withColumn("metered_w", _metered_w())
+    )
     energy = F.sum(F.col("watts") * F.col("wall_seconds"))
     return (
         runs.join(telemetry.mean_power(read_table(spark, data_dir, "power_lines")), "run_id", "left")
@@ -86,7 +88,9 @@ def _metered_w() -> Column:
 
 def power_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile runs with sampler logs, to find runs without power data and logs without a run."""
-    runs = distinct_runs(read_table(spark, data_dir, "runs").select("run_id", _metered_w().isNotNull().alias("is_metered")))
+    runs = distinct_runs(
+        read_table(spark, data_dir, "runs").select("run_id", _metered_w().isNotNull().alias("is_metered"))
+    )
     coverage = (
         F.when(F.col("is_metered").isNull(), "orphan_log")
         .when(F.col("n_lines") > 0, "logged")

@@ -29,7 +29,8 @@ def mean_power(samples: str) -> str:
 
 
 POWER_SAMPLES = f"""
-SELECT run_id, line_no, kind, row_number() OVER (PARTITION BY run_id, line_no, kind ORDER BY match_no)::INT AS sample_no,
+SELECT run_id, line_no, kind,
+       row_number() OVER (PARTITION BY run_id, line_no, kind ORDER BY match_no)::INT AS sample_no,
        logged_at, CASE WHEN lower(unit) = 'mw' THEN amount / 1000 ELSE amount END AS watts
 FROM {_matches("(?:Combined|Package).*Power.*:")} WHERE isfinite(amount)"""
 
@@ -50,7 +51,8 @@ FROM {_LOGS} LEFT JOIN {mean_power(_FIRST_SAMPLES)} USING (run_id)"""
 
 def _process_rows(names: str) -> str:
     return rf"""(
-        SELECT run_id, words[1] AS process, {whole_decimal("words[-4]")} AS instructions, {whole_decimal("words[-3]")} AS cycles
+        SELECT run_id, words[1] AS process, {whole_decimal("words[-4]")} AS instructions,
+               {whole_decimal("words[-3]")} AS cycles
         FROM (SELECT run_id, regexp_extract_all(line, '[^\s\v]+') AS words FROM {LOG_LINES})
         WHERE len(words) >= 6 AND regexp_matches(process, '{names}') AND instructions IS NOT NULL AND cycles > 0)"""
 
@@ -63,7 +65,8 @@ WITH samples AS (
         || regexp_extract_all(line, '(?i)instructions/cycle\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)', 1))::DOUBLE AS value
     FROM {LOG_LINES}
     UNION ALL
-    SELECT run_id, false, instructions / cycles FROM {_process_rows("serial_kmeans|naive_parallel_kmeans|python|Python")}
+    SELECT run_id, false, instructions / cycles
+    FROM {_process_rows("serial_kmeans|naive_parallel_kmeans|python|Python")}
 )
 SELECT run_id, count(*) FILTER (stated) AS n_stated, count(*) FILTER (NOT stated) AS n_process, avg(value) AS ipc
 FROM {_LOGS} LEFT JOIN samples USING (run_id) GROUP BY ALL"""

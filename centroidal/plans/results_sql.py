@@ -103,7 +103,8 @@ _RECORD_TEXTS = f"""(
            CASE WHEN {_reading("package_w")} IS NULL THEN 'Available via powermetrics (requires sudo)'
                 ELSE 'Captured via powermetrics' END AS power_status,
            {_fixed(_reading("cpu_w"), 4)} AS cpu, {_fixed(_reading("gpu_w"), 4)} AS gpu,
-           {_fixed(_reading("package_w"), 4)} AS package, {_fixed(_reading("package_w") + " * wall_seconds", 4)} AS energy,
+           {_fixed(_reading("package_w"), 4)} AS package,
+           {_fixed(_reading("package_w") + " * wall_seconds", 4)} AS energy,
            {_fixed(_rate("(user_seconds + system_seconds)") + " * 100", 2)} AS utilization,
            {_fixed(_reading("ipc"), 4)} AS ipc, power.thermals AS thermals, hardware_info, status
     FROM {RUNS_WITH_SPEEDUP} AS r)"""
@@ -113,7 +114,8 @@ SELECT run_id, array_to_string(list_transform(
     [algorithm_version, dataset_file_name, tier, shape, n_points::TEXT, clusters::TEXT, threads::TEXT, seconds, speedup,
      {_fixed("throughput", 2)}, iterations::TEXT, memory, power_status, cpu, package, energy, utilization, ipc,
      hardware_info, status],
-    lambda f: CASE WHEN regexp_matches(f, '[,"\n\r]') THEN '"' || replace(f, '"', '""') || '"' ELSE coalesce(f, 'N/A') END
+    lambda f: CASE WHEN regexp_matches(f, '[,"\n\r]') THEN '"' || replace(f, '"', '""') || '"'
+        ELSE coalesce(f, 'N/A') END
 ), ',') AS line
 FROM {_RECORD_TEXTS}"""
 

@@ -19,17 +19,23 @@ from centroidal.sources.tables import VECTOR_DIMENSIONS, read_table
 
 
 def _assigned(spark: SparkSession, data_dir: str, set_name: str, *keep: str) -> DataFrame:
-    return assign_to_stored(stored_points(spark, data_dir), centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS, keep)
+    return assign_to_stored(
+        stored_points(spark, data_dir), centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS, keep
+    )
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
     return assigned.select("point_id", "cluster_id", F.sqrt("sq_distance").alias("distance"))
 
 
-def assign_nearest(spark: SparkSession, data_dir: str, output_dir: str | None = None, set_name: str = "candidate") -> DataFrame:
+def assign_nearest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, set_name: str = "candidate"
+) -> DataFrame:
     """Assign every point to its nearest stored centroid, with the runner-up, and store the assignments."""
     centroids = centroid_set(spark, data_dir, set_name)
-    assigned = assign_to_stored(stored_points(spark, data_dir), centroids, VECTOR_DIMENSIONS, ["point_id"], runner_up=True)
+    assigned = assign_to_stored(
+        stored_points(spark, data_dir), centroids, VECTOR_DIMENSIONS, ["point_id"], runner_up=True
+    )
     return output_table(spark, output_dir, "nearest_centroids").replace(assigned)
 
 
@@ -38,7 +44,9 @@ def assign_codebook(spark: SparkSession, data_dir: str, set_name: str = "codeboo
     return _with_distance(_assigned(spark, data_dir, set_name, "point_id"))
 
 
-def assign_codebook_approx(spark: SparkSession, data_dir: str, set_name: str = "codebook", recall: float = 0.99) -> DataFrame:
+def assign_codebook_approx(
+    spark: SparkSession, data_dir: str, set_name: str = "codebook", recall: float = 0.99
+) -> DataFrame:
     """Assign every point to a near entry of a large codebook, the nearest for about the share `recall`."""
     codebook = load_centroids(spark, data_dir, set_name)
     index = ShortlistIndex.build(codebook, read_table(spark, data_dir, "points"), recall)
@@ -56,7 +64,9 @@ def centroid_update_step(spark: SparkSession, data_dir: str, set_name: str = "ca
     return evaluation.update_step(assigned, centroid_set(spark, data_dir, set_name), DOUBLE_PRECISION.tolerance)
 
 
-def assignment_changes(spark: SparkSession, data_dir: str, old_set: str = "serving", new_set: str = "candidate") -> DataFrame:
+def assignment_changes(
+    spark: SparkSession, data_dir: str, old_set: str = "serving", new_set: str = "candidate"
+) -> DataFrame:
     """Count the points that would go from each cluster to each other if one centroid set replaced another."""
     old, new = load_centroids(spark, data_dir, old_set), load_centroids(spark, data_dir, new_set)
     return evaluation.transitions(stored_points(spark, data_dir), old, new)
@@ -94,7 +104,9 @@ def distance_quantiles(spark: SparkSession, data_dir: str, set_name: str = "serv
     return evaluation.distance_spread(_assigned(spark, data_dir, set_name))
 
 
-def assignments_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, set_name: str = "serving") -> DataFrame:
+def assignments_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, set_name: str = "serving"
+) -> DataFrame:
     """Bring the table `current_assignments` up to date with `point_feed`, and list what that changes.
 
     The first run fills the table from `points`. A row is only ever replaced by a newer event, so
@@ -104,7 +116,9 @@ def assignments_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     if not table.commits():
         table.replace(as_stored_assignments(_assigned(spark, data_dir, set_name, "point_id")))
     events = usable_points(read_table(spark, data_dir, "point_feed"), VECTOR_DIMENSIONS)
-    scored = assign_to_stored(events, centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS, ["point_id", *EVENT_ORDER])
+    scored = assign_to_stored(
+        events, centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS, ["point_id", *EVENT_ORDER]
+    )
     merged = table.replace(merge_assignments(table.read(), scored))
     old, new = F.col("stored_cluster_id"), F.col("cluster_id")
     return merged.where(F.col("event_id").isNotNull()).select(

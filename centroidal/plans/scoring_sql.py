@@ -6,13 +6,15 @@ _SERVED = assigned("points", "point_id", "serving")
 
 ASSIGN_NEAREST = f"""
 SELECT point_id, min(r.cluster_id) FILTER (place = 1) AS cluster_id, min(r.sq_distance) AS sq_distance,
-       min(r.cluster_id) FILTER (place = 2) AS second_cluster_id, min(r.sq_distance) FILTER (place = 2) AS second_sq_distance
+       min(r.cluster_id) FILTER (place = 2) AS second_cluster_id,
+       min(r.sq_distance) FILTER (place = 2) AS second_sq_distance
 FROM {ranked("points", "point_id", "candidate")} AS r GROUP BY point_id"""
 
 ASSIGN_CODEBOOK = f"""
 SELECT point_id, arg_min(cluster_id, (d, cluster_id)) AS cluster_id, min(d) AS distance
 FROM (SELECT point_id, cluster_id, list_distance(v, centroid) AS d
-      FROM (SELECT point_id, features::DOUBLE[] AS v FROM points WHERE {usable("features")}), {centroid_set("codebook")})
+      FROM (SELECT point_id, features::DOUBLE[] AS v FROM points
+            WHERE {usable("features")}), {centroid_set("codebook")})
 GROUP BY point_id"""
 
 CENTROID_DISTANCES = f"""
@@ -21,7 +23,8 @@ FROM {ranked("points", "point_id", "serving")}"""
 
 CENTROID_UPDATE_STEP = f"""
 WITH stored AS (
-    SELECT cluster_id, generate_subscripts(centroid, 1)::INT AS dim, unnest(centroid) AS coord FROM {centroid_set("candidate")}
+    SELECT cluster_id, generate_subscripts(centroid, 1)::INT AS dim, unnest(centroid) AS coord
+    FROM {centroid_set("candidate")}
 ), members AS (
     SELECT cluster_id, generate_subscripts(features, 1)::INT AS dim, unnest(features)::DOUBLE AS value
     FROM {assigned("points", "point_id", "candidate")}
@@ -45,13 +48,15 @@ WITH sets AS (SELECT * FROM centroid_sets WHERE {usable("centroid")}), members A
           FROM (SELECT point_id, features::DOUBLE[] AS v FROM points WHERE {usable("features")}), sets)
     GROUP BY set_name, point_id
 )
-SELECT set_name, cluster_id, count(point_id) AS n_points, coalesce(sum(distance ** 2), 0) AS cost, max(distance) AS radius
+SELECT set_name, cluster_id, count(point_id) AS n_points, coalesce(sum(distance ** 2), 0) AS cost,
+       max(distance) AS radius
 FROM sets LEFT JOIN members USING (set_name, cluster_id) GROUP BY ALL"""
 
 CLUSTER_LABEL_TABLE = f"""
 SELECT *, n_points / sum(n_points) OVER (PARTITION BY cluster_id) AS share,
        label IS NOT NULL
-           AND row_number() OVER (PARTITION BY cluster_id ORDER BY label IS NULL, n_points DESC, label) = 1 AS is_majority
+           AND row_number() OVER (PARTITION BY cluster_id ORDER BY label IS NULL, n_points DESC, label) = 1
+               AS is_majority
 FROM (SELECT cluster_id, label, count(*) AS n_points FROM {_SERVED} GROUP BY ALL)"""
 
 CLUSTER_SILHOUETTE = f"""
@@ -76,7 +81,8 @@ QUALIFY place <= 10"""
 SOURCE_CLUSTER_MIX = f"""
 SELECT *, n_points / sum(n_points) OVER (PARTITION BY source) AS share,
        share / (sum(n_points) OVER (PARTITION BY cluster_id) / sum(n_points) OVER ()) AS lift
-FROM (SELECT source, cluster_id, count(*) AS n_points, avg(sq_distance) AS mean_sq_distance FROM {_SERVED} GROUP BY ALL)"""
+FROM (SELECT source, cluster_id, count(*) AS n_points, avg(sq_distance) AS mean_sq_distance FROM {_SERVED}
+      GROUP BY ALL)"""
 
 ASSIGNMENTS_UPSERT = f"""
 SELECT point_id, old.cluster_id AS old_cluster_id, new.cluster_id AS new_cluster_id,

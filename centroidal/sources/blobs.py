@@ -71,16 +71,20 @@ def _generate(specs: DataFrame, seed: int, parallelism: int | None) -> DataFrame
     def make_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for spec in batch.to_pylist():
-                chunk_rows = max(1, _CHUNK_CELLS // spec["dimensions"])
-                n_chunks = -(-spec["n_points"] // chunk_rows)
-                chunks = range(n_chunks * spec["part"] // spec["n_parts"], n_chunks * (spec["part"] + 1) // spec["n_parts"])
-                for chunk in chunks:
-                    row_numbers = np.arange(chunk * chunk_rows, min((chunk + 1) * chunk_rows, spec["n_points"]))
-                    yield _make_chunk(spec, row_numbers, seed, first_row=chunks[0] * chunk_rows)
+                yield from _make_part(spec, seed)
 
     return parts.repartitionById(n_tasks, task.cast("int")).mapInArrow(make_parts, _POINT_SCHEMA)
 
 
+def _make_part(spec: dict, seed: int) -> Iterator[pa.RecordBatch]:
+    n_points, part, n_parts = spec["n_points"], spec["part"], spec["n_parts"]
+    chunk_rows = max(1, _CHUNK_CELLS // spec["dimensions"])
+    all_starts = range(0, n_points, chunk_rows)
+    starts = all_starts[len(all_starts) * part // n_parts : len(all_starts) * (part + 1) // n_parts]
+    for start in starts:
+        yield _make_chunk(spec, np.arange(start, min(start + chunk_rows, n_points)), seed, first_row=starts[0])
+
+
 def _make_chunk(spec: dict, row_numbers: np.ndarray, seed: int, first_row: int) -> pa.RecordBatch:
     """Labels are dealt in turn, which balances them exactly, and then shuffled within the chunk."""
     dimensions, size = spec["dimensions"], len(row_numbers)
@@ -119,7 +123,9 @@ def write_blobs(target: CsvDatasets, specs: DataFrame, seed: int = SEED, paralle
     )
 
     def read(folder: str) -> DataFrame:
-        records = with_part_positions(target.spark.read.csv(folder, "line string, dataset string", sep="\t", header=True))
+        records = with_part_positions(
+            target.spark.read.csv(folder, "line string, dataset string", sep="\t", header=True)
+        )
         fields = F.col("fields")
         return records.withColumn("fields", F.split("line", ",")).select(
             "dataset",

@@ -49,7 +49,9 @@ def open_files(lines: DataFrame) -> PointFiles:
     """
     commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
     headers = materialize(
-        lines.groupBy("file_name").agg(F.min("line_no").alias("header_line_no"), F.min_by(commas, "line_no").alias("dimensions"))
+        lines.groupBy("file_name").agg(
+            F.min("line_no").alias("header_line_no"), F.min_by(commas, "line_no").alias("dimensions")
+        )
     )
     data_lines = lookup_join(spread(lines), headers, ["file_name"]).where(
         (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "") & (F.col("dimensions") > 0)

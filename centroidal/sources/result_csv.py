@@ -108,6 +108,9 @@ def rendered_fields() -> list[Column]:
 
 def with_csv_line(records: DataFrame) -> DataFrame:
     """Add `line`: each run record as it stands in a result CSV, without the line end."""
-    fields = [csv_quoted(F.col(f"_{field.column}")) if field.kind == "string" else F.col(f"_{field.column}") for field in FIELDS]
+    fields = [
+        csv_quoted(F.col(f"_{field.column}")) if field.kind == "string" else F.col(f"_{field.column}")
+        for field in FIELDS
+    ]
     texts = records.withColumns({f"_{field.column}": _rendered(field) for field in FIELDS})
     return texts.select(*records.columns, F.concat_ws(",", *fields).alias("line"))

@@ -88,7 +88,9 @@ def add_new_rows(rows: DataFrame, data_dir: str, name: str, key: list[str]) -> D
     return read_table(spark, data_dir, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, task_bytes: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, task_bytes: int | None = None
+) -> DataFrame:
     """Read a table as a stream with its declared schema. Files added to its folder are new input.
 
     With `task_bytes`, its batches are dealt out as `spread` would deal out the table.

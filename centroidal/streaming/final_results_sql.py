@@ -1,6 +1,13 @@
 """DuckDB statements of what the streaming jobs return once all input has arrived."""
 
-from centroidal.plans.inputs_sql import NEWEST_EVENTS, RUNS_WITH_SPEEDUP, assigned, centroid_set, inferred_k, whole_decimal
+from centroidal.plans.inputs_sql import (
+    NEWEST_EVENTS,
+    RUNS_WITH_SPEEDUP,
+    assigned,
+    centroid_set,
+    inferred_k,
+    whole_decimal,
+)
 from centroidal.plans.power_sql import LOG_LINES, POWER_SAMPLES, mean_power
 from centroidal.plans.results_sql import TIMED_RECORDS
 
@@ -22,11 +29,13 @@ SELECT file_name, count(*) FILTER (is_point) AS n_points, count(*) FILTER (is_da
 FROM (SELECT *, is_data AND len(numbers) >= 2 AND list_count(numbers) = len(numbers) AS is_point FROM parsed)
 GROUP BY ALL"""
 
-STREAM_ASSIGN = f"SELECT event_id, point_id, cluster_id, sq_distance FROM {assigned('point_feed', 'event_id', 'serving')}"
+STREAM_ASSIGN = f"""SELECT event_id, point_id, cluster_id, sq_distance
+    FROM {assigned('point_feed', 'event_id', 'serving')}"""
 
 STREAM_CLUSTER_MEANS = f"""
 SELECT cluster_id, dim, count(value) AS n_points, coalesce(avg(value), stored) AS coord
-FROM (SELECT cluster_id, generate_subscripts(centroid, 1)::INT AS dim, unnest(centroid) AS stored FROM {centroid_set("serving")})
+FROM (SELECT cluster_id, generate_subscripts(centroid, 1)::INT AS dim, unnest(centroid) AS stored
+      FROM {centroid_set("serving")})
 LEFT JOIN (
     SELECT cluster_id, generate_subscripts(features, 1)::INT AS dim, unnest(features)::DOUBLE AS value
     FROM {assigned(NEWEST_EVENTS, "point_id", "serving")}

@@ -15,10 +15,13 @@ from centroidal.sources.store import Table, accepted, with_disposition
 from centroidal.sources.tables import TEXT_TASK_BYTES, VECTOR_DIMENSIONS, stream_table
 from centroidal.streaming.runner import MergedTable, append_batch, newest_per, run_stream, stream_folder
 
-_TALLY_SCHEMA = "file_name string, label double, n_points bigint, n_rejected bigint, min_dimensions int, max_dimensions int"
+_TALLY_SCHEMA = (
+    "file_name string, label double, n_points bigint, n_rejected bigint, min_dimensions int, max_dimensions int"
+)
 _PROFILE_SCHEMA = "file_name string, n_points bigint, n_rejected bigint, min_dimensions int, max_dimensions int, k int"
 _MEANS_SCHEMA = (
-    "cluster_id bigint, dim int, n_points bigint, coord double, sums array<struct<band: bigint, n: bigint, total: double>>"
+    "cluster_id bigint, dim int, n_points bigint, coord double, "
+    "sums array<struct<band: bigint, n: bigint, total: double>>"
 )
 _WINDOW_SCHEMA = "window_start timestamp, cluster_id bigint, dim int, n_events bigint, cost double, total double"
 
@@ -49,7 +52,9 @@ def stream_point_file_ingest(
     is_data = (F.col("line_no") != 1) & (F.col("line") != "")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = append_batch(lines, with_disposition(parse_headerless(batch.where(is_data))), batch_id, ["disposition"])
+        parsed = append_batch(
+            lines, with_disposition(parse_headerless(batch.where(is_data))), batch_id, ["disposition"]
+        )
         seen = parsed.unionByName(batch.where(~is_data).select("file_name"), allowMissingColumns=True)
         counted = seen.select(
             *per_label,

@@ -19,14 +19,18 @@ _SUMMARY_SCHEMA = (
     "run_id bigint, n_lines bigint, n_cpu bigint, n_gpu bigint, n_package bigint, "
     "sum_cpu double, sum_gpu double, sum_package double, cpu_w double, gpu_w double, package_w double"
 )
-_WINDOW_SCHEMA = "run_id bigint, window_start timestamp, kind string, n_samples bigint, mean_w double, max_w double, sum_w double"
+_WINDOW_SCHEMA = (
+    "run_id bigint, window_start timestamp, kind string, n_samples bigint, mean_w double, max_w double, sum_w double"
+)
 
 
 def _merge_bitmaps(rows: DataFrame) -> DataFrame:
     return rows.groupBy("run_id", "word").agg(F.bit_or("bits").alias("bits"))
 
 
-def _summarize_new_lines(lines: DataFrame, folder: str, results: MergedTable, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _summarize_new_lines(
+    lines: DataFrame, folder: str, results: MergedTable, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Run the stream, merging into `results` what `summarize` makes of the lines that no earlier batch had."""
     seen = MergedTable(lines.sparkSession, f"{folder}/seen_lines", _BITMAP_SCHEMA, _merge_bitmaps)
 
@@ -83,7 +87,9 @@ def stream_power_windows(
     def summarize(lines: DataFrame) -> DataFrame:
         samples = telemetry.power_samples(lines, keep=["logged_at"])
         start, watts = F.window("logged_at", window).start, F.col("watts")
-        return _merge_windows(samples.withColumns({"window_start": start, "n_samples": F.lit(1), "sum_w": watts, "max_w": watts}))
+        return _merge_windows(
+            samples.withColumns({"window_start": start, "n_samples": F.lit(1), "sum_w": watts, "max_w": watts})
+        )
 
     lines = stream_table(spark, data_dir, "power_lines", files_per_batch).where(F.col("logged_at").isNotNull())
     return _summarize_new_lines(lines, folder, windows, summarize).drop("sum_w")

@@ -11,8 +11,9 @@ from centroidal.session import core_count, local_frame, temporary_settings
 from centroidal.sources.paths import output_folder
 from centroidal.sources.store import Table
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -25,16 +26,19 @@ def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_folder(spark, output_dir)}/{name}"
 
 
-def run_stream(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+def run_stream(
+    stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], object], mode: str = "append"
+) -> None:
     """Hand all unprocessed input to `on_batch`, which must tolerate being given a batch again.
 
     State settings that the session already has take precedence over the library's.
     """
     spark = stream.sparkSession
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(core_count(spark))}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).option("checkpointLocation", f"{folder}/checkpoint")
-    with temporary_settings(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}):
-        query = writer.trigger(availableNow=True).start()
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
+    with temporary_settings(spark, unset):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
@@ -62,11 +66,13 @@ def newest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
 class MergedTable:
     """A table with one row per key to which each batch writes only its changes.
 
-    Readers combine the changes with `merge`. Every so often a batch writes
-    the merged table instead, so that a read never has more than a few commits to merge.
+    Readers combine the changes with `merge`. Every so often a batch writes the merged table instead,
+    so that a read never has more than a few commits to merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
+    ):
         self._table = Table(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._merge = merge

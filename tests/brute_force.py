@@ -51,12 +51,17 @@ def is_usable(vector, dimensions: int = 64) -> bool:
 
 def stored_points(data_dir) -> tuple[list[int], np.ndarray, list]:
     """Ids, vectors and labels of the usable points, in id order."""
-    rows = sorted((row for row in table_rows(data_dir, "points") if is_usable(row["features"])), key=lambda row: row["point_id"])
-    return [row["point_id"] for row in rows], np.array([row["features"] for row in rows]), [row["label"] for row in rows]
+    rows = sorted(
+        (row for row in table_rows(data_dir, "points") if is_usable(row["features"])), key=lambda row: row["point_id"]
+    )
+    ids, vectors, labels = ([row[name] for row in rows] for name in ("point_id", "features", "label"))
+    return ids, np.array(vectors), labels
 
 
 def centroid_set(data_dir, name: str) -> np.ndarray:
-    rows = sorted((row["cluster_id"], row["centroid"]) for row in table_rows(data_dir, "centroid_sets") if row["set_name"] == name)
+    rows = sorted(
+        (row["cluster_id"], row["centroid"]) for row in table_rows(data_dir, "centroid_sets") if row["set_name"] == name
+    )
     return np.array([centroid for _, centroid in rows])
 
 
@@ -73,7 +78,8 @@ def strict_line(line: str, dimensions: int) -> tuple[list[float], int | None] |
     fields = line.split(",") + [""] * dimensions
     matches = [_leading(DECIMAL, field) for field in fields[:dimensions]]
     label = _leading_label(fields[dimensions])
-    if all(match and math.isfinite(float(match[1])) for match in matches) and (label is not None or not fields[dimensions]):
+    has_features = all(match and math.isfinite(float(match[1])) for match in matches)
+    if has_features and (label is not None or not fields[dimensions]):
         return [float(match[1]) for match in matches], label
     return None
 
@@ -93,7 +99,8 @@ def lenient_line(line: str, dimensions: int) -> tuple[list[float], int]:
 
 def clean_line(line: str, dimensions: int) -> tuple[list[float], int] | None:
     fields = [field.strip(" \t\r") for field in line.split(",")]
-    if len(fields) == dimensions + 1 and all(re.fullmatch(DECIMAL, field) and math.isfinite(float(field)) for field in fields):
+    is_numeric = all(re.fullmatch(DECIMAL, field) and math.isfinite(float(field)) for field in fields)
+    if is_numeric and len(fields) == dimensions + 1:
         return [float(field) for field in fields[:-1]], int(float(fields[-1]))
     return None
 
@@ -119,7 +126,8 @@ def point_files(data_dir, parse) -> dict[str, tuple[list[int], np.ndarray, list,
 def are_quantiles(row, values) -> bool:
     """Whether `p50`, `p90` and `p99` are values of the group at very nearly the right ranks."""
     values = np.sort(values)
-    return all(
-        (np.abs(np.flatnonzero(np.isclose(values, row[name], rtol=1e-12)) + 1 - share * len(values)) <= 0.005 * len(values) + 1).any()
-        for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
-    )
+    for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+        ranks = np.flatnonzero(np.isclose(values, row[name], rtol=1e-12)) + 1
+        if not (np.abs(ranks - share * len(values)) <= 0.005 * len(values) + 1).any():
+            return False
+    return True

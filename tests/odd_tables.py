@@ -23,7 +23,9 @@ def points() -> list[dict]:
     random = np.random.default_rng(1)
     # The first two points are equal, and the third lies midway between two serving centroids.
     vectors = [vector(1, 1), vector(1, 1), vector(5, 0), vector(1e6, -3), vector(-0.0), vector(0.0)]
-    vectors += [vector(*np.round(centre + random.normal(size=2), 2)) for centre in np.tile([[0, 0], [10, 0], [0, 10]], (12, 1))]
+    vectors += [
+        vector(*np.round(centre + random.normal(size=2), 2)) for centre in np.tile([[0, 0], [10, 0], [0, 10]], (12, 1))
+    ]
     sources, labels = ["a", "A", "", None], [0, 1, 2, None, -7]
     return [
         {"point_id": 3 * index - 5, "source": sources[index % 4], "features": features, "label": labels[index % 5]}
@@ -33,12 +35,23 @@ def points() -> list[dict]:
 
 def centroid_sets() -> list[dict]:
     sets = {
-        "serving": {7: vector(10), -2: vector(0), 9: vector(0, 10), 11: vector(0, 10), 12: vector(NAN), 40: vector(-900)},
+        "serving": {
+            7: vector(10),
+            -2: vector(0),
+            9: vector(0, 10),
+            11: vector(0, 10),
+            12: vector(NAN),
+            40: vector(-900),
+        },
         "candidate": {-2: vector(1), 0: vector(1), 7: vector(9, 1), 8: vector(0, -1e9), 9: [1.0]},
         "codebook": {2**40 + index: vector(index % 6 * 2, index // 6 * 2) for index in range(36)},
         "Serving": {0: vector(3)},
     }
-    return [{"set_name": name, "cluster_id": key, "centroid": value} for name, rows in sets.items() for key, value in rows.items()]
+    return [
+        {"set_name": name, "cluster_id": key, "centroid": value}
+        for name, rows in sets.items()
+        for key, value in rows.items()
+    ]
 
 
 def point_feed() -> list[dict]:
@@ -86,10 +99,15 @@ ODD_FIELDS = (
 
 
 def point_lines() -> list[dict]:
-    damaged = [pattern.format(field) for field in ODD_FIELDS for pattern in ("{},2,1", "1,{},1", "1,2,{}", "1,{}", "{}")]
+    damaged = [
+        pattern.format(field) for field in ODD_FIELDS for pattern in ("{},2,1", "1,{},1", "1,2,{}", "1,{}", "{}")
+    ]
     files = {
         "damaged.csv": ["x1,x2,label", *damaged, "1,2,3,4", "1,2,3,note,", ",,", "x1,x2,label"],
-        "tier1 clean.csv": ["x1,x2,label\r", *(f"{index % 3 * 9 + index / 16},{index % 4},{index % 3}\r" for index in range(30))],
+        "tier1 clean.csv": [
+            "x1,x2,label\r",
+            *(f"{index % 3 * 9 + index / 16},{index % 4},{index % 3}\r" for index in range(30)),
+        ],
         "repeated.csv": ["x1,label", "1,0", "1,1", "", "1,2"],
         "unlabelled.csv": ["x1,label", "1", "2,", "3", "4", "5", "9"],
         "short.csv": ["x1,label", "1", "2"],
@@ -107,7 +125,10 @@ def point_lines() -> list[dict]:
 def dataset_specs() -> list[dict]:
     specs = [("a", 3001, 64, 7), ("a", 40, 1, 40), ("ü/..", 1, 3, 1), ("", 90, 2, 4)]
     specs += [("null", None, 2, 2), ("flat", 5, 0, 2), ("none", 5, 2, -1), ("few", 2, 2, 3)]
-    return [dict(zip(("spec_id", "dataset_name", "n_points", "dimensions", "clusters"), (key - 1, *spec))) for key, spec in enumerate(specs)]
+    return [
+        dict(zip(("spec_id", "dataset_name", "n_points", "dimensions", "clusters"), (key - 1, *spec)))
+        for key, spec in enumerate(specs)
+    ]
 
 
 def runs() -> list[dict]:
@@ -129,7 +150,9 @@ def runs() -> list[dict]:
             "dimensions": pick(8, 64, None),
             "clusters": pick(5, 5, 8, None),
             "iterations": pick(3, 3, 20, 21, None),
-            "wall_seconds": pick(0.125, 2.675, 0.0000005, 1.5, 1.5, random.random(), random.random(), 0.0, -0.25, NAN, INF, None),
+            "wall_seconds": pick(
+                0.125, 2.675, 0.0000005, 1.5, 1.5, random.random(), random.random(), 0.0, -0.25, NAN, INF, None
+            ),
             "user_seconds": pick(0.5, 3.0, NAN, None),
             "system_seconds": pick(0.00625, 0.0, None),
             "memory_mb": pick(0.125, 0.375, 0.005, 999.995, NAN, None),
@@ -149,14 +172,33 @@ def runs() -> list[dict]:
 
 def power_lines() -> list[dict]:
     logs = {
-        1: ["CPU Power: 1500 mW", "GPU Power: 0.4 W", "Combined Power (CPU + GPU + ANE): 1900 mW", "Package Power: 6.10W"],
-        2: ["cpu power:\t2 MW | GPU Power: 1 mw", "E-CPU Power: 1.2.3 W; P-CPU Power: 5 W; CPU Power: 7. W", "CPU Power: -3 W"],
+        1: [
+            "CPU Power: 1500 mW",
+            "GPU Power: 0.4 W",
+            "Combined Power (CPU + GPU + ANE): 1900 mW",
+            "Package Power: 6.10W",
+        ],
+        2: [
+            "cpu power:\t2 MW | GPU Power: 1 mw",
+            "E-CPU Power: 1.2.3 W; P-CPU Power: 5 W; CPU Power: 7. W",
+            "CPU Power: -3 W",
+        ],
         3: ["GPU Power: .5 W", "Package Power: . W", f"CPU Power: {'9' * 400} W", "", "x" * 5000 + " GPU Power: 2 W"],
         4: ["Package\rPower: 1 W, Package Power (all): 3 W", "CPU temperature: 40.50 C, GPU temperature: 60 c"],
-        5: ["CPU die temperature: 70.0 C", "GPU die temperature: 4..5 C", "Battery temperature: 99 C", "CPU temperature: 1 F"],
+        5: [
+            "CPU die temperature: 70.0 C",
+            "GPU die temperature: 4..5 C",
+            "Battery temperature: 99 C",
+            "CPU temperature: 1 F",
+        ],
         6: ["IPC: 1.9 (2.1 insn per cycle)", "instructions/cycle = 2.310", "1.2.3 Instructions  per\tcycle", "ipc=x"],
         7: [" python3 1 2 4e2 200 1 1 ", "PYTHON 1 2 4 2 1 1", "serial_kmeans 4 2 1 1", "serial_kmeans 1 4 0 1 1"],
-        8: ["optimized_parallel_kmeans\t1\t9\t3\t1\t1", "launcher python 9 3 1 1", "/bin/Python 1 nan 3 1 1", "Python 1 1d 3 1 1"],
+        8: [
+            "optimized_parallel_kmeans\t1\t9\t3\t1\t1",
+            "launcher python 9 3 1 1",
+            "/bin/Python 1 nan 3 1 1",
+            "Python 1 1d 3 1 1",
+        ],
         9: ["nothing of interest"],
         9999: ["CPU Power: 1 W"],
     }
@@ -182,11 +224,23 @@ def result_record(dataset: str = "tier1.csv", seconds: str = "2.000000", **chang
 
 
 def result_lines() -> list[dict]:
-    lines = [result_record(seconds=seconds) for seconds in ("N/A", "3", " 2.5\t", '"1e0"', "0", "", "nan", "1d", "1e999")]
+    lines = [
+        result_record(seconds=seconds) for seconds in ("N/A", "3", " 2.5\t", '"1e0"', "0", "", "nan", "1d", "1e999")
+    ]
     lines += [result_record('" größe 🌱, ""b"".csv "', seconds) for seconds in ("4", "-1", "1")]
-    lines += [result_record(version='"Algorithm_Version"'), "", "\r", "a,b", result_record() + ",extra", result_record() + "\r"]
+    lines += [
+        result_record(version='"Algorithm_Version"'),
+        "",
+        "\r",
+        "a,b",
+        result_record() + ",extra",
+        result_record() + "\r",
+    ]
     lines += ["x,cut.csv,,,,,,7", result_record('ti"er,"3_""tier1.csv'), result_record(status='"open, to the end')]
-    lines += [result_record(points=" +7 ", clusters="5.0", threads="2147483648", version=""), result_record(energy="4.05")]
+    lines += [
+        result_record(points=" +7 ", clusters="5.0", threads="2147483648", version=""),
+        result_record(energy="4.05"),
+    ]
     files = [("hub", "Serial_Baseline_Results.csv"), ("é", "Serial_Baseline_Results.csv"), ("Hub", "Other_Results.csv")]
     return [
         {"host": host, "file_name": name, "line_no": 3 * index + 1, "line": line}
@@ -197,18 +251,33 @@ def result_lines() -> list[dict]:
 
 def report_files() -> list[dict]:
     title = "K-MEANS PERFORMANCE ANALYSIS"
-    block = "\n".join(
-        [
-            *(title, "Algorithm Version : A: B", "Dataset File Name:", "Number of Points: 12,500", "Threads Used: 99999999999"),
-            *("Execution Time: 1.5e1 seconds", "Speedup: N/A", "Speedup: 2x", "GPU Power: -1 W", "Thermals : 4 C", "# Status :"),
-        ]
+    block = (
+        f"{title}\nAlgorithm Version : A: B\nDataset File Name:\nNumber of Points: 12,500\nThreads Used: 99999999999\n"
+        "Execution Time: 1.5e1 seconds\nSpeedup: N/A\nSpeedup: 2x\nGPU Power: -1 W\nThermals : 4 C\n# Status :"
     )
-    contents = ["", title, f"Speedup: 9x\n{block}\n\n{block}", block.replace("\n", " \r\n\t"), f"   {title}\n{title}\nSpeedup"]
+    contents = [
+        "",
+        title,
+        f"Speedup: 9x\n{block}\n\n{block}",
+        block.replace("\n", " \r\n\t"),
+        f"   {title}\n{title}\nSpeedup",
+    ]
     contents += [f"{title} draft\n{title}\nspeedup: 1x\nOld Speedup: 2x\nGPU Power: .5 W\nThermals: N/A\n# Status"]
     return [{"file_path": f"reports/{index}.txt", "content": content} for index, content in enumerate(contents)]
 
 
-BUILDERS = (points, centroid_sets, point_feed, flat_points, point_lines, dataset_specs, runs, power_lines, result_lines, report_files)
+BUILDERS = (
+    points,
+    centroid_sets,
+    point_feed,
+    flat_points,
+    point_lines,
+    dataset_specs,
+    runs,
+    power_lines,
+    result_lines,
+    report_files,
+)
 
 
 def write_all(data_dir: Path) -> None:

@@ -84,7 +84,9 @@ def assert_same_rows(actual, expected) -> None:
 
     def in_order(result) -> list[dict]:
         rows = [{name: _plain(value) for name, value in row.items()} for row in rows_of(result)]
-        return sorted(rows, key=lambda row: [repr(value) for value in row.values() if not isinstance(value, (float, list))])
+        return sorted(
+            rows, key=lambda row: [repr(value) for value in row.values() if not isinstance(value, (float, list))]
+        )
 
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):

@@ -31,10 +31,15 @@ def test_raw_files_are_imported_once_and_then_analysed(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(content)
         main(["import_files", data_dir, table, str(tmp_path / name.split("/")[0])], spark)
-    assert [(row.run_id, row.cpu_w) for row in COMMANDS["power_summary_first_match"](spark, data_dir).collect()] == [(17, 2.0)]
-    assert [tuple(row) for row in COMMANDS["baseline_times"](spark, data_dir).collect()] == [("host a", "tier1.csv", 1, 2.0, 2.0, False)]
-    assert [row.threads for row in COMMANDS["report_text_load"](spark, data_dir).collect()] == [4]
-    assert [(row.n_good, row.verdict) for row in COMMANDS["point_file_validation"](spark, data_dir).collect()] == [(1, "ok")]
+
+    def only_row(job: str, *columns: str) -> tuple:
+        (row,) = COMMANDS[job](spark, data_dir).select(*columns).collect()
+        return tuple(row)
+
+    assert only_row("power_summary_first_match", "run_id", "cpu_w") == (17, 2.0)
+    assert only_row("baseline_times", "*") == ("host a", "tier1.csv", 1, 2.0, 2.0, False)
+    assert only_row("report_text_load", "threads") == (4,)
+    assert only_row("point_file_validation", "n_good", "verdict") == (1, "ok")
 
 
 def test_standard_tiers_are_ordered_once(spark, tmp_path):

@@ -138,7 +138,8 @@ def test_plusplus_fit_is_good_repeatable_and_stored(spark, any_data, tmp_path):
 
 def test_mllib_fit(spark, any_data):
     _, vectors, labels = brute_force.stored_points(any_data)
-    assert checked_cost(fitting.kmeans_mllib(spark, any_data), vectors) <= 1.5 * brute_force.label_mean_cost(vectors, labels)
+    clusters = fitting.kmeans_mllib(spark, any_data)
+    assert checked_cost(clusters, vectors) <= 1.5 * brute_force.label_mean_cost(vectors, labels)
     (only,) = rows_of(fitting.kmeans_mllib(spark, any_data, k=1))
     assert only["centroid"] == pytest.approx(vectors.mean(axis=0))
 
@@ -181,10 +182,10 @@ def test_cheap_fits_keep_ids_and_empty_clusters(spark, odd_data, job):
 
 def test_variant_agreement_counts_points_under_the_best_matching(spark, any_data):
     _, vectors, _ = brute_force.stored_points(any_data)
-    labels = {
-        name: brute_force.all_sq_distances(vectors, kmeans(stored_points(spark, any_data), 64, variant=variant).centroids.vectors).argmin(axis=1)
-        for name, variant in VARIANTS.items()
-    }
+    labels = {}
+    for name, variant in VARIANTS.items():
+        model = kmeans(stored_points(spark, any_data), 64, variant=variant)
+        labels[name] = brute_force.all_sq_distances(vectors, model.centroids.vectors).argmin(axis=1)
     rows = rows_of(fitting.variant_agreement(spark, any_data))
     assert len({(row["variant"], row["matched_cluster_id"]) for row in rows}) == len(rows)
     for row in rows:

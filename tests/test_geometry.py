@@ -53,7 +53,9 @@ def test_cluster_sums(n_points, dimensions, k):
     points, labels = random.normal(size=(n_points, dimensions)).astype(np.float32), random.integers(1, k, n_points)
     counts, sums = cluster_sums(points, labels, k)
     assert counts.tolist() == [(labels == cluster).sum() for cluster in range(k)]
-    np.testing.assert_allclose(sums, [points[labels == cluster].sum(axis=0, dtype=float) for cluster in range(k)], atol=1e-12)
+    np.testing.assert_allclose(
+        sums, [points[labels == cluster].sum(axis=0, dtype=float) for cluster in range(k)], atol=1e-12
+    )
 
 
 def test_uniform_by_id_is_uniform_and_independent_between_seeds():
@@ -71,4 +73,6 @@ def test_best_matching_is_optimal(seed):
     overlap = np.random.default_rng(seed).integers(0, 8, (size, size))
     matched = best_matching(overlap)
     assert sorted(matched) == list(range(size))
-    assert overlap[range(size), matched].sum() == max(overlap[range(size), order].sum() for order in permutations(range(size)))
+    assert overlap[range(size), matched].sum() == max(
+        overlap[range(size), order].sum() for order in permutations(range(size))
+    )

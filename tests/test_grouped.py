@@ -32,7 +32,11 @@ def vectors() -> dict[str, np.ndarray]:
 
 @pytest.fixture(scope="module")
 def points(spark, vectors):
-    rows = [(name, index, row.tolist(), index % GROUPS[name][2]) for name, matrix in vectors.items() for index, row in enumerate(matrix)]
+    rows = [
+        (name, index, row.tolist(), index % GROUPS[name][2])
+        for name, matrix in vectors.items()
+        for index, row in enumerate(matrix)
+    ]
     rows += [("unlabelled", 1, [1.0], None), ("unlabelled", 2, [2.0], None)]
     return local_frame(spark, rows[::-1], "name string, point_id bigint, features array<double>, label int")
 
@@ -71,11 +75,16 @@ def test_large_groups_beyond_one_broadcast_are_fitted_in_waves(points):
 
 def test_assignment_shards_a_large_group(points, vectors):
     clusters = materialize(fit_groups(points, group_shapes(points, "name"), "name"))
-    assigned = {(row.name, row.point_id): row.cluster_id for row in assign_groups(points, clusters, "name", ["point_id"], 3).collect()}
+    assigned = {
+        (row.name, row.point_id): row.cluster_id
+        for row in assign_groups(points, clusters, "name", ["point_id"], 3).collect()
+    }
     expected = {
         (group, index): label
         for group, rows in clusters_by_group(clusters).items()
-        for index, label in enumerate(brute_force.all_sq_distances(vectors[group], [row["centroid"] for row in rows]).argmin(axis=1))
+        for index, label in enumerate(
+            brute_force.all_sq_distances(vectors[group], [row["centroid"] for row in rows]).argmin(axis=1)
+        )
     }
     assert assigned == expected
 
@@ -87,12 +96,20 @@ def test_random_starts_are_uniform_distinct_and_independent_of_the_split(spark,
         members[row.dataset_name][row.point_id] = row.features
     drawn = rows_of(per_dataset.init_random_k(spark, any_data))
     first = rows_of(per_dataset.init_first_k(spark, any_data))
-    assert sorted((row["dataset_name"], row["cluster_id"]) for row in drawn) == sorted((row["dataset_name"], row["cluster_id"]) for row in first)
+    assert sorted((row["dataset_name"], row["cluster_id"]) for row in drawn) == sorted(
+        (row["dataset_name"], row["cluster_id"]) for row in first
+    )
     assert len({row["point_id"] for row in drawn}) == len(drawn)
     assert all(row["centroid"] == members[row["dataset_name"]][row["point_id"]] for row in drawn)
-    positions = [(list(members[row["dataset_name"]]).index(row["point_id"]) + 0.5) / len(members[row["dataset_name"]]) for row in drawn]
+    positions = [
+        (list(members[row["dataset_name"]]).index(row["point_id"]) + 0.5) / len(members[row["dataset_name"]])
+        for row in drawn
+    ]
     assert abs(np.mean(positions) - 0.5) <= 1.5 / math.sqrt(len(drawn))
-    assert_same_rows(starting_points(points.repartition(5), group_shapes(points, "dataset_name"), "dataset_name", at_random=True), drawn)
+    assert_same_rows(
+        starting_points(points.repartition(5), group_shapes(points, "dataset_name"), "dataset_name", at_random=True),
+        drawn,
+    )
 
 
 def test_datasets_with_too_few_points_are_reported(spark, odd_data, tmp_path):

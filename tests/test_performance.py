@@ -29,12 +29,16 @@ def test_run_time_percentiles(spark, any_data):
         times[run["algorithm_version"], tiers[run["run_id"]], run["threads"]].append(run["wall_seconds"])
     rows = {tuple(row[:3]): row for row in performance.run_time_percentiles(spark, any_data).collect()}
     assert rows.keys() == times.keys()
-    assert all(row.n_runs == len(times[key]) and brute_force.are_quantiles(row, times[key]) for key, row in rows.items())
+    assert all(
+        row.n_runs == len(times[key]) and brute_force.are_quantiles(row, times[key]) for key, row in rows.items()
+    )
 
 
 def test_runtime_model_predicts_exactly_the_newest_fifth(spark, any_data):
     predictions = performance.runtime_model(spark, any_data).collect()
-    assert sorted(row.run_id for row in predictions) == sorted(row["run_id"] for row in training_and_test_runs(any_data)[1])
+    assert sorted(row.run_id for row in predictions) == sorted(
+        row["run_id"] for row in training_and_test_runs(any_data)[1]
+    )
     assert all(0 < row.predicted_seconds < math.inf for row in predictions)
 
 

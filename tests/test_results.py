@@ -37,7 +37,9 @@ def test_csv_files_hold_one_header_one_version_and_the_same_fields(spark, odd_da
 
 def test_text_reports_append_blocks_each_followed_by_an_empty_line(spark, odd_data, tmp_path):
     results.text_report_export(spark, odd_data, str(tmp_path))
-    blocks = Counter(row.report + "\n\n" for row in results.text_report_export(spark, odd_data, str(tmp_path)).collect())
+    blocks = Counter(
+        row.report + "\n\n" for row in results.text_report_export(spark, odd_data, str(tmp_path)).collect()
+    )
     text = "".join(contents(ResultLog(spark, f"{tmp_path}/text_reports").text_folders()))
     assert len(text) == 2 * sum(map(len, blocks.elements()))
     assert all(text.count(block) == 2 * count for block, count in blocks.items())
@@ -45,13 +47,32 @@ def test_text_reports_append_blocks_each_followed_by_an_empty_line(spark, odd_da
 
 def test_run_record_joins_measurements_log_and_baseline_file(spark, tmp_path):
     run = {"sweep_id": 1, "host": "h", "dataset_file_name": "tier1.csv", "started_at": odd_tables.START, "threads": 4}
-    run |= {"algorithm_version": "Naive Parallelism", "n_points": 12_500, "dimensions": 8, "clusters": 5, "iterations": 3}
+    run |= {
+        "algorithm_version": "Naive Parallelism",
+        "n_points": 12_500,
+        "dimensions": 8,
+        "clusters": 5,
+        "iterations": 3,
+    }
     run |= {"wall_seconds": 0.5, "user_seconds": 1.5, "system_seconds": 0.25, "memory_mb": 2.675, "status": "SUCCESS"}
     metered = {"run_id": 2, "host": "other", "power": {"package_w": 8.0, "cpu_w": -1.0, "thermals": "40 C"}}
     write_table(tmp_path, "runs", [run | {"run_id": 1, "hardware_info": "A, B"}] * 2 + [run | metered])
-    log = ["CPU Power: 1500 mW", "GPU Power: 0.5 W", "IPC: 2", "python3 1 2 400 100 1 1", "CPU die temperature: 47.50 C"]
-    write_table(tmp_path, "power_lines", [{"run_id": 1, "line_no": number, "line": line} for number, line in enumerate(log)])
-    baseline = {"host": "h", "file_name": "Serial_Baseline_Results.csv", "line_no": 2, "line": odd_tables.result_record()}
+    log = [
+        "CPU Power: 1500 mW",
+        "GPU Power: 0.5 W",
+        "IPC: 2",
+        "python3 1 2 400 100 1 1",
+        "CPU die temperature: 47.50 C",
+    ]
+    write_table(
+        tmp_path, "power_lines", [{"run_id": 1, "line_no": number, "line": line} for number, line in enumerate(log)]
+    )
+    baseline = {
+        "host": "h",
+        "file_name": "Serial_Baseline_Results.csv",
+        "line_no": 2,
+        "line": odd_tables.result_record(),
+    }
     write_table(tmp_path, "result_lines", [baseline])
 
     results.run_record_job(spark, str(tmp_path), f"{tmp_path}/out")
@@ -68,7 +89,11 @@ def test_run_record_joins_measurements_log_and_baseline_file(spark, tmp_path):
 
 def test_run_records_agree_with_the_separate_summaries(spark, any_data):
     records = {row["run_id"]: row for row in rows_of(results.run_record_job(spark, any_data))}
-    for name, column in [("speedup_from_baseline_file", "speedup"), ("power_log_summary", "package_w"), ("ipc_summary", "ipc")]:
+    for name, column in [
+        ("speedup_from_baseline_file", "speedup"),
+        ("power_log_summary", "package_w"),
+        ("ipc_summary", "ipc"),
+    ]:
         for row in rows_of(run_sql(SQL[name], any_data)):
             if row[column] is not None and row["run_id"] in records:
                 assert records[row["run_id"]][column] == pytest.approx(row[column])
@@ -80,7 +105,8 @@ def test_missing_or_unreadable_logs_and_baselines_are_no_error(spark, tmp_path):
     assert results.run_record_job(spark, str(tmp_path)).count() == 20
     write_table(tmp_path, "power_lines", [{"run_id": 1, "line_no": 1, "line": "CPU Power: 2 W"}])
     (tmp_path / "power_lines.parquet" / "part-00001.parquet").write_bytes(b"made-up remains of a damaged file")
-    assert Counter(row.package_w for row in power.power_log_summary(spark, str(tmp_path)).collect()) == {None: 19, 2.0: 1}
+    summaries = power.power_log_summary(spark, str(tmp_path)).collect()
+    assert Counter(row.package_w for row in summaries) == {None: 19, 2.0: 1}
 
 
 def test_loading_result_files_again_adds_only_new_lines(spark, odd_data, tmp_path):

@@ -56,7 +56,9 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, odd_data, capsys, name):
     assert any("Partial" in line for line in limits)
 
 
-@pytest.mark.parametrize("name", ["assign_codebook", "assign_codebook_approx", "centroid_distances", "report_text_load"])
+@pytest.mark.parametrize(
+    "name", ["assign_codebook", "assign_codebook_approx", "centroid_distances", "report_text_load"]
+)
 def test_row_wise_jobs_neither_shuffle_nor_join(spark, medium_data, capsys, name):
     plan = plan_of(JOBS[name](spark, medium_data), capsys)
     assert "Exchange" not in plan and "Join" not in plan
@@ -65,7 +67,14 @@ def test_row_wise_jobs_neither_shuffle_nor_join(spark, medium_data, capsys, name
 
 @pytest.mark.parametrize(
     "name",
-    ["run_time_changes", "results_sweep_replace", "point_csv_export", "point_file_validation", "speedup_report", "kmeans_label_recovery"],
+    [
+        "run_time_changes",
+        "results_sweep_replace",
+        "point_csv_export",
+        "point_file_validation",
+        "speedup_report",
+        "kmeans_label_recovery",
+    ],
 )
 def test_results_hold_without_broadcasts_and_with_groups_cut_into_slices(spark, large_cluster, odd_data, name):
     assert_matches_sql(spark, name, odd_data)

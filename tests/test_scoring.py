@@ -54,7 +54,8 @@ def test_shortlists_are_short_for_clustered_data_and_long_for_noise(spark, mediu
     clustered = ShortlistIndex.build(load_centroids(spark, medium_data, "codebook"), stored_points(spark, medium_data))
     noise = np.random.default_rng(0).normal(size=(1524, 64))
     points = local_frame(spark, list(enumerate(noise[1024:].tolist())), "point_id bigint, features array<double>")
-    assert clustered.shortlists.shape[1] < 256 < ShortlistIndex.build(Centroids.numbered(noise[:1024]), points).shortlists.shape[1]
+    unstructured = ShortlistIndex.build(Centroids.numbered(noise[:1024]), points)
+    assert clustered.shortlists.shape[1] < 256 < unstructured.shortlists.shape[1]
 
 
 def test_distance_quantiles(spark, any_data):

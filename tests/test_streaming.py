@@ -97,7 +97,8 @@ def test_online_kmeans_saves_every_day_once_despite_a_stop(spark, medium_data, t
 
 def test_rejected_rows_are_quarantined_once(spark, odd_data, tmp_path: Path):
     JOBS["stream_assign"](spark, odd_data, str(tmp_path))
-    assert quarantined(Table(spark, tmp_path / "assign" / "assignments").read()).count() == len(odd_tables.DAMAGED_VECTORS)
+    events = Table(spark, tmp_path / "assign" / "assignments").read()
+    assert quarantined(events).count() == len(odd_tables.DAMAGED_VECTORS)
     profiles = JOBS["stream_point_file_ingest"](spark, odd_data, str(tmp_path)).collect()
     lines = Table(spark, tmp_path / "point_file_ingest" / "lines").read()
     assert quarantined(lines).where("line is not null").count() == sum(row.n_rejected for row in profiles)

@@ -51,6 +51,7 @@ def test_csv_split_on_every_short_line(spark):
 
 def test_folder_names_are_short_safe_and_distinct(spark):
     names = ["a.csv", "A.csv", "a csv", "a/csv", "", "..", "測" * 500, "測" * 501]
-    folders = [name for (name,) in local_frame(spark, [(name,) for name in names], "name string").select(folder_name(F.col("name"))).collect()]
+    rows = local_frame(spark, [(name,) for name in names], "name string")
+    folders = [folder for (folder,) in rows.select(folder_name(F.col("name"))).collect()]
     assert len({folder.lower() for folder in folders}) == len(names)
     assert all(folder.isascii() and "/" not in folder and len(folder) < 100 for folder in folders)
