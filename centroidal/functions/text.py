@@ -17,25 +17,19 @@ def thousands(count: Column) -> Column:
 
 
 def fixed_decimals(column: str, places: int) -> Column:
-    """The named double column as text with 1 to 9 decimals, exactly as C and Python print it.
+    """The named double column as text with so many decimals, as C and Python print it; null if not finite.
 
-    They round the binary value, ties to even, whereas Spark's `round` and `format_string` start from
-    the shortest decimal text and make 2.68 of 2.675. Here the fraction is cut into two halves whose
-    products with the scale are exact, which tells on which side of the tie the value really lies.
+    They round the binary value, ties to even, and so does `format_number`, whereas `round` and
+    `format_string` start from the shortest decimal text and make 2.68 of 2.675. `format_number` needs
+    help at both ends: it misjudges half of the last place, and it drops decimals beyond 17 digits.
     """
-    scale = 10**places
-    value = f"`{column}`"
-    fraction = f"(abs({value}) % 1D)"
-    high = f"double(float({fraction}))"
-    tie = f"(floor({fraction} * {scale}) + 0.5D)"
-    side = f"signum(({high} * {scale} - {tie}) + ({fraction} - {high}) * {scale})"
-    units = f"bigint(rint({tie} + {side} / 4))"
-    sign = f"if({value} < 0 or pow({value}, -1) < 0, '-', '')"
-    whole = f"bigint(abs({value})) + {units} div {scale}"
-    text = f"concat({sign}, string({whole}), '.', lpad(string({units} % {scale}), {places}, '0'))"
+    value, pattern = f"`{column}`", f"'0.{'0' * places}'"
+    half = float(f"0.5e-{places}")
+    settled = f"if(abs({value}) = {half}D, signum({value}) * {half:.{places}f}D, {value})"
+    in_two_parts = f"concat(bigint({value}), right(format_number({value} % 1, {pattern}), {places + 1}))"
     return F.expr(
-        f"case when abs({value}) < 9e18 then {text} "
-        f"when abs({value}) < double('inf') then format_string('%.{places}f', {value}) end"
+        f"case when abs({value}) between {2**52 / 10**places}D and 9e18 then {in_two_parts} "
+        f"when abs({value}) < double('inf') then format_number({settled}, {pattern}) end"
     )
 
 

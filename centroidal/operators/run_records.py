@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from centroidal.functions import metrics
 from centroidal.functions.numbers import finite, is_finite, is_positive, non_negative
-from centroidal.functions.text import NOT_AVAILABLE
 from centroidal.operators import telemetry
 from centroidal.operators.relational import latest_per_key, lookup_join
 from centroidal.sources.result_csv import split_lines, split_records, text_field, with_decimal_fields
@@ -87,12 +86,7 @@ def with_metered_readings(runs: DataFrame) -> DataFrame:
 
 def with_logged_readings(runs: DataFrame, power_lines: DataFrame) -> DataFrame:
     """Like `with_metered_readings`, but a reading in the run's sampler log comes before its meter's."""
-    last_temperature = F.nullif("thermals", F.lit(NOT_AVAILABLE)).alias("thermals")
-    logged = (
-        runs.join(telemetry.mean_power(power_lines).select("run_id", *_WATTS), "run_id", "left")
-        .join(telemetry.mean_ipc(power_lines).select("run_id", "ipc"), "run_id", "left")
-        .join(telemetry.temperatures(power_lines).select("run_id", last_temperature), "run_id", "left")
-    )
+    logged = runs.join(telemetry.log_readings(power_lines), "run_id", "left")
     return logged.withColumns({name: F.coalesce(name, metered) for name, metered in _metered().items()})
 
 

@@ -1,106 +1,64 @@
-"""Readings from power sampler logs: watts, instructions per cycle and temperatures.
+"""Summaries of power sampler logs: watts, instructions per cycle and temperatures.
 
 The input is a table of `run_id`, `line_no` and `line`, in which a line may occur more than once. Lines
-are parsed where they are read, and only the numbers found are shuffled. Copies are dropped by run and
-line, never by run alone, so one endless log spreads over all tasks.
+are parsed where they are read, and only the readings are shuffled. Copies are dropped by run and line,
+never by run alone, so one endless log spreads over all tasks.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from centroidal.functions.numbers import finite, is_finite, is_positive, whole_decimal
+from centroidal.functions.numbers import is_finite
 from centroidal.functions.text import or_not_available
-from centroidal.operators.relational import computed_once, lookup_join
+from centroidal.operators.relational import lookup_join
+from centroidal.sources import power_log
+from centroidal.sources.power_log import POWER_PREFIXES, Reading
 
-# What the sampler writes. Case is ignored in all of these patterns.
-READING = r"\s*([0-9.]+\s*(?:mW|W))"
-POWER_PREFIXES = {"cpu": "CPU Power:", "gpu": "GPU Power:", "package": "(?:Combined|Package).*Power.*:"}
-NARROW_PACKAGE_PREFIX = "(?:Package|Combined).*Power:"
-TEMPERATURE = r"(?:CPU|GPU).*temperature:\s*([0-9.]+)\s*C"
-# The forms of a stated IPC value, each with characters of which a matching line has at least one.
-STATED_IPC = {
-    r"([0-9]+(?:\.[0-9]+)?)\s*(?:insn|instructions)\s+per\s+cycle": "yY",
-    r"IPC\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)": ":=",
-    r"instructions/cycle\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)": "/",
-}
+_LINE_KEY = ("run_id", "line_no")
 
-# Processes whose rows count toward a run's recorded IPC, and all benchmark programs.
-RECORDED_PROCESSES = ("serial_kmeans", "naive_parallel_kmeans", "python", "Python")
-ALL_PROCESSES = (*RECORDED_PROCESSES, "optimized_parallel_kmeans")
 
-LINE_KEY = ["run_id", "line_no"]
+def _per_log(lines: DataFrame, readings: Mapping[str, Reading]) -> GroupedData:
+    """The distinct readings, grouped by log. Only a temperature keeps the `text` in which it was written.
 
-# Ignore case, and let `.` match everything but a line feed.
-_FLAGS = "(?id)"
-
-
-@dataclass(frozen=True)
-class PowerRules:
-    """How power samples are found: a prefix per kind, the spellings of milliwatts, and how many per line."""
-
-    prefixes: Mapping[str, str]
-    milliwatt_units: Sequence[str]
-    first_match_only: bool
-
-
-EVERY_MATCH = PowerRules(POWER_PREFIXES, ("mW", "mw", "MW", "Mw"), first_match_only=False)
-FIRST_MATCH = PowerRules({**POWER_PREFIXES, "package": NARROW_PACKAGE_PREFIX}, ("mW", "mw"), first_match_only=True)
+    All rows of a log that are no reading become one row of nulls, which keeps the log in the result.
+    """
+    is_reading = F.col("text").isNotNull()
+    kept = (F.when(is_reading, F.col(name)).alias(name) for name in ("line_no", "kind", "position", "value"))
+    text = F.when(F.col("kind") == "temperature", F.col("text")).alias("text")
+    return power_log.extract(lines, readings).select("run_id", *kept, text).distinct().groupBy("run_id")
 
 
-def _contains_any(*texts: str) -> Column:
-    """A plain search for text that a pattern cannot match without. It spares most lines the pattern."""
-    return reduce(or_, (F.col("line").contains(text) for text in texts))
+def _values(*kinds: str) -> Column:
+    return F.when(F.col("kind").isin(*kinds), F.col("value"))
 
 
-def _matches(pattern: str) -> Column:
-    """The first group of every match in the line."""
-    return F.regexp_extract_all("line", F.lit(_FLAGS + pattern), 1)
+def _power_totals() -> list[Column]:
+    counts = [F.count(_values(kind)).alias(f"n_{kind}") for kind in POWER_PREFIXES]
+    return counts + [F.sum(_values(kind)).alias(f"sum_{kind}") for kind in POWER_PREFIXES]
 
 
-def _in_watts(reading: Column, rules: PowerRules) -> Column:
-    """The value of an amount with its unit, such as `3120 mW`; null if the amount is not a number."""
-    amount = F.btrim(reading, F.lit("mMwW")).try_cast("double")
-    return amount / F.when(F.right(reading, F.lit(2)).isin(*rules.milliwatt_units), 1000).otherwise(1)
+def _mean_ipc() -> Column:
+    return F.avg(_values("stated_ipc", "process_ipc")).alias("ipc")
 
 
-def _readings(lines: DataFrame, rules: PowerRules) -> DataFrame:
-    """One row per line, `kind` and match, and at least one per line. `watts` is null unless it is a sample."""
-    has_power = _contains_any(":") & _contains_any("w", "W")
-    found = F.coalesce(
-        *(F.when(F.col("kind") == kind, _matches(prefix + READING)) for kind, prefix in rules.prefixes.items())
-    )
-    return (
-        lines.withColumn("kind", F.explode_outer(F.when(has_power, F.lit(list(rules.prefixes)))))
-        .withColumn("found", F.slice(found, 1, 1) if rules.first_match_only else found)
-        .select("*", F.posexplode_outer("found").alias("position", "reading"))
-        .transform(computed_once, watts=_in_watts(F.col("reading"), rules))
-        .withColumn("watts", finite(F.col("watts")))
-    )
+def _last_temperature() -> Column:
+    return F.concat(F.max_by("text", F.when(F.col("text").isNotNull(), F.col("line_no"))), F.lit(" C"))
 
 
-def power_samples(lines: DataFrame, keep: Sequence[str] = (), rules: PowerRules = EVERY_MATCH) -> DataFrame:
+def power_samples(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per sample: `run_id`, `line_no`, `kind`, `sample_no` from 1, the `keep` columns and `watts`."""
     position = F.col("position")
-    earlier = F.filter(F.slice("found", 1, position), lambda reading: is_finite(_in_watts(reading, rules)))
+    earlier = F.filter(F.slice("texts", 1, position), lambda text: is_finite(power_log.in_watts(text)))
     sample_no = F.when(position == 0, 1).otherwise(F.size(earlier) + 1).alias("sample_no")
-    samples = _readings(lines, rules).where(F.col("watts").isNotNull())
-    return samples.select(*LINE_KEY, "kind", sample_no, *keep, "watts").distinct()
+    samples = power_log.extract(lines, power_log.power()).where(F.col("value").isNotNull())
+    return samples.select(*_LINE_KEY, "kind", sample_no, *keep, F.col("value").alias("watts")).distinct()
 
 
-def power_totals(lines: DataFrame, rules: PowerRules = EVERY_MATCH) -> DataFrame:
+def power_totals(lines: DataFrame) -> DataFrame:
     """Per log and kind, the number of samples (`n_cpu`, …) and the sum of their watts (`sum_cpu`, …)."""
-    is_sample = F.col("watts").isNotNull()
-    samples = _distinct_readings(_readings(lines, rules), is_sample, "kind", "position", "watts")
-    watts = {kind: F.when(F.col("kind") == kind, F.col("watts")) for kind in rules.prefixes}
-    return samples.groupBy("run_id").agg(
-        *(F.count(value).alias(f"n_{kind}") for kind, value in watts.items()),
-        *(F.sum(value).alias(f"sum_{kind}") for kind, value in watts.items()),
-    )
+    return _per_log(lines, power_log.power()).agg(*_power_totals())
 
 
 def mean_watts() -> list[Column]:
@@ -112,55 +70,46 @@ def mean_watts() -> list[Column]:
     return [cpu.alias("cpu_w"), gpu.alias("gpu_w"), F.coalesce(package, cpu + F.zeroifnull(gpu)).alias("package_w")]
 
 
-def mean_power(lines: DataFrame, rules: PowerRules = EVERY_MATCH) -> DataFrame:
+def mean_power(lines: DataFrame, first_match: bool = False) -> DataFrame:
     """Per log: mean `cpu_w`, `gpu_w` and `package_w`, and whether any sample was `captured`."""
-    captured = F.greatest(*(f"n_{kind}" for kind in rules.prefixes)) > 0
-    return power_totals(lines, rules).select("run_id", *mean_watts(), captured.alias("captured"))
+    totals = _per_log(lines, power_log.first_match_power() if first_match else power_log.power()).agg(*_power_totals())
+    captured = F.greatest(*(f"n_{kind}" for kind in POWER_PREFIXES)) > 0
+    return totals.select("run_id", *mean_watts(), captured.alias("captured"))
 
 
-def _distinct_readings(rows: DataFrame, is_reading: Column, *values: str) -> DataFrame:
-    """Drop copies. All rows of a log that are no reading become one row of nulls, which keeps the log listed."""
-    kept = (F.when(is_reading, F.col(name)).alias(name) for name in ("line_no", *values))
-    return rows.select("run_id", *kept).distinct()
+def mean_ipc(lines: DataFrame) -> DataFrame:
+    """Per log: how many IPC values it states, how many process rows give one, and the mean `ipc` of all."""
+    return _per_log(lines, power_log.stated_ipc() | power_log.process_ipc()).agg(
+        F.count(_values("stated_ipc")).alias("n_stated"),
+        F.count(_values("process_ipc")).alias("n_process"),
+        _mean_ipc(),
+    )
 
 
-def _with_process_counters(lines: DataFrame, processes: Sequence[str]) -> DataFrame:
-    """Add `process`, `instructions` and `cycles`, all null unless the line is a sound row of such a process."""
-    rows = computed_once(lines, words=F.when(_contains_any(*processes), _matches(r"(\S+)")))
-    rows = computed_once(
-        rows,
-        instructions=whole_decimal(F.try_element_at("words", F.lit(-4))),
-        cycles=whole_decimal(F.try_element_at("words", F.lit(-3))),
+def temperatures(lines: DataFrame) -> DataFrame:
+    """Per log: its number of temperature readings, the last one as written, and the highest."""
+    return _per_log(lines, power_log.temperature()).agg(
+        F.count("text").alias("n_readings"),
+        or_not_available(_last_temperature()).alias("thermals"),
+        F.max("value").alias("max_celsius"),
     )
-    is_listed = reduce(or_, (F.get("words", 0).contains(name) for name in processes))
-    is_sound = is_positive(F.col("cycles")) & is_finite(F.col("instructions")) & (F.size("words") >= 6) & is_listed
-    counters = {"process": F.get("words", 0), "instructions": F.col("instructions"), "cycles": F.col("cycles")}
-    return rows.withColumns({name: F.when(is_sound, value) for name, value in counters.items()}).drop("words")
 
 
-def mean_ipc(lines: DataFrame, processes: Sequence[str] = RECORDED_PROCESSES) -> DataFrame:
-    """Per log: how many IPC values it states, how many process rows give one, and the mean `ipc` of all."""
-    stated = (
-        F.when(_contains_any(*clues), _matches(pattern)).otherwise(F.array()) for pattern, clues in STATED_IPC.items()
-    )
-    values = F.concat(F.array(F.col("instructions") / F.col("cycles")), F.concat(*stated).cast("array<double>"))
-    rows = _with_process_counters(lines, processes).select(*LINE_KEY, F.posexplode(values).alias("position", "ipc"))
-    return (
-        _distinct_readings(rows, F.col("ipc").isNotNull(), "position", "ipc")
-        .groupBy("run_id")
-        .agg(
-            F.count_if(F.col("position") > 0).alias("n_stated"),
-            F.count_if(F.col("position") == 0).alias("n_process"),
-            F.avg("ipc").alias("ipc"),
-        )
-    )
+def log_readings(lines: DataFrame) -> DataFrame:
+    """Per log, in one scan, all that a run record takes from it: mean watts, `ipc` and `thermals`."""
+    readings = power_log.power() | power_log.stated_ipc() | power_log.process_ipc() | power_log.temperature()
+    totals = _per_log(lines, readings).agg(*_power_totals(), _mean_ipc(), _last_temperature().alias("thermals"))
+    return totals.select("run_id", *mean_watts(), "ipc", "thermals")
 
 
-def ipc_by_process(lines: DataFrame, processes: Sequence[str] = ALL_PROCESSES) -> DataFrame:
+def ipc_by_process(lines: DataFrame, processes: Sequence[str] = power_log.ALL_PROCESSES) -> DataFrame:
     """Per process name, over all logs: its rows and runs, and its plain and cycle-weighted mean IPC."""
-    rows = _with_process_counters(lines, processes).where(F.col("process").isNotNull())
+    instructions, cycles = power_log.process_counters(F.col("text"))
+    process = F.regexp_extract("line", r"\S+", 0)
     return (
-        rows.select(*LINE_KEY, "process", "instructions", "cycles")
+        power_log.extract(lines, power_log.process_ipc(processes))
+        .where(F.col("value").isNotNull())
+        .select(*_LINE_KEY, process.alias("process"), instructions.alias("instructions"), cycles.alias("cycles"))
         .distinct()
         .groupBy("process")
         .agg(
@@ -172,21 +121,6 @@ def ipc_by_process(lines: DataFrame, processes: Sequence[str] = ALL_PROCESSES) -
     )
 
 
-def temperatures(lines: DataFrame) -> DataFrame:
-    """Per log: its number of temperature readings, the last one as written, and the highest."""
-    is_candidate = _contains_any("e:", "E:")
-    rows = computed_once(lines, amount=F.when(is_candidate, F.regexp_extract("line", _FLAGS + TEMPERATURE, 1)))
-    return (
-        _distinct_readings(rows, F.col("amount") != "", "amount")
-        .groupBy("run_id")
-        .agg(
-            F.count("amount").alias("n_readings"),
-            or_not_available(F.concat(F.max_by("amount", "line_no"), F.lit(" C"))).alias("thermals"),
-            F.max(finite(F.col("amount").try_cast("double"))).alias("max_celsius"),
-        )
-    )
-
-
 def _word() -> Column:
     return F.shiftright("line_no", 6)
 

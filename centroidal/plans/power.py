@@ -41,7 +41,7 @@ def power_summary_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line gives at most one sample per kind, and a package line must have `Power:` right before its amount.
     """
-    return telemetry.mean_power(read_table(spark, data_dir, "power_lines"), telemetry.FIRST_MATCH)
+    return telemetry.mean_power(read_table(spark, data_dir, "power_lines"), first_match=True)
 
 
 def ipc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
