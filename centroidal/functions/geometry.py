@@ -36,7 +36,8 @@ def nearest(points: np.ndarray, centroids: np.ndarray, excluded: np.ndarray | No
     """Index of each point's nearest centroid, ties to the lowest. `excluded` names one per point that may not win.
 
     The answer is that of an exhaustive search which, in the centroids' precision, sums squared
-    differences from the first dimension on. Only tiny inputs are really searched that way.
+    differences from the first dimension on, unless those squares leave the precision's range. Only
+    tiny inputs are really searched that way.
     """
     with np.errstate(all="ignore"):
         if points.size * len(centroids) <= _EXHAUSTIVE_CELLS and excluded is None:
@@ -47,45 +48,41 @@ def nearest(points: np.ndarray, centroids: np.ndarray, excluded: np.ndarray | No
 
 
 def _screened_search(points: np.ndarray, centroids: np.ndarray, excluded: np.ndarray | None) -> np.ndarray:
-    """Rank the centroids by one matrix product, and look again only at those too close to call.
+    """Rank the centroids by one matrix product, and look again only at points too close to call.
 
-    The product's rounding error has a known bound. `scores` are lower bounds on each squared distance,
-    less the point's own squared norm, and adding `slack` to the winner's gives an upper bound.
+    A score is a squared distance less the point's squared norm. Its rounding error is at most `error`
+    times the two squared norms. A centroid contends unless the least that its score can be exceeds the
+    most that another's can be.
     """
     dtype = np.float32 if points.dtype == np.float32 and np.abs(centroids).max() < 1e15 else np.float64
     limits = np.finfo(dtype)
-    error = 2 * (points.shape[1] + 4) * max(limits.eps, np.finfo(centroids.dtype).eps)
-    sq_norms = np.einsum("ij,ij->i", centroids, centroids, dtype=np.float64)
-    weights = np.ascontiguousarray(-2 * centroids.T, dtype=dtype)
-    bias = ((1 - error) * sq_norms).astype(dtype)
+    error = 2 * (points.shape[1] + 4) * float(max(limits.eps, np.finfo(centroids.dtype).eps))
+    sq_norms = np.einsum("ij,ij->i", centroids, centroids, dtype=np.float64)[:, None].astype(dtype)
+    weights = (-2 * centroids).astype(dtype)
+    numbers = np.arange(len(centroids), dtype=np.min_scalar_type(len(centroids)))[:, None]
     labels = np.empty(len(points), dtype=np.intp)
     step = max(16, _WORKING_CELLS // len(centroids))
     for start in range(0, len(points), step):
         part = points[start : start + step].astype(dtype, copy=False)
-        rows = np.arange(len(part))
-        barred = None if excluded is None else (rows, excluded[start : start + step])
-        scores = part @ weights
-        scores += bias
-        if barred:
-            scores[barred] = np.inf
-        best = scores.argmin(axis=1)
-        slack = 2 * error * (np.einsum("ij,ij->i", part, part) + sq_norms[best]) + limits.tiny
-        beaten = scores > (scores[rows, best] + slack).astype(dtype)[:, None]
-        if barred:
-            beaten[barred] = True
-        if beaten.size - np.count_nonzero(beaten) > len(part) or (barred and beaten[rows, best].any()):
-            best = _closest_contender(part, centroids, ~beaten)
+        barred = slice(0) if excluded is None else (excluded[start : start + step], np.arange(len(part)))
+        scores = weights @ part.T
+        scores += (1 + error) * sq_norms
+        scores[barred] = np.inf
+        ceiling = scores.min(axis=0) + (2 * error * np.einsum("ij,ij->i", part, part) + limits.tiny)
+        scores -= 2 * error * sq_norms
+        contends = ~(scores > ceiling)
+        contends[barred] = False
+        best = (contends * numbers).max(axis=0)
+        contested = np.flatnonzero(contends.sum(axis=0, dtype=numbers.dtype) > 1)
+        if len(contested):
+            best[contested] = _closest_contender(part[contested], centroids, contends[:, contested].T)
         labels[start : start + step] = best
     return labels
 
 
-def _closest_contender(points: np.ndarray, centroids: np.ndarray, contenders: np.ndarray) -> np.ndarray:
+def _closest_contender(points: np.ndarray, centroids: np.ndarray, contends: np.ndarray) -> np.ndarray:
     """Pick one of each point's contenders, by squared differences summed from the first dimension on."""
-    rows, columns = np.divmod(np.flatnonzero(contenders), contenders.shape[1])
-    best = np.empty(len(points), dtype=np.intp)
-    best[rows] = columns
-    contested = np.bincount(rows)[rows] > 1
-    rows, columns = rows[contested], columns[contested]
+    rows, columns = np.nonzero(contends)
     distances = np.empty(len(rows), dtype=centroids.dtype)
     step = max(1, _WORKING_CELLS // points.shape[1])
     for start in range(0, len(rows), step):
@@ -93,9 +90,7 @@ def _closest_contender(points: np.ndarray, centroids: np.ndarray, contenders: np
         difference = points[rows[pairs]].astype(centroids.dtype) - centroids[columns[pairs]]
         distances[pairs] = np.cumsum(difference * difference, axis=1)[:, -1]
     order = np.lexsort((columns, distances, rows))
-    winners = order[np.diff(rows[order], prepend=-1) > 0]
-    best[rows[winners]] = columns[winners]
-    return best
+    return columns[order[np.searchsorted(rows, np.arange(len(points)))]]
 
 
 def cluster_sums(points: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,8 @@ _PARTIAL_SCHEMA = pa.schema({"request": pa.int32(), "task": pa.int32(), "summary
 _BLOCK_CELLS = 1 << 18
 _MAX_COLLECTED_BYTES = 32 << 20
 _MAX_COLLECTED_TASKS = 1024
-_MERGE_FAN_IN = 64
+_MAX_MERGED_BYTES = 256 << 20
+_MAX_FAN_IN = 64
 
 # One block per Arrow batch lets Python work on a block while Spark sends the next.
 _BLOCK_TRANSFER = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
@@ -104,7 +105,7 @@ class PointBlocks:
         """Answer all requests in one scan: summarize every block and merge the summaries.
 
         Each task emits one summary per request. While these exceed a fixed budget (`summary_bytes` is
-        what one task emits at most), they are merged 64 at a time in further stages. Merging goes by
+        what one task emits at most), they are merged in a tree of further stages. Merging goes by
         task number, so equal passes give equal sums to the last bit. A group without points gives None.
         """
         if not requests:
@@ -132,11 +133,11 @@ class PointBlocks:
 
         schema = from_arrow_schema(_PARTIAL_SCHEMA)
         partials = blocks.mapInArrow(summarize_task, schema)
-        n_tasks = self.n_tasks
+        n_tasks, fan_in = self.n_tasks, max(2, min(_MAX_FAN_IN, _MAX_MERGED_BYTES // summary_bytes))
         while n_tasks > _MAX_COLLECTED_TASKS or (n_tasks > 1 and n_tasks * summary_bytes > _MAX_COLLECTED_BYTES):
-            parents = partials.withColumn("parent", F.expr(f"int(task div {_MERGE_FAN_IN})"))
+            parents = partials.withColumn("parent", F.expr(f"int(task div {fan_in})"))
             partials = parents.groupBy("request", "parent").applyInArrow(merge_tasks, schema)
-            n_tasks = math.ceil(n_tasks / _MERGE_FAN_IN)
+            n_tasks = math.ceil(n_tasks / fan_in)
         try:
             with temporary_settings(self.spark, _BLOCK_TRANSFER):
                 merged = _merge_in_task_order(partials.collect(), merge)
@@ -157,9 +158,9 @@ def _merge_in_task_order(partials: Iterable, merge: Callable[[tuple, tuple], tup
     return {request: reduce(merge, summaries) for request, summaries in by_request.items()}
 
 
-def split_by(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Split a non-empty batch into one part per value of an integer column, keeping the row order."""
-    values = batch[column].to_numpy()
+def _split_by_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Split a non-empty batch into one part per group, keeping the row order."""
+    values = batch["group"].to_numpy()
     if (np.diff(values) < 0).any():
         order = np.argsort(values, kind="stable")
         batch, values = batch.take(order), values[order]
@@ -172,7 +173,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        for part in split_by(batch, "group") if "group" in batch.column_names else [batch]:
+        for part in _split_by_group(batch) if "group" in batch.column_names else [batch]:
             n_blocks = math.ceil(part.num_rows * len(part["features"][0]) / _BLOCK_CELLS)
             step = math.ceil(part.num_rows / n_blocks)
             for start in range(0, part.num_rows, step):

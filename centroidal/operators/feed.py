@@ -1,5 +1,9 @@
 """Applying a feed of new and corrected points. An event may arrive more than once, and late."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,20 @@ def newest_events(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ["point_id"], EVENT_ORDER)
 
 
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event of a table or stream once.
+
+    On a stream Spark shuffles all copies to the task that holds the event's state. They are thinned out
+    batch by batch first, so that an event that is repeated endlessly cannot flood that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+    return (events.mapInArrow(thin_out, events.schema) if events.isStreaming else events).dropDuplicates(["event_id"])
+
+
 def score_events(events: DataFrame, centroids: Centroids) -> DataFrame:
     """Assign each distinct event of a table or stream. An unusable one gets a `reason` instead.
 
@@ -25,7 +43,7 @@ def score_events(events: DataFrame, centroids: Centroids) -> DataFrame:
     checked = with_defects(events, centroids.vectors.shape[1])
     checked = checked.withColumn("rejected_features", F.when(F.col("reason").isNotNull(), F.col("features")))
     scored = assign_nearest(checked, centroids, ["event_id", "point_id", "reason", "rejected_features"])
-    return scored.dropDuplicates(["event_id"])
+    return distinct_events(scored)
 
 
 def merge_points(points: DataFrame, events: DataFrame) -> DataFrame:

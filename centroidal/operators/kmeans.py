@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from centroidal.functions.vectors import DEFAULT_CLUSTER_COUNT
@@ -75,14 +74,10 @@ class KMeansModel:
     def cost(self) -> float:
         return math.fsum(self.costs)
 
-    def _to_arrow(self, **extra: np.ndarray | np.generic) -> pa.Table:
-        return self.centroids.to_arrow(
-            n_points=self.sizes, cost=self.costs, iterations=np.int32(self.iterations), **extra
-        )
-
     def clusters(self, spark: SparkSession, **extra: np.ndarray | np.generic) -> DataFrame:
         """One row per cluster: `cluster_id`, `centroid`, `n_points`, `cost`, `iterations` and any extras."""
-        return spark.createDataFrame(self._to_arrow(**extra))
+        figures = {"n_points": self.sizes, "cost": self.costs, "iterations": np.int32(self.iterations)}
+        return self.centroids.to_frame(spark, **figures, **extra)
 
     def coordinates(self, spark: SparkSession) -> DataFrame:
         """One row per cluster and dimension: `cluster_id`, `dim`, `coord`, `n_points`, `iterations`."""
@@ -100,7 +95,7 @@ class KMeansModel:
 
     def save(self, table: Table) -> None:
         """Store the model as a table with one row per cluster, replacing an earlier one."""
-        table.write_small(self._to_arrow(k=np.int32(self.k), dimensions=np.int32(self.dimensions)), replace=True)
+        table.replace(self.clusters(table.spark, k=np.int32(self.k), dimensions=np.int32(self.dimensions)))
 
     @classmethod
     def load(cls, table: Table) -> "KMeansModel":

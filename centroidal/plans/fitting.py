@@ -6,7 +6,6 @@ by id, and the fit ends after a pass that moves no coordinate by more than 1e-12
 
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,10 +110,10 @@ def kmeans_mllib(
     """Fit `points` with Spark MLlib's own k-means, as an off-the-shelf yardstick for the other fits."""
     points = points_to_fit(spark, data_dir)
     centroids, iterations = mllib_centroids(points, k, max_passes, seed)
-    return _judged_on(points, centroids).withColumn("iterations", F.lit(iterations))
+    return _measured_on(points, centroids).withColumn("iterations", F.lit(iterations))
 
 
-def _judged_on(points: DataFrame, centroids: Centroids) -> DataFrame:
+def _measured_on(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Every centroid with the number and cost of the points nearest to it, in one scan without a cache."""
     clusters = centroids.to_frame(points.sparkSession)
     return cluster_extents(assign_nearest(points, centroids, []), clusters).drop("radius")
@@ -130,10 +129,8 @@ def kmeans_warm_start(
     """Refine a stored centroid set on `points`, and store the outcome as the new set `<set_name>_refined`."""
     with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
         model = refine(blocks, load_centroids(spark, data_dir, set_name), DOUBLE_PRECISION.limited_to(max_passes))
-    refined = model.centroids.to_arrow(set_name=np.str_(f"{set_name}_refined")).select(
-        ["set_name", "cluster_id", "centroid"]
-    )
-    output_table(spark, output_dir, "refined_centroid_set").write_small(refined, replace=True)
+    refined = model.centroids.to_frame(spark).select(F.lit(f"{set_name}_refined").alias("set_name"), "*")
+    output_table(spark, output_dir, "refined_centroid_set").replace(refined)
     return model.coordinates(spark)
 
 
@@ -183,7 +180,7 @@ def kmeans_random_restarts(
 def kmeans_minibatch(
     spark: SparkSession, data_dir: str, set_name: str = "serving", batches: int = 8, seed: int = SEED
 ) -> DataFrame:
-    """Refine a stored centroid set on random batches that use each point once, and judge it on all points."""
+    """Refine a stored centroid set on random batches that use each point once, and measure it on all points."""
     start = load_centroids(spark, data_dir, set_name)
     return minibatch_fit(points_to_fit(spark, data_dir), start, batches, seed).clusters(spark).drop("iterations")
 
@@ -191,10 +188,10 @@ def kmeans_minibatch(
 def kmeans_sample_fit(
     spark: SparkSession, data_dir: str, set_name: str = "serving", fraction: float = 0.1, seed: int = SEED
 ) -> DataFrame:
-    """Refine a stored centroid set on a uniform sample of `points`, and judge it on all points."""
+    """Refine a stored centroid set on a uniform sample of `points`, and measure it on all points."""
     points = stored_points(spark, data_dir)
     centroids, n_sampled = sample_fit(points, load_centroids(spark, data_dir, set_name), fraction, seed=seed)
-    return _judged_on(points, centroids).withColumn("n_sampled", F.lit(n_sampled).cast("bigint"))
+    return _measured_on(points, centroids).withColumn("n_sampled", F.lit(n_sampled).cast("bigint"))
 
 
 def kmeans_embeddings(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.functions import metrics
-from centroidal.operators.feed import merge_points
+from centroidal.operators.feed import distinct_events, merge_points
 from centroidal.operators.points import describe_coordinates, profile_groups, usable_points, with_defects
 from centroidal.plans.inputs import dataset_rows, stored_points
 from centroidal.session import run_together
@@ -51,7 +51,7 @@ def points_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder = output_folder(spark, output_dir)
     feed = read_table(spark, data_dir, "point_feed")
-    invalid = with_defects(feed, VECTOR_DIMENSIONS).where(F.col("reason").isNotNull()).dropDuplicates(["event_id"])
+    invalid = distinct_events(with_defects(feed, VECTOR_DIMENSIONS).where(F.col("reason").isNotNull()))
     merged = merge_points(read_table(spark, data_dir, "points"), usable_points(feed, VECTOR_DIMENSIONS))
     written, _ = run_together(
         spark,

@@ -49,7 +49,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a `with` block and restore the earlier values afterwards."""
+    """Apply SQL settings inside a `with` block and restore the earlier values afterwards.
+
+    Other threads of the session see them too, so this is only for settings that never change a result.
+    """
     earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

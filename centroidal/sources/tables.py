@@ -1,6 +1,7 @@
 """The input tables: their schemas, and readers for batch and streaming jobs."""
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +67,7 @@ def spread(rows: DataFrame, task_bytes: int = TEXT_TASK_BYTES, scan: DataFrame |
     cores, files = core_count(spark), (rows if scan is None else scan)._jdf.inputFiles()
     if len(files) >= cores or not all(name.endswith(".parquet") for name in files):
         return rows
-    sizes = {path: path.size() for path in (SharedPath(spark, name) for name in files)}
+    sizes = {path: path.size() for path in (SharedPath(spark, unquote(name)) for name in files)}
     scanning = sum(min(path.row_groups(), math.ceil(size / _MIN_SPLIT_BYTES)) for path, size in sizes.items())
     wanted = min(cores, sum(sizes.values()) // task_bytes)
     return rows.repartition(wanted) if 0 < 2 * scanning <= wanted else rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from centroidal.functions.geometry import to_matrix
 from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids, by_dimension, collect_model
+from centroidal.operators.feed import distinct_events
 from centroidal.operators.incremental import RunningMeans
 from centroidal.operators.points import usable_points
 from centroidal.plans.inputs import load_centroids
@@ -66,7 +67,7 @@ def stream_online_kmeans(
 
     feed = usable_points(stream_table(spark, data_dir, "point_feed", files_per_batch), VECTOR_DIMENSIONS)
     arrival_day = F.floor(F.unix_seconds("arrived_at") / _SECONDS_PER_DAY).cast("int").alias("day")
-    run_stream(feed.select("event_id", arrival_day, "features").dropDuplicates(["event_id"]), folder, learn)
+    run_stream(distinct_events(feed.select("event_id", arrival_day, "features")), folder, learn)
     state, _ = _restore(saves, start, F.lit(True))
     learned = state.centroids.to_frame(spark, n_events=state.counts)
     return by_dimension(learned, "centroid", "coord").select("cluster_id", "dim", "coord", "n_events")

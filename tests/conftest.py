@@ -35,7 +35,7 @@ def medium_data() -> str:
 
 @pytest.fixture(scope="session")
 def odd_data(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("odd-tables")
+    folder = tmp_path_factory.mktemp("odd") / "tables with spaces"
     odd_tables.write_all(folder)
     return str(folder)
 

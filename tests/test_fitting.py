@@ -87,7 +87,7 @@ def test_partial_results_of_many_tasks_are_merged_in_stages(spark, small_data, m
     points, variant = stored_points(spark, small_data).repartition(9), VARIANTS["plusplus"].limited_to(2)
     direct = kmeans(points, 64, variant=variant)
     monkeypatch.setattr(blocks_module, "_MAX_COLLECTED_BYTES", 1)
-    monkeypatch.setattr(blocks_module, "_MERGE_FAN_IN", 3)
+    monkeypatch.setattr(blocks_module, "_MAX_FAN_IN", 3)
     staged = kmeans(points, 64, variant=variant)
     assert staged.start_ids.tolist() == direct.start_ids.tolist()
     np.testing.assert_allclose(staged.centroids.vectors, direct.centroids.vectors, atol=1e-12)
@@ -224,5 +224,5 @@ def test_stored_outputs(spark, odd_data, tmp_path):
     assert len(list(tmp_path.glob("assignments/*/cluster_id=[0-9]"))) == 4
 
     fitting.kmeans_warm_start(spark, odd_data, str(tmp_path))
-    refined = Table(spark, tmp_path / "refined_centroid_set").read().collect()
+    refined = Table(spark, tmp_path / "refined_centroid_set").read().orderBy("cluster_id").collect()
     assert [(row.set_name, row.cluster_id) for row in refined] == [("candidate_refined", key) for key in (-2, 0, 7, 8)]

@@ -1,15 +1,18 @@
 """Every job whose result SQL can state returns that result: on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from centroidal.catalog import JOBS
-from tests.support import SQL, assert_matches_sql
+from tests.support import SQL, assert_same_rows, rows_of, run_sql
 
 ON_OTHER_TABLES = {"kmeans_embeddings", "kmeans_lineitem"}
 
 NEED_K_POINTS = {
     "benchmark_suite_job",
     "fit_save_score",
+    "float32_sweep_job",
     "init_plusplus",
     "kmeans_assignments",
     "kmeans_centroids",
@@ -25,22 +28,43 @@ NEED_K_POINTS = {
 }
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, medium_data, name):
-    assert assert_matches_sql(spark, name, medium_data)
+def compute(spark, name: str, data_dir: str) -> list[dict]:
+    return rows_of(JOBS[name](spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The pending result of every selected case. Small jobs leave most cores idle, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(compute, spark, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(SQL.keys() - ON_OTHER_TABLES - {"kmeans_large_k"}))
-def test_awkward_tables(spark, odd_data, name):
-    assert assert_matches_sql(spark, name, odd_data)
+@pytest.mark.parametrize(
+    ("name", "data"),
+    [
+        *((name, "medium_data") for name in SQL),
+        *((name, "odd_data") for name in sorted(SQL.keys() - ON_OTHER_TABLES - {"kmeans_large_k"})),
+    ],
+)
+def test_job_matches_its_sql(request, outcomes, name, data):
+    expected = run_sql(SQL[name], request.getfixturevalue(data))
+    assert expected.num_rows > 0
+    assert_same_rows(outcomes[name, data].result(), expected)
 
 
+@pytest.mark.parametrize("data", ["empty_data"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - ON_OTHER_TABLES - NEED_K_POINTS))
-def test_empty_tables_give_no_rows(spark, empty_data, name):
-    assert JOBS[name](spark, empty_data).collect() == []
+def test_empty_tables_give_no_rows(outcomes, name, data):
+    assert outcomes[name, data].result() == []
 
 
+@pytest.mark.parametrize("data", ["empty_data"])
 @pytest.mark.parametrize("name", sorted(NEED_K_POINTS))
-def test_fewer_points_than_clusters_is_an_error(spark, empty_data, name):
+def test_fewer_points_than_clusters_is_an_error(outcomes, name, data):
     with pytest.raises(ValueError, match="clusters from 0 usable points"):
-        JOBS[name](spark, empty_data)
+        outcomes[name, data].result()

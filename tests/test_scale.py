@@ -5,8 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from centroidal.catalog import JOBS
-from centroidal.operators.relational import first_rows, lookup_join, ordered_slices, with_row_numbers
-from centroidal.session import temporary_settings
+from centroidal.operators.relational import first_rows, lookup_join, ordered_slices, split_last, with_row_numbers
+from centroidal.session import core_count, temporary_settings
+from centroidal.sources.tables import spread
 from tests.support import assert_matches_sql, assert_same_rows
 
 LIKE_A_LARGE_CLUSTER = {
@@ -50,6 +51,22 @@ def test_row_numbers_need_no_task_for_a_whole_group(large_cluster, skewed):
     assert_same_rows(first_rows(skewed, ["key"], ["value"], 1500, "n"), expected.where("n <= 1500"))
 
 
+def test_only_a_table_with_few_row_groups_is_dealt_out(spark, tmp_path):
+    spark.range(100_000, numPartitions=1).write.parquet(str(tmp_path / "one file"))
+    spark.range(100_000, numPartitions=core_count(spark)).write.parquet(str(tmp_path / "many"))
+    lone, many = (spark.read.parquet(str(tmp_path / name)) for name in ("one file", "many"))
+    assert spread(lone, task_bytes=1024).select(F.spark_partition_id()).distinct().count() == core_count(spark)
+    assert spread(lone, task_bytes=1 << 30) is lone
+    assert spread(many, task_bytes=1024) is many
+
+
+@pytest.mark.parametrize("parts", [1, 5, 7, 40_000])
+def test_the_last_part_is_cut_off_exactly(large_cluster, skewed, parts):
+    values = sorted(row.value for row in skewed.collect())
+    early, last = (sorted(row.value for row in rows.collect()) for rows in split_last(skewed, ["value"], parts))
+    assert (early + last, len(last)) == (values, len(values) // parts)
+
+
 @pytest.mark.parametrize("name", ["cluster_extremes", "init_first_k", "init_random_k"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, odd_data, capsys, name):
     limits = [line for line in plan_of(JOBS[name](spark, odd_data), capsys).splitlines() if "WindowGroupLimit" in line]

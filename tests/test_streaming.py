@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from centroidal.catalog import JOBS
+from centroidal.operators.feed import distinct_events
 from centroidal.plans.inputs import load_centroids
 from centroidal.sources.paths import SharedPath
 from centroidal.sources.store import Table, quarantined
+from centroidal.sources.tables import stream_table
 from centroidal.streaming import runner
 from centroidal.streaming.online import stream_online_kmeans
 from tests import brute_force, odd_tables
@@ -95,6 +97,16 @@ def test_online_kmeans_saves_every_day_once_despite_a_stop(spark, medium_data, t
     assert len(Table(spark, tmp_path / "online_kmeans" / "centroids").commits()) == 7
 
 
+def test_copies_of_one_event_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    write_table(tmp_path, "point_feed", [{"event_id": max(0, index)} for index in range(-5000, 3)])
+    events = distinct_events(stream_table(spark, str(tmp_path), "point_feed"))
+    writer = events.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+
+
 def test_rejected_rows_are_quarantined_once(spark, odd_data, tmp_path: Path):
     JOBS["stream_assign"](spark, odd_data, str(tmp_path))
     events = Table(spark, tmp_path / "assign" / "assignments").read()
