@@ -77,9 +77,10 @@ def mean_power(lines: DataFrame, first_match: bool = False) -> DataFrame:
     return totals.select("run_id", *mean_watts(), captured.alias("captured"))
 
 
-def mean_ipc(lines: DataFrame) -> DataFrame:
+def mean_ipc(lines: DataFrame, first_match: bool = False) -> DataFrame:
     """Per log: how many IPC values it states, how many process rows give one, and the mean `ipc` of all."""
-    return _per_log(lines, power_log.stated_ipc() | power_log.process_ipc()).agg(
+    stated = power_log.first_stated_ipc() if first_match else power_log.stated_ipc()
+    return _per_log(lines, stated | power_log.process_ipc()).agg(
         F.count(_values("stated_ipc")).alias("n_stated"),
         F.count(_values("process_ipc")).alias("n_process"),
         _mean_ipc(),

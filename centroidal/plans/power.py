@@ -49,6 +49,11 @@ def ipc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.mean_ipc(read_table(spark, data_dir, "power_lines"))
 
 
+def ipc_summary_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each log's mean IPC as the compiled benchmark programs do: a line states at most one value."""
+    return telemetry.mean_ipc(read_table(spark, data_dir, "power_lines"), first_match=True)
+
+
 def process_ipc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare instructions per cycle between the benchmark programs, over all logs."""
     return telemetry.ipc_by_process(read_table(spark, data_dir, "power_lines"))

@@ -57,19 +57,27 @@ def _process_rows(names: str) -> str:
         WHERE len(words) >= 6 AND regexp_matches(process, '{names}') AND instructions IS NOT NULL AND cycles > 0)"""
 
 
-IPC_SUMMARY = rf"""
-WITH samples AS (
-    SELECT run_id, true AS stated, unnest(
-        regexp_extract_all(line, '(?i)([0-9]+(?:\.[0-9]+)?)\s*(?:insn|instructions)\s+per\s+cycle', 1)
-        || regexp_extract_all(line, '(?i)IPC\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)', 1)
-        || regexp_extract_all(line, '(?i)instructions/cycle\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)', 1))::DOUBLE AS value
-    FROM {LOG_LINES}
-    UNION ALL
-    SELECT run_id, false, instructions / cycles
-    FROM {_process_rows("serial_kmeans|naive_parallel_kmeans|python|Python")}
-)
-SELECT run_id, count(*) FILTER (stated) AS n_stated, count(*) FILTER (NOT stated) AS n_process, avg(value) AS ipc
-FROM {_LOGS} LEFT JOIN samples USING (run_id) GROUP BY ALL"""
+_STATED_IPC = r"""(
+    regexp_extract_all(line, '(?i)([0-9]+(?:\.[0-9]+)?)\s*(?:insn|instructions)\s+per\s+cycle', 1)
+    || regexp_extract_all(line, '(?i)IPC\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)', 1)
+    || regexp_extract_all(line, '(?i)instructions/cycle\s*[:=]\s*([0-9]+(?:\.[0-9]+)?)', 1))"""
+
+
+def _mean_ipc(stated: str) -> str:
+    return f"""
+    WITH samples AS (
+        SELECT run_id, true AS stated, unnest({stated})::DOUBLE AS value FROM {LOG_LINES}
+        UNION ALL
+        SELECT run_id, false, instructions / cycles
+        FROM {_process_rows("serial_kmeans|naive_parallel_kmeans|python|Python")}
+    )
+    SELECT run_id, count(*) FILTER (stated) AS n_stated, count(*) FILTER (NOT stated) AS n_process, avg(value) AS ipc
+    FROM {_LOGS} LEFT JOIN samples USING (run_id) GROUP BY ALL"""
+
+
+IPC_SUMMARY = _mean_ipc(_STATED_IPC)
+
+IPC_SUMMARY_FIRST_MATCH = _mean_ipc(f"{_STATED_IPC}[:1]")
 
 PROCESS_IPC = f"""
 SELECT process, count(*) AS n_rows, count(DISTINCT run_id) AS n_runs, avg(instructions / cycles) AS mean_ipc,

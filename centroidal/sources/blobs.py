@@ -123,9 +123,9 @@ def write_blobs(target: CsvDatasets, specs: DataFrame, seed: int = SEED, paralle
     )
 
     def read(folder: str) -> DataFrame:
-        records = with_part_positions(
-            target.spark.read.csv(folder, "line string, dataset string", sep="\t", header=True)
-        )
+        # Only headers begin with an x, and they differ from file to file, so they are skipped as comments.
+        reader = target.spark.read.options(sep="\t", comment="x")
+        records = with_part_positions(reader.csv(folder, "line string, dataset string"))
         fields = F.col("fields")
         return records.withColumn("fields", F.split("line", ",")).select(
             "dataset",

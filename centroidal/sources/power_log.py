@@ -92,6 +92,11 @@ def stated_ipc() -> dict[str, Reading]:
     return {"stated_ipc": Reading(reduce(or_, clues.values()), texts)}
 
 
+def first_stated_ipc() -> dict[str, Reading]:
+    """By narrower rules, only the first match of the first form that a line has."""
+    return {kind: reading._replace(texts=F.slice(reading.texts, 1, 1)) for kind, reading in stated_ipc().items()}
+
+
 def process_counters(text: Column) -> tuple[Column, Column]:
     """Instructions and cycles per second, from the text of a `process_ipc` reading."""
     counters = F.split(text, r"\s+")

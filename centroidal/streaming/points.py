@@ -19,6 +19,7 @@ _TALLY_SCHEMA = (
     "file_name string, label double, n_points bigint, n_rejected bigint, min_dimensions int, max_dimensions int"
 )
 _PROFILE_SCHEMA = "file_name string, n_points bigint, n_rejected bigint, min_dimensions int, max_dimensions int, k int"
+_POINT_SCHEMA = "point_id bigint, event_time timestamp, event_id bigint, features array<float>, cluster_id bigint"
 _MEANS_SCHEMA = (
     "cluster_id bigint, dim int, n_points bigint, coord double, "
     "sums array<struct<band: bigint, n: bigint, total: double>>"
@@ -104,23 +105,20 @@ def stream_cluster_means(
     folder = stream_folder(spark, output_dir, "cluster_means")
     centroids = load_centroids(spark, data_dir, set_name)
     feed = usable_points(stream_table(spark, data_dir, "point_feed", files_per_batch), VECTOR_DIMENSIONS)
-    events = assign_nearest(feed, centroids, ["point_id", *EVENT_ORDER, "features"]).drop("sq_distance")
-    points = MergedTable(spark, f"{folder}/points", events.schema, newest_per("point_id"))
+    points = MergedTable(spark, f"{folder}/points", _POINT_SCHEMA, newest_per("point_id"))
     means = Table(spark, f"{folder}/means")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if means.has_commit(batch_id):
             return
-        arrived = materialize(newest_events(batch))
-        known = points.read(before=batch_id, matching=arrived.select("point_id"))
-        old_order = F.struct(*(f"old.{name}" for name in EVENT_ORDER))
-        winners = arrived.join(known.select("point_id", F.struct("*").alias("old")), "point_id", "left").where(
-            F.struct(*EVENT_ORDER) > old_order
-        )
+        known = points.read(before=batch_id, matching=batch.select("point_id").distinct())
+        paired = newest_events(batch).join(known.select("point_id", F.struct("*").alias("old")), "point_id", "left")
+        newer = paired.where(F.struct(*EVENT_ORDER) > F.struct(*(f"old.{name}" for name in EVENT_ORDER)))
+        winners = materialize(assign_nearest(newer, centroids, newer.columns))
         points.write_batch(winners, batch_id)
         means.write(_updated_means(means.read(_MEANS_SCHEMA), winners), replace=True, number=batch_id)
 
-    run_stream(events, folder, update)
+    run_stream(feed.select("point_id", *EVENT_ORDER, "features"), folder, update)
     stored = by_dimension(centroids.to_frame(spark), "centroid", "stored")
     return stored.join(means.read(_MEANS_SCHEMA), ["cluster_id", "dim"], "left").select(
         "cluster_id", "dim", F.zeroifnull("n_points").alias("n_points"), F.coalesce("coord", "stored").alias("coord")
