@@ -67,6 +67,15 @@ def test_both_routes_fit_what_brute_force_fits(points, vectors, name):
             assert clusters[0]["iterations"] == in_tasks[group][0]["iterations"]
 
 
+def test_a_group_with_a_third_of_the_points_is_sharded_although_it_would_fit_a_task(spark):
+    key = F.col("id")
+    name = F.when(key % 3 == 0, "hot").otherwise((key % 10).cast("string")).alias("name")
+    features = F.array_repeat((key % 2).cast("float"), 64).alias("features")
+    rows = spark.range(15_000).select(name, key.alias("point_id"), features, (key % 2).alias("label"))
+    clusters = fit_groups(rows, group_shapes(rows, "name"), "name", parallelism=4).collect()
+    assert {(row.name == "hot", row.tasks, row.cost) for row in clusters} == {(True, 4, 0.0), (False, 1, 0.0)}
+
+
 def test_large_groups_beyond_one_broadcast_are_fitted_in_waves(points):
     shapes, timings = materialize(group_shapes(points, "name")), ("seconds", "cpu_seconds", "tasks")
     in_waves = fit_groups(points, shapes, "name", max_task_cells=500, max_wave_cells=20)
