@@ -43,11 +43,14 @@ class CsvDatasets:
         within and across partitions. `read(folder)` parses the files, applying `with_part_positions`.
         """
         with self._files.commit(rows.schema, replace=False) as folder:
-            rows.write.options(**options).partitionBy("dataset").csv(folder)
-        # By default Spark would list each folder in a task of its own and pack few small files into a task.
+            rows.write.options(maxRecordsPerFile=0, **options).partitionBy("dataset").csv(folder)
+        # By default Spark would list each folder in a task of its own, and among so many small files
+        # it would give all the large ones to a few tasks.
+        cores = core_count(self.spark)
         many_small_files = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(self.spark)),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.files.minPartitionNum": str(8 * cores),
         }
         with temporary_settings(self.spark, many_small_files):
             written = materialize(read(folder))
