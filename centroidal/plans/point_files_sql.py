@@ -64,5 +64,5 @@ FROM parsed WHERE list_count(features) = d AND last_number BETWEEN -2147483648 A
 
 POINT_CSV_EXPORT = """
 SELECT dataset_name, row_number() OVER (PARTITION BY dataset_name ORDER BY point_id) AS row_no,
-       nullif(COLUMNS('^x[1-8]$'), 'nan'::FLOAT), label
+       CASE WHEN NOT isnan(COLUMNS('^x[1-8]$')) THEN COLUMNS('^x[1-8]$') END, label
 FROM flat_points"""
