@@ -20,6 +20,7 @@ def test_job_with_options(spark, small_data, tmp_path):
 
 
 def test_raw_files_are_imported_once_and_then_analysed(spark, tmp_path):
+    # The contents of these files are made up for the test.
     raw = {
         "power_lines": ("logs/run_17.txt", "CPU Power: 1500 mW\nCPU Power: 2.5 W\n"),
         "result_lines": ("results/host a/Serial_Baseline_Results.csv", result_record() + "\n"),

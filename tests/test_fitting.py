@@ -200,6 +200,7 @@ def test_resumed_fit_ignores_a_half_written_save_and_repeats_no_pass(spark, smal
     state, variant = Table(spark, tmp_path), VARIANTS[name]
     with PointBlocks(stored_points(spark, small_data)) as blocks:
         continue_fit(blocks, state, variant=variant, pass_budget=2)
+        # What a stopped write leaves behind, made up for the test.
         torn = tmp_path / "commit=0000000003-part-0badc0de"
         torn.mkdir()
         (torn / "part-00000.parquet").write_bytes(b"PAR1 made-up remains of a stopped write")

@@ -46,6 +46,7 @@ def test_text_reports_append_blocks_each_followed_by_an_empty_line(spark, odd_da
 
 
 def test_run_record_joins_measurements_log_and_baseline_file(spark, tmp_path):
+    # The run, its log and its baseline are made up for the test.
     run = {"sweep_id": 1, "host": "h", "dataset_file_name": "tier1.csv", "started_at": odd_tables.START, "threads": 4}
     run |= {
         "algorithm_version": "Naive Parallelism",
@@ -104,6 +105,7 @@ def test_missing_or_unreadable_logs_and_baselines_are_no_error(spark, tmp_path):
     assert {row.speedup for row in results.speedup_from_baseline_file(spark, str(tmp_path)).collect()} == {None}
     assert results.run_record_job(spark, str(tmp_path)).count() == 20
     write_table(tmp_path, "power_lines", [{"run_id": 1, "line_no": 1, "line": "CPU Power: 2 W"}])
+    # A damaged file, made up for the test.
     (tmp_path / "power_lines.parquet" / "part-00001.parquet").write_bytes(b"made-up remains of a damaged file")
     summaries = power.power_log_summary(spark, str(tmp_path)).collect()
     assert Counter(row.package_w for row in summaries) == {None: 19, 2.0: 1}
