@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from centroidal.sources.paths import materialize
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: int, rows: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast if it is measured to fit; otherwise the join shuffles.
+
+    `row_bytes` bounds the size of a row. The rows are counted unless `rows` bounds their number, so
+    the table should be a stored one.
+    """
+    rows = table.count() if rows is None else rows
+    return F.broadcast(table) if rows * row_bytes <= MAX_BROADCAST_BYTES else table
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key. Null keys match each other.

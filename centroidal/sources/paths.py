@@ -60,12 +60,23 @@ class SharedPath:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"Could not publish {self._child(name).toString()}")
 
-    def new_scratch_child(self) -> str:
-        """Create a uniquely named subfolder that Hadoop removes when the application ends."""
-        child = self._child(f"scratch-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
+
+class _ScratchFolder(SharedPath):
+    """A new, uniquely named folder in the shared one. Hadoop removes it when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def fill(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        path = self._child("rows").toString()
+        rows.write.parquet(path, partitionBy=list(partition_by))
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -91,7 +102,29 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Later steps then see the same rows however often they scan them, read only the columns they
     need, and lose no work with an executor.
     """
-    spark = rows.sparkSession
-    path = f"{SharedPath(spark, shared_root(spark)).new_scratch_child()}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    return _ScratchFolder(rows.sparkSession).fill(rows, partition_by)
+
+
+class Scratch:
+    """Intermediate tables, as `materialize` writes them, that are removed when a `with` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, _ScratchFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        folder = _ScratchFolder(rows.sparkSession)
+        table = folder.fill(rows, partition_by)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables early, once nothing will read them again. Those written elsewhere are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
