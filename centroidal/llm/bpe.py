@@ -11,7 +11,8 @@ cut thus separates two pieces whatever surrounds it, and as merges stay within a
 outside the window cannot change.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from centroidal.llm.batches import PerWorker, edges_of, list_array, list_edges, row_chunks
 from centroidal.llm.corpus import text_key, whole_text
@@ -78,74 +79,83 @@ def decode_tree(vocabulary: ByteVocabulary, ids: np.ndarray) -> bytes:
     return decode_tree(vocabulary, ids[: len(ids) // 2]) + decode_tree(vocabulary, ids[len(ids) // 2 :])
 
 
-def _id_lists(encodings: Iterable[list[int]]) -> pa.ListArray:
-    arrays = [np.array(ids, np.int32) for ids in encodings]
-    return list_array(edges_of([len(ids) for ids in arrays]), np.concatenate(arrays))
+def _decode_lists(vocabulary: ByteVocabulary, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().to_numpy()
+    texts = (decode_tree(vocabulary, ids[start:stop]) for start, stop in pairwise(list_edges(lists)))
+    return pa.array(texts, pa.binary(), size=len(lists))
 
 
-def _encode_rows(rows: DataFrame, vocabulary: PerWorker, leaf_chars: int) -> DataFrame:
-    """Replace the column `text` by `ids`."""
+def _reduce_rows(rows: DataFrame, shared: PerWorker, leaf_chars: int, round_trip: bool = False) -> DataFrame:
+    """Replace each row's `text`, or the encodings in its `children`, by the `ids` of the whole."""
+    source = "text" if "text" in rows.columns else "children"
 
-    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in row_chunks(batches):
-            ids = _id_lists(encode_tree(vocabulary.get(), text, leaf_chars) for text in chunk["text"].to_pylist())
-            yield chunk.drop_columns("text").append_column("ids", ids)
+    def reduce_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in row_chunks(batches) if source == "text" else batches:
+            vocabulary = shared.get()
+            if source == "text":
+                encodings = (encode_tree(vocabulary, text.as_py(), leaf_chars) for text in chunk[source])
+            else:
+                families = ([ids.values.to_numpy().tolist() for ids in children] for children in chunk[source])
+                encodings = (join_all(vocabulary, children) for children in families)
+            arrays = [np.array(ids, np.int32) for ids in encodings]
+            lists = list_array(edges_of([len(ids) for ids in arrays]), np.concatenate(arrays))
+            result = chunk.drop_columns(source).append_column("ids", lists)
+            yield result.append_column("decoded", _decode_lists(vocabulary, lists)) if round_trip else result
 
-    schema = StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
-    return rows.mapInArrow(encode_chunks, schema)
+    added = StructType.fromDDL("ids array<int>, decoded binary" if round_trip else "ids array<int>")
+    return rows.mapInArrow(reduce_chunks, StructType([*rows.drop(source).schema, *added]))
 
 
-def _encode_across_tasks(texts: DataFrame, vocabulary: PerWorker, leaf_chars: int, segment_chars: int) -> DataFrame:
-    """Deal out the segments of long texts, and run the two top levels of their trees as aggregations."""
-
-    @F.arrow_udf("array<int>")
-    def joined(groups: pa.Array) -> pa.Array:
-        return _id_lists(join_all(vocabulary.get(), [ids.values.to_numpy().tolist() for ids in row]) for row in groups)
-
-    def join_level(nodes: DataFrame, fan_in: int) -> DataFrame:
-        parents = nodes.groupBy("doc_id", "key", "copies", F.floor(F.col("place") / fan_in).alias("place"))
-        children = parents.agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("children"))
-        return children.withColumn("ids", joined(F.col("children.ids"))).drop("children")
-
+def _segments(texts: DataFrame, segment_chars: int) -> DataFrame:
+    """Cut texts into segments and deal these out. Equal rows share theirs, which count the `copies`."""
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{segment_chars}}}+"), 0)
-    segments = (
+    return (
         texts.withColumn("key", text_key())
         .select("doc_id", "key", F.posexplode(cut).alias("place", "text"))
         .groupBy("doc_id", "key", "place", "text")
         .agg(F.count("*").alias("copies"))
     )
-    roots = join_level(join_level(_encode_rows(segments, vocabulary, leaf_chars), _FAN_IN), 1 << 31)
-    return roots.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "ids")
+
+
+def _parents(nodes: DataFrame, fan_in: int) -> DataFrame:
+    """The next level of each text's tree, with the encodings of a node's `children` in text order."""
+    parents = nodes.groupBy("doc_id", "key", "copies", F.floor(F.col("place") / fan_in).alias("place"))
+    return parents.agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("children"))
 
 
 def encode(
-    docs: DataFrame, ranks_path: str, leaf_chars: int = LEAF_CHARS, segment_chars: int = SEGMENT_CHARS
+    docs: DataFrame,
+    ranks_path: str,
+    round_trip: bool = False,
+    leaf_chars: int = LEAF_CHARS,
+    segment_chars: int = SEGMENT_CHARS,
 ) -> DataFrame:
     """The `doc_id` and token `ids` of every row, equal to those of its text encoded in one go.
 
-    A text of up to `segment_chars` characters is reduced where it is read, and only a longer one is
-    shuffled. Neither size changes a result. A null or empty text has no ids, and rows that repeat an id
-    or each other are each returned.
+    `round_trip` adds the column that `decode` would, without a second Python worker per task. A text of
+    up to `segment_chars` characters is reduced where it is read. A longer one is shuffled, and the two top
+    levels of its tree are aggregations. Neither size changes a result.
+
+    A null or empty text has no ids, and rows that repeat an id or each other are each returned.
     """
-    vocabulary = byte_vocabulary(docs.sparkSession, ranks_path)
+    reduce_rows = partial(_reduce_rows, shared=byte_vocabulary(docs.sparkSession, ranks_path), leaf_chars=leaf_chars)
     is_long = (F.octet_length("text") > segment_chars) & (F.length("text") > segment_chars)
     short, long = (
         docs.where(wanted).select("doc_id", whole_text().alias("text"))
         for wanted in (F.col("text").isNull() | ~is_long, is_long)
     )
-    return _encode_rows(short, vocabulary, leaf_chars).unionByName(
-        _encode_across_tasks(long, vocabulary, leaf_chars, segment_chars)
-    )
+    branches = reduce_rows(_parents(reduce_rows(_segments(long, segment_chars)), _FAN_IN))
+    roots = reduce_rows(_parents(branches, 1 << 31), round_trip=round_trip)
+    roots = roots.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("key", "place", "copies")
+    return reduce_rows(short, round_trip=round_trip).unionByName(roots)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Set the column `decoded` to the bytes that `ids` stand for; none if they are null or empty."""
-    vocabulary = byte_vocabulary(encoded.sparkSession, ranks_path)
+    shared = byte_vocabulary(encoded.sparkSession, ranks_path)
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy()
-        texts = (decode_tree(vocabulary.get(), ids[start:stop]) for start, stop in pairwise(list_edges(lists)))
-        return pa.array(texts, pa.binary(), size=len(lists))
+        return _decode_lists(shared.get(), lists)
 
     return encoded.withColumn("decoded", decoded("ids"))

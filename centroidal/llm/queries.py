@@ -62,7 +62,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document; give its number of tokens and digests of the ids and the bytes."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), ranks), ranks).select(
+    return bpe.encode(read_documents(spark, data_dir), ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -49,6 +49,7 @@ def test_odd_rows_within_and_across_tasks(spark, ranks_path, whole_text_encoding
     encoded = bpe.decode(bpe.encode(frame(spark, ODD_ROWS), ranks_path, **sizes), ranks_path)
     expected = [(i, whole_text_encoding.encode_ordinary(text or ""), (text or "").encode()) for i, text in ODD_ROWS]
     assert in_order(encoded) == in_order(expected)
+    assert in_order(bpe.encode(frame(spark, ODD_ROWS), ranks_path, round_trip=True, **sizes)) == in_order(expected)
 
 
 def test_null_ids_invalid_bytes_and_empty_tables(spark, ranks_path):
