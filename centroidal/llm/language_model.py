@@ -39,6 +39,9 @@ MAX_BROADCAST_BYTES = 192 << 20
 # A shard of the filter takes about this many n-gram occurrences.
 SHARD_NGRAMS = 1 << 21
 
+# The filter is fetched and broadcast in pieces of this many shards, so it is never copied whole.
+_PIECE_SHARDS = 8
+
 # A task adds up the counts of this much text before it hands them on.
 _COUNTED_BYTES = 16 << 20
 
@@ -173,37 +176,48 @@ def _scores(counts: np.ndarray, firsts: np.ndarray, totals: Totals, prior: float
     )
 
 
-def _load(model: NgramModel) -> tuple[np.ndarray, ...]:
-    """The sorted token keys, their counts, each shard's first page, and all pages."""
-    vocabulary = model.vocabulary.toArrow().sort_by("key")
-    sizes = np.ones(model.n_shards, np.int64)
-    stored = model.pages.toArrow()
-    sizes[stored["shard"].to_numpy()] = stored["n_pages"].to_numpy()
+def _load_vocabulary(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted token keys and their counts. A last entry with count 0 gives every search a place to end."""
+    stored = model.vocabulary.toArrow().sort_by("key")
+    return np.append(stored["key"].to_numpy(), np.iinfo(np.int64).max), np.append(stored["count"].to_numpy(), 0)
+
+
+def _load_piece(model: NgramModel, first_shard: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pages of each of some consecutive shards start, and those pages."""
+    stored = model.pages.where(F.col("shard").between(first_shard, first_shard + _PIECE_SHARDS - 1)).toArrow()
+    shard, sizes = stored["shard"].to_numpy() - first_shard, np.ones(_PIECE_SHARDS, np.int64)
+    sizes[shard] = stored["n_pages"].to_numpy()
     first_page = edges_of(sizes)
     pages = np.zeros((first_page[-1], PAGE_WORDS), np.uint64)
-    for batch in stored.to_batches():
-        pages[first_page[batch["shard"].to_numpy()] + batch["page"].to_numpy()] = _page_matrix(batch["bits"])
-    # A last entry with count 0 gives every search of the keys a place to end.
-    keys = np.append(vocabulary["key"].to_numpy(), np.iinfo(np.int64).max)
-    return keys, np.append(vocabulary["count"].to_numpy(), 0), first_page, pages
+    pages[first_page[shard] + stored["page"].to_numpy()] = _page_matrix(stored["bits"].combine_chunks())
+    return first_page, pages
 
 
 def _broadcast_scores(model: NgramModel, prior: float) -> Column:
-    shared = model.pages.sparkSession.sparkContext.broadcast(_load(model))
     order, totals, n_shards = model.order, model.totals, model.n_shards
+    broadcast = model.pages.sparkSession.sparkContext.broadcast
+    vocabulary = broadcast(_load_vocabulary(model))
+    pieces = [broadcast(_load_piece(model, first)) for first in range(0, n_shards, _PIECE_SHARDS)]
+
+    def exact(keys: np.ndarray) -> np.ndarray:
+        known, counts = vocabulary.value
+        place = np.searchsorted(known, keys.view(np.int64))
+        return np.where(known[place] == keys.view(np.int64), counts[place], 0)
+
+    def estimated(keys: np.ndarray) -> np.ndarray:
+        counts, (piece, shard) = np.zeros(len(keys)), np.divmod(_shard_numbers(keys, n_shards), _PIECE_SHARDS)
+        for number, shared in enumerate(pieces):
+            (first_page, pages), own = shared.value, np.flatnonzero(piece == number)
+            page = first_page[shard[own]] + page_numbers(keys[own], np.diff(first_page)[shard[own]])
+            counts[own] = probe_counts(pages, page, keys[own])
+        return counts
 
     def score(texts: pa.Array) -> pa.Array:
-        token_keys, token_counts, first_page, pages = shared.value
-        keys, firsts = _ngram_keys(texts, order)
-        tokens, ngrams = (pa.array(rows.ravel()).dictionary_encode() for rows in (keys[0].view(np.int64), keys[1:]))
-        wanted = tokens.dictionary.to_numpy()
-        place = np.searchsorted(token_keys, wanted)
-        exact = np.where(token_keys[place] == wanted, token_counts[place], 0)
-        wanted = ngrams.dictionary.to_numpy()
-        shard = _shard_numbers(wanted, n_shards)
-        estimated = probe_counts(pages, first_page[shard] + page_numbers(wanted, np.diff(first_page)[shard]), wanted)
-        counts = np.append(exact[tokens.indices.to_numpy()], estimated[ngrams.indices.to_numpy()])
-        return _scores(counts.reshape(order, -1), firsts, totals, prior)
+        (keys, firsts), counts = _ngram_keys(texts, order), []
+        for look_up, wanted in ((exact, keys[0]), (estimated, keys[1:].ravel())):
+            coded = pa.array(wanted).dictionary_encode()
+            counts.append(look_up(coded.dictionary.to_numpy())[coded.indices.to_numpy()])
+        return _scores(np.concatenate(counts).reshape(order, -1), firsts, totals, prior)
 
     return map_texts(score, whole_text(), _SCORES)
 
