@@ -36,14 +36,16 @@ def nearest(points: np.ndarray, centroids: np.ndarray, excluded: np.ndarray | No
     """Index of each point's nearest centroid, ties to the lowest. `excluded` names one per point that may not win.
 
     The answer is that of an exhaustive search which, in the centroids' precision, sums squared
-    differences from the first dimension on, unless those squares leave the precision's range. Only
-    tiny inputs are really searched that way.
+    differences from the first dimension on. Where all of a point's sums overflow single precision, double
+    precision decides. Only tiny inputs are really searched that way.
     """
     with np.errstate(all="ignore"):
         if points.size * len(centroids) <= _EXHAUSTIVE_CELLS and excluded is None:
             columns = np.ascontiguousarray(points.T, dtype=centroids.dtype)
             difference = np.subtract(columns[:, None, :], centroids.T[:, :, None], order="C")
-            return np.square(difference, out=difference).sum(axis=0).argmin(axis=0)
+            distances = np.square(difference, out=difference).sum(axis=0)
+            if distances.max() < np.inf:
+                return distances.argmin(axis=0)
         return _screened_search(points, centroids, excluded)
 
 
@@ -83,12 +85,14 @@ def _screened_search(points: np.ndarray, centroids: np.ndarray, excluded: np.nda
 def _closest_contender(points: np.ndarray, centroids: np.ndarray, contends: np.ndarray) -> np.ndarray:
     """Pick one of each point's contenders, by squared differences summed from the first dimension on."""
     rows, columns = np.nonzero(contends)
-    distances = np.empty(len(rows), dtype=centroids.dtype)
+    distances = np.empty(len(rows))
     step = max(1, _WORKING_CELLS // points.shape[1])
     for start in range(0, len(rows), step):
         pairs = slice(start, start + step)
         difference = points[rows[pairs]].astype(centroids.dtype) - centroids[columns[pairs]]
         distances[pairs] = np.cumsum(difference * difference, axis=1)[:, -1]
+        overflown = start + np.flatnonzero(distances[pairs] == np.inf)
+        distances[overflown] = sq_distances(points[rows[overflown]], centroids[columns[overflown]])
     order = np.lexsort((columns, distances, rows))
     return columns[order[np.searchsorted(rows, np.arange(len(points)))]]
 

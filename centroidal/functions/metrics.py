@@ -10,6 +10,11 @@ from centroidal.functions.text import NOT_AVAILABLE, thousands
 BASELINE_VERSION = "Serial Baseline"
 BASELINE_FILE = "Serial_Baseline_Results.csv"
 
+# The versions that are run at each of several thread counts, those counts, and the versions that are run once.
+SWEPT_VERSIONS = ("Naive Parallelism", "Optimized Parallelism")
+SWEEP_LEVELS = (1, 2, 4, 8)
+UNSWEPT_VERSIONS = (BASELINE_VERSION, "Scikit-Learn K-Means", "PyTorch K-Means")
+
 # Size tiers by the marker in a dataset's name, in the order in which they are tried.
 TIERS = {"tier1": "Tier 1 (Small)", "tier2": "Tier 2 (Medium)", "tier3": "Tier 3 (Large)"}
 

@@ -16,6 +16,22 @@ def thousands(count: Column) -> Column:
     return F.format_number(count, 0)
 
 
+def _exact_digits(value: str) -> str:
+    """SQL for all digits of a double so large that it is a whole number: a significand times a power of two.
+
+    The product is kept in groups of nine digits. Doubling them nine times at once never carries further
+    than the next group, because 2^9 divides 10^9.
+    """
+    power, base = f"(int(log2(abs({value}))) - 53)", 10**9
+    significand, step = f"bigint(abs({value}) / pow(2, {power}))", f"least(9, {power} - done)"
+    return f"""aggregate(
+        sequence(0, {power} - 1, 9),
+        concat(array({significand} % {base}, {significand} div {base}), array_repeat(0L, 33)),
+        (parts, done) -> transform(parts, (part, i) ->
+            shiftleft(part, {step}) % {base} + coalesce(shiftleft(get(parts, i - 1), {step}) div {base}, 0L)),
+        parts -> trim(LEADING '0' FROM array_join(transform(reverse(parts), part -> lpad(part, 9, '0')), '')))"""
+
+
 def fixed_decimals(column: str, places: int) -> Column:
     """The named double column as text with so many decimals, as C and Python print it; null if not finite.
 
@@ -27,9 +43,11 @@ def fixed_decimals(column: str, places: int) -> Column:
     half = float(f"0.5e-{places}")
     settled = f"if(abs({value}) = {half}D, signum({value}) * {half:.{places}f}D, {value})"
     in_two_parts = f"concat(bigint({value}), right(format_number({value} % 1, {pattern}), {places + 1}))"
+    whole = f"concat(if({value} < 0, '-', ''), {_exact_digits(value)}, '.{'0' * places}')"
     return F.expr(
         f"case when abs({value}) between {2**52 / 10**places}D and 9e18 then {in_two_parts} "
-        f"when abs({value}) < double('inf') then format_number({settled}, {pattern}) end"
+        f"when abs({value}) < 9e18 then format_number({settled}, {pattern}) "
+        f"when abs({value}) < double('inf') then {whole} end"
     )
 
 

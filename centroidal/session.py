@@ -1,5 +1,6 @@
 """Spark session settings that suit the library's jobs."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting in temporary use: how many blocks use it, and its value before the first.
+_BORROWED: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_BORROWING = threading.Lock()
+
 
 def build_session(
     app_name: str = "centroidal", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,15 +57,22 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
     """Apply SQL settings inside a `with` block and restore the earlier values afterwards.
 
     Other threads of the session see them too, so this is only for settings that never change a result.
+    Where blocks overlap, the last one to end restores a setting.
     """
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    with _BORROWING:
+        for name, value in settings.items():
+            users, earlier = _BORROWED.get((spark, name)) or (0, spark.conf.get(name, None))
+            _BORROWED[spark, name] = users + 1, earlier
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _BORROWING:
+            for name in settings:
+                users, earlier = _BORROWED.pop((spark, name))
+                if users > 1:
+                    _BORROWED[spark, name] = users - 1, earlier
+                elif earlier is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)

@@ -48,7 +48,7 @@ def with_spec_defects(specs: DataFrame) -> DataFrame:
 
 
 def _usable(specs: DataFrame) -> DataFrame:
-    folder = F.concat_ws("-", F.substring(safe_name(F.col("dataset_name")), 1, 64), "spec_id")
+    folder = F.concat_ws("_", "spec_id", F.substring(safe_name(F.col("dataset_name")), 1, 64))
     return with_spec_defects(specs).where(F.col("reason").isNull()).drop("reason").withColumn("dataset", folder)
 
 
@@ -85,11 +85,28 @@ def _make_part(spec: dict, seed: int) -> Iterator[pa.RecordBatch]:
         yield _make_chunk(spec, np.arange(start, min(start + chunk_rows, n_points)), seed, first_row=starts[0])
 
 
+def _permuted(numbers: np.ndarray, size: int, *seeds: int) -> np.ndarray:
+    """Where a seeded permutation of 0 to size - 1 takes each number; no task needs all of it.
+
+    A Feistel network permutes the next power of four, and is applied again to whatever lands beyond.
+    """
+    half = ((size - 1).bit_length() + 1) // 2
+    keys = np.random.default_rng([seed % 2**64 for seed in seeds]).integers(1 << 62, size=4)
+    numbers, beyond = numbers.copy(), np.arange(len(numbers))
+    while len(beyond):
+        left, right = np.divmod(numbers[beyond], 1 << half)
+        for key in keys:
+            left, right = right, left ^ (uniform_by_id(right, key) * (1 << half)).astype(np.int64)
+        numbers[beyond] = left << half | right
+        beyond = beyond[numbers[beyond] >= size]
+    return numbers
+
+
 def _make_chunk(spec: dict, row_numbers: np.ndarray, seed: int, first_row: int) -> pa.RecordBatch:
-    """Labels are dealt in turn, which balances them exactly, and then shuffled within the chunk."""
+    """Labels are dealt in turn along a permutation of all rows, which shuffles them and balances them exactly."""
     dimensions, size = spec["dimensions"], len(row_numbers)
     random = np.random.default_rng([seed % 2**64, spec["spec_id"] % 2**64, int(row_numbers[0])])
-    labels = random.permutation(row_numbers % spec["clusters"])
+    labels = _permuted(row_numbers, spec["n_points"], spec["spec_id"], seed) % spec["clusters"]
     present, positions = np.unique(labels, return_inverse=True)
     shares = uniform_by_id(present[:, None] * dimensions + np.arange(dimensions), seed, spec["spec_id"])
     centres = (CENTRE_RANGE * (2 * shares - 1)).astype(np.float32)

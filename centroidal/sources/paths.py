@@ -27,6 +27,13 @@ class SharedPath:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def absolute(self) -> str:
+        """The path from the root of its file system."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
@@ -51,14 +58,23 @@ class SharedPath:
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a small file in this folder so that it appears whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"Could not publish {self._child(name).toString()}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not create {self._child(new_name).toString()}")
+
+    def archive(self, name: str) -> None:
+        """Keep a superseded file of this folder, if it exists, under `_earlier/`, where readers do not look."""
+        if self.has(name):
+            self._files.mkdirs(self._child("_earlier"))
+            self.rename(name, f"_earlier/{uuid.uuid4().hex[:8]}-{name}")
 
 
 class _ScratchFolder(SharedPath):

@@ -76,3 +76,9 @@ def test_best_matching_is_optimal(seed):
     assert overlap[range(size), matched].sum() == max(
         overlap[range(size), order].sum() for order in permutations(range(size))
     )
+
+
+@pytest.mark.parametrize("count", [10, 20_000])
+def test_distances_that_overflow_single_precision_are_judged_alike_in_any_batch(count):
+    points, centroids = np.full((count, 1), 2e20, np.float32), np.array([[0], [1e20], [1e20]], np.float32)
+    assert set(nearest(points, centroids)) == {1}

@@ -17,6 +17,7 @@ def test_fixed_decimals_round_the_binary_value(spark, places):
     ties = (np.concatenate([np.arange(2000), random.integers(0, 10**11, 2000)]) + 0.5) / 10**places
     values = [*ties, *np.nextafter(ties, 0), *np.nextafter(ties, np.inf), *(np.arange(-600, 600) / 256)]
     values += [*(10 ** random.uniform(-12, 18, 2000)), 0.0, -0.0, -1e-9, 0.9999999, 5e-324, 2.0**62, 1e22]
+    values += [*(10 ** random.uniform(18, 308, 40)), 1e23, -9.1e18, 2.0**63, np.nextafter(2.0**99, 0), -1.79e308]
     rows = local_frame(spark, [(float(value),) for value in values], "value double").repartition(2)
     for value, text in rows.select("value", fixed_decimals("value", places)).collect():
         assert text == f"{value:.{places}f}"
