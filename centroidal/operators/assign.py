@@ -1,7 +1,12 @@
-"""Nearest-centroid assignment as a map over the points: no join, no shuffle, usable on streams."""
+"""Nearest-centroid assignment as a map over the points: no join, no shuffle, usable on streams.
+
+Centroids beyond the broadcast limit are taken in parts that each fit. The points then carry their two best
+centroids from part to part, which gives the same answer and still needs no shuffle.
+"""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -13,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from centroidal.functions.geometry import nearest, sq_distance_matrix, sq_distances, to_matrix, to_vectors
 from centroidal.functions.vectors import is_usable
-from centroidal.operators.centroids import MAX_BROADCAST_CELLS, Centroids, ModelTooLargeError, check_broadcast_size
-from centroidal.sources.paths import materialize
+from centroidal.operators.centroids import MAX_BROADCAST_CELLS, Centroids, collect_if_small, fits_broadcast
+from centroidal.sources.paths import Scratch, materialize
 
 _NEAREST = "cluster_id bigint, sq_distance double"
 _RUNNER_UP = "second_cluster_id bigint, second_sq_distance double"
@@ -70,12 +75,24 @@ def _rank(points: np.ndarray, model: tuple) -> list[np.ndarray]:
     return [column for labels in places for column in (ids[labels], sq_distances(points, vectors[labels]))]
 
 
-def assign_nearest(points: DataFrame, centroids: Centroids, keep: Sequence[str], runner_up: bool = False) -> DataFrame:
+def assign_nearest(
+    points: DataFrame,
+    centroids: Centroids,
+    keep: Sequence[str],
+    runner_up: bool = False,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """The `keep` columns with `cluster_id` and `sq_distance` of the nearest centroid, ties to the lowest id.
 
     `runner_up` adds `second_cluster_id` and `second_sq_distance`. Without centroids there are no rows.
+    Between parts of a large set the points are written to `scratch`, by default for the rest of the run.
     """
-    check_broadcast_size(centroids.vectors.size)
+    if fits_broadcast(centroids.vectors.size):
+        return _assign_at_once(points, centroids, keep, runner_up)
+    return _assign_in_parts(points, centroids.parts(), keep, runner_up, scratch or Scratch())
+
+
+def _assign_at_once(points: DataFrame, centroids: Centroids, keep: Sequence[str], runner_up: bool) -> DataFrame:
     has_second = runner_up and len(centroids) > 1
     assigned = map_points(
         points if len(centroids) else points.where(F.lit(False)),
@@ -99,15 +116,19 @@ def assign_to_stored(
     runner_up: bool = False,
     max_cells: int = MAX_BROADCAST_CELLS,
 ) -> DataFrame:
-    """`assign_nearest` for a table of centroids of any size.
-
-    A table beyond the broadcast limit is taken in parts that each fit. The points then carry their
-    two best centroids from part to part, which gives the same answer and still needs no shuffle.
-    """
-    try:
-        return assign_nearest(points, Centroids.collect(centroids, dimensions, max_cells), keep, runner_up)
-    except ModelTooLargeError:
-        n_parts = math.ceil(2 * centroids.count() * dimensions / max_cells)
+    """`assign_nearest` for a table of centroids of any size, of which only one part is fetched at a time."""
+    stored = collect_if_small(centroids.select("cluster_id", "centroid"), dimensions, max_cells)
+    if stored is not None:
+        return assign_nearest(points, Centroids.from_arrow(stored, dimensions), keep, runner_up)
+    n_parts = math.ceil(2 * centroids.count() * dimensions / max_cells)
+    part = F.pmod(F.xxhash64("cluster_id"), n_parts)
+    parts = (Centroids.collect(centroids.where(part == number), dimensions) for number in range(n_parts))
+    return _assign_in_parts(points, filter(len, parts), keep, runner_up, Scratch())
+
+
+def _assign_in_parts(
+    points: DataFrame, parts: Iterable[Centroids], keep: Sequence[str], runner_up: bool, scratch: Scratch
+) -> DataFrame:
     carried = list(dict.fromkeys([*keep, "features"]))
     no_hits = F.array().cast("array<struct<sq_distance: double, cluster_id: bigint>>")
     rows = points.select(*carried, no_hits.alias("best"))
@@ -116,11 +137,13 @@ def assign_to_stored(
         F.struct(F.col("second_sq_distance").alias("sq_distance"), F.col("second_cluster_id").alias("cluster_id")),
     )
     best_two = F.slice(F.sort_array(F.concat("best", F.filter(found, lambda hit: hit.cluster_id.isNotNull()))), 1, 2)
-    for number in range(n_parts):
-        part = Centroids.collect(centroids.where(F.pmod(F.xxhash64("cluster_id"), n_parts) == number), dimensions)
-        if len(part):
-            ranked = assign_nearest(rows, part, [*carried, "best"], runner_up=True)
-            rows = materialize(ranked.select(*carried, best_two.alias("best")))
+    written = None
+    for number, part in enumerate(parts):
+        if number and not rows.isStreaming:
+            rows = scratch.write(rows)
+            scratch.release(written)
+            written = rows
+        rows = _assign_at_once(rows, part, [*carried, "best"], True).select(*carried, best_two.alias("best"))
     prefixes = ["", "second_"] if runner_up else [""]
     hits = [
         F.get("best", place)[name].alias(prefix + name)
@@ -140,7 +163,14 @@ def assign_to_each(points: DataFrame, sets: Sequence[Centroids], keep: Sequence[
 
     If a set has no centroids there are no rows.
     """
-    check_broadcast_size(sum(centroids.vectors.size for centroids in sets))
+    if not fits_broadcast(sum(centroids.vectors.size for centroids in sets)):
+        lists = {"cluster_ids": F.array().cast("array<bigint>"), "sq_distances": F.array().cast("array<double>")}
+        rows = points.select(*dict.fromkeys([*keep, "features"])).withColumns(lists)
+        for centroids in sets:
+            found = assign_nearest(rows, centroids, rows.columns)
+            rows = found.withColumns({name: F.array_append(name, F.col(name[:-1])) for name in lists})
+            rows = rows.drop("cluster_id", "sq_distance")
+        return rows.select(*keep, *lists)
     return map_points(
         points if all(map(len, sets)) else points.where(F.lit(False)),
         keep,
@@ -159,7 +189,16 @@ def _measure_all(points: np.ndarray, model: Mapping[str, np.ndarray]) -> list[np
 
 def distances_to_all(points: DataFrame, centroids: Centroids, keep: Sequence[str]) -> DataFrame:
     """One row per usable point and centroid: `cluster_id`, `sq_distance`, `distance` and `is_nearest`."""
-    check_broadcast_size(centroids.vectors.size)
+    if fits_broadcast(centroids.vectors.size):
+        return _distances_at_once(points, centroids, keep)
+    assigned = assign_nearest(points, centroids, list(dict.fromkeys([*keep, "features"])))
+    assigned = materialize(assigned.withColumnRenamed("cluster_id", "winner"))
+    parts = (_distances_at_once(assigned, part, [*keep, "winner"]) for part in centroids.parts())
+    is_nearest = F.col("cluster_id") == F.col("winner")
+    return reduce(DataFrame.union, parts).withColumn("is_nearest", is_nearest).drop("winner")
+
+
+def _distances_at_once(points: DataFrame, centroids: Centroids, keep: Sequence[str]) -> DataFrame:
     measured = map_points(
         points if len(centroids) else points.where(F.lit(False)),
         keep,

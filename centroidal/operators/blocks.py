@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from centroidal.functions.geometry import to_matrix
+from centroidal.functions.geometry import to_matrix, to_vectors
+from centroidal.operators.centroids import fits_broadcast
 from centroidal.session import temporary_settings
 
 _BLOCK_SCHEMA = "group int, n_points int, labels array<string>, ids binary, coordinates binary"
@@ -95,6 +96,46 @@ class PointBlocks:
         """Let later passes run in at most `count` tasks."""
         self.n_tasks = min(count, self._n_partitions)
 
+    def rows(self, group: int | None = None) -> DataFrame:
+        """The points of one group, or of all, as rows of `point_id` (0 if they have none) and `features`."""
+        dtype = self.dtype
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, (ids, points) in _unpack(batches, dtype):
+                yield pa.record_batch({"point_id": np.resize(ids, len(points)), "features": to_vectors(points)})
+
+        blocks = self._blocks if group is None else self._blocks.where(F.col("group") == group)
+        kind = "float" if dtype == np.float32 else "double"
+        return blocks.mapInArrow(unpack, f"point_id bigint, features array<{kind}>")
+
+    def answer(
+        self,
+        requests: Sequence[Request],
+        shapes: Sequence[tuple[int, int]],
+        summarize: Callable[[Block, Any], tuple],
+        merge: Callable[[tuple, tuple], tuple],
+        in_parts: Callable[[DataFrame, Any], tuple],
+    ) -> list[tuple | None]:
+        """`aggregate` in as few scans as the broadcast limit allows.
+
+        `shapes` bounds the number and length of the vectors in each request and its summary. A request
+        that is too large by itself is answered by `in_parts`, from the rows of its group and its payload.
+        """
+        answers, lots, cells = {}, [[]], 0
+        for index, (count, dimensions) in enumerate(shapes):
+            if not fits_broadcast(count * dimensions):
+                answers[index] = in_parts(self.rows(requests[index].group), requests[index].payload)
+                continue
+            if not fits_broadcast(cells + count * dimensions):
+                lots, cells = [*lots, []], 0
+            lots[-1].append(index)
+            cells += count * dimensions
+        for lot in lots:
+            summary_bytes = sum(8 * shapes[index][0] * (shapes[index][1] + 2) for index in lot)
+            summaries = self.aggregate([requests[index] for index in lot], summarize, merge, summary_bytes)
+            answers.update(zip(lot, summaries))
+        return [answers[index] for index in range(len(requests))]
+
     def aggregate(
         self,
         requests: Sequence[Request],

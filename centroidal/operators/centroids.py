@@ -1,5 +1,6 @@
-"""Sets of centroids: the only data that is sent to every task, and therefore bounded in size."""
+"""Sets of centroids: the only data that is sent to every task, and therefore sent in parts of bounded size."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +14,8 @@ from centroidal.functions.geometry import to_matrix, to_vectors
 MAX_BROADCAST_CELLS = 1 << 23
 
 
-class ModelTooLargeError(ValueError):
-    """The centroids exceed what may be broadcast."""
-
-
-def check_broadcast_size(cells: int) -> None:
-    if cells > MAX_BROADCAST_CELLS:
-        raise ModelTooLargeError(f"{cells:,} centroid coordinates exceed the limit of {MAX_BROADCAST_CELLS:,}")
+def fits_broadcast(cells: int) -> bool:
+    return cells <= MAX_BROADCAST_CELLS
 
 
 @dataclass(frozen=True)
@@ -43,10 +39,15 @@ class Centroids:
         return cls(table["cluster_id"].to_numpy().astype(np.int64), vectors.astype(np.float64))
 
     @classmethod
-    def collect(cls, centroids: DataFrame, dimensions: int, max_cells: int = MAX_BROADCAST_CELLS) -> "Centroids":
-        """Fetch rows of `cluster_id` and `centroid`, or raise `ModelTooLargeError`."""
-        table = collect_model(centroids.select("cluster_id", "centroid"), dimensions, max_cells)
-        return cls.from_arrow(table, dimensions)
+    def collect(cls, centroids: DataFrame, dimensions: int) -> "Centroids":
+        """Fetch rows of `cluster_id` and `centroid`."""
+        return cls.from_arrow(centroids.select("cluster_id", "centroid").toArrow(), dimensions)
+
+    def parts(self, overhead: int = 1) -> Iterator["Centroids"]:
+        """The centroids in runs that each fit a broadcast `overhead` times."""
+        step = max(1, MAX_BROADCAST_CELLS // (overhead * self.vectors.shape[1]))
+        for start in range(0, len(self), step):
+            yield Centroids(self.ids[start : start + step], self.vectors[start : start + step])
 
     def to_arrow(self, **per_cluster: np.ndarray | np.generic) -> pa.Table:
         """One row per centroid, with further columns of a vector or value per cluster, or one value for all."""
@@ -62,13 +63,11 @@ class Centroids:
         return spark.createDataFrame(self.to_arrow(**per_cluster))
 
 
-def collect_model(rows: DataFrame, dimensions: int, max_cells: int = MAX_BROADCAST_CELLS) -> pa.Table:
-    """Fetch rows that hold one vector each; stop and raise as soon as they exceed the size limit."""
+def collect_if_small(rows: DataFrame, dimensions: int, max_cells: int = MAX_BROADCAST_CELLS) -> pa.Table | None:
+    """Fetch rows that hold one vector each; stop and give None as soon as they exceed the size limit."""
     max_rows = max_cells // dimensions
     table = rows.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
-        raise ModelTooLargeError(f"More than {max_rows:,} centroids of {dimensions} dimensions")
-    return table
+    return table if table.num_rows <= max_rows else None
 
 
 def by_dimension(rows: DataFrame, vector: str, value: str) -> DataFrame:

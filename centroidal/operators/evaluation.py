@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import nearest, sq_distance_matrix
+from centroidal.functions.numbers import finite
 from centroidal.operators.assign import assign_nearest, assign_to_each, assign_to_stored, map_points
 from centroidal.operators.centroids import (
     MAX_BROADCAST_CELLS,
     Centroids,
-    ModelTooLargeError,
     by_dimension,
-    collect_model,
+    collect_if_small,
+    fits_broadcast,
 )
 from centroidal.operators.relational import first_rows, lookup_join
 from centroidal.session import local_frame
@@ -50,9 +51,8 @@ def assign_to_sets(
 
     All sets share one scan if they can be broadcast together; otherwise each set takes its own.
     """
-    try:
-        stored = collect_model(centroid_sets, dimensions, max_cells)
-    except ModelTooLargeError:
+    stored = collect_if_small(centroid_sets, dimensions, max_cells)
+    if stored is None:
         names = [row.set_name for row in centroid_sets.select("set_name").distinct().toLocalIterator()]
         per_set = (
             assign_to_stored(
@@ -177,9 +177,11 @@ def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
         "variances": grid["variance"].sum(axis=1),
     }
     n_clusters = len(model["ids"])
-    scored = map_points(
-        points, [], dimensions, model, _silhouette, "cluster_id bigint, silhouette double", n_clusters + 1
-    )
+    if fits_broadcast(2 * model["means"].size):
+        columns = "cluster_id bigint, silhouette double"
+        scored = map_points(points, [], dimensions, model, _silhouette, columns, n_clusters + 1)
+    else:
+        scored = _silhouettes_in_parts(points, model)
     mean = F.avg("silhouette") if n_clusters > 1 else F.lit(None).cast("double")
     return scored.groupBy("cluster_id").agg(F.count("*").alias("n_points"), mean.alias("silhouette"))
 
@@ -196,6 +198,25 @@ def _silhouette(points: np.ndarray, model: Mapping[str, np.ndarray]) -> list[np.
     return [model["ids"][labels], np.divide(other - own, larger, out=np.zeros(len(points)), where=defined)]
 
 
+def _silhouettes_in_parts(points: DataFrame, model: Mapping[str, np.ndarray]) -> DataFrame:
+    """`_silhouette` for a model beyond the broadcast limit.
+
+    With its deviation as a further coordinate, a cluster's mean lies as far from a point as its members
+    do on average, so the closest other cluster comes from a nearest-centroid search.
+    """
+    spreads = Centroids(model["ids"], np.column_stack([model["means"], np.sqrt(model["variances"])]))
+    lifted = F.array_append(F.col("features").cast("array<double>"), 0.0).alias("features")
+    rows = assign_nearest(points, Centroids(model["ids"], model["centroids"]), ["features"])
+    rows = assign_nearest(rows.select(F.col("cluster_id").alias("home"), lifted), spreads, ["home", "features"], True)
+    other = F.when(F.col("cluster_id") == F.col("home"), F.col("second_sq_distance")).otherwise(F.col("sq_distance"))
+    rows = rows.select(F.col("home").alias("cluster_id"), "features", other.alias("other"))
+    squares, size = F.zip_with("features", "centroid", lambda x, y: (x - y) * (x - y)), F.col("size")
+    own = F.try_divide(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) * size, size - 1)
+    silhouette = F.zeroifnull(finite(F.try_divide(F.col("other") - own, F.greatest("other", own))))
+    rows = lookup_join(rows, spreads.to_frame(points.sparkSession, size=model["sizes"]), ["cluster_id"])
+    return rows.select("cluster_id", silhouette.alias("silhouette"))
+
+
 def label_recovery(assigned: DataFrame, group: str) -> DataFrame:
     """Per group, how well clusters recover the labels of its labelled points: purity and adjusted Rand index."""
 

@@ -4,11 +4,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.centroids import Centroids
+from centroidal.operators.merged_table import MergedTable, newest_per
 from centroidal.operators.points import with_defects
 from centroidal.operators.relational import latest_per_key
 
@@ -59,6 +60,15 @@ def merge_points(points: DataFrame, events: DataFrame) -> DataFrame:
     return kept.withColumn("outcome", F.lit("kept")).unionByName(changed)
 
 
+def assignment_table(spark: SparkSession, path: str) -> MergedTable:
+    """A table with every point's current assignment, to which an update writes only the points that change."""
+    schema = (
+        "point_id bigint, event_time timestamp, event_id bigint, cluster_id bigint, sq_distance double, "
+        "stored_cluster_id bigint"
+    )
+    return MergedTable(spark, path, schema, newest_per("point_id"), sorted_by=["point_id"])
+
+
 def as_stored_assignments(assigned: DataFrame) -> DataFrame:
     """Assignments of stored points as rows that `merge_assignments` can update: no event has touched them."""
     return assigned.select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centroidal.functions.vectors import DEFAULT_CLUSTER_COUNT
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import PointBlocks
-from centroidal.operators.centroids import Centroids, by_dimension, collect_model
+from centroidal.operators.centroids import Centroids, by_dimension
 from centroidal.operators.lloyd import DOUBLE_PRECISION, SINGLE_PRECISION, Fit, PassRecord, Rules, converge, evaluate
 from centroidal.operators.points import usable_points
 from centroidal.operators.seeding import METHODS, SEED, Draw, choose_starts
@@ -99,10 +99,8 @@ class KMeansModel:
 
     @classmethod
     def load(cls, table: Table) -> "KMeansModel":
-        stored = table.read()
-        dimensions = stored.select("dimensions").first().dimensions
-        rows = collect_model(stored, dimensions).sort_by("cluster_id")
-        centroids = Centroids.from_arrow(rows, dimensions)
+        rows = table.read().toArrow().sort_by("cluster_id")
+        centroids = Centroids.from_arrow(rows, rows["dimensions"][0].as_py())
         return cls(centroids, rows["n_points"].to_numpy(), rows["cost"].to_numpy(), rows["iterations"][0].as_py())
 
 

@@ -1,5 +1,7 @@
 """K-means by Spark MLlib, with its own k-means|| start and stopping tolerance."""
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -7,29 +9,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import cluster_count
-from centroidal.operators.centroids import Centroids, by_dimension, check_broadcast_size
+from centroidal.operators.centroids import Centroids, by_dimension
 from centroidal.operators.lloyd import MAX_PASSES
 from centroidal.operators.seeding import SEED
 
+_PARTITION_CELLS = 1 << 23
+
 
 def mllib_centroids(
-    points: DataFrame, k: int | None = None, max_passes: int = MAX_PASSES, seed: int = SEED
+    points: DataFrame,
+    k: int | None = None,
+    max_passes: int = MAX_PASSES,
+    seed: int = SEED,
+    partitions: int | None = None,
 ) -> tuple[Centroids, int]:
     """Fit usable, labelled points and return the centroids with the number of passes made.
 
-    MLlib's start depends on how the input is split, and it returns fewer than k centroids if there
-    are fewer distinct vectors.
+    MLlib's start depends on how its input is split and ordered, so the points are first dealt into
+    `partitions` by id; by default their number follows from the number of coordinates. MLlib returns
+    fewer than k centroids if there are fewer distinct vectors.
     """
     shape = points.agg(F.count("*"), F.max(F.size("features")), cluster_count(F.count_distinct("label"), k))
     n_points, dimensions, k = shape.collect()[0]
     if k > n_points:
         raise ValueError(f"Cannot form {k} clusters from {n_points} usable points")
-    check_broadcast_size(k * dimensions)
     if k == 1:
         # MLlib refuses a single cluster, whose centroid is simply the mean.
         coordinates = by_dimension(points.select("features"), "features", "value")
         means = coordinates.groupBy("dim").agg(F.avg("value").alias("mean"))
         return Centroids.numbered(means.toArrow().sort_by("dim")["mean"].to_numpy()[None, :]), 1
-    vectors = points.select(array_to_vector(F.col("features")).alias("features"))
+    dealt = points.repartition(partitions or math.ceil(n_points * dimensions / _PARTITION_CELLS), "point_id")
+    vectors = dealt.sortWithinPartitions("point_id").select(array_to_vector(F.col("features")).alias("features"))
     model = KMeans(k=k, maxIter=max_passes, seed=seed).fit(vectors)
     return Centroids.numbered(np.array(model.clusterCenters())), model.summary.numIter

@@ -11,10 +11,14 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import cluster_sums, nearest, sq_distances
+from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import Block, PointBlocks, Request
-from centroidal.operators.centroids import check_broadcast_size
+from centroidal.operators.centroids import Centroids, by_dimension
+from centroidal.sources.paths import Scratch
 
 MAX_PASSES = 20
 
@@ -74,6 +78,8 @@ class Fit:
     any changed shows in `counts` and `sums`, the totals of the last pass: assignments with equal totals
     have equal cost, so they can differ only in ties, and ties always go the same way. How many changed
     is worked out only for a trace, from `previous`, the centroids before the last pass.
+
+    `seconds` is the elapsed time of its passes. Fits that share a scan share its time by their work in it.
     """
 
     centroids: np.ndarray
@@ -148,14 +154,29 @@ def _tally_block(block: Block, arguments: tuple) -> Tally:
     return tally(block.points, *arguments)
 
 
-def _add(left: tuple, right: tuple) -> tuple:
+def add_tallies(left: tuple, right: tuple) -> tuple:
     return tuple(a + b for a, b in zip(left, right))
 
 
+def _tally_in_parts(points: DataFrame, arguments: tuple) -> Tally:
+    """`tally` for centroids that cannot be broadcast at once. Its elapsed time stands for its work."""
+    (centroids, previous, _), started = arguments, time.perf_counter()
+    with Scratch() as scratch:
+        rows = assign_nearest(points, Centroids.numbered(centroids), ["features"], scratch=scratch)
+        rows = rows.select("*", F.col("cluster_id").alias("now"), F.col("sq_distance").alias("cost"))
+        if previous is not None:
+            rows = assign_nearest(rows, Centroids.numbered(previous), ["features", "now", "cost"], scratch=scratch)
+        totals = F.count("*"), F.sum("value"), F.sum("cost"), F.count_if(F.col("cluster_id") != F.col("now"))
+        cells = by_dimension(rows, "features", "value").groupBy("now", "dim").agg(*totals).toArrow()
+    grids = np.zeros((len(totals), *centroids.shape))
+    grids[:, cells["now"].to_numpy(), cells["dim"].to_numpy() - 1] = [total.to_numpy() for total in cells.columns[2:]]
+    counts, _, costs, changed = grids[:, :, 0]
+    return Tally(counts.astype(np.int64), grids[1], costs, int(changed.sum()), time.perf_counter() - started)
+
+
 def _tally_all(blocks: PointBlocks, requests: Sequence[Request]) -> list[Tally]:
     shapes = [request.payload[0].shape for request in requests]
-    check_broadcast_size(sum(k * dimensions for k, dimensions in shapes))
-    totals = blocks.aggregate(requests, _tally_block, _add, sum(8 * k * (dimensions + 2) for k, dimensions in shapes))
+    totals = blocks.answer(requests, shapes, _tally_block, add_tallies, _tally_in_parts)
     return [
         Tally(*total) if total else Tally(np.zeros(k, np.int64), np.zeros((k, dimensions)), np.zeros(k), 0, 0.0)
         for total, (k, dimensions) in zip(totals, shapes)
@@ -168,9 +189,10 @@ def passes(blocks: PointBlocks, fits: Sequence[Fit]) -> Iterator[list[Fit]]:
     while active := [index for index, fit in enumerate(fits) if not fit.finished]:
         started = time.perf_counter()
         totals = _tally_all(blocks, [Request(fits[index].group, fits[index].next_pass()) for index in active])
-        elapsed = time.perf_counter() - started
-        for index, total in zip(active, totals):
-            fits[index] = fits[index].after(total, elapsed)
+        work = np.maximum([total.cpu_seconds for total in totals], 1e-9)
+        shares = (time.perf_counter() - started) * work / work.sum()
+        for index, total, seconds in zip(active, totals, shares.tolist()):
+            fits[index] = fits[index].after(total, seconds)
         yield list(fits)
 
 

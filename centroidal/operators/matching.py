@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from centroidal.functions.geometry import nearest, sq_distances
 from centroidal.operators.blocks import Block, PointBlocks, Request
-from centroidal.operators.centroids import Centroids, check_broadcast_size
+from centroidal.operators.centroids import Centroids
+from centroidal.operators.evaluation import transitions
 
 
 def best_matching(overlap: np.ndarray) -> np.ndarray:
@@ -46,6 +47,13 @@ def _count_overlap(block: Block, pair: tuple) -> tuple:
     return (np.bincount(cells, minlength=k * k).reshape(k, k),)
 
 
+def _count_overlap_in_parts(points: DataFrame, pair: tuple) -> tuple:
+    cells = transitions(points, *map(Centroids.numbered, pair)).toArrow()
+    overlap = np.zeros((len(pair[0]),) * 2, np.int64)
+    overlap[cells["old_cluster_id"].to_numpy(), cells["new_cluster_id"].to_numpy()] = cells["n_points"].to_numpy()
+    return (overlap,)
+
+
 def agreement(blocks: PointBlocks, base: Centroids, others: Mapping[str, Centroids]) -> DataFrame:
     """Match the clusters of each other set one to one with those of `base`, and count points that differ.
 
@@ -53,9 +61,9 @@ def agreement(blocks: PointBlocks, base: Centroids, others: Mapping[str, Centroi
     matched cluster, and `agreement` is the share of all points that the variant clusters alike.
     """
     k = len(base)
-    check_broadcast_size(len(others) * (2 * base.vectors.size + k * k))
+    shapes = [(k, 2 * blocks.dimensions + k)] * len(others)
     requests = [Request(0, (base.vectors, other.vectors)) for other in others.values()]
-    overlaps = blocks.aggregate(requests, _count_overlap, lambda a, b: (a[0] + b[0],), 8 * k * k * len(others))
+    overlaps = blocks.answer(requests, shapes, _count_overlap, lambda a, b: (a[0] + b[0],), _count_overlap_in_parts)
     tables = []
     for (name, other), (overlap,) in zip(others.items(), overlaps):
         matched = best_matching(overlap)

@@ -1,0 +1,111 @@
+"""Tables to which a load or a batch writes only its changes."""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
+
+from centroidal.operators.relational import latest_per_key, lookup_join
+from centroidal.session import local_frame
+from centroidal.sources.paths import SharedPath
+from centroidal.sources.store import Table
+
+# Commits are merged into one when there are this many and the later ones hold a fifth of the bytes, so
+# that a row is rewritten only a few times however long the table lives; or at the latest at the maximum.
+_COMPACT_EVERY = 16
+_MAX_COMMITS = 1024
+
+_MAX_KEY_RANGES = 64
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def newest_per(*keys: str) -> Merge:
+    """The merge rule of an upsert: a key's row from the latest commit wins."""
+    return lambda rows: latest_per_key(rows, keys, ["commit"])
+
+
+def newest_group_per(*keys: str) -> Merge:
+    """The merge rule of a replacement: all of a key's rows from the latest commit that has any win."""
+    return lambda rows: lookup_join(
+        rows, rows.groupBy(*keys).agg(F.max("commit").alias("commit")), [*keys, "commit"], "left_semi"
+    )
+
+
+def drain(batch: DataFrame) -> None:
+    """Run a batch whose output is already written; stateful operators commit only when it is consumed."""
+    batch.write.format("noop").mode("append").save()
+
+
+def _covering_ranges(keys: DataFrame) -> Column:
+    """A filter with a few ranges of the first column that hold all keys. Parquet skips what lies outside."""
+    key = F.col(keys.columns[0])
+    cell = F.shiftright(key, 12) if isinstance(keys.schema[0].dataType, IntegralType) else key
+    ranges = keys.groupBy(cell).agg(F.min(key), F.max(key)).take(_MAX_KEY_RANGES + 1)
+    if len(ranges) > _MAX_KEY_RANGES:
+        ranges = keys.agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (key.between(*bounds[-2:]) for bounds in ranges), key.isNull())
+
+
+class MergedTable:
+    """A table whose readers combine the changes with `merge`.
+
+    Now and then a write stores the merged table instead, in the order `sorted_by`. A read of some keys
+    then touches only the files, old or new, whose range of keys includes them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge, sorted_by: Sequence[str] = ()
+    ):
+        self._table = Table(spark, path)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self._merge = merge
+        self._sorted_by = sorted_by
+
+    def exists(self) -> bool:
+        return bool(self._table.commits())
+
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The merged rows: optionally as they were before a batch, and only those of the keys in `matching`.
+
+        `where` filters the stored rows before they are merged.
+        """
+        commits = self._table.commits(before)
+        if not commits:
+            return local_frame(self._table.spark, [], self._schema)
+        rows = self._table.read_commits(commits)
+        if where is not None:
+            rows = rows.where(where)
+        if matching is not None:
+            rows = lookup_join(rows.where(_covering_ranges(matching)), matching, matching.columns, "left_semi")
+        return (self._merge(rows) if len(commits) > 1 else rows).select(*self._schema.names)
+
+    def _is_due(self) -> bool:
+        folders = self._table.folders()
+        if len(folders) < _COMPACT_EVERY:
+            return False
+        first, *later = (SharedPath(self._table.spark, folder).size() for folder in folders)
+        return 4 * sum(later) >= first or len(folders) >= _MAX_COMMITS
+
+    def write(self, changes: DataFrame, number: int | None = None) -> None:
+        """Commit changes that are already merged among themselves."""
+        changes, compact = changes.select(*self._schema.names), self._is_due()
+        if compact:
+            # Commits are named by digits, so a letter sorts after them all.
+            newest = changes.withColumn("commit", F.lit("new"))
+            changes = self._merge(newest.unionByName(self._table.read_commits(self._table.commits())))
+            changes = changes.select(*self._schema.names)
+            changes = changes.orderBy(*self._sorted_by) if self._sorted_by else changes
+        self._table.write(changes, replace=compact, number=number)
+
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """`write` for a batch of a stream, unless the table already has it."""
+        if self._table.has_commit(batch_id):
+            drain(changes)
+        else:
+            self.write(changes, batch_id)

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 
 from centroidal.functions.geometry import to_matrix
 from centroidal.operators.blocks import PointBlocks
-from centroidal.operators.centroids import Centroids, collect_model
+from centroidal.operators.centroids import Centroids
 from centroidal.operators.kmeans import VARIANTS, Variant, start_fit
 from centroidal.operators.lloyd import Fit, passes
 from centroidal.sources.store import Table
 
 
-def _last_save(state: Table, variant: Variant, dimensions: int) -> tuple[Fit | None, int]:
+def _last_save(state: Table, variant: Variant) -> tuple[Fit | None, int]:
     """The fit as last saved completely, and the attempt that saved it."""
     commits = state.commits()
     if not commits:
         return None, 0
-    saved = collect_model(state.read_commits(commits[-1:]), dimensions).sort_by("cluster_id")
+    saved = state.read_commits(commits[-1:]).toArrow().sort_by("cluster_id")
     fit = Fit(
         centroids=to_matrix(saved["centroid"]),
         rules=variant.rules,
@@ -41,7 +41,7 @@ def continue_fit(
 
     Returns all saves so far: `iteration`, `cluster_id`, `centroid`, and the `attempt` that made the pass.
     """
-    fit, attempt = _last_save(state, variant, blocks.dimensions)
+    fit, attempt = _last_save(state, variant)
     if fit is None:
         fit = start_fit(blocks, k, variant)
     for (latest,) in islice(passes(blocks, [fit]), pass_budget):

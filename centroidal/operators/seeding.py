@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import nearest, sq_distances, uniform_by_id
+from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import Block, PointBlocks, Request
-from centroidal.operators.centroids import check_broadcast_size
-from centroidal.operators.lloyd import evaluate
+from centroidal.operators.centroids import Centroids
+from centroidal.sources.paths import Scratch
 
 SEED = 42
 METHODS = ("first", "random", "plusplus")
@@ -44,87 +47,115 @@ def _lowest(count: int, scores: np.ndarray, ids: np.ndarray, points: np.ndarray)
     return count, scores[kept], ids[kept], points[kept]
 
 
-def _merge_lowest(left: tuple, right: tuple) -> tuple:
-    return _lowest(left[0], *(np.concatenate(pair) for pair in zip(left[1:], right[1:])))
-
-
-def _pick(block: Block, order: tuple) -> tuple:
-    """Pick by id without seeds, uniformly with seeds, and by squared distance to `chosen` if given.
+def _pick(block: Block, count: int, seeds: tuple, weights: np.ndarray | float = 1.0) -> tuple:
+    """Pick by id without seeds, and with seeds at random in proportion to the weights.
 
     Exponential scores divided by a weight give a weighted sample without replacement
     (Efraimidis and Spirakis, 2006).
     """
-    count, seeds, chosen = order
-    scores = -np.log(uniform_by_id(block.ids, *seeds)) if seeds else np.zeros(len(block.ids))
-    if chosen is not None:
-        with np.errstate(divide="ignore", over="ignore"):
-            scores /= sq_distances(block.points, chosen[nearest(block.points, chosen)])
+    with np.errstate(divide="ignore", over="ignore"):
+        scores = -np.log(uniform_by_id(block.ids, *seeds)) / weights if seeds else np.zeros(len(block.ids))
     return _lowest(count, scores, block.ids, block.points)
 
 
-def _opening_order(draw: Draw) -> tuple:
-    return draw.k, () if draw.method == "first" else (draw.seed,), None
+def survey(block: Block, order: tuple) -> tuple:
+    """Pick `count` points, by squared distance to any `chosen` ones; for a count of 0, weigh the chosen."""
+    count, seeds, chosen = order
+    if chosen is None:
+        return _pick(block, count, seeds)
+    labels = nearest(block.points, chosen)
+    if not count:
+        return 0, np.bincount(labels, minlength=len(chosen))
+    return _pick(block, count, seeds, sq_distances(block.points, chosen[labels]))
 
 
-def _spreading_order(draw: Draw, step: int, candidates: Block) -> tuple:
-    return _OVERSAMPLING * draw.k, (draw.seed, step), candidates.points
+def merge_surveys(left: tuple, right: tuple) -> tuple:
+    if not left[0]:
+        return 0, left[1] + right[1]
+    return _lowest(left[0], *(np.concatenate(pair) for pair in zip(left[1:], right[1:])))
 
 
-def _pick_all(blocks: PointBlocks, orders: Sequence[tuple[Draw, tuple]]) -> list[Block]:
-    requests = [Request(draw.group, order) for draw, order in orders]
-    shapes = [(order[0], draw.dimensions) for draw, order in orders]
-    check_broadcast_size(sum(count * width for count, width in shapes))
-    picks = blocks.aggregate(requests, _pick, _merge_lowest, sum(8 * count * (width + 2) for count, width in shapes))
-    return [Block(ids, points.astype(np.float64)) for _, _, ids, points in picks]
+def _pick_weighted(block: Block, order: tuple) -> tuple:
+    """`_pick` among points that carry their weight as a last coordinate."""
+    return _pick(Block(block.ids, block.points[:, :-1]), *order, block.points[:, -1])
 
 
-def choose_starts(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Block]:
-    """The starting points of every draw, in cluster order. All draws share their scans.
+def _survey_in_parts(points: DataFrame, order: tuple) -> tuple:
+    """`survey` for chosen points that cannot be broadcast at once."""
+    count, seeds, chosen = order
+    with Scratch() as scratch:
+        rows = points.withColumn("sq_distance", F.lit(1.0))
+        if chosen is not None:
+            rows = assign_nearest(points, Centroids.numbered(chosen), points.columns, scratch=scratch)
+        if not count:
+            labels, sizes = np.array(rows.groupBy("cluster_id").count().collect()).T
+            return 0, np.bincount(labels, sizes, len(chosen))
+        weighted = F.array_append(F.col("features").cast("array<double>"), F.col("sq_distance"))
+        with PointBlocks(rows.withColumn("features", weighted)) as blocks:
+            size = 8 * count * (blocks.dimensions + 2)
+            return blocks.aggregate([Request(None, (count, seeds))], _pick_weighted, merge_surveys, size)[0]
+
+
+class Seeding(NamedTuple):
+    """The state of one draw between two scans. It ends the same wherever and however those are made.
 
     A k-means++ start follows k-means|| (Bahmani et al., 2012): a few scans gather candidates with a
     chance that grows with their squared distance to the earlier ones, one more weighs each candidate
     by the points nearest to it, and k-means++ then picks among these few.
     """
-    starts = _pick_all(blocks, [(draw, _opening_order(draw)) for draw in draws])
-    spreading = [index for index, draw in enumerate(draws) if draw.method == "plusplus"]
-    gathering, step = spreading, 0
-    while gathering:
-        step += 1
-        orders = [(draws[index], _spreading_order(draws[index], step, starts[index])) for index in gathering]
-        found = dict(zip(gathering, _pick_all(blocks, orders)))
-        for index, more in found.items():
-            starts[index] = _with_new_vectors(starts[index], more)
-        gathering = [
-            index
-            for index, more in found.items()
-            if len(more.ids) and (step < _SAMPLING_STEPS or _count_distinct(starts[index]) < draws[index].k)
-        ]
-    weights = evaluate(
-        blocks, [starts[index].points for index in spreading], [draws[index].group for index in spreading]
-    )
-    for index, total in zip(spreading, weights):
-        starts[index] = _greedy_plusplus(starts[index], total.counts, draws[index])
-    return starts
 
+    draw: Draw
+    ids: np.ndarray | None = None
+    points: np.ndarray | None = None
+    step: int = 0
+    gathering: bool = True
+    finished: bool = False
+
+    def next_scan(self) -> tuple:
+        """The order for `survey`."""
+        draw = self.draw
+        if not self.step:
+            return draw.k, () if draw.method == "first" else (draw.seed,), None
+        return _OVERSAMPLING * draw.k if self.gathering else 0, (draw.seed, self.step), self.points
+
+    def after(self, summary: tuple) -> "Seeding":
+        draw = self.draw
+        if not self.gathering:
+            return Seeding(draw, *_greedy_plusplus(Block(self.ids, self.points), summary[1], draw), finished=True)
+        ids, points = summary[2], summary[3].astype(np.float64)
+        if not self.step:
+            return Seeding(draw, ids, points, step=1, finished=draw.method != "plusplus")
+        # One point per distinct vector, so that a much repeated vector cannot swell the candidates.
+        new = _first_of_each(points)
+        ids, points = np.concatenate([self.ids, ids[new]]), np.concatenate([self.points, points[new]])
+        wants_more = self.step < _SAMPLING_STEPS or len(_first_of_each(points)) < draw.k
+        return Seeding(draw, ids, points, self.step + 1, gathering=bool(len(new)) and wants_more)
+
+
+def _first_of_each(points: np.ndarray) -> np.ndarray:
+    return np.sort(np.unique(points, axis=0, return_index=True)[1])
 
-def _count_distinct(block: Block) -> int:
-    return len(np.unique(block.points, axis=0))
 
-
-def _with_new_vectors(candidates: Block, more: Block) -> Block:
-    """Add one point per distinct vector, so that a much repeated vector cannot swell the candidates."""
-    kept = np.sort(np.unique(more.points, axis=0, return_index=True)[1])
-    return Block(
-        np.concatenate([candidates.ids, more.ids[kept]]), np.concatenate([candidates.points, more.points[kept]])
-    )
+def choose_starts(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Block]:
+    """The starting points of every draw, in cluster order. All draws share their scans."""
+    states = [Seeding(draw) for draw in draws]
+    while active := {index: state for index, state in enumerate(states) if not state.finished}:
+        requests = [Request(state.draw.group, state.next_scan()) for state in active.values()]
+        shapes = [
+            (max(request.payload[0], len(state.ids) if state.step else 0), state.draw.dimensions)
+            for request, state in zip(requests, active.values())
+        ]
+        for index, summary in zip(active, blocks.answer(requests, shapes, survey, merge_surveys, _survey_in_parts)):
+            states[index] = states[index].after(summary)
+    return [Block(state.ids, state.points) for state in states]
 
 
 def choose_start_in_task(block: Block, draw: Draw) -> Block:
-    """The starting points of a group so small that one task holds all of it."""
-    if draw.method == "plusplus":
-        return _greedy_plusplus(block, np.ones(len(block.ids)), draw)
-    _, _, ids, points = _pick(block, _opening_order(draw))
-    return Block(ids, points.astype(np.float64))
+    """The same starting points, for a group so small that one task holds all of it."""
+    state = Seeding(draw)
+    while not state.finished:
+        state = state.after(survey(block, state.next_scan()))
+    return Block(state.ids, state.points)
 
 
 def _greedy_plusplus(block: Block, weights: np.ndarray, draw: Draw) -> Block:

@@ -1,68 +1,83 @@
 """Approximate assignment to a large codebook, by searching only a shortlist of it.
 
-The space is divided into about sqrt(k) cells. Each cell lists the centroids nearest to its centre,
-and a point is compared only with the list of its cell. Both steps are exact searches, so the answer
-depends on the vector alone. The list length is measured on a sample, not guessed: where the codebook
-has no structure to exploit, the lists grow until the search is exhaustive.
+The codebook is divided into cells, and each cell lists all centroids by their distance from its centre.
+Seen from that centre, a point at distance d and a centroid at distance r are sqrt(d² + r² - 2 d r cos)
+apart, so the list is cut where that must exceed the distance to its first centroid. The cosine is taken to
+be at most 4 / sqrt(dimensions), four deviations of a random direction; up to 16 dimensions that is exact.
+The answer depends only on the vector and the codebook. Without structure to exploit, lists just get long.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from centroidal.functions.geometry import nearest, sq_distance_matrix, sq_distances, to_matrix
-from centroidal.functions.numbers import lot
+from centroidal.functions.geometry import nearest, sq_distance_matrix, sq_distances
 from centroidal.operators.assign import assign_nearest, map_points
-from centroidal.operators.centroids import MAX_BROADCAST_CELLS, Centroids, collect_model
+from centroidal.operators.centroids import Centroids
 from centroidal.operators.lloyd import Fit, Rules, converge_in_task
-from centroidal.operators.points import usable_points
-from centroidal.operators.seeding import SEED
+from centroidal.sources.paths import materialize
 
-_CALIBRATION_POINTS = 2000
+_LENGTH_STEP = 64
 
 
-@dataclass(frozen=True)
-class ShortlistIndex:
-    """A codebook, its cell centres and, per cell, the row numbers of the centroids to search."""
+class ShortlistIndex(NamedTuple):
+    """A codebook, its cell centres and, per cell, the centroids' row numbers and distances in rising order."""
 
-    codebook: Centroids
+    ids: np.ndarray
+    vectors: np.ndarray
     centres: np.ndarray
-    shortlists: np.ndarray
+    listed: np.ndarray
+    distances: np.ndarray
 
     @classmethod
-    def build(cls, codebook: Centroids, points: DataFrame, recall: float = 0.99, seed: int = SEED) -> "ShortlistIndex":
-        """Index a codebook so that the share `recall` of a sample of `points` is assigned exactly."""
+    def build(cls, codebook: Centroids) -> "ShortlistIndex":
+        """There are no more cells than dimensions, so the index is at most four times the codebook's size."""
         vectors = codebook.vectors
-        drawn = points.where(lot("point_id", seed) * points.count() < _CALIBRATION_POINTS)
-        sample = collect_model(usable_points(drawn, vectors.shape[1]).select("features"), vectors.shape[1])
-        if not len(codebook) or not sample.num_rows:
-            return cls(codebook, vectors[:1], np.arange(len(codebook))[None, :])
-        spaced = np.linspace(0, len(codebook) - 1, math.isqrt(len(codebook))).astype(int)
+        spaced = np.linspace(0, len(vectors) - 1, min(math.isqrt(len(vectors)), vectors.shape[1])).astype(int)
         centres = converge_in_task(vectors, Fit(vectors[spaced], Rules(max_passes=5))).centroids
-        by_distance = sq_distance_matrix(vectors, centres).T.argsort(axis=1, kind="stable")
-        probes = to_matrix(sample["features"])
-        depths = by_distance.argsort(axis=1)[nearest(probes, centres), nearest(probes, vectors)]
-        length = int(np.quantile(depths, recall, method="higher")) + 1
-        return cls(codebook, centres, np.sort(by_distance[:, :length], axis=1))
-
-    def assign(self, points: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns with a near centroid's `cluster_id` and the true `sq_distance` to it."""
-        vectors = self.codebook.vectors
-        saves_work = 2 * (len(self.centres) + self.shortlists.shape[1]) < len(vectors)
-        if not saves_work or vectors.size + self.centres.size + self.shortlists.size > MAX_BROADCAST_CELLS:
-            return assign_nearest(points, self.codebook, keep)
-        model = (self.codebook.ids, vectors, self.centres, self.shortlists)
-        return map_points(points, keep, vectors.shape[1], model, _search, "cluster_id bigint, sq_distance double")
-
-
-def _search(points: np.ndarray, model: tuple) -> list[np.ndarray]:
-    ids, vectors, centres, shortlists = model
-    cells = nearest(points, centres)
-    labels = np.empty(len(points), dtype=np.intp)
-    for cell in np.unique(cells):
-        members = np.flatnonzero(cells == cell)
-        labels[members] = shortlists[cell][nearest(points[members], vectors[shortlists[cell]])]
-    return [ids[labels], sq_distances(points, vectors[labels])]
+        distances = np.sqrt(sq_distance_matrix(vectors, centres).T)
+        return cls(codebook.ids, vectors, centres, distances.argsort(axis=1), np.sort(distances, axis=1))
+
+    def list_lengths(self, points: np.ndarray, cell: int) -> np.ndarray:
+        """How far down a cell's list each point must look, rounded up so that many points share a search."""
+        to_centre = sq_distances(points, self.centres[cell])
+        to_first = sq_distances(points, self.vectors[self.listed[cell, 0]])
+        along = min(1, 4 / math.sqrt(points.shape[1])) * np.sqrt(to_centre)
+        reach = (1 + 1e-9) * (along + np.sqrt(along**2 + np.maximum(to_first - to_centre, 0)))
+        return (np.searchsorted(self.distances[cell], reach, "right") // _LENGTH_STEP + 1) * _LENGTH_STEP
+
+    def search(self, points: np.ndarray) -> list[np.ndarray]:
+        cells, labels = nearest(points, self.centres), np.empty(len(points), dtype=np.intp)
+        for cell in np.unique(cells):
+            members = np.flatnonzero(cells == cell)
+            lengths = self.list_lengths(points[members], cell)
+            for length in np.unique(lengths):
+                rows, shortlist = members[lengths == length], np.sort(self.listed[cell, :length])
+                labels[rows] = shortlist[nearest(points[rows], self.vectors[shortlist])]
+        return [self.ids[labels], sq_distances(points, self.vectors[labels])]
+
+
+def _search(points: np.ndarray, index: tuple) -> list[np.ndarray]:
+    return ShortlistIndex(*index).search(points)
+
+
+def assign_by_shortlist(points: DataFrame, codebook: Centroids, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns with a near centroid's `cluster_id` and the true `sq_distance` to it.
+
+    Every part of the codebook that fits a broadcast with its index takes one scan of the points.
+    """
+    if not len(codebook):
+        return assign_nearest(points, codebook, keep)
+    *earlier, last = codebook.parts(overhead=4)
+    rows = points.withColumn("best", F.lit(None).cast("struct<sq_distance: double, cluster_id: bigint>"))
+    for part in [*earlier, last]:
+        carried = list(dict.fromkeys(keep if part is last else [*keep, "features"]))
+        index, columns = tuple(ShortlistIndex.build(part)), "cluster_id bigint, sq_distance double"
+        found = map_points(rows, [*carried, "best"], part.vectors.shape[1], index, _search, columns)
+        rows = found.select(*carried, F.least("best", F.struct("sq_distance", "cluster_id")).alias("best"))
+        rows = rows if part is last else materialize(rows)
+    return rows.select(*keep, "best.cluster_id", "best.sq_distance")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from centroidal.functions.geometry import to_matrix
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import PointBlocks
-from centroidal.operators.centroids import Centroids, by_dimension, collect_model
+from centroidal.operators.centroids import Centroids, by_dimension
 from centroidal.operators.evaluation import cluster_extents
 from centroidal.operators.feed import score_events
 from centroidal.operators.incremental import minibatch_fit, sample_fit
@@ -63,7 +63,8 @@ def kmeans_assignments(
     Rows with unusable features stay in the result, without a cluster.
     """
     assigned = _fit(spark, data_dir, k, max_passes).assign(read_table(spark, data_dir, "points"))
-    return output_table(spark, output_dir, "assignments").replace(assigned, partition_by=["cluster_id"])
+    by_cluster = assigned.hint("rebalance", "cluster_id")
+    return output_table(spark, output_dir, "assignments").replace(by_cluster, partition_by=["cluster_id"])
 
 
 def kmeans_history(spark: SparkSession, data_dir: str, k: int | None = None, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -105,11 +106,16 @@ def kmeans_plusplus(
 
 
 def kmeans_mllib(
-    spark: SparkSession, data_dir: str, k: int | None = None, max_passes: int = MAX_PASSES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    k: int | None = None,
+    max_passes: int = MAX_PASSES,
+    seed: int = SEED,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fit `points` with Spark MLlib's own k-means, as an off-the-shelf yardstick for the other fits."""
-    points = points_to_fit(spark, data_dir)
-    centroids, iterations = mllib_centroids(points, k, max_passes, seed)
+    points = stored_points(spark, data_dir)
+    centroids, iterations = mllib_centroids(points, k, max_passes, seed, partitions)
     return _measured_on(points, centroids).withColumn("iterations", F.lit(iterations))
 
 
@@ -218,7 +224,7 @@ def kmeans_lineitem(spark: SparkSession, data_dir: str, k: int | None = None) ->
     points = usable_points(rows, len(_LINEITEM_FEATURES))
     with PointBlocks(spread(points.select("features"), VECTOR_TASK_BYTES)) as blocks:
         ordered = points.orderBy("l_orderkey", F.col("l_linenumber").asc_nulls_last(), "features")
-        first = collect_model(ordered.select("features").limit(choose_k(blocks, k)), len(_LINEITEM_FEATURES))
+        first = ordered.select("features").limit(choose_k(blocks, k)).toArrow()
         model = refine(blocks, Centroids.numbered(to_matrix(first["features"])), UNTIL_ASSIGNMENTS_SETTLE)
     measures = (F.col("centroid")[index].alias(name) for index, name in enumerate(_LINEITEM_FEATURES))
     return model.clusters(spark).select("cluster_id", "n_points", *measures)

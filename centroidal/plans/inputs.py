@@ -30,7 +30,7 @@ def centroid_set(spark: SparkSession, data_dir: str, set_name: str) -> DataFrame
 
 
 def load_centroids(spark: SparkSession, data_dir: str, set_name: str) -> Centroids:
-    """One stored set as a model, checked against the broadcast limit."""
+    """One stored set as a model."""
     return Centroids.collect(centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS)
 
 

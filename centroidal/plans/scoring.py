@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from centroidal.operators import evaluation
 from centroidal.operators.assign import assign_to_stored, distances_to_all
-from centroidal.operators.feed import EVENT_ORDER, as_stored_assignments, merge_assignments
+from centroidal.operators.feed import EVENT_ORDER, as_stored_assignments, assignment_table, merge_assignments
 from centroidal.operators.lloyd import DOUBLE_PRECISION
 from centroidal.operators.points import usable_points
-from centroidal.operators.shortlist import ShortlistIndex
+from centroidal.operators.shortlist import assign_by_shortlist
 from centroidal.plans.inputs import centroid_set, centroid_sets, load_centroids, stored_points
+from centroidal.sources.paths import output_folder
 from centroidal.sources.store import output_table
 from centroidal.sources.tables import VECTOR_DIMENSIONS, read_table
 
@@ -44,13 +45,10 @@ def assign_codebook(spark: SparkSession, data_dir: str, set_name: str = "codeboo
     return _with_distance(_assigned(spark, data_dir, set_name, "point_id"))
 
 
-def assign_codebook_approx(
-    spark: SparkSession, data_dir: str, set_name: str = "codebook", recall: float = 0.99
-) -> DataFrame:
-    """Assign every point to a near entry of a large codebook, the nearest for about the share `recall`."""
+def assign_codebook_approx(spark: SparkSession, data_dir: str, set_name: str = "codebook") -> DataFrame:
+    """Assign every point to a large codebook by comparing it only with a shortlist of the entries."""
     codebook = load_centroids(spark, data_dir, set_name)
-    index = ShortlistIndex.build(codebook, read_table(spark, data_dir, "points"), recall)
-    return _with_distance(index.assign(stored_points(spark, data_dir), ["point_id"]))
+    return _with_distance(assign_by_shortlist(stored_points(spark, data_dir), codebook, ["point_id"]))
 
 
 def centroid_distances(spark: SparkSession, data_dir: str, set_name: str = "serving") -> DataFrame:
@@ -109,19 +107,22 @@ def assignments_upsert(
 ) -> DataFrame:
     """Bring the table `current_assignments` up to date with `point_feed`, and list what that changes.
 
-    The first run fills the table from `points`. A row is only ever replaced by a newer event, so
-    merging a feed again changes nothing.
+    The first run fills the table from `points`; after that only changed points are written. A row is only
+    ever replaced by a newer event, so merging a feed again changes nothing.
     """
-    table = output_table(spark, output_dir, "current_assignments")
-    if not table.commits():
-        table.replace(as_stored_assignments(_assigned(spark, data_dir, set_name, "point_id")))
+    table = assignment_table(spark, f"{output_folder(spark, output_dir)}/current_assignments")
+    if not table.exists():
+        table.write(as_stored_assignments(_assigned(spark, data_dir, set_name, "point_id")))
     events = usable_points(read_table(spark, data_dir, "point_feed"), VECTOR_DIMENSIONS)
     scored = assign_to_stored(
         events, centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS, ["point_id", *EVENT_ORDER]
     )
-    merged = table.replace(merge_assignments(table.read(), scored))
+    stored = table.read(matching=read_table(spark, data_dir, "point_feed").select("point_id").distinct())
+    version = ["point_id", "event_id"]
+    merged = merge_assignments(stored, scored).where(F.col("event_id").isNotNull())
+    table.write(merged.join(stored.select(*version), version, "left_anti"))
     old, new = F.col("stored_cluster_id"), F.col("cluster_id")
-    return merged.where(F.col("event_id").isNotNull()).select(
+    return table.read(where=F.col("event_id").isNotNull()).select(
         "point_id",
         old.alias("old_cluster_id"),
         new.alias("new_cluster_id"),

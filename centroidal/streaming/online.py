@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import to_matrix
 from centroidal.operators.blocks import PointBlocks
-from centroidal.operators.centroids import Centroids, by_dimension, collect_model
+from centroidal.operators.centroids import Centroids, by_dimension
 from centroidal.operators.feed import distinct_events
 from centroidal.operators.incremental import RunningMeans
 from centroidal.operators.points import usable_points
@@ -30,7 +30,7 @@ def _restore(saves: Table, start: Centroids, is_valid: Column) -> tuple[RunningM
         rows = saves.read_commits(commits).where(is_valid)
         last = rows.agg(F.max(F.struct("day", "commit"))).collect()[0][0]
         if last:
-            saved = collect_model(rows.where(F.col("commit") == last.commit), VECTOR_DIMENSIONS).sort_by("cluster_id")
+            saved = rows.where(F.col("commit") == last.commit).toArrow().sort_by("cluster_id")
             centroids = Centroids.from_arrow(saved, VECTOR_DIMENSIONS)
             return RunningMeans(centroids, saved["n_events"].to_numpy(), to_matrix(saved["sums"])), last.day
     return RunningMeans.starting_at(start), None
@@ -42,12 +42,14 @@ def stream_online_kmeans(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     set_name: str = "serving",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Let a stored centroid set learn from the feed, taking each UTC day of arrival as one step.
 
     A step assigns the day's events to the centroids as they stood before it, and then makes each
     centroid the mean of all its events so far. The state is saved after every step. Batches need not
-    end with a day: learning goes back to the save before the earliest day that a batch adds to.
+    end with a day: learning goes back to the save before the earliest day that a batch adds to, and
+    reads only the events from that day on.
     """
     folder = stream_folder(spark, output_dir, "online_kmeans")
     start = load_centroids(spark, data_dir, set_name)
@@ -55,7 +57,7 @@ def stream_online_kmeans(
     day = F.col("day")
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        first_day = append_batch(events, batch, batch_id).agg(F.min(day)).collect()[0][0]
+        first_day = append_batch(events, batch, batch_id, ["day"]).agg(F.min(day)).collect()[0][0]
         if first_day is None:
             return
         state, last_day = _restore(saves, start, (day < first_day) | (F.col("batch_id") == batch_id))
@@ -67,7 +69,8 @@ def stream_online_kmeans(
 
     feed = usable_points(stream_table(spark, data_dir, "point_feed", files_per_batch), VECTOR_DIMENSIONS)
     arrival_day = F.floor(F.unix_seconds("arrived_at") / _SECONDS_PER_DAY).cast("int").alias("day")
-    run_stream(distinct_events(feed.select("event_id", arrival_day, "features")), folder, learn)
+    arrivals = distinct_events(feed.select("event_id", arrival_day, "features"))
+    run_stream(arrivals, folder, learn, state_partitions=state_partitions)
     state, _ = _restore(saves, start, F.lit(True))
     learned = state.centroids.to_frame(spark, n_events=state.counts)
     return by_dimension(learned, "centroid", "coord").select("cluster_id", "dim", "coord", "n_events")

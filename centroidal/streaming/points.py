@@ -1,5 +1,7 @@
 """Streaming jobs on arriving point files and on the point feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from centroidal.functions.vectors import cluster_count
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.centroids import by_dimension
 from centroidal.operators.feed import EVENT_ORDER, distinct_events, newest_events, score_events
+from centroidal.operators.merged_table import MergedTable, newest_per
 from centroidal.operators.points import usable_points
+from centroidal.operators.relational import broadcast_if_small
 from centroidal.plans.inputs import load_centroids
-from centroidal.sources.paths import materialize
+from centroidal.sources.paths import Scratch
 from centroidal.sources.point_csv import parse_headerless
 from centroidal.sources.store import Table, accepted, with_disposition
 from centroidal.sources.tables import TEXT_TASK_BYTES, VECTOR_DIMENSIONS, stream_table
-from centroidal.streaming.runner import MergedTable, append_batch, newest_per, run_stream, stream_folder
+from centroidal.streaming.runner import append_batch, run_stream, stream_folder
 
 _TALLY_SCHEMA = (
     "file_name string, label double, n_points bigint, n_rejected bigint, min_dimensions int, max_dimensions int"
@@ -48,7 +52,9 @@ def stream_point_file_ingest(
     folder = stream_folder(spark, output_dir, "point_file_ingest")
     lines = Table(spark, f"{folder}/lines")
     per_label = ("file_name", "label")
-    tallies = MergedTable(spark, f"{folder}/tallies", _TALLY_SCHEMA, lambda rows: _add_tallies(rows, *per_label))
+    tallies = MergedTable(
+        spark, f"{folder}/tallies", _TALLY_SCHEMA, lambda rows: _add_tallies(rows, *per_label), sorted_by=per_label
+    )
     profiles = MergedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, newest_per("file_name"))
     is_data = (F.col("line_no") != 1) & (F.col("line") != "")
 
@@ -79,13 +85,15 @@ def stream_assign(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     set_name: str = "serving",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Score arriving events against a stored centroid set, each exactly once; unusable ones are quarantined."""
     folder = stream_folder(spark, output_dir, "assign")
     table = Table(spark, f"{folder}/assignments")
     feed = stream_table(spark, data_dir, "point_feed", files_per_batch)
     scored = with_disposition(score_events(feed, load_centroids(spark, data_dir, set_name)))
-    run_stream(scored, folder, lambda batch, batch_id: append_batch(table, batch, batch_id, ["disposition"]))
+    append = partial(append_batch, table, partition_by=["disposition"])
+    run_stream(scored, folder, append, state_partitions=state_partitions)
     return accepted(table.read(scored.schema)).drop("rejected_features")
 
 
@@ -105,7 +113,7 @@ def stream_cluster_means(
     folder = stream_folder(spark, output_dir, "cluster_means")
     centroids = load_centroids(spark, data_dir, set_name)
     feed = usable_points(stream_table(spark, data_dir, "point_feed", files_per_batch), VECTOR_DIMENSIONS)
-    points = MergedTable(spark, f"{folder}/points", _POINT_SCHEMA, newest_per("point_id"))
+    points = MergedTable(spark, f"{folder}/points", _POINT_SCHEMA, newest_per("point_id"), sorted_by=["point_id"])
     means = Table(spark, f"{folder}/means")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -114,9 +122,10 @@ def stream_cluster_means(
         known = points.read(before=batch_id, matching=batch.select("point_id").distinct())
         paired = newest_events(batch).join(known.select("point_id", F.struct("*").alias("old")), "point_id", "left")
         newer = paired.where(F.struct(*EVENT_ORDER) > F.struct(*(f"old.{name}" for name in EVENT_ORDER)))
-        winners = materialize(assign_nearest(newer, centroids, newer.columns))
-        points.write_batch(winners, batch_id)
-        means.write(_updated_means(means.read(_MEANS_SCHEMA), winners), replace=True, number=batch_id)
+        with Scratch() as scratch:
+            winners = scratch.write(assign_nearest(newer, centroids, newer.columns, scratch=scratch))
+            points.write_batch(winners, batch_id)
+            means.write(_updated_means(means.read(_MEANS_SCHEMA), winners), replace=True, number=batch_id)
 
     run_stream(feed.select("point_id", *EVENT_ORDER, "features"), folder, update)
     stored = by_dimension(centroids.to_frame(spark), "centroid", "stored")
@@ -162,6 +171,7 @@ def stream_cluster_drift(
     files_per_batch: int | None = None,
     set_name: str = "serving",
     window: str = "6 hours",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Watch, per window of event time, how far the mean of each cluster's events lies from its centroid.
 
@@ -184,8 +194,9 @@ def stream_cluster_drift(
         )
         windows.write_batch(_add_windows(by_dimension(placed, "features", "total")), batch_id)
 
-    run_stream(events, folder, update)
-    stored = F.broadcast(by_dimension(centroids.to_frame(spark), "centroid", "stored"))
+    run_stream(events, folder, update, state_partitions=state_partitions)
+    stored = by_dimension(centroids.to_frame(spark), "centroid", "stored")
+    stored = broadcast_if_small(stored, row_bytes=32, rows=centroids.vectors.size)
     offset = F.col("total") / F.col("n_events") - F.col("stored")
     return (
         windows.read()

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators import telemetry
+from centroidal.operators.merged_table import MergedTable
 from centroidal.sources.tables import stream_table
-from centroidal.streaming.runner import MergedTable, run_stream, stream_folder
+from centroidal.streaming.runner import run_stream, stream_folder
 
 _BITMAP_SCHEMA = "run_id bigint, word bigint, bits bigint"
 _TOTALS = ("n_lines", "n_cpu", "n_gpu", "n_package", "sum_cpu", "sum_gpu", "sum_package")
@@ -32,7 +33,7 @@ def _summarize_new_lines(
     lines: DataFrame, folder: str, results: MergedTable, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Run the stream, merging into `results` what `summarize` makes of the lines that no earlier batch had."""
-    seen = MergedTable(lines.sparkSession, f"{folder}/seen_lines", _BITMAP_SCHEMA, _merge_bitmaps)
+    seen = MergedTable(lines.sparkSession, f"{folder}/seen_lines", _BITMAP_SCHEMA, _merge_bitmaps, ["run_id", "word"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         bitmaps = telemetry.line_bitmaps(batch)

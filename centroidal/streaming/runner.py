@@ -3,11 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from centroidal.operators.relational import latest_per_key, lookup_join
-from centroidal.session import core_count, local_frame, temporary_settings
+from centroidal.operators.merged_table import MergedTable, drain, newest_per
+from centroidal.session import core_count, temporary_settings
 from centroidal.sources.paths import output_folder
 from centroidal.sources.store import Table
 
@@ -18,8 +16,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_COMPACT_EVERY = 16
-
 
 def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """The folder for one streaming job's checkpoint and tables."""
@@ -27,15 +23,23 @@ def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
 
 
 def run_stream(
-    stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], object], mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    on_batch: Callable[[DataFrame, int], object],
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Hand all unprocessed input to `on_batch`, which must tolerate being given a batch again.
 
-    State settings that the session already has take precedence over the library's.
+    State settings that the session already has take precedence over the library's. The first start
+    fixes the number of `state_partitions` for good: by default the session's shuffle partitions if it sets
+    them, else the number of cores.
     """
     spark = stream.sparkSession
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(core_count(spark))}
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if state_partitions:
+        unset["spark.sql.shuffle.partitions"] = str(state_partitions)
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
     with temporary_settings(spark, unset):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
@@ -45,61 +49,14 @@ def run_stream(
         query.stop()
 
 
-def _drain(batch: DataFrame) -> None:
-    """Run a batch whose output is already written; stateful operators commit only when it is consumed."""
-    batch.write.format("noop").mode("append").save()
-
-
 def append_batch(table: Table, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a batch unless the table already has it, and return its rows as written."""
     if not table.has_commit(batch_id):
         return table.write(rows, replace=False, partition_by=partition_by, number=batch_id)
-    _drain(rows)
+    drain(rows)
     return table.read_commits([commit for commit in table.commits() if commit.number == batch_id]).drop("commit")
 
 
-def newest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """The merge rule of an upsert: a key's row from the latest batch wins."""
-    return lambda rows: latest_per_key(rows, keys, ["commit"])
-
-
-class MergedTable:
-    """A table with one row per key to which each batch writes only its changes.
-
-    Readers combine the changes with `merge`. Every so often a batch writes the merged table instead,
-    so that a read never has more than a few commits to merge.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
-    ):
-        self._table = Table(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self._merge = merge
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The merged rows: optionally as they were before a batch, and only those of the keys in `matching`."""
-        commits = self._table.commits(before)
-        if not commits:
-            return local_frame(self._table.spark, [], self._schema)
-        rows = self._table.read_commits(commits)
-        if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi")
-        return (self._merge(rows) if len(commits) > 1 else rows).select(*self._schema.names)
-
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Commit one row per changed key, unless the table already has this batch."""
-        if self._table.has_commit(batch_id):
-            _drain(changes)
-            return
-        commits = self._table.commits()
-        compact = len(commits) >= _COMPACT_EVERY
-        if compact:
-            newest = changes.select(*self._schema.names, F.lit(f"{batch_id:010d}").alias("commit"))
-            changes = self._merge(newest.unionByName(self._table.read_commits(commits)))
-        self._table.write(changes.select(*self._schema.names), replace=compact, number=batch_id)
-
-
 def upsert_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Run a streaming aggregation, upserting the groups that each batch changes, and return all groups."""
     table = MergedTable(aggregate.sparkSession, f"{folder}/results", aggregate.schema, newest_per(*keys))

@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from centroidal.operators import blocks as blocks_module
-from centroidal.operators import centroids as centroids_module
 from centroidal.operators.blocks import PointBlocks
-from centroidal.operators.centroids import ModelTooLargeError
 from centroidal.operators.kmeans import VARIANTS, KMeansModel, Variant, kmeans
+from centroidal.operators.library_fit import mllib_centroids
 from centroidal.operators.lloyd import Fit, Rules, converge, passes
 from centroidal.operators.resumable import continue_fit
 from centroidal.plans import fitting
@@ -68,10 +67,10 @@ def test_integer_features_and_text_labels(spark):
     assert model.assign(many.coalesce(1), keep=[]).agg(F.sum("cluster_id")).first()[0] == 16_000
 
 
-def test_model_beyond_the_broadcast_limit_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(centroids_module, "MAX_BROADCAST_CELLS", 3)
-    with pytest.raises(ModelTooLargeError):
-        kmeans(frame_of(spark, np.eye(2)), 2, k=2)
+def test_library_fit_does_not_depend_on_the_split(spark, small_data):
+    points = stored_points(spark, small_data)
+    whole, split = (mllib_centroids(rows, max_passes=2, partitions=3)[0] for rows in (points, points.repartition(4)))
+    np.testing.assert_allclose(whole.vectors, split.vectors, atol=1e-9)
 
 
 @pytest.mark.parametrize("name", VARIANTS)

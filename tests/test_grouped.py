@@ -1,12 +1,14 @@
 """Per-group fits give the same models on either route, however uneven the groups are."""
 
 import math
+import time
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from centroidal.operators import sharded_fit
 from centroidal.operators.grouped import assign_groups, fit_groups, starting_points
 from centroidal.operators.kmeans import VARIANTS
 from centroidal.operators.points import group_shapes
@@ -62,9 +64,8 @@ def test_both_routes_fit_what_brute_force_fits(points, vectors, name):
         assert [row["n_points"] for row in clusters] == brute_force.sizes_and_costs(vectors[group], centroids)[0]
         if name == "plusplus":
             assert sorted(index % len(start) for index in start) == list(range(len(start)))
-        else:
-            assert start == [row["start_id"] for row in in_tasks[group]]
-            assert clusters[0]["iterations"] == in_tasks[group][0]["iterations"]
+        assert start == [row["start_id"] for row in in_tasks[group]]
+        assert clusters[0]["iterations"] == in_tasks[group][0]["iterations"]
 
 
 def test_a_group_with_a_third_of_the_points_is_sharded_although_it_would_fit_a_task(spark):
@@ -76,10 +77,26 @@ def test_a_group_with_a_third_of_the_points_is_sharded_although_it_would_fit_a_t
     assert {(row.name == "hot", row.tasks, row.cost) for row in clusters} == {(True, 4, 0.0), (False, 1, 0.0)}
 
 
-def test_large_groups_beyond_one_broadcast_are_fitted_in_waves(points):
+def test_models_beyond_one_broadcast_stay_a_table_and_share_every_step(points, monkeypatch):
     shapes, timings = materialize(group_shapes(points, "name")), ("seconds", "cpu_seconds", "tasks")
-    in_waves = fit_groups(points, shapes, "name", max_task_cells=500, max_wave_cells=20)
-    assert_same_rows(in_waves.drop(*timings), fit_groups(points, shapes, "name").drop(*timings))
+    variant, step, stages = VARIANTS["plusplus"].limited_to(2), sharded_fit._step, []
+    monkeypatch.setattr(sharded_fit, "_FAN_IN", 8)
+    monkeypatch.setattr(sharded_fit, "_step", lambda *arguments: stages.append(arguments[2]) or step(*arguments))
+    joined = fit_groups(points, shapes, "name", variant, parallelism=3, max_task_cells=500, max_model_cells=20)
+    assert_same_rows(joined.drop(*timings), fit_groups(points, shapes, "name", variant).drop(*timings))
+    assert stages == [0] * 5 + [1, 1, 2] and joined.where("seconds <= 0").isEmpty()
+
+
+def test_large_groups_get_their_own_time_and_the_tasks_that_were_asked_for(spark):
+    key = F.col("id")
+    name = F.when(key % 100 == 0, "cheap").otherwise("costly").alias("name")
+    features = F.array(*(F.hash(key, F.lit(dim)).cast("double") for dim in range(8))).alias("features")
+    rows = spark.range(100_000).select(name, key.alias("point_id"), features, (key % 9).alias("label"))
+    shapes, started = materialize(group_shapes(rows, "name")), time.perf_counter()
+    clusters = fit_groups(rows, shapes, "name", VARIANTS["baseline"].limited_to(3), 1, max_task_cells=500).collect()
+    seconds = {row.name: row.seconds for row in clusters}
+    assert 0 < 3 * seconds["cheap"] < seconds["costly"] and sum(seconds.values()) < time.perf_counter() - started
+    assert {row.tasks for row in clusters} == {1}
 
 
 def test_assignment_shards_a_large_group(points, vectors):

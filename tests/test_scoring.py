@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from centroidal.functions.geometry import nearest
 from centroidal.operators.assign import assign_to_stored
 from centroidal.operators.centroids import Centroids
 from centroidal.operators.evaluation import assign_to_sets, cluster_extents
+from centroidal.operators.feed import assignment_table
 from centroidal.operators.shortlist import ShortlistIndex
 from centroidal.plans import scoring
 from centroidal.plans.inputs import centroid_set, centroid_sets, load_centroids, stored_points
-from centroidal.session import local_frame
 from centroidal.sources.store import Table
 from tests import brute_force, odd_tables
 from tests.support import SQL, assert_matches_sql, assert_same_rows, rows_of, run_sql, write_table
@@ -51,11 +52,14 @@ def test_approximate_assignment_is_nearly_always_exact(spark, any_data):
 
 
 def test_shortlists_are_short_for_clustered_data_and_long_for_noise(spark, medium_data):
-    clustered = ShortlistIndex.build(load_centroids(spark, medium_data, "codebook"), stored_points(spark, medium_data))
+    def mean_length(codebook: Centroids, points: np.ndarray) -> float:
+        index = ShortlistIndex.build(codebook)
+        assert np.mean(index.search(points)[0] == codebook.ids[nearest(points, codebook.vectors)]) > 0.99
+        return np.mean([index.list_lengths(x[None], cell) for x, cell in zip(points, nearest(points, index.centres))])
+
+    clustered = mean_length(load_centroids(spark, medium_data, "codebook"), brute_force.stored_points(medium_data)[1])
     noise = np.random.default_rng(0).normal(size=(1524, 64))
-    points = local_frame(spark, list(enumerate(noise[1024:].tolist())), "point_id bigint, features array<double>")
-    unstructured = ShortlistIndex.build(Centroids.numbered(noise[:1024]), points)
-    assert clustered.shortlists.shape[1] < 256 < unstructured.shortlists.shape[1]
+    assert clustered < 256 < mean_length(Centroids.numbered(noise[:1024]), noise[1024:])
 
 
 def test_distance_quantiles(spark, any_data):
@@ -77,7 +81,9 @@ def test_merging_a_feed_in_any_parts_or_twice_gives_the_same_assignments(spark,
         write_table(tmp_path / name, "centroid_sets", odd_tables.centroid_sets())
         changes = scoring.assignments_upsert(spark, str(tmp_path / name), str(tmp_path / "out"))
     assert_same_rows(changes, run_sql(SQL["assignments_upsert"], odd_data))
-    table = Table(spark, tmp_path / "out" / "current_assignments").read()
+    last_written = Table(spark, tmp_path / "out" / "current_assignments").folders()[-1]
+    assert spark.read.parquet(last_written).isEmpty()
+    table = assignment_table(spark, str(tmp_path / "out" / "current_assignments")).read()
     expected_ids = {*brute_force.stored_points(odd_data)[0], *(row["point_id"] for row in rows_of(changes))}
     assert sorted(row.point_id for row in table.collect()) == sorted(expected_ids)
 

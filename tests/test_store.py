@@ -5,7 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.sources.paths import shared_root
+from centroidal.operators.merged_table import MergedTable, newest_per
+from centroidal.session import temporary_settings
+from centroidal.sources.paths import Scratch, SharedPath, shared_root
 from centroidal.sources.store import Table
 
 
@@ -49,3 +51,32 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
     assert shared_root(configured) == "hdfs:///work"
+
+
+def test_reading_a_few_keys_skips_the_rest_of_a_long_history(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = MergedTable(session, str(tmp_path), "id bigint, version int", newest_per("id"))
+    table.write(session.range(200_000, numPartitions=20).withColumn("version", F.lit(1)))
+    table.write(session.range(199_999, 200_001).withColumn("version", F.lit(2)))
+    found = table.read(matching=session.range(5, 200_000, 199_994))
+    assert sorted(found.collect()) == [(5, 1), (199_999, 2)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.longMetric("numOutputRows").value() <= 20_002
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with Scratch() as scratch:
+        file = SharedPath(spark, scratch.write(spark.range(3)).inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
+def test_overlapping_temporary_settings_are_restored(spark):
+    name = "spark.sql.cbo.joinReorder.dp.threshold"
+    first, second = (temporary_settings(spark, {name: "7"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None

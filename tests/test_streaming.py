@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from centroidal.catalog import JOBS
+from centroidal.operators import merged_table
 from centroidal.operators.feed import distinct_events
 from centroidal.plans.inputs import load_centroids
 from centroidal.sources.paths import SharedPath
 from centroidal.sources.store import Table, quarantined
 from centroidal.sources.tables import stream_table
-from centroidal.streaming import runner
 from centroidal.streaming.online import stream_online_kmeans
 from tests import brute_force, odd_tables
 from tests.support import SQL, assert_same_rows, run_sql, table_rows, write_table
@@ -71,7 +71,7 @@ def test_stopped_and_restarted_stream_in_many_batches(spark, odd_data, tmp_path,
     rows = [build()[index] for index in np.random.default_rng(4).permutation(len(build()))]
     data_dir = tmp_path / "data"
     write_table(data_dir, "centroid_sets", odd_tables.centroid_sets())
-    monkeypatch.setattr(runner, "_COMPACT_EVERY", 2)
+    monkeypatch.setattr(merged_table, "_COMPACT_EVERY", 2)
 
     def run():
         return JOBS[name](spark, str(data_dir), str(tmp_path / "out"), files_per_batch=1)
