@@ -23,7 +23,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     if annotation is bool:
         settings = {"action": "store_true"}
     elif typing.get_origin(annotation) is Sequence:
-        settings = {"nargs": "+"}
+        settings = {"nargs": "+", "type": typing.get_args(annotation)[0]}
     else:
         settings = {"type": (typing.get_args(annotation) or [annotation])[0]}
     if parameter.default is inspect.Parameter.empty:

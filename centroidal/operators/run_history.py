@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from centroidal.operators.merged_table import MergedTable, newest_group_per
 from centroidal.operators.relational import latest_per_key, lookup_join, ordered_slices
 from centroidal.operators.run_records import RUN_ORDER, distinct_runs
 from centroidal.sources.store import Table
@@ -40,16 +41,18 @@ def with_earlier_times(runs: DataFrame, series: Sequence[str]) -> DataFrame:
     return joined.withColumns(earlier).drop("_slice", "_position", "last", "best")
 
 
-def load_sweeps(results: Table, runs: DataFrame) -> DataFrame:
-    """Merge runs into a results table and return the runs of each host's current sweep per version.
+def load_sweeps(folder: str, runs: DataFrame) -> DataFrame:
+    """Merge runs into the table `current` of a folder, and return the runs of each host's current sweep per version.
 
-    The current sweep is that of the latest run. Replaced runs move to a partition of their own rather
-    than being dropped: a late run can make their sweep current again, and the outcome must not depend
-    on the order of the loads. Loading runs a second time changes nothing.
+    The current sweep is that of the latest run. A load writes only the hosts and versions that it touches.
+    Every run is also kept in the table `all`: a late run can make its sweep current again, and the outcome
+    must not depend on the order of the loads. Loading runs a second time changes nothing.
     """
-    known = results.read(runs.schema).select(*runs.columns).unionByName(runs)
+    history = Table(runs.sparkSession, f"{folder}/all")
+    current = MergedTable(runs.sparkSession, f"{folder}/current", runs.schema, newest_group_per(*SWEEP_OWNER))
+    earlier = lookup_join(history.read(runs.schema), runs.select(*SWEEP_OWNER).distinct(), SWEEP_OWNER, "left_semi")
+    added = distinct_runs(runs).join(earlier.select("run_id"), "run_id", "left_anti").select(*runs.columns)
+    known = history.append(added).unionByName(earlier)
     latest = latest_per_key(known.select(*SWEEP_OWNER, *RUN_ORDER, "sweep_id"), SWEEP_OWNER, RUN_ORDER)
-    current_sweeps = latest.select(*SWEEP_OWNER, F.col("sweep_id").alias("current_sweep"))
-    state = F.when(F.col("sweep_id") == F.col("current_sweep"), "current").otherwise("replaced")
-    merged = lookup_join(distinct_runs(known), current_sweeps, SWEEP_OWNER).select(*runs.columns, state.alias("state"))
-    return results.replace(merged, partition_by=["state"]).where(F.col("state") == "current").drop("state")
+    current.write(lookup_join(known, latest, [*SWEEP_OWNER, "sweep_id"], "left_semi"))
+    return current.read()

@@ -7,8 +7,9 @@ from centroidal.functions import metrics
 from centroidal.functions.numbers import non_negative
 from centroidal.operators import telemetry
 from centroidal.operators.run_records import distinct_runs, timed_runs
+from centroidal.sources.paths import output_folder
 from centroidal.sources.store import output_table
-from centroidal.sources.tables import read_optional_table, read_table
+from centroidal.sources.tables import despite_damage, read_table
 
 
 def power_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,13 +19,15 @@ def power_samples(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def power_log_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every run its mean power, energy and capture status. A missing or unreadable log leaves them null."""
-    logs = telemetry.mean_power(read_optional_table(spark, data_dir, "power_lines", skip_damaged=True))
-    package_w = F.col("package_w")
-    summaries = (
-        distinct_runs(read_table(spark, data_dir, "runs"))
-        .join(logs, "run_id", "left")
-        .select(
+    """Give every run its mean power, energy and capture status. A missing or unreadable log leaves them null.
+
+    Log files that cannot be read are listed in the table `skipped_files`; a mean may then lack their samples.
+    """
+    folder, package_w = output_folder(spark, output_dir), F.col("package_w")
+
+    def summarize(lines: DataFrame) -> DataFrame:
+        runs = distinct_runs(read_table(spark, data_dir, "runs")).join(telemetry.mean_power(lines), "run_id", "left")
+        summaries = runs.select(
             "run_id",
             "cpu_w",
             "gpu_w",
@@ -32,8 +35,9 @@ def power_log_summary(spark: SparkSession, data_dir: str, output_dir: str | None
             metrics.energy(package_w, F.col("wall_seconds")).alias("energy_j"),
             metrics.power_status(package_w).alias("power_status"),
         )
-    )
-    return output_table(spark, output_dir, "power_summaries").replace(summaries)
+        return output_table(spark, folder, "power_summaries").replace(summaries)
+
+    return despite_damage(data_dir, "power_lines", output_table(spark, folder, "skipped_files"), summarize)
 
 
 def power_summary_first_match(spark: SparkSession, data_dir: str) -> DataFrame:

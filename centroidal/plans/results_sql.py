@@ -1,6 +1,7 @@
 """DuckDB statements of what the jobs in `results` return."""
 
 from centroidal.plans.inputs_sql import (
+    DECIMAL,
     DISTINCT_RUNS,
     RUNS_WITH_SPEEDUP,
     SPEEDUP,
@@ -12,13 +13,13 @@ from centroidal.plans.inputs_sql import (
 )
 
 # Split at quotes, a line's odd pieces lie outside them; an empty one in the middle was a doubled quote.
-RESULT_FIELDS = r"""(
-    SELECT * FROM (
-        SELECT host, file_name, line_no, string_split(array_to_string(list_transform(pieces, lambda piece, i:
-            CASE WHEN i % 2 = 0 THEN piece WHEN piece = '' AND i > 1 AND i < len(pieces) THEN '"'
-                 ELSE replace(piece, ',', chr(31)) END), ''), chr(31)) AS f
-        FROM (SELECT *, string_split(regexp_replace(line, '\r$', ''), '"') AS pieces FROM result_lines))
-    WHERE f[1] <> 'Algorithm_Version')"""
+SPLIT_LINES = r"""(
+    SELECT host, file_name, line_no, line, string_split(array_to_string(list_transform(pieces, lambda piece, i:
+        CASE WHEN i % 2 = 0 THEN piece WHEN piece = '' AND i > 1 AND i < len(pieces) THEN '"'
+             ELSE replace(piece, ',', chr(31)) END), ''), chr(31)) AS f
+    FROM (SELECT *, string_split(regexp_replace(line, '\r$', ''), '"') AS pieces FROM result_lines))"""
+
+RESULT_FIELDS = f"(SELECT * EXCLUDE (line) FROM {SPLIT_LINES} WHERE f[1] <> 'Algorithm_Version')"
 
 TIMED_RECORDS = f"""(
     SELECT host, f[1] AS algorithm_version, f[2] AS dataset_file_name, {whole_decimal("f[8]")} AS seconds
@@ -36,6 +37,36 @@ SELECT run_id, last_seconds AS baseline_seconds, {SPEEDUP} AS speedup
 FROM {DISTINCT_RUNS} LEFT JOIN ({BASELINE_TIMES}) USING (host, dataset_file_name)
 WHERE algorithm_version <> 'Serial Baseline'"""
 
+_LEADING_TIME = f"try_cast(regexp_extract({trimmed('f[8]')}, '^{DECIMAL}') AS DOUBLE)"
+
+SPEEDUP_FROM_FIRST_BASELINE = f"""
+WITH records AS (
+    SELECT * FROM {SPLIT_LINES} WHERE file_name = 'Serial_Baseline_Results.csv'
+    QUALIFY line_no > min(line_no) OVER (PARTITION BY host) AND len(f) >= 8)
+SELECT run_id, line_no AS baseline_line_no, f[2] = dataset_file_name AS same_dataset,
+       {finite(_LEADING_TIME)} AS baseline_seconds, {SPEEDUP} AS speedup
+FROM {DISTINCT_RUNS} runs LEFT JOIN records ON runs.host = records.host AND contains(line, dataset_file_name)
+WHERE algorithm_version IN ('Naive Parallelism', 'Optimized Parallelism')
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY line_no) = 1"""
+
+RESULTS_COMPLETENESS = f"""
+WITH records AS (
+    SELECT host, f[1] AS version, f[2] AS dataset, {trimmed("f[7]")} AS stated, {whole_decimal("f[8]")} AS seconds
+    FROM {RESULT_FIELDS} WHERE len(f) = 20),
+runs(version, counts) AS (VALUES
+    ('Serial Baseline', [0]), ('Naive Parallelism', [1, 2, 4, 8]), ('Optimized Parallelism', [1, 2, 4, 8]),
+    ('Scikit-Learn K-Means', [0]), ('PyTorch K-Means', [0])),
+planned AS (
+    SELECT host, dataset, version, unnest(counts) AS threads,
+           EXISTS (FROM records r WHERE r.host = seen.host AND r.version = runs.version) AS has_version
+    FROM (SELECT DISTINCT host, dataset FROM records) seen, runs)
+SELECT p.host, p.dataset AS dataset_file_name, p.version AS algorithm_version, threads, count(r.host) AS n_records,
+       CASE WHEN NOT has_version THEN 'no_version' WHEN n_records = 0 THEN 'no_record'
+            WHEN max(seconds) > 0 THEN 'done' ELSE 'no_time' END AS state
+FROM planned p LEFT JOIN records r
+    ON p.host = r.host AND p.dataset = r.dataset AND p.version = r.version AND (threads = 0 OR stated = threads::TEXT)
+GROUP BY p.host, p.dataset, p.version, threads, has_version"""
+
 
 def _double(position: int) -> str:
     return whole_decimal(f"f[{position}]")

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from centroidal.operators.relational import lookup_join
 from centroidal.session import local_frame
 from centroidal.sources import text_lines
 from centroidal.sources.blobs import STANDARD_TIERS
-from centroidal.sources.tables import SCHEMAS, add_new_rows
+from centroidal.sources.store import output_table
+from centroidal.sources.tables import SCHEMAS, add_new_rows, replace_sources
 
-# Per table: how raw files become its rows, and what identifies a row.
+# Per table: how raw files become its rows, and the columns that say which file a row is from.
 _RAW_TABLES = {
-    "point_lines": (text_lines.read_point_lines, ["file_name", "line_no"]),
-    "result_lines": (text_lines.read_result_lines, ["host", "file_name", "line_no"]),
-    "power_lines": (text_lines.read_power_lines, ["run_id", "line_no"]),
+    "point_lines": (text_lines.read_point_lines, ["file_name"]),
+    "result_lines": (text_lines.read_result_lines, ["host", "file_name"]),
+    "power_lines": (text_lines.read_power_lines, ["run_id"]),
     "report_files": (text_lines.read_report_files, ["file_path"]),
 }
 
@@ -21,12 +24,19 @@ _RAW_TABLES = {
 def import_files(spark: SparkSession, data_dir: str, table: str, paths: Sequence[str]) -> DataFrame:
     """Add raw files to the table point_lines, result_lines, power_lines or report_files, and return it.
 
-    Importing a file again adds only the lines that were appended to it since.
+    Importing a file again brings its rows up to date, whether it has grown or was rewritten. A log without
+    a run id, and files that claim the same run, or host and name, are not imported. The table
+    `unplaced_files/<table>` lists them.
     """
     if table not in _RAW_TABLES:
         raise ValueError(f"Cannot import into {table!r}; choose one of {', '.join(_RAW_TABLES)}")
-    read, key = _RAW_TABLES[table]
-    return add_new_rows(read(spark, paths), data_dir, table, key)
+    read, source = _RAW_TABLES[table]
+    rows = read(spark, paths)
+    files = rows.select("path", *source).distinct()
+    reason = F.when(F.col(source[0]).isNull(), "no_run_id").when(F.col("count") > 1, "ambiguous").alias("reason")
+    unplaced = lookup_join(files, files.groupBy(*source).count(), source).select("path", reason).dropna()
+    unplaced = output_table(spark, data_dir, f"unplaced_files/{table}").replace(unplaced)
+    return replace_sources(rows.join(unplaced, "path", "left_anti").drop("path"), data_dir, table, source)
 
 
 def order_standard_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """The input tables: their schemas, and readers for batch and streaming jobs."""
 
 import math
+from collections.abc import Callable
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from centroidal.session import core_count, local_frame
 from centroidal.sources.paths import SharedPath
+from centroidal.sources.store import Table
 
 # The length of the vectors in `points`, `point_feed`, `centroid_sets` and `embeddings`.
 VECTOR_DIMENSIONS = 64
@@ -81,6 +86,58 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str, skip_dama
     return reader.parquet(_table_path(data_dir, name))
 
 
+def _damaged_files(table: DataFrame) -> DataFrame:
+    """The files of a leniently read table that give no rows, or fewer than their footers state."""
+    rows = table.select(F.col("_metadata.file_name").alias("file_name"), F.hash(*table.columns).alias("content"))
+    stated = rows.groupBy("file_name").agg(F.count("*").alias("n_rows"))
+    read = rows.groupBy("file_name").agg(F.count_if(F.col("content") % 2 < 2).alias("n_read"))
+    names = [(unquote(path.rpartition("/")[2]),) for path in table.inputFiles()]
+    files = local_frame(table.sparkSession, names, "file_name string").join(stated, "file_name", "left")
+    files = files.join(read, "file_name", "left").fillna({"n_read": 0})
+    return files.where(~F.col("n_rows").eqNullSafe(F.col("n_read")))
+
+
+def despite_damage(data_dir: str, name: str, skipped: Table, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a job that writes its result on an optional table; if a file cannot be read, again without it.
+
+    The files that were then left out, wholly or partly, are listed in `skipped`.
+    """
+    try:
+        result = job(read_optional_table(skipped.spark, data_dir, name))
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        readable = read_optional_table(skipped.spark, data_dir, name, skip_damaged=True)
+        skipped.replace(_damaged_files(readable))
+        return job(readable)
+    if skipped.commits():
+        skipped.replace(skipped.read().limit(0))
+    return result
+
+
+def replace_sources(rows: DataFrame, data_dir: str, name: str, source: list[str]) -> DataFrame:
+    """Make a table hold just these rows for every `source` among them, creating it if need be, and return it.
+
+    Rows that it already has stay where they are. A Parquet file with outdated rows is written anew without
+    them and then archived, so after a stop in between, doing the same again completes the change.
+    """
+    spark, path = rows.sparkSession, _table_path(data_dir, name)
+    outdated_files = []
+    if SharedPath(spark, path).exists():
+        whole = F.struct(*rows.columns).alias("row")
+        stored = read_table(spark, data_dir, name).select(*source, whole, F.col("_metadata.file_name").alias("file"))
+        new = rows.select(*source, whole)
+        outdated = stored.join(new.select(*source).distinct(), source, "left_semi").join(new, "row", "left_anti")
+        outdated_files = [row.file for row in outdated.select("file").distinct().collect()]
+        is_rewritten = F.col("file").isin(outdated_files)
+        moved = stored.where(is_rewritten).join(new.select(*source).distinct(), source, "left_anti").drop("file")
+        rows = new.unionByName(moved).join(stored.where(~is_rewritten), "row", "left_anti").select("row.*")
+    rows.write.mode("append").parquet(path)
+    for file in outdated_files:
+        SharedPath(spark, path).archive(unquote(file))
+    return read_table(spark, data_dir, name)
+
+
 def add_new_rows(rows: DataFrame, data_dir: str, name: str, key: list[str]) -> DataFrame:
     """Append the rows whose key a table does not have yet, creating it if need be, and return the table."""
     spark = rows.sparkSession

@@ -3,6 +3,7 @@
 import pytest
 
 from centroidal.cli import COMMANDS, build_parser, main
+from centroidal.sources.store import Table
 from tests.odd_tables import result_record
 
 
@@ -43,6 +44,19 @@ def test_raw_files_are_imported_once_and_then_analysed(spark, tmp_path):
     assert only_row("point_file_validation", "n_good", "verdict") == (1, "ok")
 
 
+def test_changed_logs_are_replaced_and_those_without_a_run_of_their_own_are_listed(spark, tmp_path):
+    (logs := tmp_path / "logs").mkdir()
+    for name in ("run_1.log", "run_2.log", "tier1.log", "a_3.log", "b_3.log"):
+        (logs / name).write_text(f"old\n{name}\n")
+    COMMANDS["import_files"](spark, str(tmp_path), "power_lines", [str(logs)])
+    (logs / "run_1.log").write_text("new\n")
+    table = COMMANDS["import_files"](spark, str(tmp_path), "power_lines", [str(logs)])
+    assert sorted(table.drop("logged_at").collect()) == [(1, 1, "new"), (2, 1, "old"), (2, 2, "run_2.log")]
+    unplaced = Table(spark, tmp_path / "unplaced_files" / "power_lines").read().collect()
+    reasons = {row.path.rpartition("/")[2]: row.reason for row in unplaced}
+    assert reasons == {"tier1.log": "no_run_id", "a_3.log": "ambiguous", "b_3.log": "ambiguous"}
+
+
 def test_standard_tiers_are_ordered_once(spark, tmp_path):
     for _ in range(2):
         orders = COMMANDS["order_standard_tiers"](spark, str(tmp_path))

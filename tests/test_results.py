@@ -107,8 +107,9 @@ def test_missing_or_unreadable_logs_and_baselines_are_no_error(spark, tmp_path):
     write_table(tmp_path, "power_lines", [{"run_id": 1, "line_no": 1, "line": "CPU Power: 2 W"}])
     # A damaged file, made up for the test.
     (tmp_path / "power_lines.parquet" / "part-00001.parquet").write_bytes(b"made-up remains of a damaged file")
-    summaries = power.power_log_summary(spark, str(tmp_path)).collect()
+    summaries = power.power_log_summary(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert Counter(row.package_w for row in summaries) == {None: 19, 2.0: 1}
+    assert Table(spark, tmp_path / "out" / "skipped_files").read().collect() == [("part-00001.parquet", None, 0)]
 
 
 def test_loading_result_files_again_adds_only_new_lines(spark, odd_data, tmp_path):
@@ -125,3 +126,27 @@ def test_sweeps_replace_each_other_whatever_the_order_of_loads(spark, odd_data,
         write_table(tmp_path / f"load-{number}", "runs", odd_tables.runs()[part::3])
         current = results.results_sweep_replace(spark, str(tmp_path / f"load-{number}"), str(tmp_path))
     assert_same_rows(current, run_sql(SQL["results_sweep_replace"], odd_data))
+
+    write_table(tmp_path / "small", "runs", [odd_tables.runs()[0] | {"run_id": -5, "host": "newcomer"}])
+    results.results_sweep_replace(spark, str(tmp_path / "small"), str(tmp_path))
+    for name in ("all", "current"):
+        folders = Table(spark, tmp_path / "sweep_results" / name).folders()
+        assert len(folders) == 5 and spark.read.parquet(folders[-1]).count() == 1
+
+
+def test_first_baseline_is_the_first_line_that_holds_the_name_anywhere(spark, tmp_path):
+    record, names = odd_tables.result_record, ["big.csv", "ig.csv", "é", "", "bad.csv", "none.csv"]
+    lines = [record("big.csv", "9"), "big.csv,cut", record("big.csv", " 1.5s"), record("é", "0")]
+    file = {"host": "h", "file_name": "Serial_Baseline_Results.csv"}
+    numbered = enumerate([*lines, record("bad.csv", "x"), record("bad.csv")], 3)
+    write_table(tmp_path, "result_lines", [file | {"line_no": i, "line": line} for i, line in numbered])
+    run = {"host": "h", "algorithm_version": "Naive Parallelism", "wall_seconds": 0.5}
+    write_table(tmp_path, "runs", [run | {"run_id": i, "dataset_file_name": name} for i, name in enumerate(names)])
+    assert sorted(results.speedup_from_first_baseline(spark, str(tmp_path)).collect()) == [
+        (0, 5, True, 1.5, 3.0),
+        (1, 5, False, 1.5, 3.0),
+        (2, 6, True, 0.0, None),
+        (3, 5, False, 1.5, 3.0),
+        (4, 7, True, None, None),
+        (5, None, None, None, None),
+    ]
