@@ -39,7 +39,7 @@ MAX_BROADCAST_BYTES = 192 << 20
 # A shard of the filter takes about this many n-gram occurrences.
 SHARD_NGRAMS = 1 << 21
 
-# The filter is fetched and broadcast in pieces of this many shards, so it is never copied whole.
+# A model is fetched and broadcast in pieces of this many shards, so it is never copied whole.
 _PIECE_SHARDS = 8
 
 # A task adds up the counts of this much text before it hands them on.
@@ -176,48 +176,61 @@ def _scores(counts: np.ndarray, firsts: np.ndarray, totals: Totals, prior: float
     )
 
 
-def _load_vocabulary(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted token keys and their counts. A last entry with count 0 gives every search a place to end."""
-    stored = model.vocabulary.toArrow().sort_by("key")
-    return np.append(stored["key"].to_numpy(), np.iinfo(np.int64).max), np.append(stored["count"].to_numpy(), 0)
+def _shard_of_key(n_shards: int) -> Column:
+    """`_shard_numbers` for the column `key`."""
+    return F.shiftright(F.shiftrightunsigned("key", 32) * n_shards, 32)
 
 
-def _load_piece(model: NgramModel, first_shard: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the pages of each of some consecutive shards start, and those pages."""
-    stored = model.pages.where(F.col("shard").between(first_shard, first_shard + _PIECE_SHARDS - 1)).toArrow()
-    shard, sizes = stored["shard"].to_numpy() - first_shard, np.ones(_PIECE_SHARDS, np.int64)
-    sizes[shard] = stored["n_pages"].to_numpy()
-    first_page = edges_of(sizes)
-    pages = np.zeros((first_page[-1], PAGE_WORDS), np.uint64)
-    pages[first_page[shard] + stored["page"].to_numpy()] = _page_matrix(stored["bits"].combine_chunks())
-    return first_page, pages
+class _Piece(NamedTuple):
+    """Some consecutive shards of a model, in memory."""
+
+    tokens: np.ndarray  # sorted keys, and a last one with count 0 that gives every search a place to end
+    counts: np.ndarray
+    first_page: np.ndarray  # of each shard
+    pages: np.ndarray
+
+    @classmethod
+    def load(cls, model: NgramModel, first: int) -> "_Piece":
+        last = first + _PIECE_SHARDS - 1
+        known = model.vocabulary.where(_shard_of_key(model.n_shards).between(first, last)).toArrow()
+        tokens = np.append(known["key"].to_numpy(), -1).view(np.uint64)
+        order = np.argsort(tokens, kind="stable")
+        stored = model.pages.where(F.col("shard").between(first, last)).toArrow()
+        sizes = np.ones(_PIECE_SHARDS, np.int64)
+        sizes[stored["shard"].to_numpy() - first] = stored["n_pages"].to_numpy()
+        first_page = edges_of(sizes)
+        pages = np.zeros((first_page[-1], PAGE_WORDS), np.uint64)
+        for rows in stored.to_batches():
+            pages[first_page[rows["shard"].to_numpy() - first] + rows["page"].to_numpy()] = _page_matrix(rows["bits"])
+        return cls(tokens[order], np.append(known["count"].to_numpy(), 0)[order], first_page, pages)
+
+    def token_counts(self, keys: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.tokens, keys)
+        return np.where(self.tokens[place] == keys, self.counts[place], 0)
+
+    def ngram_counts(self, keys: np.ndarray, shard: np.ndarray) -> np.ndarray:
+        page = self.first_page[shard] + page_numbers(keys, np.diff(self.first_page)[shard])
+        return probe_counts(self.pages, page, keys)
 
 
 def _broadcast_scores(model: NgramModel, prior: float) -> Column:
-    order, totals, n_shards = model.order, model.totals, model.n_shards
-    broadcast = model.pages.sparkSession.sparkContext.broadcast
-    vocabulary = broadcast(_load_vocabulary(model))
-    pieces = [broadcast(_load_piece(model, first)) for first in range(0, n_shards, _PIECE_SHARDS)]
-
-    def exact(keys: np.ndarray) -> np.ndarray:
-        known, counts = vocabulary.value
-        place = np.searchsorted(known, keys.view(np.int64))
-        return np.where(known[place] == keys.view(np.int64), counts[place], 0)
-
-    def estimated(keys: np.ndarray) -> np.ndarray:
-        counts, (piece, shard) = np.zeros(len(keys)), np.divmod(_shard_numbers(keys, n_shards), _PIECE_SHARDS)
+    order, totals, n_shards, pieces = model.order, model.totals, model.n_shards, []
+    for first in range(0, n_shards, _PIECE_SHARDS):
+        pieces.append(model.pages.sparkSession.sparkContext.broadcast(tuple(_Piece.load(model, first))))
+        pa.default_memory_pool().release_unused()
+
+    def look_up(keys: np.ndarray, are_tokens: bool) -> np.ndarray:
+        coded = pa.array(keys).dictionary_encode()
+        keys, counts = coded.dictionary.to_numpy(), np.zeros(len(coded.dictionary))
+        numbers, shard = np.divmod(_shard_numbers(keys, n_shards), _PIECE_SHARDS)
         for number, shared in enumerate(pieces):
-            (first_page, pages), own = shared.value, np.flatnonzero(piece == number)
-            page = first_page[shard[own]] + page_numbers(keys[own], np.diff(first_page)[shard[own]])
-            counts[own] = probe_counts(pages, page, keys[own])
-        return counts
+            piece, own = _Piece(*shared.value), np.flatnonzero(numbers == number)
+            counts[own] = piece.token_counts(keys[own]) if are_tokens else piece.ngram_counts(keys[own], shard[own])
+        return counts[coded.indices.to_numpy()]
 
     def score(texts: pa.Array) -> pa.Array:
-        (keys, firsts), counts = _ngram_keys(texts, order), []
-        for look_up, wanted in ((exact, keys[0]), (estimated, keys[1:].ravel())):
-            coded = pa.array(wanted).dictionary_encode()
-            counts.append(look_up(coded.dictionary.to_numpy())[coded.indices.to_numpy()])
-        return _scores(np.concatenate(counts).reshape(order, -1), firsts, totals, prior)
+        keys, firsts = _ngram_keys(texts, order)
+        return _scores(np.array([look_up(row, n == 0) for n, row in enumerate(keys)]), firsts, totals, prior)
 
     return map_texts(score, whole_text(), _SCORES)
 
@@ -246,7 +259,7 @@ def _joined_scores(docs: DataFrame, model: NgramModel, prior: float) -> DataFram
     ngrams, is_token = texts.mapInArrow(list_ngrams, "row bigint, place bigint, key bigint"), F.col("place") % order == 0
     exact = ngrams.where(is_token).join(model.vocabulary, "key", "left").fillna({"count": 0})
     sizes = broadcast_if_small(model.pages.select("shard", "n_pages").distinct(), 40, model.n_shards)
-    sharded = ngrams.where(~is_token).withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 32) * model.n_shards, 32))
+    sharded = ngrams.where(~is_token).withColumn("shard", _shard_of_key(model.n_shards))
     estimated = (
         lookup_join(sharded, sizes, ["shard"])
         .select("row", "place", "key", "shard", (F.col("key").bitwiseAND(0xFFFFFFFF) % F.col("n_pages")).alias("page"))
