@@ -141,7 +141,8 @@ class DualSearch:
         at_leaves = not queries.n_children[group].any()
         while True:
             candidates = candidates[self.margins(group, self._data_balls.take(candidates)) >= 0]
-            opened = (data.n_children[candidates] > 0) & (at_leaves | (data.radii[candidates] > queries.radii[group[0]]))
+            is_wider = data.radii[candidates] > queries.radii[group[0]]
+            opened = (data.n_children[candidates] > 0) & (at_leaves | is_wider)
             if not opened.any():
                 break
             candidates = np.concatenate([candidates[~opened], data.children(candidates[opened])])

@@ -25,8 +25,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.llm.batches import Words, edges_of, list_edges, map_texts, mix, owners, raw_bytes, row_chunks
-from centroidal.llm.batches import struct_array, text_chunks
+from centroidal.llm.batches import (
+    Words,
+    edges_of,
+    list_edges,
+    map_texts,
+    mix,
+    owners,
+    raw_bytes,
+    row_chunks,
+    struct_array,
+    text_chunks,
+)
 from centroidal.llm.corpus import whole_text
 from centroidal.llm.frequency_filter import PAGE_BYTES, PAGE_WORDS, build_pages, page_numbers, probe_counts
 from centroidal.operators.relational import broadcast_if_small, lookup_join
@@ -87,7 +97,7 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(keys), firsts
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch], lowest: int, highest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _count_keys(batches: Iterator[pa.RecordBatch], lowest: int, highest: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Sorted distinct keys and their counts, for the n-grams of these orders in one lot of texts at a time."""
     for lot in row_chunks(batches, _COUNTED_BYTES // (highest - lowest + 1)):
         keys = [_ngram_keys(texts, highest)[0][lowest - 1 :].flatten() for texts in text_chunks(lot["text"])]
@@ -244,7 +254,8 @@ def _joined_scores(docs: DataFrame, model: NgramModel, prior: float) -> DataFram
             keys, firsts = _ngram_keys(chunk["text"], order)
             text = owners(firsts * order)
             place = np.arange(keys.size) - firsts[text] * order
-            yield pa.record_batch({"row": chunk["row"].take(text), "place": place, "key": keys.T.ravel().view(np.int64)})
+            by_token = keys.T.ravel().view(np.int64)
+            yield pa.record_batch({"row": chunk["row"].take(text), "place": place, "key": by_token})
 
     @F.arrow_udf("double")
     def probe(bits: pa.Array, keys: pa.Array) -> pa.Array:
@@ -256,7 +267,8 @@ def _joined_scores(docs: DataFrame, model: NgramModel, prior: float) -> DataFram
         return _scores(counts.flatten().to_numpy().reshape(-1, order).T, list_edges(counts) // order, totals, prior)
 
     texts = materialize(docs.select("doc_id", whole_text().alias("text"), F.monotonically_increasing_id().alias("row")))
-    ngrams, is_token = texts.mapInArrow(list_ngrams, "row bigint, place bigint, key bigint"), F.col("place") % order == 0
+    ngrams = texts.mapInArrow(list_ngrams, "row bigint, place bigint, key bigint")
+    is_token = F.col("place") % order == 0
     exact = ngrams.where(is_token).join(model.vocabulary, "key", "left").fillna({"count": 0})
     sizes = broadcast_if_small(model.pages.select("shard", "n_pages").distinct(), 40, model.n_shards)
     sharded = ngrams.where(~is_token).withColumn("shard", _shard_of_key(model.n_shards))

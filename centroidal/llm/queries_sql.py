@@ -26,10 +26,12 @@ WITH texts AS (
     FROM documents
 ),
 phrases(label, phrase) AS (
-    VALUES ('cc-by', ['cc', 'by']), ('gpl', ['general', 'public', 'license']), ('reserved', ['all', 'rights', 'reserved'])
+    VALUES ('cc-by', ['cc', 'by']), ('gpl', ['general', 'public', 'license']),
+        ('reserved', ['all', 'rights', 'reserved'])
 ),
 places AS (
-    SELECT doc_id, label, unnest(list_filter(range(len(words)), lambda i: words[i + 1:i + len(phrase)] = phrase)) AS place
+    SELECT doc_id, label,
+        unnest(list_filter(range(len(words)), lambda i: words[i + 1:i + len(phrase)] = phrase)) AS place
     FROM texts JOIN phrases ON list_contains(words, phrase[1])
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,

@@ -23,7 +23,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 def reachable(fingerprints: list[int], max_distance: int = 3) -> list[set[int]]:
     """For each fingerprint, the places of all that it is connected with, by comparing every pair."""
-    values, groups = np.array([value % 2**64 for value in fingerprints], np.uint64), [{i} for i in range(len(fingerprints))]
+    values = np.array([value % 2**64 for value in fingerprints], np.uint64)
+    groups = [{i} for i in range(len(fingerprints))]
     for one, other in zip(*np.nonzero(np.bitwise_count(values[:, None] ^ values) <= max_distance)):
         if groups[one] is not groups[other]:
             for member in (merged := groups[one] | groups[other]):

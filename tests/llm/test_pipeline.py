@@ -31,7 +31,8 @@ def test_every_stage_takes_effect(spark, tmp_path, whole_text_encoding):
 
 
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, small_data):
-    good = max(pq.read_table(f"{small_data}/documents.parquet")["text"].to_pylist(), key=lambda text: len(set(text.split())))
+    texts = pq.read_table(f"{small_data}/documents.parquet")["text"].to_pylist()
+    good = max(texts, key=lambda text: len(set(text.split())))
     odd = materialize(frame(spark, [*ODD_ROWS, (50, good)]))
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, odd, small_data)

@@ -50,7 +50,8 @@ def test_forest_learns_an_interaction_and_its_arrays_are_walked_correctly():
     def walk(row: np.ndarray, tree: int, node: int = 0) -> float:
         if node >= 7:
             return forest.leaves[tree, node - 7]
-        return walk(row, tree, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return walk(row, tree, 2 * node + (2 if goes_right else 1))
 
     margins = np.array([forest.bias + sum(walk(row, tree) for tree in range(30)) for row in values[:50]])
     assert forest.predict(values[:50]) == pytest.approx(1 / (1 + np.exp(-margins)))
@@ -59,7 +60,8 @@ def test_forest_learns_an_interaction_and_its_arrays_are_walked_correctly():
 def test_odd_labels_and_the_split_do_not_change_the_forest(spark):
     plain = train_classifier(frame(spark, EXAMPLES, 1), local_frame(spark, EXAMPLE_LABELS, LABELS), max_rows=50)
     odd_labels = [*EXAMPLE_LABELS * 2, (100, None), (None, 1), *((i, 0) for i in range(900, 990))]
-    odd = train_classifier(frame(spark, EXAMPLES * 2 + ODD_ROWS, 5), local_frame(spark, odd_labels, LABELS), max_rows=50)
+    odd_docs = frame(spark, EXAMPLES * 2 + ODD_ROWS, 5)
+    odd = train_classifier(odd_docs, local_frame(spark, odd_labels, LABELS), max_rows=50)
     assert all(np.array_equal(one, other) for one, other in zip(plain, odd))
 
 

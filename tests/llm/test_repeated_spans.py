@@ -55,7 +55,8 @@ def test_recombined_sentences_against_brute_force(spark, monkeypatch, span_sente
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(3)
     stock = ["No!", '"Why?"', "and so", *sentences(4, 3), *sentences(5, 2, words=3), *sentences(6, 1, words=21)]
-    rows = [(i, "".join(rng.choice([" ", " ", "\n", " \t"]) + rng.choice(stock) for _ in range(i % 23))) for i in range(150)]
+    gaps = [" ", " ", "\n", " \t"]
+    rows = [(i, "".join(rng.choice(gaps) + rng.choice(stock) for _ in range(i % 23))) for i in range(150)]
     found = cut_repeated_spans(frame(spark, rows), span_sentences, min_words).drop("removed")
     assert in_order(found) == brute_force(rows, span_sentences, min_words)
 

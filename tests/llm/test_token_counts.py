@@ -31,7 +31,8 @@ def brute_force(tokenizer: Tokenizer, parts: list[str], rule: str) -> list[tuple
             (inside if len(overlaps) == 1 else crossing)[i] += 1
             winner = min(overlaps) if rule == "first" else max(overlaps, key=overlaps.get)
             allocated[i] += overlap / (end - start) if rule == "proportional" else i == winner
-    return [(i, *spans[i], inside[i], crossing[i], round(float(allocated[i]), 6), len(tokens)) for i in range(len(parts))]
+    allocated = [round(float(count), 6) for count in allocated]
+    return [(i, *spans[i], inside[i], crossing[i], allocated[i], len(tokens)) for i in range(len(parts))]
 
 
 def comparable(counts):

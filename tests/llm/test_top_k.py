@@ -19,7 +19,8 @@ def clustered(count: int, width: int = 6, seed: int = 0) -> np.ndarray:
 
 
 def vectors(spark, rows):
-    return local_frame(spark, [(*row, 0, 0) for row in rows], "vec_id bigint, vector array<bigint>, score int, cell int")
+    schema = "vec_id bigint, vector array<bigint>, score int, cell int"
+    return local_frame(spark, [(*row, 0, 0) for row in rows], schema)
 
 
 def brute_force(queries: list[tuple], data: list[tuple], k: int) -> list[tuple]:
