@@ -9,6 +9,7 @@ stripes. Each stripe has a row index, whose groups of rows carry the range and a
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +27,13 @@ SHARD_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids ar
 MANIFEST_SCHEMA = "shard int, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, start bigint"
 
 _CHUNK_BYTES = 4 << 20
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 192 << 20
 _MEMO_ENTRY_BYTES = 128
 
+# New words are encoded so many to a call, each followed by a rare byte whose token shows where it ends.
+_WORDS_PER_CALL = 128
+_DIVIDER = "\x7f"
+
 _PROBE_TEXT = " It's  two\twords,\n\n12 more. "
 
 
@@ -40,6 +45,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        self._divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
         if by_word and self._packed(_PROBE_TEXT) != b"".join(map(self._packed, _PROBE_TEXT.split())):
@@ -48,20 +54,36 @@ class _Encoder:
     def _packed(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
-    def _remember(self, word: str) -> bytes:
+    def _packed_words(self, words: list[str]) -> list[bytes]:
+        """A call costs more than a word, so words share one unless their tokens include the divider's."""
+        (encoding,) = self._tokenizer.encode_batch_fast([f" {_DIVIDER} ".join([*words, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        ends = (4 * np.flatnonzero(ids == self._divider[0])).tolist() if len(self._divider) == 1 else []
+        if len(ends) != len(words):
+            return [self._packed(word) for word in words]
+        data = ids.tobytes()
+        return [data[before + 4 : end] for before, end in pairwise([-4, *ends])]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo.clear()
             self._memo_bytes = 0
-        packed = self._memo[word] = self._packed(word)
-        self._memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(packed)
-        return packed
+        found = list(map(self._memo.get, words))
+        missing = [place for place, packed in enumerate(found) if packed is None]
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[start : start + _WORDS_PER_CALL]
+            new = [words[place] for place in places]
+            for place, word, packed in zip(places, new, self._packed_words(new)):
+                found[place] = self._memo[word] = packed
+                self._memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(packed)
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, back to back, and the edges of each text in them."""
         if self._by_word:
             words = pc.ascii_split_whitespace(texts)
-            coded, known = words.flatten().dictionary_encode(), self._memo.get
-            distinct = [known(word) or self._remember(word) for word in coded.dictionary.to_numpy(False)]
+            coded = words.flatten().dictionary_encode()
+            distinct = self._look_up(coded.dictionary.to_numpy(False).tolist())
             data, edges = raw_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
             edges = edges[list_edges(words)]
         else:
