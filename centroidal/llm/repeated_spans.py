@@ -6,16 +6,18 @@ sentences vary so much in length, `min_words` corrects that in both directions:
 which could recur by chance, is extended until it has them, and a shorter run that already has them is a
 span too. Spans are compared by a 128-bit hash of their words, ignoring spacing and the case of A-Z.
 
-Only hashes and offsets are shuffled to find the repeats. Counts and first places are reduced before
-their shuffles, and Spark can split the joins, so a passage may occur in any share of the documents.
+Only hashes and offsets are shuffled to find the repeats, and only once. A task first settles the repeats
+within each batch of about a million spans, so a passage enters the shuffle once per batch, in whatever
+share of the documents it occurs.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,8 @@ from centroidal.sources.paths import Scratch, materialize
 SPAN_SENTENCES = 3
 MIN_WORDS = 20
 
+_BATCH_SPANS = 1 << 20
+_KEY = ["unnamed", "doc_id", "hash"]
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 
 
@@ -56,7 +60,7 @@ def _hash_spans(rows: pa.RecordBatch, span_sentences: int, min_words: int) -> pa
     end = np.minimum(np.append(words.starts, len(data))[stop_word], text_edges[text + 1])
     return pa.record_batch(
         {
-            "key": rows["key"].take(text),
+            **{name: rows[name].take(text) for name in _KEY},
             "high": hashes[::2],
             "low": hashes[1::2],
             "start": (words.starts[start_word] - text_edges[text]).astype(np.int32),
@@ -65,22 +69,57 @@ def _hash_spans(rows: pa.RecordBatch, span_sentences: int, min_words: int) -> pa
     )
 
 
+def _settle_batch(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch's first place of each span, and marked as `repeated`, the ranges that its other places cover."""
+    high, low, text_hash, start, end = (spans[name].to_numpy() for name in ("high", "low", "hash", "start", "end"))
+    doc = spans["doc_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+    def same_document(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return (doc[some] == doc[others]) & (text_hash[some] == text_hash[others])
+
+    order = pc.sort_indices(spans, [(name, "ascending") for name in ("high", "low", *_KEY, "start")]).to_numpy()
+    leads = np.ones(len(order), bool)
+    leads[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+    firsts = order[leads]
+    first = firsts[np.cumsum(leads) - 1]
+    later = np.sort(order[~same_document(order, first) | (start[order] != start[first])])
+
+    before, after = later[:-1], later[1:]
+    opens = np.ones(len(later), bool)
+    opens[1:] = ~same_document(before, after) | (start[after] < start[before]) | (start[after] > end[before])
+    firsts = np.sort(firsts)
+    kept = spans.drop_columns("end").take(np.append(firsts, later[opens]))
+    ends = np.append(end[firsts], np.maximum.reduceat(end[later], np.flatnonzero(opens)))
+    repeated = np.arange(len(kept)) >= len(firsts)
+    return kept.append_column("end", pa.array(ends)).append_column("repeated", pa.array(repeated))
+
+
+def _settled_spans(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
+    """The spans of all documents, reduced batch by batch with `_settle_batch`."""
+    batch_spans = _BATCH_SPANS
+
+    def hash_and_settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for chunk in row_chunks(batches):
+            held.append(_hash_spans(chunk, span_sentences, min_words))
+            if sum(map(len, held)) >= batch_spans:
+                yield _settle_batch(pa.concat_batches(held))
+                held = []
+        if held:
+            yield _settle_batch(pa.concat_batches(held))
+
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text")).select("key.*", "text")
+    found = StructType.fromDDL("high bigint, low bigint, start int, end int, repeated boolean")
+    return texts.mapInArrow(hash_and_settle, StructType([*texts.select(_KEY).schema, *found]))
+
+
 def _later_occurrences(docs: DataFrame, span_sentences: int, min_words: int, scratch: Scratch) -> DataFrame:
-    """The spans that are equal to an earlier one."""
-
-    def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_hash_spans(chunk, span_sentences, min_words) for chunk in row_chunks(batches))
-
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    schema = StructType([texts.schema["key"], *StructType.fromDDL("high bigint, low bigint, start int, end int")])
-    spans = scratch.write(texts.mapInArrow(hash_spans, schema))
-    # Most spans are unique, and half of the hash is enough to set those aside.
-    recurring = scratch.write(spans.groupBy("high").count().where(F.col("count") > 1).select("high"))
-    suspects = scratch.write(spans.join(broadcast_if_small(recurring, row_bytes=16), "high", "left_semi"))
-    scratch.release(spans)
-    place = F.struct("key", "start")
-    firsts = scratch.write(suspects.groupBy("high", "low").agg(F.min(place).alias("first")))
-    return suspects.join(broadcast_if_small(firsts, row_bytes=88), ["high", "low"]).where(place != F.col("first"))
+    """The ranges covered by spans that are equal to an earlier one."""
+    # A repeated task may form other batches, so the two kinds of rows are read from one written table.
+    spans = scratch.write(_settled_spans(docs, span_sentences, min_words))
+    by_place = Window.partitionBy("high", "low").orderBy(*_KEY, "start")
+    across_batches = spans.where(~F.col("repeated")).withColumn("repeated", F.rank().over(by_place) > 1)
+    return spans.unionByName(across_batches).where("repeated").select(F.struct(*_KEY).alias("key"), "start", "end")
 
 
 def _with_cuts(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:

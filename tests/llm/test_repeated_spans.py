@@ -4,9 +4,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from centroidal.llm import repeated_spans
 from centroidal.llm.queries import sentence_span_dedup
 from centroidal.llm.repeated_spans import cut_repeated_spans, drop_repeated_spans
 from centroidal.operators import relational
+from centroidal.session import temporary_settings
 from tests.llm.samples import ODD_ROWS, frame, in_order, prose, sentences, with_clashing_values
 
 
@@ -61,11 +63,32 @@ def test_recombined_sentences_against_brute_force(spark, monkeypatch, span_sente
     assert in_order(found) == brute_force(rows, span_sentences, min_words)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("batch_spans", [10, 1 << 20])
+def test_batches_and_row_order_do_not_change_the_cuts(spark, monkeypatch, batch_spans):
+    monkeypatch.setattr(repeated_spans, "_BATCH_SPANS", batch_spans)
+    rng = random.Random(8)
+    rows = [(i, " ".join(prose(rng.randrange(12), 4) for _ in range(i % 5))) for i in range(60)]
+    docs = frame(spark, rng.sample(2 * rows, 2 * len(rows))).coalesce(1)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = in_order(cut_repeated_spans(docs).drop("removed"))
+    assert found == in_order(2 * brute_force(rows))
+
+
+def test_a_passage_in_every_document_enters_the_shuffle_once_per_batch(spark):
+    def settled(n_copies: int) -> dict[bool, int]:
+        docs = frame(spark, [(i, prose(9, 6)) for i in range(n_copies)]).coalesce(1)
+        return dict(repeated_spans._settled_spans(docs, 3, 20).groupBy("repeated").count().collect())
+
+    assert settled(500) == {False: settled(1)[False], True: 499}
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_odd_rows(spark, partitions):
     rows = [*ODD_ROWS, (None, ODD_ROWS[-1][1])]
     emptied = (6, 7, len(rows) - 1)
     expected = [(i, "", len(text)) if place in emptied else (i, text, 0) for place, (i, text) in enumerate(rows)]
-    assert in_order(cut_repeated_spans(frame(spark, rows)).drop("removed")) == in_order(expected)
+    docs = frame(spark, rows).repartition(partitions)
+    assert in_order(cut_repeated_spans(docs).drop("removed")) == in_order(expected)
     assert cut_repeated_spans(frame(spark, [])).count() == 0
 
 
