@@ -58,6 +58,10 @@ class Table:
                     break
         return live[::-1]
 
+    def last_commit(self) -> Commit | None:
+        """The newest commit, found without looking into older ones; None if the table was never written."""
+        return next(filter(self._is_complete, self._attempts()), None)
+
     def folders(self) -> list[str]:
         """The folders that hold the table's current files, oldest first."""
         return [f"{self.path}/{commit.name}" for commit in self.commits()]

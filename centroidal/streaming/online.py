@@ -1,7 +1,10 @@
 """Online k-means: centroids that learn from the point feed, one day of arrivals at a time."""
 
+from dataclasses import replace
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import to_matrix
@@ -16,24 +19,43 @@ from centroidal.sources.tables import VECTOR_DIMENSIONS, stream_table
 from centroidal.streaming.runner import append_batch, run_stream, stream_folder
 
 _SECONDS_PER_DAY = 86_400
+_BEFORE_ALL_DAYS = -(1 << 31)
+
+
+class _Step(NamedTuple):
+    """The state after a day's events so far, and the centroids from before that day, to which they are assigned."""
+
+    state: RunningMeans
+    before: Centroids
+    day: int
+    batch_id: int | None
+
+    def save(self, saves: Table) -> None:
+        place = {"day": np.int32(self.day), "batch_id": np.int64(self.batch_id)}
+        totals = {"n_events": self.state.counts, "sums": self.state.sums}
+        saves.write_small(self.state.centroids.to_arrow(**totals, before=self.before.vectors, **place), replace=False)
+
+    @classmethod
+    def load(cls, rows: DataFrame) -> "_Step | None":
+        saved = rows.toArrow().sort_by("cluster_id")
+        if not saved.num_rows:
+            return None
+        centroids = Centroids.from_arrow(saved, VECTOR_DIMENSIONS)
+        state = RunningMeans(centroids, saved["n_events"].to_numpy(), to_matrix(saved["sums"]))
+        before = Centroids(centroids.ids, to_matrix(saved["before"]))
+        return cls(state, before, saved["day"][0].as_py(), saved["batch_id"][0].as_py())
 
 
-def _save(saves: Table, state: RunningMeans, day: int, batch_id: int) -> None:
-    step = {"day": np.int32(day), "batch_id": np.int64(batch_id)}
-    saves.write_small(state.centroids.to_arrow(n_events=state.counts, sums=state.sums, **step), replace=False)
+def _latest_step(saves: Table) -> _Step | None:
+    commit = saves.last_commit()
+    return _Step.load(saves.read_commits([commit])) if commit else None
 
 
-def _restore(saves: Table, start: Centroids, is_valid: Column) -> tuple[RunningMeans, int | None]:
-    """The state after the last day that has a valid save, and that day."""
-    commits = saves.commits()
-    if commits:
-        rows = saves.read_commits(commits).where(is_valid)
-        last = rows.agg(F.max(F.struct("day", "commit"))).collect()[0][0]
-        if last:
-            saved = rows.where(F.col("commit") == last.commit).toArrow().sort_by("cluster_id")
-            centroids = Centroids.from_arrow(saved, VECTOR_DIMENSIONS)
-            return RunningMeans(centroids, saved["n_events"].to_numpy(), to_matrix(saved["sums"])), last.day
-    return RunningMeans.starting_at(start), None
+def _step_as_of(saves: Table, day: int) -> _Step | None:
+    """The newest save of this day, or else of the last day before it."""
+    rows = saves.read_commits(saves.commits()).where(F.col("day") <= day)
+    last = rows.agg(F.max(F.struct("day", "commit"))).collect()[0][0]
+    return _Step.load(rows.where(F.col("commit") == last.commit)) if last else None
 
 
 def stream_online_kmeans(
@@ -48,29 +70,36 @@ def stream_online_kmeans(
 
     A step assigns the day's events to the centroids as they stood before it, and then makes each
     centroid the mean of all its events so far. The state is saved after every step. Batches need not
-    end with a day: learning goes back to the save before the earliest day that a batch adds to, and
-    reads only the events from that day on.
+    end with a day: one that continues the latest day adds to that day's sums and reads no earlier event.
+    One that adds to an earlier day moves the centroids that later days began with, so these are redone.
     """
     folder = stream_folder(spark, output_dir, "online_kmeans")
     start = load_centroids(spark, data_dir, set_name)
     events, saves = Table(spark, f"{folder}/events"), Table(spark, f"{folder}/centroids")
+    outset = _Step(RunningMeans.starting_at(start), start, _BEFORE_ALL_DAYS, None)
     day = F.col("day")
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        first_day = append_batch(events, batch, batch_id, ["day"]).agg(F.min(day)).collect()[0][0]
+        pending = append_batch(events, batch, batch_id, ["day"])
+        first_day = pending.agg(F.min(day)).collect()[0][0]
         if first_day is None:
             return
-        state, last_day = _restore(saves, start, (day < first_day) | (F.col("batch_id") == batch_id))
-        pending = events.read() if last_day is None else events.read().where(day > last_day)
+        step = _latest_step(saves) or outset
+        if step.batch_id == batch_id:
+            pending = events.read().where(day > step.day)
+        elif first_day < step.day:
+            step = _step_as_of(saves, first_day) or outset
+            pending = pending.where(day == first_day).unionByName(events.read().where(day > first_day))
         with PointBlocks(pending.select(day.alias("group"), "features")) as blocks:
             for number in blocks.groups:
-                state = state.learn(blocks, number)
-                _save(saves, state, number, batch_id)
+                before = step.before if number == step.day else step.state.centroids
+                step = _Step(replace(step.state, centroids=before).learn(blocks, number), before, number, batch_id)
+                step.save(saves)
 
     feed = usable_points(stream_table(spark, data_dir, "point_feed", files_per_batch), VECTOR_DIMENSIONS)
     arrival_day = F.floor(F.unix_seconds("arrived_at") / _SECONDS_PER_DAY).cast("int").alias("day")
     arrivals = distinct_events(feed.select("event_id", arrival_day, "features"))
     run_stream(arrivals, folder, learn, state_partitions=state_partitions)
-    state, _ = _restore(saves, start, F.lit(True))
+    state = (_latest_step(saves) or outset).state
     learned = state.centroids.to_frame(spark, n_events=state.counts)
     return by_dimension(learned, "centroid", "coord").select("cluster_id", "dim", "coord", "n_events")

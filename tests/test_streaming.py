@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever their batches are and wherever they are stopped."""
 
 from collections import defaultdict
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -97,6 +98,21 @@ def test_online_kmeans_saves_every_day_once_despite_a_stop(spark, medium_data, t
     assert len(Table(spark, tmp_path / "online_kmeans" / "centroids").commits()) == 7
 
 
+def test_online_kmeans_reads_no_history_while_days_arrive_in_order(spark, tmp_path, monkeypatch):
+    data_dir, vectors = tmp_path / "data", np.random.default_rng(2).normal(size=(64, 64)).tolist()
+    start = [{"set_name": "serving", "cluster_id": key, "centroid": vectors.pop()} for key in range(4)]
+    feed = [
+        {"event_id": key, "arrived_at": datetime(2024, 3, 1 + key // 25, tzinfo=UTC), "features": vector}
+        for key, vector in enumerate(vectors)
+    ]
+    write_table(data_dir, "centroid_sets", start)
+    monkeypatch.delattr(Table, "commits")
+    for part in range(3):
+        write_table(data_dir, "point_feed", feed[20 * part : 20 * part + 20], part)
+        learned = stream_online_kmeans(spark, str(data_dir), str(tmp_path / "out"))
+    assert_same_rows(learned, learn_day_by_day(spark, str(data_dir)))
+
+
 def test_copies_of_one_event_are_thinned_out_before_the_shuffle(spark, tmp_path):
     write_table(tmp_path, "point_feed", [{"event_id": max(0, index)} for index in range(-5000, 3)])
     events = distinct_events(stream_table(spark, str(tmp_path), "point_feed"))
