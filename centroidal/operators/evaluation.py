@@ -1,14 +1,15 @@
 """Measures of a clustering. Each reduces the points to a few rows per cluster before any shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centroidal.functions.geometry import nearest, sq_distance_matrix
+from centroidal.functions.geometry import cluster_sums, nearest, sq_distance_matrix, to_matrix, to_vectors
 from centroidal.functions.numbers import finite
 from centroidal.operators.assign import assign_nearest, assign_to_each, assign_to_stored, map_points
 from centroidal.operators.centroids import (
@@ -75,12 +76,35 @@ def assign_to_sets(
     )
 
 
-def update_step(assigned: DataFrame, centroids: DataFrame, tolerance: float) -> DataFrame:
-    """Where one pass would move every coordinate of every centroid. `assigned` keeps its `features`."""
+def _partial_sums(points: DataFrame, centroids: DataFrame, dimensions: int, max_cells: int) -> DataFrame:
+    """Rows of `cluster_id`, `n_points` and coordinate `sums` that add up to each cluster's totals.
+
+    Centroids that fit one broadcast give a row per batch and cluster, larger sets a row per point.
+    """
+    stored = collect_if_small(centroids.select("cluster_id", "centroid"), dimensions, max_cells)
+    if stored is None or not stored.num_rows:
+        assigned = assign_to_stored(points, centroids, dimensions, ["features"], max_cells=max_cells)
+        return assigned.select("cluster_id", F.lit(1).alias("n_points"), F.col("features").alias("sums"))
+    shared = points.sparkSession.sparkContext.broadcast(Centroids.from_arrow(stored, dimensions))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            model, matrix = shared.value, to_matrix(batch["features"])
+            filled, labels = np.unique(nearest(matrix, model.vectors), return_inverse=True)
+            counts, sums = cluster_sums(matrix, labels, len(filled))
+            yield pa.record_batch({"cluster_id": model.ids[filled], "n_points": counts, "sums": to_vectors(sums)})
+
+    return points.select("features").mapInArrow(add_up, "cluster_id bigint, n_points bigint, sums array<double>")
+
+
+def update_step(
+    points: DataFrame, centroids: DataFrame, dimensions: int, tolerance: float, max_cells: int = MAX_BROADCAST_CELLS
+) -> DataFrame:
+    """Where one pass over usable points would move every coordinate of every centroid."""
     sums = (
-        by_dimension(assigned.select("cluster_id", "features"), "features", "value")
+        by_dimension(_partial_sums(points, centroids, dimensions, max_cells), "sums", "value")
         .groupBy("cluster_id", "dim")
-        .agg(F.count("*").alias("n_points"), F.sum("value").alias("coord_sum"))
+        .agg(F.sum("n_points").alias("n_points"), F.sum("value").alias("coord_sum"))
     )
     return (
         by_dimension(centroids.select("cluster_id", "centroid"), "centroid", "coord")

@@ -58,8 +58,8 @@ def centroid_distances(spark: SparkSession, data_dir: str, set_name: str = "serv
 
 def centroid_update_step(spark: SparkSession, data_dir: str, set_name: str = "candidate") -> DataFrame:
     """Make one assign-and-update pass from a stored set and show how far each coordinate moves."""
-    assigned = _assigned(spark, data_dir, set_name, "features")
-    return evaluation.update_step(assigned, centroid_set(spark, data_dir, set_name), DOUBLE_PRECISION.tolerance)
+    points, centroids = stored_points(spark, data_dir), centroid_set(spark, data_dir, set_name)
+    return evaluation.update_step(points, centroids, VECTOR_DIMENSIONS, DOUBLE_PRECISION.tolerance)
 
 
 def assignment_changes(

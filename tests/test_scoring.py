@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from centroidal.functions.geometry import nearest
 from centroidal.operators.assign import assign_to_stored
 from centroidal.operators.centroids import Centroids
-from centroidal.operators.evaluation import assign_to_sets, cluster_extents
+from centroidal.operators.evaluation import assign_to_sets, cluster_extents, update_step
 from centroidal.operators.feed import assignment_table
+from centroidal.operators.lloyd import DOUBLE_PRECISION
 from centroidal.operators.shortlist import ShortlistIndex
 from centroidal.plans import scoring
 from centroidal.plans.inputs import centroid_set, centroid_sets, load_centroids, stored_points
@@ -23,6 +24,13 @@ def test_centroids_beyond_the_broadcast_limit_are_taken_in_parts(spark, odd_data
     assert_same_rows(in_parts, assign_to_stored(points, codebook, 64, ["point_id"], runner_up=True))
 
 
+@pytest.mark.parametrize("max_cells", [64 * 11, 64 * 100])
+def test_update_step_on_both_sides_of_the_broadcast_limit(spark, small_data, max_cells):
+    points, centroids = stored_points(spark, small_data), centroid_set(spark, small_data, "candidate")
+    moves = update_step(points, centroids, 64, DOUBLE_PRECISION.tolerance, max_cells)
+    assert_same_rows(moves, run_sql(SQL["centroid_update_step"], small_data))
+
+
 def test_sets_beyond_the_broadcast_limit_are_scored_one_by_one(spark, odd_data):
     sets = centroid_sets(spark, odd_data)
     assigned = assign_to_sets(stored_points(spark, odd_data), sets, 64, max_cells=64 * 30)
