@@ -7,7 +7,7 @@ which could recur by chance, is extended until it has them, and a shorter run th
 span too. Spans are compared by a 128-bit hash of their words, ignoring spacing and the case of A-Z.
 
 Only hashes and offsets are shuffled to find the repeats, and only once. A task first settles the repeats
-within each batch of about a million spans, so a passage enters the shuffle once per batch, in whatever
+within each batch of about 260,000 spans, so a passage enters the shuffle once per batch, in whatever
 share of the documents it occurs.
 """
 
@@ -29,7 +29,8 @@ from centroidal.sources.paths import Scratch, materialize
 SPAN_SENTENCES = 3
 MIN_WORDS = 20
 
-_BATCH_SPANS = 1 << 20
+_BATCH_SPANS = 1 << 18
+_RETURNED_SPANS = 1 << 15
 _KEY = ["unnamed", "doc_id", "hash"]
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 
@@ -94,19 +95,27 @@ def _settle_batch(spans: pa.RecordBatch) -> pa.RecordBatch:
     return kept.append_column("end", pa.array(ends)).append_column("repeated", pa.array(repeated))
 
 
+def _gathered(parts: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least `n_rows`, but for the last."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= n_rows:
+            batch, held = pa.concat_batches(held), []
+            yield batch
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _settled_spans(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
     """The spans of all documents, reduced batch by batch with `_settle_batch`."""
     batch_spans = _BATCH_SPANS
 
     def hash_and_settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for chunk in row_chunks(batches):
-            held.append(_hash_spans(chunk, span_sentences, min_words))
-            if sum(map(len, held)) >= batch_spans:
-                yield _settle_batch(pa.concat_batches(held))
-                held = []
-        if held:
-            yield _settle_batch(pa.concat_batches(held))
+        hashed = (_hash_spans(chunk, span_sentences, min_words) for chunk in row_chunks(batches))
+        for settled in map(_settle_batch, _gathered(hashed, batch_spans)):
+            for start in range(0, len(settled), _RETURNED_SPANS):
+                yield settled.slice(start, _RETURNED_SPANS)
 
     texts = docs.select(document_key().alias("key"), whole_text().alias("text")).select("key.*", "text")
     found = StructType.fromDDL("high bigint, low bigint, start int, end int, repeated boolean")
