@@ -26,6 +26,11 @@ _RUNNER_UP = "second_cluster_id bigint, second_sq_distance double"
 _MAX_RESULT_CELLS = 1 << 22
 
 
+def first_copies(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    """The batch with one row for each value of an integer column without nulls."""
+    return batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+
 def map_points(
     points: DataFrame,
     keep: Sequence[str],
@@ -34,11 +39,13 @@ def map_points(
     compute: Callable[[np.ndarray, Any], Sequence[np.ndarray]],
     columns: str,
     values_per_point: int = 1,
+    thin_by: str | None = None,
 ) -> DataFrame:
     """The `keep` columns, and the new `columns` that `compute(matrix, model)` gives for each batch.
 
     `model` is broadcast, so its caller must have bounded its size. A matrix in the result becomes an
     array column. The new columns are null where `features` are not `dimensions` finite numbers.
+    Of the rows of a batch that agree in the kept column `thin_by`, only one is computed and returned.
     """
     added = StructType.fromDDL(columns)
     added_types = to_arrow_schema(added).types
@@ -60,6 +67,7 @@ def map_points(
 
     def extend_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = first_copies(batch, thin_by) if thin_by else batch
             for start in range(0, batch.num_rows, step):
                 yield extend(batch.slice(start, step))
 
@@ -81,18 +89,22 @@ def assign_nearest(
     keep: Sequence[str],
     runner_up: bool = False,
     scratch: Scratch | None = None,
+    thin_by: str | None = None,
 ) -> DataFrame:
     """The `keep` columns with `cluster_id` and `sq_distance` of the nearest centroid, ties to the lowest id.
 
     `runner_up` adds `second_cluster_id` and `second_sq_distance`. Without centroids there are no rows.
     Between parts of a large set the points are written to `scratch`, by default for the rest of the run.
+    `thin_by` drops copies within each batch, as in `map_points`.
     """
     if fits_broadcast(centroids.vectors.size):
-        return _assign_at_once(points, centroids, keep, runner_up)
-    return _assign_in_parts(points, centroids.parts(), keep, runner_up, scratch or Scratch())
+        return _assign_at_once(points, centroids, keep, runner_up, thin_by)
+    return _assign_in_parts(points, centroids.parts(), keep, runner_up, scratch or Scratch(), thin_by)
 
 
-def _assign_at_once(points: DataFrame, centroids: Centroids, keep: Sequence[str], runner_up: bool) -> DataFrame:
+def _assign_at_once(
+    points: DataFrame, centroids: Centroids, keep: Sequence[str], runner_up: bool, thin_by: str | None
+) -> DataFrame:
     has_second = runner_up and len(centroids) > 1
     assigned = map_points(
         points if len(centroids) else points.where(F.lit(False)),
@@ -101,6 +113,7 @@ def _assign_at_once(points: DataFrame, centroids: Centroids, keep: Sequence[str]
         (centroids.ids, centroids.vectors, has_second),
         _rank,
         f"{_NEAREST}, {_RUNNER_UP}" if has_second else _NEAREST,
+        thin_by=thin_by,
     )
     if runner_up and not has_second:
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_RUNNER_UP)}
@@ -127,7 +140,12 @@ def assign_to_stored(
 
 
 def _assign_in_parts(
-    points: DataFrame, parts: Iterable[Centroids], keep: Sequence[str], runner_up: bool, scratch: Scratch
+    points: DataFrame,
+    parts: Iterable[Centroids],
+    keep: Sequence[str],
+    runner_up: bool,
+    scratch: Scratch,
+    thin_by: str | None = None,
 ) -> DataFrame:
     carried = list(dict.fromkeys([*keep, "features"]))
     no_hits = F.array().cast("array<struct<sq_distance: double, cluster_id: bigint>>")
@@ -143,7 +161,7 @@ def _assign_in_parts(
             rows = scratch.write(rows)
             scratch.release(written)
             written = rows
-        rows = _assign_at_once(rows, part, [*carried, "best"], True).select(*carried, best_two.alias("best"))
+        rows = _assign_at_once(rows, part, [*carried, "best"], True, thin_by).select(*carried, best_two.alias("best"))
     prefixes = ["", "second_"] if runner_up else [""]
     hits = [
         F.get("best", place)[name].alias(prefix + name)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centroidal.functions.geometry import cluster_sums, nearest, sq_distance_matrix, to_matrix, to_vectors
+from centroidal.functions.geometry import cluster_sums, nearest, sq_distance_matrix, sq_distances, to_matrix, to_vectors
 from centroidal.functions.numbers import finite
 from centroidal.operators.assign import assign_nearest, assign_to_each, assign_to_stored, map_points
 from centroidal.operators.centroids import (
@@ -19,9 +19,9 @@ from centroidal.operators.centroids import (
     collect_if_small,
     fits_broadcast,
 )
-from centroidal.operators.relational import first_rows, lookup_join
+from centroidal.operators.relational import broadcast_if_small, first_rows, lookup_join
 from centroidal.session import local_frame
-from centroidal.sources.paths import materialize
+from centroidal.sources.paths import Scratch, materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -76,25 +76,39 @@ def assign_to_sets(
     )
 
 
-def _partial_sums(points: DataFrame, centroids: DataFrame, dimensions: int, max_cells: int) -> DataFrame:
-    """Rows of `cluster_id`, `n_points` and coordinate `sums` that add up to each cluster's totals.
+def _sums_per_batch(points: DataFrame, centroids: Centroids) -> DataFrame:
+    """Per batch and cluster: `n_points`, coordinate `sums`, and the `scatter` of those points around their mean.
 
-    Centroids that fit one broadcast give a row per batch and cluster, larger sets a row per point.
+    The centroids must fit one broadcast.
     """
-    stored = collect_if_small(centroids.select("cluster_id", "centroid"), dimensions, max_cells)
-    if stored is None or not stored.num_rows:
-        assigned = assign_to_stored(points, centroids, dimensions, ["features"], max_cells=max_cells)
-        return assigned.select("cluster_id", F.lit(1).alias("n_points"), F.col("features").alias("sums"))
-    shared = points.sparkSession.sparkContext.broadcast(Centroids.from_arrow(stored, dimensions))
+    shared = points.sparkSession.sparkContext.broadcast(centroids)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             model, matrix = shared.value, to_matrix(batch["features"])
             filled, labels = np.unique(nearest(matrix, model.vectors), return_inverse=True)
             counts, sums = cluster_sums(matrix, labels, len(filled))
-            yield pa.record_batch({"cluster_id": model.ids[filled], "n_points": counts, "sums": to_vectors(sums)})
+            scatter = np.bincount(labels, sq_distances(matrix, (sums / counts[:, None])[labels]))
+            yield pa.record_batch(
+                {"cluster_id": model.ids[filled], "n_points": counts, "sums": to_vectors(sums), "scatter": scatter}
+            )
+
+    schema = "cluster_id bigint, n_points bigint, sums array<double>, scatter double"
+    return points.select("features").mapInArrow(add_up, schema)
+
 
-    return points.select("features").mapInArrow(add_up, "cluster_id bigint, n_points bigint, sums array<double>")
+def _sums_per_point(assigned: DataFrame) -> DataFrame:
+    """The rows of `_sums_per_batch` for batches of one point."""
+    sums = F.col("features").cast("array<double>").alias("sums")
+    return assigned.select("cluster_id", F.lit(1).alias("n_points"), sums, F.lit(0.0).alias("scatter"))
+
+
+def _partial_sums(points: DataFrame, centroids: DataFrame, dimensions: int, max_cells: int) -> DataFrame:
+    """Rows that add up to each cluster's totals: per batch if the centroids fit one broadcast, else per point."""
+    stored = collect_if_small(centroids.select("cluster_id", "centroid"), dimensions, max_cells)
+    if stored is None or not stored.num_rows:
+        return _sums_per_point(assign_to_stored(points, centroids, dimensions, ["features"], max_cells=max_cells))
+    return _sums_per_batch(points, Centroids.from_arrow(stored, dimensions))
 
 
 def update_step(
@@ -176,6 +190,31 @@ def distance_spread(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _moments(points: DataFrame, centroids: Centroids) -> pa.Table:
+    """Per non-empty cluster and `dim`: its `size`, its `mean`, and a share of its total `variance`.
+
+    Deviations are taken within each batch and then between the batches, so no large squares cancel out.
+    """
+    size, mean, n_points = F.col("size"), F.col("mean"), F.col("n_points")
+    if not len(centroids) or not fits_broadcast(centroids.vectors.size):
+        values = by_dimension(assign_nearest(points, centroids, ["features"]), "features", "value")
+        moments = F.count("*").alias("size"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
+        return values.groupBy("cluster_id", "dim").agg(*moments).toArrow()
+    with Scratch() as scratch:
+        parts = by_dimension(scratch.write(_sums_per_batch(points, centroids)), "sums", "value")
+        totals = parts.groupBy("cluster_id", "dim").agg(
+            F.sum(n_points).alias("size"), (F.sum("value") / F.sum(n_points)).alias("mean")
+        )
+        offset = F.col("value") / n_points - mean
+        scatter = F.col("scatter") / centroids.vectors.shape[1] + n_points * offset * offset
+        return (
+            parts.join(broadcast_if_small(totals, 40, centroids.vectors.size), ["cluster_id", "dim"])
+            .groupBy("cluster_id", "dim", size, mean)
+            .agg((F.sum(scatter) / size).alias("variance"))
+            .toArrow()
+        )
+
+
 def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Each non-empty cluster's mean silhouette under squared distances, exact and without pairs of points.
 
@@ -183,13 +222,7 @@ def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
     plus their total variance, so one scan for these moments and one for the points suffice.
     """
     dimensions = centroids.vectors.shape[1]
-    coordinates = by_dimension(assign_nearest(points, centroids, ["features"]), "features", "value")
-    moments = (
-        coordinates.groupBy("cluster_id", "dim")
-        .agg(F.count("*").alias("size"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
-        .toArrow()
-        .sort_by([("cluster_id", "ascending"), ("dim", "ascending")])
-    )
+    moments = _moments(points, centroids).sort_by([("cluster_id", "ascending"), ("dim", "ascending")])
     grid = {
         name: moments[name].to_numpy().reshape(-1, dimensions) for name in ("cluster_id", "size", "mean", "variance")
     }

@@ -1,13 +1,12 @@
 """Applying a feed of new and corrected points. An event may arrive more than once, and late."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centroidal.operators.assign import assign_nearest
+from centroidal.operators.assign import assign_nearest, first_copies
 from centroidal.operators.centroids import Centroids
 from centroidal.operators.merged_table import MergedTable, newest_per
 from centroidal.operators.points import with_defects
@@ -30,12 +29,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+        return (first_copies(batch, "event_id") for batch in batches)
 
     return (events.mapInArrow(thin_out, events.schema) if events.isStreaming else events).dropDuplicates(["event_id"])
 
 
+def assign_distinct_events(events: DataFrame, centroids: Centroids, keep: Sequence[str]) -> DataFrame:
+    """`assign_nearest` for the `distinct_events`. The pass that scores them also thins out their copies."""
+    return assign_nearest(events, centroids, ["event_id", *keep], thin_by="event_id").dropDuplicates(["event_id"])
+
+
 def score_events(events: DataFrame, centroids: Centroids) -> DataFrame:
     """Assign each distinct event of a table or stream. An unusable one gets a `reason` instead.
 
@@ -43,8 +46,7 @@ def score_events(events: DataFrame, centroids: Centroids) -> DataFrame:
     """
     checked = with_defects(events, centroids.vectors.shape[1])
     checked = checked.withColumn("rejected_features", F.when(F.col("reason").isNotNull(), F.col("features")))
-    scored = assign_nearest(checked, centroids, ["event_id", "point_id", "reason", "rejected_features"])
-    return distinct_events(scored)
+    return assign_distinct_events(checked, centroids, ["point_id", "reason", "rejected_features"])
 
 
 def merge_points(points: DataFrame, events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from centroidal.functions.vectors import cluster_count
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.centroids import by_dimension
-from centroidal.operators.feed import EVENT_ORDER, distinct_events, newest_events, score_events
+from centroidal.operators.feed import EVENT_ORDER, assign_distinct_events, newest_events, score_events
 from centroidal.operators.merged_table import MergedTable, newest_per
 from centroidal.operators.points import usable_points
 from centroidal.operators.relational import broadcast_if_small
@@ -181,7 +181,7 @@ def stream_cluster_drift(
     centroids = load_centroids(spark, data_dir, set_name)
     feed = usable_points(stream_table(spark, data_dir, "point_feed", files_per_batch), VECTOR_DIMENSIONS)
     timed = feed.where(F.col("event_time").isNotNull())
-    events = distinct_events(assign_nearest(timed, centroids, ["event_id", "event_time", "features"]))
+    events = assign_distinct_events(timed, centroids, ["event_time", "features"])
     windows = MergedTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, _add_windows)
 
     def update(batch: DataFrame, batch_id: int) -> None:
