@@ -4,8 +4,8 @@ A count c is quantised to the level 1 + floor(log2 c), and the events (key, 1) t
 a Bloom filter. Reading probes one level after another until the first miss. A level is thus never too
 low, and too high by j only after j false positives in a row.
 
-The filter is an array of small *pages*, and all events of a key lie in one. It can therefore be read
-whole from memory, or page by page through a join.
+The filter is an array of small *pages*, and all events of a key lie in one, so that its repeated probes
+stay within a few cache lines.
 """
 
 import math

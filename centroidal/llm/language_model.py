@@ -11,12 +11,12 @@ An estimate from the filter is capped by the counts of the n-gram's two shorter
 false positives and keeps every probability at or below 1.
 
 The filter grows with the corpus and is built in shards of bounded size. A model that fits is broadcast,
-and scoring is then one scan. A larger one stays a table that the probes are joined with, for equal scores.
+and scoring is then one scan. A larger one stays a table: texts are dealt into lots, and each lot sends its
+distinct keys to their shards, packed into a row per shard. The scores are equal either way.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,10 +28,8 @@ from pyspark.sql import functions as F
 from centroidal.llm.batches import (
     Words,
     edges_of,
-    list_edges,
     map_texts,
     mix,
-    owners,
     raw_bytes,
     row_chunks,
     struct_array,
@@ -39,7 +37,6 @@ from centroidal.llm.batches import (
 )
 from centroidal.llm.corpus import whole_text
 from centroidal.llm.frequency_filter import PAGE_BYTES, PAGE_WORDS, build_pages, page_numbers, probe_counts
-from centroidal.operators.relational import broadcast_if_small, lookup_join
 from centroidal.sources.paths import materialize
 
 ORDER = 2
@@ -55,6 +52,15 @@ _PIECE_SHARDS = 8
 # A task adds up the counts of this much text before it hands them on.
 _COUNTED_BYTES = 16 << 20
 
+# Without a broadcast, texts are scored in lots of about this size.
+LOT_BYTES = 4 << 20
+
+# A shard is copied until one copy answers no more keys than this many lots hold in all.
+_ANSWERED_LOTS = 8
+
+# Every lot asks for the commonest words, so the number of lots that ask one copy is bounded too.
+_ASKING_LOTS = 1 << 20
+
 # No word is empty, so the end token can take the hash of nothing.
 _END = xxhash.xxh3_64_intdigest(b"")
 
@@ -109,6 +115,19 @@ def _shard_numbers(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * n_shards >> 32).astype(np.int64)
 
 
+def _by_shard(keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row per `shard` with its run of the sorted `keys`, and of the columns that go with them, as bytes."""
+    shards, starts = np.unique(_shard_numbers(keys, n_shards), return_index=True)
+    edges = np.append(starts, len(keys))
+    runs = {name: _packed(values, edges) for name, values in {"keys": keys, **columns}.items()}
+    return pa.record_batch({"shard": shards, **runs})
+
+
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _page_matrix(bits: pa.Array) -> np.ndarray:
     return raw_bytes(bits)[0].view(np.uint64).reshape(-1, PAGE_WORDS)
 
@@ -126,15 +145,7 @@ def _build_filter(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _count_keys(batches, 2, order):
-            shards, starts = np.unique(_shard_numbers(keys, n_shards), return_index=True)
-            runs = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
-            yield pa.record_batch(
-                {
-                    "shard": shards,
-                    "keys": [keys[run].tobytes() for run in runs],
-                    "counts": [counts[run].astype(np.uint32).tobytes() for run in runs],
-                }
-            )
+            yield _by_shard(keys, n_shards, counts=counts.astype(np.uint32))
 
     def build(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0)
@@ -203,9 +214,13 @@ class _Piece(NamedTuple):
     def load(cls, model: NgramModel, first: int) -> "_Piece":
         last = first + _PIECE_SHARDS - 1
         known = model.vocabulary.where(_shard_of_key(model.n_shards).between(first, last)).toArrow()
+        return cls.of(known, model.pages.where(F.col("shard").between(first, last)).toArrow(), first)
+
+    @classmethod
+    def of(cls, known: pa.Table, stored: pa.Table, first: int) -> "_Piece":
+        """From the rows of the vocabulary and of the pages, for shards from `first` on."""
         tokens = np.append(known["key"].to_numpy(), -1).view(np.uint64)
         order = np.argsort(tokens, kind="stable")
-        stored = model.pages.where(F.col("shard").between(first, last)).toArrow()
         sizes = np.ones(_PIECE_SHARDS, np.int64)
         sizes[stored["shard"].to_numpy() - first] = stored["n_pages"].to_numpy()
         first_page = edges_of(sizes)
@@ -245,42 +260,75 @@ def _broadcast_scores(model: NgramModel, prior: float) -> Column:
     return map_texts(score, whole_text(), _SCORES)
 
 
-def _joined_scores(docs: DataFrame, model: NgramModel, prior: float) -> DataFrame:
-    """Send every n-gram to its page of the filter, and the counts back to their text."""
+def _in_lots(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their `lot`, and the number of lots. Copies are dealt out like any other rows."""
+    texts = docs.select("doc_id", whole_text().alias("text"), F.monotonically_increasing_id().alias("row"))
+    texts = materialize(texts.withColumn("size", F.octet_length("text") + 8))
+    n_lots = math.ceil((texts.agg(F.sum("size")).first()[0] or 1) / LOT_BYTES)
+    return texts.select(F.pmod(F.xxhash64("row"), n_lots).alias("lot"), "doc_id", "text"), n_lots
+
+
+def _lot_keys(lot: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """`_ngram_keys` for all texts of a lot."""
+    keys, firsts = zip(*(_ngram_keys(texts, order) for texts in text_chunks(lot["text"].combine_chunks())))
+    return np.hstack(keys), edges_of(np.concatenate([np.diff(part) for part in firsts]))
+
+
+def _probes(lots: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """Each lot's distinct tokens and longer n-grams by shard, so that even the commonest is sent once a lot."""
+
+    def ask(lot: pa.Table) -> pa.Table:
+        parts = []
+        for are_tokens, keys in zip((True, False), np.split(_lot_keys(lot, order)[0], [1])):
+            rows = _by_shard(np.sort(pa.array(keys.ravel()).unique().to_numpy()), n_shards)
+            rows = rows.append_column("lot", pa.repeat(lot["lot"][0], len(rows)))
+            parts.append(rows.append_column("are_tokens", pa.repeat(are_tokens, len(rows))))
+        return pa.Table.from_batches(parts)
+
+    return lots.groupBy("lot").applyInArrow(ask, "shard bigint, keys binary, lot bigint, are_tokens boolean")
+
+
+def _answers(probes: DataFrame, model: NgramModel, n_lots: int) -> DataFrame:
+    """The probes with `counts` in place of their keys."""
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        data, edges = raw_bytes(asked["keys"].combine_chunks())
+        keys, edges = data.view(np.uint64), edges // 8
+        counts = np.zeros(len(keys))
+        if len(keys):
+            known, pages = (stored.filter(stored[name].is_valid()) for name in ("key", "bits"))
+            piece = _Piece.of(known, pages, asked["shard"][0].as_py())
+            is_token = np.repeat(asked["are_tokens"].to_numpy(), np.diff(edges))
+            counts[is_token] = piece.token_counts(keys[is_token])
+            counts[~is_token] = piece.ngram_counts(keys[~is_token], np.zeros(np.sum(~is_token), np.int64))
+        return asked.select(["lot", "are_tokens", "shard"]).append_column("counts", _packed(counts, edges))
+
+    n_copies = math.ceil(n_lots / min(model.n_shards * _ANSWERED_LOTS, _ASKING_LOTS))
+    vocabulary = model.vocabulary.withColumn("shard", _shard_of_key(model.n_shards))
+    shards = model.pages.unionByName(vocabulary, allowMissingColumns=True)
+    shards = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)).cast("array<long>")))
+    asked = probes.withColumn("copy", F.col("lot") % n_copies).groupBy("shard", "copy")
+    schema = "lot bigint, are_tokens boolean, shard bigint, counts binary"
+    return asked.cogroup(shards.groupBy("shard", "copy")).applyInArrow(answer, schema)
+
+
+def _exchanged_scores(docs: DataFrame, model: NgramModel, prior: float) -> DataFrame:
+    """Send each lot's keys to the shards of the model, and score its texts with the counts that come back."""
     order, totals = model.order, model.totals
 
-    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in row_chunks(batches):
-            keys, firsts = _ngram_keys(chunk["text"], order)
-            text = owners(firsts * order)
-            place = np.arange(keys.size) - firsts[text] * order
-            by_token = keys.T.ravel().view(np.int64)
-            yield pa.record_batch({"row": chunk["row"].take(text), "place": place, "key": by_token})
-
-    @F.arrow_udf("double")
-    def probe(bits: pa.Array, keys: pa.Array) -> pa.Array:
-        pages = _page_matrix(bits.fill_null(bytes(PAGE_BYTES)))
-        return pa.array(probe_counts(pages, np.arange(len(keys)), keys.to_numpy().view(np.uint64)))
-
-    @F.arrow_udf(_SCORES)
-    def score(counts: pa.Array) -> pa.Array:
-        return _scores(counts.flatten().to_numpy().reshape(-1, order).T, list_edges(counts) // order, totals, prior)
-
-    texts = materialize(docs.select("doc_id", whole_text().alias("text"), F.monotonically_increasing_id().alias("row")))
-    ngrams = texts.mapInArrow(list_ngrams, "row bigint, place bigint, key bigint")
-    is_token = F.col("place") % order == 0
-    exact = ngrams.where(is_token).join(model.vocabulary, "key", "left").fillna({"count": 0})
-    sizes = broadcast_if_small(model.pages.select("shard", "n_pages").distinct(), 40, model.n_shards)
-    sharded = ngrams.where(~is_token).withColumn("shard", _shard_of_key(model.n_shards))
-    estimated = (
-        lookup_join(sharded, sizes, ["shard"])
-        .select("row", "place", "key", "shard", (F.col("key").bitwiseAND(0xFFFFFFFF) % F.col("n_pages")).alias("page"))
-        .join(model.pages, ["shard", "page"], "left")
-        .select("row", "place", probe("bits", "key").alias("count"))
-    )
-    counts = estimated.unionByName(exact.select("row", "place", "count")).groupBy("row")
-    counts = counts.agg(F.sort_array(F.collect_list(F.struct("place", "count")))["count"].alias("counts"))
-    return counts.select("row", score("counts").alias("scores")).join(texts.select("row", "doc_id"), "row")
+    def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        (keys, firsts), counts = _lot_keys(lot, order), []
+        for are_tokens, asked in zip((True, False), np.split(keys, [1])):
+            # Shard after shard, the answers are in the order of the sorted distinct keys.
+            own = answers.filter(answers["are_tokens"].to_numpy() == are_tokens).sort_by("shard")
+            found = raw_bytes(own["counts"].combine_chunks())[0].view(np.float64)
+            counts.append(found[np.unique(asked, return_inverse=True)[1]].reshape(asked.shape))
+        return lot.select(["doc_id"]).append_column("scores", _scores(np.vstack(counts), firsts, totals, prior))
+
+    lots, n_lots = _in_lots(docs)
+    answers = _answers(_probes(lots, order, model.n_shards), model, n_lots)
+    schema = f"{lots.select('doc_id').schema.toDDL()}, scores struct<{_SCORES}>"
+    return lots.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(score, schema)
 
 
 def score_texts(
@@ -294,5 +342,5 @@ def score_texts(
     if 16 * model.totals.distinct_tokens + PAGE_BYTES * model.pages.count() <= max_broadcast_bytes:
         scored = docs.select("doc_id", _broadcast_scores(model, prior).alias("scores"))
     else:
-        scored = _joined_scores(docs, model, prior)
+        scored = _exchanged_scores(docs, model, prior)
     return scored.select("doc_id", "scores.*")

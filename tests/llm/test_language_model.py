@@ -55,7 +55,8 @@ def test_filter_never_underestimates_and_rarely_overestimates():
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_odd_rows_score_alike_by_broadcast_and_by_join(spark, monkeypatch, order):
+def test_odd_rows_score_alike_with_and_without_a_broadcast(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "LOT_BYTES", 2000)
     monkeypatch.setattr(language_model, "SHARD_NGRAMS", 500)
     training = ODD_ROWS[:8] + ODD_ROWS[-1:]
     model, exact = train_model(frame(spark, training), order), ExactModel([text for _, text in training], order)
@@ -66,6 +67,18 @@ def test_odd_rows_score_alike_by_broadcast_and_by_join(spark, monkeypatch, order
         assert row[4] == pytest.approx(expected[4], rel=0.03) and row[4] <= 0
 
 
+def test_a_small_model_answers_many_lots_and_a_common_word_is_asked_once_a_lot(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LOT_BYTES", 1000)
+    rows = [*enumerate(sentences(2, 100)), *[(7, "again " * 20)] * 200]
+    docs, model = frame(spark, rows), train_model(frame(spark, rows[50:150]))
+    assert in_order(score_texts(docs, model, max_broadcast_bytes=0)) == in_order(score_texts(docs, model))
+
+    lots, n_lots = language_model._in_lots(frame(spark, rows[100:]))
+    assert n_lots > 20 and max(row["count"] for row in lots.groupBy("lot").count().collect()) < 30
+    # The text has two distinct tokens and three distinct pairs of them.
+    assert sum(len(row["keys"]) // 8 for row in language_model._probes(lots, 2, 4).collect()) <= 5 * n_lots
+
+
 def test_unseen_texts_in_familiar_word_order_beat_their_shuffles(spark):
     rng, stock = random.Random(1), sentences(0, 60)
     texts = [" ".join(rng.choices(stock, k=10)) for _ in range(220)]
