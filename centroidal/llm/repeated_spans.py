@@ -1,4 +1,4 @@
-"""Removal of passages that the corpus repeats, found as equal runs of consecutive sentences.
+"""Removal of passages that the corpus repeats, found as equal runs of consecutive sentences or words.
 
 A sentence ends at a line feed, and with a word that ends in `.`, `!` or `?`, or in one of them and a
 closing quote or bracket. A *span* starts at every sentence and runs over `span_sentences` of them. Since
@@ -6,12 +6,17 @@ sentences vary so much in length, `min_words` corrects that in both directions:
 which could recur by chance, is extended until it has them, and a shorter run that already has them is a
 span too. Spans are compared by a 128-bit hash of their words, ignoring spacing and the case of A-Z.
 
-Only hashes and offsets are shuffled to find the repeats, and only once. A task first settles the repeats
-within each batch of about 260,000 spans, so a passage enters the shuffle once per batch, in whatever
-share of the documents it occurs.
+A passage may also start or end inside a sentence, so every *window* of `PASSAGE_WORDS` words counts as well.
+Most windows need no row of their own. A window's *anchor* is its phrase of 16 words with the least hash, and
+consecutive windows around one anchor form a *stretch*, which is compared whole like a span. Equal windows
+have equal anchors, so they lie either in equal stretches, or in unequal ones that share an anchor. Only the
+latter are compared window by window, and no repeat is missed.
+
+Only hashes and offsets are compared across tasks. A task first settles the repeats within each batch of
+about 260,000 spans, so a passage enters the shuffle once per batch, in whatever share of the documents it occurs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +26,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from centroidal.llm.batches import Words, owners, raw_bytes, row_chunks
+from centroidal.llm.batches import Words, list_edges, mix, owners, ranges, raw_bytes, row_chunks
 from centroidal.llm.corpus import document_key, keyed_rows, whole_text
 from centroidal.operators.relational import broadcast_if_small, computed_once
 from centroidal.sources.paths import Scratch, materialize
 
 SPAN_SENTENCES = 3
 MIN_WORDS = 20
+PASSAGE_WORDS = 51
 
+_ANCHOR_WORDS = 1 << 4
 _BATCH_SPANS = 1 << 18
 _RETURNED_SPANS = 1 << 15
 _KEY = ["unnamed", "doc_id", "hash"]
@@ -44,9 +51,8 @@ def _sentence_edges(words: Words, data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def _hash_spans(rows: pa.RecordBatch, span_sentences: int, min_words: int) -> pa.RecordBatch:
-    """Every span's hash, and its bytes in the text, from its first word to the next sentence."""
-    words, (data, text_edges) = Words.of(rows["text"]), raw_bytes(rows["text"])
+def _sentence_runs(words: Words, data: np.ndarray, span_sentences: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """The number of each span's first word, and of the word after its last."""
     edges = _sentence_edges(words, data)
     text_firsts = np.searchsorted(edges, words.firsts)
     text = owners(text_firsts)
@@ -55,19 +61,69 @@ def _hash_spans(rows: pa.RecordBatch, span_sentences: int, min_words: int) -> pa
     stops = np.arange(len(text))[:, None] + np.arange(1, span_sentences + 1)
     stops[:, -1] = np.maximum(stops[:, -1], enough)
     first, length = np.nonzero((stops >= enough[:, None]) & (stops <= text_firsts[text + 1, None]))
-    start_word, stop_word, text = edges[first], edges[stops[first, length]], text[first]
+    return edges[first], edges[stops[first, length]]
+
+
+def _stretches(words: Words, window_words: int) -> tuple[np.ndarray, ...]:
+    """The number of each stretch's first word and of the word after its last, and the hash of its anchor."""
+    coded = words.coded()
+    phrases = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    phrases, width = phrases[coded.indices.to_numpy()], 1
+    while width < _ANCHOR_WORDS:
+        phrases, width = mix(phrases[:-width]) + phrases[width:], 2 * width
+
+    # The low half holds the place. Ties go to the left, so equal windows never share a stretch.
+    least = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64)
+    while width < window_words:
+        step = min(width - _ANCHOR_WORDS + 1, window_words - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
 
+    windows = ranges(words.firsts[:-1], np.maximum(np.diff(words.firsts) - window_words + 1, 0))
+    places, first, n_windows = np.unique(least[windows] & 0xFFFFFFFF, return_index=True, return_counts=True)
+    return windows[first], windows[first] + n_windows + window_words - 1, phrases[places].view(np.int64)
+
+
+def _hash_ranges(rows: pa.RecordBatch, words: Words, start_word: np.ndarray, stop_word: np.ndarray) -> dict:
+    """As columns, the hash of each range of words, and its bytes in the text, up to the next word."""
+    data, text_edges = raw_bytes(rows["text"])
+    text = np.searchsorted(words.firsts, start_word, "right") - 1
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.phrases(start_word, stop_word))), np.int64)
     end = np.minimum(np.append(words.starts, len(data))[stop_word], text_edges[text + 1])
-    return pa.record_batch(
-        {
-            **{name: rows[name].take(text) for name in _KEY},
-            "high": hashes[::2],
-            "low": hashes[1::2],
-            "start": (words.starts[start_word] - text_edges[text]).astype(np.int32),
-            "end": (end - text_edges[text]).astype(np.int32),
-        }
-    )
+    return {
+        **{name: rows[name].take(text) for name in _KEY},
+        "high": hashes[::2],
+        "low": hashes[1::2],
+        "start": (words.starts[start_word] - text_edges[text]).astype(np.int32),
+        "end": (end - text_edges[text]).astype(np.int32),
+    }
+
+
+def _window_words(min_words: int) -> int:
+    return max(PASSAGE_WORDS, min_words)
+
+
+def _hash_spans(rows: pa.RecordBatch, span_sentences: int, min_words: int) -> pa.RecordBatch:
+    """Every span and every stretch, in the order of the texts. Only a stretch has an `anchor`."""
+    words = Words.of(rows["text"])
+    runs = _sentence_runs(words, raw_bytes(rows["text"])[0], span_sentences, min_words)
+    *stretches, anchors = _stretches(words, _window_words(min_words))
+    start_word, stop_word = map(np.append, stretches, runs)
+    order = np.argsort(start_word, kind="stable")
+    is_run = order >= len(anchors)
+    columns = _hash_ranges(rows, words, start_word[order], stop_word[order])
+    # A span must not stand in for a stretch of the same words, whose anchor would be lost.
+    columns["low"] = columns["low"] ^ is_run
+    return pa.record_batch({**columns, "anchor": pa.array(anchors).take(pa.array(order, mask=is_run))})
+
+
+def _hash_windows(rows: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
+    """Every window within the byte ranges that each row lists in `starts` and `ends`."""
+    words = Words.of(rows["text"])
+    offsets = raw_bytes(rows["text"])[1][owners(list_edges(rows["starts"]))]
+    first, stop = (words.starts.searchsorted(offsets + rows[name].flatten().to_numpy()) for name in ("starts", "ends"))
+    windows = ranges(first, stop - first - window_words + 1)
+    columns = _hash_ranges(rows, words, windows, windows + window_words)
+    return pa.record_batch({**columns, "anchor": pa.nulls(len(windows), pa.int64())})
 
 
 def _settle_batch(spans: pa.RecordBatch) -> pa.RecordBatch:
@@ -107,25 +163,50 @@ def _gathered(parts: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
-def _settled_spans(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
-    """The spans of all documents, reduced batch by batch with `_settle_batch`."""
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("key"), whole_text().alias("text"))
+
+
+def _settled(texts: DataFrame, hash_chunk: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """What `hash_chunk` finds in keyed texts, reduced batch by batch with `_settle_batch`."""
     batch_spans = _BATCH_SPANS
 
     def hash_and_settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = (_hash_spans(chunk, span_sentences, min_words) for chunk in row_chunks(batches))
-        for settled in map(_settle_batch, _gathered(hashed, batch_spans)):
+        for settled in map(_settle_batch, _gathered(map(hash_chunk, row_chunks(batches)), batch_spans)):
             for start in range(0, len(settled), _RETURNED_SPANS):
                 yield settled.slice(start, _RETURNED_SPANS)
 
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text")).select("key.*", "text")
-    found = StructType.fromDDL("high bigint, low bigint, start int, end int, repeated boolean")
+    texts = texts.select("key.*", *texts.drop("key").columns)
+    found = StructType.fromDDL("high bigint, low bigint, start int, anchor bigint, end int, repeated boolean")
     return texts.mapInArrow(hash_and_settle, StructType([*texts.select(_KEY).schema, *found]))
 
 
+def _settled_spans(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
+    """The spans and stretches of all documents."""
+    return _settled(_keyed_texts(docs), lambda rows: _hash_spans(rows, span_sentences, min_words))
+
+
+def _settled_windows(docs: DataFrame, spans: DataFrame, window_words: int, scratch: Scratch) -> DataFrame:
+    """The windows of those stretches that share their anchor with an unequal one."""
+    stretches = spans.where(F.col("anchor").isNotNull() & ~F.col("repeated"))
+    anchors = stretches.groupBy("anchor").agg((F.min("high") != F.max("high")).alias("is_shared"))
+    shared = scratch.write(anchors.where("is_shared").select("anchor"))
+    places = scratch.write(
+        stretches.join(broadcast_if_small(shared, 32), "anchor", "left_semi")
+        .groupBy(F.struct(*_KEY).alias("key"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("places"))
+        .select("key", F.col("places.start").alias("starts"), F.col("places.end").alias("ends"))
+    )
+    n_bytes = places.agg(F.sum(112 + 8 * F.size("starts").cast("long"))).first()[0] or 0
+    texts = _keyed_texts(docs).join(broadcast_if_small(places, 1, n_bytes), "key")
+    return _settled(texts, lambda rows: _hash_windows(rows, window_words))
+
+
 def _later_occurrences(docs: DataFrame, span_sentences: int, min_words: int, scratch: Scratch) -> DataFrame:
-    """The ranges covered by spans that are equal to an earlier one."""
-    # A repeated task may form other batches, so the two kinds of rows are read from one written table.
+    """The ranges covered by spans and windows that are equal to an earlier one."""
+    # A repeated task may form other batches, so the two kinds of rows are read from written tables.
     spans = scratch.write(_settled_spans(docs, span_sentences, min_words))
+    spans = spans.unionByName(scratch.write(_settled_windows(docs, spans, _window_words(min_words), scratch)))
     by_place = Window.partitionBy("high", "low").orderBy(*_KEY, "start")
     across_batches = spans.where(~F.col("repeated")).withColumn("repeated", F.rank().over(by_place) > 1)
     return spans.unionByName(across_batches).where("repeated").select(F.struct(*_KEY).alias("key"), "start", "end")
@@ -164,7 +245,7 @@ def _with_cuts(docs: DataFrame, span_sentences: int, min_words: int) -> DataFram
 def cut_repeated_spans(docs: DataFrame, span_sentences: int = SPAN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
     """Every row's `doc_id`, its remaining `text`, `n_removed_chars`, and the UTF-8 byte ranges `removed`.
 
-    A sentence goes, with the white space after it, if a span that covers it has occurred before: in a
+    A word goes, with the white space after it, if a span or a window that covers it has occurred before: in a
     document with a smaller id, or earlier in the same one. Null ids come last, and different texts under
     one id are ordered by hash. Rows equal in id and text are one document and get the same result. Null
     and empty texts, and those with fewer than `min_words` words, come back as they are.

@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of sentences that occurred before, and drop a document that consists of nothing else."""
+    """Cut the passages that occurred before, and drop a document that consists of nothing else."""
     return drop_repeated_spans(docs)
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,20 +23,27 @@ def split_sentences(text: bytes) -> list[bytes]:
 
 
 def brute_force(rows: list[tuple], span_sentences: int = 3, min_words: int = 20) -> list[tuple]:
-    """Read the documents in id order, and remember every span."""
-    seen, result = set(), []
+    """Read the documents in id order, and remember every span and every window of 51 words."""
+    seen, seen_windows, result = set(), set(), []
     for doc_id, text in sorted(rows):
         parts, doomed = split_sentences(text.encode()), set()
+        edges = [0, *accumulate(len(part.split()) for part in parts)]
         for first in range(len(parts)):
             words = ()
             for last in range(first, len(parts)):
                 words += tuple(parts[last].lower().split())
                 if len(words) >= min_words:
-                    doomed.update(range(first, last + 1) if words in seen else ())
+                    doomed.update(range(edges[first], edges[last + 1]) if words in seen else ())
                     seen.add(words)
                     if last - first + 1 >= span_sentences:
                         break
-        rest = re.match(rb"\s*", text.encode())[0] + b"".join(part for i, part in enumerate(parts) if i not in doomed)
+        words = text.encode().lower().split()
+        for first in range(len(words) - 50):
+            window = b" ".join(words[first : first + 51])
+            doomed.update(range(first, first + 51) if window in seen_windows else ())
+            seen_windows.add(window)
+        kept = (word for i, word in enumerate(re.findall(rb"\S+\s*", text.encode())) if i not in doomed)
+        rest = re.match(rb"\s*", text.encode())[0] + b"".join(kept)
         result.append((doc_id, rest.decode(), len(text) - len(rest.decode())))
     return in_order(result)
 
@@ -63,6 +71,34 @@ def test_recombined_sentences_against_brute_force(spark, monkeypatch, span_sente
     assert in_order(found) == brute_force(rows, span_sentences, min_words)
 
 
+@pytest.mark.parametrize("sentence_ends", [(), (25,), (18, 22, 26, 30)])
+def test_a_passage_of_over_fifty_words_goes_wherever_its_sentences_end(spark, sentence_ends):
+    words = [f"wörd{i}." if i in sentence_ends else f"wörd{i}" for i in range(51)]
+    passage, shorter = " ".join(words), " ".join(words[:50])
+    rows = [(1, f"First {passage} here."), (2, f"Then {passage} again."), (3, f"Only {shorter} now.")]
+    expected = [rows[0], (2, "Then again."), rows[2]]
+    assert in_order(cut_repeated_spans(frame(spark, rows)).select("doc_id", "text")) == expected
+    assert in_order(drop_repeated_spans(frame(spark, rows))) == with_clashing_values(expected)
+
+
+@pytest.mark.parametrize("batch_spans, broadcast_bytes", [(1 << 20, 1 << 20), (10, 0)])
+def test_overlapping_and_periodic_excerpts_against_brute_force(spark, monkeypatch, batch_spans, broadcast_bytes):
+    monkeypatch.setattr(repeated_spans, "_BATCH_SPANS", batch_spans)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(11)
+    sources = [text.split() for text in (*sentences(12, 4, words=600), prose(13, 60), "la " * 200, "a b c " * 70)]
+
+    def excerpt() -> str:
+        source = rng.choice(sources)
+        return " ".join(source[rng.randrange(len(source)) :][: rng.choice([5, 50, 51, 52, 70, 140])])
+
+    rows = [(i, " ".join(excerpt() for _ in range(i % 4))) for i in range(200)]
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
+        found = in_order(cut_repeated_spans(frame(spark, rng.sample(2 * rows, 2 * len(rows)))).drop("removed"))
+    assert found == in_order(2 * brute_force(rows))
+
+
 @pytest.mark.parametrize("batch_spans", [10, 1 << 20])
 def test_batches_and_row_order_do_not_change_the_cuts(spark, monkeypatch, batch_spans):
     monkeypatch.setattr(repeated_spans, "_BATCH_SPANS", batch_spans)
