@@ -1,10 +1,11 @@
-"""Approximate assignment to a large codebook, by searching only a shortlist of it.
+"""Assignment to a large codebook, by searching a shortlist of it and then whatever could still be nearer.
 
 The codebook is divided into cells, and each cell lists all centroids by their distance from its centre.
 Seen from that centre, a point at distance d and a centroid at distance r are sqrt(d² + r² - 2 d r cos)
-apart, so the list is cut where that must exceed the distance to its first centroid. The cosine is taken to
-be at most 4 / sqrt(dimensions), four deviations of a random direction; up to 16 dimensions that is exact.
-The answer depends only on the vector and the codebook. Without structure to exploit, lists just get long.
+apart. A first pass stops where that would exceed the distance to the list's first centroid, guessing that the
+cosine is at most 4 / sqrt(dimensions), four deviations of a random direction. Correlated coordinates break
+that guess, so a second pass goes on to r = d + the best distance found, beyond which the triangle inequality
+rules out every centroid. The answer is that of an exhaustive search. Without structure, lists just get long.
 """
 
 import math
@@ -43,21 +44,34 @@ class ShortlistIndex(NamedTuple):
         return cls(codebook.ids, vectors, centres, distances.argsort(axis=1), np.sort(distances, axis=1))
 
     def list_lengths(self, points: np.ndarray, cell: int) -> np.ndarray:
-        """How far down a cell's list each point must look, rounded up so that many points share a search."""
+        """How far down a cell's list each point looks first, rounded up so that many points share a search."""
         to_centre = sq_distances(points, self.centres[cell])
         to_first = sq_distances(points, self.vectors[self.listed[cell, 0]])
         along = min(1, 4 / math.sqrt(points.shape[1])) * np.sqrt(to_centre)
         reach = (1 + 1e-9) * (along + np.sqrt(along**2 + np.maximum(to_first - to_centre, 0)))
         return (np.searchsorted(self.distances[cell], reach, "right") // _LENGTH_STEP + 1) * _LENGTH_STEP
 
+    def _nearest_in_list(self, points: np.ndarray, cell: int, length: int) -> np.ndarray:
+        """Each point's nearest centroid: the best of a list's first `length`, unless a further one beats it."""
+        shortlist = np.sort(self.listed[cell, :length])
+        labels = shortlist[nearest(points, self.vectors[shortlist])]
+        reach = np.sqrt(sq_distances(points, self.centres[cell])) + np.sqrt(sq_distances(points, self.vectors[labels]))
+        rounding = 4 * (points.shape[1] + 4) * float(np.finfo(self.vectors.dtype).eps)
+        admitted = np.searchsorted(self.distances[cell], (1 + rounding) * reach, "right")
+        unsettled = admitted > length
+        if unsettled.any():
+            further = np.union1d(labels[unsettled], self.listed[cell, length : admitted.max()])
+            labels[unsettled] = further[nearest(points[unsettled], self.vectors[further])]
+        return labels
+
     def search(self, points: np.ndarray) -> list[np.ndarray]:
         cells, labels = nearest(points, self.centres), np.empty(len(points), dtype=np.intp)
         for cell in np.unique(cells):
             members = np.flatnonzero(cells == cell)
             lengths = self.list_lengths(points[members], cell)
             for length in np.unique(lengths):
-                rows, shortlist = members[lengths == length], np.sort(self.listed[cell, :length])
-                labels[rows] = shortlist[nearest(points[rows], self.vectors[shortlist])]
+                rows = members[lengths == length]
+                labels[rows] = self._nearest_in_list(points[rows], cell, length)
         return [self.ids[labels], sq_distances(points, self.vectors[labels])]
 
 
@@ -66,7 +80,7 @@ def _search(points: np.ndarray, index: tuple) -> list[np.ndarray]:
 
 
 def assign_by_shortlist(points: DataFrame, codebook: Centroids, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns with a near centroid's `cluster_id` and the true `sq_distance` to it.
+    """The `keep` columns with the nearest centroid's `cluster_id` and the `sq_distance` to it.
 
     Every part of the codebook that fits a broadcast with its index takes one scan of the points.
     """

@@ -46,7 +46,7 @@ def assign_codebook(spark: SparkSession, data_dir: str, set_name: str = "codeboo
 
 
 def assign_codebook_approx(spark: SparkSession, data_dir: str, set_name: str = "codebook") -> DataFrame:
-    """Assign every point to a large codebook by comparing it only with a shortlist of the entries."""
+    """Assign every point to a large codebook by comparing it with a shortlist, then with what could be nearer."""
     codebook = load_centroids(spark, data_dir, set_name)
     return _with_distance(assign_by_shortlist(stored_points(spark, data_dir), codebook, ["point_id"]))
 

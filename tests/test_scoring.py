@@ -70,6 +70,18 @@ def test_shortlists_are_short_for_clustered_data_and_long_for_noise(spark, mediu
     assert clustered < 256 < mean_length(Centroids.numbered(noise[:1024]), noise[1024:])
 
 
+@pytest.mark.parametrize("rank", [4, 8, 16])
+def test_shortlists_find_the_nearest_centroid_of_low_rank_vectors(rank):
+    rng = np.random.default_rng(rank)
+    vectors = rng.normal(size=(3024, rank)) @ np.linalg.qr(rng.normal(size=(64, rank)))[0].T
+    codebook = Centroids.numbered(np.vstack([vectors[:1024], vectors[:50]]))
+    points = vectors[1024:].astype(np.float32)
+    distances = np.stack([np.square(points - centroid).sum(axis=1) for centroid in codebook.vectors], axis=1)
+    ids, found = ShortlistIndex.build(codebook).search(points)
+    assert np.mean(ids == codebook.ids[distances.argmin(axis=1)]) == 1
+    assert found == pytest.approx(distances.min(axis=1))
+
+
 def test_distance_quantiles(spark, any_data):
     centroids = load_centroids(spark, any_data, "serving")
     distances = np.sqrt(brute_force.all_sq_distances(brute_force.stored_points(any_data)[1], centroids.vectors))
