@@ -1,6 +1,8 @@
 """Joins and ordered operations that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from centroidal.sources.paths import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A Bloom filter of 16 MiB. With ten million keys it lets about one stranger in 300 through.
+_FILTER_BLOCKS = 1 << 18
+_BLOCK_WORDS = 8
+
 
 def broadcast_if_small(table: DataFrame, row_bytes: int, rows: int | None = None) -> DataFrame:
     """Mark a join side for broadcast if it is measured to fit; otherwise the join shuffles.
@@ -32,6 +38,38 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.withColumn("_key", key).join(lookup, "_key", how).drop("_key")
 
 
+def _screened(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Add `_is_candidate`, which is true for every row whose key is among the members' and for few others.
+
+    The members become a split-block Bloom filter: a table with a fixed number of rows at most, whatever
+    their own number. A key sets one bit in each word of its block.
+    """
+    block = F.xxhash64(F.lit("block"), key).bitwiseAND(_FILTER_BLOCKS - 1)
+    bits = {
+        f"_word{word}": F.expr(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {6 * word}) & 63))")
+        for word in range(_BLOCK_WORDS)
+    }
+    blocks = members.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    is_candidate = reduce(and_, (F.zeroifnull(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    probed = rows.withColumn("_block", block).join(F.broadcast(blocks), "_block", "left")
+    return probed.withColumn("_is_candidate", is_candidate).drop("_block", *bits)
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int, how: str = "inner") -> DataFrame:
+    """Join many or wide rows to a stored table that only a minority of them match.
+
+    The lookup is broadcast if `lookup_bytes` allows it. Otherwise a Bloom filter of fixed size picks the rows
+    that may match, and only those are shuffled. A `left` or `left_anti` join then scans the rows twice.
+    """
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    screened, is_candidate = _screened(rows, lookup, key), F.col("_is_candidate")
+    joined = screened.where(is_candidate).join(lookup, key, how)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(screened.where(~is_candidate), allowMissingColumns=True)
+    return joined.drop("_is_candidate")
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter reads them instead of computing them again.
 
