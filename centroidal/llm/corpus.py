@@ -28,3 +28,18 @@ def in_fold(folds: int, fold: int) -> Column:
 def keyed_rows(docs: DataFrame, **keys: Column) -> DataFrame:
     """The given keys beside the whole row as a struct `row`, in which no column can clash with another."""
     return docs.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in keys.items()))
+
+
+def merged_ranges() -> Column:
+    """An aggregate: the maximal runs, in order, that a group's ranges from `start` up to `end` cover."""
+
+    def runs(ends_of: Column) -> Column:
+        starts, ends = ends_of["starts"], ends_of["ends"]
+        # With starts and ends sorted apart, the union has a gap wherever an end precedes the next start.
+        return F.arrays_zip(
+            F.filter(starts, lambda start, i: F.coalesce(F.get(ends, i - 1) < start, F.lit(True))),
+            F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True))),
+        )
+
+    both = F.struct(*(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")))
+    return F.transform(F.array(both), runs)[0].cast("array<struct<start: int, end: int>>")

@@ -1,7 +1,7 @@
 """Jobs that apply the corpus operators to the whole tables of a data folder.
 
-The tables are `documents` (doc_id, text), `labels` (doc_id, quality), `benchmark` (item_id, text) and
-`embeddings` (vec_id, embedding). Tokenizer files are looked for in `tokenizer_dir`, by default the
+The tables are `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text)
+and `embeddings` (vec_id, embedding). Tokenizer files are looked for in `tokenizer_dir`, by default the
 folder that TOKENIZER_DIR names.
 """
 
@@ -18,6 +18,8 @@ from centroidal.llm.batches import list_edges
 from centroidal.llm.boosted_trees import Forest
 from centroidal.llm.corpus import in_fold
 from centroidal.llm.decontamination import find_contamination
+from centroidal.llm.exact_repeats import remove_repeats
+from centroidal.llm.filter_audit import audit_filters, heuristic_verdicts
 from centroidal.llm.language_model import score_texts, train_model
 from centroidal.llm.license_rules import BASE_RULES
 from centroidal.llm.licenses import scan_licenses, sorted_labels
@@ -34,6 +36,8 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+FILTER_LETTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbolic", "E": "copied"}
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
@@ -141,3 +145,24 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occurred before, and what was cut from it."""
     return cut_repeated_spans(read_documents(spark, data_dir))
+
+
+def exact_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    no_bytes = F.lit(0).cast("long")
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", no_bytes, lambda total, run: total + run["end"] - run["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five heuristic filters remove in each of their orders, good and toxic documents apart."""
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    verdicts = heuristic_verdicts(read_documents(spark, data_dir), F.col("source")).join(labels, "doc_id", "left")
+    filters = {letter: F.col(name) for letter, name in FILTER_LETTERS.items()}
+    return audit_filters(verdicts, filters, F.col("part"), {name: F.col(name) for name in ("good", "toxic")})
