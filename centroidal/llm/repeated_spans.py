@@ -1,10 +1,9 @@
 """Removal of passages that the corpus repeats, found as equal runs of consecutive sentences or words.
 
 A sentence ends at a line feed, and with a word that ends in `.`, `!` or `?`, or in one of them and a
-closing quote or bracket. A *span* starts at every sentence and runs over `span_sentences` of them. Since
-sentences vary so much in length, `min_words` corrects that in both directions: a span with fewer words,
-which could recur by chance, is extended until it has them, and a shorter run that already has them is a
-span too. Spans are compared by a 128-bit hash of their words, ignoring spacing and the case of A-Z.
+closing quote or bracket. Every run of `span_sentences` sentences is a *span*, and so is a shorter run that
+already has `long_words` words. Spans are compared by a 96-bit hash of their words, ignoring spacing and the case
+of A-Z.
 
 A passage may also start or end inside a sentence, so every *window* of `PASSAGE_WORDS` words counts as well.
 Most windows need no row of their own. A window's *anchor* is its phrase of 16 words with the least hash, and
@@ -13,7 +12,8 @@ have equal anchors, so they lie either in equal stretches, or in unequal ones th
 latter are compared window by window, and no repeat is missed.
 
 Only hashes and offsets are compared across tasks. A task first settles the repeats within each batch of
-about 260,000 spans, so a passage enters the shuffle once per batch, in whatever share of the documents it occurs.
+about 260,000 spans. Then only half of each hash is shuffled, to find those that recur, and only their places follow.
+The first place of a hash is a minimum that tasks reduce, so even a passage in every document burdens no one task.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,17 +22,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from centroidal.llm.batches import Words, list_edges, mix, owners, ranges, raw_bytes, row_chunks
-from centroidal.llm.corpus import document_key, keyed_rows, whole_text
-from centroidal.operators.relational import broadcast_if_small, computed_once
+from centroidal.llm.corpus import document_key, keyed_rows, merged_ranges, whole_text
+from centroidal.operators.relational import computed_once, lookup_join, sparse_join
 from centroidal.sources.paths import Scratch, materialize
 
 SPAN_SENTENCES = 3
-MIN_WORDS = 20
+LONG_WORDS = 20
 PASSAGE_WORDS = 51
 
 _ANCHOR_WORDS = 1 << 4
@@ -51,16 +51,16 @@ def _sentence_edges(words: Words, data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def _sentence_runs(words: Words, data: np.ndarray, span_sentences: int, min_words: int) -> tuple[np.ndarray, ...]:
+def _sentence_runs(words: Words, data: np.ndarray, span_sentences: int, long_words: int) -> tuple[np.ndarray, ...]:
     """The number of each span's first word, and of the word after its last."""
     edges = _sentence_edges(words, data)
     text_firsts = np.searchsorted(edges, words.firsts)
     text = owners(text_firsts)
 
-    enough = np.searchsorted(edges, edges[:-1] + min_words)
     stops = np.arange(len(text))[:, None] + np.arange(1, span_sentences + 1)
-    stops[:, -1] = np.maximum(stops[:, -1], enough)
-    first, length = np.nonzero((stops >= enough[:, None]) & (stops <= text_firsts[text + 1, None]))
+    is_span = stops >= np.searchsorted(edges, edges[:-1] + long_words)[:, None]
+    is_span[:, -1] = True
+    first, length = np.nonzero(is_span & (stops <= text_firsts[text + 1, None]))
     return edges[first], edges[stops[first, length]]
 
 
@@ -92,21 +92,17 @@ def _hash_ranges(rows: pa.RecordBatch, words: Words, start_word: np.ndarray, sto
     return {
         **{name: rows[name].take(text) for name in _KEY},
         "high": hashes[::2],
-        "low": hashes[1::2],
+        "low": hashes[1::2].astype(np.int32),
         "start": (words.starts[start_word] - text_edges[text]).astype(np.int32),
         "end": (end - text_edges[text]).astype(np.int32),
     }
 
 
-def _window_words(min_words: int) -> int:
-    return max(PASSAGE_WORDS, min_words)
-
-
-def _hash_spans(rows: pa.RecordBatch, span_sentences: int, min_words: int) -> pa.RecordBatch:
+def _hash_spans(rows: pa.RecordBatch, span_sentences: int, long_words: int) -> pa.RecordBatch:
     """Every span and every stretch, in the order of the texts. Only a stretch has an `anchor`."""
     words = Words.of(rows["text"])
-    runs = _sentence_runs(words, raw_bytes(rows["text"])[0], span_sentences, min_words)
-    *stretches, anchors = _stretches(words, _window_words(min_words))
+    runs = _sentence_runs(words, raw_bytes(rows["text"])[0], span_sentences, long_words)
+    *stretches, anchors = _stretches(words, PASSAGE_WORDS)
     start_word, stop_word = map(np.append, stretches, runs)
     order = np.argsort(start_word, kind="stable")
     is_run = order >= len(anchors)
@@ -177,13 +173,13 @@ def _settled(texts: DataFrame, hash_chunk: Callable[[pa.RecordBatch], pa.RecordB
                 yield settled.slice(start, _RETURNED_SPANS)
 
     texts = texts.select("key.*", *texts.drop("key").columns)
-    found = StructType.fromDDL("high bigint, low bigint, start int, anchor bigint, end int, repeated boolean")
+    found = StructType.fromDDL("high bigint, low int, start int, anchor bigint, end int, repeated boolean")
     return texts.mapInArrow(hash_and_settle, StructType([*texts.select(_KEY).schema, *found]))
 
 
-def _settled_spans(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
+def _settled_spans(docs: DataFrame, span_sentences: int, long_words: int) -> DataFrame:
     """The spans and stretches of all documents."""
-    return _settled(_keyed_texts(docs), lambda rows: _hash_spans(rows, span_sentences, min_words))
+    return _settled(_keyed_texts(docs), lambda rows: _hash_spans(rows, span_sentences, long_words))
 
 
 def _settled_windows(docs: DataFrame, spans: DataFrame, window_words: int, scratch: Scratch) -> DataFrame:
@@ -192,44 +188,36 @@ def _settled_windows(docs: DataFrame, spans: DataFrame, window_words: int, scrat
     anchors = stretches.groupBy("anchor").agg((F.min("high") != F.max("high")).alias("is_shared"))
     shared = scratch.write(anchors.where("is_shared").select("anchor"))
     places = scratch.write(
-        stretches.join(broadcast_if_small(shared, 32), "anchor", "left_semi")
+        sparse_join(stretches, shared, "anchor", 32 * shared.count(), "left_semi")
         .groupBy(F.struct(*_KEY).alias("key"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("places"))
         .select("key", F.col("places.start").alias("starts"), F.col("places.end").alias("ends"))
     )
     n_bytes = places.agg(F.sum(112 + 8 * F.size("starts").cast("long"))).first()[0] or 0
-    texts = _keyed_texts(docs).join(broadcast_if_small(places, 1, n_bytes), "key")
+    texts = sparse_join(_keyed_texts(docs), places, "key", n_bytes)
     return _settled(texts, lambda rows: _hash_windows(rows, window_words))
 
 
-def _later_occurrences(docs: DataFrame, span_sentences: int, min_words: int, scratch: Scratch) -> DataFrame:
+def _later_occurrences(docs: DataFrame, span_sentences: int, long_words: int, scratch: Scratch) -> DataFrame:
     """The ranges covered by spans and windows that are equal to an earlier one."""
     # A repeated task may form other batches, so the two kinds of rows are read from written tables.
-    spans = scratch.write(_settled_spans(docs, span_sentences, min_words))
-    spans = spans.unionByName(scratch.write(_settled_windows(docs, spans, _window_words(min_words), scratch)))
-    by_place = Window.partitionBy("high", "low").orderBy(*_KEY, "start")
-    across_batches = spans.where(~F.col("repeated")).withColumn("repeated", F.rank().over(by_place) > 1)
-    return spans.unionByName(across_batches).where("repeated").select(F.struct(*_KEY).alias("key"), "start", "end")
+    spans = scratch.write(_settled_spans(docs, span_sentences, long_words))
+    spans = spans.unionByName(scratch.write(_settled_windows(docs, spans, PASSAGE_WORDS, scratch))).drop("anchor")
+    leaders, place = spans.where(~F.col("repeated")), F.struct(*_KEY, "start")
+    recurring = scratch.write(leaders.groupBy("high").count().where(F.col("count") > 1).drop("count"))
+    rivals = scratch.write(sparse_join(leaders, recurring, "high", 32 * recurring.count(), "left_semi"))
+    firsts = rivals.groupBy("high", "low").agg(F.min(place).alias("first"))
+    beaten = lookup_join(rivals, firsts, ["high", "low"], "inner").where(place > F.col("first")).drop("first")
+    return spans.where("repeated").unionByName(beaten).select(F.struct(*_KEY).alias("key"), "start", "end")
 
 
-def _with_cuts(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
+def _with_cuts(docs: DataFrame, span_sentences: int, long_words: int) -> DataFrame:
     """Each `row`, and where it loses anything, the byte ranges `removed` and the `rest` of its text."""
-    starts, ends = F.col("starts"), F.col("ends")
-    # With starts and ends sorted apart, the union of ranges has a gap wherever an end precedes the next start.
-    merged = F.arrays_zip(
-        F.filter(starts, lambda start, i: F.coalesce(F.get(ends, i - 1) < start, F.lit(True))).alias("start"),
-        F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True))).alias("end"),
-    )
     with Scratch() as scratch:
-        cuts = materialize(
-            _later_occurrences(docs, span_sentences, min_words, scratch)
-            .groupBy("key")
-            .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-            .select("key", F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends"))
-            .select("key", merged.alias("removed"))
-        )
-    n_ranges = cuts.agg(F.sum(F.size("removed"))).first()[0] or 0
-    rows = keyed_rows(docs, key=document_key()).join(broadcast_if_small(cuts, 112, n_ranges), "key", "left")
+        later = _later_occurrences(docs, span_sentences, long_words, scratch)
+        cuts = materialize(later.distinct().groupBy("key").agg(merged_ranges().alias("removed")))
+    n_bytes = cuts.agg(F.sum(96 + 32 * F.size("removed").cast("long"))).first()[0] or 0
+    rows = sparse_join(keyed_rows(docs, key=document_key()), cuts, "key", n_bytes, "left")
 
     data = F.col("data")
     pieces = F.zip_with(
@@ -242,16 +230,19 @@ def _with_cuts(docs: DataFrame, span_sentences: int, min_words: int) -> DataFram
     return rows.select("row", "removed", F.when(is_cut, F.array_join(pieces, "")).alias("rest"))
 
 
-def cut_repeated_spans(docs: DataFrame, span_sentences: int = SPAN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
+def cut_repeated_spans(
+    docs: DataFrame, span_sentences: int = SPAN_SENTENCES, long_words: int = LONG_WORDS
+) -> DataFrame:
     """Every row's `doc_id`, its remaining `text`, `n_removed_chars`, and the UTF-8 byte ranges `removed`.
 
     A word goes, with the white space after it, if a span or a window that covers it has occurred before: in a
     document with a smaller id, or earlier in the same one. Null ids come last, and different texts under
     one id are ordered by hash. Rows equal in id and text are one document and get the same result. Null
-    and empty texts, and those with fewer than `min_words` words, come back as they are.
+    and empty texts, and those too short for a span, come back as they are. A task takes a text in one piece,
+    and needs some tens of times its bytes for that.
     """
     text = F.coalesce("rest", "row.text")
-    return _with_cuts(docs.select("doc_id", "text"), span_sentences, min_words).select(
+    return _with_cuts(docs.select("doc_id", "text"), span_sentences, long_words).select(
         "row.doc_id",
         text.alias("text"),
         F.coalesce(F.length("row.text") - F.length("rest"), F.lit(0)).cast("long").alias("n_removed_chars"),
@@ -259,15 +250,20 @@ def cut_repeated_spans(docs: DataFrame, span_sentences: int = SPAN_SENTENCES, mi
     )
 
 
-def drop_repeated_spans(docs: DataFrame, span_sentences: int = SPAN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_spans(
+    docs: DataFrame,
+    span_sentences: int = SPAN_SENTENCES,
+    long_words: int = LONG_WORDS,
+    length_column: str | None = None,
+) -> DataFrame:
     """The rows with their texts cut as by `cut_repeated_spans`, without those that lose all their words.
 
-    A column `n_chars` follows the text where that changes.
+    If `length_column` names a numeric column, it gets the new number of characters where a text changes.
     """
-    rest = F.col("rest")
+    rest, types = F.col("rest"), {field.name: field.dataType for field in docs.schema}
     row = F.col("row").withField("text", F.coalesce(rest, "row.text"))
-    if "n_chars" in docs.columns:
-        length = F.length(rest).cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    cut = _with_cuts(docs, span_sentences, min_words).where(rest.isNull() | rest.rlike(r"\S"))
+    if isinstance(types.get(length_column), NumericType):
+        length = F.when(rest.isNull(), F.col("row")[length_column]).otherwise(F.length(rest))
+        row = row.withField(f"`{length_column}`", length.try_cast(types[length_column]))
+    cut = _with_cuts(docs, span_sentences, long_words).where(rest.isNull() | rest.rlike(r"\S"))
     return cut.select(row.alias("row")).select("row.*")
