@@ -14,7 +14,10 @@ from centroidal.llm.batches import edges_of, ranges, slices_by_size
 
 BASE = 1.3
 LEAF_POINTS = 32
-NO_SCORE = -(1 << 62)
+NO_SCORE = -np.inf
+
+# Doubles add and multiply whole numbers exactly while no sum can reach this.
+EXACT_DOUBLES = 2.0**52
 
 # Leaves are compared in bundles of about these sizes, so that a matrix product is worth its call.
 _QUERIES_AT_ONCE = 64
@@ -90,7 +93,8 @@ class CoverTree(NamedTuple):
                 child_sizes = np.bincount(child)
                 spans += zip((start + edges_of(child_sizes)).tolist(), child_sizes.tolist())
             nodes.append((start, size, first_child, len(spans) - first_child, radius, length))
-        narrowest = np.min_scalar_type(-int(np.abs(vectors).max()) - 1)
+        largest = np.abs(points).max()
+        narrowest = np.min_scalar_type(-int(largest) - 1) if largest < EXACT_DOUBLES else vectors.dtype
         return cls(ids[order], vectors[order].astype(narrowest), *map(np.array, zip(*nodes)))
 
     def to_bytes(self) -> bytes:
@@ -110,24 +114,38 @@ class CoverTree(NamedTuple):
         return ranges(self.first_child[nodes], self.n_children[nodes])
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray, may_be_huge: bool) -> np.ndarray:
+    """All inner products, exactly. Only pairs of vectors too long for doubles are multiplied as integers."""
+    scores = left.astype(np.float64) @ right.astype(np.float64).T
+    if may_be_huge:
+        left_lengths, right_lengths = (np.linalg.norm(side.astype(np.float64), axis=1) for side in (left, right))
+        for row, column in np.argwhere(np.outer(left_lengths, right_lengths) >= EXACT_DOUBLES):
+            scores = scores.astype(object, copy=False)
+            scores[row, column] = sum(int(a) * int(b) for a, b in zip(left[row].tolist(), right[column].tolist()))
+    return scores
+
+
 class DualSearch:
-    """Each query's k best points of a data tree: highest score first, then smallest id, never its own id.
+    """Each query's k best points of the data trees visited: highest score first, then smallest id, never its own id.
 
-    `floors` are scores that each query is known to reach k times elsewhere; lower ones are of no use.
-    Afterwards `scores` and `ids` have a row per query, with `NO_SCORE` where nothing was found.
+    `floors` are scores that each query is known to reach k times elsewhere; lower ones are of no use. They rise
+    from visit to visit. `scores` and `ids` have a row per query, with `NO_SCORE` where nothing was found.
+    Scores are doubles until one may be too large for that, and Python's unbounded integers from then on.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None):
-        self._queries, self._data, self._k = queries, data, k
-        self._query_balls, self._data_balls = queries.balls(), data.balls()
-        # Doubles multiply far faster than integers, and exactly while no sum can pass 2^53.
-        self._exact_type = np.float64 if queries.lengths[0] * data.lengths[0] < 2**52 else np.int64
+    def __init__(self, queries: CoverTree, k: int, floors: np.ndarray | None = None):
+        self._queries, self._query_balls, self._k = queries, queries.balls(), k
         self.floors = np.full(len(queries.ids), NO_SCORE) if floors is None else floors.copy()
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
-        self.ids = np.zeros_like(self.scores)
+        self.ids = np.zeros(self.scores.shape, np.int64)
         self.pairs_scored = 0
-        root = np.zeros(1, np.int64)
+
+    def visit(self, data: CoverTree) -> "DualSearch":
+        self._data, self._data_balls, root = data, data.balls(), np.zeros(1, np.int64)
+        self._may_be_huge = self._queries.lengths[0] * data.lengths[0] >= EXACT_DOUBLES
         self._descend(root, root)
+        del self._data, self._data_balls
+        return self
 
     def margins(self, nodes: np.ndarray, balls: Balls) -> np.ndarray:
         """By how much each ball might beat the worst kth score in any of these query nodes; below 0 it cannot."""
@@ -169,17 +187,19 @@ class DualSearch:
 
     def _score(self, rows: np.ndarray, columns: np.ndarray) -> None:
         k, ids = self._k, self._data.ids[columns]
-        left, right = self._queries.points[rows], self._data.points[columns]
-        scores = (left.astype(self._exact_type) @ right.astype(self._exact_type).T).astype(np.int64)
+        scores = _inner_products(self._queries.points[rows], self._data.points[columns], self._may_be_huge)
         scores[self._queries.ids[rows, None] == ids] = NO_SCORE
         self.pairs_scored += scores.size
-        floors = self.floors[rows]
+        # Rounding keeps the order of scores, so floors can be compared as doubles without losing a candidate.
+        floors, rounded = self.floors[rows], scores.astype(np.float64, copy=False)
         if len(ids) > k and floors.min() == NO_SCORE:
-            floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
-        row, column = np.nonzero(scores >= floors[:, None])
+            floors = np.maximum(floors, np.partition(rounded, -k, axis=1)[:, -k])
+        row, column = np.nonzero(rounded >= floors[:, None])
         all_scores = np.concatenate([self.scores[rows].ravel(), scores[row, column]])
         all_ids = np.concatenate([self.ids[rows].ravel(), ids[column]])
         row = np.concatenate([np.repeat(np.arange(len(rows)), k), row])
-        best = np.lexsort((all_ids, -all_scores, row))[edges_of(np.bincount(row))[:-1, None] + np.arange(k)]
+        places = np.unique(all_scores, return_inverse=True)[1] if all_scores.dtype == object else all_scores
+        best = np.lexsort((all_ids, -places, row))[edges_of(np.bincount(row))[:-1, None] + np.arange(k)]
+        self.scores = self.scores.astype(all_scores.dtype, copy=False)
         self.scores[rows], self.ids[rows] = all_scores[best], all_ids[best]
-        self.floors[rows] = np.maximum(floors, self.scores[rows, -1])
+        self.floors[rows] = np.maximum(floors, self.scores[rows, -1].astype(np.float64))

@@ -104,7 +104,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_e
     Components are quantised to floor(256 x). Vectors with a null, NaN or infinite one take no part.
     """
     doubles = F.col("embedding").cast("array<double>")
-    quantised = F.transform(doubles, lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x)))
+    # Spark's floor gives a long, and a double too large for that is a whole number already.
+    quantised = F.transform(doubles, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(256 * x)).otherwise(256 * x))
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised.alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 

@@ -2,50 +2,64 @@
 
 Queries and data are indexed alike. The top level of a tree is a set of *cells* around pivots, by which
 Spark partitions the rows. Below it, each cell is one subtree of bounded size, or several if it is
-crowded. Every query subtree first searches the most promising data subtree, which gives each query a
-floor for its kth score. It is then sent only to the cells whose covering radius lets them beat the worst
-floor of one of its leaves, and the same test prunes pairs of nodes within each task.
+crowded. The data subtrees stay where they are stored, and the query subtrees are broadcast to them in blocks of
+bounded size. Every query subtree first searches one promising data subtree, which gives each query a floor for
+its kth score. Each task then takes the block through all its data subtrees, carrying the rising floors along:
+a pair of nodes is pruned when its covering radii cannot beat the worst floor of the query node. A task gives
+out only its k best per query, so no vector is shuffled after the indexes are built.
 
 The pivots come from a bounded sample. They decide how much is pruned, never what is found.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from centroidal.llm.batches import edges_of, list_edges, ranges, slices_by_size, struct_array
-from centroidal.llm.cover_tree import NO_SCORE, Balls, CoverTree, DualSearch, farthest_first, squared_distances
+from centroidal.functions.numbers import is_finite
+from centroidal.llm.batches import edges_of, list_edges, slices_by_size, struct_array
+from centroidal.llm.cover_tree import EXACT_DOUBLES, NO_SCORE, CoverTree, DualSearch, farthest_first, squared_distances
 from centroidal.operators.relational import first_rows
+from centroidal.session import core_count
 from centroidal.sources.paths import Scratch, materialize
 
 TREE_COORDINATES = 1 << 18
 PIVOT_SAMPLE_ROWS = 8192
+QUERY_BLOCK_BYTES = 8 << 20
 
 _SAMPLE_ROWS_PER_CELL = 8
 _VALUES_AT_ONCE = 1 << 20
+_TASK_SUBTREES = 256
+
+# Squared distances between longer vectors would overflow a double.
+_MAX_LENGTH = 1e150
 
 
 class _Index(NamedTuple):
     subtrees: DataFrame  # subtree, tree
-    cells: Balls
+    pivots: np.ndarray
     first_subtree: np.ndarray  # of each cell, and then the number of subtrees
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
-    """The rows with an id and a whole vector that is short enough for any score to fit a long."""
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**61))
+    """The rows with an id and a vector of finite numbers. Integers stay integers, so that they lose no digit."""
+    is_integer = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<long>" if is_integer else "array<double>")
+    rows = rows.select(F.col("vec_id").cast("long"), vector)
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: is_finite(x.cast("double"))))
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < np.diff(list_edges(vectors))[:, None]] = vectors.flatten().to_numpy()
+    values = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), width), values.dtype)
+    matrix[np.arange(width) < np.diff(list_edges(vectors))[:, None]] = values
     return matrix
 
 
@@ -58,10 +72,9 @@ def _build_index(rows: DataFrame, count: int, width: int, tree_rows: int, sample
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
         points = _matrix(vectors, width).astype(np.float64)
         cell = squared_distances(points, pivots).argmin(axis=1)
-        radius = np.linalg.norm(points - pivots[cell], axis=1)
-        return struct_array(cell=cell, radius=radius, length=np.linalg.norm(points, axis=1))
+        return struct_array(cell=cell, length=np.linalg.norm(points, axis=1))
 
-    @F.arrow_udf("cell bigint, radius double, length double")
+    @F.arrow_udf("cell bigint, length double")
     def place(vectors: pa.Array) -> pa.Array:
         parts = slices_by_size(np.full(len(vectors), width + len(pivots)), _VALUES_AT_ONCE)
         return pa.concat_arrays([nearest_pivots(vectors[part]) for part in parts])
@@ -72,53 +85,87 @@ def _build_index(rows: DataFrame, count: int, width: int, tree_rows: int, sample
 
     placed = rows.select("*", place("vector").alias("at"), F.monotonically_increasing_id().alias("row"))
     placed = scratch.write(placed.select("vec_id", "vector", "row", "at.*"))
-    summary = placed.groupBy("cell").agg(F.count("*"), F.max("radius"), F.max("length")).collect()
-    used, sizes, radii, lengths = map(np.array, zip(*sorted(summary)))
+    summary = placed.groupBy("cell").agg(F.count("*"), F.max("length")).collect()
+    used, sizes, lengths = map(np.array, zip(*sorted(summary)))
+    if lengths.max() > _MAX_LENGTH:
+        raise ValueError(f"Cannot index a vector longer than {_MAX_LENGTH}")
     shares = np.zeros(len(pivots), np.int64)
     shares[used] = -(-sizes // tree_rows)
     cell = F.col("cell").cast("int")
     subtree = F.get(F.lit(edges_of(shares)), cell) + F.pmod(F.xxhash64("row"), F.get(F.lit(shares), cell))
-    members = placed.select(subtree.alias("subtree"), "vec_id", "vector").groupBy("subtree")
-    subtrees = scratch.write(members.applyInArrow(build_subtree, "subtree bigint, tree binary"))
-    return _Index(subtrees, Balls(pivots[used], radii, lengths), edges_of(shares[used]))
-
-
-def _plan_visits(queries: _Index, data: _Index, k: int) -> DataFrame:
-    """Each query subtree with its queries' `floors` and the data `subtrees` that it has to search."""
-    cells, first_subtree = data.cells, data.first_subtree
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, home in zip(batch["queries"], batch["tree"]):
-                tree = CoverTree.from_bytes(packed.as_py())
-                search = DualSearch(tree, CoverTree.from_bytes(home.as_py()), k)
-                wanted = search.margins(np.flatnonzero(tree.n_children == 0), cells) >= 0
-                subtrees = ranges(first_subtree[:-1][wanted], np.diff(first_subtree)[wanted])
-                yield pa.record_batch({"queries": [packed.as_py()], "floors": [search.floors], "subtrees": [subtrees]})
-
-    homes = first_subtree[(queries.cells.centres @ cells.centres.T).argmax(axis=1)]
-    own_cell = F.size(F.filter(F.lit(queries.first_subtree[1:]), lambda edge: edge <= F.col("subtree")))
-    at_home = queries.subtrees.select(F.col("tree").alias("queries"), F.get(F.lit(homes), own_cell).alias("subtree"))
-    pairs = at_home.join(data.subtrees.hint("merge"), "subtree")
-    return pairs.mapInArrow(plan, "queries binary, floors array<bigint>, subtrees array<bigint>")
-
-
-def _search_pairs(visits: DataFrame, data: _Index, k: int) -> DataFrame:
-    """Each query's best rows of every subtree it visits, as far as they reach its floor."""
+    n_subtrees = int(shares.sum())
+    n_tasks = max(min(core_count(rows.sparkSession), n_subtrees), n_subtrees // _TASK_SUBTREES)
+    members = placed.select(subtree.alias("subtree"), "vec_id", "vector").repartition(n_tasks, "subtree")
+    subtrees = scratch.write(members.groupBy("subtree").applyInArrow(build_subtree, "subtree bigint, tree binary"))
+    scratch.release(placed)
+    return _Index(subtrees, pivots[used], edges_of(shares[used]))
+
+
+def _query_blocks(queries: _Index, block_bytes: int) -> Iterator[dict[int, bytes]]:
+    """The query subtrees by number, a block at a time."""
+    step = max(1, block_bytes // queries.subtrees.agg(F.max(F.length("tree"))).first()[0])
+    for first in range(0, queries.first_subtree[-1], step):
+        yield dict(queries.subtrees.where(F.col("subtree").between(first, first + step - 1)).collect())
+
+
+def _first_floors(block: Broadcast, queries: _Index, data: _Index, k: int) -> dict[int, np.ndarray]:
+    """Each query's kth score in one data subtree of the most promising cell. Queries take turns among these."""
+    numbers = np.array(list(block.value))
+    own_pivots = queries.pivots[np.searchsorted(queries.first_subtree, numbers, "right") - 1]
+    cells = (own_pivots @ data.pivots.T).argmax(axis=1)
+    homes = data.first_subtree[cells] + numbers % np.diff(data.first_subtree)[cells]
+
+    def search_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for home, packed in (row for batch in batches for row in zip(*batch.columns)):
+            tree = CoverTree.from_bytes(packed.as_py())
+            for number in numbers[homes == home.as_py()]:
+                search = DualSearch(CoverTree.from_bytes(block.value[number]), k).visit(tree)
+                yield pa.record_batch({"subtree": [number], "floors": [search.floors.tobytes()]})
+
+    visited = data.subtrees.where(F.col("subtree").isin(homes.tolist()))
+    floors = visited.mapInArrow(search_homes, "subtree bigint, floors binary").collect()
+    return {number: np.frombuffer(own) for number, own in floors}
+
+
+def _hits(query_ids: np.ndarray, search: DualSearch) -> pa.RecordBatch:
+    """What a search found. `loss` ranks the scores, and `exact_loss` those that are equal only as doubles."""
+    found = np.nonzero(search.scores > NO_SCORE)
+    scores = [int(score) for score in search.scores[found].tolist()]
+    exact_losses = [(2**1000 - score).to_bytes(126, "big") if abs(score) > EXACT_DOUBLES else None for score in scores]
+    return pa.record_batch(
+        {
+            "query_id": query_ids[found[0]],
+            "vec_id": search.ids[found],
+            "score": pa.array([score if -(2**63) <= score < 2**63 else None for score in scores], pa.int64()),
+            "loss": 0.0 - np.array(scores, np.float64),
+            "exact_loss": pa.array(exact_losses, pa.binary()),
+        }
+    )
+
+
+def _search_block(trees: dict[int, bytes], queries: _Index, data: _Index, k: int, scratch: Scratch) -> DataFrame:
+    """The ranked hits of one block of query subtrees among all the data."""
+    context = data.subtrees.sparkSession.sparkContext
+    block = context.broadcast(trees)
+    floors = context.broadcast(_first_floors(block, queries, data, k))
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, floors, visited in zip(batch["queries"], batch["floors"], batch["tree"]):
-                tree = CoverTree.from_bytes(packed.as_py())
-                search = DualSearch(tree, CoverTree.from_bytes(visited.as_py()), k, floors.values.to_numpy())
-                found = np.nonzero(search.scores > NO_SCORE)
-                yield pa.record_batch(
-                    {"query_id": tree.ids[found[0]], "vec_id": search.ids[found], "score": search.scores[found]}
-                )
-
-    pairs = visits.select("queries", "floors", F.explode("subtrees").alias("subtree"))
-    pairs = pairs.join(data.subtrees.hint("merge"), "subtree")
-    return pairs.mapInArrow(search_all, "query_id bigint, vec_id bigint, score bigint")
+        own = {number: CoverTree.from_bytes(packed) for number, packed in block.value.items()}
+        searches = {number: DualSearch(tree, k, floors.value[number]) for number, tree in own.items()}
+        for packed in (packed for batch in batches for packed in batch["tree"]):
+            tree = CoverTree.from_bytes(packed.as_py())
+            for search in searches.values():
+                search.visit(tree)
+        return (_hits(own[number].ids, search) for number, search in searches.items())
+
+    schema = "query_id bigint, vec_id bigint, score bigint, loss double, exact_loss binary"
+    hits = data.subtrees.mapInArrow(search_all, schema)
+    best = first_rows(hits, ["query_id"], ["loss", "exact_loss", "vec_id"], k, "rank")
+    try:
+        return scratch.write(best.select("query_id", "rank", "vec_id", "score"))
+    finally:
+        block.destroy()
+        floors.destroy()
 
 
 def top_inner_products(
@@ -127,15 +174,18 @@ def top_inner_products(
     k: int,
     tree_coordinates: int = TREE_COORDINATES,
     sample_rows: int = PIVOT_SAMPLE_ROWS,
+    block_bytes: int = QUERY_BLOCK_BYTES,
 ) -> DataFrame:
     """Each query's k highest inner products, or all if fewer: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-    Both tables have a `vec_id` and an integer `vector`; other columns are ignored. Ties go to the smaller
-    id, and rows with the query's own id are not candidates. A subtree holds about `tree_coordinates`
-    numbers, and pivots are chosen among at most `sample_rows` rows; neither changes the result.
+    Both tables have a `vec_id` and a `vector` of whole numbers, as integers or doubles; other columns are ignored.
+    Ties go to the smaller id, and rows with the query's own id are not candidates. A subtree holds about
+    `tree_coordinates` numbers, pivots are chosen among at most `sample_rows` rows, and `block_bytes` of query
+    subtrees are broadcast at a time; none of these changes the result.
 
-    Rows with a null id, vector or component take no part, nor do vectors longer than 1.5e9, whose scores
-    could overflow. A vector with fewer components than another, or none, is padded with zeros. Repeated
+    Ranks are exact however large the scores are. A `score` that does not fit a long is null, and its row keeps
+    its rank. Only rows with a null id or vector, or a null or non-finite component, take no part; a vector longer
+    than 1e150 is an error. A vector with fewer components than another, or none, is padded with zeros. Repeated
     data rows are separate candidates. Queries that share an id are one, with the smallest of their
     vectors. If either table is empty, so is the result.
     """
@@ -150,6 +200,6 @@ def top_inner_products(
             _build_index(rows, count, width, max(k + 1, tree_coordinates // width), sample_rows, scratch)
             for rows, count in zip((queries, data), counts)
         )
-        hits = _search_pairs(_plan_visits(query_index, data_index, k), data_index, k)
-        best = first_rows(hits.withColumn("loss", -F.col("score")), ["query_id"], ["loss", "vec_id"], k, "rank")
-        return materialize(best.select("query_id", "rank", "vec_id", "score"))
+        blocks = _query_blocks(query_index, block_bytes)
+        hits = [_search_block(trees, query_index, data_index, k, scratch) for trees in blocks]
+        return materialize(reduce(DataFrame.union, hits))

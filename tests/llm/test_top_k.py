@@ -1,3 +1,5 @@
+import math
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ def brute_force(queries: list[tuple], data: list[tuple], k: int) -> list[tuple]:
     rows = []
     for query_id, query in queries:
         ranked = sorted((-sum(a * b for a, b in zip(query, other)), i) for i, other in data if i != query_id)
-        rows += [(query_id, rank, i, -loss) for rank, (loss, i) in enumerate(ranked[:k], 1)]
+        scores = [(i, -loss if -(2**63) <= -loss < 2**63 else None) for loss, i in ranked[:k]]
+        rows += [(query_id, rank, *hit) for rank, hit in enumerate(scores, 1)]
     return in_order(rows)
 
 
@@ -49,7 +52,7 @@ def test_tree_nests_covers_and_separates():
 
 def test_dual_search_is_exact_and_prunes_most_pairs_of_clustered_data():
     queries = CoverTree.build(np.arange(-800, 0), clustered(800, seed=1))
-    search = DualSearch(queries, CoverTree.build(np.arange(20_000), clustered(20_000)), k=5)
+    search = DualSearch(queries, k=5).visit(CoverTree.build(np.arange(20_000), clustered(20_000)))
     scores = queries.points.astype(np.int64) @ clustered(20_000).T
     assert np.array_equal(search.ids, np.argsort(-scores, axis=1, kind="stable")[:, :5])
     assert search.pairs_scored < scores.size / 5
@@ -58,13 +61,15 @@ def test_dual_search_is_exact_and_prunes_most_pairs_of_clustered_data():
 @pytest.mark.parametrize("points", [clustered(1200), np.random.default_rng(2).integers(-1, 2, (1200, 3))])
 def test_many_cells_a_hot_vector_and_ties(spark, points):
     rows = [(i, points[0 if i % 3 == 0 else i].tolist()) for i in range(len(points))]
-    found = top_inner_products(vectors(spark, rows[::7]), vectors(spark, rows), k=4, tree_coordinates=300)
+    sizes = {"tree_coordinates": 300, "block_bytes": 5000}
+    found = top_inner_products(vectors(spark, rows[::7]), vectors(spark, rows), k=4, **sizes)
     assert in_order(found) == brute_force(rows[::7], rows, 4)
 
 
 def test_odd_vectors(spark):
     sound = [(1, [3, -4]), (2, []), (3, [5]), (4, [1, 1, 9]), (4, [1, 1, 9]), (5, [10**9 + 1, 3]), (6, [10**9 + 3, 1])]
-    unsound = [(None, [9, 9]), (7, None), (8, [1, None]), (9, [2**62, 2**62])]
+    sound += [(9, [2**62, 2**62]), (10, [2**62, 2**62 + 1]), (11, [-(2**63), 0, 1])]
+    unsound = [(None, [9, 9]), (7, None), (8, [1, None])]
     found = top_inner_products(vectors(spark, [*sound, *unsound, (1, [7, 7])]), vectors(spark, sound + unsound), k=50)
     assert in_order(found) == brute_force(list(dict(sound).items()), sound, 50)
 
@@ -76,6 +81,16 @@ def test_nothing_to_find(spark, queries, data):
     assert found.count() == 0
 
 
+def test_every_finite_embedding_is_quantised_and_takes_part_however_long(spark, tmp_path):
+    plain = np.random.default_rng(3).normal(size=(150, 2)).tolist()
+    rows = dict(enumerate(plain)) | {0: [0.1, 0.1], 2: [1e7, 0], 50: [0, 1e7], 3: [3e38, -1e-30], 4: [3e38, 0]}
+    rows |= {100: [-1e-30, 1 / 256], 150: [-3e38, 3e38]}
+    table = pa.table({"vec_id": list(rows), "embedding": pa.array(rows.values(), pa.list_(pa.float32()))})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    quantised = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in table.to_pylist()]
+    assert in_order(embedding_neighbours(spark, str(tmp_path))) == brute_force(quantised[::50], quantised, 5)
+
+
 def test_sample_embeddings_with_broken_rows_against_sql(spark, medium_data, tmp_path):
     table = pq.read_table(f"{medium_data}/embeddings.parquet", columns=["vec_id", "embedding"])
     broken = [None, *([value] + [9.0] * 63 for value in (None, float("nan"), float("inf"), float("-inf")))]
