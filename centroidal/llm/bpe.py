@@ -8,7 +8,7 @@ or on many.
 place between a non-space and a space, or between a letter or digit and a punctuation mark. No branch of
 the split pattern matches such a pair or looks behind, and it looks ahead only from white space. A firm
 cut thus separates two pieces whatever surrounds it, and as merges stay within a piece, the tokens
-outside the window cannot change.
+outside the window cannot change. Each end is also verified: its text must encode to just the ids it replaces.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,30 +33,38 @@ SEGMENT_CHARS = 1 << 16
 # How many neighbouring segments one task joins before a last task joins the results.
 _FAN_IN = 128
 
-_FIRM_CUT = r"(?<=\P{White_Space})(?=\p{White_Space})|(?<=[\p{L}\p{N}])(?=\p{P})"
+# Letters, digits and punctuation that every version of Unicode agrees on, since the tokenizer has tables of its own.
+_LETTERS = "0-9A-Za-zぁ-んァ-ヶ一-龥"
+_MARKS = "!-/:-?、。！，？"
+
+_FIRM_CUT = rf"(?<=\P{{White_Space}})(?=\p{{White_Space}})|(?<=[{_LETTERS}])(?=[{_MARKS}])"
 _FIRST_CUT = regex.compile(_FIRM_CUT)
 _LAST_CUT = regex.compile(_FIRM_CUT, regex.REVERSE)
 
 
-def _loose_text(vocabulary: ByteVocabulary, ids: list[int], at_end: bool) -> str:
-    """The text after the last firm cut of an encoding, or before its first; all of it if it has none."""
+def _loose_end(vocabulary: ByteVocabulary, ids: list[int], at_end: bool) -> tuple[str, int]:
+    """The text after the last firm cut of an encoding, or before its first, and its number of ids; else all of it."""
+
+    def outermost(count: int) -> list[int]:
+        return ids[-count:] if at_end else ids[:count]
+
     width = 8
-    while True:
+    while width < len(ids):
         # The far side of a window may cut through a character, which is then left out.
-        window = vocabulary.decode(ids[-width:] if at_end else ids[:width]).decode(errors="ignore")
+        window = vocabulary.decode(outermost(width)).decode(errors="ignore")
         if cut := (_LAST_CUT if at_end else _FIRST_CUT).search(window):
-            return window[cut.start() :] if at_end else window[: cut.start()]
-        if width >= len(ids):
-            return window
+            loose = window[cut.start() :] if at_end else window[: cut.start()]
+            if (own := vocabulary.encode(loose)) == outermost(len(own)):
+                return loose, len(own)
         width *= 4
+    return vocabulary.decode(ids).decode(), len(ids)
 
 
 def join(vocabulary: ByteVocabulary, left: list[int], right: list[int]) -> list[int]:
     """The encoding of two neighbouring texts, from their separate encodings."""
-    tail, head = _loose_text(vocabulary, left, at_end=True), _loose_text(vocabulary, right, at_end=False)
-    stable_left = left[: len(left) - len(vocabulary.encode(tail))]
-    stable_right = right[len(vocabulary.encode(head)) :]
-    return stable_left + vocabulary.encode(tail + head) + stable_right
+    tail, n_tail = _loose_end(vocabulary, left, at_end=True)
+    head, n_head = _loose_end(vocabulary, right, at_end=False)
+    return left[: len(left) - n_tail] + vocabulary.encode(tail + head) + right[n_head:]
 
 
 def join_all(vocabulary: ByteVocabulary, parts: Sequence[list[int]]) -> list[int]:

@@ -37,6 +37,20 @@ def test_the_window_grows_over_texts_without_a_firm_cut(vocabulary, whole_text_e
     assert bpe.encode_tree(vocabulary, text, leaf_chars=100) == whole_text_encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("code_point", [0xC5C, 0x558])
+def test_a_letter_that_only_newer_unicode_tables_know_at_a_halving_point(vocabulary, whole_text_encoding, code_point):
+    left = "ab " * 400 + chr(code_point) + "'s"
+    text = left + (" cd" * 500)[: len(left)]
+    assert bpe.encode_tree(vocabulary, text) == whole_text_encoding.encode_ordinary(text)
+
+
+def test_every_code_point_of_the_planes_with_scripts_before_a_contraction_at_a_join(vocabulary, whole_text_encoding):
+    right = vocabulary.encode(" cd")
+    for code_point in [*range(0xD800), *range(0xE000, 0x40000)]:
+        left = f"a b c d e f g {chr(code_point)}'s"
+        assert bpe.join(vocabulary, vocabulary.encode(left), right) == whole_text_encoding.encode_ordinary(f"{left} cd")
+
+
 def test_huge_runs_of_white_space(vocabulary, whole_text_encoding):
     text = "a" + "\n" * 100_007 + " b" + " " * 100_001
     assert vocabulary.encode(text) == whole_text_encoding.encode_ordinary(text)
