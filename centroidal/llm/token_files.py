@@ -1,13 +1,15 @@
 """Token ids as ORC files that a training job can read in parallel or look single documents up in.
 
-A token folder holds `shards/`, with one ORC file per range of document ids, and `manifest/`, with one
-row per shard. The manifest is written last, so a folder that has one is complete.
+A token folder holds `shards/<attempt>/`, with one ORC file per range of document ids, and `manifest/`, with one
+row per shard. The manifest appears last and names its attempt, so a folder that has one is complete, and one
+that a stopped run left without it can simply be written again.
 
 ORC stores the ids of a stripe as one run-length encoded integer stream, and Spark splits files between
 stripes. Each stripe has a row index, whose groups of rows carry the range and a Bloom filter of their
 `doc_id`s. A filter on `doc_id` therefore skips files, stripes and row groups by metadata alone.
 """
 
+import uuid
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -22,9 +24,13 @@ from tokenizers import Tokenizer
 from centroidal.llm.batches import PerWorker, list_array, list_edges, raw_bytes, row_chunks
 from centroidal.llm.corpus import whole_text
 from centroidal.operators.relational import broadcast_if_small
+from centroidal.session import local_frame
+from centroidal.sources.paths import SharedPath
 
 SHARD_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
-MANIFEST_SCHEMA = "shard int, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, start bigint"
+MANIFEST_SCHEMA = (
+    "shard int, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, start bigint, attempt string"
+)
 
 _CHUNK_BYTES = 4 << 20
 _MEMO_BYTES = 192 << 20
@@ -106,9 +112,11 @@ def write_tokens(
     There is a shard per shuffle partition, and a row index entry per `index_stride` (1,000 or more) rows.
 
     A null or empty text is just the end id. Null ids come last; rows that share an id are all written,
-    ordered by a hash of their text.
+    ordered by a hash of their text. A complete token folder is never overwritten.
     """
-    spark = docs.sparkSession
+    spark, attempt = docs.sparkSession, uuid.uuid4().hex
+    if SharedPath(spark, folder).has("manifest"):
+        raise FileExistsError(f"A complete token folder already exists at {folder}")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = PerWorker(spark, definition, lambda shipped: _Encoder(shipped, by_word))
 
@@ -143,20 +151,23 @@ def write_tokens(
         .option("orc.row.index.stride", index_stride)
         .option("orc.bloom.filter.columns", "doc_id")
         .option("orc.bloom.filter.fpp", 0.01)
-        .orc(f"{folder}/shards", compression="zstd")
+        .orc(f"{folder}/shards/{attempt}", compression="zstd")
     )
-    totals = _shards(spark, folder).groupBy("shard").agg(
+    totals = _shards(spark, folder, attempt).groupBy("shard").agg(
         F.min("doc_id").alias("first_doc_id"),
         F.max("doc_id").alias("last_doc_id"),
         F.count("*").alias("n_docs"),
         F.sum("n_tokens").alias("n_tokens"),
     )
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    totals.withColumn("start", start).write.orc(f"{folder}/manifest")
+    totals.withColumns({"start": start, "attempt": F.lit(attempt)}).write.orc(f"{folder}/_draft-{attempt}")
+    SharedPath(spark, folder).rename(f"_draft-{attempt}", "manifest")
 
 
-def _shards(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(SHARD_SCHEMA).orc(f"{folder}/shards")
+def _shards(spark: SparkSession, folder: str, attempt: str | None) -> DataFrame:
+    if attempt is None:
+        return local_frame(spark, [], SHARD_SCHEMA)
+    return spark.read.schema(SHARD_SCHEMA).orc(f"{folder}/shards/{attempt}")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,6 +180,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     Filters on `doc_id` are pushed down to the files.
     """
-    starts = broadcast_if_small(read_manifest(spark, folder).select("shard", "start"), row_bytes=24)
-    placed = _shards(spark, folder).join(starts, "shard")
+    manifest = read_manifest(spark, folder)
+    n_shards, attempt = manifest.agg(F.count("*"), F.max("attempt")).first()
+    starts = broadcast_if_small(manifest.select("shard", "start"), row_bytes=24, rows=n_shards)
+    placed = _shards(spark, folder, attempt).join(starts, "shard")
     return placed.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")

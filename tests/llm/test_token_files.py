@@ -4,13 +4,13 @@ from itertools import accumulate
 
 import pyarrow.orc as orc
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from centroidal.llm.queries import WORD_TOKENIZER, token_file_export
 from centroidal.llm.token_files import read_manifest, read_tokens, write_tokens
 from centroidal.llm.vocabularies import tokenizer_file
+from centroidal.sources.paths import SharedPath
 from tests.llm.samples import ODD_ROWS, frame, in_order, physical_plan, prose
 
 
@@ -34,10 +34,22 @@ def test_an_empty_table_is_written_and_nothing_is_overwritten(spark, tmp_path):
     arguments = str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2
     write_tokens(frame(spark, []), *arguments)
     assert read_tokens(spark, str(tmp_path)).count() == 0
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_tokens(frame(spark, ODD_ROWS), *arguments)
 
 
+def test_a_folder_that_a_stopped_run_left_is_written_again(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
+    arguments = str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "rename", stop)
+        write_tokens(frame(spark, [(1, "first try")]), *arguments)
+    write_tokens(frame(spark, [(5, "")]), *arguments)
+    assert read_tokens(spark, str(tmp_path)).collect() == [(5, 0, 1, [2])]
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word(spark, tmp_path):
     with pytest.raises(Exception, match="word by word"):
         write_tokens(frame(spark, [(1, "a b")]), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 2, by_word=True)
@@ -48,7 +60,7 @@ def test_stripes_row_indexes_and_bloom_filters_prune_lookups(spark, tmp_path):
     session.conf.set("spark.sql.shuffle.partitions", 1)
     docs = frame(session, [(2 * i, prose(i, 3)) for i in range(6000)])
     write_tokens(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2, True, stripe_bytes=1 << 14)
-    (file,) = (tmp_path / "shards").glob("*.orc")
+    (file,) = (tmp_path / "shards").glob("*/*.orc")
     assert orc.ORCFile(file).nstripes > 1 and orc.ORCFile(file).row_index_stride == 1000
     assert orc.ORCFile(file).read(["doc_id"])["doc_id"].to_pylist() == list(range(0, 12_000, 2))
 
