@@ -14,30 +14,39 @@ block values that near to its own, and an equi-join on a window's blocks misses
 A window starts at every word, for every item size. To make that affordable, those that provably cannot
 meet condition 2 with any item get no fingerprint: a shingle that no item has carries the greatest weight,
 so a window's similarity never exceeds the share of its shingles that occur somewhere in the benchmark.
+The others take their bit counts from prefix sums, so a window costs the same whatever its size.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centroidal.llm.corpus import keyed_rows, text_key, whole_text
-from centroidal.operators.relational import broadcast_if_small, computed_once
+from centroidal.operators.relational import broadcast_if_small, computed_once, sparse_join
 from centroidal.sources.paths import Scratch, materialize
 
 # A long text is searched in stretches of this many window starts, which may go to different tasks.
-STRETCH_SHINGLES = 1024
+STRETCH_SHINGLES = 256
+
+# So many consecutive words of an item do not turn up in a text by chance.
+PASSAGE_WORDS = 10
 
 _BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
+_STRETCH = ["key", "offset"]
 
 
 class Matching(NamedTuple):
-    """When a window matches an item. At a similarity of 0.8, fingerprints differ in about 10 bits."""
+    """When a window matches an item.
+
+    One changed word in an item of twenty leaves a similarity of 0.71 and moves the fingerprint by about 12 bits.
+    """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
+    shingle_words: int = 3
+    threshold: float = 0.7
     radius: int = 14
 
 
@@ -72,21 +81,38 @@ def _weight(n_items: int, items_with_shingle: Column) -> Column:
     return F.round(1000 * F.log1p(n_items / items_with_shingle)).cast("long")
 
 
-def fingerprint(hashes: Column, max_size: int) -> Column:
-    """The bits that are set in over half of at most `max_size` hashes.
+def _lane_bits(max_count: int) -> int:
+    """A long holds several counters of this width side by side, so a few sums count all 64 bits of the hashes."""
+    return next(bits for bits in (8, 16, 32) if max_count < 1 << (bits - 1))
+
+
+def _lane_ones(lane: int) -> Column:
+    return F.lit(sum(1 << shift for shift in range(0, 64, lane)))
+
+
+def _votes(value: Column, bit: int, lane: int) -> Column:
+    """What a hash adds to the counters of one bit of each lane."""
+    return F.shiftright(value, bit).bitwiseAND(_lane_ones(lane))
+
 
-    A long holds several counters side by side, so a few sums count all 64 bits. Each counter starts at
-    a value from which its second-highest bit turns on just when it has a majority.
+def _majority(counters: Callable[[int], Column], size: Column, lane: int) -> Column:
+    """The bits that over half of `size` hashes have set, from the summed `_votes` of each bit.
+
+    Each counter is raised by a value after which its second-highest bit is on just when it has a majority.
     """
-    lane = next(bits for bits in (8, 16, 32) if max_size < 1 << (bits - 1))
-    ones = F.lit(sum(1 << shift for shift in range(0, 64, lane)))
-    start = ((1 << (lane - 2)) - 1 - F.shiftright(F.size(hashes), 1)) * ones
+    bias = ((1 << (lane - 2)) - 1 - F.shiftright(size, 1)) * _lane_ones(lane)
+    bits = (F.shiftleft(_votes(counters(bit) + bias, lane - 2, lane), bit) for bit in range(lane))
+    return reduce(Column.bitwiseOR, bits)
+
+
+def fingerprint(hashes: Column, max_size: int) -> Column:
+    """The bits that are set in over half of at most `max_size` hashes."""
+    lane = _lane_bits(max_size)
 
-    def majorities(bit: int) -> Column:
-        counters = F.aggregate(hashes, start, lambda total, value: total + F.shiftright(value, bit).bitwiseAND(ones))
-        return F.shiftleft(F.shiftright(counters, lane - 2).bitwiseAND(ones), bit)
+    def counters(bit: int) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, value: total + _votes(value, bit, lane))
 
-    return reduce(Column.bitwiseOR, map(majorities, range(lane)))
+    return _majority(counters, F.size(hashes), lane)
 
 
 def _with_block_keys(rows: DataFrame, max_flips: int) -> DataFrame:
@@ -128,6 +154,22 @@ def _min_known(width: Column, threshold: float) -> Column:
     return F.greatest(F.ceil(width * threshold - 1e-6), F.lit(1)).cast("int")
 
 
+def _has_dense_run(known: Column, min_count: Column, threshold: float) -> Column:
+    """Whether `min_count` or more of the sorted places make up the share `threshold` of the range they span."""
+
+    def surplus(nth: Column) -> Column:
+        return nth - threshold * F.get(known, nth)
+
+    def extended(best: Column, nth: Column) -> Column:
+        least = F.least(best["least"], surplus(nth))
+        gain = F.greatest(best["gain"], surplus(nth + min_count - 1) - least)
+        return F.struct(least.alias("least"), gain.alias("gain"))
+
+    unset = F.lit(None).cast("struct<least: double, gain: double>")
+    best = F.aggregate(F.sequence(F.lit(0), F.size(known) - min_count), unset, extended)
+    return F.when(F.size(known) >= min_count, best["gain"] >= threshold - 1 - 1e-6)
+
+
 def _stretches(docs: DataFrame, benchmark: _Benchmark, matching: Matching, scratch: Scratch) -> DataFrame:
     """The stretches of distinct texts that may hold a match.
 
@@ -143,18 +185,21 @@ def _stretches(docs: DataFrame, benchmark: _Benchmark, matching: Matching, scrat
 
     texts = docs.select(text_key().alias("key"), "text")
     earliest = F.greatest(place - overlap, F.lit(0))
-    marked = scratch.write(
+    shingles = (
         with_words(texts)
         .withColumn("place", F.explode(F.sequence(F.lit(0), n_shingles - 1)))
         .select("key", "n_shingles", "place", _shingle_at(place, width).alias("shingle"))
-        .join(benchmark.weights, "shingle")
+    )
+    min_known = _min_known(F.least(n_shingles, F.lit(benchmark.sizes[0])), matching.threshold)
+    marked = scratch.write(
+        sparse_join(shingles, benchmark.weights, "shingle", 24 * benchmark.n_shingles, "left_semi")
         .withColumn("offset", F.explode(F.sequence(earliest - earliest % step, place, F.lit(step))))
         .groupBy("key", "n_shingles", "offset")
         .agg(F.sort_array(F.collect_set(place - offset)).alias("known"))
-        .where(F.size("known") >= _min_known(F.least(n_shingles, F.lit(benchmark.sizes[0])), matching.threshold))
+        .where(_has_dense_run(F.col("known"), min_known, matching.threshold))
         .drop("n_shingles")
     )
-    suspects = texts.join(broadcast_if_small(marked.select("key"), row_bytes=48), "key", "left_semi")
+    suspects = sparse_join(texts, marked.select("key"), "key", 48 * marked.count(), "left_semi")
     return (
         with_words(suspects.dropDuplicates(["key"]))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), n_shingles - 1, F.lit(step))))
@@ -165,35 +210,52 @@ def _stretches(docs: DataFrame, benchmark: _Benchmark, matching: Matching, scrat
             F.lit(step - 1).alias("last_start"),
             F.slice("words", offset + 1, step + overlap + width - 1).alias("words"),
         )
-        .join(marked.hint("merge"), ["key", "offset"])
+        .join(marked.hint("merge"), _STRETCH)
         .withColumn("hashes", _shingles(F.lit(0), _shingle_count(width), width))
         .drop("words")
     )
 
 
+def _with_prefix_votes(stretches: DataFrame, lane: int) -> DataFrame:
+    """Add `votes`: for every place of a stretch and for its end, the `lane` summed votes of the shingles before it."""
+    so_far = Window.partitionBy(*_STRETCH).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    sums = F.array(*(F.sum(_votes(F.col("hash"), bit, lane)).over(so_far) for bit in range(lane)))
+    prefixes = (
+        stretches.select(*_STRETCH, "hashes")
+        .repartition(*_STRETCH)
+        .select(*_STRETCH, F.posexplode(F.array_prepend("hashes", F.lit(0).cast("long"))).alias("place", "hash"))
+        .withColumn("sums", sums)
+        .groupBy(*_STRETCH)
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("place", "sums")))["sums"]).alias("votes"))
+    )
+    return prefixes.join(stretches.hint("merge"), _STRETCH)
+
+
 def _windows(stretches: DataFrame, sizes: list[int], threshold: float) -> DataFrame:
     """Every item-sized window with enough known shingles, once: it is listed under the first of them."""
     nth, width = F.col("nth"), F.least("size", "n_shingles")
     completing = F.get("known", nth + _min_known(width, threshold) - 1)
     earliest = F.greatest(F.lit(0), F.get("known", nth - 1) + 1, completing - width + 1)
     latest = F.least("place", "last_start", F.size("hashes") - width)
+    lane = _lane_bits(2 * max(STRETCH_SHINGLES, sizes[-1]))
     starts = (
-        stretches.select("*", F.posexplode("known").alias("nth", "place"))
+        _with_prefix_votes(stretches, lane)
+        .select("*", F.posexplode("known").alias("nth", "place"))
         .withColumn("size", F.explode(F.lit(sizes)))
         .where(completing.isNotNull() & (earliest <= latest))
         .withColumn("start", F.explode(F.sequence(earliest, latest)))
     )
-    windows = starts.select(
-        "key",
-        (F.col("offset") + F.col("start")).alias("start_word"),
-        "size",
-        F.slice("hashes", F.col("start") + 1, F.col("size")).alias("window"),
-    )
-    return computed_once(windows, fingerprint=fingerprint(F.col("window"), sizes[-1]))
 
+    def counters(bit: int) -> Column:
+        return F.get("votes", (F.col("start") + width) * lane + bit) - F.get("votes", F.col("start") * lane + bit)
 
-def _candidates(windows: DataFrame, benchmark: _Benchmark, radius: int) -> DataFrame:
-    """The pairs of a window and an item of its size whose fingerprints are within the radius."""
+    windows = computed_once(starts, fingerprint=_majority(counters, width, lane))
+    return windows.select(*_STRETCH, "start", "size", "fingerprint")
+
+
+def _candidates(stretches: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
+    """The pairs of a `window` and an item of its size whose fingerprints are within the radius."""
+    windows, radius = _windows(stretches, benchmark.sizes, matching.threshold), matching.radius
     max_flips = radius // (len(_BLOCK_EDGES) - 1)
     index = _with_block_keys(benchmark.items, max_flips).withColumnRenamed("fingerprint", "item_fingerprint")
     keys_per_item = sum(
@@ -204,9 +266,11 @@ def _candidates(windows: DataFrame, benchmark: _Benchmark, radius: int) -> DataF
         .join(broadcast_if_small(index.drop("size"), 72, benchmark.n_items * keys_per_item), "block_key")
         .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))))
         .where(F.col("distance") <= radius)
-        .select("key", "start_word", "item", "item_weight", "distance", "window")
-        .repartition("key", "start_word", "item")
+        .select(*_STRETCH, "start", "size", "item", "item_weight", "distance")
         .distinct()
+        .join(stretches.select(*_STRETCH, "hashes").hint("merge"), _STRETCH)
+        .withColumn("window", F.slice("hashes", F.col("start") + 1, F.col("size")))
+        .drop("size", "hashes")
     )
 
 
@@ -232,8 +296,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     """For each distinct text (`key`) and item in it, the most similar window, the earliest on a tie."""
     with Scratch() as scratch:
         prepared = _prepare(benchmark, matching.shingle_words, scratch)
-        windows = _windows(_stretches(docs, prepared, matching, scratch), prepared.sizes, matching.threshold)
-        verified = _verified(_candidates(windows, prepared, matching.radius), prepared, matching.threshold)
+        stretches = scratch.write(_stretches(docs, prepared, matching, scratch))
+        verified = _verified(_candidates(stretches, prepared, matching), prepared, matching.threshold)
+        verified = verified.withColumn("start_word", F.col("offset") + F.col("start"))
         names = benchmark.select(text_key().alias("item"), "item_id").distinct()
         match = F.struct("item_id", "start_word", "distance", "similarity")
         best = F.min_by(match, F.struct(-F.col("similarity"), "start_word", "distance")).alias("match")
@@ -247,9 +312,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     0), bit `distance` and `similarity` of its best window, the earliest on a tie.
 
     A text shorter than an item is compared with it whole. An item with fewer words than a shingle is too
-    short to prove anything inside a text, and matches only one of just those words. Null and wordless
-    texts or items match nothing. Equal texts are searched once and all get the result, and equal items
-    are each reported under their ids.
+    short to prove anything inside a text, and matches only one of just those words; `unsearched_items` lists
+    these. Null and wordless texts or items match nothing. Equal texts are searched once and all get the result,
+    and equal items are each reported under their ids.
     """
     matches = _matches(docs, benchmark, matching)
     by_text = materialize(matches.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("matches")))
@@ -262,7 +327,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which `find_contamination` finds no item. An empty benchmark removes nothing."""
-    found = broadcast_if_small(_matches(docs, benchmark, matching).select("key"), row_bytes=48)
-    return keyed_rows(docs, key=text_key()).join(found, "key", "left_anti").select("row.*")
+def unsearched_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows of a benchmark that have fewer words than a shingle, and so are not looked for inside texts."""
+    return benchmark.where(F.size(_words()) < matching.shingle_words)
+
+
+def _passages(benchmark: DataFrame, n_words: int) -> DataFrame:
+    """Every run of so many words of an item, as an item of its own."""
+    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= n_words)
+    runs = items.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("words") - n_words + 1)))
+    return runs.select("item_id", F.array_join(F.slice("words", F.col("first"), n_words), " ").alias("text"))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), passage_words: int | None = None
+) -> DataFrame:
+    """The rows in which `find_contamination` finds no item. An empty benchmark removes nothing.
+
+    With `passage_words`, a row also goes if it has so many consecutive words of an item. That is for texts from
+    which passages have been cut, as what is left of an item no longer resembles the whole.
+    """
+    found = _matches(docs, benchmark, matching).select("key")
+    if passage_words:
+        verbatim = Matching(shingle_words=passage_words, threshold=1.0, radius=0)
+        found = found.union(_matches(docs, _passages(benchmark, passage_words), verbatim).select("key"))
+    return sparse_join(keyed_rows(docs, key=text_key()), found, "key", 48 * found.count(), "left_anti").select("row.*")

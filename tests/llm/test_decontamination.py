@@ -38,9 +38,9 @@ def benchmark(spark, items=ITEMS):
 
 
 @cache
-def shingles(text: str | None) -> list[int]:
+def shingles(text: str | None, width: int) -> list[int]:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    runs = [words[i : i + 5] for i in range(max(len(words) - 4, 1))] if words else []
+    runs = [words[i : i + width] for i in range(max(len(words) - width + 1, 1))] if words else []
     return [reduce(lambda seed, part: xxhash.xxh64_intdigest(part.encode(), seed), run, 42) for run in runs]
 
 
@@ -51,15 +51,16 @@ def majority_bits(hashes: list[int]) -> int:
 
 def brute_force(text: str | None, matching: Matching) -> list[tuple]:
     """Compare every window with every item."""
-    texts = {item for _, item in ITEMS if shingles(item)}
-    frequency = Counter(shingle for item in texts for shingle in set(shingles(item)))
+    width = matching.shingle_words
+    texts = {item for _, item in ITEMS if shingles(item, width)}
+    frequency = Counter(shingle for item in texts for shingle in set(shingles(item, width)))
 
     def weight(counts: Counter) -> int:
         return sum(n * round(1000 * math.log1p(len(texts) / max(frequency[s], 1))) for s, n in counts.items())
 
-    own, matches = shingles(text), []
+    own, matches = shingles(text, width), []
     for item_id, item in ITEMS:
-        wanted, found = shingles(item), []
+        wanted, found = shingles(item, width), []
         for start in range(max(len(own) - len(wanted), 0) + 1) if set(own) & set(wanted) else ():
             window = own[start : start + len(wanted)]
             similarity = weight(Counter(window) & Counter(wanted)) / weight(Counter(window) | Counter(wanted))
@@ -90,7 +91,7 @@ def test_fingerprint_is_the_bitwise_majority(spark, size):
     assert found == [majority_bits([value % 2**64 for value in own]) for own in lists]
 
 
-@pytest.mark.parametrize("matching, cramped", [(Matching(), False), (Matching(threshold=0.6, radius=7), True)])
+@pytest.mark.parametrize("matching, cramped", [(Matching(), False), (Matching(5, threshold=0.6, radius=7), True)])
 def test_matches_equal_a_comparison_of_all_windows(spark, monkeypatch, matching, cramped):
     if cramped:
         monkeypatch.setattr(decontamination, "STRETCH_SHINGLES", 1)
@@ -115,6 +116,30 @@ def test_filter_drops_only_contaminated_rows(spark):
     assert in_order(drop_contaminated(docs, benchmark(spark, ITEMS[:6]))) == with_clashing_values(ODD_ROWS)
 
 
+def test_what_is_left_of_an_item_after_a_cut_is_found_by_its_passages(spark):
+    words = ITEMS[0][1].split()
+    rows = [(1, f"{prose(1)} {' '.join(words[-10:])}"), (2, f"{' '.join(words[20:29])} {prose(2)}")]
+    kept = drop_contaminated(frame(spark, rows), benchmark(spark), passage_words=10)
+    assert in_order(kept) == with_clashing_values(rows[1:])
+
+
+def test_items_with_one_word_changed_or_of_three_words_are_found_and_shorter_ones_listed(spark, medium_data):
+    items = list(enumerate(pq.read_table(f"{medium_data}/benchmark.parquet")["text"].to_pylist()))
+    rng = random.Random(2)
+
+    def edited(item: str) -> str:
+        words = item.split()
+        words[rng.randrange(len(words))] = word(rng)
+        return " ".join(words)
+
+    rows = [(i, f"{prose(i)} {edited(rng.choice(items)[1])} {prose(-i)}") for i in range(1, 201)]
+    table = benchmark(spark, [*items, (-1, "just three words"), (-2, "two words")])
+    found = find_contamination(frame(spark, [*rows, (0, "Here are just three words of it.")]), table)
+    caught = {row.doc_id for row in found.where("contaminated").collect()}
+    assert 0 in caught and len(caught) > 0.9 * len(rows)
+    assert decontamination.unsearched_items(table).collect() == [(-2, "two words")]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(frame(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
     assert find_contamination(frame(spark, []), benchmark(spark)).count() == 0
