@@ -1,3 +1,6 @@
+import random
+import re
+
 import duckdb
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -38,6 +41,28 @@ def test_winning_labels(text, labels):
     assert [label for _, label, *_, suppressed in SCANNER.scan(text.encode())[1] if not suppressed] == labels
 
 
+def test_scan_equals_running_every_rule_ungated_with_plain_suppression(spark):
+    def detections(text: str) -> list[tuple]:
+        words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower())
+        line, matches, won, found = f" {b' '.join(words).decode()} ", [], set(), []
+        for number, rule in enumerate(RULES):
+            for match in re.finditer(f"(?<= )(?:{rule.pattern})(?= )", line):
+                start, size = len(line[: match.start()].split()), len(match[0].split())
+                matches.append((-rule.priority, -size, number, start))
+        for _, shortness, number, start in sorted(matches):
+            own = set(range(start, start - shortness))
+            reason = "contained" if own <= won else "overlapped" if own & won else None
+            won |= set() if reason else own
+            found.append((number, *RULES[number][:2], start, start - shortness, reason))
+        return in_order(found)
+
+    rng = random.Random(4)
+    pieces = [" ".join(notice.split()[cut:]) for notice in NOTICES for cut in range(3)]
+    texts = [" ".join(rng.choices(pieces, k=4)) for _ in range(150)]
+    rows = sorted(scan_licenses(frame(spark, list(enumerate(texts)))).collect())
+    assert [in_order(row.detections) for row in rows] == list(map(detections, texts))
+
+
 def test_priority_then_length_then_order_resolve_overlaps():
     rules = [
         Rule("short", 50, "b", "b c"),

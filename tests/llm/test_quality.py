@@ -41,6 +41,32 @@ def test_statistics_do_not_depend_on_neighbouring_texts():
     assert np.array_equal(text_statistics(texts), [text_statistics(texts[i : i + 1])[0] for i in range(len(texts))])
 
 
+def test_forest_equals_plain_boosting_that_tries_every_split():
+    rng, boosting = np.random.default_rng(1), Boosting(trees=5, depth=3)
+    values = rng.integers(0, 8, (300, 3)).astype(np.float32)
+    labels = (values[:, 0] * values[:, 1] + rng.normal(0, 6, 300) > 12).astype(float)
+    margins = np.full(300, np.log((labels.sum() + 0.25) / (300.25 - labels.sum())))
+
+    def merit(rows: np.ndarray) -> float:
+        return gradient[rows].sum() ** 2 / (hessian[rows].sum() + boosting.l2)
+
+    def grow(rows: np.ndarray, depth: int) -> None:
+        splits = [(rows & (column <= cut), rows & (column > cut)) for column in values.T for cut in range(8)]
+        splits = [sides for sides in splits if depth and min(map(sum, sides)) >= boosting.min_leaf_rows]
+        best = max(splits, key=lambda sides: sum(map(merit, sides)), default=())
+        if sum(map(merit, best)) - merit(rows) <= boosting.min_gain:
+            margins[rows] -= boosting.learning_rate * gradient[rows].sum() / (hessian[rows].sum() + boosting.l2)
+            return
+        for side in best:
+            grow(side, depth - 1)
+
+    for _ in range(boosting.trees):
+        predicted = 1 / (1 + np.exp(-margins))
+        gradient, hessian = predicted - labels, predicted * (1 - predicted)
+        grow(np.ones(300, bool), boosting.depth)
+    assert fit_forest(values, labels, boosting).predict(values) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_forest_learns_an_interaction_and_its_arrays_are_walked_correctly():
     values = np.random.default_rng(0).normal(size=(4000, 4)).astype(np.float32)
     labels = ((values[:, 0] > 0.3) != (values[:, 2] > -0.2)).astype(float)
