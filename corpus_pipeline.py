@@ -2,14 +2,14 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns they were given. Null texts count as empty, an empty table gives an
-empty one, and further columns pass through whatever their names.
+empty one, and further columns pass through whatever their names. Only a numeric `n_chars` follows its text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.llm import bpe
-from centroidal.llm.decontamination import drop_contaminated
+from centroidal.llm.decontamination import PASSAGE_WORDS, drop_contaminated
 from centroidal.llm.near_duplicates import drop_near_duplicates
 from centroidal.llm.quality import keep_good
 from centroidal.llm.queries import BYTE_RANKS, quality_classifier, read_documents
@@ -31,12 +31,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that occurred before, and drop a document that consists of nothing else."""
-    return drop_repeated_spans(docs)
+    return drop_repeated_spans(docs, length_column="n_chars")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text contains an item of the folder's benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop every row whose text has an item of the folder's benchmark, or a passage that the cuts left of one."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), passage_words=PASSAGE_WORDS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
