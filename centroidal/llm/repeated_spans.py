@@ -1,9 +1,10 @@
 """Removal of passages that the corpus repeats, found as equal runs of consecutive sentences or words.
 
 A sentence ends at a line feed, and with a word that ends in `.`, `!` or `?`, or in one of them and a
-closing quote or bracket. Every run of `span_sentences` sentences is a *span*, and so is a shorter run that
-already has `long_words` words. Spans are compared by a 96-bit hash of their words, ignoring spacing and the case
-of A-Z.
+closing quote or bracket. A *span* starts at every sentence and runs over `span_sentences` of them, and further
+until it has `min_words`: 0 hashes every run as it is, while the default spares sound documents that merely share
+a stock phrase. A shorter run of 20 words is a span too. Spans are compared by a 96-bit hash of their words,
+ignoring spacing and the case of A-Z.
 
 A passage may also start or end inside a sentence, so every *window* of `PASSAGE_WORDS` words counts as well.
 Most windows need no row of their own. A window's *anchor* is its phrase of 16 words with the least hash, and
@@ -13,7 +14,7 @@ latter are compared window by window, and no repeat is missed.
 
 Only hashes and offsets are compared across tasks. A task first settles the repeats within each batch of
 about 260,000 spans. Then only half of each hash is shuffled, to find those that recur, and only their places follow.
-The first place of a hash is a minimum that tasks reduce, so even a passage in every document burdens no one task.
+They are ranked per hash. For a hash with very many, the first place is instead a minimum that all tasks reduce.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,22 +23,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from centroidal.llm.batches import Words, list_edges, mix, owners, ranges, raw_bytes, row_chunks
 from centroidal.llm.corpus import document_key, keyed_rows, merged_ranges, whole_text
-from centroidal.operators.relational import computed_once, lookup_join, sparse_join
+from centroidal.operators.relational import (
+    broadcast_if_small,
+    computed_once,
+    lookup_join,
+    possible_matches,
+    sparse_join,
+)
 from centroidal.sources.paths import Scratch, materialize
 
 SPAN_SENTENCES = 3
-LONG_WORDS = 20
+MIN_WORDS = 16
 PASSAGE_WORDS = 51
 
+_LONG_RUN_WORDS = 20
 _ANCHOR_WORDS = 1 << 4
 _BATCH_SPANS = 1 << 18
 _RETURNED_SPANS = 1 << 15
+_MAX_RANKED = 1 << 14
 _KEY = ["unnamed", "doc_id", "hash"]
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 
@@ -51,14 +60,15 @@ def _sentence_edges(words: Words, data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def _sentence_runs(words: Words, data: np.ndarray, span_sentences: int, long_words: int) -> tuple[np.ndarray, ...]:
+def _sentence_runs(words: Words, data: np.ndarray, span_sentences: int, min_words: int) -> tuple[np.ndarray, ...]:
     """The number of each span's first word, and of the word after its last."""
     edges = _sentence_edges(words, data)
     text_firsts = np.searchsorted(edges, words.firsts)
     text = owners(text_firsts)
 
     stops = np.arange(len(text))[:, None] + np.arange(1, span_sentences + 1)
-    is_span = stops >= np.searchsorted(edges, edges[:-1] + long_words)[:, None]
+    stops[:, -1] = np.maximum(stops[:, -1], np.searchsorted(edges, edges[:-1] + min_words))
+    is_span = stops >= np.searchsorted(edges, edges[:-1] + max(min_words, _LONG_RUN_WORDS))[:, None]
     is_span[:, -1] = True
     first, length = np.nonzero(is_span & (stops <= text_firsts[text + 1, None]))
     return edges[first], edges[stops[first, length]]
@@ -98,10 +108,10 @@ def _hash_ranges(rows: pa.RecordBatch, words: Words, start_word: np.ndarray, sto
     }
 
 
-def _hash_spans(rows: pa.RecordBatch, span_sentences: int, long_words: int) -> pa.RecordBatch:
+def _hash_spans(rows: pa.RecordBatch, span_sentences: int, min_words: int) -> pa.RecordBatch:
     """Every span and every stretch, in the order of the texts. Only a stretch has an `anchor`."""
     words = Words.of(rows["text"])
-    runs = _sentence_runs(words, raw_bytes(rows["text"])[0], span_sentences, long_words)
+    runs = _sentence_runs(words, raw_bytes(rows["text"])[0], span_sentences, min_words)
     *stretches, anchors = _stretches(words, PASSAGE_WORDS)
     start_word, stop_word = map(np.append, stretches, runs)
     order = np.argsort(start_word, kind="stable")
@@ -177,9 +187,9 @@ def _settled(texts: DataFrame, hash_chunk: Callable[[pa.RecordBatch], pa.RecordB
     return texts.mapInArrow(hash_and_settle, StructType([*texts.select(_KEY).schema, *found]))
 
 
-def _settled_spans(docs: DataFrame, span_sentences: int, long_words: int) -> DataFrame:
+def _settled_spans(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
     """The spans and stretches of all documents."""
-    return _settled(_keyed_texts(docs), lambda rows: _hash_spans(rows, span_sentences, long_words))
+    return _settled(_keyed_texts(docs), lambda rows: _hash_spans(rows, span_sentences, min_words))
 
 
 def _settled_windows(docs: DataFrame, spans: DataFrame, window_words: int, scratch: Scratch) -> DataFrame:
@@ -198,24 +208,38 @@ def _settled_windows(docs: DataFrame, spans: DataFrame, window_words: int, scrat
     return _settled(texts, lambda rows: _hash_windows(rows, window_words))
 
 
-def _later_occurrences(docs: DataFrame, span_sentences: int, long_words: int, scratch: Scratch) -> DataFrame:
+def _beaten(leaders: DataFrame, scratch: Scratch) -> DataFrame:
+    """Of the places that come first in their batch, those that do not in the corpus."""
+    recurring = scratch.write(leaders.groupBy("high").count().where(F.col("count") > 1))
+    rivals, common = possible_matches(leaders, recurring, "high"), recurring.where(F.col("count") > _MAX_RANKED)
+
+    def outranked(few: DataFrame) -> DataFrame:
+        by_place = Window.partitionBy("high", "low").orderBy(*_KEY, "start")
+        return few.withColumn("repeated", F.rank().over(by_place) > 1).where("repeated")
+
+    if not (n_common := common.count()):
+        return outranked(rivals)
+    common, place = broadcast_if_small(common, 32, n_common), F.struct(*_KEY, "start")
+    crowds = leaders.join(common, "high", "left_semi")
+    firsts = crowds.groupBy("high", "low").agg(F.min(place).alias("first"))
+    beaten = lookup_join(crowds, firsts, ["high", "low"]).where(place > F.col("first")).drop("first")
+    return beaten.unionByName(outranked(rivals.join(common, "high", "left_anti")))
+
+
+def _later_occurrences(docs: DataFrame, span_sentences: int, min_words: int, scratch: Scratch) -> DataFrame:
     """The ranges covered by spans and windows that are equal to an earlier one."""
     # A repeated task may form other batches, so the two kinds of rows are read from written tables.
-    spans = scratch.write(_settled_spans(docs, span_sentences, long_words))
+    spans = scratch.write(_settled_spans(docs, span_sentences, min_words))
     spans = spans.unionByName(scratch.write(_settled_windows(docs, spans, PASSAGE_WORDS, scratch))).drop("anchor")
-    leaders, place = spans.where(~F.col("repeated")), F.struct(*_KEY, "start")
-    recurring = scratch.write(leaders.groupBy("high").count().where(F.col("count") > 1).drop("count"))
-    rivals = scratch.write(sparse_join(leaders, recurring, "high", 32 * recurring.count(), "left_semi"))
-    firsts = rivals.groupBy("high", "low").agg(F.min(place).alias("first"))
-    beaten = lookup_join(rivals, firsts, ["high", "low"], "inner").where(place > F.col("first")).drop("first")
-    return spans.where("repeated").unionByName(beaten).select(F.struct(*_KEY).alias("key"), "start", "end")
+    later = spans.where("repeated").unionByName(_beaten(spans.where(~F.col("repeated")), scratch))
+    return later.select(F.struct(*_KEY).alias("key"), "start", "end")
 
 
-def _with_cuts(docs: DataFrame, span_sentences: int, long_words: int) -> DataFrame:
+def _with_cuts(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
     """Each `row`, and where it loses anything, the byte ranges `removed` and the `rest` of its text."""
     with Scratch() as scratch:
-        later = _later_occurrences(docs, span_sentences, long_words, scratch)
-        cuts = materialize(later.distinct().groupBy("key").agg(merged_ranges().alias("removed")))
+        later = _later_occurrences(docs, span_sentences, min_words, scratch)
+        cuts = materialize(later.groupBy("key").agg(merged_ranges().alias("removed")))
     n_bytes = cuts.agg(F.sum(96 + 32 * F.size("removed").cast("long"))).first()[0] or 0
     rows = sparse_join(keyed_rows(docs, key=document_key()), cuts, "key", n_bytes, "left")
 
@@ -230,9 +254,7 @@ def _with_cuts(docs: DataFrame, span_sentences: int, long_words: int) -> DataFra
     return rows.select("row", "removed", F.when(is_cut, F.array_join(pieces, "")).alias("rest"))
 
 
-def cut_repeated_spans(
-    docs: DataFrame, span_sentences: int = SPAN_SENTENCES, long_words: int = LONG_WORDS
-) -> DataFrame:
+def cut_repeated_spans(docs: DataFrame, span_sentences: int = SPAN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
     """Every row's `doc_id`, its remaining `text`, `n_removed_chars`, and the UTF-8 byte ranges `removed`.
 
     A word goes, with the white space after it, if a span or a window that covers it has occurred before: in a
@@ -242,7 +264,7 @@ def cut_repeated_spans(
     and needs some tens of times its bytes for that.
     """
     text = F.coalesce("rest", "row.text")
-    return _with_cuts(docs.select("doc_id", "text"), span_sentences, long_words).select(
+    return _with_cuts(docs.select("doc_id", "text"), span_sentences, min_words).select(
         "row.doc_id",
         text.alias("text"),
         F.coalesce(F.length("row.text") - F.length("rest"), F.lit(0)).cast("long").alias("n_removed_chars"),
@@ -253,7 +275,7 @@ def cut_repeated_spans(
 def drop_repeated_spans(
     docs: DataFrame,
     span_sentences: int = SPAN_SENTENCES,
-    long_words: int = LONG_WORDS,
+    min_words: int = MIN_WORDS,
     length_column: str | None = None,
 ) -> DataFrame:
     """The rows with their texts cut as by `cut_repeated_spans`, without those that lose all their words.
@@ -265,5 +287,5 @@ def drop_repeated_spans(
     if isinstance(types.get(length_column), NumericType):
         length = F.when(rest.isNull(), F.col("row")[length_column]).otherwise(F.length(rest))
         row = row.withField(f"`{length_column}`", length.try_cast(types[length_column]))
-    cut = _with_cuts(docs, span_sentences, long_words).where(rest.isNull() | rest.rlike(r"\S"))
+    cut = _with_cuts(docs, span_sentences, min_words).where(rest.isNull() | rest.rlike(r"\S"))
     return cut.select(row.alias("row")).select("row.*")

@@ -22,7 +22,7 @@ def split_sentences(text: bytes) -> list[bytes]:
     return [sentence for sentence in found if sentence]
 
 
-def brute_force(rows: list[tuple], span_sentences: int = 3, long_words: int = 20) -> list[tuple]:
+def brute_force(rows: list[tuple], span_sentences: int = 3, min_words: int = 16) -> list[tuple]:
     """Read the documents in id order, and remember every span and every window of 51 words."""
     seen, seen_windows, result = set(), set(), []
     for doc_id, text in sorted(rows):
@@ -30,11 +30,14 @@ def brute_force(rows: list[tuple], span_sentences: int = 3, long_words: int = 20
         edges = [0, *accumulate(len(part.split()) for part in parts)]
         for first in range(len(parts)):
             words = ()
-            for last in range(first, min(first + span_sentences, len(parts))):
+            for last in range(first, len(parts)):
                 words += tuple(parts[last].lower().split())
-                if len(words) >= long_words or last - first + 1 == span_sentences:
+                is_full = len(words) >= min_words and last - first + 1 >= span_sentences
+                if is_full or len(words) >= max(min_words, 20):
                     doomed.update(range(edges[first], edges[last + 1]) if words in seen else ())
                     seen.add(words)
+                if is_full:
+                    break
         words = text.encode().lower().split()
         for first in range(len(words) - 50):
             window = b" ".join(words[first : first + 51])
@@ -46,15 +49,15 @@ def brute_force(rows: list[tuple], span_sentences: int = 3, long_words: int = 20
     return in_order(result)
 
 
-def test_later_copies_of_a_passage_go_and_two_short_sentences_stay(spark):
+def test_later_copies_of_a_passage_go_and_chance_repeats_stay(spark):
     passage, (long_sentence,) = prose(1, 3), sentences(2, 1, words=55)
     rows = [
-        (2, f"Été. {passage.replace(' ', '  ').replace('b', 'B')}\nStays. Yes. No."),
-        (1, f"{passage} {long_sentence} Yes. No."),
+        (2, f"Été. {passage.replace(' ', '  ').replace('b', 'B')}\nStays. Yes. No. So."),
+        (1, f"{passage} {long_sentence} Yes. No. So."),
         (3, f"Intro\n{long_sentence}"),
     ]
     found = {row.doc_id: row for row in cut_repeated_spans(frame(spark, rows)).collect()}
-    assert [found[i].text for i in (1, 2, 3)] == [rows[1][1], "Été. Stays. Yes. No.", "Intro\n"]
+    assert [found[i].text for i in (1, 2, 3)] == [rows[1][1], "Été. Stays. Yes. No. So.", "Intro\n"]
     assert found[1].removed == [] and found[2].removed == [(7, rows[0][1].encode().index(b"Stays"))]
 
 
@@ -65,15 +68,15 @@ def test_a_banner_of_short_sentences_goes(spark):
     assert in_order(found) == [(0, 0), (1, len(banner)), (2, len(banner))]
 
 
-@pytest.mark.parametrize("span_sentences, long_words, broadcast_bytes", [(3, 20, 1 << 20), (2, 4, 0)])
-def test_recombined_sentences_against_brute_force(spark, monkeypatch, span_sentences, long_words, broadcast_bytes):
+@pytest.mark.parametrize("span_sentences, min_words, broadcast_bytes", [(3, 20, 1 << 20), (3, 0, 1 << 20), (2, 4, 0)])
+def test_recombined_sentences_against_brute_force(spark, monkeypatch, span_sentences, min_words, broadcast_bytes):
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(3)
     stock = ["No!", '"Why?"', "and so", *sentences(4, 3), *sentences(5, 2, words=3), *sentences(6, 1, words=21)]
     gaps = [" ", " ", "\n", " \t"]
     rows = [(i, "".join(rng.choice(gaps) + rng.choice(stock) for _ in range(i % 23))) for i in range(150)]
-    found = cut_repeated_spans(frame(spark, rows), span_sentences, long_words).drop("removed")
-    assert in_order(found) == brute_force(rows, span_sentences, long_words)
+    found = cut_repeated_spans(frame(spark, rows), span_sentences, min_words).drop("removed")
+    assert in_order(found) == brute_force(rows, span_sentences, min_words)
 
 
 @pytest.mark.parametrize("sentence_ends", [(), (25,), (18, 22, 26, 30)])
@@ -89,6 +92,7 @@ def test_a_passage_of_over_fifty_words_goes_wherever_its_sentences_end(spark, se
 @pytest.mark.parametrize("batch_spans, broadcast_bytes", [(1 << 20, 1 << 20), (10, 0)])
 def test_overlapping_and_periodic_excerpts_against_brute_force(spark, monkeypatch, batch_spans, broadcast_bytes):
     monkeypatch.setattr(repeated_spans, "_BATCH_SPANS", batch_spans)
+    monkeypatch.setattr(repeated_spans, "_MAX_RANKED", batch_spans)
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(11)
     sources = [text.split() for text in (*sentences(12, 4, words=600), prose(13, 60), "la " * 200, "a b c " * 70)]
