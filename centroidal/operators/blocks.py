@@ -26,6 +26,8 @@ from centroidal.session import temporary_settings
 _BLOCK_SCHEMA = "group int, n_points int, labels array<string>, ids binary, coordinates binary"
 _PARTIAL_SCHEMA = pa.schema({"request": pa.int32(), "task": pa.int32(), "summary": pa.binary()})
 
+PARTITION_CELLS = 1 << 24
+
 _BLOCK_CELLS = 1 << 18
 _MAX_COLLECTED_BYTES = 32 << 20
 _MAX_COLLECTED_TASKS = 1024
@@ -48,6 +50,11 @@ class Request(NamedTuple):
     payload: Any
 
 
+def partitions_for(cells: int, n_tasks: int) -> int:
+    """A multiple of `n_tasks` that keeps a cached partition, which a lost executor has to pack again, bounded."""
+    return n_tasks * max(1, math.ceil(cells / (n_tasks * PARTITION_CELLS)))
+
+
 class PointBlocks:
     """A cached point set, or several that are told apart by an integer `group`.
 
@@ -96,6 +103,11 @@ class PointBlocks:
         """Let later passes run in at most `count` tasks."""
         self.n_tasks = min(count, self._n_partitions)
 
+    def tasks_per_group(self) -> dict[int, int]:
+        """Over how many tasks each group's passes are really spread."""
+        partitions = self._blocks.select("group", F.spark_partition_id()).distinct().groupBy("group").count()
+        return {group: min(count, self.n_tasks) for group, count in partitions.collect()}
+
     def rows(self, group: int | None = None) -> DataFrame:
         """The points of one group, or of all, as rows of `point_id` (0 if they have none) and `features`."""
         dtype = self.dtype
@@ -145,9 +157,8 @@ class PointBlocks:
     ) -> list[tuple | None]:
         """Answer all requests in one scan: summarize every block and merge the summaries.
 
-        Each task emits one summary per request. While these exceed a fixed budget (`summary_bytes` is
-        what one task emits at most), they are merged in a tree of further stages. Merging goes by
-        task number, so equal passes give equal sums to the last bit. A group without points gives None.
+        Each task emits one summary per request, `summary_bytes` in all at most, for `merge_partials`.
+        A group without points gives None.
         """
         if not requests:
             return []
@@ -169,24 +180,35 @@ class PointBlocks:
                     summaries[index] = merge(summaries[index], summary) if index in summaries else summary
             yield from _encode(summaries, TaskContext.get().partitionId()).to_batches()
 
-        def merge_tasks(partials: pa.Table) -> pa.Table:
-            return _encode(_merge_in_task_order(partials.to_pylist(), merge), partials["parent"][0].as_py())
-
-        schema = from_arrow_schema(_PARTIAL_SCHEMA)
-        partials = blocks.mapInArrow(summarize_task, schema)
-        n_tasks, fan_in = self.n_tasks, max(2, min(_MAX_FAN_IN, _MAX_MERGED_BYTES // summary_bytes))
-        while n_tasks > _MAX_COLLECTED_TASKS or (n_tasks > 1 and n_tasks * summary_bytes > _MAX_COLLECTED_BYTES):
-            parents = partials.withColumn("parent", F.expr(f"int(task div {fan_in})"))
-            partials = parents.groupBy("request", "parent").applyInArrow(merge_tasks, schema)
-            n_tasks = math.ceil(n_tasks / fan_in)
+        partials = blocks.mapInArrow(summarize_task, from_arrow_schema(_PARTIAL_SCHEMA))
         try:
             with temporary_settings(self.spark, _BLOCK_TRANSFER):
-                merged = _merge_in_task_order(partials.collect(), merge)
+                merged = merge_partials(partials, merge, self.n_tasks, summary_bytes)
         finally:
             shared.destroy()
         return [merged.get(index) for index in range(len(requests))]
 
 
+def merge_partials(
+    partials: DataFrame, merge: Callable[[tuple, tuple], tuple], n_tasks: int, summary_bytes: int
+) -> dict[int, tuple]:
+    """Merge and fetch the pickled `summary` that each `task` gave for each `request`.
+
+    While the summaries exceed a fixed budget, they are merged in a tree of further stages. Merging goes by
+    task number, so equal passes give equal sums to the last bit.
+    """
+
+    def merge_tasks(siblings: pa.Table) -> pa.Table:
+        return _encode(_merge_in_task_order(siblings.to_pylist(), merge), siblings["parent"][0].as_py())
+
+    fan_in = max(2, min(_MAX_FAN_IN, _MAX_MERGED_BYTES // summary_bytes))
+    while n_tasks > _MAX_COLLECTED_TASKS or (n_tasks > 1 and n_tasks * summary_bytes > _MAX_COLLECTED_BYTES):
+        parents = partials.withColumn("parent", F.expr(f"int(task div {fan_in})"))
+        partials = parents.groupBy("request", "parent").applyInArrow(merge_tasks, from_arrow_schema(_PARTIAL_SCHEMA))
+        n_tasks = math.ceil(n_tasks / fan_in)
+    return _merge_in_task_order(partials.collect(), merge)
+
+
 def _encode(summaries: dict[int, tuple], task: int) -> pa.Table:
     pickled = [pickle.dumps(tuple(summary)) for summary in summaries.values()]
     return pa.table([list(summaries), [task] * len(summaries), pickled], schema=_PARTIAL_SCHEMA)

@@ -11,9 +11,19 @@ from centroidal.functions.vectors import DEFAULT_CLUSTER_COUNT
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids, by_dimension
-from centroidal.operators.lloyd import DOUBLE_PRECISION, SINGLE_PRECISION, Fit, PassRecord, Rules, converge, evaluate
+from centroidal.operators.lloyd import (
+    DOUBLE_PRECISION,
+    RELOCATING,
+    SINGLE_PRECISION,
+    Fit,
+    PassRecord,
+    Rules,
+    converge,
+    evaluate,
+)
 from centroidal.operators.points import usable_points
 from centroidal.operators.seeding import METHODS, SEED, Draw, choose_starts
+from centroidal.operators.tiles import PointTiles
 from centroidal.session import local_frame
 from centroidal.sources.store import Table
 
@@ -40,8 +50,8 @@ class Variant:
 VARIANTS = {
     "baseline": Variant("first", DOUBLE_PRECISION),
     "float32": Variant("first", SINGLE_PRECISION),
-    "random_start": Variant("random", SINGLE_PRECISION),
-    "plusplus": Variant("plusplus", DOUBLE_PRECISION),
+    "random_start": Variant("random", replace(SINGLE_PRECISION, initial_cluster=0)),
+    "plusplus": Variant("plusplus", RELOCATING),
 }
 
 
@@ -57,6 +67,7 @@ class KMeansModel:
     cpu_seconds: float = 0.0
     start_ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     history: tuple[PassRecord, ...] = ()
+    relocations: np.ndarray | int = 0
 
     @property
     def k(self) -> int:
@@ -104,7 +115,7 @@ class KMeansModel:
         return cls(centroids, rows["n_points"].to_numpy(), rows["cost"].to_numpy(), rows["iterations"][0].as_py())
 
 
-def choose_k(blocks: PointBlocks, requested: int | None = None) -> int:
+def choose_k(blocks: PointBlocks | PointTiles, requested: int | None = None) -> int:
     """k: a positive requested value, else the number of distinct labels, else the default."""
     k = requested if requested is not None and requested > 0 else blocks.n_labels or DEFAULT_CLUSTER_COUNT
     if k > blocks.n_points:
@@ -124,6 +135,7 @@ def models_of(blocks: PointBlocks, fits: Sequence[Fit]) -> list[KMeansModel]:
             seconds=fit.seconds,
             cpu_seconds=fit.cpu_seconds,
             history=fit.history,
+            relocations=fit.relocations,
         )
         for fit, total in zip(fits, totals)
     ]

@@ -1,4 +1,4 @@
-"""K-means by Spark MLlib, with its own k-means|| start and stopping tolerance."""
+"""K-means as general-purpose libraries do it: with relocation and a relative tolerance, or by Spark MLlib itself."""
 
 import math
 
@@ -9,13 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import cluster_count
+from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids, by_dimension
-from centroidal.operators.lloyd import MAX_PASSES
+from centroidal.operators.kmeans import KMeansModel, Variant, choose_k, fit_models, refine
+from centroidal.operators.lloyd import MAX_PASSES, RELOCATING
 from centroidal.operators.seeding import SEED
 
 _PARTITION_CELLS = 1 << 23
 
 
+def relocating_fit(
+    blocks: PointBlocks, start: Centroids | int | None, max_passes: int = MAX_PASSES, seed: int = SEED
+) -> KMeansModel:
+    """Fit by the `RELOCATING` rules, from given centroids or from a k-means++ start.
+
+    For the latter, `start` is k, or None to take k from the labels. Fewer points than clusters is an error.
+    """
+    rules = RELOCATING.limited_to(max_passes)
+    if not isinstance(start, Centroids):
+        return fit_models(blocks, [(choose_k(blocks, start), Variant("plusplus", rules, seed))])[0]
+    if len(start):
+        choose_k(blocks, len(start))
+    return refine(blocks, start, rules)
+
+
 def mllib_centroids(
     points: DataFrame,
     k: int | None = None,

@@ -11,16 +11,21 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.functions.geometry import cluster_sums, nearest, sq_distances
+from centroidal.functions.geometry import cluster_sums, nearest, sq_distances, to_matrix
+from centroidal.functions.relocation import Outliers, after_takeovers, merge_outliers, set_aside
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import Block, PointBlocks, Request
 from centroidal.operators.centroids import Centroids, by_dimension
 from centroidal.sources.paths import Scratch
 
 MAX_PASSES = 20
+NO_CLUSTER = -1
+
+# How many far points the first pass of a relocating fit sets aside for clusters that it may find empty.
+_FIRST_SPARES = 16
 
 
 @dataclass(frozen=True)
@@ -28,8 +33,12 @@ class Rules:
     """How a fit computes and when it stops.
 
     A fit stops after a pass that moves no coordinate by more than `tolerance` and, with
-    `settle_assignments`, also changes no assignment. `trace` records cost and changes of every pass.
-    Ties go to the lowest cluster and an empty cluster stays where it is.
+    `settle_assignments`, also changes no assignment; before the first pass all points are in `initial_cluster`.
+    With a `variance_tolerance` it stops instead when the assignments repeat, or when the squared moves add up
+    to at most that share of the points' mean variance per dimension. `trace` records cost and changes of every pass.
+
+    Ties go to the lowest cluster. An empty cluster stays where it is, unless `relocate_empty` lets it take
+    over the point farthest from its centroid, ties to the lowest id. A cluster emptied by that stays put.
     """
 
     max_passes: int = MAX_PASSES
@@ -37,6 +46,9 @@ class Rules:
     settle_assignments: bool = False
     precision: str = "float64"
     trace: bool = False
+    initial_cluster: int = NO_CLUSTER
+    variance_tolerance: float | None = None
+    relocate_empty: bool = False
 
     def limited_to(self, max_passes: int) -> "Rules":
         return replace(self, max_passes=max_passes)
@@ -45,16 +57,19 @@ class Rules:
 DOUBLE_PRECISION = Rules()
 SINGLE_PRECISION = Rules(tolerance=1e-6, settle_assignments=True, precision="float32")
 UNTIL_ASSIGNMENTS_SETTLE = Rules(tolerance=math.inf, settle_assignments=True)
+RELOCATING = Rules(variance_tolerance=1e-4, relocate_empty=True)
 
 
 class Tally(NamedTuple):
-    """What one pass learns from some points. Tallies of disjoint points add up field by field."""
+    """What one pass learns from some points. `add_tallies` combines those of disjoint points."""
 
     counts: np.ndarray
     sums: np.ndarray
     costs: np.ndarray
     n_changed: int
     cpu_seconds: float
+    scatter: float | None = None  # the summed squared distances of the points to their common mean
+    outliers: tuple | None = None
 
     @property
     def cost(self) -> float:
@@ -74,12 +89,16 @@ class PassRecord(NamedTuple):
 class Fit:
     """The state of one fit between two passes.
 
-    Assignments are never stored, as that would mean writing a label per point in every pass. Whether
+    Assignments are not stored, as that means writing a label per point in every pass (see `tracked`). Whether
     any changed shows in `counts` and `sums`, the totals of the last pass: assignments with equal totals
     have equal cost, so they can differ only in ties, and ties always go the same way. How many changed
     is worked out only for a trace, from `previous`, the centroids before the last pass.
 
     `seconds` is the elapsed time of its passes. Fits that share a scan share its time by their work in it.
+
+    Empty clusters are rare, so after the first pass a relocating fit sets aside only as many `spares` as the pass
+    before needed. A pass that finds more clusters empty is made again with enough. `variance` is measured on the
+    way in the first pass, and `relocations` counts the points that each cluster has taken over.
     """
 
     centroids: np.ndarray
@@ -93,6 +112,9 @@ class Fit:
     seconds: float = 0.0
     cpu_seconds: float = 0.0
     history: tuple[PassRecord, ...] = ()
+    spares: int = _FIRST_SPARES
+    variance: float | None = None
+    relocations: np.ndarray | int = 0
 
     @property
     def finished(self) -> bool:
@@ -100,33 +122,57 @@ class Fit:
 
     def next_pass(self) -> tuple:
         """The arguments of `tally` for the coming pass."""
-        return self.centroids.astype(self.rules.precision), self.previous, self.rules.trace
+        rules = self.rules
+        with_scatter = rules.variance_tolerance is not None and self.variance is None
+        spares = self.spares if rules.relocate_empty else 0
+        return self.centroids.astype(rules.precision), self.previous, rules.trace, with_scatter, spares
 
     def after(self, total: Tally, seconds: float) -> "Fit":
         """The state after a pass whose tallies add up to `total`."""
         rules = self.rules
+        n_takeovers = int(np.count_nonzero(total.counts == 0)) if rules.relocate_empty else 0
+        measured = replace(
+            self,
+            seconds=self.seconds + seconds,
+            cpu_seconds=self.cpu_seconds + total.cpu_seconds,
+            spares=n_takeovers,
+            variance=self.variance if total.scatter is None else total.scatter / total.counts.sum() / len(total.sums.T),
+        )
+        if n_takeovers > self.spares:
+            return measured
+        counts, sums = after_takeovers(total.counts, Outliers(*total.outliers)) if n_takeovers else total[:2]
         before = self.centroids.astype(rules.precision)
-        centroids = cluster_means(total.counts, total.sums, before)
+        centroids = cluster_means(counts, sums, before)
         shift = float(np.abs(centroids - before).max())
         moved = shift > rules.tolerance
+        if rules.variance_tolerance is None:
+            converged = not moved and (not rules.settle_assignments or self._repeats(total))
+        else:
+            is_calm = sq_distances(centroids, before).sum() <= rules.variance_tolerance * measured.variance
+            converged = bool(is_calm) or self._repeats(total)
         return replace(
-            self,
+            measured,
             centroids=centroids,
             previous=before if rules.trace else None,
             counts=total.counts,
             sums=total.sums,
             iterations=self.iterations + 1,
-            converged=not moved and (not rules.settle_assignments or self._repeats(total)),
-            seconds=self.seconds + seconds,
-            cpu_seconds=self.cpu_seconds + total.cpu_seconds,
+            converged=converged,
             history=(*self.history, self._record(total, shift if moved else 0.0)) if rules.trace else (),
+            relocations=self.relocations + (counts > total.counts) if n_takeovers else self.relocations,
         )
 
+    def _first_changes(self, total: Tally) -> int:
+        initial = self.rules.initial_cluster
+        return int(total.counts.sum() - (0 if initial == NO_CLUSTER else total.counts[initial]))
+
     def _repeats(self, total: Tally) -> bool:
+        if self.counts is None:
+            return not self._first_changes(total)
         return np.array_equal(total.counts, self.counts) and np.array_equal(total.sums, self.sums)
 
     def _record(self, total: Tally, shift: float) -> PassRecord:
-        n_changed = int(total.counts.sum()) if self.previous is None else total.n_changed
+        n_changed = self._first_changes(total) if self.previous is None else total.n_changed
         n_empty = int(np.count_nonzero(total.counts == 0))
         return PassRecord(self.iterations + 1, n_changed, n_empty, total.cost, shift, shift > 0)
 
@@ -139,44 +185,88 @@ def cluster_means(counts: np.ndarray, sums: np.ndarray, fallback: np.ndarray) ->
     return means
 
 
-def tally(points: np.ndarray, centroids: np.ndarray, previous: np.ndarray | None, with_costs: bool) -> Tally:
-    """Assign a matrix of points and reduce it to one row per cluster."""
+def tally(
+    points: np.ndarray,
+    centroids: np.ndarray,
+    previous: np.ndarray | None,
+    with_costs: bool,
+    with_scatter: bool = False,
+    spares: int = 0,
+    ids: Sequence[int] = (),
+) -> Tally:
+    """Assign a matrix of points and reduce it to one row per cluster. Without `ids`, rows rank by position."""
     started = time.process_time()
     k = len(centroids)
     labels = nearest(points, centroids)
     counts, sums = cluster_sums(points, labels, k)
-    costs = np.bincount(labels, sq_distances(points, centroids[labels]), k) if with_costs else np.zeros(k)
+    distances = sq_distances(points, centroids[labels]) if with_costs or spares else None
+    costs = np.bincount(labels, distances, k) if with_costs else np.zeros(k)
     n_changed = 0 if previous is None else int(np.count_nonzero(labels != nearest(points, previous)))
-    return Tally(counts, sums, costs, n_changed, time.process_time() - started)
+    scatter = float(sq_distances(points, sums.sum(axis=0) / len(points)).sum()) if with_scatter else None
+    outliers = None
+    if spares:
+        ids = ids if len(ids) else np.arange(len(points))
+        outliers = set_aside(spares, np.zeros_like(sums), distances, ids, labels, points)
+    return Tally(counts, sums, costs, n_changed, time.process_time() - started, scatter, outliers)
+
 
+def tally_block(block: Block, arguments: tuple) -> Tally:
+    return tally(block.points, *arguments, ids=block.ids)
 
-def _tally_block(block: Block, arguments: tuple) -> Tally:
-    return tally(block.points, *arguments)
+
+def _scatter_between(counts: np.ndarray, sums: np.ndarray) -> float:
+    """What the distances between the means of some groups add to the scatter within them (Chan et al., 1979)."""
+    counts, sums = counts[counts > 0], sums[counts > 0]
+    return float(counts @ sq_distances(sums / counts[:, None], sums.sum(axis=0) / counts.sum()))
 
 
 def add_tallies(left: tuple, right: tuple) -> tuple:
-    return tuple(a + b for a, b in zip(left, right))
+    left, right, scatter = Tally(*left), Tally(*right), None
+    if left.scatter is not None:
+        counts, sums = (np.array([a.sum(axis=0), b.sum(axis=0)]) for a, b in zip(left[:2], right[:2]))
+        scatter = left.scatter + right.scatter + _scatter_between(counts, sums)
+    outliers = left.outliers and merge_outliers(left.outliers, right.outliers)
+    return *(a + b for a, b in zip(left[:-2], right[:-2])), scatter, outliers
+
+
+def _cell_totals(rows: DataFrame, shape: tuple[int, int], *totals: Column) -> np.ndarray:
+    """Aggregates of the coordinates' `value`, each as a matrix by cluster (`now`) and dimension."""
+    cells = by_dimension(rows, "features", "value").groupBy("now", "dim").agg(*totals).toArrow()
+    grids = np.zeros((len(totals), *shape))
+    grids[:, cells["now"].to_numpy(), cells["dim"].to_numpy() - 1] = [total.to_numpy() for total in cells.columns[2:]]
+    return grids
+
+
+def _outliers_of(rows: DataFrame, shape: tuple[int, int], spares: int) -> tuple:
+    """`set_aside` for a table of assigned points."""
+    farthest = rows.orderBy(F.desc("cost"), "point_id").limit(spares)
+    (other_sums,) = _cell_totals(rows.exceptAll(farthest), shape, F.sum("value"))
+    kept = farthest.toArrow().sort_by([("cost", "descending"), ("point_id", "ascending")])
+    columns = (kept[name].to_numpy() for name in ("cost", "point_id", "now"))
+    return spares, other_sums, *columns, to_matrix(kept["features"])
 
 
 def _tally_in_parts(points: DataFrame, arguments: tuple) -> Tally:
     """`tally` for centroids that cannot be broadcast at once. Its elapsed time stands for its work."""
-    (centroids, previous, _), started = arguments, time.perf_counter()
+    (centroids, previous, _, with_scatter, spares), started = arguments, time.perf_counter()
     with Scratch() as scratch:
-        rows = assign_nearest(points, Centroids.numbered(centroids), ["features"], scratch=scratch)
+        rows = assign_nearest(points, Centroids.numbered(centroids), points.columns, scratch=scratch)
         rows = rows.select("*", F.col("cluster_id").alias("now"), F.col("sq_distance").alias("cost"))
         if previous is not None:
-            rows = assign_nearest(rows, Centroids.numbered(previous), ["features", "now", "cost"], scratch=scratch)
-        totals = F.count("*"), F.sum("value"), F.sum("cost"), F.count_if(F.col("cluster_id") != F.col("now"))
-        cells = by_dimension(rows, "features", "value").groupBy("now", "dim").agg(*totals).toArrow()
-    grids = np.zeros((len(totals), *centroids.shape))
-    grids[:, cells["now"].to_numpy(), cells["dim"].to_numpy() - 1] = [total.to_numpy() for total in cells.columns[2:]]
-    counts, _, costs, changed = grids[:, :, 0]
-    return Tally(counts.astype(np.int64), grids[1], costs, int(changed.sum()), time.perf_counter() - started)
+            rows = assign_nearest(rows, Centroids.numbered(previous), [*points.columns, "now", "cost"], scratch=scratch)
+        rows = scratch.write(rows) if spares else rows
+        n_changed = F.count_if(F.col("cluster_id") != F.col("now"))
+        totals = F.count("*"), F.sum("value"), F.sum("cost"), n_changed, F.count("*") * F.var_pop("value")
+        counts, sums, costs, changed, within = _cell_totals(rows, centroids.shape, *totals)
+        outliers = _outliers_of(rows, centroids.shape, spares) if spares else None
+    counts, n_changed = counts[:, 0].astype(np.int64), int(changed[:, 0].sum())
+    scatter = within.sum() + _scatter_between(counts, sums) if with_scatter else None
+    return Tally(counts, sums, costs[:, 0], n_changed, time.perf_counter() - started, scatter, outliers)
 
 
 def _tally_all(blocks: PointBlocks, requests: Sequence[Request]) -> list[Tally]:
     shapes = [request.payload[0].shape for request in requests]
-    totals = blocks.answer(requests, shapes, _tally_block, add_tallies, _tally_in_parts)
+    totals = blocks.answer(requests, shapes, tally_block, add_tallies, _tally_in_parts)
     return [
         Tally(*total) if total else Tally(np.zeros(k, np.int64), np.zeros((k, dimensions)), np.zeros(k), 0, 0.0)
         for total, (k, dimensions) in zip(totals, shapes)
@@ -209,9 +299,8 @@ def evaluate(
 ) -> list[Tally]:
     """Sizes, sums and costs of the clusters of every set, in double precision and one scan."""
     groups = groups or [None] * len(centroid_sets)
-    requests = [
-        Request(group, (vectors.astype(np.float64), None, True)) for group, vectors in zip(groups, centroid_sets)
-    ]
+    measuring = (Fit(vectors, Rules(trace=True)).next_pass() for vectors in centroid_sets)
+    requests = list(map(Request, groups, measuring))
     return _tally_all(blocks, requests) if requests else []
 
 

@@ -7,7 +7,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centroidal.session import temporary_settings
 from centroidal.sources.paths import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -76,15 +75,6 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int,
     return joined.drop("_is_candidate")
 
 
-def cached_in_place(rows: DataFrame) -> DataFrame:
-    """Cache repartitioned rows so that later joins on their keys leave them where they are.
-
-    A cache that is planned adaptively forgets its partitioning, and would be shuffled again by every join.
-    """
-    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return rows.persist()
-
-
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter reads them instead of computing them again.
 

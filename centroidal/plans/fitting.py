@@ -6,6 +6,7 @@ by id, and the fit ends after a pass that moves no coordinate by more than 1e-12
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +18,17 @@ from centroidal.operators.evaluation import cluster_extents
 from centroidal.operators.feed import score_events
 from centroidal.operators.incremental import minibatch_fit, sample_fit
 from centroidal.operators.kmeans import VARIANTS, KMeansModel, Variant, choose_k, fit_models, kmeans, refine
-from centroidal.operators.library_fit import mllib_centroids
+from centroidal.operators.library_fit import mllib_centroids, relocating_fit
 from centroidal.operators.lloyd import DOUBLE_PRECISION, MAX_PASSES, UNTIL_ASSIGNMENTS_SETTLE, Rules
 from centroidal.operators.matching import agreement
+from centroidal.operators.partitioned import LARGE_TILE_CELLS, assign_partitioned, first_points, fit_partitioned
 from centroidal.operators.points import usable_points, with_features
+from centroidal.operators.relational import broadcast_if_small
 from centroidal.operators.resumable import continue_fit
 from centroidal.operators.seeding import SEED
-from centroidal.plans.inputs import load_centroids, points_to_fit, stored_points
+from centroidal.operators.tiles import PointTiles
+from centroidal.operators.tracked import TrackedFit
+from centroidal.plans.inputs import centroid_set, load_centroids, points_to_fit, stored_points
 from centroidal.session import local_frame
 from centroidal.sources.paths import output_folder
 from centroidal.sources.store import accepted, output_table, write_with_quarantine
@@ -99,12 +104,84 @@ def kmeans_plusplus(
     max_passes: int = MAX_PASSES,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit `points` from a k-means++ start and store the model."""
-    model = _fit(spark, data_dir, k, max_passes, Variant("plusplus", seed=seed))
+    """Fit `points` from a k-means++ start, by the rules of `kmeans_relocate_empty`, and store the model."""
+    model = _fit(spark, data_dir, k, max_passes, replace(VARIANTS["plusplus"], seed=seed))
     model.save(output_table(spark, output_dir, "plusplus_model"))
     return model.clusters(spark)
 
 
+def kmeans_relocate_empty(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    set_name: str = "candidate",
+    plusplus: bool = False,
+    k: int | None = None,
+    max_passes: int = MAX_PASSES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fit `points`, moving empty clusters to the farthest points and stopping at a tolerance scaled to the data.
+
+    The start is a stored centroid set, or with `plusplus` k well-spread points. The fit ends when the assignments
+    repeat, or the squared moves add up to at most 1e-4 of the points' mean variance. The model is stored.
+    """
+    with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
+        model = relocating_fit(blocks, k if plusplus else load_centroids(spark, data_dir, set_name), max_passes, seed)
+    model.save(output_table(spark, output_dir, "relocated_model"))
+    rows = by_dimension(model.clusters(spark, n_relocations=np.int32(model.relocations)), "centroid", "coord")
+    return rows.select("cluster_id", "dim", "coord", "n_points", "n_relocations", "iterations")
+
+
+def kmeans_tracked_assignments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int | None = None,
+    max_passes: int = MAX_PASSES,
+    initial_cluster: int = 0,
+    seed: int | None = None,
+) -> DataFrame:
+    """Fit `points` keeping each point's cluster, to show who keeps switching and how many distances are skipped.
+
+    Points begin in `initial_cluster`, or in none for -1. With a `seed`, the clusters start at random points. The
+    fit ends after a pass that switches no point and moves no coordinate by over 1e-6. The final centroids go to the
+    table `tracked_centroids`, and each pass's switches and share of skipped distances to `tracked_passes`.
+    """
+    folder, points = output_folder(spark, output_dir), stored_points(spark, data_dir)
+    with PointTiles(points) as tiles:
+        ordered = points.orderBy("point_id" if seed is None else F.xxhash64("point_id", F.lit(seed)))
+        start = to_matrix(ordered.select("features").limit(choose_k(tiles, k)).toArrow()["features"])
+        with TrackedFit(tiles, start, initial_cluster, max_passes) as fit:
+            fit.converge()
+            centroids = Centroids.numbered(fit.centroids).to_arrow()
+            output_table(spark, folder, "tracked_centroids").write_small(centroids, replace=True)
+            output_table(spark, folder, "tracked_passes").replace(fit.passes())
+            return output_table(spark, folder, "tracked_assignments").replace(fit.assignments())
+
+
+def kmeans_partitioned(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    set_name: str = "codebook",
+    k: int | None = None,
+    max_passes: int = 5,
+    with_assignments: bool = False,
+) -> DataFrame:
+    """Train a codebook on `points` with its centroids kept as a table, so that it may outgrow any one machine.
+
+    The start is a stored set, or the first `k` points if k is given. The model goes to the table
+    `partitioned_model` and, `with_assignments`, every point's cluster to `partitioned_assignments`.
+    """
+    folder, points = output_folder(spark, output_dir), stored_points(spark, data_dir)
+    with PointTiles(points, LARGE_TILE_CELLS) as tiles:
+        start = first_points(points, choose_k(tiles, k)) if k else centroid_set(spark, data_dir, set_name)
+        model = output_table(spark, folder, "partitioned_model").replace(fit_partitioned(tiles, start, max_passes))
+        if with_assignments:
+            output_table(spark, folder, "partitioned_assignments").replace(assign_partitioned(tiles, model))
+    return by_dimension(model, "centroid", "coord").select("cluster_id", "dim", "coord", "n_points", "iterations")
+
+
 def kmeans_mllib(
     spark: SparkSession,
     data_dir: str,
@@ -209,7 +286,7 @@ def kmeans_embeddings(spark: SparkSession, data_dir: str, k: int | None = None)
     sizes = model.clusters(spark).select("cluster_id", F.col("n_points").alias("cluster_size"), "iterations")
     return (
         model.assign(usable_points(points, VECTOR_DIMENSIONS))
-        .join(F.broadcast(sizes), "cluster_id")
+        .join(broadcast_if_small(sizes, row_bytes=32, rows=model.k), "cluster_id")
         .select(F.col("point_id").alias("vec_id"), "cluster_id", "cluster_size", "iterations")
     )
 

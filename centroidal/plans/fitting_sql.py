@@ -91,6 +91,66 @@ _CANDIDATES = f"SELECT 0 AS model, cluster_id, centroid AS c FROM {centroid_set(
 
 KMEANS_WARM_START = f"{lloyd(_POINTS, _CANDIDATES)} SELECT * EXCLUDE (model) FROM coordinates"
 
+_CODEBOOK = f"SELECT 0 AS model, cluster_id, centroid AS c FROM {centroid_set('codebook')}"
+
+KMEANS_PARTITIONED = f"{lloyd(_POINTS, _CODEBOOK, passes=5)} SELECT * EXCLUDE (model) FROM coordinates"
+
+
+def _relocating_pass(number: int) -> str:
+    return f"""
+    assigned_{number} AS MATERIALIZED ({_assignment(f"centroids_{number - 1}")}),
+    takeovers_{number} AS MATERIALIZED (
+        SELECT id, taker
+        FROM (SELECT id, row_number() OVER (ORDER BY sq_distance DESC, id) AS place FROM assigned_{number})
+        JOIN (SELECT cluster_id AS taker, row_number() OVER (ORDER BY cluster_id) AS place
+              FROM centroids_{number - 1} ANTI JOIN assigned_{number} USING (cluster_id)) USING (place)),
+    centroids_{number} AS MATERIALIZED (
+        SELECT model, cluster_id, coalesce(mean, old.c) AS c,
+               old.n_relocations + (cluster_id IN (SELECT taker FROM takeovers_{number}))::INT AS n_relocations,
+               list_distance(coalesce(mean, old.c), old.c) ** 2 AS sq_move,
+               NOT EXISTS (FROM assigned_{number} ANTI JOIN assigned_{number - 1} USING (id, cluster_id)) AS repeats
+        FROM centroids_{number - 1} AS old LEFT JOIN (
+            SELECT cluster_id, list(x ORDER BY dim) AS mean
+            FROM (SELECT cluster_id, dim, avg(x) AS x
+                  FROM (SELECT coalesce(taker, cluster_id) AS cluster_id, generate_subscripts(v, 1) AS dim,
+                               unnest(v) AS x
+                        FROM assigned_{number} LEFT JOIN takeovers_{number} USING (id))
+                  GROUP BY ALL)
+            GROUP BY ALL
+        ) USING (cluster_id)),"""
+
+
+_RELOCATING_TRAIL = " UNION ALL ".join(f"SELECT {n} AS iterations, * FROM centroids_{n}" for n in range(1, 21))
+
+KMEANS_RELOCATE_EMPTY = f"""
+WITH members AS MATERIALIZED ({_POINTS}),
+centroids_0 AS MATERIALIZED (SELECT *, 0 AS n_relocations FROM ({_CANDIDATES})),
+assigned_0 AS (SELECT id, NULL::BIGINT AS cluster_id FROM members),
+{"".join(map(_relocating_pass, range(1, 21)))}
+trail AS MATERIALIZED ({_RELOCATING_TRAIL}),
+variances AS (
+    SELECT var_pop(x) AS variance FROM (SELECT generate_subscripts(v, 1) AS dim, unnest(v) AS x FROM members)
+    GROUP BY dim),
+stops AS (
+    SELECT iterations FROM trail GROUP BY iterations
+    HAVING bool_or(repeats) OR sum(sq_move) <= 1e-4 * (SELECT avg(variance) FROM variances) OR iterations = 20),
+last AS MATERIALIZED (FROM trail WHERE iterations = (SELECT min(iterations) FROM stops)),
+sizes AS (SELECT cluster_id, count(*) AS n FROM ({_assignment("last")}) GROUP BY cluster_id)
+SELECT cluster_id, generate_subscripts(c, 1)::INT AS dim, unnest(c) AS coord, coalesce(n, 0) AS n_points,
+       n_relocations, iterations
+FROM last LEFT JOIN sizes USING (cluster_id)"""
+
+# The columns of `kmeans_tracked_assignments` that do not depend on which distances are skipped.
+POINT_SWITCHES = f"""{lloyd(_POINTS)}, switches AS MATERIALIZED (
+    SELECT *, cluster_id <> lag(cluster_id, 1, 0) OVER (PARTITION BY id ORDER BY iteration) AS switched
+    FROM ({_ALL_ASSIGNMENTS})),
+calm AS (
+    SELECT iteration FROM trail GROUP BY iteration HAVING max(shift) <= 1e-6
+    EXCEPT SELECT iteration FROM switches WHERE switched)
+SELECT id AS point_id, arg_max(cluster_id, iteration) AS cluster_id, (count(*) FILTER (switched))::INT AS n_switches,
+       max(iteration) FILTER (switched) AS last_switch, max(iteration) AS iterations
+FROM switches WHERE iteration <= (SELECT coalesce(min(iteration), 20) FROM calm) GROUP BY id"""
+
 KMEANS_RESUME = f"""{lloyd(_POINTS)}
 SELECT iteration, cluster_id, generate_subscripts(c, 1)::INT AS dim, unnest(c) AS coord,
        CASE WHEN iteration <= 3 THEN 1 ELSE 2 END AS attempt

@@ -86,9 +86,11 @@ class _ScratchFolder(SharedPath):
         self._files.deleteOnExit(self._path)
 
     def fill(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        path = self._child("rows").toString()
-        rows.write.parquet(path, partitionBy=list(partition_by))
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(self._child("rows").toString(), partitionBy=list(partition_by))
+        return self.scan(rows)
+
+    def scan(self, like: DataFrame, **options: bool) -> DataFrame:
+        return like.sparkSession.read.schema(like.schema).options(**options).parquet(self._child("rows").toString())
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
@@ -139,6 +141,10 @@ class Scratch:
         self._folders[table] = folder
         return table
 
+    def surviving(self, table: DataFrame) -> DataFrame:
+        """A table without any of its files that have vanished, for a reader that can make up for them."""
+        return self._folders[table].scan(table, ignoreMissingFiles=True) if table in self._folders else table
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables early, once nothing will read them again. Those written elsewhere are left alone."""
         for table in tables:

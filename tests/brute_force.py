@@ -40,6 +40,39 @@ def lloyd(points, start, max_passes: int = 20, precision=np.float64) -> tuple[np
     return centroids, max_passes
 
 
+def relocating_lloyd(points, start, max_passes: int = 20) -> tuple[np.ndarray, list[int], int]:
+    """Final centroids, the points that each took over, and the number of passes. The points are in id order."""
+    points, centroids = np.asarray(points, dtype=float), np.array(start, dtype=float)
+    relocations, previous = [0] * len(centroids), None
+    for iteration in range(1, max_passes + 1):
+        distances = all_sq_distances(points, centroids)
+        assigned, before = distances.argmin(axis=1), centroids.copy()
+        labels, farthest = assigned.copy(), iter(np.argsort(-distances.min(axis=1), kind="stable"))
+        for cluster in sorted(set(range(len(centroids))) - set(assigned)):
+            labels[next(farthest)] = cluster
+            relocations[cluster] += 1
+        for cluster in set(labels):
+            centroids[cluster] = points[labels == cluster].mean(axis=0)
+        if np.array_equal(assigned, previous) or ((centroids - before) ** 2).sum() <= 1e-4 * points.var(axis=0).mean():
+            break
+        previous = assigned
+    return centroids, relocations, iteration
+
+
+def label_trail(points, start, initial_cluster: int, max_passes: int = 20) -> tuple[np.ndarray, np.ndarray]:
+    """Every point's label before the first pass and after each, a row per pass, and the final centroids."""
+    points, centroids = np.asarray(points, dtype=float), np.array(start, dtype=float)
+    trail = [np.full(len(points), initial_cluster)]
+    for _ in range(max_passes):
+        trail.append(all_sq_distances(points, centroids).argmin(axis=1))
+        before = centroids.copy()
+        for cluster in set(trail[-1]):
+            centroids[cluster] = points[trail[-1] == cluster].mean(axis=0)
+        if np.array_equal(trail[-1], trail[-2]) and np.abs(centroids - before).max() <= 1e-6:
+            break
+    return np.array(trail), centroids
+
+
 def label_mean_cost(points, labels) -> float:
     points, labels = np.asarray(points, dtype=float), np.asarray(labels)
     return cost(points, [points[labels == label].mean(axis=0) for label in set(labels) - {None}])

@@ -22,6 +22,7 @@ from centroidal.plans import (
     results_sql,
     scoring_sql,
 )
+from centroidal.session import local_frame
 from centroidal.sources.tables import SCHEMAS
 from centroidal.streaming import final_results_sql
 
@@ -48,10 +49,20 @@ def write_table(data_dir: Path, name: str, rows: list[dict], part: int = 0) -> N
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{part:05d}.parquet")
 
 
+def points_frame(spark, vectors) -> DataFrame:
+    """Vectors as points whose ids are their positions."""
+    rows = [(index, [float(x) for x in vector]) for index, vector in enumerate(vectors)]
+    return local_frame(spark, rows, "point_id bigint, features array<double>")
+
+
 def table_rows(data_dir: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def parquet_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -18,12 +18,7 @@ from centroidal.session import local_frame
 from centroidal.sources.store import Table, quarantined
 from tests import brute_force
 from tests.odd_tables import DAMAGED_VECTORS
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
-
-
-def frame_of(spark, vectors):
-    rows = [(index, [float(x) for x in vector]) for index, vector in enumerate(vectors)]
-    return local_frame(spark, rows, "point_id bigint, features array<double>")
+from tests.support import assert_matches_sql, assert_same_rows, points_frame, rows_of
 
 
 def checked_cost(result, points) -> float:
@@ -36,20 +31,20 @@ def checked_cost(result, points) -> float:
 
 
 def test_small_fit_by_hand(spark):
-    model = kmeans(frame_of(spark, [[0], [1], [10], [11]]), 1, k=2, variant=Variant(rules=Rules(trace=True)))
+    model = kmeans(points_frame(spark, [[0], [1], [10], [11]]), 1, k=2, variant=Variant(rules=Rules(trace=True)))
     assert model.centroids.vectors.tolist() == [[0.5], [10.5]]
     assert (model.sizes.tolist(), model.cost) == ([2, 2], 1.0)
     assert [(record.n_changed, record.moved) for record in model.history] == [(4, True), (1, True), (0, False)]
 
 
 def test_cluster_that_starts_on_its_twin_is_empty_at_first_and_wins_points_later(spark):
-    model = kmeans(frame_of(spark, [[1], [1], [9], [9]]), 1, k=2, variant=Variant(rules=Rules(trace=True)))
+    model = kmeans(points_frame(spark, [[1], [1], [9], [9]]), 1, k=2, variant=Variant(rules=Rules(trace=True)))
     assert [record.n_empty for record in model.history] == [1, 0, 0]
     assert model.centroids.vectors.tolist() == [[9.0], [1.0]]
 
 
 def test_edge_values_of_k_and_the_pass_limit(spark):
-    points = frame_of(spark, [[0], [2], [4], [6], [8], [math.nan], [1, 2]])
+    points = points_frame(spark, [[0], [2], [4], [6], [8], [math.nan], [1, 2]])
     assert kmeans(points, 1, k=1).centroids.vectors.tolist() == [[4.0]]
     unlabelled = kmeans(points, 1, k=0)
     assert (unlabelled.k, unlabelled.iterations, unlabelled.cost) == (5, 1, 0.0)
@@ -120,7 +115,7 @@ def test_plusplus_start_is_well_spread(spark, any_data):
 
 
 def test_plusplus_start_finds_rare_vectors_among_copies_and_repeats_only_if_it_must(spark):
-    points = frame_of(spark, [[0]] * 500 + [[1e6]] * 500 + [[1e3]] * 200 + [[1], [1e-3]])
+    points = points_frame(spark, [[0]] * 500 + [[1e6]] * 500 + [[1e3]] * 200 + [[1], [1e-3]])
     start = Variant("plusplus").limited_to(0)
     assert sorted(kmeans(points, 1, 5, start).centroids.vectors[:, 0]) == [0, 1e-3, 1, 1e3, 1e6]
     more = kmeans(points, 1, 8, start)

@@ -23,6 +23,7 @@ NEED_K_POINTS = {
     "kmeans_plusplus",
     "kmeans_random_restarts",
     "kmeans_resume",
+    "kmeans_tracked_assignments",
     "parallel_sweep_job",
     "variant_agreement",
 }
