@@ -2,15 +2,17 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centroidal.operators.assign import assign_nearest, first_copies
+from centroidal.operators.assign import assign_nearest
 from centroidal.operators.centroids import Centroids
-from centroidal.operators.merged_table import MergedTable, newest_per
 from centroidal.operators.points import with_defects
 from centroidal.operators.relational import latest_per_key
+from centroidal.sources.buckets import MIN_BUCKETS, Buckets
+from centroidal.sources.paths import Scratch
 
 # Of several events for one point the newest counts; a null time is the oldest.
 EVENT_ORDER = ("event_time", "event_id")
@@ -21,17 +23,25 @@ def newest_events(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ["point_id"], EVENT_ORDER)
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Each event of a table or stream once.
+def distinct_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a table or stream.
 
-    On a stream Spark shuffles all copies to the task that holds the event's state. They are thinned out
-    batch by batch first, so that an event that is repeated endlessly cannot flood that task.
+    On a stream Spark shuffles all copies to the task that holds the key's state. They are thinned out
+    batch by batch first, so that a row that is repeated endlessly cannot flood that task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (first_copies(batch, "event_id") for batch in batches)
+        for batch in filter(len, batches):
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(list(keys))
+
 
-    return (events.mapInArrow(thin_out, events.schema) if events.isStreaming else events).dropDuplicates(["event_id"])
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event of a table or stream once."""
+    return distinct_rows(events, ["event_id"])
 
 
 def assign_distinct_events(events: DataFrame, centroids: Centroids, keep: Sequence[str]) -> DataFrame:
@@ -62,13 +72,13 @@ def merge_points(points: DataFrame, events: DataFrame) -> DataFrame:
     return kept.withColumn("outcome", F.lit("kept")).unionByName(changed)
 
 
-def assignment_table(spark: SparkSession, path: str) -> MergedTable:
-    """A table with every point's current assignment, to which an update writes only the points that change."""
+def assignment_table(spark: SparkSession, path: str, n_buckets: int = MIN_BUCKETS) -> Buckets:
+    """The versions of every point's assignment, bucketed by point. `current_assignments` reads it."""
     schema = (
         "point_id bigint, event_time timestamp, event_id bigint, cluster_id bigint, sq_distance double, "
         "stored_cluster_id bigint"
     )
-    return MergedTable(spark, path, schema, newest_per("point_id"), sorted_by=["point_id"])
+    return Buckets(spark, path, schema, ["point_id"], n_buckets)
 
 
 def as_stored_assignments(assigned: DataFrame) -> DataFrame:
@@ -83,12 +93,20 @@ def as_stored_assignments(assigned: DataFrame) -> DataFrame:
     )
 
 
-def merge_assignments(assignments: DataFrame, scored_events: DataFrame) -> DataFrame:
+def current_assignments(versions: DataFrame) -> DataFrame:
     """One row per point, from its newest event; `stored_cluster_id` keeps its cluster before any event."""
     newest = F.max(F.struct(*EVENT_ORDER, "cluster_id", "sq_distance")).alias("newest")
     return (
-        assignments.unionByName(scored_events, allowMissingColumns=True)
-        .groupBy("point_id")
+        versions.groupBy("point_id")
         .agg(newest, F.max("stored_cluster_id").alias("stored_cluster_id"))
         .select("point_id", "newest.*", "stored_cluster_id")
     )
+
+
+def merge_assignments(table: Buckets, scored_events: DataFrame) -> None:
+    """Append the events that are newer than all that the table has of their point."""
+    with Scratch() as scratch:
+        events, version = scratch.write(scored_events), ["point_id", "event_id"]
+        known = scratch.write(table.matching(events))
+        merged = current_assignments(known.unionByName(events, allowMissingColumns=True))
+        table.append(merged.where(F.col("event_id").isNotNull()).join(known.select(*version), version, "left_anti"))

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from centroidal.operators.merged_table import MergedTable, newest_group_per
-from centroidal.operators.relational import latest_per_key, lookup_join, ordered_slices
+from centroidal.operators.relational import broadcast_if_small, latest_per_key, lookup_join, ordered_slices
 from centroidal.operators.run_records import RUN_ORDER, distinct_runs
-from centroidal.sources.store import Table
+from centroidal.sources.buckets import MIN_BUCKETS, Buckets
 
 SWEEP_OWNER = ("host", "algorithm_version")
 
@@ -37,22 +36,24 @@ def with_earlier_times(runs: DataFrame, series: Sequence[str]) -> DataFrame:
         "best_before": F.least(F.min("wall_seconds").over(within.rowsBetween(Window.unboundedPreceding, -1)), "best"),
     }
     # Only a series that crosses a cut inherits anything, so there is at most one such row per slice.
-    joined = lookup_join(sliced, F.broadcast(inherited), [*series, "_slice"])
+    n_slices = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = lookup_join(sliced, broadcast_if_small(inherited, row_bytes=1024, rows=n_slices), [*series, "_slice"])
     return joined.withColumns(earlier).drop("_slice", "_position", "last", "best")
 
 
-def load_sweeps(folder: str, runs: DataFrame) -> DataFrame:
-    """Merge runs into the table `current` of a folder, and return the runs of each host's current sweep per version.
+def load_sweeps(folder: str, runs: DataFrame, n_buckets: int = MIN_BUCKETS) -> DataFrame:
+    """Add runs to the results in a folder, and return the runs of each host's current sweep per version.
 
-    The current sweep is that of the latest run. A load writes only the hosts and versions that it touches.
-    Every run is also kept in the table `all`: a late run can make its sweep current again, and the outcome
-    must not depend on the order of the loads. Loading runs a second time changes nothing.
+    The table `runs` keeps every run, as a late one can make its sweep current again, and `sweeps` names the latest
+    run of each host and version, whose sweep is the current one. Both are bucketed by host and version, so a load
+    reads and writes only its own buckets. Loading runs a second time adds nothing.
     """
-    history = Table(runs.sparkSession, f"{folder}/all")
-    current = MergedTable(runs.sparkSession, f"{folder}/current", runs.schema, newest_group_per(*SWEEP_OWNER))
-    earlier = lookup_join(history.read(runs.schema), runs.select(*SWEEP_OWNER).distinct(), SWEEP_OWNER, "left_semi")
-    added = distinct_runs(runs).join(earlier.select("run_id"), "run_id", "left_anti").select(*runs.columns)
-    known = history.append(added).unionByName(earlier)
-    latest = latest_per_key(known.select(*SWEEP_OWNER, *RUN_ORDER, "sweep_id"), SWEEP_OWNER, RUN_ORDER)
-    current.write(lookup_join(known, latest, [*SWEEP_OWNER, "sweep_id"], "left_semi"))
-    return current.read()
+    marks = runs.select(*SWEEP_OWNER, *RUN_ORDER, "sweep_id")
+    stored = Buckets(runs.sparkSession, f"{folder}/runs", runs.schema, SWEEP_OWNER, n_buckets)
+    sweeps = Buckets(runs.sparkSession, f"{folder}/sweeps", marks.schema, SWEEP_OWNER, n_buckets)
+    stored.append(distinct_runs(runs).join(stored.matching(runs).select("run_id"), "run_id", "left_anti"))
+    known = sweeps.matching(runs)
+    latest = latest_per_key(marks.unionByName(known), SWEEP_OWNER, RUN_ORDER)
+    sweeps.append(latest.join(known.select("run_id"), "run_id", "left_anti"))
+    current = latest_per_key(sweeps.read(), SWEEP_OWNER, RUN_ORDER)
+    return distinct_runs(lookup_join(stored.read(), current, [*SWEEP_OWNER, "sweep_id"], "left_semi"))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import is_finite
 from centroidal.functions.text import or_not_available
-from centroidal.operators.relational import lookup_join
+from centroidal.operators.relational import computed_once
 from centroidal.sources import power_log
 from centroidal.sources.power_log import POWER_PREFIXES, Reading
 
-_LINE_KEY = ("run_id", "line_no")
+LINE_KEY = ("run_id", "line_no")
 
 
 def _per_log(lines: DataFrame, readings: Mapping[str, Reading]) -> GroupedData:
@@ -34,7 +34,8 @@ def _values(*kinds: str) -> Column:
     return F.when(F.col("kind").isin(*kinds), F.col("value"))
 
 
-def _power_totals() -> list[Column]:
+def power_totals() -> list[Column]:
+    """Aggregates: per `kind`, the number of samples (`n_cpu`, …) and the sum of their `value` (`sum_cpu`, …)."""
     counts = [F.count(_values(kind)).alias(f"n_{kind}") for kind in POWER_PREFIXES]
     return counts + [F.sum(_values(kind)).alias(f"sum_{kind}") for kind in POWER_PREFIXES]
 
@@ -53,12 +54,19 @@ def power_samples(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     earlier = F.filter(F.slice("texts", 1, position), lambda text: is_finite(power_log.in_watts(text)))
     sample_no = F.when(position == 0, 1).otherwise(F.size(earlier) + 1).alias("sample_no")
     samples = power_log.extract(lines, power_log.power()).where(F.col("value").isNotNull())
-    return samples.select(*_LINE_KEY, "kind", sample_no, *keep, F.col("value").alias("watts")).distinct()
+    return samples.select(*LINE_KEY, "kind", sample_no, *keep, F.col("value").alias("watts")).distinct()
 
 
-def power_totals(lines: DataFrame) -> DataFrame:
-    """Per log and kind, the number of samples (`n_cpu`, …) and the sum of their watts (`sum_cpu`, …)."""
-    return _per_log(lines, power_log.power()).agg(*_power_totals())
+def with_power_samples(lines: DataFrame) -> DataFrame:
+    """Add `samples`: the `kind` and the `value` in watts of each power sample in a line; null for most without."""
+
+    def samples(kind: str, reading: Reading) -> Column:
+        values = F.filter(F.transform(reading.texts, lambda text: reading.value(text)), is_finite)
+        return F.transform(values, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value")))
+
+    readings = power_log.power()
+    found = F.concat(*(samples(kind, reading) for kind, reading in readings.items()))
+    return computed_once(lines, samples=F.when(readings["cpu"].clue, found))
 
 
 def mean_watts() -> list[Column]:
@@ -72,7 +80,7 @@ def mean_watts() -> list[Column]:
 
 def mean_power(lines: DataFrame, first_match: bool = False) -> DataFrame:
     """Per log: mean `cpu_w`, `gpu_w` and `package_w`, and whether any sample was `captured`."""
-    totals = _per_log(lines, power_log.first_match_power() if first_match else power_log.power()).agg(*_power_totals())
+    totals = _per_log(lines, power_log.first_match_power() if first_match else power_log.power()).agg(*power_totals())
     captured = F.greatest(*(f"n_{kind}" for kind in POWER_PREFIXES)) > 0
     return totals.select("run_id", *mean_watts(), captured.alias("captured"))
 
@@ -99,7 +107,7 @@ def temperatures(lines: DataFrame) -> DataFrame:
 def log_readings(lines: DataFrame) -> DataFrame:
     """Per log, in one scan, all that a run record takes from it: mean watts, `ipc` and `thermals`."""
     readings = power_log.power() | power_log.stated_ipc() | power_log.process_ipc() | power_log.temperature()
-    totals = _per_log(lines, readings).agg(*_power_totals(), _mean_ipc(), _last_temperature().alias("thermals"))
+    totals = _per_log(lines, readings).agg(*power_totals(), _mean_ipc(), _last_temperature().alias("thermals"))
     return totals.select("run_id", *mean_watts(), "ipc", "thermals")
 
 
@@ -110,7 +118,7 @@ def ipc_by_process(lines: DataFrame, processes: Sequence[str] = power_log.ALL_PR
     return (
         power_log.extract(lines, power_log.process_ipc(processes))
         .where(F.col("value").isNotNull())
-        .select(*_LINE_KEY, process.alias("process"), instructions.alias("instructions"), cycles.alias("cycles"))
+        .select(*LINE_KEY, process.alias("process"), instructions.alias("instructions"), cycles.alias("cycles"))
         .distinct()
         .groupBy("process")
         .agg(
@@ -137,12 +145,6 @@ def line_bitmaps(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_not_in(lines: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The lines whose bit is not set in `bitmaps`."""
-    joined = lookup_join(lines.withColumn("word", _word()), bitmaps, ["run_id", "word"])
-    return joined.where(F.zeroifnull("bits").bitwiseAND(_bit()) == 0).select(*lines.columns)
-
-
 def line_counts(lines: DataFrame) -> DataFrame:
     """Per log: `n_lines` distinct lines and `n_repeats` rows beyond those."""
     n_lines = F.sum(F.bit_count("bits"))

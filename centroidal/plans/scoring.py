@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators import evaluation
+from centroidal.operators.approximate import TARGET_RECALL, assign_approximately
 from centroidal.operators.assign import assign_to_stored, distances_to_all
-from centroidal.operators.feed import EVENT_ORDER, as_stored_assignments, assignment_table, merge_assignments
+from centroidal.operators.feed import (
+    EVENT_ORDER,
+    as_stored_assignments,
+    assignment_table,
+    current_assignments,
+    merge_assignments,
+)
 from centroidal.operators.lloyd import DOUBLE_PRECISION
 from centroidal.operators.points import usable_points
-from centroidal.operators.shortlist import assign_by_shortlist
 from centroidal.plans.inputs import centroid_set, centroid_sets, load_centroids, stored_points
+from centroidal.sources.buckets import bucket_count
 from centroidal.sources.paths import output_folder
 from centroidal.sources.store import output_table
-from centroidal.sources.tables import VECTOR_DIMENSIONS, read_table
+from centroidal.sources.tables import VECTOR_DIMENSIONS, read_table, table_bytes
 
 
 def _assigned(spark: SparkSession, data_dir: str, set_name: str, *keep: str) -> DataFrame:
@@ -45,10 +52,19 @@ def assign_codebook(spark: SparkSession, data_dir: str, set_name: str = "codeboo
     return _with_distance(_assigned(spark, data_dir, set_name, "point_id"))
 
 
-def assign_codebook_approx(spark: SparkSession, data_dir: str, set_name: str = "codebook") -> DataFrame:
-    """Assign every point to a large codebook by comparing it with a shortlist, then with what could be nearer."""
-    codebook = load_centroids(spark, data_dir, set_name)
-    return _with_distance(assign_by_shortlist(stored_points(spark, data_dir), codebook, ["point_id"]))
+def assign_codebook_approx(
+    spark: SparkSession,
+    data_dir: str,
+    set_name: str = "codebook",
+    recall: float = TARGET_RECALL,
+    probes: int | None = None,
+) -> DataFrame:
+    """Assign every point to a near entry of a large codebook, searching only the cells of it nearest to the point.
+
+    The search is tuned on a sample so that a share `recall` finds its nearest, unless `probes` fixes its width.
+    """
+    points, codebook = stored_points(spark, data_dir), load_centroids(spark, data_dir, set_name)
+    return _with_distance(assign_approximately(points, codebook, ["point_id"], recall, n_probes=probes))
 
 
 def centroid_distances(spark: SparkSession, data_dir: str, set_name: str = "serving") -> DataFrame:
@@ -103,26 +119,26 @@ def distance_quantiles(spark: SparkSession, data_dir: str, set_name: str = "serv
 
 
 def assignments_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, set_name: str = "serving"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    set_name: str = "serving",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Bring the table `current_assignments` up to date with `point_feed`, and list what that changes.
 
-    The first run fills the table from `points`; after that only changed points are written. A row is only
-    ever replaced by a newer event, so merging a feed again changes nothing.
+    The first run fills the table from `points`, in so many `buckets` of point ids; after that only changed points
+    are written. A row is only ever replaced by a newer event, so merging a feed again changes nothing.
     """
-    table = assignment_table(spark, f"{output_folder(spark, output_dir)}/current_assignments")
-    if not table.exists():
-        table.write(as_stored_assignments(_assigned(spark, data_dir, set_name, "point_id")))
+    buckets = buckets or bucket_count(table_bytes(spark, data_dir, "points"))
+    table = assignment_table(spark, f"{output_folder(spark, output_dir)}/current_assignments", buckets)
+    if not table.is_filled():
+        table.append(as_stored_assignments(_assigned(spark, data_dir, set_name, "point_id")))
     events = usable_points(read_table(spark, data_dir, "point_feed"), VECTOR_DIMENSIONS)
-    scored = assign_to_stored(
-        events, centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS, ["point_id", *EVENT_ORDER]
-    )
-    stored = table.read(matching=read_table(spark, data_dir, "point_feed").select("point_id").distinct())
-    version = ["point_id", "event_id"]
-    merged = merge_assignments(stored, scored).where(F.col("event_id").isNotNull())
-    table.write(merged.join(stored.select(*version), version, "left_anti"))
+    centroids = centroid_set(spark, data_dir, set_name)
+    merge_assignments(table, assign_to_stored(events, centroids, VECTOR_DIMENSIONS, ["point_id", *EVENT_ORDER]))
     old, new = F.col("stored_cluster_id"), F.col("cluster_id")
-    return table.read(where=F.col("event_id").isNotNull()).select(
+    return current_assignments(table.read().where(F.col("event_id").isNotNull())).select(
         "point_id",
         old.alias("old_cluster_id"),
         new.alias("new_cluster_id"),

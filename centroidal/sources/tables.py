@@ -62,6 +62,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(_table_path(data_dir, name))
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a table on disk; 0 if it does not exist."""
+    path = SharedPath(spark, _table_path(data_dir, name))
+    return path.size() if path.exists() else 0
+
+
 def spread(rows: DataFrame, task_bytes: int = TEXT_TASK_BYTES, scan: DataFrame | None = None) -> DataFrame:
     """Deal out rows before costly work if their Parquet scan would leave most cores idle.
 

@@ -3,5 +3,6 @@
 A call processes all files that have arrived since the last call with the same `output_dir`, then
 returns the result so far. A stopped job is simply called again. Results depend neither on arrival
 order nor on batch boundaries. Rows count however late they come, so no watermark discards any;
-operator state is kept in RocksDB, where it is not limited by executor memory.
+operator state is kept in RocksDB, where it is not limited by executor memory. A job that revises its rows
+appends the changed ones to plain Parquet under `results/load=<batch>`, and the latest row of a key counts.
 """

@@ -8,75 +8,51 @@ from pyspark.sql import functions as F
 from centroidal.functions.vectors import cluster_count
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.centroids import by_dimension
-from centroidal.operators.feed import EVENT_ORDER, assign_distinct_events, newest_events, score_events
-from centroidal.operators.merged_table import MergedTable, newest_per
+from centroidal.operators.feed import EVENT_ORDER, assign_distinct_events, distinct_rows, score_events
 from centroidal.operators.points import usable_points
 from centroidal.operators.relational import broadcast_if_small
 from centroidal.plans.inputs import load_centroids
-from centroidal.sources.paths import Scratch
 from centroidal.sources.point_csv import parse_headerless
 from centroidal.sources.store import Table, accepted, with_disposition
 from centroidal.sources.tables import TEXT_TASK_BYTES, VECTOR_DIMENSIONS, stream_table
-from centroidal.streaming.runner import append_batch, run_stream, stream_folder
-
-_TALLY_SCHEMA = (
-    "file_name string, label double, n_points bigint, n_rejected bigint, min_dimensions int, max_dimensions int"
-)
-_PROFILE_SCHEMA = "file_name string, n_points bigint, n_rejected bigint, min_dimensions int, max_dimensions int, k int"
-_POINT_SCHEMA = "point_id bigint, event_time timestamp, event_id bigint, features array<float>, cluster_id bigint"
-_MEANS_SCHEMA = (
-    "cluster_id bigint, dim int, n_points bigint, coord double, "
-    "sums array<struct<band: bigint, n: bigint, total: double>>"
-)
-_WINDOW_SCHEMA = "window_start timestamp, cluster_id bigint, dim int, n_events bigint, cost double, total double"
-
-
-def _add_tallies(tallies: DataFrame, *keys: str, extra: tuple = ()) -> DataFrame:
-    return tallies.groupBy(*keys).agg(
-        F.sum("n_points").alias("n_points"),
-        F.sum("n_rejected").alias("n_rejected"),
-        F.min("min_dimensions").alias("min_dimensions"),
-        F.max("max_dimensions").alias("max_dimensions"),
-        *extra,
-    )
+from centroidal.streaming.revisions import current_means
+from centroidal.streaming.runner import append_batch, append_stream, run_stream, stream_folder, upsert_stream
 
 
 def stream_point_file_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Ingest lines of point CSV files as they arrive, in any order, and keep each file's profile current.
 
-    Points and quarantined lines are appended to the table `lines`. Counts are kept per file and label,
-    so that a profile is brought up to date without reading the file's earlier points.
+    Lines are appended to the table `lines` as accepted points, quarantined, or skipped if they are headers or
+    empty. A second stream follows that table: it counts each label the first time that a file shows it.
     """
     folder = stream_folder(spark, output_dir, "point_file_ingest")
-    lines = Table(spark, f"{folder}/lines")
-    per_label = ("file_name", "label")
-    tallies = MergedTable(
-        spark, f"{folder}/tallies", _TALLY_SCHEMA, lambda rows: _add_tallies(rows, *per_label), sorted_by=per_label
-    )
-    profiles = MergedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, newest_per("file_name"))
-    is_data = (F.col("line_no") != 1) & (F.col("line") != "")
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = append_batch(
-            lines, with_disposition(parse_headerless(batch.where(is_data))), batch_id, ["disposition"]
-        )
-        seen = parsed.unionByName(batch.where(~is_data).select("file_name"), allowMissingColumns=True)
-        counted = seen.select(
-            *per_label,
-            F.col("label").isNotNull().cast("bigint").alias("n_points"),
-            F.col("reason").isNotNull().cast("bigint").alias("n_rejected"),
-            F.array_size("features").alias("min_dimensions"),
-            F.array_size("features").alias("max_dimensions"),
+    arrived = stream_table(spark, data_dir, "point_lines", files_per_batch, TEXT_TASK_BYTES)
+    disposition, is_skipped = F.col("disposition"), (F.col("line_no") == 1) | (F.col("line") == "")
+    judged = with_disposition(parse_headerless(arrived))
+    judged = judged.withColumn("disposition", F.when(is_skipped, "skipped").otherwise(disposition))
+    lines = append_stream(judged, f"{folder}/lines", partition_by="disposition")
+
+    dimensions = F.when(disposition == "accepted", F.size("features")).alias("dimensions")
+    new_labels = distinct_rows(accepted(lines).select("file_name", "label"), ["file_name", "label"])
+    profiles = (
+        lines.select("file_name", "disposition", dimensions)
+        .unionByName(new_labels, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count("dimensions").alias("n_points"),
+            F.count_if(disposition == "quarantined").alias("n_rejected"),
+            F.min("dimensions").alias("min_dimensions"),
+            F.max("dimensions").alias("max_dimensions"),
+            cluster_count(F.count("label")).alias("k"),
         )
-        tallies.write_batch(_add_tallies(counted, *per_label), batch_id)
-        touched = tallies.read(matching=batch.select("file_name").distinct())
-        k = cluster_count(F.count("label")).alias("k")
-        profiles.write_batch(_add_tallies(touched, "file_name", extra=(k,)), batch_id)
-
-    run_stream(stream_table(spark, data_dir, "point_lines", files_per_batch, TEXT_TASK_BYTES), folder, ingest)
-    return profiles.read()
+    )
+    return upsert_stream(profiles, folder, ["file_name"], state_partitions)
 
 
 def stream_assign(
@@ -103,67 +79,24 @@ def stream_cluster_means(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     set_name: str = "serving",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each cluster's size and mean current while points arrive and are corrected.
 
-    A point counts once, by its newest event. A batch adds its winners to the sums and takes out the
-    versions that they replace. Sums are kept apart by order of magnitude, so taking out a wild value
-    leaves no rounding trace in the mean.
+    A point counts once, by its newest event, so a correction takes it out of its former cluster and a stale
+    one changes nothing. A cluster without points shows its stored centroid.
     """
-    folder = stream_folder(spark, output_dir, "cluster_means")
-    centroids = load_centroids(spark, data_dir, set_name)
+    centroids, key = load_centroids(spark, data_dir, set_name), ["cluster_id", "dim"]
     feed = usable_points(stream_table(spark, data_dir, "point_feed", files_per_batch), VECTOR_DIMENSIONS)
-    points = MergedTable(spark, f"{folder}/points", _POINT_SCHEMA, newest_per("point_id"), sorted_by=["point_id"])
-    means = Table(spark, f"{folder}/means")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if means.has_commit(batch_id):
-            return
-        known = points.read(before=batch_id, matching=batch.select("point_id").distinct())
-        paired = newest_events(batch).join(known.select("point_id", F.struct("*").alias("old")), "point_id", "left")
-        newer = paired.where(F.struct(*EVENT_ORDER) > F.struct(*(f"old.{name}" for name in EVENT_ORDER)))
-        with Scratch() as scratch:
-            winners = scratch.write(assign_nearest(newer, centroids, newer.columns, scratch=scratch))
-            points.write_batch(winners, batch_id)
-            means.write(_updated_means(means.read(_MEANS_SCHEMA), winners), replace=True, number=batch_id)
-
-    run_stream(feed.select("point_id", *EVENT_ORDER, "features"), folder, update)
-    stored = by_dimension(centroids.to_frame(spark), "centroid", "stored")
-    return stored.join(means.read(_MEANS_SCHEMA), ["cluster_id", "dim"], "left").select(
-        "cluster_id", "dim", F.zeroifnull("n_points").alias("n_points"), F.coalesce("coord", "stored").alias("coord")
-    )
-
-
-def _updated_means(means: DataFrame, winners: DataFrame) -> DataFrame:
-    entering = F.struct(F.lit(1).alias("n"), "cluster_id", "features")
-    leaving = F.struct(F.lit(-1).alias("n"), "old.cluster_id", "old.features")
-    value = F.col("value").cast("double")
-    changes = by_dimension(winners.select(F.inline(F.array(entering, leaving))), "features", "value").select(
-        "cluster_id",
-        "dim",
-        F.when(F.abs(value) < 1e4, 0).otherwise(F.floor(F.log10(F.abs(value)) / 4)).alias("band"),
-        "n",
-        (F.col("n") * value).alias("total"),
-    )
+    changes = current_means(assign_nearest(feed, centroids, ["point_id", *EVENT_ORDER, "features"]), VECTOR_DIMENSIONS)
+    means = upsert_stream(changes, stream_folder(spark, output_dir, "cluster_means"), key, state_partitions)
     return (
-        changes.unionByName(means.select("cluster_id", "dim", F.inline("sums")))
-        .groupBy("cluster_id", "dim", "band")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        .where(F.col("n") > 0)
-        .groupBy("cluster_id", "dim")
-        .agg(
-            F.sum("n").alias("n_points"),
-            (F.sum("total") / F.sum("n")).alias("coord"),
-            F.collect_list(F.struct("band", "n", "total")).alias("sums"),
-        )
+        by_dimension(centroids.to_frame(spark), "centroid", "stored")
+        .join(means, key, "left")
+        .select(*key, F.zeroifnull("n_points").alias("n_points"), F.coalesce("coord", "stored").alias("coord"))
     )
 
 
-def _add_windows(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_events", "cost", "total"))
-    return rows.groupBy("window_start", "cluster_id", "dim").agg(*sums)
-
-
 def stream_cluster_drift(
     spark: SparkSession,
     data_dir: str,
@@ -175,36 +108,20 @@ def stream_cluster_drift(
 ) -> DataFrame:
     """Watch, per window of event time, how far the mean of each cluster's events lies from its centroid.
 
-    Windows are stored as sums, so a late event revises its window however long ago that was written.
+    Every window's sums stay in the state, so a late event revises its window however long ago that was written.
     """
-    folder = stream_folder(spark, output_dir, "cluster_drift")
-    centroids = load_centroids(spark, data_dir, set_name)
+    centroids, key = load_centroids(spark, data_dir, set_name), ["window_start", "cluster_id"]
     feed = usable_points(stream_table(spark, data_dir, "point_feed", files_per_batch), VECTOR_DIMENSIONS)
-    timed = feed.where(F.col("event_time").isNotNull())
-    events = assign_distinct_events(timed, centroids, ["event_time", "features"])
-    windows = MergedTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, _add_windows)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        placed = batch.select(
-            F.window("event_time", window).start.alias("window_start"),
-            "cluster_id",
-            F.lit(1).alias("n_events"),
-            F.col("sq_distance").alias("cost"),
-            "features",
-        )
-        windows.write_batch(_add_windows(by_dimension(placed, "features", "total")), batch_id)
-
-    run_stream(events, folder, update, state_partitions=state_partitions)
-    stored = by_dimension(centroids.to_frame(spark), "centroid", "stored")
-    stored = broadcast_if_small(stored, row_bytes=32, rows=centroids.vectors.size)
-    offset = F.col("total") / F.col("n_events") - F.col("stored")
-    return (
-        windows.read()
-        .join(stored, ["cluster_id", "dim"])
-        .groupBy("window_start", "cluster_id")
-        .agg(
-            F.max("n_events").alias("n_events"),
-            F.max(F.col("cost") / F.col("n_events")).alias("mean_sq_distance"),
-            F.sqrt(F.sum(offset * offset)).alias("drift"),
-        )
+    events = assign_distinct_events(feed.where(F.col("event_time").isNotNull()), centroids, ["event_time", "features"])
+    mean = F.array(*(F.avg(F.col("features")[dim]) for dim in range(VECTOR_DIMENSIONS)))
+    stored = broadcast_if_small(centroids.to_frame(spark), 8 * VECTOR_DIMENSIONS + 64, len(centroids))
+    squares = F.zip_with("mean", "centroid", lambda found, given: (found - given) * (found - given))
+    windows = (
+        events.withColumn("window_start", F.window("event_time", window).start)
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_events"), F.avg("sq_distance").alias("mean_sq_distance"), mean.alias("mean"))
+        .join(stored, "cluster_id")
+        .withColumn("drift", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)))
+        .select(*key, "n_events", "mean_sq_distance", "drift")
     )
+    return upsert_stream(windows, stream_folder(spark, output_dir, "cluster_drift"), key, state_partitions)

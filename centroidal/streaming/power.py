@@ -1,77 +1,37 @@
 """Streaming jobs on the lines of power sampler logs.
 
-Logs have too many lines for a state store entry each, and a copy may come at any time. The lines
-already counted are therefore kept as a table of bitmaps, 64 line numbers to a row.
+Lines are reduced to their samples where they are read. Copies are then dropped by run and line number, so one
+endless log spreads over all state partitions, and what is left is summed before it reaches a log's own state.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators import telemetry
-from centroidal.operators.merged_table import MergedTable
+from centroidal.operators.feed import distinct_rows
+from centroidal.operators.telemetry import LINE_KEY
 from centroidal.sources.tables import stream_table
-from centroidal.streaming.runner import run_stream, stream_folder
-
-_BITMAP_SCHEMA = "run_id bigint, word bigint, bits bigint"
-_TOTALS = ("n_lines", "n_cpu", "n_gpu", "n_package", "sum_cpu", "sum_gpu", "sum_package")
-_SUMMARY_SCHEMA = (
-    "run_id bigint, n_lines bigint, n_cpu bigint, n_gpu bigint, n_package bigint, "
-    "sum_cpu double, sum_gpu double, sum_package double, cpu_w double, gpu_w double, package_w double"
-)
-_WINDOW_SCHEMA = (
-    "run_id bigint, window_start timestamp, kind string, n_samples bigint, mean_w double, max_w double, sum_w double"
-)
-
-
-def _merge_bitmaps(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("run_id", "word").agg(F.bit_or("bits").alias("bits"))
-
-
-def _summarize_new_lines(
-    lines: DataFrame, folder: str, results: MergedTable, summarize: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Run the stream, merging into `results` what `summarize` makes of the lines that no earlier batch had."""
-    seen = MergedTable(lines.sparkSession, f"{folder}/seen_lines", _BITMAP_SCHEMA, _merge_bitmaps, ["run_id", "word"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        bitmaps = telemetry.line_bitmaps(batch)
-        earlier = seen.read(before=batch_id, matching=bitmaps.select("run_id", "word"))
-        results.write_batch(summarize(telemetry.lines_not_in(batch, earlier)), batch_id)
-        seen.write_batch(bitmaps, batch_id)
-
-    run_stream(lines, folder, update)
-    return results.read()
-
-
-def _merge_summaries(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    return totals.select("*", *telemetry.mean_watts())
+from centroidal.streaming.runner import stream_folder, upsert_stream
 
 
 def stream_power_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each log's line count and mean CPU, GPU and package power current while its lines arrive."""
-    folder = stream_folder(spark, output_dir, "power_summary")
-    summaries = MergedTable(spark, f"{folder}/results", _SUMMARY_SCHEMA, _merge_summaries)
-
-    def summarize(lines: DataFrame) -> DataFrame:
-        totals, counts = telemetry.power_totals(lines), telemetry.line_counts(lines)
-        return _merge_summaries(totals.unionByName(counts, allowMissingColumns=True))
-
-    lines = stream_table(spark, data_dir, "power_lines", files_per_batch).drop("logged_at")
-    return _summarize_new_lines(lines, folder, summaries, summarize).drop(*_TOTALS[1:])
-
-
-def _merge_windows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("run_id", "window_start", "kind").agg(
-        F.sum("n_samples").alias("n_samples"),
-        (F.sum("sum_w") / F.sum("n_samples")).alias("mean_w"),
-        F.max("max_w").alias("max_w"),
-        F.sum("sum_w").alias("sum_w"),
+    lines = telemetry.with_power_samples(stream_table(spark, data_dir, "power_lines", files_per_batch))
+    summaries = (
+        distinct_rows(lines.select(*LINE_KEY, "samples"), LINE_KEY)
+        .select("run_id", F.posexplode_outer("samples").alias("nth", "sample"))
+        .select("run_id", "nth", "sample.*")
+        .groupBy("run_id")
+        .agg(F.count_if(F.zeroifnull("nth") == 0).alias("n_lines"), *telemetry.power_totals())
+        .select("run_id", "n_lines", *telemetry.mean_watts())
     )
+    return upsert_stream(summaries, stream_folder(spark, output_dir, "power_summary"), ["run_id"], state_partitions)
 
 
 def stream_power_windows(
@@ -80,17 +40,16 @@ def stream_power_windows(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     window: str = "10 seconds",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Follow each run's power draw per kind in windows of sample time. Late lines revise their window."""
+    timed = stream_table(spark, data_dir, "power_lines", files_per_batch).where(F.col("logged_at").isNotNull())
+    lines = telemetry.with_power_samples(timed).where(F.size("samples") > 0)
+    windows = (
+        distinct_rows(lines.select(*LINE_KEY, "logged_at", "samples"), LINE_KEY)
+        .select("run_id", F.window("logged_at", window).start.alias("window_start"), F.inline("samples"))
+        .groupBy("run_id", "window_start", "kind")
+        .agg(F.count("*").alias("n_samples"), F.avg("value").alias("mean_w"), F.max("value").alias("max_w"))
+    )
     folder = stream_folder(spark, output_dir, "power_windows")
-    windows = MergedTable(spark, f"{folder}/results", _WINDOW_SCHEMA, _merge_windows)
-
-    def summarize(lines: DataFrame) -> DataFrame:
-        samples = telemetry.power_samples(lines, keep=["logged_at"])
-        start, watts = F.window("logged_at", window).start, F.col("watts")
-        return _merge_windows(
-            samples.withColumns({"window_start": start, "n_samples": F.lit(1), "sum_w": watts, "max_w": watts})
-        )
-
-    lines = stream_table(spark, data_dir, "power_lines", files_per_batch).where(F.col("logged_at").isNotNull())
-    return _summarize_new_lines(lines, folder, windows, summarize).drop("sum_w")
+    return upsert_stream(windows, folder, ["run_id", "window_start", "kind"], state_partitions)

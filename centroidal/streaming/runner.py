@@ -1,12 +1,15 @@
-"""Running a stream to the end of its available input, and exactly-once sinks for its batches."""
+"""Running a stream to the end of its available input, and sinks that survive being given a batch twice."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from centroidal.operators.merged_table import MergedTable, drain, newest_per
-from centroidal.session import core_count, temporary_settings
-from centroidal.sources.paths import output_folder
+from centroidal.operators.relational import latest_per_key
+from centroidal.session import core_count, local_frame, temporary_settings
+from centroidal.sources.paths import SharedPath, output_folder
 from centroidal.sources.store import Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -14,6 +17,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark warns against chaining stateful operators because of watermarks, and these streams set none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -22,43 +27,73 @@ def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_folder(spark, output_dir)}/{name}"
 
 
-def run_stream(
-    stream: DataFrame,
-    folder: str,
-    on_batch: Callable[[DataFrame, int], object],
-    mode: str = "append",
-    state_partitions: int | None = None,
-) -> None:
-    """Hand all unprocessed input to `on_batch`, which must tolerate being given a batch again.
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process all input that has arrived.
 
     State settings that the session already has take precedence over the library's. The first start
     fixes the number of `state_partitions` for good: by default the session's shuffle partitions if it sets
     them, else the number of cores.
     """
-    spark = stream.sparkSession
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(core_count(spark))}
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     if state_partitions:
         unset["spark.sql.shuffle.partitions"] = str(state_partitions)
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
     with temporary_settings(spark, unset):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+        query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def run_stream(
+    stream: DataFrame,
+    folder: str,
+    on_batch: Callable[[DataFrame, int], object],
+    mode: str = "append",
+    state_partitions: int | None = None,
+) -> None:
+    """Hand all unprocessed input to `on_batch`, which must tolerate being given a batch again."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+    _run(stream.sparkSession, writer, f"{folder}/checkpoint", state_partitions)
+
+
+def append_stream(stream: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Append a stream to Parquet, exactly once by Spark's file sink, and return that table as a stream."""
+    writer = stream.writeStream.format("parquet").partitionBy(partition_by).option("path", path)
+    _run(stream.sparkSession, writer, f"{path}_checkpoint")
+    return stream.sparkSession.readStream.schema(stream.schema).parquet(path)
+
+
 def append_batch(table: Table, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a batch unless the table already has it, and return its rows as written."""
     if not table.has_commit(batch_id):
         return table.write(rows, replace=False, partition_by=partition_by, number=batch_id)
-    drain(rows)
+    # Stateful operators commit a batch only when it is consumed.
+    rows.write.format("noop").mode("append").save()
     return table.read_commits([commit for commit in table.commits() if commit.number == batch_id]).drop("commit")
 
 
-def upsert_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Run a streaming aggregation, upserting the groups that each batch changes, and return all groups."""
-    table = MergedTable(aggregate.sparkSession, f"{folder}/results", aggregate.schema, newest_per(*keys))
-    run_stream(aggregate, folder, table.write_batch, mode="update")
-    return table.read()
+def append_changes(changes: DataFrame, path: str, batch_id: int) -> None:
+    """Add the rows that a batch changes under `load=<batch>`. Doing so twice only repeats equal rows."""
+    changes.withColumn("load", F.lit(batch_id)).write.parquet(path, mode="append", partitionBy="load")
+
+
+def current_rows(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest load that has one."""
+    if not SharedPath(spark, path).exists():
+        return local_frame(spark, [], schema)
+    versions = spark.read.schema(StructType([*schema]).add("load", "long")).parquet(path)
+    return latest_per_key(versions, keys, ["load"]).drop("load")
+
+
+def upsert_stream(
+    changes: DataFrame, folder: str, keys: Sequence[str], state_partitions: int | None = None
+) -> DataFrame:
+    """Run a stream that gives a key's whole new row whenever it changes, and return every key's current row.
+
+    What a row is computed from lies in Spark's state store, so a batch writes to `results` and never reads it.
+    """
+    path = f"{folder}/results"
+    run_stream(changes, folder, lambda batch, number: append_changes(batch, path, number), "update", state_partitions)
+    return current_rows(changes.sparkSession, path, changes.schema, keys)

@@ -4,18 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.functions.geometry import nearest
 from centroidal.operators.assign import assign_to_stored
-from centroidal.operators.centroids import Centroids
 from centroidal.operators.evaluation import assign_to_sets, cluster_extents, update_step
-from centroidal.operators.feed import assignment_table
+from centroidal.operators.feed import assignment_table, current_assignments
 from centroidal.operators.lloyd import DOUBLE_PRECISION
-from centroidal.operators.shortlist import ShortlistIndex
 from centroidal.plans import scoring
 from centroidal.plans.inputs import centroid_set, centroid_sets, load_centroids, stored_points
 from centroidal.sources.store import Table
 from tests import brute_force, odd_tables
-from tests.support import SQL, assert_matches_sql, assert_same_rows, rows_of, run_sql, write_table
+from tests.support import SQL, assert_matches_sql, assert_same_rows, parquet_files, rows_of, run_sql, write_table
 
 
 def test_centroids_beyond_the_broadcast_limit_are_taken_in_parts(spark, odd_data):
@@ -59,29 +56,6 @@ def test_approximate_assignment_is_nearly_always_exact(spark, any_data):
     assert len({(tuple(vector), row.cluster_id) for vector, row in zip(vectors, rows)}) == len(set(map(tuple, vectors)))
 
 
-def test_shortlists_are_short_for_clustered_data_and_long_for_noise(spark, medium_data):
-    def mean_length(codebook: Centroids, points: np.ndarray) -> float:
-        index = ShortlistIndex.build(codebook)
-        assert np.mean(index.search(points)[0] == codebook.ids[nearest(points, codebook.vectors)]) > 0.99
-        return np.mean([index.list_lengths(x[None], cell) for x, cell in zip(points, nearest(points, index.centres))])
-
-    clustered = mean_length(load_centroids(spark, medium_data, "codebook"), brute_force.stored_points(medium_data)[1])
-    noise = np.random.default_rng(0).normal(size=(1524, 64))
-    assert clustered < 256 < mean_length(Centroids.numbered(noise[:1024]), noise[1024:])
-
-
-@pytest.mark.parametrize("rank", [4, 8, 16])
-def test_shortlists_find_the_nearest_centroid_of_low_rank_vectors(rank):
-    rng = np.random.default_rng(rank)
-    vectors = rng.normal(size=(3024, rank)) @ np.linalg.qr(rng.normal(size=(64, rank)))[0].T
-    codebook = Centroids.numbered(np.vstack([vectors[:1024], vectors[:50]]))
-    points = vectors[1024:].astype(np.float32)
-    distances = np.stack([np.square(points - centroid).sum(axis=1) for centroid in codebook.vectors], axis=1)
-    ids, found = ShortlistIndex.build(codebook).search(points)
-    assert np.mean(ids == codebook.ids[distances.argmin(axis=1)]) == 1
-    assert found == pytest.approx(distances.min(axis=1))
-
-
 def test_distance_quantiles(spark, any_data):
     centroids = load_centroids(spark, any_data, "serving")
     distances = np.sqrt(brute_force.all_sq_distances(brute_force.stored_points(any_data)[1], centroids.vectors))
@@ -99,11 +73,11 @@ def test_merging_a_feed_in_any_parts_or_twice_gives_the_same_assignments(spark,
         write_table(tmp_path / name, "point_feed", part)
         write_table(tmp_path / name, "points", odd_tables.points())
         write_table(tmp_path / name, "centroid_sets", odd_tables.centroid_sets())
+        written = parquet_files(tmp_path / "out")
         changes = scoring.assignments_upsert(spark, str(tmp_path / name), str(tmp_path / "out"))
     assert_same_rows(changes, run_sql(SQL["assignments_upsert"], odd_data))
-    last_written = Table(spark, tmp_path / "out" / "current_assignments").folders()[-1]
-    assert spark.read.parquet(last_written).isEmpty()
-    table = assignment_table(spark, str(tmp_path / "out" / "current_assignments")).read()
+    assert parquet_files(tmp_path / "out") == written
+    table = current_assignments(assignment_table(spark, str(tmp_path / "out" / "current_assignments")).read())
     expected_ids = {*brute_force.stored_points(odd_data)[0], *(row["point_id"] for row in rows_of(changes))}
     assert sorted(row.point_id for row in table.collect()) == sorted(expected_ids)
 

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.operators.merged_table import MergedTable, newest_per
+from centroidal.operators import relational
 from centroidal.session import temporary_settings
+from centroidal.sources.buckets import Buckets
 from centroidal.sources.paths import Scratch, SharedPath, shared_root
 from centroidal.sources.store import Table
 
@@ -53,16 +54,18 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(configured) == "hdfs:///work"
 
 
-def test_reading_a_few_keys_skips_the_rest_of_a_long_history(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    table = MergedTable(session, str(tmp_path), "id bigint, version int", newest_per("id"))
-    table.write(session.range(200_000, numPartitions=20).withColumn("version", F.lit(1)))
-    table.write(session.range(199_999, 200_001).withColumn("version", F.lit(2)))
-    found = table.read(matching=session.range(5, 200_000, 199_994))
-    assert sorted(found.collect()) == [(5, 1), (199_999, 2)]
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.longMetric("numOutputRows").value() <= 20_002
+def test_reading_a_few_keys_skips_the_other_buckets_and_shuffles_no_stored_row(spark, tmp_path, monkeypatch, capsys):
+    schema = "id bigint, version int"
+    Buckets(spark, str(tmp_path), schema, ["id"], 20).append(spark.range(200_000).withColumn("version", F.lit(1)))
+    table = Buckets(spark, str(tmp_path), schema, ["id"], 7)
+    table.append(spark.range(199_999, 200_000).withColumn("version", F.lit(2)))
+    found = table.matching(spark.range(5, 200_000, 199_994))
+    assert sorted(found.collect()) == [(5, 1), (199_999, 1), (199_999, 2)]
+    assert sum("/buckets=20/bucket=" in file for file in found.inputFiles()) == 3
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    assert ids(table.matching(spark.range(-700, 700, 7))) == list(range(0, 700, 7))
 
 
 def test_scratch_tables_go_when_their_block_ends(spark):

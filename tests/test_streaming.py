@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from centroidal.catalog import JOBS
-from centroidal.operators import merged_table
 from centroidal.operators.feed import distinct_events
 from centroidal.plans.inputs import load_centroids
 from centroidal.sources.paths import SharedPath
 from centroidal.sources.store import Table, quarantined
 from centroidal.sources.tables import stream_table
+from centroidal.streaming import runner
 from centroidal.streaming.online import stream_online_kmeans
 from tests import brute_force, odd_tables
 from tests.support import SQL, assert_same_rows, run_sql, table_rows, write_table
@@ -52,18 +52,22 @@ def learn_day_by_day(spark, data_dir: str) -> list[dict]:
 
 
 def stop_at_commit(monkeypatch, count: int, completed: bool) -> None:
-    """Make the job fail just before, or just after, its `count`-th commit."""
-    publish, seen = SharedPath.publish, []
+    """Make the job fail just before, or just after, its `count`-th commit or write of changed rows."""
+    commits = []
 
-    def publish_or_stop(folder, name, content):
-        seen.append(name)
-        is_last = name == "_COMMITTED" and seen.count(name) == count
-        if completed or not is_last:
-            publish(folder, name, content)
-        if is_last:
-            raise InterruptedError("stopped by the test")
+    def stopping(write, is_commit):
+        def write_or_stop(*arguments):
+            commits.extend([arguments] * is_commit(*arguments))
+            is_last = is_commit(*arguments) and len(commits) == count
+            if completed or not is_last:
+                write(*arguments)
+            if is_last:
+                raise InterruptedError("stopped by the test")
 
-    monkeypatch.setattr(SharedPath, "publish", publish_or_stop)
+        return write_or_stop
+
+    monkeypatch.setattr(SharedPath, "publish", stopping(SharedPath.publish, lambda _, name, __: name == "_COMMITTED"))
+    monkeypatch.setattr(runner, "append_changes", stopping(runner.append_changes, lambda *_: True))
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -72,7 +76,6 @@ def test_stopped_and_restarted_stream_in_many_batches(spark, odd_data, tmp_path,
     rows = [build()[index] for index in np.random.default_rng(4).permutation(len(build()))]
     data_dir = tmp_path / "data"
     write_table(data_dir, "centroid_sets", odd_tables.centroid_sets())
-    monkeypatch.setattr(merged_table, "_COMPACT_EVERY", 2)
 
     def run():
         return JOBS[name](spark, str(data_dir), str(tmp_path / "out"), files_per_batch=1)
@@ -81,7 +84,8 @@ def test_stopped_and_restarted_stream_in_many_batches(spark, odd_data, tmp_path,
         for part in (first_part, first_part + 1):
             write_table(data_dir, build.__name__, rows[part::5], part)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            stop_at_commit(patch, 2, completed)
+            # The profiles follow all the lines that one call has ingested in a single batch.
+            stop_at_commit(patch, 1 if name == "stream_point_file_ingest" else 2, completed)
             run()
     write_table(data_dir, build.__name__, rows[4::5], 4)
     write_table(data_dir, build.__name__, [], 5)
@@ -90,6 +94,37 @@ def test_stopped_and_restarted_stream_in_many_batches(spark, odd_data, tmp_path,
     assert_same_rows(run(), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_cluster_means", "stream_power_summary", "stream_speedup"])
+def test_a_scattered_batch_reads_no_stored_history(spark, odd_data, tmp_path, name):
+    build, out = STREAMS[name], str(tmp_path / "out")
+    write_table(tmp_path, "centroid_sets", odd_tables.centroid_sets())
+    write_table(tmp_path, build.__name__, build()[::2])
+    JOBS[name](spark, str(tmp_path), out, state_partitions=2)
+    history = {path: path.read_bytes() for path in tmp_path.glob("out/*/results/load=0/*.parquet")}
+    for path in history:
+        path.write_bytes(b"deliberately corrupted for the test")
+    write_table(tmp_path, build.__name__, build()[1::2], 1)
+    JOBS[name](spark, str(tmp_path), out)
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert_same_rows(JOBS[name](spark, str(tmp_path), out), run_sql(SQL[name], odd_data))
+    assert history
+
+
+def test_a_newer_baseline_revises_only_its_own_runs_and_a_stale_one_none(spark, tmp_path):
+    def run(run_id: int, dataset: str, seconds: float, day: int = 0) -> dict:
+        version = "Serial Baseline" if day else "Naive Parallelism"
+        own = {"run_id": run_id, "dataset_file_name": dataset, "wall_seconds": seconds, "algorithm_version": version}
+        return own | {"host": "h", "started_at": datetime(2025, 3, 1 + day, tzinfo=UTC)}
+
+    batches = [[run(1, "a", 2), run(2, "b", 2)], [run(3, "a", 8, day=2)], [run(4, "a", 6, day=1), run(1, "a", 2)]]
+    for part, rows in enumerate(batches):
+        write_table(tmp_path, "runs", rows, part)
+        JOBS["stream_speedup"](spark, str(tmp_path), str(tmp_path), state_partitions=2)
+    written = spark.read.parquet(f"{tmp_path}/speedup/results").select("load", "run_id", "speedup")
+    assert sorted(written.collect()) == [(0, 1, None), (0, 2, None), (1, 1, 4.0)]
+
+
 def test_online_kmeans_saves_every_day_once_despite_a_stop(spark, medium_data, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_at_commit(patch, 4, completed=True)
@@ -128,6 +163,6 @@ def test_rejected_rows_are_quarantined_once(spark, odd_data, tmp_path: Path):
     events = Table(spark, tmp_path / "assign" / "assignments").read()
     assert quarantined(events).count() == len(odd_tables.DAMAGED_VECTORS)
     profiles = JOBS["stream_point_file_ingest"](spark, odd_data, str(tmp_path)).collect()
-    lines = Table(spark, tmp_path / "point_file_ingest" / "lines").read()
+    lines = spark.read.parquet(f"{tmp_path}/point_file_ingest/lines").where("disposition != 'skipped'")
     assert quarantined(lines).where("line is not null").count() == sum(row.n_rejected for row in profiles)
     assert lines.count() == sum(row.n_points + row.n_rejected for row in profiles)
