@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from centroidal.catalog import JOBS
-from centroidal.plans.staging import import_files, order_standard_tiers
+from centroidal.plans.staging import import_files, load_result_files, order_standard_tiers
 from centroidal.session import build_session
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "import_files": import_files,
+    "load_result_files": load_result_files,
     "order_standard_tiers": order_standard_tiers,
     **JOBS,
 }

@@ -131,6 +131,13 @@ def update_step(
     )
 
 
+def label_costs(points: DataFrame, group: str) -> DataFrame:
+    """Per group, `label_cost`: the summed squared distances of its points to the mean of their label."""
+    coordinates = by_dimension(points.select(group, "label", "features"), "features", "value")
+    scatter = coordinates.groupBy(group, "label", "dim").agg((F.count("*") * F.var_pop("value")).alias("scatter"))
+    return scatter.groupBy(group).agg(F.sum("scatter").alias("label_cost"))
+
+
 def transitions(points: DataFrame, old: Centroids, new: Centroids) -> DataFrame:
     """How many usable points go from each cluster of one set to each cluster of another."""
     ids = F.col("cluster_ids")

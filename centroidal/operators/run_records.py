@@ -7,7 +7,7 @@ from centroidal.functions import metrics
 from centroidal.functions.numbers import DECIMAL, finite, is_finite, is_positive, leading_number, non_negative, trimmed
 from centroidal.operators import telemetry
 from centroidal.operators.relational import latest_per_key, lookup_join
-from centroidal.sources.paths import materialize
+from centroidal.operators.text_search import first_containing
 from centroidal.sources.result_csv import split_lines, split_records, text_field, with_decimal_fields
 
 RUN_ORDER = ("started_at", "run_id")
@@ -73,37 +73,24 @@ def first_mentions(names: DataFrame, result_lines: DataFrame) -> DataFrame:
 
     A record is any line of 8 or more fields but the file's first. The result has its `baseline_line_no`,
     whether it is about the `same_dataset`, and the `baseline_seconds` with which its time field begins.
-
-    Lines are not paired with names. Every place in a line is looked up among the names' last four bytes,
-    and only the substrings that end there and have the length of such a name are joined with the names.
     """
-    lines, line_no = _baseline_files(result_lines), F.col("line_no")
+    lines = _baseline_files(result_lines)
     openings = lines.groupBy("host").agg(F.min("line_no").alias("opening"))
-    records = split_lines(lookup_join(lines, openings, ["host"]).where(line_no > F.col("opening")))
-    seconds = finite(leading_number(trimmed(text_field("seconds")), DECIMAL, "double"))
-    record = F.struct(line_no, text_field("dataset_file_name").alias("dataset"), seconds.alias("seconds"))
+    records = split_lines(lookup_join(lines, openings, ["host"]).where(F.col("line_no") > F.col("opening")))
     records = records.where(text_field("seconds").isNotNull()).select(
-        "host", record.alias("record"), F.col("line").cast("binary").alias("text")
-    )
-
-    names = materialize(names.select(*BASELINE_KEY, F.col("dataset_file_name").cast("binary").alias("name")).distinct())
-    size, end, width = F.col("size"), F.col("end"), F.col("width")
-    endings = names.select(F.length("name").alias("size"), F.substring("name", -4, 4).alias("ending"))
-    endings = materialize(endings.distinct())
-    widths = [row[0] for row in endings.select(F.length("ending")).distinct().collect()]
-    substrings = (
-        records.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .withColumn("end", F.explode(F.sequence(width, F.length("text"))))
-        .withColumn("ending", F.substring("text", end - width + 1, width))
-        .join(endings, "ending")
-        .groupBy("host", F.substring("text", end - size + 1, size).alias("name"))
-        .agg(F.min("record").alias("record"))
+        "host",
+        "line_no",
+        text_field("dataset_file_name").alias("dataset"),
+        finite(leading_number(trimmed(text_field("seconds")), DECIMAL, "double")).alias("baseline_seconds"),
+        F.col("line").alias("text"),
     )
-    return names.join(substrings, ["host", "name"]).select(
-        *BASELINE_KEY,
-        F.col("record.line_no").alias("baseline_line_no"),
-        (F.col("record.dataset") == F.col("dataset_file_name")).alias("same_dataset"),
-        F.col("record.seconds").alias("baseline_seconds"),
+    names = names.select("host", F.col("dataset_file_name").alias("name")).distinct()
+    return first_containing(names, records, "host", "line_no").select(
+        "host",
+        F.col("name").alias("dataset_file_name"),
+        F.col("line_no").alias("baseline_line_no"),
+        (F.col("dataset") == F.col("name")).alias("same_dataset"),
+        "baseline_seconds",
     )
 
 
@@ -162,3 +149,8 @@ def run_records(runs: DataFrame, *keep: str) -> DataFrame:
         "hardware_info",
         "status",
     )
+
+
+def metered_records(runs: DataFrame) -> DataFrame:
+    """The `run_id` and record of each distinct run, with its own meter's readings and the latest baseline of `runs`."""
+    return run_records(with_metered_readings(with_speedup(distinct_runs(runs), latest_baselines(runs))), "run_id")

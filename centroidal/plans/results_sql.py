@@ -12,12 +12,20 @@ from centroidal.plans.inputs_sql import (
     whole_decimal,
 )
 
-# Split at quotes, a line's odd pieces lie outside them; an empty one in the middle was a doubled quote.
-SPLIT_LINES = r"""(
-    SELECT host, file_name, line_no, line, string_split(array_to_string(list_transform(pieces, lambda piece, i:
+
+def split_lines(table: str) -> str:
+    """The rows of a table with the fields of their `line` as `f`.
+
+    Split at quotes, a line's odd pieces lie outside them; an empty one in the middle was a doubled quote.
+    """
+    return rf"""(
+    SELECT * EXCLUDE (pieces), string_split(array_to_string(list_transform(pieces, lambda piece, i:
         CASE WHEN i % 2 = 0 THEN piece WHEN piece = '' AND i > 1 AND i < len(pieces) THEN '"'
              ELSE replace(piece, ',', chr(31)) END), ''), chr(31)) AS f
-    FROM (SELECT *, string_split(regexp_replace(line, '\r$', ''), '"') AS pieces FROM result_lines))"""
+    FROM (SELECT *, string_split(regexp_replace(line, '\r$', ''), '"') AS pieces FROM {table}))"""
+
+
+SPLIT_LINES = split_lines("result_lines")
 
 RESULT_FIELDS = f"(SELECT * EXCLUDE (line) FROM {SPLIT_LINES} WHERE f[1] <> 'Algorithm_Version')"
 
@@ -77,14 +85,15 @@ def _integer(position: int, kind: str = "INT") -> str:
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {kind}) END"
 
 
-RESULTS_CSV_LOAD = f"""
-SELECT host, file_name, line_no, f[1] AS algorithm_version, f[2] AS dataset_file_name, f[3] AS tier, f[4] AS shape,
+TYPED_FIELDS = f"""
+       f[1] AS algorithm_version, f[2] AS dataset_file_name, f[3] AS tier, f[4] AS shape,
        {_integer(5, "BIGINT")} AS n_points, {_integer(6)} AS clusters, {_integer(7)} AS threads,
        {_double(8)} AS seconds, {_double(9)} AS speedup, {_double(10)} AS throughput, {_integer(11)} AS iterations,
        {_double(12)} AS memory_mb, f[13] AS power_status, {_double(14)} AS cpu_w, {_double(15)} AS package_w,
        {_double(16)} AS energy_j, {_double(17)} AS cpu_percent, {_double(18)} AS ipc,
-       f[19] AS hardware_info, f[20] AS status
-FROM {RESULT_FIELDS} WHERE len(f) = 20"""
+       f[19] AS hardware_info, f[20] AS status"""
+
+RESULTS_CSV_LOAD = f"SELECT host, file_name, line_no, {TYPED_FIELDS} FROM {RESULT_FIELDS} WHERE len(f) = 20"
 
 RESULTS_AUDIT = f"""
 WITH records AS (

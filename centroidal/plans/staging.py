@@ -9,7 +9,8 @@ from centroidal.operators.relational import lookup_join
 from centroidal.session import local_frame
 from centroidal.sources import text_lines
 from centroidal.sources.blobs import STANDARD_TIERS
-from centroidal.sources.store import output_table
+from centroidal.sources.result_csv import parse_whole_records
+from centroidal.sources.store import accepted, output_table, write_with_quarantine
 from centroidal.sources.tables import SCHEMAS, add_new_rows, replace_sources
 
 # Per table: how raw files become its rows, and the columns that say which file a row is from.
@@ -39,6 +40,17 @@ def import_files(spark: SparkSession, data_dir: str, table: str, paths: Sequence
     return replace_sources(rows.join(unplaced, "path", "left_anti").drop("path"), data_dir, table, source)
 
 
+def load_result_files(spark: SparkSession, data_dir: str, paths: Sequence[str]) -> DataFrame:
+    """Load result CSV files whose quoted fields may hold line feeds into the typed table `loaded_results`.
+
+    A file of any size is read in parts. Every record gives its `host`, which is its folder, its `file_name`, its
+    `record_no`, the `line_no` on which it starts, and its 20 fields. One with an unclosed quote or another number
+    of fields is quarantined with its text. Loading again replaces the table.
+    """
+    records = parse_whole_records(text_lines.read_result_records(spark, paths))
+    return accepted(write_with_quarantine(output_table(spark, data_dir, "loaded_results"), records)).drop("line")
+
+
 def order_standard_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the orders for the small, medium and large standard datasets to dataset_specs, and return it."""
     orders = local_frame(spark, STANDARD_TIERS, SCHEMAS["dataset_specs"])

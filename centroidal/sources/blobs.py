@@ -17,7 +17,7 @@ from centroidal.functions.geometry import to_vectors, uniform_by_id
 from centroidal.functions.text import safe_name
 from centroidal.operators.seeding import SEED
 from centroidal.session import core_count
-from centroidal.sources.csv_datasets import CsvDatasets, with_part_positions
+from centroidal.sources.csv_datasets import CsvDatasets
 
 # Blob centres are uniform within this distance of 0 per coordinate; points scatter by the deviation.
 CENTRE_RANGE = 10.0
@@ -47,14 +47,20 @@ def with_spec_defects(specs: DataFrame) -> DataFrame:
     return specs.withColumn("reason", reason)
 
 
-def _usable(specs: DataFrame) -> DataFrame:
+def unusable_specs(specs: DataFrame) -> DataFrame:
+    """The specs that cannot be generated, each with its `reason`."""
+    return with_spec_defects(specs).where(F.col("reason").isNotNull())
+
+
+def usable_specs(specs: DataFrame) -> DataFrame:
+    """The specs that can be generated, each with the name of its folder as `dataset`."""
     folder = F.concat_ws("_", "spec_id", F.substring(safe_name(F.col("dataset_name")), 1, 64))
     return with_spec_defects(specs).where(F.col("reason").isNull()).drop("reason").withColumn("dataset", folder)
 
 
 def generate_blobs(specs: DataFrame, seed: int = SEED, parallelism: int | None = None) -> DataFrame:
     """The points of every usable spec: `spec_id`, `row_no` from 0, `label` and single-precision `features`."""
-    return _generate(_usable(specs), seed, parallelism).drop("dataset", "starts_part")
+    return _generate(usable_specs(specs), seed, parallelism).drop("dataset", "starts_part")
 
 
 def _generate(specs: DataFrame, seed: int, parallelism: int | None) -> DataFrame:
@@ -124,11 +130,11 @@ def _make_chunk(spec: dict, row_numbers: np.ndarray, seed: int, first_row: int)
 
 
 def write_blobs(target: CsvDatasets, specs: DataFrame, seed: int = SEED, parallelism: int | None = None) -> DataFrame:
-    """Generate every usable spec, write it as point CSV, and return the points as read back.
+    """Generate every usable spec, write it as point CSV, and return the lines of the written files.
 
     Datasets of all widths go out in one write, so the lines, headers included, are rendered as text.
     """
-    specs = _usable(specs)
+    specs = usable_specs(specs)
     names = F.transform(F.sequence(F.lit(1), F.size("features")), lambda position: F.concat(F.lit("x"), position))
     header = F.concat_ws(",", names, F.lit("label"))
     record = F.concat_ws(",", F.col("features").cast("array<string>"), "label")
@@ -138,20 +144,20 @@ def write_blobs(target: CsvDatasets, specs: DataFrame, seed: int = SEED, paralle
         .sortWithinPartitions("dataset", "row_no", "is_record")
         .select("dataset", F.when(F.col("is_record"), record).otherwise(header).alias("line"))
     )
-
-    def read(folder: str) -> DataFrame:
-        # Only headers begin with an x, and they differ from file to file, so they are skipped as comments.
-        reader = target.spark.read.options(sep="\t", comment="x")
-        records = with_part_positions(reader.csv(folder, "line string, dataset string"))
-        fields = F.col("fields")
-        return records.withColumn("fields", F.split("line", ",")).select(
-            "dataset",
-            "_slice",
-            "_position",
+    # A tab never occurs in a line, so with it as separator the writer leaves each line as it is.
+    return target.write(lines, specs.select("dataset", "spec_id", "dataset_name"), sep="\t")
+
+
+def written_points(lines: DataFrame) -> DataFrame:
+    """The rows of `generate_blobs`, from the lines that `write_blobs` returns."""
+    fields = F.col("fields")
+    return (
+        lines.where(F.col("row_no") > 0)
+        .withColumn("fields", F.split("line", ","))
+        .select(
+            "spec_id",
+            (F.col("row_no") - 1).alias("row_no"),
             F.element_at(fields, -1).cast("int").alias("label"),
             F.slice(fields, 1, F.size(fields) - 1).cast("array<float>").alias("features"),
         )
-
-    # A tab never occurs in a line, so with it as separator the writer leaves each line as it is.
-    points = target.write(lines, specs.select("dataset", "spec_id", "dataset_name"), read, sep="\t")
-    return points.select("spec_id", (F.col("row_no") - 1).alias("row_no"), "label", "features")
+    )

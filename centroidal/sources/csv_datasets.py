@@ -4,22 +4,16 @@ A large dataset is written by many tasks. Its part files each carry the header,
 in the order of its rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.functions.text import folder_name
-from centroidal.operators.relational import lookup_join, number_slices
 from centroidal.session import core_count, temporary_settings
 from centroidal.sources.paths import materialize
+from centroidal.sources.splits import place_lines, scan_lines, split_totals
 from centroidal.sources.store import Table
-from centroidal.sources.text_lines import with_file_positions
-
-
-def with_part_positions(rows: DataFrame) -> DataFrame:
-    """`with_file_positions` for files named `part-<number>-…`, in the order of their numbers."""
-    return with_file_positions(rows, F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int"))
 
 
 class CsvDatasets:
@@ -34,13 +28,11 @@ class CsvDatasets:
         """One row per dataset: what identifies it, its current `path`, `n_files` and `bytes` on disk."""
         return self._catalog.read()
 
-    def write(
-        self, rows: DataFrame, datasets: DataFrame, read: Callable[[str], DataFrame], **options: str | bool
-    ) -> DataFrame:
-        """Write rows as CSV, enter them in the catalog, and return them as read back, with `row_no` from 1.
+    def write(self, rows: DataFrame, datasets: DataFrame, **options: str | bool) -> DataFrame:
+        """Write rows as CSV, enter them in the catalog, and return every `line` straight from the files.
 
-        `rows` and `datasets` share the column `dataset`, a safe folder name; `rows` must be in order
-        within and across partitions. `read(folder)` parses the files, applying `with_part_positions`.
+        `rows` and `datasets` share the column `dataset`, a safe folder name; `rows` must be in order within and
+        across partitions. A line comes with its dataset's columns and its `row_no`, which is 0 for the header.
         """
         with self._files.commit(rows.schema, replace=False) as folder:
             rows.write.options(maxRecordsPerFile=0, **options).partitionBy("dataset").csv(folder)
@@ -50,21 +42,22 @@ class CsvDatasets:
         many_small_files = {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.files.minPartitionNum": str(8 * cores),
+            "spark.sql.files.minPartitionNum": str(2 * cores),
         }
         with temporary_settings(self.spark, many_small_files):
-            written = materialize(read(folder))
-        sizes = (
-            written.select("dataset", "_slice.file", "_slice.file_size")
-            .distinct()
-            .groupBy("dataset")
-            .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("bytes"))
+            lines = scan_lines(self.spark, [folder])
+        splits = split_totals(lines).withColumn("dataset", F.substring_index("path", "/dataset=", -1))
+        splits = materialize(splits.drop("path").join(datasets, "dataset"))
+        entries = (
+            splits.where(F.col("split.file_block_start") == 0)
+            .groupBy(*datasets.columns)
+            .agg(F.count("*").alias("n_files"), F.sum("split.file_size").alias("bytes"))
+            .withColumn("path", F.concat(F.lit(f"{folder}/dataset="), "dataset"))
         )
-        entries = datasets.join(sizes, "dataset").withColumn("path", F.concat(F.lit(f"{folder}/dataset="), "dataset"))
-        others = self._catalog.read(entries.schema).join(datasets, "dataset", "left_anti")
-        catalog = self._catalog.replace(others.unionByName(entries))
-        numbered = number_slices(written, ["dataset"], "row_no")
-        return lookup_join(numbered, catalog.select(*datasets.columns), ["dataset"]).drop("dataset")
+        others = self._catalog.read(entries.schema).join(entries.select("dataset"), "dataset", "left_anti")
+        self._catalog.replace(others.unionByName(entries))
+        placed = place_lines(lines, splits).where(~F.col("opens_part") | (F.col("line_no") == 1))
+        return placed.select(*datasets.columns, (F.col("line_no") - F.col("part")).alias("row_no"), "line")
 
 
 def export_points(target: CsvDatasets, points: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
@@ -83,11 +76,8 @@ def export_points(target: CsvDatasets, points: DataFrame, group: str, features:
         .sortWithinPartitions("dataset", "point_id")
         .select("dataset", *fields, "label")
     )
-    schema = ", ".join([*(f"{name} float" for name in names), "label int", "dataset string"])
-
-    def read(folder: str) -> DataFrame:
-        reader = target.spark.read.options(header=True, positiveInf="inf", negativeInf="-inf", mode="FAILFAST")
-        return with_part_positions(reader.csv(folder, schema))
-
     datasets = points.select(group).distinct().withColumn("dataset", folder_name(F.col(group)))
-    return target.write(rows, datasets, read, header=True).select(group, "row_no", *names, "label")
+    lines = target.write(rows, datasets, header=True).where(F.col("row_no") > 0)
+    schema = ", ".join([*(f"{name} float" for name in names), "label int"])
+    point = F.from_csv("line", schema, {"positiveInf": "inf", "negativeInf": "-inf", "mode": "FAILFAST"})
+    return lines.select(group, "row_no", F.inline(F.array(point)))

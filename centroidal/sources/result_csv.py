@@ -41,6 +41,8 @@ FIELDS = (
     Field("Status", "status"),
 )
 
+HEADER = ",".join(field.header for field in FIELDS)
+
 LINE_KEY = ("host", "file_name", "line_no")
 
 _POSITIONS = {field.column: position for position, field in enumerate(FIELDS)}
@@ -75,12 +77,23 @@ def with_decimal_fields(records: DataFrame, *columns: str) -> DataFrame:
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """One typed row per record. A line with another number of fields gets a `reason` and keeps its text."""
-    unquoted = split_records(lines).withColumn("texts", F.when(is_complete(), F.transform("fields", csv_unquoted)))
-    texts = unquoted.select(
-        *LINE_KEY,
+    return _typed(split_records(lines).withColumn("reason", F.lit(None)), *LINE_KEY)
+
+
+def parse_whole_records(records: DataFrame) -> DataFrame:
+    """`parse_records` for records that may span lines, with their `record_no` and any `reason` found before."""
+    fields = split_lines(records.where(~F.col("line").isin(HEADER, f"{HEADER}\r")))
+    return _typed(fields, "host", "file_name", "record_no", "line_no")
+
+
+def _typed(records: DataFrame, *keys: str) -> DataFrame:
+    is_sound = F.col("reason").isNull()
+    judged = records.withColumn("reason", F.coalesce("reason", F.when(~is_complete(), "wrong_field_count")))
+    texts = judged.withColumn("texts", F.when(is_sound, F.transform("fields", csv_unquoted))).select(
+        *keys,
         *(F.get("texts", position).alias(column) for column, position in _POSITIONS.items()),
-        F.when(~is_complete(), F.col("line")).alias("line"),
-        F.when(~is_complete(), "wrong_field_count").alias("reason"),
+        F.when(~is_sound, F.col("line")).alias("line"),
+        "reason",
     )
     doubles = [field.column for field in FIELDS if field.kind == "double"]
     integers = {field.column: field.kind for field in FIELDS if field.kind in ("int", "bigint")}

@@ -2,17 +2,20 @@
 
 import csv
 import io
+import random
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from centroidal.operators.text_search import first_containing, tile_matches
 from centroidal.plans import power, results
+from centroidal.session import local_frame
 from centroidal.sources.result_csv import FIELDS
 from centroidal.sources.result_log import ResultLog
 from centroidal.sources.store import Table, quarantined
 from tests import odd_tables
-from tests.support import SQL, assert_matches_sql, assert_same_rows, rows_of, run_sql, write_table
+from tests.support import SQL, assert_matches_sql, assert_same_rows, parquet_files, rows_of, run_sql, write_table
 
 
 def contents(folders: list[str]) -> list[str]:
@@ -128,10 +131,46 @@ def test_sweeps_replace_each_other_whatever_the_order_of_loads(spark, odd_data,
     assert_same_rows(current, run_sql(SQL["results_sweep_replace"], odd_data))
 
     write_table(tmp_path / "small", "runs", [odd_tables.runs()[0] | {"run_id": -5, "host": "newcomer"}])
-    results.results_sweep_replace(spark, str(tmp_path / "small"), str(tmp_path))
-    for name in ("all", "current"):
-        folders = Table(spark, tmp_path / "sweep_results" / name).folders()
-        assert len(folders) == 5 and spark.read.parquet(folders[-1]).count() == 1
+    earlier = parquet_files(tmp_path)
+    for _ in range(2):
+        results.results_sweep_replace(spark, str(tmp_path / "small"), str(tmp_path))
+    assert [spark.read.parquet(str(path)).count() for path in parquet_files(tmp_path) - earlier] == [1, 1]
+
+
+def test_completeness_names_what_each_planned_run_lacks(spark, tmp_path):
+    record, swept = odd_tables.result_record, "Naive Parallelism"
+    lines = [record(threads="7"), record(), record("b.csv", "0"), record("cut.csv") + ",extra"]
+    lines += [record(version=swept, threads=" 2 "), record(seconds="N/A", version=swept, threads="4")]
+    lines += [record(version=swept, threads="3")]
+    file = {"host": "h", "file_name": "any.csv"}
+    write_table(tmp_path, "result_lines", [file | {"line_no": i, "line": line} for i, line in enumerate(lines)])
+    found = {row[1:4]: row[4:] for row in results.results_completeness(spark, str(tmp_path)).collect()}
+    assert len(found) == 2 * 11
+    assert {key: value for key, value in found.items() if value != (0, "no_version")} == {
+        **{(name, swept, threads): (0, "no_record") for name in ("tier1.csv", "b.csv") for threads in (1, 2, 4, 8)},
+        ("tier1.csv", "Serial Baseline", 0): (2, "done"),
+        ("b.csv", "Serial Baseline", 0): (1, "no_time"),
+        ("tier1.csv", swept, 2): (1, "done"),
+        ("tier1.csv", swept, 4): (1, "no_time"),
+    }
+
+
+def test_the_names_and_lines_of_a_hub_host_are_searched_in_many_tiles(spark):
+    rng = random.Random(1)
+
+    def drawn(longest: int) -> tuple[str, str]:
+        return rng.choice(["hub"] * 8 + ["b", "c"]), "".join(rng.choices("abé🌱", k=rng.randint(0, longest)))
+
+    names = sorted({drawn(5) for _ in range(300)} | {("alone", "a")})
+    lines = [(number, *drawn(12)) for number in range(200)]
+    frames = (
+        local_frame(spark, names, "host string, name string"),
+        local_frame(spark, lines[::-1], "line_no bigint, host string, text string"),
+    )
+    hits = {(host, name): [i for i, own, text in lines if own == host and name in text] for host, name in names}
+    expected = [(*key, found[0]) for key, found in hits.items() if found]
+    assert sorted(first_containing(*frames, "host", "line_no", name_bytes=200, text_bytes=300).collect()) == expected
+    assert tile_matches(*frames, "host", "line_no", 200, 300).where("host = 'hub' and name = 'a'").count() > 5
 
 
 def test_first_baseline_is_the_first_line_that_holds_the_name_anywhere(spark, tmp_path):
