@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, executors ask Spark's driver for every name that they look up while compiling a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Iterative jobs come back to more compiled plans than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Per session and setting in temporary use: how many blocks use it, and its value before the first.

@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests run many short queries, for which compiling code costs more than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("centroidal-tests", "local[*]", settings)
