@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from centroidal.functions.codebook_index import CodebookIndex
 from centroidal.functions.geometry import to_matrix
 from centroidal.operators.assign import assign_nearest, map_points
-from centroidal.operators.centroids import Centroids
-from centroidal.sources.paths import materialize
+from centroidal.operators.centroids import CentroidSet
+from centroidal.sources.paths import Scratch
 
 SAMPLE_POINTS = 1024
 
@@ -36,7 +36,7 @@ def _search(points: np.ndarray, model: tuple) -> tuple[np.ndarray, np.ndarray]:
 
 def assign_approximately(
     points: DataFrame,
-    codebook: Centroids,
+    codebook: CentroidSet,
     keep: Sequence[str],
     recall: float = TARGET_RECALL,
     excess: float = TARGET_EXCESS,
@@ -50,14 +50,17 @@ def assign_approximately(
     if not len(codebook):
         return assign_nearest(points, codebook, keep)
     sample = None if n_probes else _sample(points)
-    *earlier, last = codebook.parts(overhead=2)
+    carried, scratch, written = list(dict.fromkeys([*keep, "features"])), Scratch(), None
     rows = points.withColumn("best", F.lit(None).cast("struct<sq_distance: double, cluster_id: bigint>"))
-    for part in [*earlier, last]:
-        index = CodebookIndex.build(part.ids, part.vectors)
+    n_left = len(codebook)
+    for part in codebook.parts(overhead=2):
+        index, n_left = CodebookIndex.build(part.ids, part.vectors), n_left - len(part)
         probes = min(n_probes, len(index.centres)) if n_probes else index.probes_needed(sample, recall, excess)
-        carried = list(dict.fromkeys(keep if part is last else [*keep, "features"]))
-        columns = "cluster_id bigint, sq_distance double"
-        found = map_points(rows, [*carried, "best"], part.vectors.shape[1], (*index, probes), _search, columns)
-        rows = found.select(*carried, F.least("best", F.struct("sq_distance", "cluster_id")).alias("best"))
-        rows = rows if part is last else materialize(rows)
+        kept, columns = carried if n_left else keep, "cluster_id bigint, sq_distance double"
+        found = map_points(rows, [*kept, "best"], part.dimensions, (*index, probes), _search, columns)
+        rows = found.select(*kept, F.least("best", F.struct("sq_distance", "cluster_id")).alias("best"))
+        if n_left:
+            rows = scratch.write(rows)
+            scratch.release(written)
+            written = rows
     return rows.select(*keep, "best.cluster_id", "best.sq_distance")

@@ -4,7 +4,6 @@ Centroids beyond the broadcast limit are taken in parts that each fit. The point
 centroids from part to part, which gives the same answer and still needs no shuffle.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from centroidal.functions.geometry import nearest, sq_distance_matrix, sq_distances, to_matrix, to_vectors
 from centroidal.functions.vectors import is_usable
-from centroidal.operators.centroids import MAX_BROADCAST_CELLS, Centroids, collect_if_small, fits_broadcast
+from centroidal.operators.centroids import Centroids, CentroidSet, fits_broadcast, open_centroids
 from centroidal.sources.paths import Scratch, materialize
 
 _NEAREST = "cluster_id bigint, sq_distance double"
@@ -83,9 +82,13 @@ def _rank(points: np.ndarray, model: tuple) -> list[np.ndarray]:
     return [column for labels in places for column in (ids[labels], sq_distances(points, vectors[labels]))]
 
 
+def _fit_one_broadcast(*sets: CentroidSet) -> bool:
+    return all(isinstance(each, Centroids) for each in sets) and fits_broadcast(sum(each.n_cells for each in sets))
+
+
 def assign_nearest(
     points: DataFrame,
-    centroids: Centroids,
+    centroids: CentroidSet,
     keep: Sequence[str],
     runner_up: bool = False,
     scratch: Scratch | None = None,
@@ -97,7 +100,7 @@ def assign_nearest(
     Between parts of a large set the points are written to `scratch`, by default for the rest of the run.
     `thin_by` drops copies within each batch, as in `map_points`.
     """
-    if fits_broadcast(centroids.vectors.size):
+    if _fit_one_broadcast(centroids):
         return _assign_at_once(points, centroids, keep, runner_up, thin_by)
     return _assign_in_parts(points, centroids.parts(), keep, runner_up, scratch or Scratch(), thin_by)
 
@@ -109,7 +112,7 @@ def _assign_at_once(
     assigned = map_points(
         points if len(centroids) else points.where(F.lit(False)),
         keep,
-        centroids.vectors.shape[1],
+        centroids.dimensions,
         (centroids.ids, centroids.vectors, has_second),
         _rank,
         f"{_NEAREST}, {_RUNNER_UP}" if has_second else _NEAREST,
@@ -127,16 +130,10 @@ def assign_to_stored(
     dimensions: int,
     keep: Sequence[str],
     runner_up: bool = False,
-    max_cells: int = MAX_BROADCAST_CELLS,
+    max_cells: int | None = None,
 ) -> DataFrame:
     """`assign_nearest` for a table of centroids of any size, of which only one part is fetched at a time."""
-    stored = collect_if_small(centroids.select("cluster_id", "centroid"), dimensions, max_cells)
-    if stored is not None:
-        return assign_nearest(points, Centroids.from_arrow(stored, dimensions), keep, runner_up)
-    n_parts = math.ceil(2 * centroids.count() * dimensions / max_cells)
-    part = F.pmod(F.xxhash64("cluster_id"), n_parts)
-    parts = (Centroids.collect(centroids.where(part == number), dimensions) for number in range(n_parts))
-    return _assign_in_parts(points, filter(len, parts), keep, runner_up, Scratch())
+    return assign_nearest(points, open_centroids(centroids, dimensions, max_cells), keep, runner_up)
 
 
 def _assign_in_parts(
@@ -176,12 +173,12 @@ def _rank_in_each(points: np.ndarray, sets: list[tuple]) -> list[np.ndarray]:
     return [np.stack(columns, axis=1) for columns in zip(*ranked)]
 
 
-def assign_to_each(points: DataFrame, sets: Sequence[Centroids], keep: Sequence[str] = ()) -> DataFrame:
+def assign_to_each(points: DataFrame, sets: Sequence[CentroidSet], keep: Sequence[str] = ()) -> DataFrame:
     """Assign under several sets in one scan: arrays `cluster_ids` and `sq_distances`, one element per set.
 
     If a set has no centroids there are no rows.
     """
-    if not fits_broadcast(sum(centroids.vectors.size for centroids in sets)):
+    if not _fit_one_broadcast(*sets):
         lists = {"cluster_ids": F.array().cast("array<bigint>"), "sq_distances": F.array().cast("array<double>")}
         rows = points.select(*dict.fromkeys([*keep, "features"])).withColumns(lists)
         for centroids in sets:
@@ -192,7 +189,7 @@ def assign_to_each(points: DataFrame, sets: Sequence[Centroids], keep: Sequence[
     return map_points(
         points if all(map(len, sets)) else points.where(F.lit(False)),
         keep,
-        sets[0].vectors.shape[1],
+        sets[0].dimensions,
         [(centroids.ids, centroids.vectors) for centroids in sets],
         _rank_in_each,
         "cluster_ids array<bigint>, sq_distances array<double>",
@@ -205,9 +202,9 @@ def _measure_all(points: np.ndarray, model: Mapping[str, np.ndarray]) -> list[np
     return [np.broadcast_to(model["ids"], distances.shape), distances, distances.argmin(axis=1)]
 
 
-def distances_to_all(points: DataFrame, centroids: Centroids, keep: Sequence[str]) -> DataFrame:
+def distances_to_all(points: DataFrame, centroids: CentroidSet, keep: Sequence[str]) -> DataFrame:
     """One row per usable point and centroid: `cluster_id`, `sq_distance`, `distance` and `is_nearest`."""
-    if fits_broadcast(centroids.vectors.size):
+    if _fit_one_broadcast(centroids):
         return _distances_at_once(points, centroids, keep)
     assigned = assign_nearest(points, centroids, list(dict.fromkeys([*keep, "features"])))
     assigned = materialize(assigned.withColumnRenamed("cluster_id", "winner"))
@@ -220,7 +217,7 @@ def _distances_at_once(points: DataFrame, centroids: Centroids, keep: Sequence[s
     measured = map_points(
         points if len(centroids) else points.where(F.lit(False)),
         keep,
-        centroids.vectors.shape[1],
+        centroids.dimensions,
         {"ids": centroids.ids, "vectors": centroids.vectors},
         _measure_all,
         "cluster_ids array<bigint>, sq_distances array<double>, nearest bigint",

@@ -9,15 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import to_matrix, to_vectors
+from centroidal.operators.relational import with_row_numbers
+from centroidal.sources.paths import materialize
 
 # The most coordinates that are broadcast at once: 64 MiB in double precision.
 MAX_BROADCAST_CELLS = 1 << 23
 
+# The most coordinates of a model that is fitted in the memory of Spark's driver. A larger one stays a table.
+MAX_MODEL_CELLS = 1 << 24
+
 
 def fits_broadcast(cells: int) -> bool:
     return cells <= MAX_BROADCAST_CELLS
 
 
+def fits_memory(cells: int) -> bool:
+    return cells <= MAX_MODEL_CELLS
+
+
+class ModelTooLargeError(ValueError):
+    def __init__(self) -> None:
+        super().__init__(f"This fit holds at most {MAX_MODEL_CELLS:,} coordinates; fit_partitioned takes any number")
+
+
+def _part_size(dimensions: int, overhead: int, max_cells: int | None = None) -> int:
+    return max(1, (max_cells or MAX_BROADCAST_CELLS) // (overhead * dimensions))
+
+
 @dataclass(frozen=True)
 class Centroids:
     """Centroids in ascending order of id, so that the lowest row index is the lowest cluster id."""
@@ -28,6 +46,14 @@ class Centroids:
     def __len__(self) -> int:
         return len(self.ids)
 
+    @property
+    def dimensions(self) -> int:
+        return self.vectors.shape[1]
+
+    @property
+    def n_cells(self) -> int:
+        return self.vectors.size
+
     @classmethod
     def numbered(cls, vectors: np.ndarray) -> "Centroids":
         return cls(np.arange(len(vectors), dtype=np.int64), vectors.astype(np.float64))
@@ -39,13 +65,14 @@ class Centroids:
         return cls(table["cluster_id"].to_numpy().astype(np.int64), vectors.astype(np.float64))
 
     @classmethod
-    def collect(cls, centroids: DataFrame, dimensions: int) -> "Centroids":
-        """Fetch rows of `cluster_id` and `centroid`."""
-        return cls.from_arrow(centroids.select("cluster_id", "centroid").toArrow(), dimensions)
+    def collect(cls, centroids: DataFrame, dimensions: int, max_cells: int | None = None) -> "Centroids | None":
+        """Fetch rows of `cluster_id` and `centroid`; None beyond `max_cells`, by default what a fit can hold."""
+        stored = collect_if_small(centroids.select("cluster_id", "centroid"), dimensions, max_cells or MAX_MODEL_CELLS)
+        return None if stored is None else cls.from_arrow(stored, dimensions)
 
     def parts(self, overhead: int = 1) -> Iterator["Centroids"]:
         """The centroids in runs that each fit a broadcast `overhead` times."""
-        step = max(1, MAX_BROADCAST_CELLS // (overhead * self.vectors.shape[1]))
+        step = _part_size(self.dimensions, overhead)
         for start in range(0, len(self), step):
             yield Centroids(self.ids[start : start + step], self.vectors[start : start + step])
 
@@ -63,6 +90,38 @@ class Centroids:
         return spark.createDataFrame(self.to_arrow(**per_cluster))
 
 
+class CentroidTable:
+    """Centroids beyond one broadcast. They are written in id order, and only one part is fetched at a time."""
+
+    def __init__(self, centroids: DataFrame, dimensions: int, max_cells: int | None = None):
+        numbered = with_row_numbers(centroids.select("cluster_id", "centroid"), [], ["cluster_id"], "place")
+        self._rows, self._max_cells = materialize(numbered), max_cells
+        self.dimensions, self.n_cells = dimensions, self._rows.count() * dimensions
+
+    def __len__(self) -> int:
+        return self.n_cells // self.dimensions
+
+    def parts(self, overhead: int = 1) -> Iterator[Centroids]:
+        """As `Centroids.parts`. The files are sorted, so a part reads only its own row groups."""
+        step = _part_size(self.dimensions, overhead, self._max_cells)
+        for first in range(1, len(self) + 1, step):
+            own = self._rows.where(F.col("place").between(first, first + step - 1))
+            yield Centroids.from_arrow(own.toArrow(), self.dimensions)
+
+    def to_frame(self, _: SparkSession) -> DataFrame:
+        return self._rows.drop("place")
+
+
+# What the scoring operators take: centroids of any number.
+CentroidSet = Centroids | CentroidTable
+
+
+def open_centroids(centroids: DataFrame, dimensions: int, max_cells: int | None = None) -> CentroidSet:
+    """Rows of `cluster_id` and `centroid` for scoring: in memory if they fit one broadcast, and else as a table."""
+    fetched = Centroids.collect(centroids, dimensions, max_cells or MAX_BROADCAST_CELLS)
+    return CentroidTable(centroids, dimensions, max_cells) if fetched is None else fetched
+
+
 def collect_if_small(rows: DataFrame, dimensions: int, max_cells: int = MAX_BROADCAST_CELLS) -> pa.Table | None:
     """Fetch rows that hold one vector each; stop and give None as soon as they exceed the size limit."""
     max_rows = max_cells // dimensions

@@ -15,11 +15,13 @@ from centroidal.operators.assign import assign_nearest, assign_to_each, assign_t
 from centroidal.operators.centroids import (
     MAX_BROADCAST_CELLS,
     Centroids,
+    CentroidSet,
     by_dimension,
     collect_if_small,
     fits_broadcast,
+    open_centroids,
 )
-from centroidal.operators.relational import broadcast_if_small, first_rows, lookup_join
+from centroidal.operators.relational import broadcast_if_small, first_rows, lookup_join, with_row_numbers
 from centroidal.session import local_frame
 from centroidal.sources.paths import Scratch, materialize
 
@@ -50,18 +52,28 @@ def assign_to_sets(
 ) -> DataFrame:
     """`set_name`, `cluster_id` and `sq_distance` for every usable point under every stored set.
 
-    All sets share one scan if they can be broadcast together; otherwise each set takes its own.
+    Sets that can be broadcast together share a scan, so the scans follow the size of the table and not the
+    number of its sets.
     """
     stored = collect_if_small(centroid_sets, dimensions, max_cells)
-    if stored is None:
-        names = [row.set_name for row in centroid_sets.select("set_name").distinct().toLocalIterator()]
-        per_set = (
-            assign_to_stored(
-                points, centroid_sets.where(F.col("set_name") == name), dimensions, [], max_cells=max_cells
-            ).withColumn("set_name", F.lit(name))
-            for name in names
-        )
-        return reduce(DataFrame.unionByName, per_set)
+    if stored is not None:
+        return _assign_to_fetched_sets(points, stored, dimensions)
+    # A lot is the small sets that begin in one stretch of half a broadcast, or the one large set that does.
+    half, first = max(1, max_cells // (2 * dimensions)), F.min("place") - 1
+    numbered = materialize(with_row_numbers(centroid_sets, [], ["set_name", "cluster_id"], "place"))
+    sets = numbered.groupBy("set_name").agg((first - first % half).alias("at"), (F.count("*") > half).alias("is_large"))
+    per_lot = []
+    for _, is_large, *names in sets.groupBy("at", "is_large").agg(F.min("set_name"), F.max("set_name")).collect():
+        lot = numbered.where(F.col("set_name").between(*names))
+        if is_large:
+            assigned = assign_to_stored(points, lot, dimensions, [], max_cells=max_cells)
+            per_lot.append(assigned.withColumn("set_name", F.lit(names[0])))
+        else:
+            per_lot.append(_assign_to_fetched_sets(points, lot.toArrow(), dimensions))
+    return reduce(DataFrame.unionByName, per_lot)
+
+
+def _assign_to_fetched_sets(points: DataFrame, stored: pa.Table, dimensions: int) -> DataFrame:
     names = stored["set_name"].unique().to_pylist()
     if not names:
         return local_frame(points.sparkSession, [], "set_name string, cluster_id bigint, sq_distance double")
@@ -81,16 +93,16 @@ def _sums_per_batch(points: DataFrame, centroids: Centroids) -> DataFrame:
 
     The centroids must fit one broadcast.
     """
-    shared = points.sparkSession.sparkContext.broadcast(centroids)
+    shared = points.sparkSession.sparkContext.broadcast((centroids.ids, centroids.vectors))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            model, matrix = shared.value, to_matrix(batch["features"])
-            filled, labels = np.unique(nearest(matrix, model.vectors), return_inverse=True)
+            (ids, vectors), matrix = shared.value, to_matrix(batch["features"])
+            filled, labels = np.unique(nearest(matrix, vectors), return_inverse=True)
             counts, sums = cluster_sums(matrix, labels, len(filled))
             scatter = np.bincount(labels, sq_distances(matrix, (sums / counts[:, None])[labels]))
             yield pa.record_batch(
-                {"cluster_id": model.ids[filled], "n_points": counts, "sums": to_vectors(sums), "scatter": scatter}
+                {"cluster_id": ids[filled], "n_points": counts, "sums": to_vectors(sums), "scatter": scatter}
             )
 
     schema = "cluster_id bigint, n_points bigint, sums array<double>, scatter double"
@@ -105,10 +117,10 @@ def _sums_per_point(assigned: DataFrame) -> DataFrame:
 
 def _partial_sums(points: DataFrame, centroids: DataFrame, dimensions: int, max_cells: int) -> DataFrame:
     """Rows that add up to each cluster's totals: per batch if the centroids fit one broadcast, else per point."""
-    stored = collect_if_small(centroids.select("cluster_id", "centroid"), dimensions, max_cells)
-    if stored is None or not stored.num_rows:
-        return _sums_per_point(assign_to_stored(points, centroids, dimensions, ["features"], max_cells=max_cells))
-    return _sums_per_batch(points, Centroids.from_arrow(stored, dimensions))
+    model = open_centroids(centroids, dimensions, max_cells)
+    if isinstance(model, Centroids) and len(model):
+        return _sums_per_batch(points, model)
+    return _sums_per_point(assign_nearest(points, model, ["features"]))
 
 
 def update_step(
@@ -138,7 +150,7 @@ def label_costs(points: DataFrame, group: str) -> DataFrame:
     return scatter.groupBy(group).agg(F.sum("scatter").alias("label_cost"))
 
 
-def transitions(points: DataFrame, old: Centroids, new: Centroids) -> DataFrame:
+def transitions(points: DataFrame, old: CentroidSet, new: CentroidSet) -> DataFrame:
     """How many usable points go from each cluster of one set to each cluster of another."""
     ids = F.col("cluster_ids")
     return (
@@ -203,32 +215,36 @@ def _moments(points: DataFrame, centroids: Centroids) -> pa.Table:
     Deviations are taken within each batch and then between the batches, so no large squares cancel out.
     """
     size, mean, n_points = F.col("size"), F.col("mean"), F.col("n_points")
-    if not len(centroids) or not fits_broadcast(centroids.vectors.size):
-        values = by_dimension(assign_nearest(points, centroids, ["features"]), "features", "value")
-        moments = F.count("*").alias("size"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
-        return values.groupBy("cluster_id", "dim").agg(*moments).toArrow()
     with Scratch() as scratch:
         parts = by_dimension(scratch.write(_sums_per_batch(points, centroids)), "sums", "value")
         totals = parts.groupBy("cluster_id", "dim").agg(
             F.sum(n_points).alias("size"), (F.sum("value") / F.sum(n_points)).alias("mean")
         )
         offset = F.col("value") / n_points - mean
-        scatter = F.col("scatter") / centroids.vectors.shape[1] + n_points * offset * offset
+        scatter = F.col("scatter") / centroids.dimensions + n_points * offset * offset
         return (
-            parts.join(broadcast_if_small(totals, 40, centroids.vectors.size), ["cluster_id", "dim"])
+            parts.join(broadcast_if_small(totals, 40, centroids.n_cells), ["cluster_id", "dim"])
             .groupBy("cluster_id", "dim", size, mean)
             .agg((F.sum(scatter) / size).alias("variance"))
             .toArrow()
         )
 
 
-def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
+def silhouettes(points: DataFrame, centroids: CentroidSet) -> DataFrame:
     """Each non-empty cluster's mean silhouette under squared distances, exact and without pairs of points.
 
     A point's mean squared distance to the members of a cluster is its squared distance to their mean
     plus their total variance, so one scan for these moments and one for the points suffice.
     """
-    dimensions = centroids.vectors.shape[1]
+    fits = isinstance(centroids, Centroids) and len(centroids) and fits_broadcast(2 * centroids.n_cells)
+    scored, n_clusters = (_silhouettes_at_once if fits else _silhouettes_in_parts)(points, centroids)
+    mean = F.avg("silhouette") if n_clusters > 1 else F.lit(None).cast("double")
+    return scored.groupBy("cluster_id").agg(F.count("*").alias("n_points"), mean.alias("silhouette"))
+
+
+def _silhouettes_at_once(points: DataFrame, centroids: Centroids) -> tuple[DataFrame, int]:
+    """Every point's `cluster_id` and `silhouette`, and the number of non-empty clusters."""
+    dimensions = centroids.dimensions
     moments = _moments(points, centroids).sort_by([("cluster_id", "ascending"), ("dim", "ascending")])
     grid = {
         name: moments[name].to_numpy().reshape(-1, dimensions) for name in ("cluster_id", "size", "mean", "variance")
@@ -240,14 +256,8 @@ def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
         "means": grid["mean"],
         "variances": grid["variance"].sum(axis=1),
     }
-    n_clusters = len(model["ids"])
-    if fits_broadcast(2 * model["means"].size):
-        columns = "cluster_id bigint, silhouette double"
-        scored = map_points(points, [], dimensions, model, _silhouette, columns, n_clusters + 1)
-    else:
-        scored = _silhouettes_in_parts(points, model)
-    mean = F.avg("silhouette") if n_clusters > 1 else F.lit(None).cast("double")
-    return scored.groupBy("cluster_id").agg(F.count("*").alias("n_points"), mean.alias("silhouette"))
+    n_clusters, columns = len(model["ids"]), "cluster_id bigint, silhouette double"
+    return map_points(points, [], dimensions, model, _silhouette, columns, n_clusters + 1), n_clusters
 
 
 def _silhouette(points: np.ndarray, model: Mapping[str, np.ndarray]) -> list[np.ndarray]:
@@ -262,23 +272,27 @@ def _silhouette(points: np.ndarray, model: Mapping[str, np.ndarray]) -> list[np.
     return [model["ids"][labels], np.divide(other - own, larger, out=np.zeros(len(points)), where=defined)]
 
 
-def _silhouettes_in_parts(points: DataFrame, model: Mapping[str, np.ndarray]) -> DataFrame:
-    """`_silhouette` for a model beyond the broadcast limit.
+def _silhouettes_in_parts(points: DataFrame, centroids: CentroidSet) -> tuple[DataFrame, int]:
+    """`_silhouettes_at_once` for a model beyond the broadcast limit, whose moments stay a table.
 
     With its deviation as a further coordinate, a cluster's mean lies as far from a point as its members
     do on average, so the closest other cluster comes from a nearest-centroid search.
     """
-    spreads = Centroids(model["ids"], np.column_stack([model["means"], np.sqrt(model["variances"])]))
+    rows = assign_nearest(points, centroids, ["features"])
+    coordinates = [F.col("features")[dim] for dim in range(centroids.dimensions)]
+    variance = F.aggregate(F.array(*map(F.var_pop, coordinates)), F.lit(0.0), lambda total, each: total + each)
+    lifted_mean = F.array(*map(F.avg, coordinates), F.sqrt(variance)).alias("centroid")
+    moments = materialize(rows.groupBy("cluster_id").agg(F.count("*").alias("size"), lifted_mean))
+    spreads = open_centroids(moments, centroids.dimensions + 1)
     lifted = F.array_append(F.col("features").cast("array<double>"), 0.0).alias("features")
-    rows = assign_nearest(points, Centroids(model["ids"], model["centroids"]), ["features"])
     rows = assign_nearest(rows.select(F.col("cluster_id").alias("home"), lifted), spreads, ["home", "features"], True)
     other = F.when(F.col("cluster_id") == F.col("home"), F.col("second_sq_distance")).otherwise(F.col("sq_distance"))
     rows = rows.select(F.col("home").alias("cluster_id"), "features", other.alias("other"))
     squares, size = F.zip_with("features", "centroid", lambda x, y: (x - y) * (x - y)), F.col("size")
     own = F.try_divide(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) * size, size - 1)
     silhouette = F.zeroifnull(finite(F.try_divide(F.col("other") - own, F.greatest("other", own))))
-    rows = lookup_join(rows, spreads.to_frame(points.sparkSession, size=model["sizes"]), ["cluster_id"])
-    return rows.select("cluster_id", silhouette.alias("silhouette"))
+    rows = lookup_join(rows, moments, ["cluster_id"])
+    return rows.select("cluster_id", silhouette.alias("silhouette")), len(spreads)
 
 
 def label_recovery(assigned: DataFrame, group: str) -> DataFrame:

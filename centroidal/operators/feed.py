@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators.assign import assign_nearest
-from centroidal.operators.centroids import Centroids
+from centroidal.operators.centroids import CentroidSet
 from centroidal.operators.points import with_defects
 from centroidal.operators.relational import latest_per_key
 from centroidal.sources.buckets import MIN_BUCKETS, Buckets
@@ -44,17 +44,17 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return distinct_rows(events, ["event_id"])
 
 
-def assign_distinct_events(events: DataFrame, centroids: Centroids, keep: Sequence[str]) -> DataFrame:
+def assign_distinct_events(events: DataFrame, centroids: CentroidSet, keep: Sequence[str]) -> DataFrame:
     """`assign_nearest` for the `distinct_events`. The pass that scores them also thins out their copies."""
     return assign_nearest(events, centroids, ["event_id", *keep], thin_by="event_id").dropDuplicates(["event_id"])
 
 
-def score_events(events: DataFrame, centroids: Centroids) -> DataFrame:
+def score_events(events: DataFrame, centroids: CentroidSet) -> DataFrame:
     """Assign each distinct event of a table or stream. An unusable one gets a `reason` instead.
 
     Copies are dropped after scoring, so that no usable vector is ever shuffled.
     """
-    checked = with_defects(events, centroids.vectors.shape[1])
+    checked = with_defects(events, centroids.dimensions)
     checked = checked.withColumn("rejected_features", F.when(F.col("reason").isNotNull(), F.col("features")))
     return assign_distinct_events(checked, centroids, ["point_id", "reason", "rejected_features"])
 

@@ -1,57 +1,98 @@
-"""Comparing clusterings of the same points whose cluster ids are unrelated."""
+"""Comparing clusterings of the same points whose cluster ids are unrelated.
 
-from collections.abc import Mapping
+Two clusterings can overlap in k² pairs of clusters, so the overlaps stay a table. Only each cluster's few largest
+are fetched and matched. The prices of that matching then show, in a scan of the table, whether any other pair could
+improve it. Such pairs are fetched too, until none is left and the matching is proven the best of all.
+"""
+
+from collections.abc import Mapping, Sequence
+from heapq import heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from centroidal.functions.geometry import nearest, sq_distances
-from centroidal.operators.blocks import Block, PointBlocks, Request
+from centroidal.functions.geometry import sq_distances
+from centroidal.operators.assign import assign_to_each
+from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids
-from centroidal.operators.evaluation import transitions
+from centroidal.operators.relational import first_rows
+from centroidal.sources.paths import Scratch
+
+# How many of a cluster's overlaps are fetched at a time.
+PAIRS_PER_CLUSTER = 8
+
+
+class Matching(NamedTuple):
+    """A column for each row. No pair weighs more than its two prices, and a matched pair weighs just that."""
 
+    columns: list[int]
+    row_prices: list[int]
+    column_prices: list[int]
 
-def best_matching(overlap: np.ndarray) -> np.ndarray:
-    """For each row of a square matrix a column of its own, so that the matched cells have the largest sum.
 
-    This is the Hungarian method: rows enter one by one along the cheapest path of reassignments.
+def best_matching(weights: Sequence[Mapping[int, int]]) -> Matching:
+    """The heaviest matching in a square matrix, of which each row lists its non-zero weights by column.
+
+    This is the Hungarian method: rows enter one by one along the cheapest path of reassignments. Each has a
+    spare column of weight 0, and those that end in it share out the unused columns.
     """
-    size = len(overlap)
-    cost = (overlap.max() - overlap).astype(np.float64)
-    row_price, column_price = np.zeros(size), np.zeros(size)
-    column_of, row_of = np.full(size, -1), np.full(size, -1)
+    size = len(weights)
+    row_prices, column_prices = [0] * size, [0] * (2 * size)
+    column_of, row_of = [None] * size, [None] * (2 * size)
     for entering in range(size):
-        distance, reached_from = np.full(size, np.inf), np.full(size, -1)
-        settled = np.zeros(size, dtype=bool)
-        row, travelled = entering, 0.0
-        while row >= 0:
-            via_row = travelled + cost[row] - row_price[row] - column_price
-            shorter = ~settled & (via_row < distance)
-            distance[shorter], reached_from[shorter] = via_row[shorter], row
-            column = np.where(settled, np.inf, distance).argmin()
-            settled[column], travelled, row = True, distance[column], row_of[column]
-        displaced = settled & (row_of >= 0)
-        row_price[entering] += travelled
-        row_price[row_of[displaced]] += travelled - distance[displaced]
-        column_price[settled] -= travelled - distance[settled]
-        while column >= 0:
-            row = row_of[column] = reached_from[column]
+        frontier, settled, row, travelled = [], {}, entering, 0
+        while row is not None:
+            for column, weight in (*weights[row].items(), (size + row, 0)):
+                heappush(frontier, (travelled + row_prices[row] + column_prices[column] - weight, column, row))
+            while frontier[0][1] in settled:
+                heappop(frontier)
+            travelled, column, reached_from = heappop(frontier)
+            settled[column], row = (travelled, reached_from), row_of[column]
+        row_prices[entering] -= travelled
+        for passed, (distance, _) in settled.items():
+            if row_of[passed] is not None:
+                column_prices[passed] += travelled - distance
+                row_prices[row_of[passed]] -= travelled - distance
+        while column is not None:
+            row = row_of[column] = settled[column][1]
             column_of[row], column = column, column_of[row]
-    return column_of
+    unused = (column for column in range(size) if row_of[column] is None)
+    return Matching([own if own < size else next(unused) for own in column_of], row_prices, column_prices[:size])
+
+
+def match_table(pairs: DataFrame, size: int, per_row: int = PAIRS_PER_CLUSTER) -> tuple[list[int], list[int]]:
+    """`best_matching` for a written table of `row`, `column` and `weight`: each row's column, and that weight."""
+    fetched, gaining = [{} for _ in range(size)], pairs.withColumn("slack", -F.col("weight"))
+    while new := first_rows(gaining, ["row"], ["slack", "column"], per_row, "place").collect():
+        for pair in new:
+            fetched[pair["row"]][pair["column"]] = pair["weight"]
+        matching, priced = best_matching(fetched), pairs
+        for side, prices in (("row", matching.row_prices), ("column", matching.column_prices)):
+            listed = pa.table({side: np.arange(size), f"{side}_price": prices})
+            priced = priced.join(pairs.sparkSession.createDataFrame(listed), side)
+        gaining = priced.withColumn("slack", F.expr("row_price + column_price - weight")).where("slack < 0")
+    columns = best_matching(fetched).columns
+    return columns, [own.get(column, 0) for own, column in zip(fetched, columns)]
 
 
-def _count_overlap(block: Block, pair: tuple) -> tuple:
-    k = len(pair[0])
-    cells = nearest(block.points, pair[0]) * k + nearest(block.points, pair[1])
-    return (np.bincount(cells, minlength=k * k).reshape(k, k),)
+def _overlaps(points: DataFrame, base: Centroids, others: Sequence[Centroids]) -> DataFrame:
+    """The points shared by each pair of clusters, with the other sets as blocks along the diagonal of one matrix."""
+    ids, block = F.col("cluster_ids"), F.col("nth").cast("bigint") * len(base)
+    return (
+        assign_to_each(points, [Centroids.numbered(each.vectors) for each in (base, *others)])
+        .select(ids[0].alias("own"), F.posexplode(F.slice(ids, 2, len(others))).alias("nth", "other"))
+        .groupBy((block + F.col("own")).alias("row"), (block + F.col("other")).alias("column"))
+        .agg(F.count("*").alias("weight"))
+    )
 
 
-def _count_overlap_in_parts(points: DataFrame, pair: tuple) -> tuple:
-    cells = transitions(points, *map(Centroids.numbered, pair)).toArrow()
-    overlap = np.zeros((len(pair[0]),) * 2, np.int64)
-    overlap[cells["old_cluster_id"].to_numpy(), cells["new_cluster_id"].to_numpy()] = cells["n_points"].to_numpy()
-    return (overlap,)
+def _totals(pairs: DataFrame, side: str, size: int) -> np.ndarray:
+    totals, summed = np.zeros(size, np.int64), pairs.groupBy(side).sum("weight").toArrow()
+    totals[summed[0].to_numpy()] = summed[1].to_numpy()
+    return totals
 
 
 def agreement(blocks: PointBlocks, base: Centroids, others: Mapping[str, Centroids]) -> DataFrame:
@@ -60,23 +101,23 @@ def agreement(blocks: PointBlocks, base: Centroids, others: Mapping[str, Centroi
     One row per other set (`variant`) and base cluster. `n_differing` of its `n_points` lie outside the
     matched cluster, and `agreement` is the share of all points that the variant clusters alike.
     """
-    k = len(base)
-    shapes = [(k, 2 * blocks.dimensions + k)] * len(others)
-    requests = [Request(0, (base.vectors, other.vectors)) for other in others.values()]
-    overlaps = blocks.answer(requests, shapes, _count_overlap, lambda a, b: (a[0] + b[0],), _count_overlap_in_parts)
+    k, size = len(base), len(base) * len(others)
+    with Scratch() as scratch:
+        pairs = scratch.write(_overlaps(blocks.rows(), base, list(others.values())))
+        matched, shared = map(np.array, match_table(pairs, size))
+        sizes, matched_sizes = _totals(pairs, "row", size), _totals(pairs, "column", size)[matched]
     tables = []
-    for (name, other), (overlap,) in zip(others.items(), overlaps):
-        matched = best_matching(overlap)
-        sizes, shared = overlap.sum(axis=1), overlap[np.arange(k), matched]
+    for first, (name, other) in zip(range(0, size, k), others.items()):
+        own = slice(first, first + k)
         columns = {
             "variant": [name] * k,
             "cluster_id": base.ids,
-            "matched_cluster_id": other.ids[matched],
-            "n_points": sizes,
-            "n_matched_points": overlap.sum(axis=0)[matched],
-            "n_differing": sizes - shared,
-            "centroid_distance": np.sqrt(sq_distances(base.vectors, other.vectors[matched])),
-            "agreement": np.full(k, shared.sum() / sizes.sum()),
+            "matched_cluster_id": other.ids[matched[own] - first],
+            "n_points": sizes[own],
+            "n_matched_points": matched_sizes[own],
+            "n_differing": sizes[own] - shared[own],
+            "centroid_distance": np.sqrt(sq_distances(base.vectors, other.vectors[matched[own] - first])),
+            "agreement": np.full(k, shared[own].sum() / sizes[own].sum()),
         }
         tables.append(pa.table(columns))
     return blocks.spark.createDataFrame(pa.concat_tables(tables))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from centroidal.functions.geometry import nearest, sq_distances, uniform_by_id
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import Block, PointBlocks, Request
-from centroidal.operators.centroids import Centroids
+from centroidal.operators.centroids import Centroids, ModelTooLargeError, fits_memory
 from centroidal.sources.paths import Scratch
 
 SEED = 42
@@ -138,6 +138,8 @@ def _first_of_each(points: np.ndarray) -> np.ndarray:
 
 def choose_starts(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Block]:
     """The starting points of every draw, in cluster order. All draws share their scans."""
+    if not all(fits_memory(draw.k * draw.dimensions) for draw in draws):
+        raise ModelTooLargeError
     states = [Seeding(draw) for draw in draws]
     while active := {index: state for index, state in enumerate(states) if not state.finished}:
         requests = [Request(state.draw.group, state.next_scan()) for state in active.values()]

@@ -28,7 +28,7 @@ from centroidal.operators.resumable import continue_fit
 from centroidal.operators.seeding import SEED
 from centroidal.operators.tiles import PointTiles
 from centroidal.operators.tracked import TrackedFit
-from centroidal.plans.inputs import centroid_set, load_centroids, points_to_fit, stored_points
+from centroidal.plans.inputs import centroid_set, points_to_fit, starting_centroids, stored_points
 from centroidal.session import local_frame
 from centroidal.sources.paths import output_folder
 from centroidal.sources.store import accepted, output_table, write_with_quarantine
@@ -126,7 +126,8 @@ def kmeans_relocate_empty(
     repeat, or the squared moves add up to at most 1e-4 of the points' mean variance. The model is stored.
     """
     with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
-        model = relocating_fit(blocks, k if plusplus else load_centroids(spark, data_dir, set_name), max_passes, seed)
+        start = k if plusplus else starting_centroids(spark, data_dir, set_name)
+        model = relocating_fit(blocks, start, max_passes, seed)
     model.save(output_table(spark, output_dir, "relocated_model"))
     rows = by_dimension(model.clusters(spark, n_relocations=np.int32(model.relocations)), "centroid", "coord")
     return rows.select("cluster_id", "dim", "coord", "n_points", "n_relocations", "iterations")
@@ -211,7 +212,7 @@ def kmeans_warm_start(
 ) -> DataFrame:
     """Refine a stored centroid set on `points`, and store the outcome as the new set `<set_name>_refined`."""
     with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
-        model = refine(blocks, load_centroids(spark, data_dir, set_name), DOUBLE_PRECISION.limited_to(max_passes))
+        model = refine(blocks, starting_centroids(spark, data_dir, set_name), DOUBLE_PRECISION.limited_to(max_passes))
     refined = model.centroids.to_frame(spark).select(F.lit(f"{set_name}_refined").alias("set_name"), "*")
     output_table(spark, output_dir, "refined_centroid_set").replace(refined)
     return model.coordinates(spark)
@@ -264,7 +265,7 @@ def kmeans_minibatch(
     spark: SparkSession, data_dir: str, set_name: str = "serving", batches: int = 8, seed: int = SEED
 ) -> DataFrame:
     """Refine a stored centroid set on random batches that use each point once, and measure it on all points."""
-    start = load_centroids(spark, data_dir, set_name)
+    start = starting_centroids(spark, data_dir, set_name)
     return minibatch_fit(points_to_fit(spark, data_dir), start, batches, seed).clusters(spark).drop("iterations")
 
 
@@ -273,7 +274,7 @@ def kmeans_sample_fit(
 ) -> DataFrame:
     """Refine a stored centroid set on a uniform sample of `points`, and measure it on all points."""
     points = stored_points(spark, data_dir)
-    centroids, n_sampled = sample_fit(points, load_centroids(spark, data_dir, set_name), fraction, seed=seed)
+    centroids, n_sampled = sample_fit(points, starting_centroids(spark, data_dir, set_name), fraction, seed=seed)
     return _measured_on(points, centroids).withColumn("n_sampled", F.lit(n_sampled).cast("bigint"))
 
 

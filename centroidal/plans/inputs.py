@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import is_usable
-from centroidal.operators.centroids import Centroids
+from centroidal.operators.centroids import Centroids, CentroidSet, ModelTooLargeError, open_centroids
 from centroidal.operators.points import usable_points, with_features
 from centroidal.sources.tables import FLAT_FEATURES, VECTOR_DIMENSIONS, VECTOR_TASK_BYTES, read_table, spread
 
@@ -29,9 +29,17 @@ def centroid_set(spark: SparkSession, data_dir: str, set_name: str) -> DataFrame
     return centroid_sets(spark, data_dir).where(F.col("set_name") == set_name).drop("set_name")
 
 
-def load_centroids(spark: SparkSession, data_dir: str, set_name: str) -> Centroids:
-    """One stored set as a model."""
-    return Centroids.collect(centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS)
+def load_centroids(spark: SparkSession, data_dir: str, set_name: str) -> CentroidSet:
+    """One stored set of any size, to score against."""
+    return open_centroids(centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS)
+
+
+def starting_centroids(spark: SparkSession, data_dir: str, set_name: str) -> Centroids:
+    """One stored set for a fit that keeps its model in memory. A set too large for that is an error."""
+    centroids = Centroids.collect(centroid_set(spark, data_dir, set_name), VECTOR_DIMENSIONS)
+    if centroids is None:
+        raise ModelTooLargeError
+    return centroids
 
 
 def dataset_rows(spark: SparkSession, data_dir: str, precision: str = "float") -> DataFrame:

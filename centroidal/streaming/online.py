@@ -13,7 +13,7 @@ from centroidal.operators.centroids import Centroids, by_dimension
 from centroidal.operators.feed import distinct_events
 from centroidal.operators.incremental import RunningMeans
 from centroidal.operators.points import usable_points
-from centroidal.plans.inputs import load_centroids
+from centroidal.plans.inputs import starting_centroids
 from centroidal.sources.store import Table
 from centroidal.sources.tables import VECTOR_DIMENSIONS, stream_table
 from centroidal.streaming.runner import append_batch, run_stream, stream_folder
@@ -74,7 +74,7 @@ def stream_online_kmeans(
     One that adds to an earlier day moves the centroids that later days began with, so these are redone.
     """
     folder = stream_folder(spark, output_dir, "online_kmeans")
-    start = load_centroids(spark, data_dir, set_name)
+    start = starting_centroids(spark, data_dir, set_name)
     events, saves = Table(spark, f"{folder}/events"), Table(spark, f"{folder}/centroids")
     outset = _Step(RunningMeans.starting_at(start), start, _BEFORE_ALL_DAYS, None)
     day = F.col("day")

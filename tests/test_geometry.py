@@ -71,7 +71,7 @@ def test_uniform_by_id_is_uniform_and_independent_between_seeds():
 def test_best_matching_is_optimal(seed):
     size = seed % 6 + 1
     overlap = np.random.default_rng(seed).integers(0, 8, (size, size))
-    matched = best_matching(overlap)
+    matched = best_matching([{column: row[column] for column in np.flatnonzero(row)} for row in overlap]).columns
     assert sorted(matched) == list(range(size))
     assert overlap[range(size), matched].sum() == max(
         overlap[range(size), order].sum() for order in permutations(range(size))

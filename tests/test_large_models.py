@@ -1,17 +1,20 @@
 """A model beyond the broadcast limit is taken in parts, and gives the same rows."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 
 from centroidal.catalog import JOBS
 from centroidal.operators import centroids
 from centroidal.operators.blocks import PointBlocks
+from centroidal.operators.evaluation import assign_to_sets
 from centroidal.operators.kmeans import Variant, fit_models
 from centroidal.operators.lloyd import Rules
-from centroidal.operators.matching import agreement
+from centroidal.operators.matching import agreement, match_table
 from centroidal.session import local_frame
 from tests import odd_tables
-from tests.support import SQL, assert_same_rows, rows_of, run_sql, write_table
+from tests.support import SQL, assert_same_rows, points_frame, rows_of, run_sql, write_table
 
 
 def test_fits_and_their_matching(spark, monkeypatch):
@@ -45,5 +48,42 @@ def test_scoring_jobs(spark, tmp_path, monkeypatch, name):
     write_table(tmp_path, "point_feed", odd_tables.point_feed())
     monkeypatch.setattr(centroids, "MAX_BROADCAST_CELLS", 130)
     expected = run_sql(SQL[name.removesuffix("_approx")], tmp_path)
-    assert_same_rows(JOBS[name](spark, str(tmp_path)), expected)
-    assert expected.num_rows
+    frame_type, fetched = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+
+    def noting_the_size(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_type, "toArrow", noting_the_size)
+        result = JOBS[name](spark, str(tmp_path))
+    assert_same_rows(result, expected)
+    assert expected.num_rows and max(map(len, fetched)) < 4
+
+
+def test_many_small_sets_share_their_scans(spark):
+    sizes = {**{f"small {number:02}": 1 for number in range(12)}, "large": 9, "tail": 2}
+    rows = [(name, key, [key - 0.25]) for name, size in sizes.items() for key in range(size)]
+    sets = local_frame(spark, rows, "set_name string, cluster_id bigint, centroid array<double>")
+    assigned = assign_to_sets(points_frame(spark, [[7]]), sets, 1, max_cells=8)
+    nearest = {name: min(size - 1, 7) for name, size in sizes.items()}
+    assert sorted(assigned.select("set_name", "cluster_id").collect()) == sorted(nearest.items())
+    assert assigned._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") <= 6
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_matching_from_one_pair_per_row_at_a_time_is_the_best_of_all(spark, seed):
+    random = np.random.default_rng(seed)
+    weights = random.integers(0, 9, (6, 6)) * (random.random((6, 6)) < 0.6) * [9, 3, 1, 1, 1, 0]
+    cells = [(int(row), int(column), int(weights[row, column])) for row, column in np.argwhere(weights)]
+    columns, shared = match_table(local_frame(spark, cells, "row bigint, column bigint, weight bigint"), 6, per_row=1)
+    assert sorted(columns) == list(range(6)) and shared == weights[range(6), columns].tolist()
+    assert sum(shared) == max(weights[range(6), order].sum() for order in permutations(range(6)))
+
+
+@pytest.mark.parametrize("name", ["kmeans_history", "kmeans_minibatch"])
+def test_fits_that_keep_their_model_in_memory_refuse_one_too_large(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr(centroids, "MAX_MODEL_CELLS", 130)
+    with pytest.raises(centroids.ModelTooLargeError):
+        JOBS[name](spark, odd_data)
