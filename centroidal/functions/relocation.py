@@ -5,6 +5,7 @@ kept out of the sums until it is known who takes them: subtracting a wild outlie
 digits of everything else in its cluster.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,12 @@ def merge_outliers(left: tuple, right: tuple) -> tuple:
     return set_aside(left[0], left[1] + right[1], *map(np.concatenate, zip(left[2:], right[2:])))
 
 
+def list_takeovers(counts: np.ndarray, outliers: Outliers) -> Iterator[tuple]:
+    """For each empty cluster: its number, and the id, former cluster and squared distance of the point it takes."""
+    columns = np.flatnonzero(counts == 0), outliers.ids, outliers.labels, outliers.sq_distances
+    return zip(*(values.tolist() for values in columns))
+
+
 def after_takeovers(counts: np.ndarray, outliers: Outliers) -> tuple[np.ndarray, np.ndarray]:
     """The counts and sums once the empty clusters, in ascending order, have each taken over an outlier."""
     empty = np.flatnonzero(counts == 0)[: len(outliers.ids)]

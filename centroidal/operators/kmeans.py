@@ -27,6 +27,8 @@ from centroidal.operators.tiles import PointTiles
 from centroidal.session import local_frame
 from centroidal.sources.store import Table
 
+TAKEOVER_SCHEMA = "iteration int, cluster_id bigint, point_id bigint, from_cluster_id bigint, sq_distance double"
+
 
 @dataclass(frozen=True)
 class Variant:
@@ -68,6 +70,7 @@ class KMeansModel:
     start_ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     history: tuple[PassRecord, ...] = ()
     relocations: np.ndarray | int = 0
+    takeovers: tuple[tuple, ...] = ()
 
     @property
     def k(self) -> int:
@@ -100,6 +103,12 @@ class KMeansModel:
         schema = "iteration int, n_changed bigint, n_empty int, cost double, max_shift double, moved boolean"
         return local_frame(spark, self.history, schema)
 
+    def relocated_points(self, spark: SparkSession) -> DataFrame:
+        """One row per point that an empty cluster took over: in which pass, from which cluster, and from how far."""
+        ids = self.centroids.ids.tolist()
+        rows = [(nth, ids[taker], point, ids[loser], distance) for nth, taker, point, loser, distance in self.takeovers]
+        return local_frame(spark, rows, TAKEOVER_SCHEMA)
+
     def assign(self, points: DataFrame, keep: Sequence[str] = ("point_id",)) -> DataFrame:
         """The `keep` columns with `cluster_id` and `sq_distance`, both null for unusable features."""
         return assign_nearest(points, self.centroids, keep)
@@ -136,6 +145,7 @@ def models_of(blocks: PointBlocks, fits: Sequence[Fit]) -> list[KMeansModel]:
             cpu_seconds=fit.cpu_seconds,
             history=fit.history,
             relocations=fit.relocations,
+            takeovers=fit.takeovers,
         )
         for fit, total in zip(fits, totals)
     ]

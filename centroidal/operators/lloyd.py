@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import cluster_sums, nearest, sq_distances, to_matrix
-from centroidal.functions.relocation import Outliers, after_takeovers, merge_outliers, set_aside
+from centroidal.functions.relocation import Outliers, after_takeovers, list_takeovers, merge_outliers, set_aside
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import Block, PointBlocks, Request
 from centroidal.operators.centroids import Centroids, by_dimension
@@ -53,6 +53,12 @@ class Rules:
     def limited_to(self, max_passes: int) -> "Rules":
         return replace(self, max_passes=max_passes)
 
+    def are_met(self, shift: float, sq_moves: float, variance: float | None, repeats: bool) -> bool:
+        """Whether a pass ends the fit, by its largest and summed squared moves and whether its assignments repeat."""
+        if self.variance_tolerance is None:
+            return not shift > self.tolerance and (repeats or not self.settle_assignments)
+        return repeats or bool(sq_moves <= self.variance_tolerance * variance)
+
 
 DOUBLE_PRECISION = Rules()
 SINGLE_PRECISION = Rules(tolerance=1e-6, settle_assignments=True, precision="float32")
@@ -98,7 +104,7 @@ class Fit:
 
     Empty clusters are rare, so after the first pass a relocating fit sets aside only as many `spares` as the pass
     before needed. A pass that finds more clusters empty is made again with enough. `variance` is measured on the
-    way in the first pass, and `relocations` counts the points that each cluster has taken over.
+    way in the first pass. `takeovers` has the pass and the `list_takeovers` entry of every relocation so far.
     """
 
     centroids: np.ndarray
@@ -114,7 +120,13 @@ class Fit:
     history: tuple[PassRecord, ...] = ()
     spares: int = _FIRST_SPARES
     variance: float | None = None
-    relocations: np.ndarray | int = 0
+    takeovers: tuple[tuple, ...] = ()
+
+    @property
+    def relocations(self) -> np.ndarray:
+        """How many points each cluster has taken over."""
+        takers = np.array([cluster for _, cluster, *_ in self.takeovers], np.intp)
+        return np.bincount(takers, minlength=len(self.centroids))
 
     @property
     def finished(self) -> bool:
@@ -140,16 +152,14 @@ class Fit:
         )
         if n_takeovers > self.spares:
             return measured
-        counts, sums = after_takeovers(total.counts, Outliers(*total.outliers)) if n_takeovers else total[:2]
+        counts, sums, taken = total.counts, total.sums, ()
+        if n_takeovers:
+            outliers = Outliers(*total.outliers)
+            taken, (counts, sums) = list_takeovers(counts, outliers), after_takeovers(counts, outliers)
         before = self.centroids.astype(rules.precision)
         centroids = cluster_means(counts, sums, before)
-        shift = float(np.abs(centroids - before).max())
+        shift, sq_moves = float(np.abs(centroids - before).max()), sq_distances(centroids, before).sum()
         moved = shift > rules.tolerance
-        if rules.variance_tolerance is None:
-            converged = not moved and (not rules.settle_assignments or self._repeats(total))
-        else:
-            is_calm = sq_distances(centroids, before).sum() <= rules.variance_tolerance * measured.variance
-            converged = bool(is_calm) or self._repeats(total)
         return replace(
             measured,
             centroids=centroids,
@@ -157,9 +167,9 @@ class Fit:
             counts=total.counts,
             sums=total.sums,
             iterations=self.iterations + 1,
-            converged=converged,
+            converged=rules.are_met(shift, sq_moves, measured.variance, self._repeats(total)),
             history=(*self.history, self._record(total, shift if moved else 0.0)) if rules.trace else (),
-            relocations=self.relocations + (counts > total.counts) if n_takeovers else self.relocations,
+            takeovers=(*self.takeovers, *((self.iterations + 1, *entry) for entry in taken)),
         )
 
     def _first_changes(self, total: Tally) -> int:

@@ -1,15 +1,19 @@
 """K-means with a model that no single machine holds: the centroids stay a table from start to end.
 
 The table is cut into ranges of clusters. A pass sends every range to every tile of the cached points, where the
-ranges stream past and each point keeps its nearest so far. The tile then gives sums for just the clusters that it
-has points in, and these are joined back to the table. Nothing but the largest move is ever collected.
+ranges stream past and each point keeps its nearest so far. That search is by far the dearest step, so its outcome is
+written at once, as a row per tile. Empty clusters and far points can then be ranked and paired in Spark, however many
+they are, before the tiles give sums for just the clusters that they have points in. Nothing but a few totals is
+ever collected.
 
-A pass shuffles the model once per tile, so the tiles should be large: each pair of a tile and a range then takes
-far longer to multiply than to send.
+The search is exact, so its work grows with points times clusters, and so does its shuffle of the model once per tile.
+Tiles are large, so that a range takes far longer to multiply than to send. `tree` grows with the points alone.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +22,12 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.geometry import cluster_sums, nearest, sq_distances, to_vectors, uniform_by_id
 from centroidal.operators.blocks import Block
-from centroidal.operators.lloyd import DOUBLE_PRECISION, MAX_PASSES
-from centroidal.operators.relational import with_row_numbers
+from centroidal.operators.kmeans import TAKEOVER_SCHEMA, choose_k
+from centroidal.operators.lloyd import DOUBLE_PRECISION, Rules
+from centroidal.operators.points import mean_variance
+from centroidal.operators.relational import first_rows, with_row_numbers
 from centroidal.operators.tiles import PointTiles, packed_blocks, read_blocks, record_type
+from centroidal.session import local_frame
 from centroidal.sources.paths import Scratch, materialize
 
 # The coordinates in a tile of points and in a range of centroids: 16 MiB each, in single and double precision.
@@ -30,8 +37,10 @@ RANGE_CELLS = 1 << 21
 # The nearest-centroid search is fastest per distance at about this many centroids.
 _CENTROIDS_AT_ONCE = 1024
 
-# What to make of a tile, its points' cluster ids and their squared distances.
-_Finish = Callable[[Block, np.ndarray, np.ndarray], pa.RecordBatch]
+
+class FittedTables(NamedTuple):
+    clusters: DataFrame  # `cluster_id`, the final `centroid`, the `n_points` nearest to it, their `cost`, `iterations`
+    takeovers: DataFrame  # as `KMeansModel.relocated_points`
 
 
 def first_points(points: DataFrame, k: int) -> DataFrame:
@@ -46,8 +55,11 @@ def _in_ranges(centroids: DataFrame, dimensions: int, range_cells: int) -> DataF
     return numbered.withColumn("range", F.expr(f"(range - 1) div {math.ceil(range_cells / max(dimensions, 1))}"))
 
 
-def _search(tiles: PointTiles, model: DataFrame, finish: _Finish, schema: str) -> DataFrame:
-    """Join tiles and ranges block by block. The tiles do not move, so each meets all its ranges in one task."""
+def _search(tiles: PointTiles, model: DataFrame) -> DataFrame:
+    """Per `tile`, arrays of its points' `point_id`, nearest `cluster_id` and `sq_distance`.
+
+    Tiles and ranges are joined block by block. The tiles do not move, so each meets all its ranges in one task.
+    """
     point, centroid = tiles.record, record_type(np.float64, tiles.dimensions)
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,76 +70,112 @@ def _search(tiles: PointTiles, model: DataFrame, finish: _Finish, schema: str) -
                 for first in range(0, len(centroids), _CENTROIDS_AT_ONCE):
                     labels = first + nearest(block.points, centroids[first : first + _CENTROIDS_AT_ONCE])
                     ids, distances = cluster_ids[labels], sq_distances(block.points, centroids[labels])
-                    _, best_ids, least = best.setdefault(tile, (block, ids, distances))
+                    _, best_ids, least = best.setdefault(tile, (block.ids, ids, distances))
                     wins = (distances < least) | ((distances == least) & (ids < best_ids))
                     best_ids[wins], least[wins] = ids[wins], distances[wins]
-        return (finish(*found) for found in best.values())
+        for tile, found in best.items():
+            lists = (to_vectors(values[None, :]) for values in found)
+            yield pa.record_batch([[tile], *lists], names=["tile", "point_id", "cluster_id", "sq_distance"])
 
     model = model if tiles.n_points else model.limit(0)
     ranges = packed_blocks(model, "range", "cluster_id", "centroid", centroid, tiles.n_tasks)
     every_tile = F.sequence(F.lit(0).cast("bigint"), F.lit(tiles.n_tiles - 1))
     copies = tiles.alongside(ranges.select(F.explode(every_tile).alias("tile"), F.col("block").alias("centroids")))
+    schema = "tile bigint, point_id array<bigint>, cluster_id array<bigint>, sq_distance array<double>"
     return tiles.rows.hint("shuffle_hash").join(copies, "tile").mapInArrow(search_tiles, schema)
 
 
-def _cluster_totals(block: Block, cluster_ids: np.ndarray, distances: np.ndarray) -> pa.RecordBatch:
+def _per_point(found: DataFrame) -> DataFrame:
+    return found.select("tile", F.inline(F.arrays_zip("point_id", "cluster_id", "sq_distance")))
+
+
+def _takeovers(found: DataFrame, model: DataFrame, scratch: Scratch) -> DataFrame:
+    """The empty clusters in id order, each with one of the farthest points and its `tile`, ties to the lowest id."""
+    assigned = _per_point(found)
+    empty = scratch.write(model.select("cluster_id").subtract(assigned.select("cluster_id").distinct()))
+    n_empty = empty.count()
+    far = assigned.withColumnRenamed("cluster_id", "from_cluster_id").withColumn("nearness", -F.col("sq_distance"))
+    far = first_rows(far, [], ["nearness", "point_id"], n_empty, "place")
+    return scratch.write(first_rows(empty, [], ["cluster_id"], n_empty, "place").join(far, "place"))
+
+
+def _cluster_totals(block: Block, cluster_ids: np.ndarray) -> pa.RecordBatch:
     filled, labels = np.unique(cluster_ids, return_inverse=True)
     counts, sums = cluster_sums(block.points, labels, len(filled))
     members = np.zeros(len(filled), np.int64)
     np.bitwise_xor.at(members, labels, uniform_by_id(block.ids, 0).view(np.int64))
-    columns = [filled, counts, np.bincount(labels, distances), members, to_vectors(sums)]
-    return pa.record_batch(columns, names=["cluster_id", "n_points", "cost", "members", "sums"])
+    return pa.record_batch({"cluster_id": filled, "n_points": counts, "members": members, "sums": to_vectors(sums)})
 
 
-def _with_totals(tiles: PointTiles, model: DataFrame) -> DataFrame:
-    """Add to every centroid the `n_points`, `cost` and `mean` of its members, and a checksum of who they are."""
-    schema = "cluster_id bigint, n_points bigint, cost double, members bigint, sums array<double>"
+def _means(tiles: PointTiles, found: DataFrame, takeovers: DataFrame) -> DataFrame:
+    """Per cluster that has members once the takeovers are made: their `mean`, and a checksum of who they are."""
+    record = tiles.record
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, own, taken in zip(read_blocks(batch["block"], record), batch["cluster_id"], batch["taken"]):
+                cluster_ids = own.values.to_numpy().copy()
+                for takeover in taken.as_py() or ():
+                    cluster_ids[block.ids.searchsorted(takeover["point_id"])] = takeover["cluster_id"]
+                yield _cluster_totals(block, cluster_ids)
+
+    by_tile = takeovers.groupBy("tile").agg(F.collect_list(F.struct("point_id", "cluster_id")).alias("taken"))
+    labels = tiles.alongside(found.select("tile", "cluster_id").join(by_tile, "tile", "left"))
     mean = F.array(*(F.sum(F.col("sums")[dim]) / F.sum("n_points") for dim in range(tiles.dimensions)))
-    totals = _search(tiles, model, _cluster_totals, schema).groupBy("cluster_id").agg(
-        F.sum("n_points").alias("n_points"),
-        F.sum("cost").alias("cost"),
-        F.bit_xor("members").alias("new_members"),
-        mean.cast("array<double>").alias("mean"),
+    return (
+        tiles.rows.join(labels.hint("shuffle_hash"), "tile")
+        .mapInArrow(add_up, "cluster_id bigint, n_points bigint, members bigint, sums array<double>")
+        .groupBy("cluster_id")
+        .agg(F.bit_xor("members").alias("new_members"), mean.cast("array<double>").alias("mean"))
     )
-    return model.join(totals.hint("merge"), "cluster_id", "left")
 
 
-def _moved(measured: DataFrame) -> DataFrame:
+def _moved(model: DataFrame, means: DataFrame) -> DataFrame:
     """The next model. A cluster with the same members stays exactly put, in whatever order its sums were added."""
     centroid = F.when(F.col("new_members") != F.col("members"), F.col("mean")).otherwise(F.col("centroid"))
-    shift = F.array_max(F.zip_with(centroid, "centroid", lambda new, old: F.abs(new - old)))
-    members = F.zeroifnull("new_members").alias("members")
-    return measured.select("cluster_id", "range", centroid.alias("centroid"), members, shift.alias("shift"))
+    moves = F.zip_with(centroid, "centroid", lambda new, old: F.abs(new - old))
+    return model.join(means.hint("merge"), "cluster_id", "left").select(
+        "cluster_id",
+        "range",
+        F.array_max(moves).alias("shift"),
+        F.aggregate(moves, F.lit(0.0), lambda total, move: total + move * move).alias("sq_move"),
+        centroid.alias("centroid"),
+        F.zeroifnull("new_members").alias("members"),
+    )
 
 
 def fit_partitioned(
-    tiles: PointTiles,
-    start: DataFrame,
-    max_passes: int = MAX_PASSES,
-    tolerance: float = DOUBLE_PRECISION.tolerance,
-    range_cells: int = RANGE_CELLS,
-) -> DataFrame:
-    """Refine a table of unique `cluster_id` and usable `centroid` by the rules of the broadcast fit.
-
-    Returns `cluster_id`, the final `centroid`, the `n_points` nearest to it, their `cost`, and `iterations`.
+    tiles: PointTiles, start: DataFrame, rules: Rules = DOUBLE_PRECISION, range_cells: int = RANGE_CELLS
+) -> FittedTables:
+    """Refine a table of unique `cluster_id` and usable `centroid` as the broadcast fit would, in double precision.
+
+    Points begin in no cluster. If the rules relocate, fewer points than clusters is an error.
     """
+    no_takeovers = local_frame(tiles.spark, [], f"{TAKEOVER_SCHEMA}, tile bigint")
+    variance = None if rules.variance_tolerance is None else mean_variance(tiles.points)
+    log, iterations, checksum, is_over = [no_takeovers], 0, None, False
     with Scratch() as scratch:
         ranged = _in_ranges(start, tiles.dimensions, range_cells)
-        model, iterations, shift = scratch.write(ranged.withColumn("members", F.lit(0).cast("bigint"))), 0, math.inf
-        while iterations < max_passes and shift > tolerance:
-            earlier, model = model, scratch.write(_moved(_with_totals(tiles, model)))
-            iterations, shift = iterations + 1, model.agg(F.zeroifnull(F.max("shift"))).first()[0]
-            scratch.release(earlier)
+        model = scratch.write(ranged.withColumn("members", F.lit(0).cast("bigint")))
+        if rules.relocate_empty and (k := model.count()):
+            choose_k(tiles, k)
+        while iterations < rules.max_passes and not is_over:
+            found, iterations = scratch.write(_search(tiles, model)), iterations + 1
+            takeovers = _takeovers(found, model, scratch) if rules.relocate_empty else no_takeovers
+            log.append(takeovers.withColumn("iteration", F.lit(iterations)).select(*no_takeovers.columns))
+            earlier, model = model, scratch.write(_moved(model, _means(tiles, found, takeovers)))
+            shift, sq_moves = model.agg(F.zeroifnull(F.max("shift")), F.zeroifnull(F.sum("sq_move"))).first()
+            before, checksum = checksum, found.agg(F.bit_xor(F.xxhash64("tile", "cluster_id"))).first()[0]
+            is_over = rules.are_met(shift, sq_moves, variance, repeats=checksum == before)
+            scratch.release(earlier, found)
+        sizes = _per_point(_search(tiles, model)).groupBy("cluster_id")
+        sizes = sizes.agg(F.count("*").alias("n_points"), F.sum("sq_distance").alias("cost"))
         figures = (F.zeroifnull(name).alias(name) for name in ("n_points", "cost"))
-        clusters = _with_totals(tiles, model).select("cluster_id", "centroid", *figures)
-        return materialize(clusters.withColumn("iterations", F.lit(iterations)))
+        clusters = model.join(sizes.hint("merge"), "cluster_id", "left").select("cluster_id", "centroid", *figures)
+        clusters = clusters.withColumn("iterations", F.lit(iterations))
+        return FittedTables(materialize(clusters), materialize(reduce(DataFrame.union, log).drop("tile")))
 
 
 def assign_partitioned(tiles: PointTiles, centroids: DataFrame, range_cells: int = RANGE_CELLS) -> DataFrame:
     """Each `point_id` with the `cluster_id` and `sq_distance` of its nearest centroid, ties to the lowest id."""
-
-    def rows(block: Block, cluster_ids: np.ndarray, distances: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"point_id": block.ids, "cluster_id": cluster_ids, "sq_distance": distances})
-
-    model = _in_ranges(centroids, tiles.dimensions, range_cells)
-    return _search(tiles, model, rows, "point_id bigint, cluster_id bigint, sq_distance double")
+    return _per_point(_search(tiles, _in_ranges(centroids, tiles.dimensions, range_cells))).drop("tile")

@@ -50,6 +50,13 @@ def profile_groups(points: DataFrame, group: str, dimensions: int) -> DataFrame:
     )
 
 
+def mean_variance(points: DataFrame) -> float:
+    """The population variance of usable points, averaged over the dimensions; 0 without points."""
+    coordinates = by_dimension(points.select("features"), "features", "value")
+    variances = coordinates.groupBy("dim").agg(F.var_pop("value").alias("variance"))
+    return variances.agg(F.zeroifnull(F.avg("variance"))).first()[0]
+
+
 def describe_coordinates(points: DataFrame, group: str) -> DataFrame:
     """Count, mean, sample standard deviation and range of every coordinate, per group."""
     value = F.col("value").cast("double")

@@ -60,7 +60,7 @@ class PointTiles:
     """
 
     def __init__(self, points: DataFrame, tile_cells: int = TILE_CELLS):
-        self.spark = points.sparkSession
+        self.spark, self.points = points.sparkSession, points
         n_labels = F.count_distinct("label") if "label" in points.columns else F.lit(0)
         shape = points.agg(F.count("*"), F.zeroifnull(F.max(F.size("features"))), n_labels)
         self.n_points, self.dimensions, self.n_labels = shape.first()

@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 from centroidal.functions.geometry import to_matrix
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import PointBlocks
-from centroidal.operators.centroids import Centroids, by_dimension
+from centroidal.operators.centroids import Centroids, by_dimension, fits_memory
 from centroidal.operators.evaluation import cluster_extents
 from centroidal.operators.feed import score_events
 from centroidal.operators.incremental import minibatch_fit, sample_fit
 from centroidal.operators.kmeans import VARIANTS, KMeansModel, Variant, choose_k, fit_models, kmeans, refine
 from centroidal.operators.library_fit import mllib_centroids, relocating_fit
-from centroidal.operators.lloyd import DOUBLE_PRECISION, MAX_PASSES, UNTIL_ASSIGNMENTS_SETTLE, Rules
+from centroidal.operators.lloyd import DOUBLE_PRECISION, MAX_PASSES, RELOCATING, UNTIL_ASSIGNMENTS_SETTLE, Rules
 from centroidal.operators.matching import agreement
-from centroidal.operators.partitioned import LARGE_TILE_CELLS, assign_partitioned, first_points, fit_partitioned
+from centroidal.operators.partitioned import (
+    LARGE_TILE_CELLS,
+    FittedTables,
+    assign_partitioned,
+    first_points,
+    fit_partitioned,
+)
 from centroidal.operators.points import usable_points, with_features
 from centroidal.operators.relational import broadcast_if_small
 from centroidal.operators.resumable import continue_fit
@@ -43,6 +49,11 @@ def _fit(
     return kmeans(points_to_fit(spark, data_dir), VECTOR_DIMENSIONS, k, variant.limited_to(max_passes))
 
 
+def _refine_as_table(spark: SparkSession, data_dir: str, start: DataFrame, rules: Rules) -> FittedTables:
+    with PointTiles(stored_points(spark, data_dir), LARGE_TILE_CELLS) as tiles:
+        return fit_partitioned(tiles, start, rules)
+
+
 def kmeans_centroids(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +96,8 @@ def kmeans_float32(spark: SparkSession, data_dir: str, k: int | None = None, max
 
 def kmeans_large_k(spark: SparkSession, data_dir: str, k: int = 128, max_passes: int = 10) -> DataFrame:
     """Fit many clusters, whatever the labels say, with k and the pass limit chosen by the caller."""
+    if not fits_memory(k * VECTOR_DIMENSIONS):
+        return kmeans_partitioned(spark, data_dir, k=k, max_passes=max_passes).drop("iterations")
     return _fit(spark, data_dir, k, max_passes).coordinates(spark).drop("iterations")
 
 
@@ -110,6 +123,20 @@ def kmeans_plusplus(
     return model.clusters(spark)
 
 
+def _relocate(
+    spark: SparkSession, data_dir: str, set_name: str | None, k: int | None, max_passes: int, seed: int = SEED
+) -> FittedTables:
+    """The relocating fit from a stored set of any size, or without one from k well-spread points."""
+    start = k
+    if set_name is not None:
+        stored = centroid_set(spark, data_dir, set_name)
+        if (start := Centroids.collect(stored, VECTOR_DIMENSIONS)) is None:
+            return _refine_as_table(spark, data_dir, stored, RELOCATING.limited_to(max_passes))
+    with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
+        model = relocating_fit(blocks, start, max_passes, seed)
+    return FittedTables(model.clusters(spark), model.relocated_points(spark))
+
+
 def kmeans_relocate_empty(
     spark: SparkSession,
     data_dir: str,
@@ -122,17 +149,29 @@ def kmeans_relocate_empty(
 ) -> DataFrame:
     """Fit `points`, moving empty clusters to the farthest points and stopping at a tolerance scaled to the data.
 
-    The start is a stored centroid set, or with `plusplus` k well-spread points. The fit ends when the assignments
-    repeat, or the squared moves add up to at most 1e-4 of the points' mean variance. The model is stored.
+    The start is a stored centroid set of any size, or with `plusplus` k well-spread points. The fit ends when the
+    assignments repeat, or the squared moves add up to at most 1e-4 of the points' mean variance. The model is stored.
     """
-    with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
-        start = k if plusplus else starting_centroids(spark, data_dir, set_name)
-        model = relocating_fit(blocks, start, max_passes, seed)
-    model.save(output_table(spark, output_dir, "relocated_model"))
-    rows = by_dimension(model.clusters(spark, n_relocations=np.int32(model.relocations)), "centroid", "coord")
+    clusters, takeovers = _relocate(spark, data_dir, None if plusplus else set_name, k, max_passes, seed)
+    counts = takeovers.groupBy("cluster_id").agg(F.count("*").cast("int").alias("n_relocations"))
+    model = clusters.join(counts, "cluster_id", "left").fillna({"n_relocations": 0})
+    model = model.withColumn("dimensions", F.size("centroid"))
+    rows = by_dimension(output_table(spark, output_dir, "relocated_model").replace(model), "centroid", "coord")
     return rows.select("cluster_id", "dim", "coord", "n_points", "n_relocations", "iterations")
 
 
+def kmeans_takeovers(
+    spark: SparkSession, data_dir: str, set_name: str = "candidate", max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """List the points that empty clusters take over in `kmeans_relocate_empty`, and what became of those clusters.
+
+    The farthest points are often faulty ones. A cluster whose `final_size` is 1 was spent on a lone outlier.
+    """
+    clusters, takeovers = _relocate(spark, data_dir, set_name, None, max_passes)
+    sizes = clusters.select("cluster_id", F.col("n_points").alias("final_size"))
+    return takeovers.join(sizes, "cluster_id").select(*takeovers.columns, "final_size")
+
+
 def kmeans_tracked_assignments(
     spark: SparkSession,
     data_dir: str,
@@ -168,16 +207,19 @@ def kmeans_partitioned(
     k: int | None = None,
     max_passes: int = 5,
     with_assignments: bool = False,
+    relocate: bool = False,
 ) -> DataFrame:
     """Train a codebook on `points` with its centroids kept as a table, so that it may outgrow any one machine.
 
-    The start is a stored set, or the first `k` points if k is given. The model goes to the table
-    `partitioned_model` and, `with_assignments`, every point's cluster to `partitioned_assignments`.
+    The start is a stored set, or the first `k` points if k is given. With `relocate`, the rules are those of
+    `kmeans_relocate_empty`, which put unused entries to work. The model goes to the table `partitioned_model`
+    and, `with_assignments`, every point's cluster to `partitioned_assignments`.
     """
     folder, points = output_folder(spark, output_dir), stored_points(spark, data_dir)
     with PointTiles(points, LARGE_TILE_CELLS) as tiles:
         start = first_points(points, choose_k(tiles, k)) if k else centroid_set(spark, data_dir, set_name)
-        model = output_table(spark, folder, "partitioned_model").replace(fit_partitioned(tiles, start, max_passes))
+        rules = (RELOCATING if relocate else DOUBLE_PRECISION).limited_to(max_passes)
+        model = output_table(spark, folder, "partitioned_model").replace(fit_partitioned(tiles, start, rules).clusters)
         if with_assignments:
             output_table(spark, folder, "partitioned_assignments").replace(assign_partitioned(tiles, model))
     return by_dimension(model, "centroid", "coord").select("cluster_id", "dim", "coord", "n_points", "iterations")
@@ -210,12 +252,16 @@ def kmeans_warm_start(
     set_name: str = "candidate",
     max_passes: int = MAX_PASSES,
 ) -> DataFrame:
-    """Refine a stored centroid set on `points`, and store the outcome as the new set `<set_name>_refined`."""
-    with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
-        model = refine(blocks, starting_centroids(spark, data_dir, set_name), DOUBLE_PRECISION.limited_to(max_passes))
-    refined = model.centroids.to_frame(spark).select(F.lit(f"{set_name}_refined").alias("set_name"), "*")
+    """Refine a stored centroid set of any size on `points`, and store the outcome as the set `<set_name>_refined`."""
+    stored, rules = centroid_set(spark, data_dir, set_name), DOUBLE_PRECISION.limited_to(max_passes)
+    if (start := Centroids.collect(stored, VECTOR_DIMENSIONS)) is None:
+        clusters = _refine_as_table(spark, data_dir, stored, rules).clusters
+    else:
+        with PointBlocks(points_to_fit(spark, data_dir)) as blocks:
+            clusters = refine(blocks, start, rules).clusters(spark)
+    refined = clusters.select(F.lit(f"{set_name}_refined").alias("set_name"), "cluster_id", "centroid")
     output_table(spark, output_dir, "refined_centroid_set").replace(refined)
-    return model.coordinates(spark)
+    return by_dimension(clusters, "centroid", "coord").select("cluster_id", "dim", "coord", "n_points", "iterations")
 
 
 def kmeans_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 3) -> DataFrame:

@@ -100,8 +100,8 @@ def _relocating_pass(number: int) -> str:
     return f"""
     assigned_{number} AS MATERIALIZED ({_assignment(f"centroids_{number - 1}")}),
     takeovers_{number} AS MATERIALIZED (
-        SELECT id, taker
-        FROM (SELECT id, row_number() OVER (ORDER BY sq_distance DESC, id) AS place FROM assigned_{number})
+        SELECT id, taker, cluster_id AS loser, sq_distance AS far
+        FROM (SELECT *, row_number() OVER (ORDER BY sq_distance DESC, id) AS place FROM assigned_{number})
         JOIN (SELECT cluster_id AS taker, row_number() OVER (ORDER BY cluster_id) AS place
               FROM centroids_{number - 1} ANTI JOIN assigned_{number} USING (cluster_id)) USING (place)),
     centroids_{number} AS MATERIALIZED (
@@ -122,7 +122,7 @@ def _relocating_pass(number: int) -> str:
 
 _RELOCATING_TRAIL = " UNION ALL ".join(f"SELECT {n} AS iterations, * FROM centroids_{n}" for n in range(1, 21))
 
-KMEANS_RELOCATE_EMPTY = f"""
+_RELOCATING_FIT = f"""
 WITH members AS MATERIALIZED ({_POINTS}),
 centroids_0 AS MATERIALIZED (SELECT *, 0 AS n_relocations FROM ({_CANDIDATES})),
 assigned_0 AS (SELECT id, NULL::BIGINT AS cluster_id FROM members),
@@ -135,11 +135,21 @@ stops AS (
     SELECT iterations FROM trail GROUP BY iterations
     HAVING bool_or(repeats) OR sum(sq_move) <= 1e-4 * (SELECT avg(variance) FROM variances) OR iterations = 20),
 last AS MATERIALIZED (FROM trail WHERE iterations = (SELECT min(iterations) FROM stops)),
-sizes AS (SELECT cluster_id, count(*) AS n FROM ({_assignment("last")}) GROUP BY cluster_id)
+sizes AS (SELECT cluster_id, count(*) AS n FROM ({_assignment("last")}) GROUP BY cluster_id)"""
+
+KMEANS_RELOCATE_EMPTY = f"""{_RELOCATING_FIT}
 SELECT cluster_id, generate_subscripts(c, 1)::INT AS dim, unnest(c) AS coord, coalesce(n, 0) AS n_points,
        n_relocations, iterations
 FROM last LEFT JOIN sizes USING (cluster_id)"""
 
+_ALL_TAKEOVERS = " UNION ALL ".join(f"SELECT {n} AS iteration, * FROM takeovers_{n}" for n in range(1, 21))
+
+KMEANS_TAKEOVERS = f"""{_RELOCATING_FIT}
+SELECT iteration, taker AS cluster_id, id AS point_id, loser AS from_cluster_id, far AS sq_distance,
+       coalesce(n, 0) AS final_size
+FROM ({_ALL_TAKEOVERS}) LEFT JOIN sizes ON sizes.cluster_id = taker
+WHERE iteration <= (SELECT min(iterations) FROM stops)"""
+
 # The columns of `kmeans_tracked_assignments` that do not depend on which distances are skipped.
 POINT_SWITCHES = f"""{lloyd(_POINTS)}, switches AS MATERIALIZED (
     SELECT *, cluster_id <> lag(cluster_id, 1, 0) OVER (PARTITION BY id ORDER BY iteration) AS switched

@@ -4,14 +4,19 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 
+from centroidal.catalog import JOBS
+from centroidal.operators import centroids
 from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids
 from centroidal.operators.kmeans import refine
+from centroidal.operators.lloyd import RELOCATING
 from centroidal.operators.partitioned import assign_partitioned, fit_partitioned
 from centroidal.operators.tiles import PointTiles
 from centroidal.plans import fitting
+from centroidal.session import temporary_settings
 from centroidal.sources.store import Table
-from tests.support import SQL, assert_same_rows, points_frame, run_sql
+from tests import brute_force
+from tests.support import SQL, assert_same_rows, points_frame, rows_of, run_sql
 
 
 def forbid_fetching_vectors(patch: pytest.MonkeyPatch, frame_type: type) -> None:
@@ -37,7 +42,7 @@ def test_many_ranges_and_tiles_with_ties_and_an_empty_cluster(spark, monkeypatch
     with PointTiles(points, tile_cells=60) as tiles:
         with monkeypatch.context() as patch:
             forbid_fetching_vectors(patch, type(points))
-            model = fit_partitioned(tiles, table, range_cells=6)
+            model = fit_partitioned(tiles, table, range_cells=6).clusters
             assigned = assign_partitioned(tiles, model, range_cells=6)
         assert_same_rows(model, expected.clusters(spark))
         spark.catalog.clearCache()
@@ -50,3 +55,35 @@ def test_job_from_the_first_points_equals_the_baseline_fit(spark, odd_data, tmp_
     assert_same_rows(result, run_sql(SQL["kmeans_centroids"], odd_data))
     assignments = run_sql(f"FROM ({SQL['kmeans_assignments']}) WHERE cluster_id IS NOT NULL", odd_data)
     assert_same_rows(Table(spark, tmp_path / "partitioned_assignments").read(), assignments)
+
+
+@pytest.mark.parametrize("rank_limit, max_passes", [(1000, 20), (2, 2)])
+def test_any_number_of_empty_clusters_is_relocated_as_by_the_broadcast_fit(spark, monkeypatch, rank_limit, max_passes):
+    random = np.random.default_rng(5)
+    vectors = np.vstack([random.integers(-1, 2, (80, 2)) + 20 * random.integers(3, size=(80, 2)), [[300, 0]]])
+    points, rules = points_frame(spark, vectors), RELOCATING.limited_to(max_passes)
+    start = Centroids(np.arange(-5, 5) * 7, vectors[[0, 1] * 5].astype(float))
+    with PointBlocks(points) as blocks:
+        expected = refine(blocks, start, rules)
+    np.testing.assert_allclose(
+        expected.centroids.vectors, brute_force.relocating_lloyd(vectors, start.vectors, max_passes)[0]
+    )
+    table, ranking = start.to_frame(spark), {"spark.sql.optimizer.windowGroupLimitThreshold": str(rank_limit)}
+    with PointTiles(points, tile_cells=60) as tiles, temporary_settings(spark, ranking), monkeypatch.context() as patch:
+        forbid_fetching_vectors(patch, type(points))
+        clusters, takeovers = fit_partitioned(tiles, table, rules, range_cells=6)
+    assert_same_rows(clusters, expected.clusters(spark))
+    assert_same_rows(takeovers, expected.relocated_points(spark))
+    assert len(expected.takeovers) >= 8
+
+
+@pytest.mark.parametrize(
+    "name, options", [("kmeans_relocate_empty", {}), ("kmeans_warm_start", {}), ("kmeans_large_k", {"k": 3})]
+)
+def test_jobs_keep_a_model_beyond_memory_as_a_table(spark, odd_data, monkeypatch, name, options):
+    expected = rows_of(JOBS[name](spark, odd_data, max_passes=2, **options))
+    with monkeypatch.context() as patch:
+        patch.setattr(centroids, "MAX_MODEL_CELLS", 130)
+        patch.setattr(SparkContext, "broadcast", None)
+        result = JOBS[name](spark, odd_data, max_passes=2, **options)
+    assert_same_rows(result, expected)

@@ -26,6 +26,7 @@ def test_empty_clusters_take_the_farthest_points_in_order_and_ties_go_to_the_low
     model = fitted(spark, [[0], [1], [-7], [7], [9]], [[0], [0], [500]], max_passes=1)
     assert model.centroids.vectors.ravel().tolist() == [8 / 3, 9, -7]
     assert model.relocations.tolist() == [0, 1, 1]
+    assert sorted(model.relocated_points(spark).collect()) == [(1, 1, 4, 0, 81.0), (1, 2, 2, 0, 49.0)]
 
 
 def test_a_cluster_emptied_by_a_takeover_stays_put(spark):
