@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from centroidal.functions.bounds import POINT_STATE, Step, advance, initial_state
 from centroidal.functions.geometry import cluster_sums
@@ -25,7 +26,12 @@ from centroidal.operators.tiles import PointTiles, read_blocks
 from centroidal.session import local_frame
 from centroidal.sources.paths import Scratch
 
-_STATE_ROW = pa.schema({"tile": pa.int64(), "state": pa.binary(), "task": pa.int32(), "summary": pa.binary()})
+_FLOW = pa.struct({"from_cluster_id": pa.int64(), "to_cluster_id": pa.int64(), "n_points": pa.int64()})
+
+# A row is either a tile's, with the first three columns, or a task's.
+_STATE_ROW = pa.schema(
+    {"tile": pa.int64(), "state": pa.binary(), "flows": pa.list_(_FLOW), "task": pa.int32(), "summary": pa.binary()}
+)
 
 
 class TrackedPass(NamedTuple):
@@ -50,6 +56,13 @@ def _tile_states(
             yield tile, block, state
 
 
+def _flows(before: np.ndarray, after: np.ndarray) -> list[tuple]:
+    """How many points left each cluster for each other."""
+    pairs = (before.astype(np.int64) << 32 | after)[before != after]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return list(zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), counts.tolist()))
+
+
 def _add(left: tuple, right: tuple) -> tuple:
     return tuple(a + b for a, b in zip(left, right))
 
@@ -77,7 +90,7 @@ class TrackedFit:
             raise ValueError("A tracked fit broadcasts its centroids; use fit_partitioned for so large a model")
         self.centroids = start.astype(np.float64)
         self.history: list[TrackedPass] = []
-        self.state = local_frame(tiles.spark, [], "tile bigint, state binary, task int, summary binary")
+        self.state = local_frame(tiles.spark, [], from_arrow_schema(_STATE_ROW))
         self._tiles, self._initial_cluster, self._skip = tiles, initial_cluster, skip
         self._max_passes, self._tolerance = max_passes, tolerance
         self._next, self._steps, self._scratch = Step(self.centroids), [], Scratch()
@@ -112,7 +125,8 @@ class TrackedFit:
                 sums = cluster_sums(block.points, state["label"].astype(np.intp), len(step.centroids))
                 n_switched = np.count_nonzero(state["last_switch"] == iteration)
                 total = _add(total, (*sums, n_switched, (state["n_computed"] - earlier["n_computed"]).sum()))
-                yield pa.RecordBatch.from_pylist([{"tile": tile, "state": state.tobytes()}], _STATE_ROW)
+                row = {"tile": tile, "state": state.tobytes(), "flows": _flows(earlier["label"], state["label"])}
+                yield pa.RecordBatch.from_pylist([row], _STATE_ROW)
             summary = {"task": TaskContext.get().partitionId(), "summary": pickle.dumps(total)}
             yield pa.RecordBatch.from_pylist([summary], _STATE_ROW)
 
@@ -137,6 +151,19 @@ class TrackedFit:
         schema = "iteration int, n_switched bigint, max_shift double, skipped_share double"
         return local_frame(self._tiles.spark, self.history, schema)
 
+    def flows(self) -> DataFrame:
+        """How many points the last pass took from each cluster, or from none (null), to each other.
+
+        The pass has counted them per tile, so no point is read. Write the result before the next pass.
+        """
+        source = F.nullif("from_cluster_id", F.lit(NO_CLUSTER)).alias("from_cluster_id")
+        return (
+            self.state.select(F.inline("flows"))
+            .groupBy(source, "to_cluster_id")
+            .agg(F.sum("n_points").alias("n_points"))
+            .select(F.lit(len(self.history)).alias("iteration"), "*")
+        )
+
     def assignments(self) -> DataFrame:
         """Per point: the `cluster_id` that the last pass gave it, its switches, and its share of skipped distances.
 

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from centroidal.functions.geometry import to_matrix
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import PointBlocks
-from centroidal.operators.centroids import Centroids, by_dimension, fits_memory
+from centroidal.operators.centroids import Centroids, ModelTooLargeError, by_dimension, fits_memory
 from centroidal.operators.evaluation import cluster_extents
 from centroidal.operators.feed import score_events
 from centroidal.operators.incremental import minibatch_fit, sample_fit
 from centroidal.operators.kmeans import VARIANTS, KMeansModel, Variant, choose_k, fit_models, kmeans, refine
 from centroidal.operators.library_fit import mllib_centroids, relocating_fit
-from centroidal.operators.lloyd import DOUBLE_PRECISION, MAX_PASSES, RELOCATING, UNTIL_ASSIGNMENTS_SETTLE, Rules
+from centroidal.operators.lloyd import (
+    DOUBLE_PRECISION,
+    MAX_PASSES,
+    NO_CLUSTER,
+    RELOCATING,
+    UNTIL_ASSIGNMENTS_SETTLE,
+    Rules,
+)
 from centroidal.operators.matching import agreement
 from centroidal.operators.partitioned import (
     LARGE_TILE_CELLS,
@@ -36,7 +43,7 @@ from centroidal.operators.tiles import PointTiles
 from centroidal.operators.tracked import TrackedFit
 from centroidal.plans.inputs import centroid_set, points_to_fit, starting_centroids, stored_points
 from centroidal.session import local_frame
-from centroidal.sources.paths import output_folder
+from centroidal.sources.paths import materialize, output_folder
 from centroidal.sources.store import accepted, output_table, write_with_quarantine
 from centroidal.sources.tables import VECTOR_DIMENSIONS, VECTOR_TASK_BYTES, read_table, spread
 
@@ -172,6 +179,14 @@ def kmeans_takeovers(
     return takeovers.join(sizes, "cluster_id").select(*takeovers.columns, "final_size")
 
 
+def _leading_points(tiles: PointTiles, k: int | None, seed: int | None = None) -> np.ndarray:
+    """The first k points by id, or with a seed k random ones."""
+    ordered = tiles.points.orderBy("point_id" if seed is None else F.xxhash64("point_id", F.lit(seed)))
+    if not fits_memory((k := choose_k(tiles, k)) * tiles.dimensions):
+        raise ModelTooLargeError
+    return to_matrix(ordered.select("features").limit(k).toArrow()["features"])
+
+
 def kmeans_tracked_assignments(
     spark: SparkSession,
     data_dir: str,
@@ -187,11 +202,9 @@ def kmeans_tracked_assignments(
     fit ends after a pass that switches no point and moves no coordinate by over 1e-6. The final centroids go to the
     table `tracked_centroids`, and each pass's switches and share of skipped distances to `tracked_passes`.
     """
-    folder, points = output_folder(spark, output_dir), stored_points(spark, data_dir)
-    with PointTiles(points) as tiles:
-        ordered = points.orderBy("point_id" if seed is None else F.xxhash64("point_id", F.lit(seed)))
-        start = to_matrix(ordered.select("features").limit(choose_k(tiles, k)).toArrow()["features"])
-        with TrackedFit(tiles, start, initial_cluster, max_passes) as fit:
+    folder = output_folder(spark, output_dir)
+    with PointTiles(stored_points(spark, data_dir)) as tiles:
+        with TrackedFit(tiles, _leading_points(tiles, k, seed), initial_cluster, max_passes) as fit:
             fit.converge()
             centroids = Centroids.numbered(fit.centroids).to_arrow()
             output_table(spark, folder, "tracked_centroids").write_small(centroids, replace=True)
@@ -199,6 +212,23 @@ def kmeans_tracked_assignments(
             return output_table(spark, folder, "tracked_assignments").replace(fit.assignments())
 
 
+def kmeans_cluster_flows(
+    spark: SparkSession, data_dir: str, k: int | None = None, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """Count, for every pass of a fit on `points`, the points that go from each cluster to each other.
+
+    In the first pass they come from no cluster. Two clusters that still trade points in the last passes are
+    sharing one blob, and are why the fit does not settle.
+    """
+    with PointTiles(stored_points(spark, data_dir)) as tiles:
+        with TrackedFit(tiles, _leading_points(tiles, k), NO_CLUSTER, max_passes) as fit:
+            flows = fit.flows()
+            while not fit.finished:
+                fit.make_pass()
+                flows = flows.union(materialize(fit.flows()))
+    return flows
+
+
 def kmeans_partitioned(
     spark: SparkSession,
     data_dir: str,

@@ -161,6 +161,11 @@ SELECT id AS point_id, arg_max(cluster_id, iteration) AS cluster_id, (count(*) F
        max(iteration) FILTER (switched) AS last_switch, max(iteration) AS iterations
 FROM switches WHERE iteration <= (SELECT coalesce(min(iteration), 20) FROM calm) GROUP BY id"""
 
+KMEANS_CLUSTER_FLOWS = f"""{lloyd(_POINTS)}
+SELECT iteration, earlier AS from_cluster_id, cluster_id AS to_cluster_id, count(*) AS n_points
+FROM (SELECT *, lag(cluster_id) OVER (PARTITION BY id ORDER BY iteration) AS earlier FROM ({_ALL_ASSIGNMENTS}))
+WHERE cluster_id IS DISTINCT FROM earlier GROUP BY ALL"""
+
 KMEANS_RESUME = f"""{lloyd(_POINTS)}
 SELECT iteration, cluster_id, generate_subscripts(c, 1)::INT AS dim, unnest(c) AS coord,
        CASE WHEN iteration <= 3 THEN 1 ELSE 2 END AS attempt

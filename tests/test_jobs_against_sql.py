@@ -16,6 +16,7 @@ NEED_K_POINTS = {
     "init_plusplus",
     "kmeans_assignments",
     "kmeans_centroids",
+    "kmeans_cluster_flows",
     "kmeans_float32",
     "kmeans_history",
     "kmeans_large_k",

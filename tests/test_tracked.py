@@ -1,5 +1,6 @@
 """A fit that keeps each point's cluster and bounds equals the plain one, whatever it skips or loses."""
 
+from collections import Counter
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -46,7 +47,8 @@ def test_switches_and_centroids_equal_brute_force(tiles, initial_cluster):
     switched = trail[1:] != trail[:-1]
     with TrackedFit(tiles, VECTORS[:8], initial_cluster, max_passes=6) as fit:
         fit.converge()
-        rows = sorted(fit.assignments().collect())
+        rows, flows = sorted(fit.assignments().collect()), fit.flows().collect()
+    assert {row[1:3]: row.n_points for row in flows} == Counter(zip(*trail[-2:, switched[-1]].tolist()))
     lasts = [max(np.flatnonzero(own) + 1, default=None) for own in switched.T]
     assert [row[1:4] for row in rows] == list(zip(trail[-1], switched.sum(axis=0), lasts))
     assert [record.n_switched for record in fit.history] == switched.sum(axis=1).tolist()
