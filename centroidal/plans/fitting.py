@@ -15,7 +15,7 @@ from centroidal.operators.assign import assign_nearest
 from centroidal.operators.blocks import PointBlocks
 from centroidal.operators.centroids import Centroids, ModelTooLargeError, by_dimension, fits_memory
 from centroidal.operators.evaluation import cluster_extents
-from centroidal.operators.feed import score_events
+from centroidal.operators.feed import distinct_events, score_events
 from centroidal.operators.incremental import minibatch_fit, sample_fit
 from centroidal.operators.kmeans import VARIANTS, KMeansModel, Variant, choose_k, fit_models, kmeans, refine
 from centroidal.operators.library_fit import mllib_centroids, relocating_fit
@@ -41,6 +41,7 @@ from centroidal.operators.resumable import continue_fit
 from centroidal.operators.seeding import SEED
 from centroidal.operators.tiles import PointTiles
 from centroidal.operators.tracked import TrackedFit
+from centroidal.operators.tree import find_leaves, fit_tree
 from centroidal.plans.inputs import centroid_set, points_to_fit, starting_centroids, stored_points
 from centroidal.session import local_frame
 from centroidal.sources.paths import materialize, output_folder
@@ -255,6 +256,38 @@ def kmeans_partitioned(
     return by_dimension(model, "centroid", "coord").select("cluster_id", "dim", "coord", "n_points", "iterations")
 
 
+def kmeans_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    branching: int = 8,
+    depth: int = 3,
+    min_points: int = 32,
+    max_passes: int = 10,
+    start: str = "first",
+) -> DataFrame:
+    """Split `points` into clusters, and those again, for more clusters than a flat fit could search.
+
+    There are up to `branching` to the power of `depth` leaves, and no node of under `min_points` is split. Each split
+    has the `start` first, random or plusplus. The nodes are stored as `cluster_tree`, partitioned by level.
+    """
+    variant = Variant(start).limited_to(max_passes)
+    nodes = fit_tree(stored_points(spark, data_dir), branching, depth, min_points, variant)
+    return output_table(spark, output_dir, "cluster_tree").replace(nodes, partition_by=["level"])
+
+
+def tree_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Send every usable event of `point_feed` down a k-means tree, and give its leaf and its distance to that.
+
+    The tree is the one that `kmeans_tree` stored in `output_dir`. If there is none, that job is run first.
+    """
+    folder = output_folder(spark, output_dir)
+    stored = output_table(spark, folder, "cluster_tree")
+    tree = stored.read() if stored.last_commit() else kmeans_tree(spark, data_dir, folder)
+    events = distinct_events(usable_points(read_table(spark, data_dir, "point_feed"), VECTOR_DIMENSIONS))
+    return find_leaves(events, tree, ["event_id", "point_id"])
+
+
 def kmeans_mllib(
     spark: SparkSession,
     data_dir: str,

@@ -191,3 +191,39 @@ SELECT cluster_id, n_points, c[1] AS quantity, c[2] AS extendedprice, c[3] AS di
 FIT_SAVE_SCORE = f"""{lloyd(_POINTS)}, events AS MATERIALIZED ({_members("point_feed", "event_id", "features")})
 SELECT DISTINCT event_id, point_id, cluster_id, sq_distance
 FROM ({_assignment("clusters", "events")}) JOIN point_feed ON id = event_id"""
+
+
+def _tree_level(level: int) -> str:
+    splitting = f"""SELECT node_id AS model, id, v FROM placed_{level - 1}
+        WHERE node_id IN (SELECT node_id FROM nodes_{level - 1} WHERE NOT is_leaf)"""
+    return f"""
+    placed_{level} AS MATERIALIZED (
+        {lloyd(splitting if level > 1 else _POINTS, first_points("8"), passes=10)}
+        SELECT 8 * model + cluster_id + 1 AS node_id, model::BIGINT AS parent_id, c, id, v, sq_distance
+        FROM final JOIN centroids_10 USING (model, cluster_id)),
+    nodes_{level} AS MATERIALIZED (
+        SELECT {level} AS level, node_id, parent_id, c AS centroid, count(*) AS n_points, sum(sq_distance) AS cost,
+               {level} = 3 OR count(*) < 32 OR sum(sq_distance) = 0 AS is_leaf
+        FROM placed_{level} GROUP BY node_id, parent_id, c),"""
+
+
+_TREE = f"""WITH {"".join(map(_tree_level, (1, 2, 3)))}
+tree AS MATERIALIZED (FROM nodes_1 UNION ALL FROM nodes_2 UNION ALL FROM nodes_3)"""
+
+KMEANS_TREE = f"{_TREE} FROM tree"
+
+
+def _tree_step(level: int) -> str:
+    return f""",
+    reached_{level} AS MATERIALIZED (
+        SELECT event_id, point_id, v, tree.node_id, tree.is_leaf, list_distance(v, centroid) ** 2 AS sq_distance
+        FROM reached_{level - 1} AS above JOIN tree ON parent_id = above.node_id
+        QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY list_distance(v, centroid), tree.node_id) = 1)"""
+
+
+TREE_SCORE_FEED = f"""{_TREE},
+reached_0 AS (
+    SELECT DISTINCT event_id, point_id, features::DOUBLE[] AS v, 0 AS node_id FROM point_feed
+    WHERE {usable("features")}){"".join(map(_tree_step, (1, 2, 3)))}
+SELECT event_id, point_id, node_id, sq_distance
+FROM (FROM reached_1 UNION ALL FROM reached_2 UNION ALL FROM reached_3) WHERE is_leaf"""

@@ -25,7 +25,9 @@ NEED_K_POINTS = {
     "kmeans_random_restarts",
     "kmeans_resume",
     "kmeans_tracked_assignments",
+    "kmeans_tree",
     "parallel_sweep_job",
+    "tree_score_feed",
     "variant_agreement",
 }
 
