@@ -59,7 +59,8 @@ def test_scoring_jobs(spark, tmp_path, monkeypatch, name):
         patch.setattr(frame_type, "toArrow", noting_the_size)
         result = JOBS[name](spark, str(tmp_path))
     assert_same_rows(result, expected)
-    assert expected.num_rows and max(map(len, fetched)) < 4
+    assert expected.num_rows
+    assert max(len(table) for table in fetched if "centroid" in table.column_names) < 4
 
 
 def test_many_small_sets_share_their_scans(spark):

@@ -7,7 +7,7 @@ from centroidal.operators.kmeans import Variant
 from centroidal.operators.tree import ROOT, find_leaves, fit_tree
 from centroidal.plans import fitting
 from tests import brute_force
-from tests.support import assert_same_rows, points_frame, rows_of
+from tests.support import assert_same_rows, points_frame, rows_of, table_rows
 
 BRANCHING, DEPTH, MIN_POINTS, PASSES = 3, 3, 12, 4
 
@@ -57,9 +57,15 @@ def test_other_points_descend_to_the_leaf_of_a_plain_search(spark, tree):
 
 
 def test_the_feed_is_scored_with_the_tree_that_was_stored(spark, odd_data, tmp_path):
-    stored = fitting.kmeans_tree(spark, odd_data, str(tmp_path), branching=2, depth=1, start="plusplus")
-    scored = fitting.tree_score_feed(spark, odd_data, str(tmp_path))
-    assert {row.node_id for row in scored.collect()} == {row.node_id for row in stored.collect()} == {1, 2}
+    nodes = rows_of(fitting.kmeans_tree(spark, odd_data, str(tmp_path), branching=4, depth=1, start="plusplus"))
+    events = {row["event_id"]: row for row in table_rows(odd_data, "point_feed")}
+    expected = [
+        {"event_id": key, "point_id": event["point_id"], **descend(nodes, np.array(event["features"]))}
+        for key, event in events.items()
+        if brute_force.is_usable(event["features"])
+    ]
+    assert_same_rows(fitting.tree_score_feed(spark, odd_data, str(tmp_path)), expected)
+    assert len(nodes) == 4
 
 
 @pytest.mark.parametrize("branching, depth", [(1, 3), (2, 0), (1000, 7), (400, 1)])
