@@ -29,15 +29,15 @@ def train_classifier(
 ) -> Forest:
     """Learn from `labels` (`doc_id`, and `label` 0 or 1), on at most `max_rows` documents chosen by hash.
 
-    Labels that are null, have a null id or name no document are ignored. Several labels of a document
-    are averaged, and repeated documents count once. If no example is left, nothing speaks against any
-    text, and all score 1.
+    Labels that are neither 0 nor 1, have a null id or name no document are ignored. Several labels of a
+    document are averaged, and repeated documents count once. If no example is left, nothing speaks against
+    any text, and all score 1.
     """
-    drawn = F.xxhash64("doc_id"), "doc_id"
+    drawn, label = (F.xxhash64("doc_id"), "doc_id"), F.col("label").try_cast("double")
     chosen = (
-        labels.where(F.col("label").isNotNull())
+        labels.where(label.isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.avg(F.col("label").cast("double")).alias("label"))
+        .agg(F.avg(label).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
         .orderBy(*drawn)
         .limit(max_rows)

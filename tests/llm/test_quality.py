@@ -118,3 +118,10 @@ def test_held_out_documents_are_classified_well_and_their_labels_unused(spark, m
     texts = pq.read_table(f"{medium_data}/documents.parquet", columns=["doc_id", "text"])
     pq.write_table(texts, tmp_path / "documents.parquet")
     assert in_order(quality_scores(spark, str(tmp_path))) == in_order(scores)
+
+
+def test_labels_other_than_0_and_1_are_ignored(spark):
+    docs, stray = frame(spark, EXAMPLES), [(doc_id, [7, -1][doc_id % 2]) for doc_id, _ in EXAMPLES]
+    plain, despite = (train_classifier(docs, local_frame(spark, EXAMPLE_LABELS + more, LABELS)) for more in ([], stray))
+    statistics = text_statistics(pa.array([text for _, text in EXAMPLES]))
+    assert np.array_equal(despite.predict(statistics), plain.predict(statistics))
