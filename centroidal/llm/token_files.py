@@ -9,6 +9,7 @@ stripes. Each stripe has a row index, whose groups of rows carry the range and a
 `doc_id`s. A filter on `doc_id` therefore skips files, stripes and row groups by metadata alone.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from itertools import pairwise
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 from centroidal.llm.batches import PerWorker, list_array, list_edges, raw_bytes, row_chunks
 from centroidal.llm.corpus import whole_text
 from centroidal.operators.relational import broadcast_if_small
-from centroidal.session import local_frame
+from centroidal.session import core_count, local_frame
 from centroidal.sources.paths import SharedPath
 
 SHARD_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
@@ -32,6 +33,10 @@ MANIFEST_SCHEMA = (
     "shard int, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, start bigint, attempt string"
 )
 
+# About how much text goes into a shard of a large corpus, and the least that is worth a shard in a small one.
+SHARD_BYTES = 128 << 20
+_MIN_SHARD_BYTES = 2 << 20
+
 _CHUNK_BYTES = 4 << 20
 _MEMO_BYTES = 192 << 20
 _MEMO_ENTRY_BYTES = 128
@@ -97,6 +102,12 @@ class _Encoder:
         return data.view(np.int32), edges // 4
 
 
+def _shard_count(texts: DataFrame, shard_bytes: int) -> int:
+    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    to_fill_cores = min(2 * core_count(texts.sparkSession), n_bytes // _MIN_SHARD_BYTES)
+    return max(1, to_fill_cores, math.ceil(n_bytes / shard_bytes))
+
+
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -105,11 +116,13 @@ def write_tokens(
     by_word: bool = False,
     stripe_bytes: int = 16 << 20,
     index_stride: int = 1000,
+    shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode every text, append `end_id`, and write the ids to a new token folder in `doc_id` order.
 
     `by_word` is several times faster, and gives the same ids for a tokenizer that drops white space.
-    There is a shard per shuffle partition, and a row index entry per `index_stride` (1,000 or more) rows.
+    There is a shard per `shard_bytes` of text, or more if cores would be idle, and a row index entry per
+    `index_stride` (1,000 or more) rows.
 
     A null or empty text is just the end id. Null ids come last; rows that share an id are all written,
     ordered by a hash of their text. A complete token folder is never overwritten.
@@ -138,10 +151,10 @@ def write_tokens(
 
     # Sorting comes first because Spark samples whatever it sorts, which would run the tokenizer twice.
     order = F.col("doc_id").asc_nulls_last(), "tie"
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     (
-        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .withColumn("tie", F.xxhash64("text"))
-        .repartitionByRange(*order)
+        texts.withColumn("tie", F.xxhash64("text"))
+        .repartitionByRange(_shard_count(texts, shard_bytes), *order)
         .sortWithinPartitions(*order)
         .select("doc_id", F.spark_partition_id().alias("shard"), "text")
         .mapInArrow(encode_shard, SHARD_SCHEMA)
