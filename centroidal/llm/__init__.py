@@ -6,4 +6,7 @@ They take `docs`, a DataFrame with a `doc_id` and a `text`. Unless an operator s
 * a row is a document, even if its id is null or it repeats another row;
 * an empty table gives an empty result with the usual columns;
 * further columns are ignored by reports and handed on unchanged by filters, whatever their names.
+
+Tasks work on a few megabytes of texts at a time, but take a longer text in one piece. Allow a Python worker some
+tens of times the bytes of the longest text. Only `bpe` and `decontamination` spread one text over several tasks.
 """

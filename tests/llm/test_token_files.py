@@ -22,7 +22,7 @@ def plain_ids(name: str, rows: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_in_id_order(spark, tmp_path, name, by_word):
     rows = [*ODD_ROWS, (11, "ΟΔΟΣ ΟΔΟΣ. e ́ <|startoftext|>x \x7f a\x7f")]
-    write_tokens(frame(spark, rows), str(tmp_path), tokenizer_file(name), end_id=2, by_word=by_word, shard_bytes=1 << 15)
+    write_tokens(frame(spark, rows), str(tmp_path), tokenizer_file(name), 2, by_word, shard_bytes=1 << 15)
     found = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
     assert in_order((row.doc_id, row.ids) for row in found) == in_order(plain_ids(name, rows))
     assert [row.doc_id for row in found] == [*sorted(i for i, _ in rows if i is not None), None, None]
