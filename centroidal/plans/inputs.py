@@ -1,5 +1,7 @@
 """The views of the input tables that many jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from centroidal.functions.vectors import is_usable
 from centroidal.operators.centroids import Centroids, CentroidSet, ModelTooLargeError, open_centroids
 from centroidal.operators.points import usable_points, with_features
 from centroidal.sources.tables import FLAT_FEATURES, VECTOR_DIMENSIONS, VECTOR_TASK_BYTES, read_table, spread
+from centroidal.sources.text_lines import read_point_lines
 
 
 def stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +53,10 @@ def dataset_rows(spark: SparkSession, data_dir: str, precision: str = "float") -
 def dataset_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `flat_points` that can be clustered. They stay in single precision, which halves shuffles."""
     return usable_points(dataset_rows(spark, data_dir), len(FLAT_FEATURES))
+
+
+def point_lines(spark: SparkSession, data_dir: str, files: Sequence[str] = ()) -> DataFrame:
+    """The lines of the point CSV `files` in `data_dir`, read in splits; without any, the table `point_lines`."""
+    if files:
+        return read_point_lines(spark, [f"{data_dir}/{name}" for name in files], root=data_dir).drop("path")
+    return read_table(spark, data_dir, "point_lines")

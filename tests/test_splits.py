@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from centroidal.catalog import JOBS
 from centroidal.plans.results import report_text_load
 from centroidal.plans.staging import load_result_files
 from centroidal.session import temporary_settings
@@ -17,7 +18,7 @@ from centroidal.sources.store import Table, quarantined
 from centroidal.sources.text_lines import read_point_lines, read_result_lines
 from tests import odd_tables
 from tests.odd_tables import result_record
-from tests.support import SQL, assert_same_rows, run_sql
+from tests.support import SQL, assert_same_rows, run_sql, write_table
 
 
 def splits_of(spark, size: str):
@@ -90,6 +91,19 @@ def test_one_point_file_is_read_by_many_tasks_whose_cuts_stay_fixed_without_a_co
     assert "line" not in spark.read.parquet(*read.inputFiles()).columns
 
 
+@pytest.mark.parametrize(
+    "name", ["point_csv_strict_load", "point_csv_lenient_load", "point_csv_frame_load", "point_file_validation"]
+)
+def test_a_point_file_read_in_splits_loads_like_its_table_of_lines(spark, tmp_path, name):
+    lines = ["x1,x2,label", *(["1,2.5,0", "", "3,abc,1", "4,5", " 6,7e1,2\r", "nan,,1"] * 20)]
+    (tmp_path / "a.csv").write_bytes("\n".join(lines).encode())
+    rows = [{"file_name": "a.csv", "line_no": number, "line": line} for number, line in enumerate(lines, 1)]
+    write_table(tmp_path, "point_lines", rows)
+    with splits_of(spark, "50"):
+        loaded = JOBS[name](spark, str(tmp_path), files=["a.csv"])
+    assert_same_rows(loaded, run_sql(SQL[name], tmp_path))
+
+
 @pytest.mark.parametrize("split_size", ["128m", "40"])
 def test_report_files_read_in_splits_give_the_blocks_of_the_whole_files(spark, odd_data, tmp_path, split_size):
     (tmp_path / "reports").mkdir()
