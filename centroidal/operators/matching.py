@@ -66,9 +66,9 @@ def best_matching(weights: Sequence[Mapping[int, int]]) -> Matching:
 def match_table(pairs: DataFrame, size: int, per_row: int = PAIRS_PER_CLUSTER) -> tuple[list[int], list[int]]:
     """`best_matching` for a written table of `row`, `column` and `weight`: each row's column, and that weight."""
     fetched, gaining = [{} for _ in range(size)], pairs.withColumn("slack", -F.col("weight"))
-    while new := first_rows(gaining, ["row"], ["slack", "column"], per_row, "place").collect():
-        for pair in new:
-            fetched[pair["row"]][pair["column"]] = pair["weight"]
+    while new := first_rows(gaining, ["row"], ["slack", "column"], per_row, "place").toArrow():
+        for row, column, weight in zip(*(new[name].to_pylist() for name in ("row", "column", "weight"))):
+            fetched[row][column] = weight
         matching, priced = best_matching(fetched), pairs
         for side, prices in (("row", matching.row_prices), ("column", matching.column_prices)):
             listed = pa.table({side: np.arange(size), f"{side}_price": prices})

@@ -57,7 +57,7 @@ def fit_tree(
         while True:
             shapes = parents.withColumns({"dimensions": F.lit(dimensions), "k": F.when(~F.col("is_leaf"), branching)})
             nodes = fit_groups(members, shapes, "node_id", variant).withColumnRenamed("node_id", "parent_id")
-            nodes = nodes.select(
+            nodes = nodes.where(F.col("n_points") > 0).select(
                 F.lit(len(levels) + 1).alias("level"),
                 (F.col("parent_id") * branching + F.col("cluster_id") + 1).alias("node_id"),
                 "parent_id",

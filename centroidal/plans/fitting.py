@@ -104,7 +104,7 @@ def kmeans_float32(spark: SparkSession, data_dir: str, k: int | None = None, max
 
 def kmeans_large_k(spark: SparkSession, data_dir: str, k: int = 128, max_passes: int = 10) -> DataFrame:
     """Fit many clusters, whatever the labels say, with k and the pass limit chosen by the caller."""
-    if not fits_memory(k * VECTOR_DIMENSIONS):
+    if k and not fits_memory(k * VECTOR_DIMENSIONS):
         return kmeans_partitioned(spark, data_dir, k=k, max_passes=max_passes).drop("iterations")
     return _fit(spark, data_dir, k, max_passes).coordinates(spark).drop("iterations")
 

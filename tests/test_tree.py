@@ -13,8 +13,9 @@ BRANCHING, DEPTH, MIN_POINTS, PASSES = 3, 3, 12, 4
 
 _RANDOM = np.random.default_rng(6)
 
-# The first two points are equal, a third of all points are copies of one, and a few lie far off.
-VECTORS = np.vstack([np.ones((2, 2)), [[500, 0], [501, 3]], _RANDOM.normal(size=(200, 2)), np.full((100, 2), 40)])
+# The first two points are equal, and two lie far off. A third are copies of just two, which leaves a cluster empty.
+_COPIES = np.repeat([[40, 40], [40, 41]], [100, 15], axis=0)
+VECTORS = np.vstack([np.ones((2, 2)), [[500, 0], [501, 3]], _RANDOM.normal(size=(200, 2)), _COPIES])
 
 
 def grow(points: np.ndarray, parent: int = ROOT, level: int = 1) -> list[dict]:
