@@ -10,8 +10,12 @@ stripes. Each stripe has a row index, whose groups of rows carry the range and a
 """
 
 import math
+import re
+import string
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -47,6 +51,39 @@ _DIVIDER = "\x7f"
 
 _PROBE_TEXT = " It's  two\twords,\n\n12 more. "
 
+# Latin letters, none of which Unicode composes with another, and the punctuation that may end a plain word.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&()*+,-./:;?'
+
+
+class _PlainWords:
+    """Hands words of letters straight to a tokenizer's model, as normalising and splitting cost more than merging.
+
+    That needs a tokenizer which spells each letter the same everywhere, and splits after letters but not between
+    them. For one that fails a probe of this, or whose added tokens could lie in such a word, no word is plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, in_full: Callable[[str], bytes]):
+        def spelled(letter: str) -> str:
+            text = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
+            return "".join(piece for piece, _ in pieces)
+
+        self._tokenize, self._ending = tokenizer.model.tokenize, lru_cache(4096)(in_full)
+        self._spelling = {ord(letter): spelled(letter) for letter in _LETTERS}
+        self._match = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]{{0,8}})").fullmatch
+        added = (f"a{token.content}" for token in tokenizer.get_added_tokens_decoder().values())
+        probes = [_LETTERS, *(f"ab{letter}ab{letter}" for letter in _LETTERS), *(f"Word{mark}" for mark in _MARKS)]
+        if any(map(self._match, added)) or any(self.packed(word) != in_full(word) for word in probes):
+            self._match = lambda _: None
+
+    def packed(self, word: str) -> bytes | None:
+        """The ids of a plain word, and None for any other."""
+        if not (plain := self._match(word)):
+            return None
+        tokens = self._tokenize(plain[1].translate(self._spelling))
+        return array("i", [token.id for token in tokens]).tobytes() + self._ending(plain[2])
+
 
 class _Encoder:
     """A tokenizer that, with `by_word`, encodes each distinct word once and remembers the result."""
@@ -57,6 +94,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        self._plain = _PlainWords(self._tokenizer, self._packed)
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
         if by_word and self._packed(_PROBE_TEXT) != b"".join(map(self._packed, _PROBE_TEXT.split())):
@@ -75,18 +113,25 @@ class _Encoder:
         data = ids.tobytes()
         return [data[before + 4 : end] for before, end in pairwise([-4, *ends])]
 
+    def _packed_new(self, words: list[str]) -> list[bytes]:
+        found = list(map(self._plain.packed, words))
+        others = [place for place, packed in enumerate(found) if packed is None]
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            places = others[start : start + _WORDS_PER_CALL]
+            for place, packed in zip(places, self._packed_words([words[place] for place in places])):
+                found[place] = packed
+        return found
+
     def _look_up(self, words: list[str]) -> list[bytes]:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo.clear()
             self._memo_bytes = 0
         found = list(map(self._memo.get, words))
         missing = [place for place, packed in enumerate(found) if packed is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            for place, word, packed in zip(places, new, self._packed_words(new)):
-                found[place] = self._memo[word] = packed
-                self._memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(packed)
+        new = [words[place] for place in missing]
+        for place, word, packed in zip(missing, new, self._packed_new(new)):
+            found[place] = self._memo[word] = packed
+            self._memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(packed)
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

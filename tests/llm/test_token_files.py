@@ -1,3 +1,4 @@
+import random
 import struct
 import zlib
 from itertools import accumulate
@@ -5,7 +6,7 @@ from itertools import accumulate
 import pyarrow.orc as orc
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from centroidal.llm.queries import WORD_TOKENIZER, token_file_export
 from centroidal.llm.token_files import read_manifest, read_tokens, write_tokens
@@ -31,6 +32,21 @@ def test_odd_rows_come_back_in_id_order(spark, tmp_path, name, by_word):
     assert n_docs == len(rows) and n_shards > 3
 
 
+@pytest.mark.parametrize("change", ["none", "added word", "no split at punctuation"])
+def test_words_of_letters_get_the_ids_of_the_whole_tokenizer(spark, tmp_path, change):
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), random.Random(0)
+    if change == "added word":
+        tokenizer.add_tokens(["the"])
+    elif change == "no split at punctuation":
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    pieces = [*map(chr, range(0x21, 0x180)), "\u0301", "'s", "<|endoftext|>", *["the", "Ing", "é", "ß", ".", "!"] * 40]
+    text = " ".join("".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(20_000))
+    write_tokens(frame(spark, [(1, text)]), f"{tmp_path}/tokens", f"{tmp_path}/tokenizer.json", 2, by_word=True)
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert read_tokens(spark, f"{tmp_path}/tokens").first().ids == [*expected, 2]
+
+
 def test_an_empty_table_is_written_and_nothing_is_overwritten(spark, tmp_path):
     arguments = str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2
     write_tokens(frame(spark, []), *arguments)
