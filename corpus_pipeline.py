@@ -15,22 +15,37 @@ from centroidal.llm.quality import keep_good
 from centroidal.llm.queries import BYTE_RANKS, quality_classifier, read_documents
 from centroidal.llm.repeated_spans import drop_repeated_spans
 from centroidal.llm.vocabularies import tokenizer_file
+from centroidal.session import temporary_settings
 from centroidal.sources.paths import Scratch
 from centroidal.sources.tables import read_table
 
+_BATCH_LIMIT, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Bound the batches of texts that go to Python, unless the session has a limit of its own.
+
+    Executors and their workers keep the buffers of their largest batch from stage to stage, and the operators take
+    a megabyte at a time anyway. A stage's result is computed later, so the setting stays; `run` restores it.
+    """
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, _SMALL_BATCH))
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the folder's labelled documents; without any, all stay."""
+    _send_small_batches(spark)
     return keep_good(docs, quality_classifier(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of copies. All wordless texts are one group."""
+    _send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that occurred before, and drop a document that consists of nothing else."""
+    _send_small_batches(spark)
     return drop_repeated_spans(docs, length_column="n_chars")
 
 
@@ -41,6 +56,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with the SHA-256 of what they decode to, which is that of its text."""
+    _send_small_batches(spark)
     return bpe.encode(docs, tokenizer_file(BYTE_RANKS), round_trip=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
@@ -62,7 +78,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     sends the job back to an earlier stage. Only the latest result is kept.
     """
     docs, scratch = read_documents(spark, sf_dir), Scratch()
-    for _, stage in STAGES:
-        earlier, docs = docs, scratch.write(stage(spark, docs, sf_dir))
-        scratch.release(earlier)
+    with temporary_settings(spark, {_BATCH_LIMIT: spark.conf.get(_BATCH_LIMIT, _SMALL_BATCH)}):
+        for _, stage in STAGES:
+            earlier, docs = docs, scratch.write(stage(spark, docs, sf_dir))
+            scratch.release(earlier)
     return docs
