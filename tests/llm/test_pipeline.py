@@ -1,6 +1,7 @@
 import hashlib
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from centroidal.session import local_frame
@@ -8,6 +9,14 @@ from centroidal.sources.paths import materialize
 from tests.llm.samples import ODD_ROWS, frame, in_order, prose
 from tests.llm.test_quality import EXAMPLE_LABELS, EXAMPLES
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def default_batches_afterwards(spark):
+    yield
+    spark.conf.unset(BATCH_LIMIT)
+
 
 def test_every_stage_takes_effect(spark, tmp_path, whole_text_encoding):
     item, passage = prose(900, 3), prose(901, 6)
@@ -28,6 +37,7 @@ def test_every_stage_takes_effect(spark, tmp_path, whole_text_encoding):
 
     expected = [(doc_id, *encoded(text)) for doc_id, text in [*clean, (5, prose(5))]]
     assert in_order(corpus_pipeline.run(spark, str(tmp_path))) == in_order(expected)
+    assert spark.conf.get(BATCH_LIMIT, None) is None
 
 
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, small_data):
