@@ -1,8 +1,8 @@
 """Jobs that apply the corpus operators to the whole tables of a data folder.
 
-The tables are `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text)
-and `embeddings` (vec_id, embedding). Tokenizer files are looked for in `tokenizer_dir`, by default the
-folder that TOKENIZER_DIR names.
+The tables are `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text),
+`embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text). Tokenizer files are looked for in
+`tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
 """
 
 import zlib
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from centroidal.llm import bpe, quality
 from centroidal.llm.batches import list_edges
 from centroidal.llm.boosted_trees import Forest
+from centroidal.llm.conversations import repair_conversations, repair_report, repaired_turns
 from centroidal.llm.corpus import in_fold
 from centroidal.llm.decontamination import find_contamination
 from centroidal.llm.exact_repeats import remove_repeats
@@ -29,7 +30,8 @@ from centroidal.llm.token_counts import count_tokens, paragraphs
 from centroidal.llm.token_files import read_tokens, write_tokens
 from centroidal.llm.top_k import top_inner_products
 from centroidal.llm.vocabularies import tokenizer_file
-from centroidal.sources.paths import output_folder
+from centroidal.sources.paths import materialize, output_folder
+from centroidal.sources.store import output_table
 from centroidal.sources.tables import read_table, spread
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -148,6 +150,13 @@ def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_repeated_spans(read_documents(spark, data_dir))
 
 
+def conversation_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair every conversation, store the outcome as the table `repaired_turns`, and report the faults and edits."""
+    chunks = materialize(repair_conversations(read_table(spark, data_dir, "conversations")))
+    output_table(spark, output_dir, "repaired_turns").replace(repaired_turns(chunks))
+    return repair_report(chunks)
+
+
 def exact_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
     no_bytes = F.lit(0).cast("long")

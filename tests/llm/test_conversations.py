@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from centroidal.llm import edit_paths
 from centroidal.llm.conversations import repair_conversations, repair_report, repaired_turns
+from centroidal.llm.queries import conversation_repair
 from centroidal.session import local_frame
+from centroidal.sources.store import Table
 from tests.llm.samples import in_order
 
 
@@ -119,6 +121,18 @@ def test_repaired_turns_say_where_they_come_from(spark):
     ]
 
 
+def test_the_job_stores_the_turns_that_its_report_describes(spark, tmp_path):
+    rows = [row for row in untidy_conversations() if row[0] in range(64)]
+    turns_frame(spark, rows).write.parquet(f"{tmp_path}/conversations.parquet")
+    report = conversation_repair(spark, str(tmp_path), str(tmp_path)).collect()
+    assert in_order(report) == brute_force(rows)
+    stored = Table(spark, tmp_path / "repaired_turns").read().orderBy("chunk", "place").collect()
+    for row in report:
+        lines = [f"{turn.role}:{turn.text}" for turn in stored if turn.conv_id == row.conv_id]
+        assert re.fullmatch("(s?(ua)+)?", "".join(line[0] for line in lines))
+        assert hashlib.sha256("\n".join(lines).encode()).hexdigest() == row.repaired_sha256
+
+
 def test_empty_table(spark):
     report = repair_report(repair_conversations(turns_frame(spark, [])))
     assert [kind for _, kind in report.dtypes] == ["bigint"] * 7 + ["string"] * 2
