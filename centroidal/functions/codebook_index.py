@@ -98,17 +98,22 @@ class CodebookIndex(NamedTuple):
         return self.ids[labels], least
 
     def probes_needed(self, sample: np.ndarray, recall: float, excess: float) -> int:
-        """How many cells to probe, in steps of a third, for the sample to meet both targets.
+        """How many cells to probe for the sample to meet both targets.
 
         A share `recall` must find a nearest centroid, and the summed distance may exceed the least by `excess`.
+        The first follows from how many cells lie nearer to each point than that of its nearest centroid. Only if
+        the second then fails is the number raised, in steps of a third.
         """
-        n_probes = 1
         if not len(sample):
-            return n_probes
-        exact = np.sqrt(sq_distances(sample, self.vectors[nearest(sample, self.vectors)]))
-        while n_probes < len(self.centres):
-            found = np.sqrt(self.search(sample, n_probes)[1])
-            if np.mean(found <= exact) >= recall and found.sum() <= (1 + excess) * exact.sum():
-                return n_probes
+            return 1
+        labels, cell_of = nearest(sample, self.vectors), np.empty(len(self.ids), np.intp)
+        for cell, members in enumerate(self.members):
+            cell_of[members] = cell
+        with np.errstate(all="ignore"):
+            to_centres = _scores(sample - self.origin, self.centres)
+        needed = (~(to_centres > np.take_along_axis(to_centres, cell_of[labels, None], axis=1))).sum(axis=1)
+        n_probes = int(np.quantile(needed, recall, method="higher"))
+        allowed = (1 + excess) * np.sqrt(sq_distances(sample, self.vectors[labels])).sum()
+        while n_probes < len(self.centres) and np.sqrt(self.search(sample, n_probes)[1]).sum() > allowed:
             n_probes = math.ceil(n_probes * 4 / 3)
-        return len(self.centres)
+        return min(n_probes, len(self.centres))
