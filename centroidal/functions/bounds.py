@@ -3,7 +3,8 @@
 Each point keeps an upper bound on the distance to its own centroid and a lower bound on that to any other
 (Hamerly, 2010). A move of the centroids widens both by the triangle inequality. While the upper bound stays below
 the lower one, or below half the way from the centroid to its nearest neighbour, the point cannot switch. Every
-bound errs on the safe side and ties are always searched, so the labels are those of `geometry.nearest`.
+bound errs on the safe side by more than the rounding of the centroids' precision, and ties are always searched, so
+the labels are those of `geometry.nearest` in single precision as in double.
 """
 
 from typing import NamedTuple
@@ -24,7 +25,7 @@ POINT_STATE = np.dtype(
     ]
 )
 
-_MARGIN = 1e-9
+_MIN_MARGIN = 1e-9
 _WORKING_CELLS = 1 << 18
 
 # Comparing all centroids with each other is left out beyond this much work; the lower bounds alone then decide.
@@ -43,29 +44,37 @@ class Step(NamedTuple):
         clearances = np.zeros(len(centroids))
         if 1 < len(centroids) <= _MAX_CLEARANCE_WORK // centroids.size:
             neighbours = nearest(centroids, centroids, excluded=np.arange(len(centroids)))
-            clearances = _at_least(sq_distances(centroids, centroids[neighbours])) / 2
-        return cls(centroids, _at_most(sq_distances(centroids, before)), clearances)
+            clearances = _at_least(sq_distances(centroids, centroids[neighbours]), centroids) / 2
+        return cls(centroids, _at_most(sq_distances(centroids, before), centroids), clearances)
 
 
-def _at_most(squares: np.ndarray) -> np.ndarray:
-    return (1 + _MARGIN) * np.sqrt(squares) + 1e-150
+def _margin(centroids: np.ndarray) -> float:
+    """A share of a distance that exceeds its rounding error in the precision of the centroids."""
+    return max(_MIN_MARGIN, (centroids.shape[1] + 4) * float(np.finfo(centroids.dtype).eps))
 
 
-def _at_least(squares: np.ndarray) -> np.ndarray:
-    return (1 - _MARGIN) * np.sqrt(np.clip(squares, 0, 1e300))
+def _at_most(squares: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    underflow = np.sqrt(centroids.shape[1] * float(np.finfo(centroids.dtype).tiny))
+    return (1 + _margin(centroids)) * np.sqrt(squares) + underflow
+
+
+def _at_least(squares: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return (1 - _margin(centroids)) * np.sqrt(np.clip(squares, 0, 1e300))
 
 
 def _search(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each point's nearest centroid with fresh upper and lower bounds, from one matrix product."""
     shrunk = 1 - 4 * (points.shape[1] + 4) * np.finfo(np.float64).eps
-    scores = points @ (-2 * centroids.T) + shrunk * np.einsum("ij,ij->i", centroids, centroids)
+    doubles = centroids.astype(np.float64, copy=False)
+    scores = points @ (-2 * doubles.T) + shrunk * np.einsum("ij,ij->i", doubles, doubles)
     labels = scores.argmin(axis=1)
     scores[np.arange(len(points)), labels] = np.inf
-    upper = _at_most(sq_distances(points, centroids[labels]))
-    lower = _at_least(scores.min(axis=1) + shrunk * np.einsum("ij,ij->i", points, points, dtype=np.float64))
+    upper = _at_most(sq_distances(points, centroids[labels]), centroids)
+    lower = _at_least(scores.min(axis=1) + shrunk * np.einsum("ij,ij->i", points, points, dtype=np.float64), centroids)
     contested = np.flatnonzero(~(upper < lower))
     if len(contested):
         labels[contested], lower[contested] = nearest(points[contested], centroids), 0
+        upper[contested] = _at_most(sq_distances(points[contested], centroids[labels[contested]]), centroids)
     return labels, upper, lower
 
 
@@ -77,7 +86,8 @@ def _in_doubt(points: np.ndarray, state: np.ndarray, step: Step) -> np.ndarray:
     state["lower"] -= np.where(labels == step.drifts.argmax(), second, greatest)
     safe_below = np.maximum(state["lower"], step.clearances[labels])
     doubtful = np.flatnonzero(~(state["upper"] < safe_below))
-    state["upper"][doubtful] = _at_most(sq_distances(points[doubtful], step.centroids[labels[doubtful]]))
+    own = sq_distances(points[doubtful], step.centroids[labels[doubtful]])
+    state["upper"][doubtful] = _at_most(own, step.centroids)
     is_cleared = state["upper"][doubtful] < safe_below[doubtful]
     state["n_computed"][doubtful[is_cleared]] += 1
     return doubtful[~is_cleared]
@@ -90,9 +100,11 @@ def initial_state(n_points: int, initial_cluster: int) -> np.ndarray:
 
 
 def advance(points: np.ndarray, state: np.ndarray, step: Step, iteration: int) -> np.ndarray:
-    """The points' state after a pass."""
+    """The points' state after a pass. Against single-precision centroids, the points are rounded to that too."""
     state, k = state.copy(), len(step.centroids)
     with np.errstate(all="ignore"):
+        if points.itemsize > step.centroids.itemsize:
+            points = points.astype(step.centroids.dtype)
         searched = np.arange(len(points)) if step.drifts is None else _in_doubt(points, state, step)
         at_once = max(16, _WORKING_CELLS // k)
         for start in range(0, len(searched), at_once):

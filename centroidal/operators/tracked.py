@@ -68,11 +68,12 @@ def _add(left: tuple, right: tuple) -> tuple:
 
 
 class TrackedFit:
-    """A fit in double precision that ends after a pass which switches no point and moves nothing by over `tolerance`.
+    """A fit that ends after a pass which switches no point and moves nothing by over `tolerance`.
 
     Before the first pass every point is in `initial_cluster`, or in none for -1. Ties go to the lowest cluster and
-    an empty one stays put. With `skip` off all distances are computed, which gives the same centroids to the last
-    bit. Use it in a `with` block, which removes the state.
+    an empty one stays put. Distances and centroids have the given `precision`; sums are always double. With `skip`
+    off all distances are computed, which gives the same centroids to the last bit. Use it in a `with` block, which
+    removes the state.
     """
 
     def __init__(
@@ -83,12 +84,13 @@ class TrackedFit:
         max_passes: int = MAX_PASSES,
         tolerance: float = 1e-6,
         skip: bool = True,
+        precision: str = "float64",
     ):
         if not NO_CLUSTER <= initial_cluster < len(start):
             raise ValueError(f"The initial cluster must be -1 or one of the {len(start)}, not {initial_cluster}")
         if not fits_broadcast(start.size):
             raise ValueError("A tracked fit broadcasts its centroids; use fit_partitioned for so large a model")
-        self.centroids = start.astype(np.float64)
+        self.centroids = start.astype(precision)
         self.history: list[TrackedPass] = []
         self.state = local_frame(tiles.spark, [], from_arrow_schema(_STATE_ROW))
         self._tiles, self._initial_cluster, self._skip = tiles, initial_cluster, skip

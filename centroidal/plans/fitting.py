@@ -188,6 +188,14 @@ def _leading_points(tiles: PointTiles, k: int | None, seed: int | None = None) -
     return to_matrix(ordered.select("features").limit(k).toArrow()["features"])
 
 
+def _store_tracked(spark: SparkSession, fit: TrackedFit, output_dir: str | None, name: str) -> DataFrame:
+    """Write the tables `<name>_centroids`, `<name>_passes` and `<name>_assignments`, and return the last."""
+    folder, centroids = output_folder(spark, output_dir), Centroids.numbered(fit.centroids).to_arrow()
+    output_table(spark, folder, f"{name}_centroids").write_small(centroids, replace=True)
+    output_table(spark, folder, f"{name}_passes").replace(fit.passes())
+    return output_table(spark, folder, f"{name}_assignments").replace(fit.assignments())
+
+
 def kmeans_tracked_assignments(
     spark: SparkSession,
     data_dir: str,
@@ -203,14 +211,32 @@ def kmeans_tracked_assignments(
     fit ends after a pass that switches no point and moves no coordinate by over 1e-6. The final centroids go to the
     table `tracked_centroids`, and each pass's switches and share of skipped distances to `tracked_passes`.
     """
-    folder = output_folder(spark, output_dir)
     with PointTiles(stored_points(spark, data_dir)) as tiles:
         with TrackedFit(tiles, _leading_points(tiles, k, seed), initial_cluster, max_passes) as fit:
             fit.converge()
-            centroids = Centroids.numbered(fit.centroids).to_arrow()
-            output_table(spark, folder, "tracked_centroids").write_small(centroids, replace=True)
-            output_table(spark, folder, "tracked_passes").replace(fit.passes())
-            return output_table(spark, folder, "tracked_assignments").replace(fit.assignments())
+            return _store_tracked(spark, fit, output_dir, "tracked")
+
+
+def kmeans_tracked_float32(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int | None = None,
+    max_passes: int = MAX_PASSES,
+    seed: int | None = None,
+) -> DataFrame:
+    """Fit `points` in single precision keeping each point's cluster, and list each pass's switches and saved work.
+
+    The clusters start at the first k points and the points in none, as in `kmeans_float32`. With a `seed` they
+    start at random points and the points in cluster 0, as in the random-start benchmark. The centroids, passes and
+    every point's cluster and switches are stored in three tables whose names begin with `tracked_float32`.
+    """
+    with PointTiles(stored_points(spark, data_dir)) as tiles:
+        start, initial_cluster = _leading_points(tiles, k, seed), NO_CLUSTER if seed is None else 0
+        with TrackedFit(tiles, start, initial_cluster, max_passes, precision="float32") as fit:
+            fit.converge()
+            _store_tracked(spark, fit, output_dir, "tracked_float32")
+            return fit.passes()
 
 
 def kmeans_cluster_flows(

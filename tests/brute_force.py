@@ -59,12 +59,14 @@ def relocating_lloyd(points, start, max_passes: int = 20) -> tuple[np.ndarray, l
     return centroids, relocations, iteration
 
 
-def label_trail(points, start, initial_cluster: int, max_passes: int = 20) -> tuple[np.ndarray, np.ndarray]:
+def label_trail(
+    points, start, initial_cluster: int, max_passes: int = 20, precision=np.float64
+) -> tuple[np.ndarray, np.ndarray]:
     """Every point's label before the first pass and after each, a row per pass, and the final centroids."""
-    points, centroids = np.asarray(points, dtype=float), np.array(start, dtype=float)
+    points, centroids = np.asarray(points, dtype=float), np.array(start, dtype=precision)
     trail = [np.full(len(points), initial_cluster)]
     for _ in range(max_passes):
-        trail.append(all_sq_distances(points, centroids).argmin(axis=1))
+        trail.append(all_sq_distances(points, centroids, precision).argmin(axis=1))
         before = centroids.copy()
         for cluster in set(trail[-1]):
             centroids[cluster] = points[trail[-1] == cluster].mean(axis=0)

@@ -25,6 +25,7 @@ NEED_K_POINTS = {
     "kmeans_random_restarts",
     "kmeans_resume",
     "kmeans_tracked_assignments",
+    "kmeans_tracked_float32",
     "kmeans_tree",
     "parallel_sweep_job",
     "tree_score_feed",

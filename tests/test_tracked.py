@@ -12,7 +12,7 @@ from centroidal.operators.kmeans import VARIANTS
 from centroidal.operators.lloyd import Fit, converge_in_task
 from centroidal.operators.tiles import PointTiles
 from centroidal.operators.tracked import TrackedFit
-from centroidal.plans.fitting import kmeans_tracked_assignments
+from centroidal.plans.fitting import kmeans_float32, kmeans_tracked_assignments, kmeans_tracked_float32
 from centroidal.plans.fitting_sql import POINT_SWITCHES
 from centroidal.sources.store import Table
 from tests import brute_force
@@ -41,11 +41,26 @@ def test_bounds_never_change_a_label_even_on_ties_and_extreme_values(k, scale, o
             step = Step.between(step.centroids, step.centroids + scale * moves)
 
 
+@pytest.mark.parametrize("scale, height", [(1, 0), (1, 3e4), (1e-23, 0), (1e-3, 30), (1e14, 3e18)])
+def test_bounds_keep_the_ties_that_rounding_to_single_precision_makes(scale, height):
+    # Far above the centroids' plane, or at a tiny scale, distances that differ are rounded to the same number.
+    random = np.random.default_rng(3)
+    points = np.column_stack([random.uniform(-9, 9, (500, 2)) * scale, np.full(500, height)]).astype(np.float32)
+    step, state = Step(points[:7] * np.float32([1, 1, 0])), initial_state(len(points), -1)
+    for iteration in range(1, 30):
+        state = advance(points, state, step, iteration)
+        expected = brute_force.all_sq_distances(points, step.centroids, np.float32).argmin(axis=1)
+        assert np.array_equal(state["label"], expected)
+        moves = random.normal(size=(7, 3)) * [scale, scale, 0] * (random.random((7, 1)) < 0.2)
+        step = Step.between(step.centroids, (step.centroids + moves).astype(np.float32))
+
+
+@pytest.mark.parametrize("precision", ["float64", "float32"])
 @pytest.mark.parametrize("initial_cluster", [0, -1])
-def test_switches_and_centroids_equal_brute_force(tiles, initial_cluster):
-    trail, centroids = brute_force.label_trail(VECTORS, VECTORS[:8], initial_cluster, max_passes=6)
+def test_switches_and_centroids_equal_brute_force(tiles, initial_cluster, precision):
+    trail, centroids = brute_force.label_trail(VECTORS, VECTORS[:8], initial_cluster, 6, precision)
     switched = trail[1:] != trail[:-1]
-    with TrackedFit(tiles, VECTORS[:8], initial_cluster, max_passes=6) as fit:
+    with TrackedFit(tiles, VECTORS[:8], initial_cluster, max_passes=6, precision=precision) as fit:
         fit.converge()
         rows, flows = sorted(fit.assignments().collect()), fit.flows().collect()
     assert {row[1:3]: row.n_points for row in flows} == Counter(zip(*trail[-2:, switched[-1]].tolist()))
@@ -102,3 +117,20 @@ def test_job_against_sql_with_its_centroids_and_report(spark, any_data, tmp_path
     np.testing.assert_allclose([row.centroid for row in stored], centroids, atol=1e-12)
     shares = [row.skipped_share for row in Table(spark, tmp_path / "tracked_passes").read().collect()]
     assert len(shares) == len(trail) - 1 and np.mean(shares) >= 0.1
+
+
+def test_single_precision_job_equals_brute_force_and_the_fit_without_state(spark, any_data, tmp_path):
+    passes = sorted(kmeans_tracked_float32(spark, any_data, str(tmp_path)).collect())
+    ids, points, labels = brute_force.stored_points(any_data)
+    trail, _ = brute_force.label_trail(points, points[: len(set(labels) - {None})], -1, precision=np.float32)
+    assert [row.n_switched for row in passes] == (trail[1:] != trail[:-1]).sum(axis=1).tolist()
+    assigned = Table(spark, tmp_path / "tracked_float32_assignments").read().select("point_id", "cluster_id")
+    assert sorted(assigned.collect()) == list(zip(ids, trail[-1]))
+    stored = sorted(Table(spark, tmp_path / "tracked_float32_centroids").read().collect())
+    plain = sorted(kmeans_float32(spark, any_data).collect())
+    np.testing.assert_allclose([row.centroid for row in stored], [row.centroid for row in plain], rtol=1e-6)
+
+
+def test_from_a_random_start_the_points_begin_in_the_first_cluster(spark, small_data):
+    switches = [row.n_switched for row in kmeans_tracked_float32(spark, small_data, k=1, seed=7).collect()]
+    assert switches == [0, 0]
