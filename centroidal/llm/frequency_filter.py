@@ -25,7 +25,7 @@ _MAX_LEVEL = 63
 
 # The count that each level stands for: the geometric mean of its lowest and highest.
 _LOWEST = 2.0 ** np.arange(_MAX_LEVEL)
-_COUNT_OF_LEVEL = np.append(0.0, np.sqrt(_LOWEST * (2 * _LOWEST - 1)))
+COUNT_OF_LEVEL = np.append(0.0, np.sqrt(_LOWEST * (2 * _LOWEST - 1)))
 
 
 def page_numbers(keys: np.ndarray, n_pages: np.ndarray | int) -> np.ndarray:
@@ -52,8 +52,8 @@ def build_pages(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return words.reshape(n_pages, PAGE_WORDS)
 
 
-def probe_counts(pages: np.ndarray, page: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The estimated count of each key, whose events lie in row `page` of `pages`."""
+def probe_levels(pages: np.ndarray, page: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level of each key, whose events lie in row `page` of `pages`."""
     words, levels, rising = pages.ravel(), np.zeros(len(keys), np.int64), np.arange(len(keys))
     for level in range(1, _MAX_LEVEL + 1):
         places, masks = _event_bits(keys[rising], page[rising], level)
@@ -61,4 +61,9 @@ def probe_counts(pages: np.ndarray, page: np.ndarray, keys: np.ndarray) -> np.nd
         if not len(rising):
             break
         levels[rising] = level
-    return _COUNT_OF_LEVEL[levels]
+    return levels
+
+
+def probe_counts(pages: np.ndarray, page: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The count that each key's level stands for."""
+    return COUNT_OF_LEVEL[probe_levels(pages, page, keys)]

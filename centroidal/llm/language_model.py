@@ -12,7 +12,8 @@ false positives and keeps every probability at or below 1.
 
 The filter grows with the corpus and is built in shards of bounded size. A model that fits is broadcast,
 and scoring is then one scan. A larger one stays a table: texts are dealt into lots, and each lot sends its
-distinct keys to their shards, packed into a row per shard. The scores are equal either way.
+distinct keys to their shards, packed into a row per shard, and gets a byte back for each n-gram. The scores
+are equal either way.
 """
 
 import math
@@ -22,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from centroidal.llm.batches import (
@@ -36,7 +37,17 @@ from centroidal.llm.batches import (
     text_chunks,
 )
 from centroidal.llm.corpus import whole_text
-from centroidal.llm.frequency_filter import PAGE_BYTES, PAGE_WORDS, build_pages, page_numbers, probe_counts
+from centroidal.llm.frequency_filter import (
+    COUNT_OF_LEVEL,
+    PAGE_BYTES,
+    PAGE_WORDS,
+    build_pages,
+    page_numbers,
+    probe_counts,
+    probe_levels,
+)
+from centroidal.llm.packed_runs import pack_runs, pack_sorted_runs, unpack_runs, unpack_sorted_runs
+from centroidal.session import core_count
 from centroidal.sources.paths import materialize
 
 ORDER = 2
@@ -61,9 +72,13 @@ _ANSWERED_LOTS = 8
 # Every lot asks for the commonest words, so the number of lots that ask one copy is bounded too.
 _ASKING_LOTS = 1 << 20
 
+# A task takes about this many shards or lots.
+_TASK_GROUPS = 4
+
 # No word is empty, so the end token can take the hash of nothing.
 _END = xxhash.xxh3_64_intdigest(b"")
 
+_KEY_RUN = "shard bigint, n_keys bigint, first_key bigint, gaps binary"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -116,16 +131,22 @@ def _shard_numbers(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def _by_shard(keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row per `shard` with its run of the sorted `keys`, and of the columns that go with them, as bytes."""
+    """A row per `shard` with its packed run of the sorted keys, and of the columns that go with them."""
     shards, starts = np.unique(_shard_numbers(keys, n_shards), return_index=True)
     edges = np.append(starts, len(keys))
-    runs = {name: _packed(values, edges) for name, values in {"keys": keys, **columns}.items()}
-    return pa.record_batch({"shard": shards, **runs})
+    firsts, gaps = pack_sorted_runs(keys, edges)
+    runs = {"shard": shards, "n_keys": np.diff(edges), "first_key": firsts.view(np.int64), "gaps": gaps}
+    return pa.record_batch(runs | {name: pack_runs(values, edges) for name, values in columns.items()})
+
+
+def _keys_of(runs: pa.Table) -> np.ndarray:
+    """The keys in rows that `_by_shard` made."""
+    firsts = runs["first_key"].to_numpy().view(np.uint64)
+    return unpack_sorted_runs(firsts, runs["gaps"].combine_chunks(), runs["n_keys"].to_numpy())
 
 
-def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    offsets = (edges * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+def _counts_of(runs: pa.Table) -> np.ndarray:
+    return unpack_runs(runs["counts"].combine_chunks(), runs["n_keys"].to_numpy())
 
 
 def _page_matrix(bits: pa.Array) -> np.ndarray:
@@ -145,13 +166,13 @@ def _build_filter(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _count_keys(batches, 2, order):
-            yield _by_shard(keys, n_shards, counts=counts.astype(np.uint32))
+            yield _by_shard(keys, n_shards, counts=counts)
 
     def build(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0)
-        for batch in batches:
-            keys, place = np.unique(np.append(keys, raw_bytes(batch["keys"])[0].view(np.uint64)), return_inverse=True)
-            counts = np.bincount(place, np.append(counts, raw_bytes(batch["counts"])[0].view(np.uint32)))
+        for runs in map(pa.table, batches):
+            keys, place = np.unique(np.append(keys, _keys_of(runs)), return_inverse=True)
+            counts = np.bincount(place, np.append(counts, _counts_of(runs)))
         pages = build_pages(keys, counts)
         yield pa.record_batch(
             {
@@ -162,8 +183,8 @@ def _build_filter(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
             }
         )
 
-    partial = texts.mapInArrow(count, "shard bigint, keys binary, counts binary")
-    return partial.groupBy("shard").applyInArrow(build, "shard bigint, n_pages bigint, page bigint, bits binary")
+    shards = _grouped(texts.mapInArrow(count, f"{_KEY_RUN}, counts binary"), n_shards, "shard")
+    return shards.applyInArrow(build, "shard bigint, n_pages bigint, page bigint, bits binary")
 
 
 def train_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
@@ -233,9 +254,11 @@ class _Piece(NamedTuple):
         place = np.searchsorted(self.tokens, keys)
         return np.where(self.tokens[place] == keys, self.counts[place], 0)
 
+    def page_of(self, keys: np.ndarray, shard: np.ndarray | int) -> np.ndarray:
+        return self.first_page[shard] + page_numbers(keys, np.diff(self.first_page)[shard])
+
     def ngram_counts(self, keys: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        page = self.first_page[shard] + page_numbers(keys, np.diff(self.first_page)[shard])
-        return probe_counts(self.pages, page, keys)
+        return probe_counts(self.pages, self.page_of(keys, shard), keys)
 
 
 def _broadcast_scores(model: NgramModel, prior: float) -> Column:
@@ -268,13 +291,19 @@ def _in_lots(docs: DataFrame) -> tuple[DataFrame, int]:
     return texts.select(F.pmod(F.xxhash64("row"), n_lots).alias("lot"), "doc_id", "text"), n_lots
 
 
+def _grouped(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
+    """Groups of like size in as many tasks as they need, whatever the session's number of shuffle partitions."""
+    n_tasks = max(math.ceil(n_groups / _TASK_GROUPS), min(n_groups, core_count(rows.sparkSession)))
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+
 def _lot_keys(lot: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     """`_ngram_keys` for all texts of a lot."""
     keys, firsts = zip(*(_ngram_keys(texts, order) for texts in text_chunks(lot["text"].combine_chunks())))
     return np.hstack(keys), edges_of(np.concatenate([np.diff(part) for part in firsts]))
 
 
-def _probes(lots: DataFrame, order: int, n_shards: int) -> DataFrame:
+def _probes(lots: GroupedData, order: int, n_shards: int) -> DataFrame:
     """Each lot's distinct tokens and longer n-grams by shard, so that even the commonest is sent once a lot."""
 
     def ask(lot: pa.Table) -> pa.Table:
@@ -285,31 +314,33 @@ def _probes(lots: DataFrame, order: int, n_shards: int) -> DataFrame:
             parts.append(rows.append_column("are_tokens", pa.repeat(are_tokens, len(rows))))
         return pa.Table.from_batches(parts)
 
-    return lots.groupBy("lot").applyInArrow(ask, "shard bigint, keys binary, lot bigint, are_tokens boolean")
+    return lots.applyInArrow(ask, f"{_KEY_RUN}, lot bigint, are_tokens boolean")
 
 
 def _answers(probes: DataFrame, model: NgramModel, n_lots: int) -> DataFrame:
-    """The probes with `counts` in place of their keys."""
+    """The probes with `counts` in place of their keys: exact ones for tokens, and levels for longer n-grams."""
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        data, edges = raw_bytes(asked["keys"].combine_chunks())
-        keys, edges = data.view(np.uint64), edges // 8
-        counts = np.zeros(len(keys))
+        keys, edges = _keys_of(asked), edges_of(asked["n_keys"].to_numpy())
+        counts = np.zeros(len(keys), np.int64)
         if len(keys):
             known, pages = (stored.filter(stored[name].is_valid()) for name in ("key", "bits"))
             piece = _Piece.of(known, pages, asked["shard"][0].as_py())
             is_token = np.repeat(asked["are_tokens"].to_numpy(), np.diff(edges))
             counts[is_token] = piece.token_counts(keys[is_token])
-            counts[~is_token] = piece.ngram_counts(keys[~is_token], np.zeros(np.sum(~is_token), np.int64))
-        return asked.select(["lot", "are_tokens", "shard"]).append_column("counts", _packed(counts, edges))
+            counts[~is_token] = probe_levels(piece.pages, piece.page_of(keys[~is_token], 0), keys[~is_token])
+        return asked.select(["lot", "are_tokens", "shard", "n_keys"]).append_column("counts", pack_runs(counts, edges))
 
     n_copies = math.ceil(n_lots / min(model.n_shards * _ANSWERED_LOTS, _ASKING_LOTS))
     vocabulary = model.vocabulary.withColumn("shard", _shard_of_key(model.n_shards))
     shards = model.pages.unionByName(vocabulary, allowMissingColumns=True)
     shards = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)).cast("array<long>")))
-    asked = probes.withColumn("copy", F.col("lot") % n_copies).groupBy("shard", "copy")
-    schema = "lot bigint, are_tokens boolean, shard bigint, counts binary"
-    return asked.cogroup(shards.groupBy("shard", "copy")).applyInArrow(answer, schema)
+    asked, stored = (
+        _grouped(rows, model.n_shards * n_copies, "shard", "copy")
+        for rows in (probes.withColumn("copy", F.col("lot") % n_copies), shards)
+    )
+    schema = "lot bigint, are_tokens boolean, shard bigint, n_keys bigint, counts binary"
+    return asked.cogroup(stored).applyInArrow(answer, schema)
 
 
 def _exchanged_scores(docs: DataFrame, model: NgramModel, prior: float) -> DataFrame:
@@ -321,14 +352,15 @@ def _exchanged_scores(docs: DataFrame, model: NgramModel, prior: float) -> DataF
         for are_tokens, asked in zip((True, False), np.split(keys, [1])):
             # Shard after shard, the answers are in the order of the sorted distinct keys.
             own = answers.filter(answers["are_tokens"].to_numpy() == are_tokens).sort_by("shard")
-            found = raw_bytes(own["counts"].combine_chunks())[0].view(np.float64)
+            found = _counts_of(own).astype(np.float64) if are_tokens else COUNT_OF_LEVEL[_counts_of(own)]
             counts.append(found[np.unique(asked, return_inverse=True)[1]].reshape(asked.shape))
         return lot.select(["doc_id"]).append_column("scores", _scores(np.vstack(counts), firsts, totals, prior))
 
-    lots, n_lots = _in_lots(docs)
+    texts, n_lots = _in_lots(docs)
+    lots = _grouped(texts, n_lots, "lot")
     answers = _answers(_probes(lots, order, model.n_shards), model, n_lots)
-    schema = f"{lots.select('doc_id').schema.toDDL()}, scores struct<{_SCORES}>"
-    return lots.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(score, schema)
+    schema = f"{texts.select('doc_id').schema.toDDL()}, scores struct<{_SCORES}>"
+    return lots.cogroup(_grouped(answers, n_lots, "lot")).applyInArrow(score, schema)
 
 
 def score_texts(

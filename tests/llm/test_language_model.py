@@ -76,7 +76,7 @@ def test_a_small_model_answers_many_lots_and_a_common_word_is_asked_once_a_lot(s
     lots, n_lots = language_model._in_lots(frame(spark, rows[100:]))
     assert n_lots > 20 and max(row["count"] for row in lots.groupBy("lot").count().collect()) < 30
     # The text has two distinct tokens and three distinct pairs of them.
-    assert sum(len(row["keys"]) // 8 for row in language_model._probes(lots, 2, 4).collect()) <= 5 * n_lots
+    assert sum(row.n_keys for row in language_model._probes(lots.groupBy("lot"), 2, 4).collect()) <= 5 * n_lots
 
 
 def test_unseen_texts_in_familiar_word_order_beat_their_shuffles(spark):
