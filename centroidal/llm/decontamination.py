@@ -35,6 +35,9 @@ STRETCH_SHINGLES = 256
 # So many consecutive words of an item do not turn up in a text by chance.
 PASSAGE_WORDS = 10
 
+# Half an item is weaker evidence than the whole. At this similarity, the shortest halves must be verbatim.
+HALF_THRESHOLD = 0.8
+
 _BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
 _STRETCH = ["key", "offset"]
 
@@ -305,7 +308,29 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         return materialize(verified.join(names, "item").groupBy("key", "item_id").agg(best).drop("item_id"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def _halves(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each item's first and second `half` as a text, if most of its shingles are in no other item."""
+    wording = F.xxhash64("words").alias("wording")
+    length = F.greatest(F.shiftright(F.size("words"), 1), F.lit(PASSAGE_WORDS))
+
+    def shingles_of(rows: DataFrame) -> DataFrame:
+        hashes = _shingles(F.lit(0), _shingle_count(width), width)
+        wordings = rows.select("words").distinct().select(wording, "words")
+        return wordings.select("wording", F.explode(hashes).alias("shingle"))
+
+    items = benchmark.select("item_id", _words().alias("words"))
+    both = F.array(F.slice("words", 1, length), F.slice("words", -length, length))
+    halves = items.where(F.size("words") > length).select("item_id", F.posexplode(both).alias("nth", "words"))
+    holders = shingles_of(items).distinct().groupBy("shingle").count()
+    is_own = (2 * F.count_if(F.col("count") == 1) > F.count("*")).alias("is_own")
+    own = shingles_of(halves).join(holders, "shingle").groupBy("wording").agg(is_own).where("is_own")
+    telling = halves.select("*", wording).join(own, "wording", "left_semi")
+    return telling.select("item_id", (F.col("nth") + 1).alias("half"), F.array_join("words", " ").alias("text"))
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), with_halves: bool = False
+) -> DataFrame:
     """Every row's `doc_id`, whether it is `contaminated`, its best `similarity` (else 0) and its `matches`.
 
     `benchmark` has an `item_id` and a `text`. `matches` lists each item found, with the `start_word` (from
@@ -315,15 +340,33 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     short to prove anything inside a text, and matches only one of just those words; `unsearched_items` lists
     these. Null and wordless texts or items match nothing. Equal texts are searched once and all get the result,
     and equal items are each reported under their ids.
+
+    `with_halves`, both halves of an item are indexed as items too, in the same search. Edits on one side leave the
+    other intact however far they move the whole fingerprint, and so does a quotation that breaks off after the
+    middle. A half that also reaches `HALF_THRESHOLD` makes its row contaminated and is listed in `half_matches`, as
+    `half` 1 or 2. Halves have at least `PASSAGE_WORDS` words, so those of a short item overlap. One that is largely
+    wording which other items share, such as an instruction, proves nothing and is left out.
     """
-    matches = _matches(docs, benchmark, matching)
-    by_text = materialize(matches.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("matches")))
+    parts = benchmark.select("item_id", F.lit(0).alias("half"), "text")
+    if with_halves:
+        parts = materialize(parts.unionByName(_halves(benchmark, matching.shingle_words)))
+    matches = _matches(docs, parts.select(F.struct("item_id", "half").alias("item_id"), "text"), matching)
+    item_id, half = F.col("match.item_id.item_id"), F.col("match.item_id.half")
+    matches = matches.where((half == 0) | (F.col("match.similarity") >= HALF_THRESHOLD))
+
+    def listed(condition: Column, *names: Column) -> Column:
+        match = F.struct(*names, "match.start_word", "match.distance", "match.similarity")
+        return F.sort_array(F.collect_list(F.when(condition, match)))
+
+    lists = listed(half == 0, item_id).alias("matches"), listed(half > 0, item_id, half).alias("half_matches")
+    by_text = materialize(matches.groupBy("key").agg(*lists))
     rows = docs.select("doc_id", text_key().alias("key"))
     return rows.join(broadcast_if_small(by_text, 128, matches.count()), "key", "left").select(
         "doc_id",
         F.col("matches").isNotNull().alias("contaminated"),
         F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
         F.coalesce("matches", F.array()).alias("matches"),
+        F.coalesce("half_matches", F.array()).alias("half_matches"),
     )
 
 

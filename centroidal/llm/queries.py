@@ -18,7 +18,7 @@ from centroidal.llm.batches import list_edges
 from centroidal.llm.boosted_trees import Forest
 from centroidal.llm.conversations import repair_conversations, repair_report, repaired_turns
 from centroidal.llm.corpus import in_fold
-from centroidal.llm.decontamination import find_contamination
+from centroidal.llm.decontamination import Matching, find_contamination
 from centroidal.llm.exact_repeats import remove_repeats
 from centroidal.llm.filter_audit import audit_filters, heuristic_verdicts
 from centroidal.llm.language_model import score_texts, train_model
@@ -96,8 +96,12 @@ def token_file_export(
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the benchmark items that it contains, verbatim or nearly."""
-    return find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    """For each document, the benchmark items and the halves of items that it contains, verbatim or nearly.
+
+    The threshold admits an item of fifteen words with one of them changed.
+    """
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(read_documents(spark, data_dir), benchmark, Matching(threshold=0.6), with_halves=True)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

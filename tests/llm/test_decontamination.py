@@ -140,6 +140,29 @@ def test_items_with_one_word_changed_or_of_three_words_are_found_and_shorter_one
     assert decontamination.unsearched_items(table).collect() == [(-2, "two words")]
 
 
+def test_halves_find_broken_off_and_edited_items_but_not_wording_that_items_share(spark):
+    # Made-up items: the last two are little more than the instruction that they share.
+    words, instruction = ITEMS[0][1].split(), prose(600, 3)
+    items = [*ITEMS[:6], *ITEMS[7:], ITEMS[0], *((10 + n, f"{instruction} {prose(600 + n, n)}") for n in (1, 2))]
+    middle = len(words) // 2
+    rows = [
+        (101, " ".join([*words[: middle + 2], prose(1)])),
+        (102, " ".join(["one", "two", *words[middle:], prose(2)])),
+        (103, " ".join([*words[:middle], *["interrupted"] * 40, *words[middle:]])),
+        (104, f"{prose(3)} {instruction} {prose(4)}"),
+        (105, " ".join([*ITEMS[1][1].split()[:9], prose(5)])),
+        (106, " ".join([*ITEMS[1][1].split()[:10], prose(6)])),
+    ]
+    found = find_contamination(frame(spark, [*ODD_ROWS, *rows]), benchmark(spark, items), with_halves=True).collect()
+    assert len(found) == len(ODD_ROWS) + len(rows) and not any(row.matches or row.similarity for row in found)
+    assert {row.doc_id: row.half_matches for row in found if row.contaminated} == {
+        101: [(1, 1, 0, 0, 1.0)],
+        102: [(1, 2, 2, 0, 1.0)],
+        103: [(1, 1, 0, 0, 1.0), (1, 2, middle + 40, 0, 1.0)],
+        106: [(2, 1, 0, 0, 1.0), (6, 1, 0, 0, 1.0)],
+    }
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(frame(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
     assert find_contamination(frame(spark, []), benchmark(spark)).count() == 0
