@@ -33,6 +33,7 @@ from centroidal.llm.batches import (
     mix,
     raw_bytes,
     row_chunks,
+    slices_by_size,
     struct_array,
     text_chunks,
 )
@@ -47,7 +48,6 @@ from centroidal.llm.frequency_filter import (
     probe_levels,
 )
 from centroidal.llm.packed_runs import pack_runs, pack_sorted_runs, unpack_runs, unpack_sorted_runs
-from centroidal.session import core_count
 from centroidal.sources.paths import materialize
 
 ORDER = 2
@@ -72,8 +72,8 @@ _ANSWERED_LOTS = 8
 # Every lot asks for the commonest words, so the number of lots that ask one copy is bounded too.
 _ASKING_LOTS = 1 << 20
 
-# A task takes about this many shards or lots.
-_TASK_GROUPS = 4
+# Counts are packed and unpacked for this many keys at a time, which keeps the working arrays small.
+_PACKED_KEYS = 1 << 17
 
 # No word is empty, so the end token can take the hash of nothing.
 _END = xxhash.xxh3_64_intdigest(b"")
@@ -166,13 +166,16 @@ def _build_filter(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _count_keys(batches, 2, order):
-            yield _by_shard(keys, n_shards, counts=counts)
+            for start in range(0, len(keys), _PACKED_KEYS):
+                part = slice(start, start + _PACKED_KEYS)
+                yield _by_shard(keys[part], n_shards, counts=counts[part])
 
     def build(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0)
-        for runs in map(pa.table, batches):
-            keys, place = np.unique(np.append(keys, _keys_of(runs)), return_inverse=True)
-            counts = np.bincount(place, np.append(counts, _counts_of(runs)))
+        for batch in batches:
+            runs = [pa.table(batch[rows]) for rows in slices_by_size(batch["n_keys"].to_numpy(), _PACKED_KEYS)]
+            keys, place = np.unique(np.concatenate([keys, *map(_keys_of, runs)]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, *map(_counts_of, runs)]))
         pages = build_pages(keys, counts)
         yield pa.record_batch(
             {
@@ -292,9 +295,8 @@ def _in_lots(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _grouped(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
-    """Groups of like size in as many tasks as they need, whatever the session's number of shuffle partitions."""
-    n_tasks = max(math.ceil(n_groups / _TASK_GROUPS), min(n_groups, core_count(rows.sparkSession)))
-    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+    """Groups of like size in as many tasks, whatever the session's number of shuffle partitions."""
+    return rows.repartition(n_groups, *keys).groupBy(*keys)
 
 
 def _lot_keys(lot: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
