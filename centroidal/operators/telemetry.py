@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from centroidal.functions.numbers import is_finite
+from centroidal.functions.numbers import finite, is_finite
 from centroidal.functions.text import or_not_available
 from centroidal.operators.relational import computed_once
 from centroidal.sources import power_log
@@ -19,6 +19,10 @@ from centroidal.sources.power_log import POWER_PREFIXES, Reading
 LINE_KEY = ("run_id", "line_no")
 
 
+def _all_readings() -> dict[str, Reading]:
+    return power_log.power() | power_log.stated_ipc() | power_log.process_ipc() | power_log.temperature()
+
+
 def _per_log(lines: DataFrame, readings: Mapping[str, Reading]) -> GroupedData:
     """The distinct readings, grouped by log. Only a temperature keeps the `text` in which it was written.
 
@@ -106,11 +110,47 @@ def temperatures(lines: DataFrame) -> DataFrame:
 
 def log_readings(lines: DataFrame) -> DataFrame:
     """Per log, in one scan, all that a run record takes from it: mean watts, `ipc` and `thermals`."""
-    readings = power_log.power() | power_log.stated_ipc() | power_log.process_ipc() | power_log.temperature()
-    totals = _per_log(lines, readings).agg(*power_totals(), _mean_ipc(), _last_temperature().alias("thermals"))
+    totals = _per_log(lines, _all_readings()).agg(*power_totals(), _mean_ipc(), _last_temperature().alias("thermals"))
     return totals.select("run_id", *mean_watts(), "ipc", "thermals")
 
 
+def with_readings(lines: DataFrame) -> DataFrame:
+    """Add a line's `readings` of every `kind`, each with its finite `value` or null. A temperature keeps its `text`."""
+
+    def found(kind: str, reading: Reading) -> Column:
+        def entry(text: Column) -> Column:
+            written = text if kind == "temperature" else F.lit(None).cast("string")
+            value = finite(reading.value(text))
+            return F.struct(F.lit(kind).alias("kind"), value.alias("value"), written.alias("text"))
+
+        return F.when(reading.clue, F.transform(reading.texts, entry)).otherwise(F.array())
+
+    return lines.withColumn("readings", F.concat(*(found(*kind) for kind in _all_readings().items())))
+
+
+def running_readings(distinct_lines: DataFrame) -> DataFrame:
+    """`log_readings` as one aggregation, which a stream can keep current, over lines `with_readings`.
+
+    It adds `n_lines`, the `n_missing` line numbers between a log's first and last, and `max_celsius`.
+    """
+    n_lines = F.count_if(F.zeroifnull("nth") == 0)
+    n_missing = F.try_subtract(F.max("line_no"), F.min("line_no")) - (n_lines - 1)
+    return (
+        distinct_lines.select(*LINE_KEY, F.posexplode_outer("readings").alias("nth", "reading"))
+        .select(*LINE_KEY, "nth", "reading.*")
+        .groupBy("run_id")
+        .agg(
+            n_lines.alias("n_lines"),
+            n_missing.alias("n_missing"),
+            *power_totals(),
+            _mean_ipc(),
+            or_not_available(_last_temperature()).alias("thermals"),
+            F.max(_values("temperature")).alias("max_celsius"),
+        )
+        .select("run_id", "n_lines", "n_missing", *mean_watts(), "ipc", "thermals", "max_celsius")
+    )
+
+
 def ipc_by_process(lines: DataFrame, processes: Sequence[str] = power_log.ALL_PROCESSES) -> DataFrame:
     """Per process name, over all logs: its rows and runs, and its plain and cycle-weighted mean IPC."""
     instructions, cycles = power_log.process_counters(F.col("text"))

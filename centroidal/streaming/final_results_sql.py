@@ -8,7 +8,7 @@ from centroidal.plans.inputs_sql import (
     inferred_k,
     whole_decimal,
 )
-from centroidal.plans.power_sql import LOG_LINES, POWER_SAMPLES, mean_power
+from centroidal.plans.power_sql import IPC_SUMMARY, LOG_LINES, POWER_SAMPLES, THERMAL_SUMMARY, mean_power
 from centroidal.plans.results_sql import TIMED_RECORDS
 
 
@@ -56,6 +56,14 @@ STREAM_POWER_SUMMARY = f"""
 SELECT * FROM (SELECT run_id, count(*) AS n_lines FROM {LOG_LINES} GROUP BY ALL)
 LEFT JOIN {mean_power(POWER_SAMPLES)} USING (run_id)"""
 
+STREAM_LOG_READINGS = f"""
+SELECT run_id, n_lines, n_missing, cpu_w, gpu_w, package_w, ipc, thermals, max_celsius
+FROM (SELECT run_id, count(*) AS n_lines, max(line_no) - min(line_no) + 1 - count(*) AS n_missing
+      FROM {LOG_LINES} GROUP BY run_id)
+LEFT JOIN {mean_power(POWER_SAMPLES)} USING (run_id)
+JOIN ({IPC_SUMMARY}) USING (run_id)
+JOIN ({THERMAL_SUMMARY}) USING (run_id)"""
+
 STREAM_POWER_WINDOWS = f"""
 SELECT run_id, {_window_start("logged_at", 10)} AS window_start, kind,
        count(*) AS n_samples, avg(watts) AS mean_w, max(watts) AS max_w

@@ -1,16 +1,17 @@
 """Streaming jobs on the lines of power sampler logs.
 
-Lines are reduced to their samples where they are read. Copies are then dropped by run and line number, so one
-endless log spreads over all state partitions, and what is left is summed before it reaches a log's own state.
+Lines are reduced to their samples where they are read. Copies are then dropped by bitmaps of the line numbers seen
+(`arrivals`), so one endless log spreads over all state partitions, and what is left is summed before it reaches a
+log's own state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators import telemetry
-from centroidal.operators.feed import distinct_rows
 from centroidal.operators.telemetry import LINE_KEY
 from centroidal.sources.tables import stream_table
+from centroidal.streaming.arrivals import first_arrivals
 from centroidal.streaming.runner import stream_folder, upsert_stream
 
 
@@ -24,7 +25,7 @@ def stream_power_summary(
     """Keep each log's line count and mean CPU, GPU and package power current while its lines arrive."""
     lines = telemetry.with_power_samples(stream_table(spark, data_dir, "power_lines", files_per_batch))
     summaries = (
-        distinct_rows(lines.select(*LINE_KEY, "samples"), LINE_KEY)
+        first_arrivals(lines.select(*LINE_KEY, "samples"), *LINE_KEY)
         .select("run_id", F.posexplode_outer("samples").alias("nth", "sample"))
         .select("run_id", "nth", "sample.*")
         .groupBy("run_id")
@@ -34,6 +35,22 @@ def stream_power_summary(
     return upsert_stream(summaries, stream_folder(spark, output_dir, "power_summary"), ["run_id"], state_partitions)
 
 
+def stream_log_readings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Keep each log's power, instructions per cycle and temperatures current, and count the lines that it still lacks.
+
+    `thermals` is the reading with the highest line number, whenever that line arrives.
+    """
+    lines = telemetry.with_readings(stream_table(spark, data_dir, "power_lines", files_per_batch))
+    logs = telemetry.running_readings(first_arrivals(lines.select(*LINE_KEY, "readings"), *LINE_KEY))
+    return upsert_stream(logs, stream_folder(spark, output_dir, "log_readings"), ["run_id"], state_partitions)
+
+
 def stream_power_windows(
     spark: SparkSession,
     data_dir: str,
@@ -46,7 +63,7 @@ def stream_power_windows(
     timed = stream_table(spark, data_dir, "power_lines", files_per_batch).where(F.col("logged_at").isNotNull())
     lines = telemetry.with_power_samples(timed).where(F.size("samples") > 0)
     windows = (
-        distinct_rows(lines.select(*LINE_KEY, "logged_at", "samples"), LINE_KEY)
+        first_arrivals(lines.select(*LINE_KEY, "logged_at", "samples"), *LINE_KEY)
         .select("run_id", F.window("logged_at", window).start.alias("window_start"), F.inline("samples"))
         .groupBy("run_id", "window_start", "kind")
         .agg(F.count("*").alias("n_samples"), F.avg("value").alias("mean_w"), F.max("value").alias("max_w"))

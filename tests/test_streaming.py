@@ -26,6 +26,7 @@ STREAMS = {
     "stream_cluster_drift": odd_tables.point_feed,
     "stream_online_kmeans": odd_tables.point_feed,
     "stream_power_summary": odd_tables.power_lines,
+    "stream_log_readings": odd_tables.power_lines,
     "stream_power_windows": odd_tables.power_lines,
     "stream_speedup": odd_tables.runs,
     "stream_result_leaderboard": odd_tables.result_lines,
