@@ -26,6 +26,7 @@ from centroidal.operators.kmeans import TAKEOVER_SCHEMA, choose_k
 from centroidal.operators.lloyd import DOUBLE_PRECISION, Rules
 from centroidal.operators.points import mean_variance
 from centroidal.operators.relational import first_rows, with_row_numbers
+from centroidal.operators.saved_passes import SavedPasses, checksum_of
 from centroidal.operators.tiles import PointTiles, packed_blocks, read_blocks, record_type
 from centroidal.session import local_frame
 from centroidal.sources.paths import Scratch, materialize
@@ -144,36 +145,72 @@ def _moved(model: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def fit_partitioned(
-    tiles: PointTiles, start: DataFrame, rules: Rules = DOUBLE_PRECISION, range_cells: int = RANGE_CELLS
-) -> FittedTables:
-    """Refine a table of unique `cluster_id` and usable `centroid` as the broadcast fit would, in double precision.
+def _standing(model: DataFrame, rules: Rules, variance: float | None) -> tuple[int | None, bool]:
+    """The checksum of the assignments that gave this model, and whether their pass ends the fit."""
+    moves = F.zeroifnull(F.max("shift")), F.zeroifnull(F.sum("sq_move"))
+    shift, sq_moves, checksum, before = model.agg(*moves, F.max("checksum"), F.max("earlier_checksum")).first()
+    return checksum, rules.are_met(shift, sq_moves, variance, repeats=checksum == before)
 
-    Points begin in no cluster. If the rules relocate, fewer points than clusters is an error.
-    """
+
+def _converge(
+    tiles: PointTiles, start: DataFrame, rules: Rules, range_cells: int, saves: SavedPasses | None, scratch: Scratch
+) -> tuple[DataFrame, int, DataFrame]:
+    """Make the passes that are not saved yet. Gives the last model, the number of passes and all their takeovers."""
     no_takeovers = local_frame(tiles.spark, [], f"{TAKEOVER_SCHEMA}, tile bigint")
     variance = None if rules.variance_tolerance is None else mean_variance(tiles.points)
-    log, iterations, checksum, is_over = [no_takeovers], 0, None, False
-    with Scratch() as scratch:
+    if iterations := saves.count(rules.max_passes) if saves else 0:
+        model, log = saves.model(iterations), [saves.takeovers(iterations)]
+        checksum, is_over = _standing(model, rules, variance)
+    else:
         ranged = _in_ranges(start, tiles.dimensions, range_cells)
-        model = scratch.write(ranged.withColumn("members", F.lit(0).cast("bigint")))
+        model, log = scratch.write(ranged.withColumn("members", F.lit(0).cast("bigint"))), [no_takeovers.drop("tile")]
+        checksum, is_over = None, False
         if rules.relocate_empty and (k := model.count()):
             choose_k(tiles, k)
-        while iterations < rules.max_passes and not is_over:
-            found, iterations = scratch.write(_search(tiles, model)), iterations + 1
-            takeovers = _takeovers(found, model, scratch) if rules.relocate_empty else no_takeovers
-            log.append(takeovers.withColumn("iteration", F.lit(iterations)).select(*no_takeovers.columns))
-            earlier, model = model, scratch.write(_moved(model, _means(tiles, found, takeovers)))
-            shift, sq_moves = model.agg(F.zeroifnull(F.max("shift")), F.zeroifnull(F.sum("sq_move"))).first()
-            before, checksum = checksum, found.agg(F.bit_xor(F.xxhash64("tile", "cluster_id"))).first()[0]
-            is_over = rules.are_met(shift, sq_moves, variance, repeats=checksum == before)
-            scratch.release(earlier, found)
+    while iterations < rules.max_passes and not is_over:
+        found, iterations = scratch.write(_search(tiles, model)), iterations + 1
+        takeovers = _takeovers(found, model, scratch) if rules.relocate_empty else no_takeovers
+        log.append(takeovers.withColumn("iteration", F.lit(iterations)).select(*log[0].columns))
+        checksums = {"checksum": checksum_of(_per_point(found), "point_id", "cluster_id"), "earlier_checksum": checksum}
+        moved = _moved(model, _means(tiles, found, takeovers))
+        moved = moved.withColumns({name: F.lit(value).cast("bigint") for name, value in checksums.items()})
+        earlier, model = model, saves.add(iterations, moved, log[-1]) if saves else scratch.write(moved)
+        checksum, is_over = _standing(model, rules, variance)
+        scratch.release(earlier, found)
+    return model, iterations, reduce(DataFrame.union, log)
+
+
+def advance_partitioned(
+    tiles: PointTiles, start: DataFrame, rules: Rules, save_in: str, range_cells: int = RANGE_CELLS
+) -> DataFrame:
+    """Bring a saved fit up to `rules.max_passes`, without the last search, and give its `SavedPasses.history`."""
+    saves = SavedPasses(save_in, tiles.points, start, rules)
+    with Scratch() as scratch:
+        _, iterations, _ = _converge(tiles, start, rules, range_cells, saves, scratch)
+    return saves.history(iterations)
+
+
+def fit_partitioned(
+    tiles: PointTiles,
+    start: DataFrame,
+    rules: Rules = DOUBLE_PRECISION,
+    range_cells: int = RANGE_CELLS,
+    save_in: str | None = None,
+) -> FittedTables:
+    """Refine a table of unique `cluster_id` and usable `centroid` as the broadcast fit would, in double precision.
+
+    Points begin in no cluster. If the rules relocate, fewer points than clusters is an error. With a folder to
+    `save_in`, the fit takes up from the last pass that was saved there for the same points, start and rules.
+    """
+    saves = SavedPasses(save_in, tiles.points, start, rules) if save_in else None
+    with Scratch() as scratch:
+        model, iterations, takeovers = _converge(tiles, start, rules, range_cells, saves, scratch)
         sizes = _per_point(_search(tiles, model)).groupBy("cluster_id")
         sizes = sizes.agg(F.count("*").alias("n_points"), F.sum("sq_distance").alias("cost"))
         figures = (F.zeroifnull(name).alias(name) for name in ("n_points", "cost"))
         clusters = model.join(sizes.hint("merge"), "cluster_id", "left").select("cluster_id", "centroid", *figures)
         clusters = clusters.withColumn("iterations", F.lit(iterations))
-        return FittedTables(materialize(clusters), materialize(reduce(DataFrame.union, log).drop("tile")))
+        return FittedTables(materialize(clusters), materialize(takeovers))
 
 
 def assign_partitioned(tiles: PointTiles, centroids: DataFrame, range_cells: int = RANGE_CELLS) -> DataFrame:

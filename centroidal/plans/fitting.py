@@ -31,6 +31,7 @@ from centroidal.operators.matching import agreement
 from centroidal.operators.partitioned import (
     LARGE_TILE_CELLS,
     FittedTables,
+    advance_partitioned,
     assign_partitioned,
     first_points,
     fit_partitioned,
@@ -256,6 +257,13 @@ def kmeans_cluster_flows(
     return flows
 
 
+def _partitioned_order(
+    tiles: PointTiles, data_dir: str, set_name: str, k: int | None, max_passes: int, relocate: bool
+) -> tuple[DataFrame, Rules]:
+    start = first_points(tiles.points, choose_k(tiles, k)) if k else centroid_set(tiles.spark, data_dir, set_name)
+    return start, (RELOCATING if relocate else DOUBLE_PRECISION).limited_to(max_passes)
+
+
 def kmeans_partitioned(
     spark: SparkSession,
     data_dir: str,
@@ -270,18 +278,38 @@ def kmeans_partitioned(
 
     The start is a stored set, or the first `k` points if k is given. With `relocate`, the rules are those of
     `kmeans_relocate_empty`, which put unused entries to work. The model goes to the table `partitioned_model`
-    and, `with_assignments`, every point's cluster to `partitioned_assignments`.
+    and, `with_assignments`, every point's cluster to `partitioned_assignments`. Given an `output_dir`, every pass
+    is saved under `partitioned_passes`, so a job that was stopped, or is allowed more passes, repeats none.
     """
-    folder, points = output_folder(spark, output_dir), stored_points(spark, data_dir)
-    with PointTiles(points, LARGE_TILE_CELLS) as tiles:
-        start = first_points(points, choose_k(tiles, k)) if k else centroid_set(spark, data_dir, set_name)
-        rules = (RELOCATING if relocate else DOUBLE_PRECISION).limited_to(max_passes)
-        model = output_table(spark, folder, "partitioned_model").replace(fit_partitioned(tiles, start, rules).clusters)
+    folder = output_folder(spark, output_dir)
+    with PointTiles(stored_points(spark, data_dir), LARGE_TILE_CELLS) as tiles:
+        start, rules = _partitioned_order(tiles, data_dir, set_name, k, max_passes, relocate)
+        fitted = fit_partitioned(tiles, start, rules, save_in=f"{folder}/partitioned_passes" if output_dir else None)
+        model = output_table(spark, folder, "partitioned_model").replace(fitted.clusters)
         if with_assignments:
             output_table(spark, folder, "partitioned_assignments").replace(assign_partitioned(tiles, model))
     return by_dimension(model, "centroid", "coord").select("cluster_id", "dim", "coord", "n_points", "iterations")
 
 
+def kmeans_partitioned_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    set_name: str = "codebook",
+    k: int | None = None,
+    max_passes: int = 3,
+    relocate: bool = False,
+) -> DataFrame:
+    """Train a large codebook some passes at a time, and show per pass how many centroids still move, and how far.
+
+    It shares its saved passes with `kmeans_partitioned`. Raise `max_passes` while further passes are worth their
+    cost, and then let that job finish the model from the same `output_dir`.
+    """
+    with PointTiles(stored_points(spark, data_dir), LARGE_TILE_CELLS) as tiles:
+        start, rules = _partitioned_order(tiles, data_dir, set_name, k, max_passes, relocate)
+        return advance_partitioned(tiles, start, rules, f"{output_folder(spark, output_dir)}/partitioned_passes")
+
+
 def kmeans_tree(
     spark: SparkSession,
     data_dir: str,

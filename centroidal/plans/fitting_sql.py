@@ -95,6 +95,11 @@ _CODEBOOK = f"SELECT 0 AS model, cluster_id, centroid AS c FROM {centroid_set('c
 
 KMEANS_PARTITIONED = f"{lloyd(_POINTS, _CODEBOOK, passes=5)} SELECT * EXCLUDE (model) FROM coordinates"
 
+KMEANS_PARTITIONED_HISTORY = f"""{lloyd(_POINTS, _CODEBOOK, passes=3)}
+SELECT iteration, count(*) FILTER (shift > 1e-12) AS n_moved, count(*) FILTER (is_empty) AS n_empty,
+       max(shift) AS max_shift, avg(shift) AS mean_shift
+FROM trail JOIN stops USING (model) WHERE iteration <= iterations GROUP BY iteration"""
+
 
 def _relocating_pass(number: int) -> str:
     return f"""
