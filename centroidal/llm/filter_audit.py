@@ -115,6 +115,44 @@ def _range_counts(n_docs: int, failing: list[list[int]], marked: list[list[int]]
             yield earlier, number, kept, size, len(own) - size, removed[-1], *lost, shapley
 
 
+def _range_removals(failing: list[list[int]]) -> Iterator[tuple[list[int], list[int]]]:
+    """Per filter, in the given order: the postings that it removes, and those of them that no other list has."""
+    for number, own in enumerate(failing):
+        removed = postings.difference(own, postings.union(failing[:number]))
+        yield removed, postings.difference(removed, postings.union(failing[number + 1 :]))
+
+
+def removed_documents(
+    rows: DataFrame, filters: Mapping[str, Column], part: Column, range_rows: int = RANGE_ROWS
+) -> DataFrame:
+    """The documents behind the counts of `audit_filters`, for the one order in which the filters are given.
+
+    Each removed row gives its `part` and `doc_id`, the `step` from 1 and the `filter` that remove it, and whether it
+    fails no other filter (`is_unique`): those rows would come back if that filter were dropped. One order
+    sets no upper limit on the number of filters. Odd rows are treated as by `audit_filters`.
+    """
+    if not filters:
+        raise ValueError("Can list the removals of one or more filters, not 0")
+    names, ranges = list(filters), posting_lists(rows, list(filters.values()), part, range_rows)
+
+    def list_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, doc_ids, lists in (row for batch in batches for row in zip(*batch.columns)):
+            for number, (removed, unique) in enumerate(_range_removals(lists.as_py())):
+                yield pa.record_batch(
+                    {
+                        "part": pa.repeat(name, len(removed)),
+                        "doc_id": doc_ids.values.take(np.array(removed, np.int32)),
+                        "step": np.full(len(removed), number + 1, np.int32),
+                        "filter": pa.repeat(names[number], len(removed)),
+                        "is_unique": np.isin(removed, unique),
+                    }
+                )
+
+    schema = StructType([ranges.schema["part"]]).add("doc_id", ranges.schema["doc_ids"].dataType.elementType)
+    removal = StructType.fromDDL("step int, filter string, is_unique boolean")
+    return ranges.mapInArrow(list_ranges, StructType([*schema, *removal]))
+
+
 def audit_filters(
     rows: DataFrame,
     filters: Mapping[str, Column],

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from centroidal.llm import postings
-from centroidal.llm.filter_audit import audit_filters, posting_lists
+from centroidal.llm.filter_audit import audit_filters, posting_lists, removed_documents
 from centroidal.llm.queries import filter_order_audit
 from centroidal.llm.queries_sql import FILTER_ORDER_AUDIT
 from centroidal.session import local_frame
@@ -83,6 +83,20 @@ def test_ranges_are_bounded_and_list_the_failing_ids_in_order(spark):
     assert [row.doc_ids[place] for row in sorted(ranges) for place in row.lists[0]] == list(range(0, 100, 3))
 
 
+def test_removed_documents_equal_applying_the_filters_one_after_the_other(spark):
+    rows = [(n % 40 or None, [None, "hot", "hot"][n % 3], n if n % 11 else None) for n in range(90)] * 2
+    divisors = {"even": 2, "never": 1000, "fifth": 5, "third": 3}
+    expected = []
+    for doc_id, part, value in rows:
+        fails = [(step, name) for step, name in enumerate(divisors, 1) if value and value % divisors[name] == 0]
+        expected += [(part or "", doc_id, *first, len(fails) == 1) for first in fails[:1]]
+    table = local_frame(spark, rows, "doc_id bigint, filter string, step int")
+    filters = {name: F.col("step") % divisor == 0 for name, divisor in divisors.items()}
+    found = removed_documents(table, filters, F.col("filter"), range_rows=7).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    assert removed_documents(table.limit(0), filters, F.col("filter")).isEmpty()
+
+
 def test_heuristic_filters_on_odd_rows(spark, tmp_path):
     fifty = [f"w{i}" for i in range(50)]
     borderline = [" ".join(fifty), "\x0b".join(fifty[1:]), "\xa0".join(fifty), "A" + "🙂" * 19, "A" + "é" * 18]
