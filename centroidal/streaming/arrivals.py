@@ -8,6 +8,7 @@ Rows travel to their page in serialised Arrow batches, without the copies that t
 fixed size, so an endless series spreads over all state partitions, and a row repeated endlessly floods none.
 """
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -23,12 +24,21 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 _SERIES_BITS, _NUMBER_BITS = 6, 12
 _PAGE_BYTES = (1 << _SERIES_BITS + _NUMBER_BITS) // 8
 
-# Spark hands a page thousands of parcels at once, so each must be small.
-_PARCEL_ROWS = 512
+# Spark gathers thousands of parcels, whatever their size, on their way to a page and back, so each must be small.
+_PARCEL_ROWS, _PARCEL_BYTES = 512, 2048
 
 _PARCEL = "series_page bigint, number_page bigint, places binary, rows binary"
 
 
+def _rows_per_parcel(batch: pa.RecordBatch) -> int:
+    return max(1, min(_PARCEL_ROWS, _PARCEL_BYTES * len(batch) // batch.nbytes))
+
+
+def _serialised(batch: pa.RecordBatch, positions: np.ndarray) -> bytes:
+    """These rows alone. A serialised slice may carry buffers of the whole batch, as when all its lists are empty."""
+    return batch.take(positions).serialize().to_pybytes()
+
+
 def parcels(batch: pa.RecordBatch, series: str, number: str) -> pa.RecordBatch:
     """The distinct rows of a non-empty batch by page: their `places` in its bitmap, and the serialised `rows`."""
     series_page, slot = np.divmod(batch[series].to_numpy().astype(np.int64), 1 << _SERIES_BITS)
@@ -36,16 +46,16 @@ def parcels(batch: pa.RecordBatch, series: str, number: str) -> pa.RecordBatch:
     keys = np.stack([slot << _NUMBER_BITS | offset, number_page, series_page])
     order = np.lexsort(keys)
     order = order[np.append(True, np.diff(keys[:, order]).any(axis=0))]
-    keys, batch = keys[:, order], batch.take(order)
+    keys = keys[:, order]
     opens_page = np.append(True, np.diff(keys[1:]).any(axis=0))
-    starts = np.flatnonzero(opens_page | (np.arange(len(batch)) % _PARCEL_ROWS == 0))
-    runs = [slice(start, stop) for start, stop in pairwise([*starts, len(batch)])]
+    starts = np.flatnonzero(opens_page | (np.arange(len(order)) % _rows_per_parcel(batch) == 0))
+    runs = [slice(start, stop) for start, stop in pairwise([*starts, len(order)])]
     return pa.record_batch(
         {
             "series_page": keys[2, starts],
             "number_page": keys[1, starts],
             "places": [keys[0, run].astype("<u4").tobytes() for run in runs],
-            "rows": [batch[run].serialize().to_pybytes() for run in runs],
+            "rows": [_serialised(batch, order[run]) for run in runs],
         }
     )
 
@@ -82,7 +92,9 @@ def first_arrivals(rows: DataFrame, series: str, number: str) -> DataFrame:
             stored, unseen = mark_seen(stored, np.frombuffer(b"".join(frame["places"]), "<u4"))
             if len(unseen):
                 state.update((stored,))
-                yield pd.DataFrame({"rows": [opened(frame["rows"]).take(unseen).serialize().to_pybytes()]})
+                arrived = opened(frame["rows"])
+                parts = np.array_split(unseen, math.ceil(len(unseen) / _rows_per_parcel(arrived)))
+                yield pd.DataFrame({"rows": [_serialised(arrived, part) for part in parts]})
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (opened(batch["rows"].to_pylist()) for batch in filter(len, batches))

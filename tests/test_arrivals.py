@@ -60,3 +60,17 @@ def test_the_state_has_an_entry_per_page_and_a_batch_of_copies_writes_none(spark
     assert [(state.numRowsTotal, state.numRowsUpdated) for state in states] == [(2, 2), (2, 0)]
     written = spark.read.parquet(str(tmp_path / "kept")).select("run_id", "line_no", "line")
     assert sorted(written.collect()) == [tuple(line.values()) for line in lines]
+
+
+def test_parcels_of_wide_rows_hold_fewer_of_them():
+    rows = [{"series": 1, "number": number, "text": "x" * 200} for number in range(3000)]
+    sent = parcels(pa.RecordBatch.from_pylist(rows, ROW), "series", "number")["rows"].to_pylist()
+    assert max(map(len, sent)) < 3000
+    assert [row for part in sent for row in pa.ipc.read_record_batch(pa.py_buffer(part), ROW).to_pylist()] == rows
+
+
+def test_a_parcel_without_readings_carries_none_of_the_other_rows():
+    rows = [{"series": 0, "number": number, "readings": [{"kind": "cpu"}]} for number in range(3000)]
+    rows += [{"series": series, "number": 0, "readings": []} for series in (-500, 500)]
+    sent = parcels(pa.RecordBatch.from_pylist(rows), "series", "number")["rows"].to_pylist()
+    assert len(sent[0]) < 1000 and len(sent[-1]) < 1000
