@@ -38,6 +38,9 @@ RANGE_CELLS = 1 << 21
 # The nearest-centroid search is fastest per distance at about this many centroids.
 _CENTROIDS_AT_ONCE = 1024
 
+# A tile is worked on in slices of this many coordinates, as their temporary matrices take several times their space.
+_SLICE_CELLS = 1 << 18
+
 
 class FittedTables(NamedTuple):
     clusters: DataFrame  # `cluster_id`, the final `centroid`, the `n_points` nearest to it, their `cost`, `iterations`
@@ -56,6 +59,17 @@ def _in_ranges(centroids: DataFrame, dimensions: int, range_cells: int) -> DataF
     return numbered.withColumn("range", F.expr(f"(range - 1) div {math.ceil(range_cells / max(dimensions, 1))}"))
 
 
+def _nearest_in_range(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each point's nearest centroid, and the squared distance to it."""
+    labels, distances = np.empty(len(points), np.intp), np.empty(len(points))
+    step = math.ceil(_SLICE_CELLS / points.shape[1])
+    for first in range(0, len(points), step):
+        rows = slice(first, first + step)
+        labels[rows] = nearest(points[rows], centroids)
+        distances[rows] = sq_distances(points[rows], centroids[labels[rows]])
+    return labels, distances
+
+
 def _search(tiles: PointTiles, model: DataFrame) -> DataFrame:
     """Per `tile`, arrays of its points' `point_id`, nearest `cluster_id` and `sq_distance`.
 
@@ -69,8 +83,8 @@ def _search(tiles: PointTiles, model: DataFrame) -> DataFrame:
             blocks, ranges = read_blocks(batch["block"], point), read_blocks(batch["centroids"], centroid)
             for tile, block, (cluster_ids, centroids) in zip(batch["tile"].to_pylist(), blocks, ranges):
                 for first in range(0, len(centroids), _CENTROIDS_AT_ONCE):
-                    labels = first + nearest(block.points, centroids[first : first + _CENTROIDS_AT_ONCE])
-                    ids, distances = cluster_ids[labels], sq_distances(block.points, centroids[labels])
+                    labels, distances = _nearest_in_range(block.points, centroids[first : first + _CENTROIDS_AT_ONCE])
+                    ids = cluster_ids[first + labels]
                     _, best_ids, least = best.setdefault(tile, (block.ids, ids, distances))
                     wins = (distances < least) | ((distances == least) & (ids < best_ids))
                     best_ids[wins], least[wins] = ids[wins], distances[wins]
@@ -102,7 +116,10 @@ def _takeovers(found: DataFrame, model: DataFrame, scratch: Scratch) -> DataFram
 
 def _cluster_totals(block: Block, cluster_ids: np.ndarray) -> pa.RecordBatch:
     filled, labels = np.unique(cluster_ids, return_inverse=True)
-    counts, sums = cluster_sums(block.points, labels, len(filled))
+    # Slices of whole dimensions leave the order in which each sum is added as it is.
+    step = math.ceil(_SLICE_CELLS / len(labels))
+    slices = (block.points[:, first : first + step] for first in range(0, block.points.shape[1], step))
+    counts, sums = np.bincount(labels), np.hstack([cluster_sums(part, labels, len(filled))[1] for part in slices])
     members = np.zeros(len(filled), np.int64)
     np.bitwise_xor.at(members, labels, uniform_by_id(block.ids, 0).view(np.int64))
     return pa.record_batch({"cluster_id": filled, "n_points": counts, "members": members, "sums": to_vectors(sums)})

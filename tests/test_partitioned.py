@@ -1,12 +1,15 @@
 """A model that stays a table gives what the broadcast fit gives, and is never collected."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
 
 from centroidal.catalog import JOBS
-from centroidal.operators import centroids
-from centroidal.operators.blocks import PointBlocks
+from centroidal.functions.geometry import cluster_sums, nearest, sq_distances, to_matrix
+from centroidal.operators import centroids, partitioned
+from centroidal.operators.blocks import Block, PointBlocks
 from centroidal.operators.centroids import Centroids
 from centroidal.operators.kmeans import refine
 from centroidal.operators.lloyd import RELOCATING
@@ -87,3 +90,20 @@ def test_jobs_keep_a_model_beyond_memory_as_a_table(spark, odd_data, monkeypatch
         patch.setattr(SparkContext, "broadcast", None)
         result = JOBS[name](spark, odd_data, max_passes=2, **options)
     assert_same_rows(result, expected)
+
+
+def test_a_full_tile_is_searched_and_summed_in_less_space_than_it_takes():
+    points = np.random.default_rng(6).normal(size=(partitioned.LARGE_TILE_CELLS // 64, 64)).astype(np.float32)
+    vectors = points[:300].astype(np.float64)
+    expected = nearest(points, vectors)
+    tracemalloc.start()
+    try:
+        totals = partitioned._cluster_totals(Block(np.arange(len(points)), points), expected)
+        assert tracemalloc.get_traced_memory()[1] < points.nbytes
+        labels, distances = partitioned._nearest_in_range(points, vectors)
+        assert tracemalloc.get_traced_memory()[1] < points.nbytes
+    finally:
+        tracemalloc.stop()
+    counts, sums = cluster_sums(points, expected, len(vectors))
+    assert np.array_equal(labels, expected) and np.array_equal(distances, sq_distances(points, vectors[expected]))
+    assert np.array_equal(totals["n_points"], counts) and np.array_equal(to_matrix(totals["sums"]), sums)
