@@ -6,8 +6,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from centroidal.operators import blocks
+from centroidal.operators import blocks, sharded_fit
 from centroidal.operators.blocks import PointBlocks, Request
+from centroidal.operators.grouped import fit_groups
+from centroidal.session import local_frame
 
 
 @pytest.fixture
@@ -28,3 +30,18 @@ def test_two_tasks_at_a_time_scan_one_partition_each(points):
     tasks, stages, sizes, times = zip(*visits)
     assert len(set(tasks)) == 4 and sizes == (10, 10, 10, 10)
     assert stages[0] == stages[1] != stages[2] == stages[3] and max(times[:2]) < min(times[2:])
+
+
+def test_shards_of_models_that_stay_a_table_are_scanned_in_turns_too(spark, points, monkeypatch):
+    scans = []
+
+    def noted(rows, n_tasks):
+        scans.append((rows.rdd.getNumPartitions(), n_tasks))
+        return blocks.computed_in_turns(rows, n_tasks)
+
+    monkeypatch.setattr(sharded_fit, "computed_in_turns", noted)
+    shapes = local_frame(spark, [(0, 20, 1, 1), (1, 20, 1, 1)], "name bigint, n_points bigint, dimensions int, k int")
+    points = points.withColumn("name", (F.col("point_id") >= 20).cast("bigint"))
+    clusters = fit_groups(points, shapes, "name", parallelism=2, max_model_cells=0, shard_all=True)
+    fitted = sorted(clusters.select("name", "centroid", "n_points", "cost", "tasks").collect())
+    assert fitted == [(0, [9.5], 20, 665.0, 2), (1, [29.5], 20, 665.0, 2)] and set(scans) == {(4, 2)}
