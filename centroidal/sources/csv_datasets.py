@@ -56,7 +56,7 @@ class CsvDatasets:
         )
         others = self._catalog.read(entries.schema).join(entries.select("dataset"), "dataset", "left_anti")
         self._catalog.replace(others.unionByName(entries))
-        placed = place_lines(lines, splits).where(~F.col("opens_part") | (F.col("line_no") == 1))
+        placed = place_lines(lines, splits.drop("n_lines")).where(~F.col("opens_part") | (F.col("line_no") == 1))
         return placed.select(*datasets.columns, (F.col("line_no") - F.col("part")).alias("row_no"), "line")
 
 

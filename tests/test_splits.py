@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from centroidal.catalog import JOBS
+from centroidal.operators import relational
 from centroidal.plans.results import report_text_load
 from centroidal.plans.staging import load_result_files
 from centroidal.session import temporary_settings
+from centroidal.sources.csv_datasets import CsvDatasets
 from centroidal.sources.csv_records import read_records
+from centroidal.sources.point_csv import open_files
 from centroidal.sources.result_csv import HEADER
 from centroidal.sources.store import Table, quarantined
 from centroidal.sources.text_lines import read_point_lines, read_result_lines
@@ -113,3 +116,14 @@ def test_report_files_read_in_splits_give_the_blocks_of_the_whole_files(spark, o
         blocks = report_text_load(spark, str(tmp_path), files=["reports"])
     relative = blocks.withColumn("file_path", F.substring_index("file_path", "/", -2))
     assert_same_rows(relative, run_sql(SQL["report_text_load"], odd_data))
+
+
+def test_lines_of_many_written_datasets_are_numbered_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 10 * 128)
+    names = F.concat(F.lit("set"), F.expr("id div 3")).alias("dataset")
+    rows = spark.range(30, numPartitions=1).select(names, F.col("id").cast("string").alias("line"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = CsvDatasets(spark, str(tmp_path)).write(rows, rows.select("dataset").distinct())
+        open_files(lines.toDF("file_name", "line_no", "line")).data_lines.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert sorted(lines.collect()) == [(f"set{number // 3}", number % 3, str(number)) for number in range(30)]
